@@ -39,6 +39,12 @@ def latest_snapshot_having(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(F.col(TS) == chosen)
 
 
+def newest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from its own newest snapshot, chosen by partial aggregation."""
+    values = F.struct(*(name for name in df.columns if name not in keys))
+    return df.groupBy(*keys).agg(F.max_by(values, TS).alias("newest")).select(*keys, "newest.*")
+
+
 def adjacent_snapshots(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each snapshot in which a key occurs, with ``previous_timestamp`` and ``next_timestamp``.
 

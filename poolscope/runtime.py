@@ -60,7 +60,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new shared folder, kept until the application ends, and read it back.
 
     The result survives the loss of executors, has no lineage, and has a measured size for Spark
@@ -68,7 +68,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     folders.discard_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 

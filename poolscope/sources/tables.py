@@ -3,6 +3,7 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from poolscope.sources import folders
 from poolscope.sources.schemas import FEED_TABLES, RAW_TABLES
@@ -46,6 +47,6 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return TableFolder(spark, location)
 
 
-def file_stream(spark: SparkSession):
-    """A stream reader that accepts late files; by default Spark skips those a week behind."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of all files below a folder; by default Spark would skip those a week late."""
+    return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
