@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolscope.functions.counters import growth_per_unit, went_backwards, wrapped_sum
+from poolscope.functions.counters import counter_digits, counter_growth, growth_per_unit
 from poolscope.functions.numbers import or_zero, parse_integer
 from poolscope.functions.prices import price, unscale
 from poolscope.functions.times import epoch_seconds, seconds_between, window_start
@@ -146,18 +146,17 @@ def with_fee_income(states: DataFrame) -> DataFrame:
     A fee is the growth of the pool's counter times the liquidity of the previous state.
     """
     in_time = Window.partitionBy(*POOL_KEY).orderBy(TS)
-    earlier = ("liquidity", "fee_growth_a", "fee_growth_b")
+    counters = {f"counter_{side}": counter_digits(F.col(f"fee_growth_{side}")) for side in "ab"}
 
     def growth(side: str) -> Column:
-        now, before = F.col(f"fee_growth_{side}"), F.col(f"previous.fee_growth_{side}")
-        return wrapped_sum([(1, now), (-1, before)])
+        return counter_growth(F.col(f"previous.counter_{side}"), F.col(f"counter_{side}"))
 
     def fees(side: str) -> Column:
-        grown = F.col(f"growth_{side}")
-        return F.when(~went_backwards(grown), growth_per_unit(grown) * F.col("previous.liquidity"))
+        return growth_per_unit(F.col(f"growth_{side}")) * F.col("previous.liquidity")
 
     return (
-        states.withColumn("previous", F.lag(F.struct(TS, *earlier)).over(in_time))
+        states.withColumns(counters)
+        .withColumn("previous", F.lag(F.struct(TS, "liquidity", *counters)).over(in_time))
         .withColumns({f"growth_{side}": growth(side) for side in "ab"})
         .select(
             *states.columns,

@@ -8,8 +8,7 @@ execution can broadcast or split.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolscope.functions.counters import earned, wrapped_sum
-from poolscope.functions.numbers import UINT64, UINT64_MAX, exact
+from poolscope.functions.counters import accrued_fees, counter_digits
 from poolscope.functions.prices import in_range, root_at_tick, unit_amounts, unscale
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, POSITION_KEY, STATE_KEY
@@ -64,34 +63,26 @@ def position_uncollected_fees(raw: Tables) -> DataFrame:
         unified.pool_states(now, "current_tick", "fee_growth_a", "fee_growth_b"), STATE_KEY, "left"
     )
     for bound in _RANGE:
-        at_bound = bounds.withColumnsRenamed({"tick_index": bound, "outside": f"outside_{bound}"})
+        at_bound = bounds.withColumnsRenamed({"tick_index": bound, "outside": f"at_{bound}"})
         rows = join_summary(rows, at_bound, [*STATE_KEY, bound], "left")
 
-    def growth(side: str) -> Column:
-        # Out of range the pool's counter cancels out, and the counter of the crossed bound flips.
-        return wrapped_sum(
-            [
-                (in_range().cast("int"), F.col(f"fee_growth_{side}")),
-                (F.expr("if(current_tick < tick_lower, 1, -1)"), F.col(f"outside_tick_lower.{side}")),
-                (F.expr("if(current_tick < tick_upper, -1, 1)"), F.col(f"outside_tick_upper.{side}")),
-                (-1, F.col(f"checkpoint_{side}")),
-            ]
+    def fees(side: str) -> Column:
+        overall, lower, upper, checkpoint = (
+            counter_digits(F.col(name + side))
+            for name in ("fee_growth_", "at_tick_lower.", "at_tick_upper.", "checkpoint_")
         )
+        # The growth inside is the first of these less the other two. Out of range the pool's
+        # counter cancels out, but a state without one is not trusted.
+        inside = (
+            F.when(overall.isNull() | F.col("current_tick").isNull(), None)
+            .when(in_range(), F.array(overall, lower, upper))
+            .when(F.expr("current_tick < tick_lower"), F.array(lower, upper, F.lit("0")))
+            .otherwise(F.array(upper, lower, F.lit("0")))
+        )
+        counters = F.array_append(inside, checkpoint)
+        return accrued_fees(F.col(f"owed_{side}"), F.col("liquidity"), counters)
 
-    def total(side: str) -> Column:
-        liquidity = F.col("liquidity")
-        new = F.when(liquidity == 0, 0).otherwise(earned(liquidity, F.col(f"growth_{side}")))
-        return F.try_add(F.col(f"owed_{side}"), new)
-
-    def collectable(side: str) -> Column:
-        fees = F.col(f"total_{side}")
-        return F.when(fees.between(0, exact(UINT64_MAX)), fees).cast(UINT64).alias(f"fees_{side}")
-
-    return (
-        rows.withColumns({f"growth_{side}": growth(side) for side in "ab"})
-        .withColumns({f"total_{side}": total(side) for side in "ab"})
-        .select(*POSITION_KEY, "pool", *map(collectable, "ab"))
-    )
+    return rows.select(*POSITION_KEY, "pool", *(fees(side).alias(f"fees_{side}") for side in "ab"))
 
 
 def position_time_in_range(raw: Tables) -> DataFrame:

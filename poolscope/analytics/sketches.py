@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY
+from poolscope.runtime import union_all
 from poolscope.sources.store import Store
 from poolscope.sources.tables import Tables
 from poolscope.venues import TS
@@ -42,17 +43,24 @@ def approx_distinct_positions(raw: Tables, store: Store) -> DataFrame:
 
 def approx_position_quantiles(raw: Tables) -> DataFrame:
     """Median and tail of position size and range width, per pool and for pool 'all'."""
-    metrics = """stack(2, 'liquidity', CAST(liquidity AS DOUBLE),
-        'width', CAST(tick_upper AS DOUBLE) - tick_lower) AS (metric, value)"""
-    summary = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    values = unified.funded_positions(raw).selectExpr(
+        *POOL_KEY, "double(liquidity) AS liquidity", "double(tick_upper) - tick_lower AS width"
+    )
+    summaries = [
+        F.percentile_approx(metric, list(QUANTILES.values()), QUANTILE_ACCURACY).alias(metric)
+        for metric in ("liquidity", "width")
+    ]
     return (
-        unified.funded_positions(raw)
-        .selectExpr(*POOL_KEY, metrics)
-        .withColumn("pool", _itself_and_all("pool"))
-        .groupBy(*POOL_KEY, "metric")
-        .agg(
-            F.count("*").alias("n"),
-            *(summary[place].alias(name) for place, name in enumerate(QUANTILES)),
+        union_all(
+            values.groupBy("venue", pool.alias("pool")).agg(F.count("*").alias("n"), *summaries)
+            for pool in (F.col("pool"), F.lit("all"))
+        )
+        .unpivot([*POOL_KEY, "n"], ["liquidity", "width"], "metric", "summary")
+        .select(
+            *POOL_KEY,
+            "metric",
+            "n",
+            *(F.col("summary")[place].alias(name) for place, name in enumerate(QUANTILES)),
         )
     )
 

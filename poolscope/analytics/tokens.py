@@ -34,15 +34,12 @@ def current_pools(accounts: DataFrame, programs: Programs = DEFAULT_PROGRAMS) ->
 
 def token_graph_components(pools: DataFrame) -> DataFrame:
     """Groups of mints that a chain of funded pools connects, each named by its smallest mint."""
-    pools = materialize(pools.select("mint_a", "mint_b", "liquidity"), "pools")
-    labels = component_labels(pools.where("liquidity != '0'").selectExpr("mint_a a", "mint_b b"))
-    labelled = materialize(
-        pools.select(F.explode(F.array("mint_a", "mint_b")).alias("node"))
-        .distinct()
-        .join(labels, "node", "left")
-        .selectExpr("node AS mint", "coalesce(label, node) AS label"),
-        "labels",
-    )
+    # An empty pool links each of its mints only to itself.
+    ends = pools.selectExpr(
+        "liquidity", "stack(2, mint_a, mint_b, mint_b, mint_b) AS (mint, other)"
+    ).selectExpr("mint AS a", "if(liquidity = '0', mint, other) AS b")
+    labels = component_labels(materialize(ends.distinct(), "links"))
+    labelled = labels.withColumnRenamed("node", "mint")
     components = labelled.groupBy("label").agg(
         F.min("mint").alias("component"), F.count("*").alias("component_size")
     )

@@ -1,17 +1,13 @@
-"""Base58, the text form of 32-byte keys.
-
-Spark has no built-in for it, so these two Arrow UDFs are the only Python that runs on executors.
-"""
-
-import sys
+"""Base58, the text form of 32-byte keys. Spark has no built-in for it, so these are Arrow UDFs."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from poolscope.runtime import ship_with_udfs
+
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 KEY_BYTES = 32
 
@@ -19,8 +15,7 @@ KEY_BYTES = 32
 _DIGITS_PER_PASS = 5
 _DIGITS = 9 * _DIGITS_PER_PASS
 
-# Ship this module's code with the UDFs, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_udfs(__name__)
 
 
 def key_bytes(text: str | None) -> bytes | None:

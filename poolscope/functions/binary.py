@@ -93,13 +93,19 @@ class Repeat:
         return self._each(at, self.element.read)
 
     def _each(self, at: Cursor, read: Callable[[Cursor], str]) -> str:
-        index = f"i{len(at.steps)}"
-        inner = replace(at, steps=(*at.steps, f"{index} * {self.element.size}"))
-        return f"transform(sequence(0, {self.count - 1}), {index} -> {read(inner)})"
+        # Each use of a binary column copies all its bytes; a lambda variable shares them.
+        both, index = f"bytes{len(at.steps)}", f"i{len(at.steps)}"
+        step = f"{index} * {self.element.size}"
+        inner = replace(at, data=f"{both}[0]", mirror=f"{both}[1]", steps=(*at.steps, step))
+        shared = f"array_repeat(array({at.data}, {at.mirror}), {self.count})"
+        return f"transform({shared}, ({both}, {index}) -> {read(inner)})"
 
 
 class Slots(Repeat):
-    """An array whose elements are mostly all zero bytes; those are filled in without decoding."""
+    """An array whose elements are mostly all zero bytes; those are filled in without decoding.
+
+    Only the used slots are mirrored, one by one, rather than the whole account.
+    """
 
     def read(self, at: Cursor) -> str:
         stride = self.element.size
@@ -109,7 +115,7 @@ class Slots(Repeat):
             return f"if({slot.filled_with('00', stride)}, NULL, {both_ways})"
 
         value = self.element.read(Cursor("slot[0]", "slot[1]", stride))
-        slots = self._each(at, used_bytes)
+        slots = self._each(replace(at, mirror="NULL"), used_bytes)
         return f"transform({slots}, slot -> if(slot IS NULL, {self.element.zero}, {value}))"
 
 

@@ -1,33 +1,39 @@
 """Exact arithmetic on growth counters, which are scaled by 2^64 and wrap at 2^128.
 
-A counter can have 39 digits and a Spark decimal holds 38. So a *growth*, the sum or difference of
-counters, is a struct of two parts, ``high * 2^16 + low``, and no step below leaves 38 digits.
+A counter can have 39 digits and a Spark decimal holds 38, so counters stay text until needed.
 """
 
-from collections.abc import Sequence
-
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from poolscope.functions.numbers import UINT64, exact
+from poolscope.functions.numbers import exact
+from poolscope.runtime import ship_with_udfs
 
 _DIGITS = 39
-_GREATEST = str(2**128 - 1)
 # The last 16 digits and the last 16 bits split off together, because 10^16 = 5^16 * 2^16.
 _LOW = 16
+_UNKNOWN = "?"
 
+ship_with_udfs(__name__)
 
-def wrapped_sum(terms: Sequence[tuple[Column | int, Column]]) -> Column:
-    """The growth ``sum(sign * counter) mod 2^128`` of (sign, counter text) pairs.
 
-    Both parts are null if any text is not an integer from 0 to 2^128 - 1.
-    """
-    leading, trailing = 0, 0
-    for sign, text in terms:
-        padded = F.lpad(text, _DIGITS, "0")
-        digits = F.when(text.rlike(rf"\A[0-9]{{1,{_DIGITS}}}\z") & (padded <= _GREATEST), padded)
-        leading += F.substring(digits, 1, _DIGITS - _LOW).cast("decimal(23,0)") * sign
-        trailing += F.substring(digits, -_LOW, _LOW).cast("bigint") * sign
+def counter_digits(text: Column) -> Column:
+    """Counter text padded to 39 digits; null unless it is an integer from 0 to 2^128 - 1."""
+    padded = F.lpad(text, _DIGITS, "0")
+    return F.when(text.rlike(rf"\A[0-9]{{1,{_DIGITS}}}\z") & (padded < str(2**128)), padded)
+
+
+def counter_growth(earlier: Column, later: Column) -> Column:
+    """``(later - earlier) mod 2^128`` of ``counter_digits``, as a struct: ``high * 2^16 + low``."""
+
+    def difference(start: int, length: int, dtype: str) -> Column:
+        a, b = (F.substring(digits, start, length).cast(dtype) for digits in (earlier, later))
+        return b - a
+
+    leading = difference(1, _DIGITS - _LOW, "decimal(23,0)")
+    trailing = difference(-_LOW, _LOW, "bigint")
     high = leading * exact(5**_LOW) + F.shiftright(trailing, _LOW)
     return F.struct(
         F.pmod(high, exact(2 ** (128 - _LOW))).alias("high"),
@@ -35,30 +41,34 @@ def wrapped_sum(terms: Sequence[tuple[Column | int, Column]]) -> Column:
     )
 
 
-def went_backwards(growth: Column) -> Column:
-    """Whether a growth is 2^127 or more, which means that the later reading was stale."""
-    return growth["high"] >= exact(2 ** (127 - _LOW))
+def growth_per_unit(growth: Column) -> Column:
+    """The tokens that one unit of liquidity earned from a ``counter_growth``, as a double.
 
+    A growth of 2^127 or more is really a step back, from a stale reading, and gives null.
+    """
+    scaled = growth["high"].cast("double") * float(2**_LOW) + growth["low"]
+    return F.when(growth["high"] < exact(2 ** (127 - _LOW)), scaled / float(2**64))
 
-def growth_per_unit(growth: Column) -> Column:
-    """``growth / 2^64`` as a double: the tokens earned by one unit of liquidity."""
-    return (growth["high"].cast("double") * float(2**_LOW) + growth["low"]) / float(2**64)
-
-
-def earned(liquidity: Column, growth: Column) -> Column:
-    """``floor(liquidity * growth / 2^64)``, exactly; null if that needs more than 38 digits."""
-    whole, upper_fraction = _split(growth["high"], 64 - _LOW)
-    liquidity_high, liquidity_low = _split(liquidity, 64)
-    fraction = upper_fraction * 2**_LOW + growth["low"]
-    carry, _ = _split(liquidity_low * growth["low"], _LOW)
-    small_parts, _ = _split(liquidity_low * upper_fraction + carry, 64 - _LOW)
-    large_parts = F.try_add(
-        F.try_multiply(liquidity, whole), F.try_multiply(liquidity_high, fraction)
-    )
-    return F.try_add(large_parts, small_parts)
+
+def accrued_fees(owed: Column, liquidity: Column, counters: Column) -> Column:
+    """``owed + floor(liquidity * growth / 2^64)``; null outside the range of a token amount.
+
+    The growth is the first of the list ``counters`` less all the others, modulo 2^128. They must
+    be ``counter_digits``, and are not needed without liquidity. The product takes 256 bits, which
+    Spark's decimals can emulate only with slow divisions, so this is an Arrow UDF.
+    """
+    needed = F.when(liquidity == 0, "0").otherwise(F.array_join(counters, " ", _UNKNOWN))
+    operands = F.concat(owed, F.lit(" "), liquidity, F.lit(" "), needed)
+    return F.arrow_udf(_accrue_batch, DecimalType(20, 0))(operands)
+
+
+def _accrue_batch(operands: pa.Array) -> pa.Array:
+    return pa.array(map(_accrue, operands.to_pylist()), pa.uint64()).cast(pa.decimal128(20, 0))
 
 
-def _split(number: Column, bits: int) -> tuple[Column, Column]:
-    """Floored quotient and remainder by ``2^bits``, for quotients of up to 64 bits."""
-    remainder = F.pmod(number, exact(2**bits))
-    return (F.try_subtract(number, remainder) / exact(2**bits)).cast(UINT64), remainder
+def _accrue(operands: str | None) -> int | None:
+    if operands is None or _UNKNOWN in operands:
+        return None
+    owed, liquidity, first, *others = map(int, operands.split())
+    fees = owed + (liquidity * ((first - sum(others)) % 2**128) >> 64)
+    return fees if 0 <= fees < 2**64 else None

@@ -50,14 +50,19 @@ def staged_pools(pools_raw: DataFrame) -> DataFrame:
 
 def staged_tick_arrays(ticks_raw: DataFrame) -> DataFrame:
     """One row per tick array and snapshot, with all its slots as they were stored."""
-    arrays = F.col("tick_arrays")
+    arrays, slots = F.col("tick_arrays"), F.col("ticks")
     if is_text(ticks_raw, "tick_arrays"):
-        arrays = F.from_json(arrays, ORCA_TICKS.schema["tick_arrays"].dataType)
+        dtype = ORCA_TICKS.schema["tick_arrays"].dataType
+        slot_type = dtype.elementType["ticks"].dataType.elementType
+        # The unused slot is parsed once, as a constant, and put back wherever it was blanked.
+        unused = F.from_json(F.lit(ticks.SLOT_FIELDS[ORCA].unused_text), slot_type)
+        arrays = F.from_json(ticks.blank_unused_slots(arrays, ORCA), dtype)
+        slots = F.transform(slots, lambda slot: F.coalesce(slot, unused))
     return ticks_raw.select("pool", TS, F.inline(arrays)).select(
         "pool",
         F.col("pubkey").alias("tick_array_address"),
         F.col("start_tick_index").alias("startindex"),
-        "ticks",
+        slots.alias("ticks"),
         "whirlpool",
         snapshot_time(),
     )

@@ -4,6 +4,8 @@ A staging model is published as a view. Any other model is written and checked u
 by default a new folder in the session's shared working folder, and read back from there.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def _table(spark: SparkSession, source: str, target: str | None, *names: str) ->
         return refresh.build_models(open_tables(spark, source), version, names)[names[-1]]
 
 
+def _declared(spark: SparkSession, source: str, names: Collection[str]) -> dict[str, DataFrame]:
+    tables = ModelTables(open_tables(spark, source))
+    return dict(zip(names, in_parallel(spark, lambda name: tables[name], names)))
+
+
 def stg_orca_pools_raw(spark: SparkSession, source: str) -> DataFrame:
     """Every Orca pool snapshot, flattened and typed."""
     return _view(spark, source, "stg_orca_pools_raw")
@@ -135,19 +142,12 @@ def refresh_marts(spark: SparkSession, source: str, target: str | None = None) -
 
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of rows that each model would have, without storing anything."""
-    tables = ModelTables(open_tables(spark, source))
-    return checks.table_row_counts(dict(zip(MODELS, in_parallel(spark, tables.__getitem__, MODELS))))
+    return checks.table_row_counts(_declared(spark, source, MODELS))
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """The outcome of each not-null rule on the raw tables, staged pools and marts."""
-    tables = ModelTables(open_tables(spark, source))
-
-    def of_table(name: str) -> DataFrame:
-        outcomes = checks.check_not_null(tables[name], NOT_NULL[name])
-        return outcomes.select(F.lit(name).alias("table_name"), "*")
-
-    return union_all(in_parallel(spark, of_table, NOT_NULL))
+    return checks.check_not_null(_declared(spark, source, NOT_NULL), NOT_NULL)
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:

@@ -8,14 +8,13 @@ import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from poolscope.models import orca, raydium
 from poolscope.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, ModelTables
 from poolscope.models.integer_text import judge_fields, judge_slots
 from poolscope.models.rules import NOT_NULL, UNIQUE
-from poolscope.operators.checks import null_counts, repeated_keys
+from poolscope.operators.checks import profile_tables
 from poolscope.operators.snapshots import latest_snapshot
 from poolscope.operators.ticks import latest_tick_rows
 from poolscope.runtime import constant_rows, in_parallel, union_all
@@ -72,16 +71,14 @@ class Outcome:
         return FAILED if self.failed_checks else PASSED
 
 
-def refresh_marts(
-    raw: Tables, store: Store, names: Collection[str] = EVERYTHING, halt_on_failure: bool = True
-) -> DataFrame:
+def refresh_marts(raw: Tables, store: Store, names: Collection[str] = EVERYTHING) -> DataFrame:
     """Rebuild and check the tables ``names`` in ``store``, and return the model report.
 
-    A table whose own rule fails is still built. With ``halt_on_failure`` the tables that depend on
-    it are skipped, and ``store`` goes on serving their previous versions.
+    A table whose own rule fails is still built. The tables that depend on it are skipped, and
+    ``store`` goes on serving their previous versions.
     """
     with store.writing() as version:
-        return build_models(raw, version, names, halt_on_failure)[MODEL_REPORT]
+        return build_models(raw, version, names)[MODEL_REPORT]
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -90,13 +87,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def build_models(
-    raw: Tables, version: Version, names: Collection[str], halt_on_failure: bool = True
-) -> Tables:
+def build_models(raw: Tables, version: Version, names: Collection[str]) -> Tables:
     """The work of ``refresh_marts``, into a version that the caller commits.
 
-    Models that ``names`` depend on but do not list are computed on the way and not stored.
-    Returns the models and reports by name.
+    Models that ``names`` depend on but do not list are computed on the way, and are neither stored
+    nor checked. Returns the models and reports by name.
     """
     if unknown := set(names) - set(EVERYTHING):
         raise ValueError(f"no such models: {sorted(unknown)}")
@@ -104,20 +99,23 @@ def build_models(
     tables = ModelTables(raw)
     outcomes: dict[str, Outcome] = {}
 
-    def build(name: str) -> Outcome:
+    def is_blocked(name: str) -> bool:
         upstream = MODELS[name].upstream if name in MODELS else ()
-        blocked = any(outcomes[table].status != PASSED for table in upstream if table in outcomes)
-        if blocked and halt_on_failure:
-            return _outcome(name, None)
+        return any(outcomes[table].status != PASSED for table in upstream if table in outcomes)
+
+    def publish(name: str) -> DataFrame:
         if name in STAGING:
-            publish_view(tables[name], name)
-        elif name in MODELS:
-            tables[name] = version.write(name, tables[name])
-        return _outcome(name, tables[name])
+            return publish_view(tables[name], name)
+        return version.write(name, tables[name]) if name in MODELS else tables[name]
 
     for layer in (CHECKED_RAW_TABLES, STAGING, INTERMEDIATE, MARTS):
         wanted = [name for name in layer if name in names]
-        outcomes.update(zip(wanted, in_parallel(spark, build, wanted)))
+        ready = [name for name in wanted if not is_blocked(name)]
+        built = dict(zip(ready, in_parallel(spark, publish, ready)))
+        tables.update(built)
+        found = profile_tables(built, NOT_NULL, UNIQUE).collect() if built else []
+        profiles = {profile["table_name"]: profile for profile in found}
+        outcomes |= {name: _outcome(name, profiles.get(name)) for name in wanted}
 
     reports = _reports(version, outcomes)
     if typed := [name for name in INTERMEDIATE if name in names]:
@@ -127,26 +125,20 @@ def build_models(
     return tables
 
 
-def _outcome(name: str, df: DataFrame | None) -> Outcome:
-    """Count a table's rows and apply its rules in one action; None stands for a skipped table."""
-    required, key = NOT_NULL.get(name, ()), UNIQUE.get(name)
-    found = {"row_count": None, "null_rows": {}, "extra_rows": None}
-    if df is not None:
-        counts = null_counts(df, required)
-        if key:
-            extra = repeated_keys(df, key).agg(F.coalesce(F.sum("extra_rows"), F.lit(0)))
-            counts = counts.withColumn("extra_rows", extra.scalar())
-        found |= counts.first().asDict()
-
-    checks = [Check(name, column, "not_null", found["null_rows"].get(column)) for column in required]
-    if key:
-        checks.append(Check(name, key, "unique", found["extra_rows"]))
+def _outcome(name: str, profile: Row | None) -> Outcome:
+    """Judge a table by its row of ``profile_tables``; None stands for a skipped table."""
+    checks = [
+        Check(name, column, "not_null", profile and profile["null_rows"][place])
+        for place, column in enumerate(NOT_NULL.get(name, ()))
+    ]
+    if name in UNIQUE:
+        checks.append(Check(name, UNIQUE[name], "unique", profile and profile["extra_rows"]))
     for check in checks:
         if check.status == FAILED:
             log.warning(
                 "%s.%s fails %s on %d rows", name, check.column_name, check.rule, check.failing_rows
             )
-    return Outcome(found["row_count"], tuple(checks))
+    return Outcome(profile and profile["row_count"], tuple(checks))
 
 
 def _reports(version: Version, outcomes: dict[str, Outcome]) -> dict[str, DataFrame]:

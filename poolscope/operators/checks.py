@@ -5,31 +5,64 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.runtime import union_all
+from poolscope.runtime import constant_rows, union_all
 
 
-def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table."""
-    return union_all(
-        df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, df in tables.items()
-    )
+def profile_tables(
+    tables: Mapping[str, DataFrame],
+    not_null: Mapping[str, Sequence[str]],
+    unique: Mapping[str, str],
+) -> DataFrame:
+    """One row per table, from a single aggregation over all of them.
 
+    It has ``table_name``, ``row_count``, ``null_rows`` (a list that starts with one count for each
+    of the table's ``not_null`` columns) and ``extra_rows`` (rows that repeat its ``unique`` key).
+    """
+    places = range(max(1, *(len(not_null.get(name, ())) for name in tables)))
 
-def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row from one pass: ``row_count``, and ``null_rows`` as a map from column to count."""
-    entries = ", ".join(f"'{name}', count_if(`{name}` IS NULL)" for name in columns)
-    return df.selectExpr(
-        "count(*) AS row_count", f"CAST(map({entries}) AS MAP<STRING, BIGINT>) AS null_rows"
+    def flags(name: str) -> DataFrame:
+        is_null = dict(enumerate(f"`{column}` IS NULL" for column in not_null.get(name, ())))
+        return tables[name].selectExpr(
+            f"'{name}' AS table_name",
+            f"string({unique.get(name, 'NULL')}) AS key",
+            "true AS is_row",
+            *(f"{is_null.get(place, 'false')} AS null_{place}" for place in places),
+        )
+
+    spark = next(iter(tables.values())).sparkSession
+    even_if_empty = constant_rows(spark, [{"table_name": n} for n in tables], "table_name string")
+    return (
+        union_all([*map(flags, tables), even_if_empty])
+        .groupBy("table_name", "key")
+        .agg(*(F.count_if(flag).alias(flag) for flag in ["is_row", *(f"null_{p}" for p in places)]))
+        .groupBy("table_name")
+        .agg(
+            F.sum("is_row").alias("row_count"),
+            F.array(*(F.sum(f"null_{place}") for place in places)).alias("null_rows"),
+            F.expr("sum(if(key IS NULL, 0, is_row - 1)) AS extra_rows"),
+        )
     )
 
 
-def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name``, ``null_rows`` and ``passed`` for each of ``columns``."""
-    return (
-        null_counts(df, columns)
-        .select(F.explode("null_rows").alias("column_name", "null_rows"))
-        .withColumn("passed", F.col("null_rows") == 0)
+def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``row_count`` of each table."""
+    return profile_tables(tables, {}, {}).select("table_name", "row_count")
+
+
+def check_not_null(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``null_rows`` and ``passed`` for each column that ``rules`` lists under a table's name."""
+    profile = profile_tables(tables, rules, {})
+    declared = constant_rows(
+        profile.sparkSession,
+        [
+            {"table_name": name, "column_name": column, "place": place}
+            for name in tables
+            for place, column in enumerate(rules[name])
+        ],
+        "table_name string, column_name string, place int",
+    )
+    return declared.join(profile, "table_name").selectExpr(
+        "table_name", "column_name", "null_rows[place] AS null_rows", "null_rows[place] = 0 AS passed"
     )
 
 

@@ -1,46 +1,66 @@
 """Connected components of a graph given as a table of edges."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.operators.joins import join_summary
-from poolscope.runtime import materialize
+from poolscope.runtime import materialize, ship_with_udfs
+
+ship_with_udfs(__name__)
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for the nodes that ``edges`` (columns ``a``, ``b``) link to others.
+    """``node`` and ``label`` for the nodes of ``edges``, which has the text columns ``a`` and ``b``.
 
     Two nodes get the same label, one of their component's nodes, exactly if they are connected.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020). In each pass every node merges into whichever of itself and its
-    neighbours hashes lowest. The graph shrinks by a constant factor each time, so even a long
-    chain takes a logarithmic number of passes, and a hub costs only a partial aggregation.
+    analysis", ICDE 2020). In each pass every node merges into the lowest-hashing node that it is
+    seen to be connected to. The graph shrinks by a constant factor each time, so even a long chain
+    takes a logarithmic number of passes, and a hub costs one row per batch of edges.
     """
     merges = []
-    remaining = edges.where("a != b")
     for seed in count():
-        candidates = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        priority = F.struct(F.xxhash64("other", F.lit(seed)), "other")
+        hashed = edges.selectExpr(
+            "a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b"
+        )
+        proposals = hashed.mapInPandas(_lowest_connected, "node string, label string, hash bigint")
         merge = materialize(
-            candidates.groupBy("node").agg(F.min(priority)["other"].alias("label")), "merge"
+            proposals.groupBy("node").agg(F.min_by("label", "hash").alias("label")), "merge"
         )
         merges.append(merge)
         relabelled = (
-            remaining.join(merge.toDF("a", "new_a"), "a")
+            edges.join(merge.toDF("a", "new_a"), "a")
             .join(merge.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         )
-        remaining = materialize(relabelled.distinct(), "edges")
-        if remaining.isEmpty():
+        edges = materialize(relabelled.distinct(), "edges")
+        if edges.isEmpty():
             break
 
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = join_summary(merge, labels.toDF("label", "later"), ["label"], "left").selectExpr(
+        labels = merge.join(labels.toDF("label", "later"), "label", "left").selectExpr(
             "node", "coalesce(later, label) AS label"
         )
     return labels
+
+
+def _lowest_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of a batch of edges, the lowest-hashing node that the batch connects it to."""
+    for batch in batches:
+        hashes = pd.concat([batch.set_index(end)[f"hash_{end}"] for end in "ab"])
+        hashes = hashes[~hashes.index.duplicated()].sort_values()
+        nodes = hashes.index
+        a, b = (nodes.get_indexer(batch[end]) for end in "ab")
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pd.DataFrame({"node": nodes, "label": nodes[root], "hash": hashes.to_numpy()[root]})

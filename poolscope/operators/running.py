@@ -25,9 +25,7 @@ def running_sums(
     of the blocks below it. One pool or pair that holds much of the data thus spreads over tasks.
     """
     block_keys = [*keys, "block"]
-    blocked = ticks.withColumn(
-        "block", F.expr(f"coalesce(shiftright(tick_index, {TICK_BLOCK_BITS}), 0)")
-    )
+    blocked = ticks.selectExpr(f"coalesce(tick_index >> {TICK_BLOCK_BITS}, 0) AS block", "*")
     below = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*block_keys)

@@ -33,9 +33,14 @@ def latest_snapshot_having(df: DataFrame, condition: Column) -> DataFrame:
     The condition may be costly, and the newest snapshot nearly always meets it. So that snapshot
     is probed up to its first match, and the history is searched only if it has none.
     """
-    chosen = max_snapshot_time(df).first()[TS]
+
+    def newest(rows: DataFrame) -> str | None:
+        top = rows.select(TS).orderBy(F.desc(TS)).first()
+        return top and top[TS]
+
+    chosen = newest(df)
     if df.where((F.col(TS) == chosen) & condition).isEmpty():
-        chosen = max_snapshot_time(df.where((F.col(TS) < chosen) & condition)).first()[TS]
+        chosen = newest(df.where((F.col(TS) < chosen) & condition))
     return df.where(F.col(TS) == chosen)
 
 

@@ -67,17 +67,22 @@ SLOT_FIELDS = {
 }
 
 
-def _array_list(ticks_raw: DataFrame, venue: str) -> Column:
-    """A raw row's tick arrays as a list, from typed input or from JSON text.
+def blank_unused_slots(text: Column | str, venue: str) -> Column:
+    """Tick JSON with ``null`` for each unused slot; stored lists hold no nulls of their own.
 
-    In text, unused slots are replaced by ``null`` before parsing. That keeps every slot's place
-    and leaves the parser about a tenth of the bytes. Text spelled otherwise is parsed in full.
+    That keeps every slot's place and leaves the parser about a tenth of the bytes. An unused slot
+    that is spelled differently stays, and is parsed like any other.
     """
+    return F.replace(text, F.lit(SLOT_FIELDS[venue].unused_text), F.lit("null"))
+
+
+def _array_list(ticks_raw: DataFrame, venue: str) -> Column:
+    """A raw row's tick arrays as a list, from typed input or from JSON text."""
     fields = SLOT_FIELDS[venue]
     column = "tick_arrays" if venue == ORCA else "tickArrays"
     if not is_text(ticks_raw, column):
         return F.col(column) if venue == ORCA else F.map_values(column)
-    text = F.replace(column, F.lit(fields.unused_text), F.lit("null"))
+    text = blank_unused_slots(column, venue)
     if venue == ORCA:
         return F.from_json(text, f"array<struct<start_tick_index: int, ticks: array<{fields.ddl}>>>")
     data = f"struct<poolId: string, startTickIndex: int, ticks: array<{fields.ddl}>>"

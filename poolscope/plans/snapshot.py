@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope.functions.json_text import pluck
 from poolscope.functions.object_keys import run_stamp
 from poolscope.operators import assembly
 from poolscope.operators.assembly import POOL_IN_DUMP
@@ -18,7 +19,7 @@ from poolscope.sources.landing import list_run_files, read_runs, write_runs
 from poolscope.sources.schemas import RAW_TABLES, RawTable
 from poolscope.sources.store import Store
 from poolscope.sources.tables import Tables
-from poolscope.venues import DEFAULT_PROGRAMS, ORCA, TS, Programs
+from poolscope.venues import DEFAULT_PROGRAMS, ORCA, RAYDIUM, TS, Programs
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,19 @@ _CHILD_KINDS = {
     schemas.RAYDIUM_POSITIONS: layouts.RAYDIUM_PERSONAL_POSITION,
 }
 
+# What the summary of a run shows for each venue.
+_VAULT_AMOUNTS = {
+    ORCA: {"amount_a": "token_vault_a_amount.amount", "amount_b": "token_vault_b_amount.amount"},
+    RAYDIUM: {"balance_0": "tokenVault0.balance", "balance_1": "tokenVault1.balance"},
+}
+_COUNTED_RECORDS = {
+    ORCA: {"positions": schemas.ORCA_POSITIONS},
+    RAYDIUM: {
+        "protocol_positions": schemas.RAYDIUM_PROTOCOL_POSITIONS,
+        "personal_positions": schemas.RAYDIUM_POSITIONS,
+    },
+}
+
 
 @dataclass
 class TokenSnapshot:
@@ -107,7 +121,8 @@ def run_snapshot(
     snapshot = TokenSnapshot(dumps, token, tables, programs)
     records = {table: snapshot.records(table) for table in tables}
     own_accounts = dumps["accounts"].where(F.col("owner") == programs[venue])
-    runs = (snapshot.pools if venue == ORCA else own_accounts).select(TS).distinct()
+    dumped = snapshot.pools if venue == ORCA else own_accounts
+    runs = materialize(dumped.select(TS).distinct(), "runs")
     spark = runs.sparkSession
     in_parallel(spark, lambda table: write_runs(records[table], table, landing, token, runs), tables)
 
@@ -130,40 +145,28 @@ def run_reports(spark: SparkSession, landing: str, venue: str, token: str) -> St
 
 def summarize_run(files: DataFrame, landing: str, venue: str, token: str) -> DataFrame:
     """What the ``files`` of a run hold for each pool and dump: vault amounts and record counts."""
-    stamps = files.select("stamp").distinct()
-    first_stamp = files.agg(F.min("stamp")).first()[0]
+    stamps = files.agg(F.collect_set("stamp")).scalar()
 
     def records(table: RawTable) -> DataFrame:
-        recent = read_runs(files.sparkSession, landing, table, token)
-        return recent.where(F.col("stamp") >= first_stamp)
-
-    def facts(table: RawTable, **values: Column) -> DataFrame:
-        named = (value.alias(name) for name, value in values.items())
-        return records(table).select(F.col(table.pool_path).alias("pool"), TS, "stamp", *named)
-
-    if venue == ORCA:
-        amounts = {f"amount_{s}": F.col(f"token_vault_{s}_amount.amount") for s in "ab"}
-        counted = {"positions": schemas.ORCA_POSITIONS}
-    else:
-        amounts = {f"balance_{s}": F.col(f"tokenVault{s}.balance") for s in "01"}
-        counted = {
-            "protocol_positions": schemas.RAYDIUM_PROTOCOL_POSITIONS,
-            "personal_positions": schemas.RAYDIUM_POSITIONS,
-        }
-    ticks = schemas.TICK_TABLES[venue]
+        of_token = read_runs(files.sparkSession, landing, table, token, typed=False)
+        return of_token.where(F.array_contains(stamps, F.col("stamp")))
+
+    def fields(table: RawTable, **paths: str) -> DataFrame:
+        return pluck(records(table), table.schema, {"pool": table.pool_path, TS: TS, **paths})
+
+    amounts, counted = _VAULT_AMOUNTS[venue], _COUNTED_RECORDS[venue]
+    ticks = records(schemas.TICK_TABLES[venue])
     parts = [
-        facts(schemas.POOL_TABLES[venue], **amounts),
-        facts(ticks, tick_arrays=tick_array_count(records(ticks), venue)),
-        *(facts(table, **{name: F.lit(1)}) for name, table in counted.items()),
+        fields(schemas.POOL_TABLES[venue], **amounts),
+        ticks.select(*POOL_IN_DUMP, tick_array_count(ticks, venue).alias("tick_arrays")),
+        *(fields(table).withColumn(name, F.lit(1)) for name, table in counted.items()),
     ]
     return (
         union_all(parts)
-        .groupBy(*POOL_IN_DUMP, "stamp")
+        .groupBy(*POOL_IN_DUMP)
         .agg(
             *(F.max(name).alias(name) for name in amounts),
             F.sum("tick_arrays").alias("tick_arrays"),
             *(F.count(name).alias(name) for name in counted),
         )
-        .join(stamps, "stamp", "left_semi")
-        .drop("stamp")
     )

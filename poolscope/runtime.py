@@ -1,13 +1,14 @@
 """Session settings, shared working folders and small helpers that every job uses."""
 
 import json
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # A refresh runs many small plans: keep their generated code, and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -73,6 +77,11 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ship_with_udfs(module_name: str) -> None:
+    """Send a module's code along with its UDFs, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcast if counting it shows that this is safe."""
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df

@@ -24,6 +24,11 @@ class RawTable:
     json_columns: tuple[str, ...]
     ddl: str
 
+    @property
+    def folder(self) -> str:
+        """Where the table's files lie within a landing folder."""
+        return f"{self.venue}/{self.entity}"
+
     @cached_property
     def schema(self) -> StructType:
         """The typed form, in which this library stores the table."""

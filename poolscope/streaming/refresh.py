@@ -1,7 +1,5 @@
 """Rebuilding the marts whenever both venues have announced a snapshot not yet consumed."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,16 +26,24 @@ _LOG_DDL = """refresh_no int, event_id bigint, orca_snapshot timestamp_ntz, orca
     raydium_snapshot timestamp_ntz, raydium_pools bigint"""
 
 
-@dataclass(frozen=True)
-class _Announced:
-    """Raw tables cut to the snapshots that their venue has announced."""
+class AnnouncedTables:
+    """Raw tables cut to the snapshots that their venue has announced.
+
+    A short list of them becomes a plain filter, which prunes the scans; a long one is joined.
+    """
 
-    raw: Tables
-    announcements: DataFrame
+    MAX_LISTED = 2_000
+
+    def __init__(self, raw: Tables, announcements: DataFrame):
+        self.raw = raw
+        self.announcements = announcements
+        self.listed = announcements.select("venue", TS).take(self.MAX_LISTED + 1)
 
     def __getitem__(self, name: str) -> DataFrame:
-        of_venue = self.announcements.where(F.col("venue") == RAW_TABLES[name].venue)
-        return self.raw[name].join(of_venue, TS, "left_semi")
+        rows, venue = self.raw[name], RAW_TABLES[name].venue
+        if len(self.listed) > self.MAX_LISTED:
+            return rows.join(self.announcements.where(F.col("venue") == venue), TS, "left_semi")
+        return rows.where(F.col(TS).isin([time for of, time in self.listed if of == venue]))
 
 
 class MartRefresher(StreamJob):
@@ -91,7 +97,7 @@ class MartRefresher(StreamJob):
 
     def _build(self, announcements: DataFrame, version: Version, firing: Place) -> None:
         so_far = announcements.where(F.col("place") <= _literal(firing))
-        marts = build_models(_Announced(self.raw, so_far), version, MARTS)
+        marts = build_models(AnnouncedTables(self.raw, so_far), version, MARTS)
         pools = union_all(
             marts[f"{venue}_pools_metadata"].selectExpr(
                 f"{TS} AS {venue}_time", f"pool_address AS {venue}_pool"

@@ -99,7 +99,8 @@ def test_token_graph_matches_brute_force(spark, tables_dir):
     assert_same_rows(prices, brute_force.routed_prices(pools, TRACKED_MINT))
 
 
-def test_long_chains_and_hubs_are_followed_to_the_end(spark):
+def test_long_chains_and_hubs_are_followed_to_the_end(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     names = [f"m{number}" for number in random.Random(3).sample(range(900), 900)]
     links = [*zip(names[:500], names[1:500]), *((names[500], name) for name in names[500:880])]
     pools = [(f"p{place}", a, b, "1", str(2**64)) for place, (a, b) in enumerate(links)]

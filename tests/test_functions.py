@@ -69,23 +69,30 @@ def test_bitmap_bits_flag_starts_around_tick_zero(evaluate):
     assert evaluate(column, "words array<string>", rows) == [[-600, 0, 1200], [], [], []]
 
 
-def test_counter_arithmetic_is_exact_over_the_whole_range(spark):
+def test_counter_arithmetic_is_exact_over_the_whole_range(evaluate):
     draw = random.Random(5)
 
     def wide(bits: int) -> int:
-        return (draw.choice([0, 2**64, 2**127, 10**38]) + draw.getrandbits(draw.randint(1, bits))) % 2**bits
-
-    rows = [(wide(128), wide(128), wide(draw.choice([8, 64, 126])) * draw.choice([1, 1, -1])) for _ in range(3000)]
-    growth = counters.wrapped_sum([(1, F.col("a")), (-1, F.col("b"))])
-    result = (
-        spark.createDataFrame([tuple(map(str, row)) for row in rows], "a string, b string, n string")
-        .select(growth.alias("growth"), numbers.parse_integer("n").alias("n"))
-        .select(counters.earned(F.col("n"), F.col("growth")), counters.went_backwards(F.col("growth")))
+        edge = draw.choice([0, 0, 2**64, 2**127, 10**38])
+        return (edge + draw.choice([1, -1]) * draw.getrandbits(draw.randint(1, bits))) % 2**bits
+
+    rows = [
+        (wide(128), wide(128), wide(draw.choice([8, 64, 126])) * draw.choice([1, 1, -1]), wide(64))
+        for _ in range(3000)
+    ]
+    later, earlier = (counters.counter_digits(F.col(name)) for name in "ab")
+    owed, liquidity = map(numbers.parse_integer, ("owed", "liquidity"))
+    both = F.struct(
+        counters.accrued_fees(owed, liquidity, F.array(later, earlier)),
+        counters.growth_per_unit(counters.counter_growth(earlier, later)),
     )
-    for (a, b, liquidity), (earned, stale) in zip(rows, result.collect()):
-        difference = (a - b) % 2**128
-        exact = liquidity * difference // 2**64
-        assert (earned, stale) == (exact if abs(exact) < 10**38 else None, difference >= 2**127)
+    texts = [tuple(map(str, row)) for row in rows]
+    results = evaluate(both, "a string, b string, liquidity string, owed string", texts)
+    for (a, b, liquidity, owed), (fees, per_unit) in zip(rows, results):
+        growth = (a - b) % 2**128
+        total = owed + liquidity * growth // 2**64
+        assert fees == (total if 0 <= total < 2**64 else None)
+        assert per_unit == (pytest.approx(growth / 2**64, 1e-15, 0) if growth < 2**127 else None)
 
 
 KEYS = st.binary(max_size=32).map(lambda tail: tail.rjust(32, b"\0"))

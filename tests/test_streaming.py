@@ -15,7 +15,7 @@ from poolscope.sources.tables import TableFolder
 from poolscope.streaming.alerts import RangeExitAlerts, ReserveDropAlerts
 from poolscope.streaming.current import DepthCurves, HourlyPositionTotals, PoolStates
 from poolscope.streaming.ingest import AccountDecoder, SnapshotIngest
-from poolscope.streaming.refresh import MartRefresher
+from poolscope.streaming.refresh import AnnouncedTables, MartRefresher
 from poolscope.venues import TS
 from tests.support.account_bytes import account, made_up_key
 from tests.support.compare import tuples
@@ -177,6 +177,8 @@ def test_marts_refresh_only_when_both_venues_have_news(spark, deliver, target, m
         {"event_id": number, "venue": venue, TS: time, "arrived_at": 0}
         for number, (venue, time) in enumerate(order, start=1)
     ]
+    # The first refresh filters by a list of snapshots, and the second joins.
+    monkeypatch.setattr(AnnouncedTables, "MAX_LISTED", 3)
     job = MartRefresher(spark, target, raw)
     assert deliver(job, snapshot_arrivals=events[:2]).isEmpty()
 
