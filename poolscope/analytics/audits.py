@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.analytics.depth import position_bounds
-from poolscope.functions.bitmaps import count_flags, flagged_starts
+from poolscope.analytics.positions import position_token_amounts
+from poolscope.functions.bitmaps import count_flags, flagged_starts, tick_array_start
+from poolscope.functions.json_text import pluck
 from poolscope.functions.numbers import or_zero, parse_integer
 from poolscope.models import orca, unified
 from poolscope.models.unified import POOL_KEY, STATE_KEY
 from poolscope.operators.joins import join_summary
-from poolscope.operators.snapshots import numbered_runs, snapshot_time
+from poolscope.operators.snapshots import max_snapshot_time, numbered_runs, snapshot_time
 from poolscope.operators.ticks import tick_array_count, unnest_tick_arrays
 from poolscope.runtime import broadcast_if_small, union_all
 from poolscope.sources.schemas import (
     ORCA_POOLS,
     POOL_TABLES,
     POSITION_TABLES,
+    RAW_TABLES,
+    RAYDIUM_POOLS,
     RAYDIUM_POSITIONS,
     RAYDIUM_PROTOCOL_POSITIONS,
     RAYDIUM_TICKS,
@@ -28,6 +32,14 @@ from poolscope.venues import ORCA, RAYDIUM, TS
 _RUN_KEY = ["venue", TS]
 
 
+def table_freshness(raw: Tables) -> DataFrame:
+    """The latest snapshot of each raw table; a table that lags the others has lost a file."""
+    return union_all(
+        max_snapshot_time(raw[name]).select(F.lit(name).alias("raw_table"), snapshot_time())
+        for name in RAW_TABLES
+    )
+
+
 def reconcile_ticks_with_positions(raw: Tables) -> DataFrame:
     """The ticks whose stored net or gross differs from the positions that start or end there.
 
@@ -109,6 +121,50 @@ def reconcile_protocol_positions(raw: Tables) -> DataFrame:
     )
 
 
+def reconcile_vault_reserves(raw: Tables, tolerance: float = 0.01) -> DataFrame:
+    """Whether each pool's vaults cover the tokens that its current positions could withdraw.
+
+    A pool is 'short' if a claim exceeds its reserve by more than ``tolerance`` and a base unit.
+    Vaults also hold uncollected fees, so a surplus is normal.
+    """
+    claims = (
+        position_token_amounts(raw)
+        .groupBy(*POOL_KEY)
+        .agg(
+            F.count("*").alias("positions"),
+            F.count_if(F.col("amount_a").isNull()).alias("unvalued"),
+            *(F.sum(f"amount_{side}").alias(f"claimed_{side}") for side in "ab"),
+        )
+    )
+    reserves = unified.pool_states(unified.AtLatestPositions(raw), "reserve_a", "reserve_b")
+    short_a, short_b = (
+        F.col(f"claimed_{side}") > F.col(f"reserve_{side}") * (1 + tolerance) + 1 for side in "ab"
+    )
+    is_short = short_a | short_b
+    status = F.when(is_short, "short").when(~is_short & (F.col("unvalued") == 0), "covered")
+    return claims.join(reserves.drop(TS), POOL_KEY, "left").withColumn(
+        "status", status.otherwise("unknown")
+    )
+
+
+def audit_array_starts(raw: Tables) -> DataFrame:
+    """The first tick of each Raydium state's current tick array, beside the value stored for it."""
+    paths = {
+        "pool": RAYDIUM_POOLS.pool_path,
+        TS: TS,
+        "current_tick": "currentTick",
+        "tick_spacing": "tickSpacing",
+        "stored_start": "currentArrayStart",
+    }
+    start = tick_array_start(F.col("current_tick"), F.col("tick_spacing"))
+    return (
+        pluck(raw[RAYDIUM_POOLS.name], RAYDIUM_POOLS.schema, paths)
+        .distinct()
+        .withColumns({TS: snapshot_time(), "array_start": start})
+        .withColumn("agrees", F.col("array_start") == F.col("stored_start"))
+    )
+
+
 def expand_tick_bitmap(raw: Tables) -> DataFrame:
     """One row per Raydium pool state and ``start_tick`` of a tick array that its bitmap flags."""
     return _bitmaps(raw).select("pool", TS, F.explode("flagged_starts").alias("start_tick"))
@@ -171,7 +227,9 @@ def snapshot_counts(raw: Tables) -> DataFrame:
             (F.count("arrays") > 0).alias("has_tick_row"),
             or_zero(F.max("arrays")).cast("bigint").alias("tick_arrays"),
             F.count("position_id").alias("positions"),
-            F.when(F.col("venue") == RAYDIUM, F.count("tickLowerIndex")).alias("protocol_positions"),
+            F.when(
+                F.col("venue") == RAYDIUM, F.count("tickLowerIndex")
+            ).alias("protocol_positions"),
         )
     )
     per_run = pools.groupBy(*_RUN_KEY).agg(F.count("*").alias("snapshot_pools"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolscope.functions.counters import counter_digits, counter_growth, growth_per_unit
+from poolscope.functions.counters import counter_digits, growth_per_unit, wrapped_sum
 from poolscope.functions.numbers import or_zero, parse_integer
 from poolscope.functions.prices import price, unscale
 from poolscope.functions.times import epoch_seconds, seconds_between, window_start
@@ -134,7 +134,9 @@ def raydium_swap_volume(raw: Tables) -> DataFrame:
     }
     return (
         unified.pool_states(raw, *counters.values(), venues=[RAYDIUM])
-        .withColumns({name: counter_increase(source, ["pool"]) for name, source in counters.items()})
+        .withColumns(
+            {name: counter_increase(source, ["pool"]) for name, source in counters.items()}
+        )
         .groupBy("pool", F.col(TS).cast("date").alias("day"))
         .agg(*(F.sum(name).alias(name) for name in counters), F.count("*").alias("snapshots"))
     )
@@ -149,7 +151,7 @@ def with_fee_income(states: DataFrame) -> DataFrame:
     counters = {f"counter_{side}": counter_digits(F.col(f"fee_growth_{side}")) for side in "ab"}
 
     def growth(side: str) -> Column:
-        return counter_growth(F.col(f"previous.counter_{side}"), F.col(f"counter_{side}"))
+        return wrapped_sum([(1, f"counter_{side}"), (-1, f"previous.counter_{side}")])
 
     def fees(side: str) -> Column:
         return growth_per_unit(F.col(f"growth_{side}")) * F.col("previous.liquidity")
@@ -166,6 +168,13 @@ def with_fee_income(states: DataFrame) -> DataFrame:
     )
 
 
+def fee_share() -> Column:
+    """The fees of ``with_fee_income`` as a share of the reserves, both valued in token B."""
+    fees = F.col("fees_a") * price("sqrt_price") + F.col("fees_b")
+    reserves = F.col("reserve_a") * price("sqrt_price") + F.col("reserve_b")
+    return F.when((F.col("sqrt_price") > 0) & (reserves > 0), fees / reserves)
+
+
 def pool_fee_income(raw: Tables) -> DataFrame:
     """An estimate of what liquidity providers earned in each pool between its snapshots."""
     states = unified.pool_states(raw, "liquidity", "fee_growth_a", "fee_growth_b")
@@ -176,6 +185,27 @@ def pool_fee_income(raw: Tables) -> DataFrame:
     )
 
 
+def pool_fee_yield(raw: Tables) -> DataFrame:
+    """Each pool's fee income per day as a share of its reserves, and the yearly rate that implies.
+
+    An interval with a stale or unreadable value adds neither income nor hours, so it does not
+    dilute the rate.
+    """
+    fields = ("liquidity", "fee_growth_a", "fee_growth_b", "sqrt_price", "reserve_a", "reserve_b")
+    return (
+        with_fee_income(unified.pool_states(raw, *fields))
+        .where("previous_timestamp IS NOT NULL")
+        .withColumn("share", fee_share())
+        .withColumn("seconds", seconds_between("previous_timestamp", TS))
+        .groupBy(*POOL_KEY, F.col(TS).cast("date").alias("day"))
+        .agg(
+            F.expr("double(sum(seconds) FILTER (WHERE share IS NOT NULL)) / 3600 AS hours"),
+            F.sum("share").alias("fee_yield"),
+        )
+        .withColumn("yearly_rate", F.expr("fee_yield / hours * 24 * 365"))
+    )
+
+
 def reward_emissions(raw: Tables) -> DataFrame:
     """The base units of each incentive token that a venue's pools now pay out per day."""
 

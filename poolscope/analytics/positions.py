@@ -8,7 +8,7 @@ execution can broadcast or split.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolscope.functions.counters import accrued_fees, counter_digits
+from poolscope.functions.counters import accrued_fees, counter_digits, wrapped_sum
 from poolscope.functions.prices import in_range, root_at_tick, unit_amounts, unscale
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, POSITION_KEY, STATE_KEY
@@ -66,23 +66,23 @@ def position_uncollected_fees(raw: Tables) -> DataFrame:
         at_bound = bounds.withColumnsRenamed({"tick_index": bound, "outside": f"at_{bound}"})
         rows = join_summary(rows, at_bound, [*STATE_KEY, bound], "left")
 
-    def fees(side: str) -> Column:
-        overall, lower, upper, checkpoint = (
-            counter_digits(F.col(name + side))
-            for name in ("fee_growth_", "at_tick_lower.", "at_tick_upper.", "checkpoint_")
+    # The sign of each counter in the growth since the checkpoint. Out of range the pool's counter
+    # cancels out, and that of the crossed bound flips.
+    signs = {
+        "fee_growth_": in_range().cast("int"),
+        "at_tick_lower.": F.expr("if(current_tick < tick_lower, 1, -1)"),
+        "at_tick_upper.": F.expr("if(current_tick < tick_upper, -1, 1)"),
+        "checkpoint_": F.lit(-1),
+    }
+    for side in "ab":
+        digits = {f"digits_{n}": counter_digits(F.col(name + side)) for n, name in enumerate(signs)}
+        fees = accrued_fees(F.col(f"owed_{side}"), F.col("liquidity"), F.col("growth"))
+        rows = (
+            rows.withColumns(digits)
+            .withColumn("growth", wrapped_sum(list(zip(signs.values(), digits))))
+            .withColumn(f"fees_{side}", fees)
         )
-        # The growth inside is the first of these less the other two. Out of range the pool's
-        # counter cancels out, but a state without one is not trusted.
-        inside = (
-            F.when(overall.isNull() | F.col("current_tick").isNull(), None)
-            .when(in_range(), F.array(overall, lower, upper))
-            .when(F.expr("current_tick < tick_lower"), F.array(lower, upper, F.lit("0")))
-            .otherwise(F.array(upper, lower, F.lit("0")))
-        )
-        counters = F.array_append(inside, checkpoint)
-        return accrued_fees(F.col(f"owed_{side}"), F.col("liquidity"), counters)
-
-    return rows.select(*POSITION_KEY, "pool", *(fees(side).alias(f"fees_{side}") for side in "ab"))
+    return rows.select(*POSITION_KEY, "pool", "fees_a", "fees_b")
 
 
 def position_time_in_range(raw: Tables) -> DataFrame:

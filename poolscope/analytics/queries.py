@@ -6,16 +6,34 @@ session's shared working folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolscope.analytics import audits, depth, markets, position_versions, positions, sketches, tokens
+from poolscope.analytics import (
+    audits,
+    depth,
+    markets,
+    position_versions,
+    positions,
+    sketches,
+    tokens,
+)
 from poolscope.sources.store import open_store
 from poolscope.sources.tables import TableFolder, open_tables
-from poolscope.venues import session_programs, session_token
+from poolscope.venues import ORCA, RAYDIUM, session_programs, session_token
 
 
 def _current_pools(spark: SparkSession, source: str) -> DataFrame:
     return tokens.current_pools(TableFolder(spark, source)["accounts"], session_programs(spark))
 
 
+def orca_live_ticks(spark: SparkSession, source: str) -> DataFrame:
+    """The live Orca ticks of every snapshot: initialized, or with a net change."""
+    return depth.live_tick_history(open_tables(spark, source), ORCA)
+
+
+def raydium_live_ticks(spark: SparkSession, source: str) -> DataFrame:
+    """The live Raydium ticks of every snapshot: initialized, or with net or gross liquidity."""
+    return depth.live_tick_history(open_tables(spark, source), RAYDIUM)
+
+
 def liquidity_distribution_history(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -48,6 +66,11 @@ def tick_liquidity_changes(spark: SparkSession, source: str) -> DataFrame:
     return depth.tick_liquidity_changes(open_tables(spark, source))
 
 
+def max_snapshot_time(spark: SparkSession, source: str) -> DataFrame:
+    """The time of each raw table's latest snapshot."""
+    return audits.table_freshness(open_tables(spark, source))
+
+
 def reconcile_ticks_with_positions(spark: SparkSession, source: str) -> DataFrame:
     """The ticks whose stored liquidity disagrees with the positions that start or end there."""
     return audits.reconcile_ticks_with_positions(open_tables(spark, source))
@@ -63,6 +86,16 @@ def reconcile_protocol_positions(spark: SparkSession, source: str) -> DataFrame:
     return audits.reconcile_protocol_positions(open_tables(spark, source))
 
 
+def reconcile_vault_reserves(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each pool's vaults cover what its current positions could withdraw."""
+    return audits.reconcile_vault_reserves(open_tables(spark, source))
+
+
+def tick_array_start(spark: SparkSession, source: str) -> DataFrame:
+    """Where each Raydium state's current tick array starts, and whether the stored start agrees."""
+    return audits.audit_array_starts(open_tables(spark, source))
+
+
 def expand_tick_bitmap(spark: SparkSession, source: str) -> DataFrame:
     """One row for each tick array that a Raydium pool state's bitmap flags."""
     return audits.expand_tick_bitmap(open_tables(spark, source))
@@ -113,6 +146,11 @@ def pool_fee_income(spark: SparkSession, source: str) -> DataFrame:
     return markets.pool_fee_income(open_tables(spark, source))
 
 
+def pool_fee_yield(spark: SparkSession, source: str) -> DataFrame:
+    """Each pool's daily fee income as a share of its reserves, and as a yearly rate."""
+    return markets.pool_fee_yield(open_tables(spark, source))
+
+
 def reward_emissions(spark: SparkSession, source: str) -> DataFrame:
     """The incentive tokens that pools now pay out per day, by venue and token."""
     return markets.reward_emissions(open_tables(spark, source))

@@ -6,5 +6,6 @@ SELECT b.venue, b.pool, tick_index, coalesce(sum(liquidity), 0) AS active_liquid
     count(position_id) AS positions
 FROM bounds b
 LEFT JOIN funded f
-    ON f.venue = b.venue AND f.pool = b.pool AND tick_lower <= tick_index AND tick_index < tick_upper
+    ON f.venue = b.venue AND f.pool = b.pool
+    AND tick_lower <= tick_index AND tick_index < tick_upper
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- The running rewards of the current pools, per venue and reward token.
 WITH
 on_orca AS (
-    SELECT pool_address, unnest(reward_infos) AS reward FROM (SELECT DISTINCT * FROM orca_current_pools)
+    SELECT pool_address, unnest(reward_infos) AS reward
+    FROM (SELECT DISTINCT * FROM orca_current_pools)
 ),
 on_raydium AS (
     SELECT pool_address, epoch_us(extraction_timestamp) // 1000000 AS now, unnest(reward_infos)

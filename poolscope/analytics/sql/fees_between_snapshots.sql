@@ -15,8 +15,8 @@ income AS (
     SELECT *,
         CASE WHEN later >= earlier THEN later - earlier
             ELSE ~(earlier - later - 1::UHUGEINT) END AS growth,
-        CASE WHEN growth >> 127::UHUGEINT = 0 THEN growth::DOUBLE * supplied::DOUBLE / pow(2, 64) END
-            AS fees
+        CASE WHEN growth >> 127::UHUGEINT = 0
+            THEN growth::DOUBLE * supplied::DOUBLE / pow(2, 64) END AS fees
     FROM steps
     WHERE previous_timestamp IS NOT NULL
 )

@@ -1,6 +1,8 @@
 -- The stretches of runs without a known pool: missed runs share the count of earlier sightings.
 WITH
-runs AS (SELECT DISTINCT venue, ts, ts = max(ts) OVER (PARTITION BY venue) AS is_last FROM pool_states),
+runs AS (
+    SELECT DISTINCT venue, ts, ts = max(ts) OVER (PARTITION BY venue) AS is_last FROM pool_states
+),
 grid AS (
     SELECT venue, pool, ts, is_last, seen,
         count(seen) OVER (PARTITION BY venue, pool ORDER BY ts) AS sightings

@@ -2,7 +2,9 @@
 WITH quotes AS (
     SELECT * FROM priced_states
     WHERE liquidity > 0
-    QUALIFY row_number() OVER (PARTITION BY venue, mint_a, mint_b, ts ORDER BY liquidity DESC, pool) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY venue, mint_a, mint_b, ts ORDER BY liquidity DESC, pool
+    ) = 1
 )
 SELECT mint_a, mint_b, o.ts AS orca_timestamp, r.ts AS raydium_timestamp,
     o.pool AS orca_pool, r.pool AS raydium_pool, o.price AS orca_price, r.price AS raydium_price,

@@ -65,7 +65,9 @@ def token_prices_by_route(pools: DataFrame, token: str) -> DataFrame:
     by_depth = Window.partitionBy("mint").orderBy(F.desc("depth"), "pool")
     start = [{"mint": token, "hops": 0, "price": 1.0}]
     levels = [
-        constant_rows(pools.sparkSession, start, "mint string, hops int, via_pool string, price double")
+        constant_rows(
+            pools.sparkSession, start, "mint string, hops int, via_pool string, price double"
+        )
     ]
     while True:
         level = materialize(

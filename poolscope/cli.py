@@ -67,7 +67,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     kind = STREAM_JOBS[options.job]
     if kind is MartRefresher:
-        job = MartRefresher(spark, options.target, open_tables(spark, options.raw or options.source))
+        job = MartRefresher(
+            spark, options.target, open_tables(spark, options.raw or options.source)
+        )
     else:
         job = kind(spark, options.target)
     if kind is SnapshotIngest:

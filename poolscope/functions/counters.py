@@ -1,22 +1,21 @@
 """Exact arithmetic on growth counters, which are scaled by 2^64 and wrap at 2^128.
 
-A counter can have 39 digits and a Spark decimal holds 38, so counters stay text until needed.
+A counter can have 39 digits and a Spark decimal holds 38. So a *growth*, the sum or difference of
+counters, is a struct of two parts, ``high * 2^16 + low``, and no step below leaves 38 digits.
+Each function uses its arguments several times: pass it plain columns, not long expressions.
 """
 
-import pyarrow as pa
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from poolscope.functions.numbers import exact
-from poolscope.runtime import ship_with_udfs
+from poolscope.functions.columns import only_if
+from poolscope.functions.numbers import UINT64, UINT64_MAX, exact
 
 _DIGITS = 39
 # The last 16 digits and the last 16 bits split off together, because 10^16 = 5^16 * 2^16.
 _LOW = 16
-_UNKNOWN = "?"
-
-ship_with_udfs(__name__)
 
 
 def counter_digits(text: Column) -> Column:
@@ -25,15 +24,13 @@ def counter_digits(text: Column) -> Column:
     return F.when(text.rlike(rf"\A[0-9]{{1,{_DIGITS}}}\z") & (padded < str(2**128)), padded)
 
 
-def counter_growth(earlier: Column, later: Column) -> Column:
-    """``(later - earlier) mod 2^128`` of ``counter_digits``, as a struct: ``high * 2^16 + low``."""
+def wrapped_sum(terms: Sequence[tuple[Column | int, Column | str]]) -> Column:
+    """The growth ``sum(sign * counter) mod 2^128`` of (sign, ``counter_digits``) pairs."""
 
-    def difference(start: int, length: int, dtype: str) -> Column:
-        a, b = (F.substring(digits, start, length).cast(dtype) for digits in (earlier, later))
-        return b - a
+    def total(start: int, length: int, dtype: str) -> Column:
+        return sum(F.substring(digits, start, length).cast(dtype) * sign for sign, digits in terms)
 
-    leading = difference(1, _DIGITS - _LOW, "decimal(23,0)")
-    trailing = difference(-_LOW, _LOW, "bigint")
+    leading, trailing = total(1, _DIGITS - _LOW, "decimal(23,0)"), total(-_LOW, _LOW, "bigint")
     high = leading * exact(5**_LOW) + F.shiftright(trailing, _LOW)
     return F.struct(
         F.pmod(high, exact(2 ** (128 - _LOW))).alias("high"),
@@ -42,7 +39,7 @@ def counter_growth(earlier: Column, later: Column) -> Column:
 
 
 def growth_per_unit(growth: Column) -> Column:
-    """The tokens that one unit of liquidity earned from a ``counter_growth``, as a double.
+    """The tokens that one unit of liquidity earned from a growth, as a double.
 
     A growth of 2^127 or more is really a step back, from a stale reading, and gives null.
     """
@@ -50,25 +47,33 @@ def growth_per_unit(growth: Column) -> Column:
     return F.when(growth["high"] < exact(2 ** (127 - _LOW)), scaled / float(2**64))
 
 
-def accrued_fees(owed: Column, liquidity: Column, counters: Column) -> Column:
-    """``owed + floor(liquidity * growth / 2^64)``; null outside the range of a token amount.
+def accrued_fees(owed: Column, liquidity: Column, growth: Column) -> Column:
+    """``owed + floor(liquidity * growth / 2^64)``, exactly; null outside 0 to 2^64 - 1.
 
-    The growth is the first of the list ``counters`` less all the others, modulo 2^128. They must
-    be ``counter_digits``, and are not needed without liquidity. The product takes 256 bits, which
-    Spark's decimals can emulate only with slow divisions, so this is an Arrow UDF.
+    Without liquidity the growth is not needed, and may be unknown.
     """
-    needed = F.when(liquidity == 0, "0").otherwise(F.array_join(counters, " ", _UNKNOWN))
-    operands = F.concat(owed, F.lit(" "), liquidity, F.lit(" "), needed)
-    return F.arrow_udf(_accrue_batch, DecimalType(20, 0))(operands)
-
-
-def _accrue_batch(operands: pa.Array) -> pa.Array:
-    return pa.array(map(_accrue, operands.to_pylist()), pa.uint64()).cast(pa.decimal128(20, 0))
-
-
-def _accrue(operands: str | None) -> int | None:
-    if operands is None or _UNKNOWN in operands:
-        return None
-    owed, liquidity, first, *others = map(int, operands.split())
-    fees = owed + (liquidity * ((first - sum(others)) % 2**128) >> 64)
-    return fees if 0 <= fees < 2**64 else None
+    # growth = top * 2^65 + middle * 2^16 + low, and liquidity = large * 2^64 + small.
+    top, middle = _split(growth["high"], 65 - _LOW)
+    large, small = _split(liquidity, 64)
+    low = growth["low"]
+    fees = owed
+    for part in (
+        F.try_multiply(liquidity, top * exact(2)),
+        F.try_multiply(large, middle * 2**_LOW + low),
+        _shift_down(small * middle + _shift_down(small * low, _LOW), 64 - _LOW),
+    ):
+        fees = F.try_add(fees, part)
+    fees = F.when(liquidity == 0, owed).otherwise(fees)
+    return only_if(fees, lambda total: total.between(0, exact(UINT64_MAX))).cast(UINT64)
+
+
+def _split(number: Column, bits: int) -> tuple[Column, Column]:
+    """Quotient and remainder by ``2^bits``, for quotients that fit a bigint."""
+    return F.call_function("div", number, exact(2**bits)), number % exact(2**bits)
+
+
+def _shift_down(number: Column, bits: int) -> Column:
+    """``floor(number / 2^bits)``, 16 bits at a time, since a division keeps only six decimals."""
+    for _ in range(bits // _LOW):
+        number = F.floor(number / 2**_LOW)
+    return number

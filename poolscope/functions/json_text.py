@@ -1,11 +1,13 @@
 """Reading nested columns that may be typed or may be JSON text."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from poolscope.functions.columns import only_if
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,13 +32,13 @@ def parse_whole(text: Column, ddl: str) -> Column:
     def is_whole(wrapper: Column) -> Column:
         return wrapper["closed"] & wrapper["damage"].isNull() & (F.size(wrapper["items"]) == 1)
 
-    return F.get(_only_if(parsed, is_whole)["items"], 0)
+    return F.get(only_if(parsed, is_whole)["items"], 0)
 
 
 def parse_records(text: Column, schema: StructType) -> Column:
     """The rows in text that is exactly one JSON array of objects; otherwise null."""
     records = parse_whole(text, f"array<{schema.simpleString()}>")
-    return _only_if(records, lambda rows: F.forall(rows, lambda row: row.isNotNull()))
+    return only_if(records, lambda rows: F.forall(rows, lambda row: row.isNotNull()))
 
 
 def with_types(df: DataFrame, schema: StructType) -> DataFrame:
@@ -75,11 +77,6 @@ def pluck(df: DataFrame, schema: StructType, paths: Mapping[str, str]) -> DataFr
     return with_types(df, needed).selectExpr(*plain, generator).selectExpr(*paths)
 
 
-def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
-    """``value`` if it meets ``condition``, else null; unlike ``when``, this evaluates it once."""
-    return F.get(F.filter(F.array(value), condition), 0)
-
-
 def _unparsed(df: DataFrame, schema: StructType) -> list[StructField]:
     return [
         field

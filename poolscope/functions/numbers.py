@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from poolscope.functions.columns import as_column
+
 WIDE = "decimal(38,0)"
 UINT64 = "decimal(20,0)"
 INT64 = "bigint"
@@ -10,10 +12,6 @@ INT64 = "bigint"
 UINT64_MAX = 2**64 - 1
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def exact(number: int) -> Column:
     """An integer constant of any size up to 38 digits."""
     return F.expr(f"{number}BD")

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from poolscope.functions.numbers import as_column
+from poolscope.functions.columns import as_column
 
 TICK_BASE = 1.0001
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from poolscope.functions.numbers import as_column
+from poolscope.functions.columns import as_column
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

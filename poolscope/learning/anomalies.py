@@ -3,7 +3,8 @@
 Normal behaviour is learned at two levels. Each pool has its own typical move and spread for every
 signal, from quantiles, so that the anomalies themselves do not widen it. All pools together give
 the correlation between the signals: reserves normally move against each other as the price moves.
-The score is the Mahalanobis distance under that model.
+The score is the Mahalanobis distance under that model. Deviations pass through ``asinh`` first,
+since they have heavy tails: the liquidity of a thin pool routinely jumps by orders of magnitude.
 """
 
 from itertools import product
@@ -12,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolscope.analytics.markets import with_fee_income
+from poolscope.analytics.markets import fee_share, with_fee_income
 from poolscope.functions.times import seconds_between
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, STATE_KEY
@@ -30,8 +31,6 @@ SIGNALS = ("price_move", "reserve_a_move", "reserve_b_move", "liquidity_move", "
 # A pool's spread is blended with that of all pools, which weighs as much as this many moves.
 PRIOR_MOVES = 8
 MIN_SPREAD = 1e-6
-# Deviations are capped at this many spreads while the correlations are learned.
-INLIER_LIMIT = 3.0
 # Added to the covariance's diagonal, so that nearly collinear signals do not inflate the score.
 RIDGE = 0.25
 # The 10th and 90th percentiles of a normal distribution are this many standard deviations apart.
@@ -41,7 +40,7 @@ _DECILE_RANGE = 2.563
 def pool_moves(raw: Tables) -> DataFrame:
     """``SIGNALS`` for each pool state that has an earlier one; null where a value is unreadable.
 
-    Moves are log ratios. ``fee_yield`` is the square root of the share of both reserves that was
+    Moves are log ratios. ``fee_yield`` is the square root of the share of the reserves that was
     earned in fees per hour.
     """
     fields = ("sqrt_price", "reserve_a", "reserve_b", "liquidity", "fee_growth_a", "fee_growth_b")
@@ -50,14 +49,13 @@ def pool_moves(raw: Tables) -> DataFrame:
     def move(name: str) -> Column:
         return F.log1p(name) - F.log1p(F.lag(name).over(in_time))
 
-    earned = sum(F.try_divide(f"fees_{side}", f"reserve_{side}") for side in "ab")
     hours = seconds_between("previous_timestamp", TS).cast("double") / 3600
     signals = (
         move("sqrt_price") * 2,
         move("reserve_a"),
         move("reserve_b"),
         move("liquidity"),
-        F.sqrt(F.abs(earned) / hours),
+        F.sqrt(fee_share() / hours),
     )
     return (
         with_fee_income(unified.pool_states(raw, *fields))
@@ -71,10 +69,8 @@ def learn_normal_behaviour(moves: DataFrame, store: Store) -> None:
     pairs = list(product(SIGNALS, SIGNALS))
     with store.writing() as version:
         norms = version.write(POOL_NORMS, _pool_norms(moves))
-        capped = _with_deviations(moves, norms).selectExpr(
-            *(f"least(greatest(z_{s}, {-INLIER_LIMIT}), {INLIER_LIMIT}) AS {s}" for s in SIGNALS)
-        )
-        moments = capped.selectExpr(*(f"coalesce(avg({a} * {b}), 0D)" for a, b in pairs)).first()
+        products = (f"coalesce(avg(z_{a} * z_{b}), 0D)" for a, b in pairs)
+        moments = _with_deviations(moves, norms).selectExpr(*products).first()
         covariance = np.reshape(moments, (len(SIGNALS), -1)) + RIDGE * np.eye(len(SIGNALS))
         weights = [
             {"first": a, "second": b, "weight": weight}
@@ -128,5 +124,5 @@ def _pool_norms(moves: DataFrame) -> DataFrame:
 def _with_deviations(moves: DataFrame, norms: DataFrame) -> DataFrame:
     return moves.join(norms, POOL_KEY).selectExpr(
         *moves.columns,
-        *(f"coalesce(({s} - typical_{s}) / spread_{s}, 0D) AS z_{s}" for s in SIGNALS),
+        *(f"coalesce(asinh(({s} - typical_{s}) / spread_{s}), 0D) AS z_{s}" for s in SIGNALS),
     )

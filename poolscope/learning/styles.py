@@ -18,7 +18,7 @@ FEATURES = ["log_width", "log_liquidity", "placement"]
 
 
 def style_features(raw: Tables) -> DataFrame:
-    """``FEATURES`` of each current funded position; placement is where the price is in its range."""
+    """``FEATURES`` of each current funded position; placement locates the price in its range."""
     now = unified.AtLatestPositions(raw)
     lower = F.col("tick_lower").cast("double")
     width = F.col("tick_upper") - lower
@@ -29,7 +29,9 @@ def style_features(raw: Tables) -> DataFrame:
             *POSITION_KEY,
             F.log(width).alias("log_width"),
             F.log("liquidity").alias("log_liquidity"),
-            clamp((F.col("current_tick") - lower) / width, F.lit(0.0), F.lit(1.0)).alias("placement"),
+            clamp(
+                (F.col("current_tick") - lower) / width, F.lit(0.0), F.lit(1.0)
+            ).alias("placement"),
         )
     )
 

@@ -69,7 +69,9 @@ def train_volume_forecast(raw: Tables, store: Store) -> DataFrame:
     examples = materialize(
         volume_history(raw).withColumn("held_out", F.col("due") == latest), "examples"
     )
-    training = examples.where("NOT held_out").selectExpr(*FEATURES, "log1p(actual) - mean_level AS label")
+    training = examples.where("NOT held_out").selectExpr(
+        *FEATURES, "log1p(actual) - mean_level AS label"
+    )
     # One neutral example is a weak prior for the plain mean, which keeps a short history trainable.
     prior = constant_rows(store.spark, [{"label": 0}], "label double")
     model = Pipeline(

@@ -103,4 +103,6 @@ def _judge(
         )
         for name, column, dtype in values
     )
-    return flat.select(F.lit(table.name).alias("table_name"), "pool", TS, F.inline(F.array(*judged)))
+    return flat.select(
+        F.lit(table.name).alias("table_name"), "pool", TS, F.inline(F.array(*judged))
+    )

@@ -16,6 +16,7 @@ from poolscope.operators.snapshots import latest_snapshot, snapshot_time
 from poolscope.sources.schemas import ORCA_POOLS, ORCA_POSITIONS, ORCA_TICKS
 from poolscope.venues import ORCA, TS
 
+# The published columns of the pool models, in order, each with the raw field that it shows.
 POOL_COLUMNS = {
     "pool_address": Staged("whirlpool.pubkey"),
     "pool_token": Staged("whirlpool.token"),

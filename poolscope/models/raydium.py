@@ -21,6 +21,7 @@ def _state(field: str, integer_type: str | None = None) -> Staged:
     return Staged(f"pool.parsed.data.{field}", integer_type)
 
 
+# The published columns of the pool models, in order, each with the raw field that it shows.
 POOL_COLUMNS = {
     "pool_address": Staged("pool.address"),
     "program": Staged("pool.program"),
@@ -153,11 +154,11 @@ def token_amounts(metadata: DataFrame) -> DataFrame:
     """What each pool holds of its two tokens, in whole tokens, unlike Orca's base units."""
     return metadata.select(
         "pool_address",
-        "token_mint_0",
-        "token_mint_1",
-        "token_vault_0_amount",
-        "token_vault_1_amount",
-    ).toDF("pool_address", "token_a_mint", "token_b_mint", "token_a_balance", "token_b_balance")
+        F.col("token_mint_0").alias("token_a_mint"),
+        F.col("token_mint_1").alias("token_b_mint"),
+        F.col("token_vault_0_amount").alias("token_a_balance"),
+        F.col("token_vault_1_amount").alias("token_b_balance"),
+    )
 
 
 def liquidity_distribution(live_ticks: DataFrame) -> DataFrame:

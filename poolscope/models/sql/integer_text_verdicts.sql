@@ -1,7 +1,9 @@
 -- How many values of each liquidity and balance field are valid, missing, malformed or too wide.
 WITH
 orca_slots AS (SELECT unnest(ticks) AS slot FROM orca_tick_arrays),
-raydium_slots AS (SELECT unnest(json_extract(nullif(ticks, ''), '$[*]')) AS slot FROM raydium_tick_arrays),
+raydium_slots AS (
+    SELECT unnest(json_extract(nullif(ticks, ''), '$[*]')) AS slot FROM raydium_tick_arrays
+),
 fields (table_name, field, texts) AS (
     SELECT 'orca_ticks_raw', 'liquidity_net', list(slot.liquidity_net) FROM orca_slots
     UNION ALL SELECT 'orca_ticks_raw', 'liquidity_gross', list(slot.liquidity_gross) FROM orca_slots

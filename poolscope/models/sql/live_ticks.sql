@@ -16,9 +16,13 @@ spacings AS (SELECT venue, pool, arg_max(spacing, ts) AS spacing FROM pool_state
 SELECT
     venue, pool, ts,
     if(venue = 'orca', first_tick + place * spacing, coalesce(slot.tick, 0)) AS tick_index,
-    TRY_CAST(regexp_extract(coalesce(slot.liquidity_net, slot.liquidityNet), '^-?\d{1,38}$') AS DECIMAL(38, 0))
-        AS net,
-    TRY_CAST(regexp_extract(coalesce(slot.liquidity_gross, slot.liquidityGross), '^-?\d{1,38}$') AS DECIMAL(38, 0))
-        AS gross
+    TRY_CAST(
+        regexp_extract(coalesce(slot.liquidity_net, slot.liquidityNet), '^-?\d{1,38}$')
+        AS DECIMAL(38, 0)
+    ) AS net,
+    TRY_CAST(
+        regexp_extract(coalesce(slot.liquidity_gross, slot.liquidityGross), '^-?\d{1,38}$')
+        AS DECIMAL(38, 0)
+    ) AS gross
 FROM each_slot LEFT JOIN spacings USING (venue, pool)
 WHERE slot.initialized OR net != 0 OR (venue = 'raydium' AND gross != 0)

@@ -1,2 +1,3 @@
 -- The base units that each current Orca pool holds.
-SELECT pool_address, COLUMNS('^token_mint_'), COLUMNS('_amount$') FROM orca_current_pools
+SELECT pool_address, token_mint_a, token_mint_b, token_a_amount, token_b_amount
+FROM orca_current_pools

@@ -49,6 +49,14 @@ def scan_program_accounts(
     return accounts.where(sized & holds_key(offset, key)).distinct()
 
 
+def lookup_accounts(wanted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Rows of ``wanted`` with the account at their ``address`` in the same dump, if there is one.
+
+    Copies are left to the caller, who has far fewer rows to shuffle after the join than before.
+    """
+    return wanted.join(accounts, ["address", TS])
+
+
 def pools_for_token(
     accounts: DataFrame, token: str, programs: Programs = DEFAULT_PROGRAMS
 ) -> DataFrame:

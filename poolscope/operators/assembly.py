@@ -15,9 +15,15 @@ from pyspark.sql.types import StructType
 from poolscope.functions.base58 import from_base58, to_base58
 from poolscope.functions.bitmaps import beyond_bitmap, flagged_starts, tick_array_start
 from poolscope.functions.numbers import whole_tokens
-from poolscope.operators.accounts import decode_fields, is_sound, key_at, token_side
+from poolscope.operators.accounts import (
+    decode_fields,
+    is_sound,
+    key_at,
+    lookup_accounts,
+    token_side,
+)
 from poolscope.sources import layouts, schemas
-from poolscope.sources.layouts import POOL_LAYOUTS, Layout
+from poolscope.sources.layouts import LAYOUTS, POOL_LAYOUTS, Layout
 from poolscope.venues import DEFAULT_PROGRAMS, PROGRAM_LABELS, TS, Programs
 
 POOL_IN_DUMP = ["pool", TS]
@@ -54,7 +60,7 @@ def attach_vaults(pools: DataFrame, token_accounts: DataFrame) -> DataFrame:
     details = [name for name in token_accounts.columns if name != TS]
     found = token_accounts.select("address", TS, F.struct(*details).alias("vault"))
     vaults = (
-        found.join(wanted, ["address", TS])
+        lookup_accounts(wanted, found)
         .groupBy(*POOL_IN_DUMP)
         .agg(
             F.expr("first(vault) FILTER (WHERE side = 0) AS vault_a"),
@@ -75,23 +81,31 @@ def pool_children(
 
     Adds ``pool`` and ``kind``, the name of the account's layout.
     """
-    links = (
-        F.when(
-            is_sound(kind, programs, exact_size=kind in _EXACTLY_SIZED),
-            F.struct(
-                F.lit(kind.name).alias("kind"),
-                key_at(kind.offset(kind.pool_field)).alias("pool_key"),
-            ),
-        )
-        for kind in kinds
+    named = _pool_references(accounts, kinds, programs)
+    in_dump = pools.select("pool", "pool_key", TS)
+    return named.join(in_dump, ["pool_key", TS]).select(
+        "pool", TS, "kind", "address", "data"
+    ).distinct()
+
+
+def child_kinds(venue: str) -> list[Layout]:
+    """The account types of ``venue`` that belong to a pool."""
+    return [layout for layout in LAYOUTS if layout.venue == venue and layout.pool_field]
+
+
+def orphan_accounts(
+    accounts: DataFrame, venue: str, programs: Programs = DEFAULT_PROGRAMS
+) -> DataFrame:
+    """The accounts whose pool is missing from their dump or unusable; no snapshot holds them."""
+    pools = accounts.where(is_sound(POOL_LAYOUTS[venue], programs, exact_size=True)).select(
+        from_base58(F.col("address")).alias("pool_key"), TS
     )
     return (
-        accounts.where(F.col("owner").isin(*{programs[kind.venue] for kind in kinds}))
-        .withColumn("link", F.coalesce(*links))
-        .select("address", TS, "data", "link.*")
-        .join(pools.select("pool", "pool_key", TS), ["pool_key", TS])
-        .drop("pool_key")
+        _pool_references(accounts, child_kinds(venue), programs)
+        .drop("data")
+        .join(pools, ["pool_key", TS], "left_anti")
         .distinct()
+        .select(to_base58(F.col("pool_key")).alias("pool"), TS, "kind", "address")
     )
 
 
@@ -112,7 +126,7 @@ def orca_pool_records(pools: DataFrame, token: str) -> DataFrame:
 
 
 def orca_tick_records(children: DataFrame, pools: DataFrame) -> DataFrame:
-    """Rows of ``orca_ticks_raw``: each of ``pools`` with all its tick arrays, by ascending start."""
+    """Rows of ``orca_ticks_raw``: each of ``pools`` with its tick arrays, by ascending start."""
     dtype = schemas.ORCA_TICKS.schema["tick_arrays"].dataType
     arrays = _decoded(children, layouts.ORCA_TICK_ARRAY, ["startTickIndex", "ticks"])
     item = F.struct("address", "startTickIndex", "ticks", "pool").cast(dtype.elementType)
@@ -220,6 +234,25 @@ def nest_tick_arrays(pools: DataFrame, arrays: DataFrame, item: Column) -> DataF
     )
 
 
+def _pool_references(accounts: DataFrame, kinds: Sequence[Layout], programs: Programs) -> DataFrame:
+    """The sound accounts of ``kinds``, each with its ``kind`` and the ``pool_key`` it names."""
+    links = (
+        F.when(
+            is_sound(kind, programs, exact_size=kind in _EXACTLY_SIZED),
+            F.struct(
+                F.lit(kind.name).alias("kind"),
+                key_at(kind.offset(kind.pool_field)).alias("pool_key"),
+            ),
+        )
+        for kind in kinds
+    )
+    return (
+        accounts.where(F.col("owner").isin(*{programs[kind.venue] for kind in kinds}))
+        .select("address", TS, "data", F.inline(F.array(F.coalesce(*links))))
+        .where("kind IS NOT NULL")
+    )
+
+
 def _decoded(children: DataFrame, kind: Layout, fields: Sequence[str] | None = None) -> DataFrame:
     """The children of one kind, decoded; the text of their pool's key is known from the join."""
     rows = children.where(F.col("kind") == kind.name).withColumn("space", F.length("data"))
@@ -241,7 +274,9 @@ def _envelope(kind: Layout) -> Column:
     )
 
 
-def _in_raw_shape(decoded: DataFrame, shape: StructType, renamed: Mapping[str, str]) -> list[Column]:
+def _in_raw_shape(
+    decoded: DataFrame, shape: StructType, renamed: Mapping[str, str]
+) -> list[Column]:
     """Decoded camelCase columns under the snake_case names of ``shape``, nested fields too."""
     sources = {re.sub("(?=[A-Z])", "_", name).lower(): name for name in decoded.columns}
     sources.update(renamed)

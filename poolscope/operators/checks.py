@@ -49,7 +49,9 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profile_tables(tables, {}, {}).select("table_name", "row_count")
 
 
-def check_not_null(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[str]]) -> DataFrame:
+def check_not_null(
+    tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """``null_rows`` and ``passed`` for each column that ``rules`` lists under a table's name."""
     profile = profile_tables(tables, rules, {})
     declared = constant_rows(
@@ -62,7 +64,10 @@ def check_not_null(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence
         "table_name string, column_name string, place int",
     )
     return declared.join(profile, "table_name").selectExpr(
-        "table_name", "column_name", "null_rows[place] AS null_rows", "null_rows[place] = 0 AS passed"
+        "table_name",
+        "column_name",
+        "null_rows[place] AS null_rows",
+        "null_rows[place] = 0 AS passed",
     )
 
 

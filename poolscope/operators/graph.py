@@ -14,7 +14,7 @@ ship_with_udfs(__name__)
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for the nodes of ``edges``, which has the text columns ``a`` and ``b``.
+    """``node`` and ``label`` for the nodes of ``edges``, whose ends are the texts ``a`` and ``b``.
 
     Two nodes get the same label, one of their component's nodes, exactly if they are connected.
 

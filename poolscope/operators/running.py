@@ -1,6 +1,7 @@
 """Running sums and ranks that never pass a whole group through one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,14 +76,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     ranged = materialize(
         df.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges"
     )
-    # This window has one row per partition.
-    before = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("range_no")
-        .count()
-        .select("range_no", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    )
+    # One row per partition.
+    sizes = dict(ranged.groupBy("range_no").count().collect())
+    offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    offset = F.expr(f"array({', '.join(f'{rows}L' for rows in offsets)})[range_no]")
     within = F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
-    return ranged.join(offsets, "range_no").select(
-        *df.columns, (F.col("offset") + within).alias(name)
-    )
+    return ranged.select(*df.columns, (offset + within).alias(name))

@@ -84,7 +84,9 @@ def _array_list(ticks_raw: DataFrame, venue: str) -> Column:
         return F.col(column) if venue == ORCA else F.map_values(column)
     text = blank_unused_slots(column, venue)
     if venue == ORCA:
-        return F.from_json(text, f"array<struct<start_tick_index: int, ticks: array<{fields.ddl}>>>")
+        return F.from_json(
+            text, f"array<struct<start_tick_index: int, ticks: array<{fields.ddl}>>>"
+        )
     data = f"struct<poolId: string, startTickIndex: int, ticks: array<{fields.ddl}>>"
     return F.map_values(parse_whole(text, f"map<string, struct<parsed: struct<data: {data}>>>"))
 

@@ -20,7 +20,11 @@ _MINT_COLUMNS = {ORCA: ("token_mint_a", "token_mint_b"), RAYDIUM: ("token_mint_0
 
 
 def accounts_to_marts(
-    spark: SparkSession, dumps: Tables, token: str, target: str, programs: Programs = DEFAULT_PROGRAMS
+    spark: SparkSession,
+    dumps: Tables,
+    token: str,
+    target: str,
+    programs: Programs = DEFAULT_PROGRAMS,
 ) -> Tables:
     """Snapshot both venues, load their files, and once both are in, rebuild the six marts."""
     landing, history = f"{target}/landing", RawHistory(spark, f"{target}/history")

@@ -5,11 +5,13 @@ return what they read back from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolscope.functions.json_text import with_text
-from poolscope.operators import accounts
+from poolscope.functions.numbers import whole_tokens
+from poolscope.operators import accounts, assembly
 from poolscope.plans import cycles, load, maintenance, snapshot
-from poolscope.runtime import work_folder
+from poolscope.runtime import for_each_venue, materialize, work_folder
 from poolscope.sources import layouts, schemas
 from poolscope.sources.landing import open_uploads
 from poolscope.sources.store import open_store
@@ -25,6 +27,13 @@ def _decode(spark: SparkSession, source: str, layout: layouts.Layout) -> DataFra
     return accounts.decode_accounts(_accounts(spark, source), layout, session_programs(spark))
 
 
+def _token_pools(spark: SparkSession, source: str, token: str | None, venue: str) -> DataFrame:
+    token, programs = token or session_token(spark), session_programs(spark)
+    return materialize(
+        assembly.select_pools(_accounts(spark, source), venue, token, programs), "pools"
+    )
+
+
 def _snapshot_table(
     spark: SparkSession, source: str, target: str | None, token: str | None, table: schemas.RawTable
 ) -> DataFrame:
@@ -61,6 +70,45 @@ def pools_for_token(spark: SparkSession, source: str, token: str | None = None)
     return accounts.pools_for_token(_accounts(spark, source), token, session_programs(spark))
 
 
+def lookup_accounts(spark: SparkSession, source: str, token: str | None = None) -> DataFrame:
+    """The owner and bytes of each account that ``pools_for_token`` finds."""
+    found = pools_for_token(spark, source, token)
+    return accounts.lookup_accounts(found, _accounts(spark, source)).distinct()
+
+
+def pool_children(spark: SparkSession, source: str, token: str | None = None) -> DataFrame:
+    """The positions, tick arrays and extensions that belong to each of the token's pools."""
+
+    def of_venue(venue: str) -> DataFrame:
+        pools, kinds = _token_pools(spark, source, token, venue), assembly.child_kinds(venue)
+        return assembly.pool_children(
+            _accounts(spark, source), pools, kinds, session_programs(spark)
+        )
+
+    return for_each_venue(of_venue).drop("data")
+
+
+def attach_vaults(spark: SparkSession, source: str, token: str | None = None) -> DataFrame:
+    """What the token's pools hold in each dump, in base units and exactly in whole tokens."""
+    token_accounts = TableFolder(spark, source)["token_accounts"]
+    pools = for_each_venue(lambda venue: _token_pools(spark, source, token, venue))
+    holdings = []
+    for side in "ab":
+        vault = F.col(f"vault_{side}")
+        holdings += [
+            vault["mint"].alias(f"mint_{side}"),
+            vault["amount"].alias(f"base_units_{side}"),
+            whole_tokens(vault["amount"], vault["decimals"]).alias(f"whole_tokens_{side}"),
+        ]
+    return assembly.attach_vaults(pools, token_accounts).select("venue", "pool", TS, *holdings)
+
+
+def orphan_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """The positions, tick arrays and extensions whose pool is missing from their dump."""
+    dumps, programs = _accounts(spark, source), session_programs(spark)
+    return for_each_venue(lambda venue: assembly.orphan_accounts(dumps, venue, programs))
+
+
 def classify_accounts(spark: SparkSession, source: str) -> DataFrame:
     """The type, program and size of every account that can be decoded."""
     return accounts.classify_accounts(_accounts(spark, source), session_programs(spark))
@@ -221,5 +269,7 @@ def accounts_to_marts(
 
 def files_to_marts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run the cycle from landed files to checked marts; gives each pool with its curve's peak."""
-    marts = cycles.files_to_marts(open_uploads(spark, source), target or work_folder(spark, "cycle"))
+    marts = cycles.files_to_marts(
+        open_uploads(spark, source), target or work_folder(spark, "cycle")
+    )
     return cycles.pool_overview(marts)

@@ -77,7 +77,9 @@ class TokenSnapshot:
 
     @cached_property
     def pools_with_vaults(self) -> DataFrame:
-        return materialize(assembly.attach_vaults(self.pools, self.dumps["token_accounts"]), "vaults")
+        return materialize(
+            assembly.attach_vaults(self.pools, self.dumps["token_accounts"]), "vaults"
+        )
 
     @cached_property
     def children(self) -> DataFrame:
@@ -124,7 +126,9 @@ def run_snapshot(
     dumped = snapshot.pools if venue == ORCA else own_accounts
     runs = materialize(dumped.select(TS).distinct(), "runs")
     spark = runs.sparkSession
-    in_parallel(spark, lambda table: write_runs(records[table], table, landing, token, runs), tables)
+    in_parallel(
+        spark, lambda table: write_runs(records[table], table, landing, token, runs), tables
+    )
 
     files = (
         list_run_files(spark, landing, venue, token)

@@ -8,7 +8,8 @@ kinds (program, name, size) AS (
     VALUES ('whirlpool', 'Whirlpool', 653), ('whirlpool', 'Position', 216),
         ('whirlpool', 'TickArray', 9988), ('whirlpool', 'PositionBundle', 72),
         ('raydium_amm_v3', 'PoolState', 1544), ('raydium_amm_v3', 'PersonalPositionState', 281),
-        ('raydium_amm_v3', 'ProtocolPositionState', 225), ('raydium_amm_v3', 'TickArrayState', 10240),
+        ('raydium_amm_v3', 'ProtocolPositionState', 225),
+        ('raydium_amm_v3', 'TickArrayState', 10240),
         ('raydium_amm_v3', 'TickArrayBitmapExtension', 1832)
 )
 SELECT DISTINCT

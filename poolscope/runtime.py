@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poolscope.sources import folders
+from poolscope.venues import VENUES
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -101,6 +102,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def for_each_venue(rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows that ``rows_of`` gives for both venues, under a leading ``venue`` column."""
+    return union_all(rows_of(venue).selectExpr(f"'{venue}' AS venue", "*") for venue in VENUES)
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:
     """A few report rows as a one-partition DataFrame that needs no Python worker to read."""
     parsed = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{ddl}>>")

@@ -65,7 +65,10 @@ class TimelineAlerts(VersionedStreamJob):
         # An old observation with a new predecessor is always written, to withdraw its old alert.
         verdicts = self.judge(steps).where("raised OR NOT is_new").select(self._schema().names)
         version.write_all(
-            {ALERTS: verdicts, NEWEST_OBSERVATIONS: newest_rows(fresh.unionByName(newest), self.KEY)}
+            {
+                ALERTS: verdicts,
+                NEWEST_OBSERVATIONS: newest_rows(fresh.unionByName(newest), self.KEY),
+            }
         )
 
     def result(self) -> DataFrame:
@@ -77,7 +80,7 @@ class TimelineAlerts(VersionedStreamJob):
 
 
 class ReserveDropAlerts(TimelineAlerts):
-    """Alerts when a pool loses at least half of both reserves from one readable state to the next."""
+    """Alerts when a pool loses at least half of both reserves between two readable states."""
 
     KEY = POOL_KEY
     DDL = f"""venue string, pool string, {TS} timestamp_ntz, previous_timestamp timestamp_ntz,
@@ -106,7 +109,8 @@ class RangeExitAlerts(TimelineAlerts):
     """
 
     KEY = POSITION_KEY
-    DDL = f"venue string, position_id string, {TS} timestamp_ntz, pool string, current_tick int, side string"
+    DDL = f"""venue string, position_id string, {TS} timestamp_ntz,
+        pool string, current_tick int, side string"""
 
     def rows(self, streams: Tables) -> DataFrame:
         positions = unified.position_rows(streams, "tick_lower", "tick_upper", "liquidity")

@@ -95,7 +95,7 @@ class DepthCurves(VersionedStreamJob):
 
 
 class HourlyPositionTotals(VersionedStreamJob):
-    """Keeps each pool's position counts and liquidity as of its last snapshot in each clock hour."""
+    """Keeps each pool's position counts and liquidity as of its last snapshot in each hour."""
 
     TABLE, POSITIONS = "hourly_position_totals", "positions"
     KEY = (*POOL_KEY, "hour_start")

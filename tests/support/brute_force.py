@@ -40,7 +40,9 @@ def token_records(folder: str) -> dict[str, list[dict]]:
     def pools(kind: str, sides: str):
         for pool in sized(kind):
             if TRACKED_MINT in [pool["fields"][f"tokenMint{side}"] for side in sides]:
-                yield pool, [vaults.get((pool["fields"][f"tokenVault{s}"], pool[TS])) for s in sides]
+                yield pool, [
+                    vaults.get((pool["fields"][f"tokenVault{s}"], pool[TS])) for s in sides
+                ]
 
     def wrapped(row: dict, kind: str) -> dict:
         parsed = {"name": kind, "data": row["fields"], "type": "account"}
@@ -58,8 +60,12 @@ def token_records(folder: str) -> dict[str, list[dict]]:
             kept = vault.keys() - {"address", "decimals", TS}
             record[f"token_vault_{side}_amount"] = {name: vault[name] for name in kept}
         tables["orca_pools_raw"].append(record)
-        items = [snake(row["fields"]) | {"pubkey": row["address"]} for row in belonging(arrays, pool)]
-        tables["orca_ticks_raw"].append({"pool": pool["address"], "tick_arrays": items, TS: pool[TS]})
+        items = [
+            snake(row["fields"]) | {"pubkey": row["address"]} for row in belonging(arrays, pool)
+        ]
+        tables["orca_ticks_raw"].append(
+            {"pool": pool["address"], "tick_arrays": items, TS: pool[TS]}
+        )
         for row in belonging(positions, pool):
             fields = {n.replace("checkpoint", "ckpt"): v for n, v in snake(row["fields"]).items()}
             tables["orca_positions_raw"].append(fields | {"pubkey": row["address"], TS: row[TS]})
@@ -110,12 +116,16 @@ def token_records(folder: str) -> dict[str, list[dict]]:
 
 def current_curves(tables: dict[str, list[dict]]) -> list[dict]:
     """Both venues' depth curves from typed raw rows; copies of a tick row count once."""
-    spacings = {r["whirlpool"]["pubkey"]: r["whirlpool"]["tick_spacing"] for r in tables["orca_pools_raw"]}
+    spacings = {
+        r["whirlpool"]["pubkey"]: r["whirlpool"]["tick_spacing"] for r in tables["orca_pools_raw"]
+    }
     ticks = defaultdict(list)
 
     def latest(name: str, column: str):
         time = max((row[TS] for row in tables[name] if row.get(column)), default=None)
-        return {row["pool"]: row for row in tables[name] if row[TS] == time and row.get(column)}.values()
+        return {
+            row["pool"]: row for row in tables[name] if row[TS] == time and row.get(column)
+        }.values()
 
     for row in latest("orca_ticks_raw", "tick_arrays"):
         for array in row["tick_arrays"] if row["pool"] in spacings else []:
@@ -138,7 +148,9 @@ def current_curves(tables: dict[str, list[dict]]) -> list[dict]:
         total = None
         for index, _, net in sorted(steps):
             total = total if net is None else (total or 0) + net
-            curves.append({"venue": venue, "pool": pool, "tick_index": index, "active_liquidity": total})
+            curves.append(
+                {"venue": venue, "pool": pool, "tick_index": index, "active_liquidity": total}
+            )
     return curves
 
 
@@ -183,12 +195,16 @@ def uncollected_fees(folder: str) -> list[dict]:
                 amounts = [readable(slot.get(name)) for name in ("liquidityNet", "liquidityGross")]
                 if slot.get("initialized") or any(amounts):
                     pair = [slot.get(f"feeGrowthOutside{side}X64") for side in "01"]
-                    outside["raydium", data.get("poolId", ""), time, slot.get("tick", 0)].append(pair)
+                    outside["raydium", data.get("poolId", ""), time, slot.get("tick", 0)].append(
+                        pair
+                    )
 
     columns = {
         ("orca", "orca_positions_raw"): "pubkey whirlpool tick_lower_index tick_upper_index "
         "fee_growth_ckpt_a fee_growth_ckpt_b fee_owed_a fee_owed_b",
-        ("raydium", "raydium_personal_position_raw"): "nftMint poolId tickLowerIndex tickUpperIndex "
+        (
+            "raydium", "raydium_personal_position_raw"
+        ): "nftMint poolId tickLowerIndex tickUpperIndex "
         "feeGrowthInside0LastX64 feeGrowthInside1LastX64 tokenFeesOwed0 tokenFeesOwed1",
     }
     results = {}
@@ -199,7 +215,9 @@ def uncollected_fees(folder: str) -> list[dict]:
             name, pool, lower, upper, *texts = (row[column] for column in names.split())
             tick, growth, _ = states.get((venue, pool, time), (None, [None, None], None))
             ends = [outside[venue, pool, time, bound] for bound in (lower, upper)]
-            pairs = [growth, *(end[0] if len(end) == 1 else [None, None] for end in ends), texts[:2]]
+            pairs = [
+                growth, *(end[0] if len(end) == 1 else [None, None] for end in ends), texts[:2]
+            ]
             results[venue, name] = {"venue": venue, "position_id": name, "pool": pool}
             for place, side in enumerate("ab"):
                 counters = [counter(pair[place]) for pair in pairs]

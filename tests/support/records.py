@@ -61,6 +61,9 @@ def raydium_pool(pool: str, time: str, reserves=(1, 1), extension=None, **fields
         "timestamp": time,
         "pool": envelope(pool, "PoolState", state | fields),
         "extension": extension,
+        "currentTick": fields.get("tickCurrent", 0),
+        "tickSpacing": fields.get("tickSpacing", 8),
+        "currentArrayStart": 0,
         "tokenVault0": {"balance": text(reserves[0]), "amount": text(reserves[0])},
         "tokenVault1": {"balance": text(reserves[1]), "amount": text(reserves[1])},
         "extraction_timestamp": time,

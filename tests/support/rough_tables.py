@@ -106,7 +106,9 @@ class _Maker(random.Random):
         mints = self.choice([(TRACKED_MINT, "m")] * 3 + [("m", TRACKED_MINT), ("m", "m")])
         for place, time in enumerate(TIMES[venue]):
             if has_pool_rows and not self.sometimes():
-                self.tables[f"{venue}_pools_raw"].append(self.state(venue, pool, time, spacing, mints))
+                self.tables[f"{venue}_pools_raw"].append(
+                    self.state(venue, pool, time, spacing, mints)
+                )
             if place != 1 and not self.sometimes():
                 self.tables[f"{venue}_ticks_raw"].append(self.ticks(venue, pool, time, spacing))
             if place != 2 and not self.sometimes():
@@ -119,7 +121,9 @@ class _Maker(random.Random):
         common = {"reserves": self.pair(self.quantity), "liquidity": self.quantity()}
         rewards = [
             {
-                "mint" if venue == "orca" else "tokenMint": self.choice([EMPTY_KEY, None, "r", "s"]),
+                "mint" if venue == "orca" else "tokenMint": self.choice(
+                    [EMPTY_KEY, None, "r", "s"]
+                ),
                 "emissions_per_second_x64": self.quantity(),
                 "emissionsPerSecondX64": self.quantity(),
                 "openTime": str(LAST_EPOCH_SECOND + self.choice([-1, 0, 0, 1])),
@@ -168,7 +172,9 @@ class _Maker(random.Random):
         def slot(tick: int) -> dict:
             if self.sometimes(0.3):
                 return records.orca_slot() if venue == "orca" else records.raydium_slot()
-            values = (self.quantity(True), self.quantity(), self.sometimes(0.5), self.pair(self.counter))
+            values = (
+                self.quantity(True), self.quantity(), self.sometimes(0.5), self.pair(self.counter)
+            )
             if venue == "orca":
                 return self.without_some_keys(records.orca_slot(*values))
             return self.without_some_keys(records.raydium_slot(tick, *values))
@@ -177,7 +183,10 @@ class _Maker(random.Random):
         if venue == "orca" and time == TIMES[venue][-2]:
             starts = []
         arrays = [
-            (s * spacing, None if self.sometimes(0.08) else [slot((s + i) * spacing) for i in range(3)])
+            (
+                s * spacing,
+                None if self.sometimes(0.08) else [slot((s + i) * spacing) for i in range(3)],
+            )
             for s in starts
         ]
         if venue == "orca":
@@ -223,7 +232,9 @@ class _Maker(random.Random):
                 sides = list(zip(self.choices(mints, k=2), vaults))
                 rows += self.pool_accounts(venue, pool, time, sides)
                 self.tables["token_accounts"] += [
-                    token_account(vault, time, self.choice([0, 5, 1500, 2**64 - 1]), self.randrange(5))
+                    token_account(
+                        vault, time, self.choice([0, 5, 1500, 2**64 - 1]), self.randrange(5)
+                    )
                     for vault in vaults
                     if not self.sometimes(0.1)
                 ]
@@ -238,7 +249,9 @@ class _Maker(random.Random):
     def pool_accounts(self, venue: str, pool: str, time: str, sides: list[tuple]) -> list[dict]:
         def child(kind: str, number: int, noise=self, **values) -> dict:
             link = {"whirlpool" if venue == "orca" else "poolId": pool}
-            return account(kind, made_up_key(f"{pool} {kind} {number}"), time, noise, **link, **values)
+            return account(
+                kind, made_up_key(f"{pool} {kind} {number}"), time, noise, **link, **values
+            )
 
         def slots(start: int) -> list[dict]:
             amounts = ("initialized", "liquidityGross")
@@ -280,22 +293,31 @@ class _Maker(random.Random):
                     and not isinstance(row.get("tickArrays"), str)
                 ]
                 body = json.dumps(rows, indent=self.choice([None, 2]))
-                key = f"{table.venue}/{table.entity}/Tok3n_2025-03-09_0{place}-00-00_{table.suffix}.json"
+                key = f"{table.folder}/Tok3n_2025-03-09_0{place}-00-00_{table.suffix}.json"
                 if self.sometimes(0.3):
                     cut = [body[:-1], body[: len(body) // 2], f"{body}]", f"{body[:-1]}, null]"]
                     body = self.choice([None, " ", "<html>", "{}", "null", "[1]", " [\n] ", *cut])
                 if self.sometimes():
                     swaps = [("json", "JSON"), ("Tok3n", "T0ken"), ("03-09", "02-30"), ("/", "//")]
-                    key = self.choice([key.replace(*swap) for swap in swaps] + [f"{key}\n", f"x/{key}"])
+                    key = self.choice(
+                        [key.replace(*swap) for swap in swaps] + [f"{key}\n", f"x/{key}"]
+                    )
                 landed = datetime(2025, 3, 9) + timedelta(minutes=self.randrange(600))
                 self.tables["snapshot_files"].append(
                     {"object_key": key, "landed_at": landed, "body": body}
                 )
 
     def arrivals(self) -> None:
-        snapshots = [(venue, time) for venue in TIMES for time in [*TIMES[venue], "2026-01-01 00:00:00"]]
+        snapshots = [
+            (venue, time) for venue in TIMES for time in [*TIMES[venue], "2026-01-01 00:00:00"]
+        ]
         for event_id, (venue, time) in enumerate(self.choices(snapshots, k=12)):
             arrived = datetime(2025, 3, 9, self.randrange(5))
             self.tables["snapshot_arrivals"].append(
-                {"event_id": event_id, "venue": venue, "extraction_timestamp": time, "arrived_at": arrived}
+                {
+                    "event_id": event_id,
+                    "venue": venue,
+                    "extraction_timestamp": time,
+                    "arrived_at": arrived,
+                }
             )

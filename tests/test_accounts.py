@@ -8,7 +8,14 @@ from poolscope.sources.layouts import LAYOUTS
 from poolscope.sources.store import Store
 from poolscope.sources.tables import TableFolder
 from poolscope.venues import TRACKED_MINT, TS
-from tests.support.account_bytes import ORCA_PROGRAM, RAYDIUM_PROGRAM, SIZES, decode_all, key_octets
+from tests.support.account_bytes import (
+    ORCA_PROGRAM,
+    OWNERS,
+    RAYDIUM_PROGRAM,
+    SIZES,
+    decode_all,
+    key_octets,
+)
 from tests.support.compare import assert_same_rows, dicts, table_rows, tuples
 
 
@@ -28,7 +35,9 @@ def test_every_field_decodes_exactly(spark, tables_dir, layout):
 
 
 def test_pools_are_found_by_size_and_key_position_alone(spark, tables_dir):
-    shapes = {(ORCA_PROGRAM, 653): ("orca", 101, 181), (RAYDIUM_PROGRAM, 1544): ("raydium", 73, 105)}
+    shapes = {
+        (ORCA_PROGRAM, 653): ("orca", 101, 181), (RAYDIUM_PROGRAM, 1544): ("raydium", 73, 105)
+    }
     expected = set()
     for row in table_rows(tables_dir, "accounts"):
         if shape := shapes.get((row["owner"], len(row["data"] or b""))):
@@ -37,11 +46,34 @@ def test_pools_are_found_by_size_and_key_position_alone(spark, tables_dir):
                 side = "both" if on_a and on_b else "a" if on_a else "b"
                 expected.add((row["address"], row[TS], shape[0], side))
     assert tuples(queries.pools_for_token(spark, tables_dir)) == sorted(expected)
+    assert tuples(
+        queries.lookup_accounts(spark, tables_dir).drop("owner", "data")
+    ) == sorted(expected)
 
     on_side_a = sorted(row[:2] for row in expected if row[2] == "orca" and row[3] != "b")
     assert tuples(queries.scan_program_accounts(spark, tables_dir), "address", TS) == on_side_a
 
 
+def test_accounts_are_linked_to_their_pools_or_are_orphans(spark, rough_dir):
+    rows, children, orphans = table_rows(rough_dir, "accounts"), [], []
+    for venue, pool_kind in (("orca", "Whirlpool"), ("raydium", "PoolState")):
+        is_tracked = {
+            (pool["address"], pool[TS]): TRACKED_MINT in pool["fields"].values()
+            for pool in decode_all(rows, pool_kind)
+            if len(pool["data"]) == SIZES[pool_kind]
+        }
+        for kind in (kind for kind in SIZES if OWNERS[kind] == OWNERS[pool_kind]):
+            for row in decode_all(rows, kind):
+                pool = row["fields"].get("whirlpool") or row["fields"].get("poolId")
+                if pool and ("Position" not in kind or len(row["data"]) == SIZES[kind]):
+                    found = {
+                        True: children, False: [], None: orphans
+                    }[is_tracked.get((pool, row[TS]))]
+                    found.append((venue, pool, row[TS], kind, row["address"]))
+    assert tuples(queries.pool_children(spark, rough_dir)) == sorted(children) != []
+    assert tuples(queries.orphan_accounts(spark, rough_dir)) == sorted(orphans) != []
+
+
 def test_a_token_must_be_a_key(spark, rough_dir):
     with pytest.raises(ValueError, match="base58"):
         queries.pools_for_token(spark, rough_dir, token="not a key")
@@ -52,7 +84,9 @@ def test_rejects_are_quarantined_with_their_bytes(spark, rough_dir, tmp_path):
     given = {(row["address"], row[TS]): row["data"] for row in table_rows(rough_dir, "accounts")}
     stored = dicts(Store(spark, tmp_path).current("rejected_accounts"))
     assert all(row["data"] == given[row["address"], row[TS]] for row in stored)
-    assert {row["reason"] for row in stored} == {"unknown_program", "no_tag", "unknown_type", "truncated"}
+    assert {row["reason"] for row in stored} == {
+        "unknown_program", "no_tag", "unknown_type", "truncated"
+    }
 
     sound = tuples(queries.classify_accounts(spark, rough_dir), "address", TS)
     assert sorted(sound + tuples(rejected, "address", TS)) == sorted(given)

@@ -15,7 +15,14 @@ from poolscope.operators.running import global_rank
 from poolscope.sources.store import Store
 from poolscope.venues import TRACKED_MINT, TS
 from tests.support import brute_force
-from tests.support.compare import assert_matches_sql, assert_same_rows, dicts, run_sql, table_rows, tuples
+from tests.support.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    dicts,
+    run_sql,
+    table_rows,
+    tuples,
+)
 from tests.support.records import (
     T1,
     T2,
@@ -41,7 +48,9 @@ def test_uncollected_fees_match_python_integers(spark, tables_dir):
 @pytest.mark.parametrize(("tick", "units"), [(-9, 2), (-8, 12), (7, 12), (8, -2)])
 def test_fee_growth_inside_a_range_wraps(spark, tick, units):
     one = 2**64
-    slots = [orca_slot(3, 3, outside=(5 * one, 0)), orca_slot(), orca_slot(-3, 3, outside=(3 * one, 0))]
+    slots = [
+        orca_slot(3, 3, outside=(5 * one, 0)), orca_slot(), orca_slot(-3, 3, outside=(3 * one, 0))
+    ]
     state = {"tick_current_index": tick, "fee_growth_global_a": str(20 * one)}
     checkpoints = (2**128 - 4 * one, 0)
     raw = RawRows(
@@ -60,7 +69,12 @@ def test_the_earlier_of_two_equally_near_quotes_is_matched(spark):
         orca_pools_raw=[orca_pool("o", time, liquidity="1") for time in (T1, f"{T2}.000001")],
         raydium_pools_raw=[
             raydium_pool(pool, f"2025-05-01 {clock}", liquidity=liquidity)
-            for pool, clock, liquidity in [("b", "09:30:00", "10"), ("c", "09:30:00", "10"), ("a", "09:30:00", "9"), ("d", "10:30:00", "99")]
+            for pool, clock, liquidity in [
+                ("b", "09:30:00", "10"),
+                ("c", "09:30:00", "10"),
+                ("a", "09:30:00", "9"),
+                ("d", "10:30:00", "99"),
+            ]
         ],
     )
     matched = tuples(markets.cross_venue_price_spread(raw), "orca_timestamp", "raydium_pool")
@@ -70,7 +84,9 @@ def test_the_earlier_of_two_equally_near_quotes_is_matched(spark):
 def test_a_backfill_replaces_only_the_snapshots_it_is_given(spark, tmp_path):
     def backfill(nets: dict[str, int]) -> list[tuple]:
         rows = [raydium_ticks("p", time, (0, [raydium_slot(0, net)])) for time, net in nets.items()]
-        curves = depth.backfill_curves(RawRows(spark, raydium_ticks_raw=rows), Store(spark, tmp_path))
+        curves = depth.backfill_curves(
+            RawRows(spark, raydium_ticks_raw=rows), Store(spark, tmp_path)
+        )
         return tuples(curves.select(F.col(TS).cast("string"), "active_liquidity"))
 
     assert backfill({T1: 1, T2: 2, T3: 3}) == [(T1, 1), (T2, 2), (T3, 3)]
@@ -112,7 +128,9 @@ def test_long_chains_and_hubs_are_followed_to_the_end(spark, settings):
 def test_ranks_are_global_across_many_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 0, id * 37 % 101) AS value")
-    ranked = tuples(global_rank(rows, [F.desc("value"), F.asc("id")], "rank"), "rank", "value", "id")
+    ranked = tuples(
+        global_rank(rows, [F.desc("value"), F.asc("id")], "rank"), "rank", "value", "id"
+    )
     assert [row[0] for row in ranked] == list(range(1, 5001))
     assert ranked == sorted(ranked, key=lambda row: (-row[1], row[2]))
 
@@ -124,9 +142,13 @@ def test_distinct_estimates_are_close_and_merge(spark, large_sample_dir, tmp_pat
             for day in (str(row["ts"].date()), "all"):
                 ids[row["venue"], pool, day].add(row["position_id"])
     for _ in range(2):
-        estimates = tuples(queries.approx_distinct_positions(spark, large_sample_dir, str(tmp_path)))
+        estimates = tuples(
+            queries.approx_distinct_positions(spark, large_sample_dir, str(tmp_path))
+        )
         assert [row[:3] for row in estimates] == sorted(ids)
-        assert all(n == pytest.approx(len(ids[tuple(key)]), rel=0.05, abs=2) for *key, n in estimates)
+        assert all(
+            n == pytest.approx(len(ids[tuple(key)]), rel=0.05, abs=2) for *key, n in estimates
+        )
 
 
 @pytest.mark.parametrize("folder", ["large_sample_dir", "rough_dir"])

@@ -32,7 +32,10 @@ def evaluate(spark):
     [
         (numbers.WIDE, {"-7": -7, "007": 7, "9" * 38: 10**38 - 1, "1" + "0" * 38: "too_wide"}),
         (numbers.INT64, {str(-(2**63)): -(2**63), str(2**63): "too_wide", None: "missing"}),
-        (numbers.WIDE, dict.fromkeys(["", "abc", "1.5", "1e3", " 1", "1\n", "+1", "٣"], "malformed")),
+        (
+            numbers.WIDE,
+            dict.fromkeys(["", "abc", "1.5", "1e3", " 1", "1\n", "+1", "٣"], "malformed"),
+        ),
     ],
 )
 def test_only_plain_digits_that_fit_are_numbers(evaluate, dtype, cases):
@@ -82,9 +85,10 @@ def test_counter_arithmetic_is_exact_over_the_whole_range(evaluate):
     ]
     later, earlier = (counters.counter_digits(F.col(name)) for name in "ab")
     owed, liquidity = map(numbers.parse_integer, ("owed", "liquidity"))
+    difference = counters.wrapped_sum([(1, later), (-1, earlier)])
     both = F.struct(
-        counters.accrued_fees(owed, liquidity, F.array(later, earlier)),
-        counters.growth_per_unit(counters.counter_growth(earlier, later)),
+        counters.accrued_fees(owed, liquidity, difference),
+        counters.growth_per_unit(difference),
     )
     texts = [tuple(map(str, row)) for row in rows]
     results = evaluate(both, "a string, b string, liquidity string, owed string", texts)
@@ -115,7 +119,9 @@ def test_base58_columns(evaluate):
 
 def test_only_one_whole_json_value_parses(evaluate):
     # All but the first two are deliberately corrupted.
-    texts = ['{"a": {"x": 1}}', " {}\n", '{"a": {"x": 1}', '{"a": {"x": 1},}', "{} x", "{},{}", "{}]"]
+    texts = [
+        '{"a": {"x": 1}}', " {}\n", '{"a": {"x": 1}', '{"a": {"x": 1},}', "{} x", "{},{}", "{}]"
+    ]
     texts += ['{"a": {"x": 1,}, "b": {}}', "{'a': {}}", "[]", "null", "", None]
     sizes = F.size(parse_whole(F.col("t"), "map<string, struct<x: int>>"))
     assert evaluate(sizes, "t string", texts) == [1, 0] + [None] * 11
@@ -137,4 +143,6 @@ def test_object_keys_read_back(evaluate):
     )
     name = "raydium/personal_position/Tok_2025-05-01_10-00-07_personal_position.json"
     times = ["2025-05-01 10:00:07", "2025-05-01 10:00:07.999999"]
-    assert evaluate(parts, "time string", times) == [(name, RAYDIUM_POSITIONS.name, "Tok", times[0])] * 2
+    assert evaluate(parts, "time string", times) == [
+        (name, RAYDIUM_POSITIONS.name, "Tok", times[0])
+    ] * 2

@@ -29,7 +29,9 @@ def upload(landing: Path, hour: int, body: str, entity: str = "position") -> str
 
 
 def positions_body(*names: str) -> str:
-    return json.dumps([orca_position(name, "p", T1, liquidity=2**128 - 1) for name in names], indent=2)
+    return json.dumps(
+        [orca_position(name, "p", T1, liquidity=2**128 - 1) for name in names], indent=2
+    )
 
 
 def test_a_folder_is_loaded_and_bad_files_are_set_aside(spark, tmp_path):
@@ -98,7 +100,9 @@ def test_files_become_marts(spark, tables_dir):
             sums = curves[venue, pool]
             peak = max((total for total in sums if total is not None), default=None)
             liquidity = brute_force.readable(state.get("liquidity"))
-            expected.add((venue, pool, datetime.fromisoformat(latest), *mints, liquidity, len(sums), peak))
+            expected.add(
+                (venue, pool, datetime.fromisoformat(latest), *mints, liquidity, len(sums), peak)
+            )
     assert tuples(queries.files_to_marts(spark, tables_dir)) == sorted(expected)
 
 
@@ -111,18 +115,23 @@ def test_an_export_reads_back_unchanged(spark, tables_dir, tmp_path):
         assert_same_rows(dicts(read_back), original)
         for row in original:
             stamp = f"{datetime.fromisoformat(row[TS]):%Y-%m-%d_%H-%M-%S}"
-            counts[f"{table.venue}/{table.entity}/{TRACKED_MINT}_{stamp}_{table.suffix}.json", name] += 1
+            key = f"{table.venue}/{table.entity}/{TRACKED_MINT}_{stamp}_{table.suffix}.json"
+            counts[key, name] += 1
     assert tuples(listed) == sorted((*key, count) for key, count in counts.items())
 
 
 def test_an_export_writes_nulls_and_replaces_only_its_snapshots(spark, tmp_path):
     def export(*rows: dict) -> None:
-        maintenance.export_history(spark, RawRows(spark, orca_positions_raw=rows), str(tmp_path), "Tok")
+        maintenance.export_history(
+            spark, RawRows(spark, orca_positions_raw=rows), str(tmp_path), "Tok"
+        )
 
     same_second = f"{T2}.500000"
     export(orca_position("old", "p", T2), orca_position("kept", "p", same_second))
     export(orca_position("new", "p", T2, liquidity=None))
-    assert tuples(read_runs(spark, str(tmp_path), ORCA_POSITIONS), "pubkey") == [("kept",), ("new",)]
+    assert tuples(
+        read_runs(spark, str(tmp_path), ORCA_POSITIONS), "pubkey"
+    ) == [("kept",), ("new",)]
     (written,) = tmp_path.glob("orca/position/token=Tok/stamp=2025-05-01_11-00-00/part-*")
     assert '"liquidity":null' in written.read_text()
 
@@ -142,6 +151,8 @@ def test_compaction_keeps_each_distinct_row_once(spark, rough_dir, tmp_path):
 
     again = tuples(queries.compact_raw_history(spark, first, second))
     assert again == [(name, time, after, after) for name, time, _, after in report]
-    assert tuples(analytics.snapshot_counts(spark, second)) == tuples(analytics.snapshot_counts(spark, rough_dir))
+    assert tuples(analytics.snapshot_counts(spark, second)) == tuples(
+        analytics.snapshot_counts(spark, rough_dir)
+    )
     with pytest.raises(ValueError, match="already holds"):
         queries.compact_raw_history(spark, rough_dir, first)

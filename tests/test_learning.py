@@ -25,10 +25,16 @@ def test_close_model_separates_held_out_positions(spark, large_sample_dir, tmp_p
         times = sorted({row["ts"] for row in history if row["venue"] == venue})[-2:]
         before, after = ([r for r in history if (r["venue"], r["ts"]) == (venue, t)] for t in times)
         ids, pools = ({row[name] for row in after} for name in ("position_id", "pool"))
-        labels |= {(venue, r["position_id"]): r["position_id"] not in ids for r in before if r["pool"] in pools}
+        labels |= {
+            (venue, r["position_id"]): r["position_id"] not in ids
+            for r in before
+            if r["pool"] in pools
+        }
     assert {(row["venue"], row["position_id"]): row["closed"] for row in scored} == labels
 
-    closed, kept = (np.array([r["probability"] for r in scored if r["closed"] is c]) for c in (True, False))
+    closed, kept = (
+        np.array([r["probability"] for r in scored if r["closed"] is c]) for c in (True, False)
+    )
     area = (np.sign(closed[:, None] - kept).mean() + 1) / 2
     assert len(closed) >= 50 and area >= 0.68
     store = Store(spark, tmp_path)
@@ -42,7 +48,9 @@ def test_close_model_separates_held_out_positions(spark, large_sample_dir, tmp_p
 def test_the_last_run_does_not_reach_the_close_model(spark, tmp_path):
     def chances(survivors: str) -> list[float]:
         runs = {T1: "abcde", T2: "abcd", T3: survivors}
-        rows = [orca_position(n, "p", time, liquidity=ord(n) - 96) for time in runs for n in runs[time]]
+        rows = [
+            orca_position(n, "p", time, liquidity=ord(n) - 96) for time in runs for n in runs[time]
+        ]
         store = Store(spark, tmp_path / survivors)
         scored = closing.train_close_model(RawRows(spark, orca_positions_raw=rows), store)
         return [chance for _, chance in tuples(scored, "position_id", "probability")]
@@ -53,13 +61,17 @@ def test_the_last_run_does_not_reach_the_close_model(spark, tmp_path):
 def test_styles_explain_most_of_the_variance(spark, sample_dir, tmp_path):
     result = queries.position_style_clusters(spark, sample_dir, str(tmp_path))
     rows = result.toPandas()
-    points = (rows[styles.FEATURES] - rows[styles.FEATURES].mean()) / rows[styles.FEATURES].std(ddof=0)
+    points = (
+        rows[styles.FEATURES] - rows[styles.FEATURES].mean()
+    ) / rows[styles.FEATURES].std(ddof=0)
     within = ((points - points.groupby(rows["cluster"]).transform("mean")) ** 2).to_numpy().sum()
     assert set(rows["cluster"]) == set(range(5))
     assert within <= 0.55 * (points**2).to_numpy().sum()
     assert rows["placement"].between(0, 1).all()
 
-    again = load_model(Store(spark, tmp_path)).transform(styles.style_features(TableFolder(spark, sample_dir)))
+    again = load_model(Store(spark, tmp_path)).transform(
+        styles.style_features(TableFolder(spark, sample_dir))
+    )
     assert tuples(again, "position_id", "cluster") == tuples(result, "position_id", "cluster")
 
 
@@ -101,9 +113,13 @@ def test_planted_anomalies_rank_first(spark, tmp_path):
             state = {"sqrt_price": str(int(root)), "liquidity": str(int(liquidity))}
             reserves = (int(reserve), None)
             rows.append(orca_pool(f"p{number}", f"2025-05-01 {hour:02}:00:00", reserves, **state))
-    scores = anomalies.pool_anomaly_scores(RawRows(spark, orca_pools_raw=rows), Store(spark, tmp_path))
+    scores = anomalies.pool_anomaly_scores(
+        RawRows(spark, orca_pools_raw=rows), Store(spark, tmp_path)
+    )
     top = scores.where("anomaly_rank <= 3").select("pool", F.hour(TS), "leading_signal")
-    assert tuples(top) == [("p20", 12, "liquidity_move"), ("p3", 9, "price_move"), ("p7", 4, "reserve_a_move")]
+    assert tuples(top) == [
+        ("p20", 12, "liquidity_move"), ("p3", 9, "price_move"), ("p7", 4, "reserve_a_move")
+    ]
     assert scores.where("score >= 0 AND NOT isnan(score)").count() == 30 * 15
 
 

@@ -59,7 +59,9 @@ def test_pool_history_and_copies_do_not_multiply_ticks(spark):
 
 
 def test_gross_alone_keeps_a_tick_on_raydium_only(spark):
-    assert raydium_curve(spark, [raydium_ticks("p", T1, RAYDIUM_ARRAY)]) == sorted([*CURVE, (16, 150)])
+    assert raydium_curve(
+        spark, [raydium_ticks("p", T1, RAYDIUM_ARRAY)]
+    ) == sorted([*CURVE, (16, 150)])
 
 
 def test_ticks_of_an_unknown_pool_keep_their_rows(spark):
@@ -76,7 +78,9 @@ def test_snapshots_without_tick_arrays_are_passed_over(spark):
     whole = raydium_ticks("p", T2, (0, [raydium_slot(0, 9, 9)]))
     # Deliberately cut short, as by a failed upload.
     cut = whole | {"tickArrays": json.dumps(whole["tickArrays"])[:-1]}
-    assert raydium_curve(spark, [raydium_ticks("p", T1, (0, [raydium_slot(0, 1, 1)])), cut]) == [(0, 1)]
+    assert raydium_curve(
+        spark, [raydium_ticks("p", T1, (0, [raydium_slot(0, 1, 1)])), cut]
+    ) == [(0, 1)]
 
 
 def test_a_pool_missing_from_the_latest_snapshot_is_absent(spark):
@@ -105,7 +109,9 @@ def test_a_sum_beyond_38_digits_fails(spark, settings, ansi, second_tick):
 @pytest.mark.parametrize(("compat", "tick"), [(False, -5), (True, 4294967291)])
 def test_a_negative_current_tick(spark, compat, tick):
     raw = RawRows(spark, raydium_pools_raw=[raydium_pool("p", T1, tickCurrent=-5)])
-    assert tuples(raydium.pool_metadata(raw["raydium_pools_raw"], compat), "tick_current") == [(tick,)]
+    assert tuples(
+        raydium.pool_metadata(raw["raydium_pools_raw"], compat), "tick_current"
+    ) == [(tick,)]
 
 
 def test_indented_tick_text_gives_the_same_curve(spark):

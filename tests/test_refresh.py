@@ -48,7 +48,9 @@ def test_null_and_row_counts_match_the_rows(spark, rough_dir):
     assert tuples(queries.table_row_counts(spark, rough_dir)) == counts
 
     failures = [name for name, _, _, passed in nulls if not passed]
-    failures += [n for n, key in UNIQUE.items() if len({row[key] for row in rows[n]}) < len(rows[n])]
+    failures += [
+        n for n, key in UNIQUE.items() if len({row[key] for row in rows[n]}) < len(rows[n])
+    ]
     report = [
         (name, "failed" if name in failures else "passed", count, failures.count(name))
         for name, count in counts
@@ -58,14 +60,18 @@ def test_null_and_row_counts_match_the_rows(spark, rough_dir):
 
 def test_a_failed_rule_stops_only_what_depends_on_it(spark, tmp_path):
     store = Store(spark, tmp_path)
-    assert set(tuples(refresh.refresh_marts(RawRows(spark, **CLEAN), store), "status")) == {("passed",)}
+    assert set(
+        tuples(refresh.refresh_marts(RawRows(spark, **CLEAN), store), "status")
+    ) == {("passed",)}
     assert all(spark.catalog.tableExists(name) for name in STAGING)
 
     dirty = CLEAN | {
         "orca_pools_raw": [orca_pool("new", T2, whirlpools_config=None)],
         "raydium_pools_raw": [raydium_pool("twice", T2, reserves=(2**63, 1))] * 2,
     }
-    report = {row[0]: row[1:] for row in tuples(refresh.refresh_marts(RawRows(spark, **dirty), store))}
+    report = {
+        row[0]: row[1:] for row in tuples(refresh.refresh_marts(RawRows(spark, **dirty), store))
+    }
     skipped = {name for name, row in report.items() if row == ("skipped", None, None)}
     assert skipped == {name for name in MODELS if "orca" in name and name not in STAGING}
     assert report["stg_orca_pools_raw"] == ("failed", 1, 1)
@@ -109,7 +115,9 @@ def test_unknown_models_are_refused(spark, tmp_path):
 def test_bad_integer_text_is_stored_with_its_pool(spark, tmp_path):
     ticks = [orca_ticks("o", T1, (0, [orca_slot("1e3", 10**38), orca_slot(), orca_slot(None, 1)]))]
     raw, store = RawRows(spark, orca_ticks_raw=ticks), Store(spark, tmp_path)
-    counts = check_integer_text(raw, store).where("table_name = 'orca_ticks_raw'").drop("table_name")
+    counts = check_integer_text(raw, store).where(
+        "table_name = 'orca_ticks_raw'"
+    ).drop("table_name")
     assert tuples(counts) == [("liquidity_gross", 2, 0, 0, 1), ("liquidity_net", 1, 1, 1, 0)]
     bad = tuples(store.current(BAD_VALUES), "verdict", "pool", "value")
     assert bad == [("malformed", "o", "1e3"), ("too_wide", "o", str(10**38))]

@@ -4,7 +4,6 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from poolscope import runtime
 from poolscope.analytics import audits, depth, markets, positions
@@ -59,13 +58,17 @@ def test_marts_read_only_the_latest_partition_and_the_needed_fields(history, set
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     models = ModelTables(history)
     for name in ("orca_pools_tokens_amount", "raydium_pools_metadata", "int_orca_active_liquidity"):
-        assert re.search(r"PartitionFilters: \[[^\]]*extraction_timestamp#\d+ = ", plan_of(models[name]))
+        assert re.search(
+            r"PartitionFilters: \[[^\]]*extraction_timestamp#\d+ = ", plan_of(models[name])
+        )
     assert "sqrt_price" not in plan_of(models["orca_pools_tokens_amount"])
 
 
 def test_json_text_is_parsed_once_per_row(spark, rough_dir):
     raw = TableFolder(spark, rough_dir)
-    states = unified.pool_states(raw, "liquidity", "sqrt_price").where("liquidity > 0 AND sqrt_price > 0")
+    states = unified.pool_states(raw, "liquidity", "sqrt_price").where(
+        "liquidity > 0 AND sqrt_price > 0"
+    )
     assert plan_of(states).count("from_json") == 2
     assert plan_of(unified.live_ticks(raw)).count("from_json") == 3
 
@@ -83,7 +86,9 @@ def test_all_keys_of_an_account_cross_to_python_together(spark, rough_dir):
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, rough_dir):
     for report in (positions.liquidity_concentration, markets.cross_venue_price_spread):
-        assert re.search("WindowGroupLimit .* Partial", plan_of(report(TableFolder(spark, rough_dir))))
+        assert re.search(
+            "WindowGroupLimit .* Partial", plan_of(report(TableFolder(spark, rough_dir)))
+        )
 
 
 @pytest.mark.parametrize(
@@ -115,7 +120,9 @@ def test_the_join_partition_of_a_hot_pool_is_split(spark, settings, report):
 
 def test_a_join_to_an_aggregate_can_be_split_too(spark, settings):
     settings(AS_IF_LARGE)
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 40) AS key", "md5(string(id)) AS id")
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 40) AS key", "md5(string(id)) AS id"
+    )
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
@@ -124,7 +131,10 @@ def test_a_join_to_an_aggregate_can_be_split_too(spark, settings):
 def test_only_counted_small_tables_are_broadcast(spark, settings, monkeypatch):
     settings(AS_IF_LARGE)
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 5)
-    plans = [plan_of(spark.range(9).join(runtime.broadcast_if_small(spark.range(n)), "id")) for n in (5, 6)]
+    plans = [
+        plan_of(spark.range(9).join(runtime.broadcast_if_small(spark.range(n)), "id"))
+        for n in (5, 6)
+    ]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 

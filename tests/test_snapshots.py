@@ -65,6 +65,22 @@ def test_records_match_brute_force(spark, rough_dir, query, table):
     assert_same_rows(typed_rows(records), brute_force.token_records(rough_dir)[table.name])
 
 
+def test_vault_balances_are_those_of_the_pool_records(spark, rough_dir):
+    tables, held = brute_force.token_records(rough_dir), queries.attach_vaults(spark, rough_dir)
+    assert held.where("venue = 'orca'").count() == len(tables["orca_pools_raw"])
+    expected = [
+        (
+            row["pool"]["address"],
+            row[TS],
+            row["tokenVault0"]["balance"],
+            row["tokenVault1"]["amount"],
+        )
+        for row in tables["raydium_pools_raw"]
+    ]
+    on_raydium = held.where("venue = 'raydium'")
+    assert tuples(on_raydium, "pool", TS, "base_units_a", "whole_tokens_b") == sorted(expected)
+
+
 def test_the_whole_cycle_loses_nothing_on_the_way(spark, tables_dir, tmp_path):
     expected = brute_force.token_records(tables_dir)
     curves = queries.accounts_to_marts(spark, tables_dir, str(tmp_path))
@@ -122,7 +138,9 @@ def test_a_rerun_replaces_only_the_same_run_of_the_same_token(spark, tmp_path):
         queries.orca_snapshot_job(spark, dumps, landing, token)
 
     corrected = write_dumps(tmp_path / "second", [orca_pool(T2)])
-    assert tuples(queries.orca_snapshot_job(spark, corrected, landing), TS, "positions") == [(T2, 0)]
+    assert tuples(
+        queries.orca_snapshot_job(spark, corrected, landing), TS, "positions"
+    ) == [(T2, 0)]
     left = tuples(read_runs(spark, landing, schemas.ORCA_POSITIONS), "token", TS)
     assert left == sorted([(TRACKED_MINT, T1), (OTHER_MINT, T1), (OTHER_MINT, T2)])
 
@@ -161,4 +179,6 @@ def test_arrays_beyond_the_main_bitmap(spark, tmp_path, compat, kept):
     ]
     dumps = TableFolder(spark, write_dumps(tmp_path, [raydium_pool(T1), *arrays]))
     snapshot = TokenSnapshot(dumps, TRACKED_MINT, [schemas.RAYDIUM_TICKS], compat=compat)
-    assert tuples(snapshot.records(schemas.RAYDIUM_TICKS).select(F.map_keys("tickArrays"))) == [(kept,)]
+    assert tuples(
+        snapshot.records(schemas.RAYDIUM_TICKS).select(F.map_keys("tickArrays"))
+    ) == [(kept,)]

@@ -85,7 +85,9 @@ def test_curves_wait_for_their_pool_and_are_replaced_whole(spark, deliver, targe
     job, columns = DepthCurves(spark, target), ("pool", "tick_index", "active_liquidity")
     early = orca_ticks("o", T2, (0, [orca_slot(5), orca_slot(), orca_slot(-5)]))
     ray = raydium_ticks("r", T1, (0, [raydium_slot(3, 1)]))
-    assert tuples(deliver(job, orca_ticks_raw=[early], raydium_ticks_raw=[ray]), *columns) == [("r", 3, 1)]
+    assert tuples(
+        deliver(job, orca_ticks_raw=[early], raydium_ticks_raw=[ray]), *columns
+    ) == [("r", 3, 1)]
 
     curves = deliver(
         job,
@@ -98,7 +100,9 @@ def test_curves_wait_for_their_pool_and_are_replaced_whole(spark, deliver, targe
 
 def test_late_rows_update_their_own_hour(spark, deliver, target):
     job, half_past = HourlyPositionTotals(spark, target), "2025-05-01 10:30:00"
-    first = [orca_position("a", "p", half_past, liquidity=5), orca_position("a", "p", T2, liquidity=6)]
+    first = [
+        orca_position("a", "p", half_past, liquidity=5), orca_position("a", "p", T2, liquidity=6)
+    ]
     deliver(job, orca_positions_raw=first)
     late = [first[0], orca_position("b", "p", half_past, liquidity=0), orca_position("c", "p", T1)]
     totals = deliver(job, orca_positions_raw=late).withColumn("hour_start", F.hour("hour_start"))
@@ -124,7 +128,9 @@ def test_range_exits_need_both_sides_in_any_order(spark, deliver, target):
         alerts = deliver(
             job,
             orca_positions_raw=[orca_position("x", "p", time) for time in position_times],
-            orca_pools_raw=[orca_pool("p", t, tick_current_index=tick) for t, tick in ticks.items()],
+            orca_pools_raw=[
+                orca_pool("p", t, tick_current_index=tick) for t, tick in ticks.items()
+            ],
         )
         return tuples(alerts.selectExpr(TIME, "side"))
 
@@ -169,10 +175,16 @@ def test_a_watched_folder_is_ingested_exactly_once(spark, tmp_path, target, monk
 def test_marts_refresh_only_when_both_venues_have_news(spark, deliver, target, monkeypatch):
     raw = RawRows(
         spark,
-        orca_pools_raw=[orca_pool(pool, time) for time, pools in {T1: "a", T2: "abb", T4: "c"}.items() for pool in pools],
+        orca_pools_raw=[
+            orca_pool(pool, time)
+            for time, pools in {T1: "a", T2: "abb", T4: "c"}.items()
+            for pool in pools
+        ],
         raydium_pools_raw=[raydium_pool("r", T2)],
     )
-    order = [("orca", T1), ("orca", T2), ("raydium", T1), ("orca", T2), ("raydium", T2), ("orca", T3)]
+    order = [
+        ("orca", T1), ("orca", T2), ("raydium", T1), ("orca", T2), ("raydium", T2), ("orca", T3)
+    ]
     events = [
         {"event_id": number, "venue": venue, TS: time, "arrived_at": 0}
         for number, (venue, time) in enumerate(order, start=1)
@@ -188,9 +200,16 @@ def test_marts_refresh_only_when_both_venues_have_news(spark, deliver, target, m
     assert tuples(job.cursors(), "venue", TS) == [("orca", T2), ("raydium", T1)]
 
     log = deliver(job).selectExpr(
-        "refresh_no", "event_id", "hour(orca_snapshot)", "orca_pools", "hour(raydium_snapshot)", "raydium_pools"
+        "refresh_no",
+        "event_id",
+        "hour(orca_snapshot)",
+        "orca_pools",
+        "hour(raydium_snapshot)",
+        "raydium_pools",
     )
     assert tuples(log) == [(1, 3, 11, 2, None, 0), (2, 6, 11, 2, 11, 1)]
     assert tuples(job.cursors(), "venue", TS) == [("orca", T3), ("raydium", T2)]
-    assert tuples(job.marts.current("orca_pools_metadata"), "pool_address") == [("a",), ("b",), ("b",)]
+    assert tuples(
+        job.marts.current("orca_pools_metadata"), "pool_address"
+    ) == [("a",), ("b",), ("b",)]
     assert job.marts.current("check_report").where("status = 'failed'").count() == 2
