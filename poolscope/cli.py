@@ -12,8 +12,8 @@ from poolscope.learning import queries as learning
 from poolscope.models import queries as models
 from poolscope.plans import queries as plans
 from poolscope.runtime import build_session
-from poolscope.sources.landing import open_uploads
 from poolscope.sources.tables import TableFolder, open_tables
+from poolscope.sources.uploads import open_uploads
 from poolscope.streaming.alerts import RangeExitAlerts, ReserveDropAlerts
 from poolscope.streaming.current import DepthCurves, HourlyPositionTotals, PoolStates
 from poolscope.streaming.ingest import AccountDecoder, SnapshotIngest

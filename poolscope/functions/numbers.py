@@ -20,7 +20,7 @@ def exact(number: int) -> Column:
 def parse_integer(text: Column | str, dtype: str = WIDE) -> Column:
     """The value of an optional minus and 1 to 38 digits, if it fits ``dtype``; otherwise null.
 
-    A bare cast would also accept ``1.5``, ``1e3`` and padded text, and round the first.
+    A bare cast would also accept ``1.5``, ``1e3`` and padded text.
     """
     text = as_column(text)
     return F.when(text.rlike(r"\A-?[0-9]{1,38}\z"), text.try_cast(dtype))

@@ -35,23 +35,23 @@ _EXAMINED = {
 }
 
 
-def judge_fields(
+def classify_fields(
     rows: DataFrame, table: schemas.RawTable, fields: Sequence[tuple[str, Staged]]
 ) -> DataFrame:
     """One row per raw row and field, with its pool, snapshot, ``value`` and ``verdict``."""
     paths = {f"value_{place}": source.path for place, (_, source) in enumerate(fields)}
     flat = pluck(rows, table.schema, {"pool": table.pool_path, TS: TS, **paths})
     values = [(name, column, source.integer_type) for (name, source), column in zip(fields, paths)]
-    return _judge(flat.withColumn(TS, snapshot_time()), table, values)
+    return _classify(flat.withColumn(TS, snapshot_time()), table, values)
 
 
-def judge_slots(ticks_raw: DataFrame, venue: str) -> DataFrame:
+def classify_slots(ticks_raw: DataFrame, venue: str) -> DataFrame:
     """The same for the net and gross liquidity of every slot, unused ones included."""
     names = [SLOT_FIELDS[venue].net, SLOT_FIELDS[venue].gross]
     flat = unnest_tick_slots(ticks_raw, venue).selectExpr(
         "pool", TS, *(f"if(slot IS NULL, '0', slot.{name}) AS {name}" for name in names)
     )
-    return _judge(flat, schemas.TICK_TABLES[venue], [(name, name, WIDE) for name in names])
+    return _classify(flat, schemas.TICK_TABLES[venue], [(name, name, WIDE) for name in names])
 
 
 def check_integer_text(raw: Tables, store: Store) -> DataFrame:
@@ -60,16 +60,22 @@ def check_integer_text(raw: Tables, store: Store) -> DataFrame:
     One pass over the history serves both: good values fold into one count per field, and bad ones
     keep their pool and snapshot.
     """
-    judged = union_all(
+    classified = union_all(
         [
-            *(judge_fields(raw[table.name], table, fields) for table, fields in _EXAMINED.items()),
-            *(judge_slots(raw[table.name], venue) for venue, table in schemas.TICK_TABLES.items()),
+            *(
+                classify_fields(raw[table.name], table, fields)
+                for table, fields in _EXAMINED.items()
+            ),
+            *(
+                classify_slots(raw[table.name], venue)
+                for venue, table in schemas.TICK_TABLES.items()
+            ),
         ]
     )
     is_bad = F.col("verdict").isin("malformed", "too_wide")
     details = (F.when(is_bad, F.col(name)).alias(name) for name in ("pool", TS, "value"))
     tally = materialize(
-        judged.groupBy("table_name", "field", "verdict", *details).agg(
+        classified.groupBy("table_name", "field", "verdict", *details).agg(
             F.count("*").alias("occurrences")
         ),
         "integer-tally",
@@ -92,10 +98,10 @@ def check_integer_text(raw: Tables, store: Store) -> DataFrame:
     return union_all([tally, even_if_empty]).groupBy("table_name", "field").agg(*counts)
 
 
-def _judge(
+def _classify(
     flat: DataFrame, table: schemas.RawTable, values: Sequence[tuple[str, str, str]]
 ) -> DataFrame:
-    judged = (
+    classified = (
         F.struct(
             F.lit(name).alias("field"),
             F.col(column).alias("value"),
@@ -104,5 +110,5 @@ def _judge(
         for name, column, dtype in values
     )
     return flat.select(
-        F.lit(table.name).alias("table_name"), "pool", TS, F.inline(F.array(*judged))
+        F.lit(table.name).alias("table_name"), "pool", TS, F.inline(F.array(*classified))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 from poolscope.models import orca, raydium
 from poolscope.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, ModelTables
-from poolscope.models.integer_text import judge_fields, judge_slots
+from poolscope.models.integer_text import classify_fields, classify_slots
 from poolscope.models.rules import NOT_NULL, UNIQUE
 from poolscope.operators.checks import profile_tables
 from poolscope.operators.snapshots import latest_snapshot
@@ -126,7 +126,7 @@ def build_models(raw: Tables, version: Version, names: Collection[str]) -> Table
 
 
 def _outcome(name: str, profile: Row | None) -> Outcome:
-    """Judge a table by its row of ``profile_tables``; None stands for a skipped table."""
+    """A table's outcome from its row of ``profile_tables``; None stands for a skipped table."""
     checks = [
         Check(name, column, "not_null", profile and profile["null_rows"][place])
         for place, column in enumerate(NOT_NULL.get(name, ()))
@@ -175,9 +175,9 @@ def _oversize_integers(raw: Tables, model: str) -> DataFrame:
     """Well-formed integers that an intermediate model turns into null because they do not fit."""
     table = RAW_TABLES[MODELS[model].inputs[0]]
     if table in TICK_TABLES.values():
-        judged = judge_slots(latest_tick_rows(raw[table.name], table.venue), table.venue)
+        classified = classify_slots(latest_tick_rows(raw[table.name], table.venue), table.venue)
     else:
         columns = (orca if table.venue == ORCA else raydium).POOL_COLUMNS
         numbers = [(name, column) for name, column in columns.items() if column.integer_type]
-        judged = judge_fields(latest_snapshot(raw[table.name]), table, numbers)
-    return judged.where("verdict = 'too_wide'").drop("verdict")
+        classified = classify_fields(latest_snapshot(raw[table.name]), table, numbers)
+    return classified.where("verdict = 'too_wide'").drop("verdict")

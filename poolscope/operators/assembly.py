@@ -81,11 +81,12 @@ def pool_children(
 
     Adds ``pool`` and ``kind``, the name of the account's layout.
     """
-    named = _pool_references(accounts, kinds, programs)
-    in_dump = pools.select("pool", "pool_key", TS)
-    return named.join(in_dump, ["pool_key", TS]).select(
-        "pool", TS, "kind", "address", "data"
-    ).distinct()
+    return (
+        _pool_references(accounts, kinds, programs)
+        .join(pools.select("pool", "pool_key", TS), ["pool_key", TS])
+        .select("pool", TS, "kind", "address", "data")
+        .distinct()
+    )
 
 
 def child_kinds(venue: str) -> list[Layout]:

@@ -12,6 +12,7 @@ from poolscope.models.refresh import build_models
 from poolscope.plans.load import load_runs, load_uploads
 from poolscope.plans.snapshot import run_snapshot
 from poolscope.runtime import in_parallel, union_all
+from poolscope.sources.landing import Landing
 from poolscope.sources.store import Store
 from poolscope.sources.tables import RawHistory, Tables
 from poolscope.venues import DEFAULT_PROGRAMS, ORCA, RAYDIUM, TS, VENUES, Programs
@@ -27,7 +28,7 @@ def accounts_to_marts(
     programs: Programs = DEFAULT_PROGRAMS,
 ) -> Tables:
     """Snapshot both venues, load their files, and once both are in, rebuild the six marts."""
-    landing, history = f"{target}/landing", RawHistory(spark, f"{target}/history")
+    landing, history = Landing(spark, f"{target}/landing"), RawHistory(spark, f"{target}/history")
     in_parallel(spark, lambda venue: run_snapshot(dumps, venue, token, landing, programs), VENUES)
     load_runs(landing, history)
     return _publish_marts(history, target)

@@ -1,6 +1,6 @@
 """Upkeep of the raw history: exporting it as JSON, and copying it without repeated rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.json_text import with_types
@@ -8,27 +8,26 @@ from poolscope.functions.object_keys import snapshot_key
 from poolscope.operators.snapshots import snapshot_time
 from poolscope.plans.load import LEDGER, ledger
 from poolscope.runtime import in_parallel, union_all
-from poolscope.sources.landing import read_runs, write_runs
+from poolscope.sources.landing import Landing
 from poolscope.sources.schemas import RAW_TABLES, RawTable
 from poolscope.sources.tables import RawHistory, Tables
 from poolscope.venues import TS
 
 
-def export_history(spark: SparkSession, raw: Tables, landing: str, token: str) -> DataFrame:
+def export_history(raw: Tables, landing: Landing, token: str) -> DataFrame:
     """Write every raw row to ``landing`` as runs of ``token``; gives the rows read back per key.
 
     ``tickArrays`` is written as a JSON string, so that even cut text reads back unchanged.
     """
+    records = {table: with_types(raw[name], table.schema) for name, table in RAW_TABLES.items()}
+    runs = landing.write(token, records)
 
-    def export(table: RawTable) -> DataFrame:
-        write_runs(with_types(raw[table.name], table.schema), table, landing, token)
-        return (
-            read_runs(spark, landing, table, token)
-            .groupBy(snapshot_key(table, F.col("token"), F.col("stamp")).alias("object_key"))
-            .agg(F.lit(table.name).alias("raw_table"), F.count("*").alias("row_count"))
-        )
+    def read_back(table: RawTable) -> DataFrame:
+        key = snapshot_key(table, F.col("token"), F.col("stamp")).alias("object_key")
+        return landing.read(table, runs).select(key, F.lit(table.name).alias("raw_table"))
 
-    return union_all(in_parallel(spark, export, RAW_TABLES.values()))
+    rows = union_all(map(read_back, records))
+    return rows.groupBy("object_key", "raw_table").agg(F.count("*").alias("row_count"))
 
 
 def compact_history(raw: Tables, copy: RawHistory) -> DataFrame:

@@ -13,9 +13,10 @@ from poolscope.operators import accounts, assembly
 from poolscope.plans import cycles, load, maintenance, snapshot
 from poolscope.runtime import for_each_venue, materialize, work_folder
 from poolscope.sources import layouts, schemas
-from poolscope.sources.landing import open_uploads
+from poolscope.sources.landing import Landing
 from poolscope.sources.store import open_store
 from poolscope.sources.tables import RawHistory, TableFolder, open_tables
+from poolscope.sources.uploads import open_uploads
 from poolscope.venues import ORCA, RAYDIUM, TS, session_programs, session_token
 
 
@@ -46,10 +47,10 @@ def _snapshot_table(
 def _snapshot_job(
     spark: SparkSession, source: str, target: str | None, token: str | None, venue: str
 ) -> DataFrame:
-    landing, token = target or work_folder(spark, "landing"), token or session_token(spark)
-    dumps = TableFolder(spark, source)
-    files = snapshot.run_snapshot(dumps, venue, token, landing, session_programs(spark))
-    return snapshot.summarize_run(files, landing, venue, token)
+    landing = Landing(spark, target or work_folder(spark, "landing"))
+    token, programs = token or session_token(spark), session_programs(spark)
+    runs = snapshot.run_snapshot(TableFolder(spark, source), venue, token, landing, programs)
+    return snapshot.summarize_runs(landing, venue, runs)
 
 
 def scan_program_accounts(spark: SparkSession, source: str, token: str | None = None) -> DataFrame:
@@ -247,8 +248,9 @@ def write_snapshot_json(
     spark: SparkSession, source: str, target: str | None = None, token: str | None = None
 ) -> DataFrame:
     """Export the raw history as JSON in the landing layout; gives the rows under each key."""
-    landing, token = target or work_folder(spark, "export"), token or session_token(spark)
-    return maintenance.export_history(spark, open_tables(spark, source), landing, token)
+    landing = Landing(spark, target or work_folder(spark, "export"))
+    raw = open_tables(spark, source)
+    return maintenance.export_history(raw, landing, token or session_token(spark))
 
 
 def compact_raw_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.json_text import pluck
@@ -13,17 +13,15 @@ from poolscope.functions.object_keys import run_stamp
 from poolscope.operators import assembly
 from poolscope.operators.assembly import POOL_IN_DUMP
 from poolscope.operators.ticks import tick_array_count
-from poolscope.runtime import in_parallel, materialize, union_all
+from poolscope.runtime import materialize, union_all
 from poolscope.sources import layouts, schemas
-from poolscope.sources.landing import list_run_files, read_runs, write_runs
+from poolscope.sources.landing import Landing, Run
 from poolscope.sources.schemas import RAW_TABLES, RawTable
-from poolscope.sources.store import Store
 from poolscope.sources.tables import Tables
 from poolscope.venues import DEFAULT_PROGRAMS, ORCA, RAYDIUM, TS, Programs
 
 log = logging.getLogger(__name__)
 
-FILES_WRITTEN = "files_written"
 POOLS_LEFT_OUT = "pools_left_out"
 
 # The account type, besides the pools, that each raw table is made from.
@@ -54,7 +52,7 @@ _COUNTED_RECORDS = {
 class TokenSnapshot:
     """One token's records for some ``tables`` of one venue, in every dump.
 
-    ``dumps`` gives ``accounts`` and ``token_accounts``. The accounts are read twice however many
+    ``dumps`` gives ``accounts`` and ``token_accounts``. Account bytes are read twice however many
     tables are wanted: once for the pools and once for all that names them.
 
     A pool that lacks a vault gets no pool or tick record. On Orca it loses its positions too.
@@ -77,9 +75,8 @@ class TokenSnapshot:
 
     @cached_property
     def pools_with_vaults(self) -> DataFrame:
-        return materialize(
-            assembly.attach_vaults(self.pools, self.dumps["token_accounts"]), "vaults"
-        )
+        found = assembly.attach_vaults(self.pools, self.dumps["token_accounts"])
+        return materialize(found, "vaults")
 
     @cached_property
     def children(self) -> DataFrame:
@@ -102,58 +99,41 @@ class TokenSnapshot:
             case schemas.ORCA_POSITIONS:
                 return assembly.orca_position_records(self.children)
             case schemas.RAYDIUM_POOLS:
-                build = assembly.raydium_pool_records
+                pools = self.pools_with_vaults
+                return assembly.raydium_pool_records(self.children, pools, self.compat)
             case schemas.RAYDIUM_TICKS:
-                build = assembly.raydium_tick_records
+                pools = self.pools_with_vaults
+                return assembly.raydium_tick_records(self.children, pools, self.compat)
             case _:
                 return assembly.raydium_position_records(self.children, _CHILD_KINDS[table])
-        return build(self.children, self.pools_with_vaults, self.compat)
 
 
 def run_snapshot(
-    dumps: Tables, venue: str, token: str, landing: str, programs: Programs = DEFAULT_PROGRAMS
-) -> DataFrame:
-    """Write ``token``'s records of every dump to ``landing``, and return the files written.
+    dumps: Tables, venue: str, token: str, landing: Landing, programs: Programs = DEFAULT_PROGRAMS
+) -> list[Run]:
+    """Write ``token``'s records of every dump to ``landing``, and return the runs written.
 
     A rerun replaces the same token's same runs and nothing else. For a dump without matching
     pools Orca writes nothing, and Raydium writes empty outputs. The files written and the pools
-    that lacked a vault are stored as reports; see ``run_reports``.
+    that lacked a vault are reported in the landing folder's log.
     """
     tables = [table for table in RAW_TABLES.values() if table.venue == venue]
     snapshot = TokenSnapshot(dumps, token, tables, programs)
-    records = {table: snapshot.records(table) for table in tables}
     own_accounts = dumps["accounts"].where(F.col("owner") == programs[venue])
-    dumped = snapshot.pools if venue == ORCA else own_accounts
-    runs = materialize(dumped.select(TS).distinct(), "runs")
-    spark = runs.sparkSession
-    in_parallel(
-        spark, lambda table: write_runs(records[table], table, landing, token, runs), tables
-    )
-
-    files = (
-        list_run_files(spark, landing, venue, token)
-        .join(runs.select(run_stamp(F.col(TS)).alias("stamp")), "stamp", "left_semi")
-        .select("folder", "token", "stamp", "path", "length")
-    )
-    with run_reports(spark, landing, venue, token).writing() as version:
-        reports = {FILES_WRITTEN: files, POOLS_LEFT_OUT: snapshot.pools_left_out()}
-        written = version.write_all(reports)
-    log.info("%s snapshot of %s is written; reports are in %s", venue, token, version.store.root)
-    return written[FILES_WRITTEN]
-
+    times = (snapshot.pools if venue == ORCA else own_accounts).select(TS).distinct()
+    stamps = [stamp for (stamp,) in times.select(run_stamp(F.col(TS))).collect()]
 
-def run_reports(spark: SparkSession, landing: str, venue: str, token: str) -> Store:
-    """Where the runs of one venue and token keep ``files_written`` and ``pools_left_out``."""
-    return Store(spark, f"{landing}/_reports/{venue}/{token}")
+    records = {table: snapshot.records(table) for table in tables} if stamps else {}
+    runs = landing.write(token, records, stamps, {POOLS_LEFT_OUT: snapshot.pools_left_out()})
+    log.info("wrote %d %s snapshots of %s to %s", len(stamps), venue, token, landing.folder)
+    return runs
 
 
-def summarize_run(files: DataFrame, landing: str, venue: str, token: str) -> DataFrame:
-    """What the ``files`` of a run hold for each pool and dump: vault amounts and record counts."""
-    stamps = files.agg(F.collect_set("stamp")).scalar()
+def summarize_runs(landing: Landing, venue: str, runs: Sequence[Run]) -> DataFrame:
+    """What the files of ``runs`` hold for each pool and dump: vault amounts and record counts."""
 
     def records(table: RawTable) -> DataFrame:
-        of_token = read_runs(files.sparkSession, landing, table, token, typed=False)
-        return of_token.where(F.array_contains(stamps, F.col("stamp")))
+        return landing.read(table, runs, typed=False)
 
     def fields(table: RawTable, **paths: str) -> DataFrame:
         return pluck(records(table), table.schema, {"pool": table.pool_path, TS: TS, **paths})

@@ -24,9 +24,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
     system, path = _open(spark, pattern)
-    return bool(system.globStatus(path))
+    return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:
@@ -35,6 +36,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().getPath()
 
 
+def create_folder(spark: SparkSession, location: str) -> None:
+    system, path = _open(spark, location)
+    if not system.mkdirs(path):
+        raise OSError(f"could not create {location}")
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file; fails if it is already there."""
     system, path = _open(spark, location)

@@ -3,7 +3,6 @@
 A job writes each table to ``{root}/{table}/version={name}`` and, last of all, creates the marker
 ``{root}/_commits/{name}``. Readers skip versions without a marker, so a stopped job leaves the
 previous tables as they were. Nothing is overwritten or renamed, which suits object storage.
-One job at a time may write to a root.
 """
 
 import uuid
@@ -59,17 +58,22 @@ class Version:
         in_parallel(self.store.spark, lambda arguments: self.write(*arguments), writes)
 
     def commit(self) -> None:
-        if self.number < self.store.next_number():
+        if not self.store.shared and self.number < self.store.next_number():
             raise RuntimeError(f"another job has written to {self.store.root} in the meantime")
         folders.create_marker(self.store.spark, f"{self.store.root}/{COMMITS}/{self.name}")
 
 
 class Store:
-    """The committed tables under one root folder."""
+    """The committed tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Of two jobs that write at the same time the slower fails, unless the store is ``shared`` by jobs
+    whose versions do not build on each other.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, shared: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.shared = shared
 
     def path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/{VERSION}={version}"

@@ -40,7 +40,7 @@ class TimelineAlerts(VersionedStreamJob):
         return batch
 
     @abstractmethod
-    def judge(self, steps: DataFrame) -> DataFrame:
+    def assess(self, steps: DataFrame) -> DataFrame:
         """Adds ``raised`` and the alert's columns to observations with their ``previous`` one."""
 
     def apply(self, batch: DataFrame, version: Version) -> None:
@@ -63,7 +63,7 @@ class TimelineAlerts(VersionedStreamJob):
             .where("is_new OR previous.is_new")
         )
         # An old observation with a new predecessor is always written, to withdraw its old alert.
-        verdicts = self.judge(steps).where("raised OR NOT is_new").select(self._schema().names)
+        verdicts = self.assess(steps).where("raised OR NOT is_new").select(self._schema().names)
         version.write_all(
             {
                 ALERTS: verdicts,
@@ -90,7 +90,7 @@ class ReserveDropAlerts(TimelineAlerts):
     def rows(self, streams: Tables) -> DataFrame:
         return unified.pool_rows(streams, "reserve_a", "reserve_b").dropna()
 
-    def judge(self, steps: DataFrame) -> DataFrame:
+    def assess(self, steps: DataFrame) -> DataFrame:
         columns = {"previous_timestamp": F.col(f"previous.{TS}"), "raised": F.lit(True)}
         for reserve in ("reserve_a", "reserve_b"):
             before, after = F.col(f"previous.{reserve}"), F.col(reserve)
@@ -134,6 +134,6 @@ class RangeExitAlerts(TimelineAlerts):
             .select(*POSITION_KEY, TS, "pool", "current_tick", side.alias("side"))
         )
 
-    def judge(self, steps: DataFrame) -> DataFrame:
+    def assess(self, steps: DataFrame) -> DataFrame:
         was_inside = "previous IS NOT NULL AND previous.side IS NULL"
         return steps.withColumn("raised", F.expr(f"{was_inside} AND side IS NOT NULL"))

@@ -11,7 +11,7 @@ from poolscope.analytics import queries as analytics
 from poolscope.definitions import definition
 from poolscope.functions.json_text import with_types
 from poolscope.plans import load, maintenance, queries
-from poolscope.sources.landing import read_runs
+from poolscope.sources.landing import Landing
 from poolscope.sources.schemas import ORCA_POSITIONS, RAW_TABLES
 from poolscope.sources.store import Version
 from poolscope.sources.tables import RawHistory, TableFolder
@@ -111,7 +111,7 @@ def test_an_export_reads_back_unchanged(spark, tables_dir, tmp_path):
     counts = Counter()
     for name, table in RAW_TABLES.items():
         original = dicts(with_types(TableFolder(spark, tables_dir)[name], table.schema))
-        read_back = read_runs(spark, str(tmp_path), table).select(table.schema.names)
+        read_back = Landing(spark, tmp_path).read(table).select(table.schema.names)
         assert_same_rows(dicts(read_back), original)
         for row in original:
             stamp = f"{datetime.fromisoformat(row[TS]):%Y-%m-%d_%H-%M-%S}"
@@ -122,17 +122,16 @@ def test_an_export_reads_back_unchanged(spark, tables_dir, tmp_path):
 
 def test_an_export_writes_nulls_and_replaces_only_its_snapshots(spark, tmp_path):
     def export(*rows: dict) -> None:
-        maintenance.export_history(
-            spark, RawRows(spark, orca_positions_raw=rows), str(tmp_path), "Tok"
-        )
+        raw = RawRows(spark, orca_positions_raw=rows)
+        maintenance.export_history(raw, Landing(spark, tmp_path), "Tok")
 
     same_second = f"{T2}.500000"
     export(orca_position("old", "p", T2), orca_position("kept", "p", same_second))
     export(orca_position("new", "p", T2, liquidity=None))
     assert tuples(
-        read_runs(spark, str(tmp_path), ORCA_POSITIONS), "pubkey"
+        Landing(spark, tmp_path).read(ORCA_POSITIONS), "pubkey"
     ) == [("kept",), ("new",)]
-    (written,) = tmp_path.glob("orca/position/token=Tok/stamp=2025-05-01_11-00-00/part-*")
+    _, written = sorted(tmp_path.glob("orca/position/token=Tok/stamp=2025-05-01_11-00-00/*/part-*"))
     assert '"liquidity":null' in written.read_text()
 
 

@@ -9,10 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from poolscope.plans import queries
-from poolscope.plans.snapshot import FILES_WRITTEN, POOLS_LEFT_OUT, TokenSnapshot, run_reports
+from poolscope.plans.snapshot import POOLS_LEFT_OUT, TokenSnapshot
 from poolscope.sources import schemas
-from poolscope.sources.landing import read_runs
-from poolscope.sources.store import Store
+from poolscope.sources.landing import FILES_WRITTEN, Landing
+from poolscope.sources.store import Store, Version
 from poolscope.sources.tables import RawHistory, TableFolder
 from poolscope.venues import TRACKED_MINT, TS
 from tests.support import brute_force
@@ -141,10 +141,23 @@ def test_a_rerun_replaces_only_the_same_run_of_the_same_token(spark, tmp_path):
     assert tuples(
         queries.orca_snapshot_job(spark, corrected, landing), TS, "positions"
     ) == [(T2, 0)]
-    left = tuples(read_runs(spark, landing, schemas.ORCA_POSITIONS), "token", TS)
+    left = tuples(Landing(spark, landing).read(schemas.ORCA_POSITIONS), "token", TS)
     assert left == sorted([(TRACKED_MINT, T1), (OTHER_MINT, T1), (OTHER_MINT, T2)])
 
 
+def test_a_stopped_run_is_not_visible_and_removes_nothing(spark, tmp_path, monkeypatch):
+    landing = Landing(spark, tmp_path / "landing")
+    first = [orca_pool(T1), account("Position", "p", T1, whirlpool=POOL)]
+    queries.orca_snapshot_job(spark, write_dumps(tmp_path / "first", first), landing.folder)
+
+    monkeypatch.setattr(Version, "commit", lambda _: 1 / 0)
+    second = write_dumps(tmp_path / "second", [orca_pool(T1), orca_pool(T2)])
+    with pytest.raises(ZeroDivisionError):
+        queries.orca_snapshot_job(spark, second, landing.folder)
+    for table in (schemas.ORCA_POOLS, schemas.ORCA_POSITIONS):
+        assert tuples(landing.read(table), TS) == [(T1,)]
+
+
 def test_runs_without_matching_pools(spark, tmp_path):
     landing = tmp_path / "landing"
     dumps = write_dumps(tmp_path, [orca_pool(T1), raydium_pool(T2)])
@@ -158,10 +171,10 @@ def test_files_and_pools_left_out_are_reported(spark, tmp_path):
     landing = tmp_path / "landing"
     dumps = write_dumps(tmp_path, [raydium_pool(T1), raydium_pool(T2)], vault_times=[T1])
     queries.raydium_snapshot_job(spark, dumps, str(landing))
-    reports = run_reports(spark, str(landing), "raydium", TRACKED_MINT)
+    reports = Landing(spark, landing).log
     assert tuples(reports.current(POOLS_LEFT_OUT), "pool", TS) == [(POOL, T2)]
-    on_disk = sorted((f"file:{path}",) for path in landing.glob("raydium/*/*/*/part-*"))
-    assert tuples(reports.current(FILES_WRITTEN), "path") == on_disk
+    on_disk = sorted((f"file:{path}",) for path in landing.glob("raydium/**/part-*.json"))
+    assert tuples(reports.current(FILES_WRITTEN), "path") == on_disk != []
 
 
 def test_a_failed_write_fails_the_job(spark, tmp_path):

@@ -8,10 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from poolscope.plans.load import quarantine
-from poolscope.sources.landing import stream_uploads
 from poolscope.sources.schemas import FEED_TABLES, RAW_TABLES
 from poolscope.sources.store import Version
 from poolscope.sources.tables import TableFolder
+from poolscope.sources.uploads import stream_uploads
 from poolscope.streaming.alerts import RangeExitAlerts, ReserveDropAlerts
 from poolscope.streaming.current import DepthCurves, HourlyPositionTotals, PoolStates
 from poolscope.streaming.ingest import AccountDecoder, SnapshotIngest
