@@ -11,7 +11,7 @@ from poolscope.functions.numbers import or_zero, parse_integer
 from poolscope.models import orca, unified
 from poolscope.models.unified import POOL_KEY, STATE_KEY
 from poolscope.operators.joins import join_summary
-from poolscope.operators.snapshots import max_snapshot_time, numbered_runs, snapshot_time
+from poolscope.operators.snapshots import max_snapshot_time, numbered_runs, snapshot_time, timeline
 from poolscope.operators.ticks import tick_array_count, unnest_tick_arrays
 from poolscope.runtime import broadcast_if_small, union_all
 from poolscope.sources.schemas import (
@@ -242,7 +242,7 @@ def pool_snapshot_gaps(raw: Tables) -> DataFrame:
     runs = numbered_runs(unified.runs(raw, POOL_TABLES)).withColumns(
         {"run_count": F.count("*").over(of_venue), "latest": F.max(TS).over(of_venue)}
     )
-    in_time = Window.partitionBy(*POOL_KEY).orderBy(TS)
+    in_time = timeline(POOL_KEY)
     seen_again = F.lead("run").over(in_time)
     return (
         unified.pool_states(raw)

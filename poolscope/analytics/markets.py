@@ -1,8 +1,9 @@
 """Prices, reserves, volume, fees and rewards, from the pool states of both venues."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poolscope.functions.columns import window_by
 from poolscope.functions.counters import counter_digits, growth_per_unit, wrapped_sum
 from poolscope.functions.numbers import or_zero, parse_integer
 from poolscope.functions.prices import price, unscale
@@ -10,7 +11,7 @@ from poolscope.functions.times import epoch_seconds, seconds_between, window_sta
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, STATE_KEY
 from poolscope.operators.running import global_rank
-from poolscope.operators.snapshots import counter_increase
+from poolscope.operators.snapshots import counter_increase, timeline
 from poolscope.runtime import union_all
 from poolscope.sources.tables import Tables
 from poolscope.venues import EMPTY_KEY, ORCA, RAYDIUM, TS
@@ -68,7 +69,7 @@ def cross_venue_price_spread(raw: Tables, max_minutes_apart: int = 30) -> DataFr
     two venues' quotes then share one timeline per pair, so matching them needs no range join.
     """
     pair = ["mint_a", "mint_b"]
-    by_depth = Window.partitionBy(*pair, "venue", TS).orderBy(F.desc("liquidity"), "pool")
+    by_depth = window_by([*pair, "venue", TS]).orderBy(F.desc("liquidity"), "pool")
     quotes = (
         unified.pool_rows(raw, *pair, "liquidity", "sqrt_price")
         .where("liquidity > 0 AND sqrt_price > 0")
@@ -78,9 +79,8 @@ def cross_venue_price_spread(raw: Tables, max_minutes_apart: int = 30) -> DataFr
     )
 
     def last_raydium_quote(direction: Column) -> Column:
-        timeline = Window.partitionBy(*pair).orderBy(direction)
         quote = F.when(F.col("venue") == RAYDIUM, F.struct(TS, "pool", "price"))
-        return F.last(quote, ignorenulls=True).over(timeline)
+        return F.last(quote, ignorenulls=True).over(window_by(pair).orderBy(direction))
 
     behind, ahead = seconds_between(f"earlier.{TS}", TS), seconds_between(TS, f"later.{TS}")
     nearest = F.when(behind.isNull() | (ahead < behind), F.col("later")).otherwise(F.col("earlier"))
@@ -106,7 +106,7 @@ def cross_venue_price_spread(raw: Tables, max_minutes_apart: int = 30) -> DataFr
 def price_candles(raw: Tables, hours: int = 4) -> DataFrame:
     """Open, high, low, close and realized volatility of each pool, per window of ``hours``."""
     candle = [*POOL_KEY, "window_start"]
-    previous = F.lag("price").over(Window.partitionBy(*candle).orderBy(TS))
+    previous = F.lag("price").over(timeline(candle))
     return (
         unified.pool_states(raw, "sqrt_price")
         .where("sqrt_price > 0")
@@ -147,7 +147,7 @@ def with_fee_income(states: DataFrame) -> DataFrame:
 
     A fee is the growth of the pool's counter times the liquidity of the previous state.
     """
-    in_time = Window.partitionBy(*POOL_KEY).orderBy(TS)
+    in_time = timeline(POOL_KEY)
     counters = {f"counter_{side}": counter_digits(F.col(f"fee_growth_{side}")) for side in "ab"}
 
     def growth(side: str) -> Column:

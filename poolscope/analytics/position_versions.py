@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from poolscope.functions.columns import window_by
 from poolscope.models import unified
 from poolscope.models.unified import POSITION_KEY
+from poolscope.operators.snapshots import timeline
 from poolscope.runtime import union_all
 from poolscope.sources.schemas import POSITION_TABLES
 from poolscope.sources.store import Store
@@ -54,7 +56,7 @@ def _merge_runs(raw: Tables, store: Store) -> DataFrame:
     """All runs so far, each with the next, and with the number of new runs up to it."""
     arriving = unified.runs(raw, POSITION_TABLES)
     known = store.current(RUNS, arriving.schema)
-    in_time = Window.partitionBy("venue").orderBy(TS)
+    in_time = timeline(["venue"])
     return (
         union_all([known.selectExpr("*", "false AS now"), arriving.selectExpr("*", "true AS now")])
         .groupBy("venue", TS)
@@ -87,7 +89,7 @@ def _cut_at_new_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
 def _join_up(pieces: DataFrame, runs: DataFrame) -> DataFrame:
     """Pieces of equal state that overlap, or follow each other run by run, as one version."""
     ends = runs.selectExpr("venue", f"{TS} AS last_seen", "next_run AS valid_to")
-    in_time = Window.partitionBy(*POSITION_KEY, *_STATE).orderBy("valid_from")
+    in_time = window_by([*POSITION_KEY, *_STATE]).orderBy("valid_from")
     reached = F.max(F.coalesce("valid_to", "last_seen")).over(
         in_time.rowsBetween(Window.unboundedPreceding, -1)
     )

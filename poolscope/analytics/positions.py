@@ -5,15 +5,16 @@ ever aggregated with partial aggregation, and joins to pools are left in a form
 execution can broadcast or split.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poolscope.functions.columns import window_by
 from poolscope.functions.counters import accrued_fees, counter_digits, wrapped_sum
 from poolscope.functions.prices import in_range, root_at_tick, unit_amounts, unscale
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, POSITION_KEY, STATE_KEY
 from poolscope.operators.joins import join_summary
-from poolscope.operators.snapshots import compare_snapshots
+from poolscope.operators.snapshots import compare_snapshots, timeline
 from poolscope.runtime import union_all
 from poolscope.sources.tables import Tables
 from poolscope.venues import TS
@@ -92,7 +93,7 @@ def position_time_in_range(raw: Tables) -> DataFrame:
     per pool and snapshot, so the positions need only an equi-join.
     """
     asked = unified.position_rows(raw).select(*STATE_KEY)
-    known_tick = F.last("tick", ignorenulls=True).over(Window.partitionBy(*POOL_KEY).orderBy(TS))
+    known_tick = F.last("tick", ignorenulls=True).over(timeline(POOL_KEY))
     ticks = (
         union_all([asked, unified.pool_rows(raw, "current_tick")])
         .groupBy(*STATE_KEY)
@@ -101,7 +102,7 @@ def position_time_in_range(raw: Tables) -> DataFrame:
         .where("current_tick IS NOT NULL")
     )
     # Each observation in range starts a new stretch, which the ones out of range then extend.
-    stretch = F.count_if("inside").over(Window.partitionBy(*POSITION_KEY).orderBy(TS))
+    stretch = F.count_if("inside").over(timeline(POSITION_KEY))
     return (
         unified.funded_positions(raw)
         .join(ticks, STATE_KEY)
@@ -153,7 +154,7 @@ def liquidity_concentration(raw: Tables, top: int = 5) -> DataFrame:
         F.sum("liquidity").alias("total_liquidity"),
         F.sum(size * size).alias("squares"),
     )
-    by_size = Window.partitionBy(*POOL_KEY).orderBy(F.desc("liquidity"), "position_id")
+    by_size = window_by(POOL_KEY).orderBy(F.desc("liquidity"), "position_id")
     leaders = (
         funded.withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= top)

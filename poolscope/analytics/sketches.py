@@ -27,7 +27,7 @@ def approx_distinct_positions(raw: Tables, store: Store) -> DataFrame:
     """
     daily = (
         unified.position_rows(raw)
-        .groupBy(*POOL_KEY, F.col(TS).cast("date").cast("string").alias("day"))
+        .groupBy("pool", "venue", F.col(TS).cast("date").cast("string").alias("day"))
         .agg(F.hll_sketch_agg(F.xxhash64("position_id"), SKETCH_PRECISION).alias("sketch"))
     )
     with store.writing() as version:
@@ -52,7 +52,7 @@ def approx_position_quantiles(raw: Tables) -> DataFrame:
     ]
     return (
         union_all(
-            values.groupBy("venue", pool.alias("pool")).agg(F.count("*").alias("n"), *summaries)
+            values.groupBy(pool.alias("pool"), "venue").agg(F.count("*").alias("n"), *summaries)
             for pool in (F.col("pool"), F.lit("all"))
         )
         .unpivot([*POOL_KEY, "n"], ["liquidity", "width"], "metric", "summary")

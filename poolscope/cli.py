@@ -12,7 +12,7 @@ from poolscope.learning import queries as learning
 from poolscope.models import queries as models
 from poolscope.plans import queries as plans
 from poolscope.runtime import build_session
-from poolscope.sources.tables import TableFolder, open_tables
+from poolscope.sources.tables import open_tables
 from poolscope.sources.uploads import open_uploads
 from poolscope.streaming.alerts import RangeExitAlerts, ReserveDropAlerts
 from poolscope.streaming.current import DepthCurves, HourlyPositionTotals, PoolStates
@@ -75,7 +75,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if kind is SnapshotIngest:
         streams = {"snapshot_files": open_uploads(spark, options.source, streaming=True)}
     else:
-        streams = TableFolder(spark, options.source, streaming=True)
+        streams = open_tables(spark, options.source, streaming=True)
     job.start(streams, options.every).awaitTermination()
     return job.result()
 

@@ -1,8 +1,8 @@
 """General helpers for building column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,12 @@ def as_column(column: Column | str) -> Column:
 def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     """``value`` if it meets ``condition``, else null; unlike ``when``, this evaluates it once."""
     return F.get(F.filter(F.array(value), condition), 0)
+
+
+def window_by(keys: Sequence[str]) -> WindowSpec:
+    """A window partitioned by ``keys``.
+
+    Spark sorts by a prefix of the first key and compares whole rows only on a tie. So ``venue``,
+    which has just two values, goes last.
+    """
+    return Window.partitionBy(*sorted(keys, key=lambda key: key == "venue"))

@@ -10,7 +10,7 @@ since they have heavy tails: the liquidity of a thin pool routinely jumps by ord
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.analytics.markets import fee_share, with_fee_income
@@ -18,6 +18,7 @@ from poolscope.functions.times import seconds_between
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, STATE_KEY
 from poolscope.operators.running import global_rank
+from poolscope.operators.snapshots import timeline
 from poolscope.runtime import constant_rows, materialize
 from poolscope.sources.store import Store
 from poolscope.sources.tables import Tables
@@ -44,7 +45,7 @@ def pool_moves(raw: Tables) -> DataFrame:
     earned in fees per hour.
     """
     fields = ("sqrt_price", "reserve_a", "reserve_b", "liquidity", "fee_growth_a", "fee_growth_b")
-    in_time = Window.partitionBy(*POOL_KEY).orderBy(TS)
+    in_time = timeline(POOL_KEY)
 
     def move(name: str) -> Column:
         return F.log1p(name) - F.log1p(F.lag(name).over(in_time))

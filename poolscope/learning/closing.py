@@ -12,7 +12,7 @@ from poolscope.functions.prices import in_range
 from poolscope.learning.artifacts import MODEL, QUALITY
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, POSITION_KEY, STATE_KEY
-from poolscope.operators.snapshots import adjacent_snapshots
+from poolscope.operators.snapshots import adjacent_snapshots, timeline
 from poolscope.runtime import constant_rows, materialize, union_all
 from poolscope.sources.schemas import POSITION_TABLES
 from poolscope.sources.store import Store
@@ -55,7 +55,7 @@ def labelled_positions(raw: Tables) -> DataFrame:
     fetched_again = adjacent_snapshots(unified.position_rows(raw), POOL_KEY).join(
         runs, ["venue", TS, "next_timestamp"]
     )
-    seen_again = F.lead(TS).over(Window.partitionBy(*POSITION_KEY).orderBy(TS))
+    seen_again = F.lead(TS).over(timeline(POSITION_KEY))
     return (
         position_features(raw)
         .withColumn("seen_again", seen_again)

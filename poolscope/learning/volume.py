@@ -7,13 +7,13 @@ pool's own mean so far and learns, across all pools, how recent history shifts t
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import seconds_between
 from poolscope.learning.artifacts import MODEL, QUALITY
 from poolscope.models import unified
-from poolscope.operators.snapshots import counter_increase, max_snapshot_time
+from poolscope.operators.snapshots import counter_increase, max_snapshot_time, timeline
 from poolscope.runtime import constant_rows, materialize, union_all
 from poolscope.sources.schemas import RAYDIUM_POOLS
 from poolscope.sources.store import Store
@@ -29,7 +29,7 @@ def volume_history(raw: Tables) -> DataFrame:
 
     ``actual`` is the pool's next rate, from the snapshot ``due``; both are null until it is known.
     """
-    in_time = Window.partitionBy("pool").orderBy(TS)
+    in_time = timeline(["pool"])
     hours = seconds_between(F.lag(TS).over(in_time), TS).cast("double") / 3600
     level = F.log1p("last_rate")
     mean = F.avg(level).over(in_time)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolscope.functions.columns import window_by
 from poolscope.runtime import materialize
 
 TICK_BLOCK_BITS = 14
@@ -27,14 +28,14 @@ def running_sums(
     """
     block_keys = [*keys, "block"]
     blocked = ticks.selectExpr(f"coalesce(tick_index >> {TICK_BLOCK_BITS}, 0) AS block", "*")
-    below = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    below = window_by(keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*block_keys)
         .agg(*(F.sum(source).alias(name) for name, source in sums.items()))
         .withColumns({name: F.sum(name).over(below) for name in sums})
     )
     so_far = (
-        Window.partitionBy(*block_keys)
+        window_by(block_keys)
         .orderBy("tick_index", *ties)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -6,9 +6,10 @@ to that text, so that they prune partitions and row groups.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from poolscope.functions.columns import window_by
 from poolscope.venues import TS
 
 
@@ -17,6 +18,14 @@ def snapshot_time() -> Column:
     return F.expr(f"CAST({TS} AS TIMESTAMP_NTZ) AS {TS}")
 
 
+def timeline(keys: Sequence[str]) -> WindowSpec:
+    """The rows of one key in time order; for keys that have one row per snapshot.
+
+    Such a window is as long as the history and does not grow with pools or positions.
+    """
+    return window_by(keys).orderBy(TS)
+
+
 def max_snapshot_time(df: DataFrame) -> DataFrame:
     """One row with the greatest ``extraction_timestamp``; null for an empty table."""
     return df.agg(F.max(TS).alias(TS))
@@ -55,7 +64,7 @@ def adjacent_snapshots(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The window sees one row per snapshot, however many rows the key has.
     """
-    in_time = Window.partitionBy(*keys).orderBy(TS)
+    in_time = timeline(keys)
     return (
         df.select(*keys, TS)
         .distinct()
@@ -70,7 +79,7 @@ def adjacent_snapshots(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def numbered_runs(df: DataFrame) -> DataFrame:
     """Each venue's snapshots with their neighbours and ``run``, their number in time order."""
-    in_time = Window.partitionBy("venue").orderBy(TS)
+    in_time = timeline(["venue"])
     return adjacent_snapshots(df, ["venue"]).withColumn("run", F.row_number().over(in_time))
 
 
@@ -107,5 +116,5 @@ def compare_snapshots(
 
 def counter_increase(counter: str, keys: Sequence[str]) -> Column:
     """How far a cumulative counter exceeds all its earlier readings; a stale reading gives 0."""
-    earlier = Window.partitionBy(*keys).orderBy(TS).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = timeline(keys).rowsBetween(Window.unboundedPreceding, -1)
     return F.greatest(F.col(counter) - F.max(counter).over(earlier), F.lit(0))

@@ -11,6 +11,14 @@ def _open(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _locations(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece rather than entry by entry."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _open(spark, location)
     return system.exists(path)
@@ -21,13 +29,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _open(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    return sorted(child.rpartition("/")[2] for child in _locations(spark, system.listStatus(path)))
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern."""
     system, path = _open(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(path) or ()]
+    return _locations(spark, system.globStatus(path))
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:

@@ -103,6 +103,10 @@ class Store:
             raise FileNotFoundError(f"no complete version of {table} under {self.root}")
         return self.path(table, versions[-1])
 
+    def superseded_paths(self, table: str) -> list[str]:
+        """The folders that ``current`` no longer reads; for such a table they may be expired."""
+        return [self.path(table, version) for version in self.versions(table)[:-1]]
+
     def current(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A table that each version replaces in full; given a schema, empty until written."""
         if schema is None:

@@ -4,10 +4,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from poolscope.sources import folders
 from poolscope.sources.schemas import FEED_TABLES, RAW_TABLES
-from poolscope.sources.store import COMMITS, Store
+from poolscope.sources.store import COMMITS, VERSION, Store
 
 
 class Tables(Protocol):
@@ -40,11 +41,29 @@ class RawHistory(Store):
         return self.appended(name, RAW_TABLES[name].schema)
 
 
-def open_tables(spark: SparkSession, location: str) -> Tables:
+class HistoryStream:
+    """The tables of a ``RawHistory``, whose folder must exist, as streams of appended rows.
+
+    A stream may also see the rows of a load that stopped before its commit. Those come from whole
+    files and are loaded again, so they are merely copies, which the streaming jobs count once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        *fields, snapshot = RAW_TABLES[name].schema
+        schema = StructType([*fields, StructField(VERSION, StringType()), snapshot])
+        reader = file_stream(self.spark).options(recursiveFileLookup="false", basePath=self.root)
+        return reader.schema(schema).parquet(f"{self.root}/{name}/{VERSION}=*").drop(VERSION)
+
+
+def open_tables(spark: SparkSession, location: str, streaming: bool = False) -> Tables:
     """The tables at ``location``, whichever of the two layouts it has."""
     if folders.exists(spark, f"{location}/{COMMITS}"):
-        return RawHistory(spark, location)
-    return TableFolder(spark, location)
+        return (HistoryStream if streaming else RawHistory)(spark, location)
+    return TableFolder(spark, location, streaming)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -6,14 +6,14 @@ alert table therefore does not depend on the order of arrival.
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poolscope.functions.prices import in_range
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, POSITION_KEY, STATE_KEY
-from poolscope.operators.snapshots import newest_rows
+from poolscope.operators.snapshots import newest_rows, timeline
 from poolscope.runtime import union_all
 from poolscope.sources.store import Version
 from poolscope.sources.tables import Tables
@@ -54,7 +54,7 @@ class TimelineAlerts(VersionedStreamJob):
             history = self.store.appended(OBSERVATIONS, fresh.schema)
             known.append(history.join(late, self.KEY, "left_semi"))
 
-        in_time = Window.partitionBy(*self.KEY).orderBy(TS)
+        in_time = timeline(self.KEY)
         steps = (
             union_all([fresh, union_all(known).withColumn("was_known", F.lit(True))])
             .groupBy(*fresh.columns)

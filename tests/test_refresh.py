@@ -80,6 +80,8 @@ def test_a_failed_rule_stops_only_what_depends_on_it(spark, tmp_path):
 
     assert tuples(store.current("orca_pools_metadata"), "pool_address") == [("o",)]
     assert tuples(store.current("raydium_pools_metadata"), "pool_address") == [("twice",)] * 2
+    superseded = [store.superseded_paths(f"{v}_pools_metadata") for v in ("orca", "raydium")]
+    assert list(map(len, superseded)) == [0, 1]
     outcomes = store.current(refresh.CHECK_REPORT).groupBy("status").count()
     assert tuples(outcomes) == [("failed", 4), ("passed", 52), ("skipped", 22)]
     too_wide = tuples(store.current(refresh.OVERSIZE_REPORT), "pool", "field", "value")

@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from poolscope.plans.load import quarantine
+from poolscope.plans.queries import load_snapshot_files
 from poolscope.sources.schemas import FEED_TABLES, RAW_TABLES
 from poolscope.sources.store import Version
-from poolscope.sources.tables import TableFolder
+from poolscope.sources.tables import HistoryStream, TableFolder
 from poolscope.sources.uploads import stream_uploads
 from poolscope.streaming.alerts import RangeExitAlerts, ReserveDropAlerts
 from poolscope.streaming.current import DepthCurves, HourlyPositionTotals, PoolStates
@@ -172,6 +173,22 @@ def test_a_watched_folder_is_ingested_exactly_once(spark, tmp_path, target, monk
     assert tuples(quarantine(job.history), "reason") == [("cut_or_malformed_array",)]
 
 
+def test_a_job_can_follow_the_history_that_another_fills(spark, tmp_path, target):
+    folder, history = tmp_path / "landing/orca/pool", str(tmp_path / "history")
+    folder.mkdir(parents=True)
+    (tmp_path / "history").mkdir()
+    job = PoolStates(spark, target)
+    following = job.start(HistoryStream(spark, history), every="200 milliseconds")
+    for hour, time in ((11, T2), (10, T1)):
+        rows = [orca_pool("both", time), orca_pool(f"at {hour}", time)]
+        (folder / f"Tok_2025-05-01_{hour}-00-00_pools.json").write_text(json.dumps(rows))
+        load_snapshot_files(spark, str(tmp_path / "landing"), history)
+        following.processAllAvailable()
+    following.stop()
+    states = tuples(job.result().selectExpr("pool", TIME))
+    assert states == [("at 10", T1), ("at 11", T2), ("both", T2)]
+
+
 def test_marts_refresh_only_when_both_venues_have_news(spark, deliver, target, monkeypatch):
     raw = RawRows(
         spark,
