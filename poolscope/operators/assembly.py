@@ -98,8 +98,10 @@ def orphan_accounts(
     accounts: DataFrame, venue: str, programs: Programs = DEFAULT_PROGRAMS
 ) -> DataFrame:
     """The accounts whose pool is missing from their dump or unusable; no snapshot holds them."""
-    pools = accounts.where(is_sound(POOL_LAYOUTS[venue], programs, exact_size=True)).select(
-        from_base58(F.col("address")).alias("pool_key"), TS
+    pools = (
+        accounts.where(is_sound(POOL_LAYOUTS[venue], programs, exact_size=True))
+        .dropDuplicates(["address", TS])
+        .select(from_base58(F.col("address")).alias("pool_key"), TS)
     )
     return (
         _pool_references(accounts, child_kinds(venue), programs)

@@ -9,25 +9,24 @@ from pyspark.sql import functions as F
 from poolscope.functions.columns import window_by
 from poolscope.runtime import materialize
 
-TICK_BLOCK_BITS = 14
-
 
 def running_sums(
     ticks: DataFrame,
     keys: Sequence[str],
     sums: Mapping[str, str],
     ties: Sequence[Column] = (),
+    block_bits: int = 14,
 ) -> DataFrame:
     """Adds running sums along ``tick_index`` within ``keys``, own row included.
 
     ``sums`` maps each new column to the column it adds up. Nulls are skipped, and a sum is null
     until it has met a value. A sum beyond 38 digits fails the job. Keys must not be null.
 
-    A curve is cut into blocks of 2^14 ticks that are summed apart, each starting from the total
-    of the blocks below it. One pool or pair that holds much of the data thus spreads over tasks.
+    A curve is cut into blocks of ``2^block_bits`` ticks that are summed apart, each starting from
+    the total of the blocks below it. With one row per tick, that bounds the size of every window.
     """
     block_keys = [*keys, "block"]
-    blocked = ticks.selectExpr(f"coalesce(tick_index >> {TICK_BLOCK_BITS}, 0) AS block", "*")
+    blocked = ticks.selectExpr(f"coalesce(tick_index >> {block_bits}, 0) AS block", "*")
     below = window_by(keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*block_keys)
@@ -58,14 +57,14 @@ def cumulative_liquidity(ticks: DataFrame, pool_column: str) -> DataFrame:
     """The depth curve of one snapshot: ``active_liquidity`` at each row of ``ticks``.
 
     Rows that share an index stay apart, smaller net first. A row of unknown index has no place on
-    the curve and gets null.
+    the curve and gets null. A tick can have any number of rows here, so the blocks are small: a
+    pool that holds much of the data then spreads over many tasks.
     """
     placed = ticks.selectExpr(
         pool_column, "tick_index", "if(tick_index IS NULL, NULL, liquidity_net) AS net"
     )
-    return running_sums(
-        placed, [pool_column], {"active_liquidity": "net"}, ties=[F.asc_nulls_last("net")]
-    ).drop("net")
+    sums, ties = {"active_liquidity": "net"}, [F.asc_nulls_last("net")]
+    return running_sums(placed, [pool_column], sums, ties, block_bits=4).drop("net")
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

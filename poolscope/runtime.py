@@ -4,8 +4,10 @@ import json
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -39,6 +41,8 @@ SESSION_SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 12
 MAX_BROADCAST_ROWS = 500_000
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,18 +70,34 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` to a new shared folder, kept until the application ends, and read it back.
+    """Write ``df`` to a new shared folder and read it back.
 
     The result survives the loss of executors, has no lineage, and has a measured size for Spark
-    to choose join strategies by.
+    to choose join strategies by. It is kept until the application or ``working_tables`` ends.
     """
     spark = df.sparkSession
     path = work_folder(spark, purpose)
     df.write.partitionBy(*partition_by).parquet(path)
-    folders.discard_at_exit(spark, path)
+    if (made := _made_in_scope.get()) is None:
+        folders.discard_at_exit(spark, path)
+    else:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes within the block at its end, as a stream never ends."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            folders.discard(spark, path)
+
+
 def ship_with_udfs(module_name: str) -> None:
     """Send a module's code along with its UDFs, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

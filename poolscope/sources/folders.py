@@ -56,6 +56,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a working folder that this application created."""
+    system, path = _open(spark, own_folder)
+    system.delete(path, True)
+
+
 def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a working folder that this application created removed when it ends."""
     system, path = _open(spark, own_folder)

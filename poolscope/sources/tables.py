@@ -20,7 +20,8 @@ class Tables(Protocol):
 class TableFolder:
     """A folder that holds each table as ``{name}.parquet``, nested columns as JSON text.
 
-    With ``streaming`` the tables are read as streams of the files that appear in them.
+    A table may be partitioned by any of its columns. With ``streaming`` the tables are read as
+    streams of the files that appear in them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, streaming: bool = False):
@@ -29,9 +30,10 @@ class TableFolder:
         self.streaming = streaming
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = RAW_TABLES[name].text_schema if name in RAW_TABLES else FEED_TABLES[name]
+        table = RAW_TABLES.get(name)
+        schema = table.text_schema if table else StructType.fromDDL(FEED_TABLES[name])
         reader = file_stream(self.spark) if self.streaming else self.spark.read
-        return reader.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return reader.schema(schema).parquet(f"{self.folder}/{name}.parquet").select(schema.names)
 
 
 class RawHistory(Store):
@@ -55,7 +57,7 @@ class HistoryStream:
     def __getitem__(self, name: str) -> DataFrame:
         *fields, snapshot = RAW_TABLES[name].schema
         schema = StructType([*fields, StructField(VERSION, StringType()), snapshot])
-        reader = file_stream(self.spark).options(recursiveFileLookup="false", basePath=self.root)
+        reader = file_stream(self.spark).option("basePath", self.root)
         return reader.schema(schema).parquet(f"{self.root}/{name}/{VERSION}=*").drop(VERSION)
 
 
@@ -67,5 +69,5 @@ def open_tables(spark: SparkSession, location: str, streaming: bool = False) ->
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of all files below a folder; by default Spark would skip those a week late."""
-    return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    """A stream reader that takes late files; by default Spark skips those a week behind."""
+    return spark.readStream.option("maxFileAge", "36500d")

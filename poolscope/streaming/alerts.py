@@ -47,8 +47,11 @@ class TimelineAlerts(VersionedStreamJob):
         fresh = version.write(OBSERVATIONS, self.observations(batch, version))
         newest = self.store.current(NEWEST_OBSERVATIONS, fresh.schema)
         known = [newest]
-        late = fresh.join(newest.select(*self.KEY, F.col(TS).alias("newest")), self.KEY).where(
-            F.col(TS) < F.col("newest")
+        late = (
+            fresh.groupBy(*self.KEY)
+            .agg(F.min(TS).alias("earliest"))
+            .join(newest, self.KEY)
+            .where(F.col("earliest") < F.col(TS))
         )
         if not late.isEmpty():
             history = self.store.appended(OBSERVATIONS, fresh.schema)

@@ -1,6 +1,7 @@
 """Properties of the physical plans and of stored output that matter on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,7 +12,9 @@ from poolscope.models import unified
 from poolscope.models.catalog import MODELS, ModelTables
 from poolscope.operators.accounts import decode_accounts
 from poolscope.operators.joins import join_summary
+from poolscope.operators.running import cumulative_liquidity
 from poolscope.plans.maintenance import compact_history
+from poolscope.sources import folders
 from poolscope.sources.layouts import ORCA_POOL
 from poolscope.sources.store import Store
 from poolscope.sources.tables import RawHistory, TableFolder
@@ -128,6 +131,17 @@ def test_a_join_to_an_aggregate_can_be_split_too(spark, settings):
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_curve_of_a_hot_pool_is_summed_by_many_tasks(spark, settings):
+    settings(AS_IF_LARGE)
+    ticks = spark.range(40_000).selectExpr(
+        "'' AS pool", "id % 200 * 60 AS tick_index", "CAST(1 AS DECIMAL(38,0)) AS liquidity_net"
+    )
+    curve = cumulative_liquidity(ticks, "pool").selectExpr("*", "spark_partition_id() AS task")
+    rows = tuples(curve, "tick_index", "active_liquidity", "task")
+    assert [total for _, total, _ in rows] == list(range(1, 40_001))
+    assert max(Counter(task for _, _, task in rows).values()) < 10_000
+
+
 def test_only_counted_small_tables_are_broadcast(spark, settings, monkeypatch):
     settings(AS_IF_LARGE)
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 5)
@@ -146,6 +160,14 @@ def test_working_tables_go_to_the_shared_folder(spark, tmp_path, monkeypatch):
     assert tuples(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_removes_only_its_own_working_tables(spark):
+    kept = runtime.materialize(spark.range(3), "kept")
+    with runtime.working_tables(spark):
+        passing = runtime.materialize(spark.range(3), "passing").inputFiles()
+    assert passing and not any(folders.exists(spark, path) for path in passing)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -82,6 +82,12 @@ def test_the_newest_pool_state_wins(spark, deliver, target):
     assert tuples(states, "venue", "pool", "liquidity") == expected
 
 
+def test_a_feed_may_be_partitioned_by_snapshot(spark, deliver, tmp_path, target):
+    rows = RawRows(spark, orca_pools_raw=[orca_pool("p", T1), orca_pool("p", T2)])["orca_pools_raw"]
+    rows.write.parquet(f"{tmp_path}/feed/orca_pools_raw.parquet", mode="append", partitionBy=TS)
+    assert tuples(deliver(PoolStates(spark, target)).selectExpr("pool", TIME)) == [("p", T2)]
+
+
 def test_curves_wait_for_their_pool_and_are_replaced_whole(spark, deliver, target):
     job, columns = DepthCurves(spark, target), ("pool", "tick_index", "active_liquidity")
     early = orca_ticks("o", T2, (0, [orca_slot(5), orca_slot(), orca_slot(-5)]))
