@@ -11,7 +11,7 @@ from poolscope.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the tables named by ``inputs``.
+    """``build`` takes the tables named by ``inputs``; the files are sorted by ``stored_order``.
 
     Intermediate models pick their snapshot from the raw tables, where that prunes the scan. They
     still answer to the rules of the staging models named by ``staged_as``.
@@ -20,6 +20,7 @@ class Model:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     staged_as: tuple[str, ...] = ()
+    stored_order: tuple[str, ...] = ()
 
     @property
     def upstream(self) -> tuple[str, ...]:
@@ -61,7 +62,9 @@ MARTS = {
     "orca_pools_metadata": Model(lambda metadata: metadata, ("int_orca_pool_metadata",)),
     "orca_pools_tokens_amount": Model(orca.token_amounts, ("int_orca_pool_metadata",)),
     "orca_pools_liquidity_distribution": Model(
-        orca.liquidity_distribution, ("int_orca_active_liquidity",)
+        orca.liquidity_distribution,
+        ("int_orca_active_liquidity",),
+        stored_order=("tick_index", "pool"),
     ),
     "raydium_pools_metadata": Model(lambda metadata: metadata, ("int_raydium_pool_metadata",)),
     "raydium_pools_tokens_amount": Model(raydium.token_amounts, ("int_raydium_pool_metadata",)),

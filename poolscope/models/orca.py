@@ -123,8 +123,8 @@ def token_amounts(metadata: DataFrame) -> DataFrame:
 
 
 def liquidity_distribution(live_ticks: DataFrame) -> DataFrame:
-    """Active liquidity at each live tick of each pool, ordered by tick."""
-    return cumulative_liquidity(live_ticks, "pool").orderBy("tick_index", "pool")
+    """Active liquidity at each live tick of each pool."""
+    return cumulative_liquidity(live_ticks, "pool")
 
 
 def _spacing_history(pools_raw: DataFrame) -> DataFrame:

@@ -104,9 +104,13 @@ def build_models(raw: Tables, version: Version, names: Collection[str]) -> Table
         return any(outcomes[table].status != PASSED for table in upstream if table in outcomes)
 
     def publish(name: str) -> DataFrame:
+        rows = tables[name]
+        if name in RAW_TABLES:
+            return rows
         if name in STAGING:
-            return publish_view(tables[name], name)
-        return version.write(name, tables[name]) if name in MODELS else tables[name]
+            return publish_view(rows, name)
+        order = MODELS[name].stored_order
+        return version.write(name, rows.orderBy(*order) if order else rows)
 
     for layer in (CHECKED_RAW_TABLES, STAGING, INTERMEDIATE, MARTS):
         wanted = [name for name in layer if name in names]

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import reduce
+from itertools import batched
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +119,12 @@ def in_parallel[Item, Result](
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    # Each union analyses all that is below it again, so they are paired up rather than chained.
+    frames = list(frames)
+    while len(frames) > 1:
+        pairs = batched(frames, 2)
+        frames = [a.unionByName(*b, allowMissingColumns=True) if b else a for a, *b in pairs]
+    return frames[0]
 
 
 def for_each_venue(rows_of: Callable[[str], DataFrame]) -> DataFrame:

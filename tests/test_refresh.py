@@ -1,5 +1,6 @@
 """Checks, gating and all-or-nothing publishing of the models."""
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -109,6 +110,15 @@ def test_a_stopped_refresh_leaves_the_previous_tables(spark, tmp_path):
     assert [tuples(store.current(name), "poolId") for name in names] == [[("r",)], [("r",)]]
 
 
+def test_the_orca_distribution_is_stored_in_tick_order(spark, sample_dir, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    queries.orca_pools_liquidity_distribution(spark, sample_dir, str(tmp_path))
+    files = sorted(tmp_path.glob("orca_pools_liquidity_distribution/*/part-*"))
+    ticks = [tick for path in files for tick in pq.read_table(path)["tick_index"].to_pylist()]
+    known = [tick for tick in ticks if tick is not None]
+    assert len(files) > 1 and known == sorted(known)
+
+
 def test_unknown_models_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no such models"):
         refresh.refresh_marts(RawRows(spark), Store(spark, tmp_path), ["orca_pools"])
