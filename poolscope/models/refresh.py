@@ -95,8 +95,25 @@ def build_models(raw: Tables, version: Version, names: Collection[str]) -> Table
     """
     if unknown := set(names) - set(EVERYTHING):
         raise ValueError(f"no such models: {sorted(unknown)}")
-    spark = version.store.spark
-    tables = ModelTables(raw)
+    spark, tables = version.store.spark, ModelTables(raw)
+
+    def build_and_report() -> None:
+        outcomes = _build_layers(tables, version, names)
+        tables.update(version.write_all(_reports(version, outcomes)))
+
+    def report_oversize() -> None:
+        if typed := [name for name in INTERMEDIATE if name in names]:
+            oversize = union_all(_oversize_integers(raw, name) for name in typed)
+            tables[OVERSIZE_REPORT] = version.write(OVERSIZE_REPORT, oversize)
+
+    in_parallel(spark, lambda step: step(), [build_and_report, report_oversize])
+    return tables
+
+
+def _build_layers(
+    tables: ModelTables, version: Version, names: Collection[str]
+) -> dict[str, Outcome]:
+    """Publish and check ``names`` layer by layer, pointing ``tables`` at what was stored."""
     outcomes: dict[str, Outcome] = {}
 
     def is_blocked(name: str) -> bool:
@@ -115,18 +132,12 @@ def build_models(raw: Tables, version: Version, names: Collection[str]) -> Table
     for layer in (CHECKED_RAW_TABLES, STAGING, INTERMEDIATE, MARTS):
         wanted = [name for name in layer if name in names]
         ready = [name for name in wanted if not is_blocked(name)]
-        built = dict(zip(ready, in_parallel(spark, publish, ready)))
+        built = dict(zip(ready, in_parallel(version.store.spark, publish, ready)))
         tables.update(built)
         found = profile_tables(built, NOT_NULL, UNIQUE).collect() if built else []
         profiles = {profile["table_name"]: profile for profile in found}
         outcomes |= {name: _outcome(name, profiles.get(name)) for name in wanted}
-
-    reports = _reports(version, outcomes)
-    if typed := [name for name in INTERMEDIATE if name in names]:
-        oversize = in_parallel(spark, lambda name: _oversize_integers(raw, name), typed)
-        reports[OVERSIZE_REPORT] = union_all(oversize)
-    tables.update(version.write_all(reports))
-    return tables
+    return outcomes
 
 
 def _outcome(name: str, profile: Row | None) -> Outcome:

@@ -213,7 +213,8 @@ def resolve_tick_arrays(children: DataFrame, pools: DataFrame, compat: bool = Fa
 def attach_bitmap_extension(pools: DataFrame, children: DataFrame) -> DataFrame:
     """Adds each Raydium pool's ``extension``, or null; of several, the lowest address counts."""
     kind = layouts.RAYDIUM_BITMAP_EXTENSION
-    envelope = _envelope(kind).withField("error", F.lit(None).cast("string"))
+    declared = schemas.RAYDIUM_POOLS.schema["extension"].dataType
+    envelope = _envelope(kind).withField("error", F.lit(None)).cast(declared)
     extensions = (
         _decoded(children, kind)
         .groupBy(*POOL_IN_DUMP)

@@ -7,12 +7,14 @@ so after a stop the cycle is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope.functions.object_keys import run_stamp
 from poolscope.models.catalog import MARTS
 from poolscope.models.refresh import build_models
 from poolscope.plans.load import load_runs, load_uploads
 from poolscope.plans.snapshot import run_snapshot
 from poolscope.runtime import in_parallel, union_all
 from poolscope.sources.landing import Landing
+from poolscope.sources.schemas import POOL_TABLES
 from poolscope.sources.store import Store
 from poolscope.sources.tables import RawHistory, Tables
 from poolscope.venues import DEFAULT_PROGRAMS, ORCA, RAYDIUM, TS, VENUES, Programs
@@ -27,9 +29,13 @@ def accounts_to_marts(
     target: str,
     programs: Programs = DEFAULT_PROGRAMS,
 ) -> Tables:
-    """Snapshot both venues, load their files, and once both are in, rebuild the six marts."""
+    """Snapshot both venues' new dumps, load them, and once both are in, rebuild the six marts."""
     landing, history = Landing(spark, f"{target}/landing"), RawHistory(spark, f"{target}/history")
-    in_parallel(spark, lambda venue: run_snapshot(dumps, venue, token, landing, programs), VENUES)
+
+    def snapshot(venue: str) -> None:
+        run_snapshot(_new_dumps(dumps, landing, venue, token), venue, token, landing, programs)
+
+    in_parallel(spark, snapshot, VENUES)
     load_runs(landing, history)
     return _publish_marts(history, target)
 
@@ -67,6 +73,16 @@ def pool_overview(marts: Tables) -> DataFrame:
     return pools.distinct().join(curves, ["venue", "pool"], "left").fillna(0, ["live_ticks"])
 
 
+def _new_dumps(dumps: Tables, landing: Landing, venue: str, token: str) -> Tables:
+    """The dumps of which ``landing`` has no run yet; partitions of the others are not read."""
+    if not landing.log.versions():
+        return dumps
+    is_own = (F.col("raw_table") == POOL_TABLES[venue].name) & (F.col("token") == token)
+    done = landing.current_runs().where(is_own).agg(F.collect_set("stamp")).scalar()
+    is_new = ~F.array_contains(done, run_stamp(F.col(TS)))
+    return {name: dumps[name].where(is_new) for name in ("accounts", "token_accounts")}
+
+
 def _publish_marts(history: RawHistory, target: str) -> Tables:
     with Store(history.spark, f"{target}/marts").writing() as version:
         return build_models(history, version, MARTS)

@@ -7,7 +7,7 @@ return what they read back from there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.functions.json_text import with_text
+from poolscope.functions.json_text import with_text, with_types
 from poolscope.functions.numbers import whole_tokens
 from poolscope.operators import accounts, assembly
 from poolscope.plans import cycles, load, maintenance, snapshot
@@ -35,6 +35,12 @@ def _token_pools(spark: SparkSession, source: str, token: str | None, venue: str
     )
 
 
+def _children(
+    spark: SparkSession, source: str, pools: DataFrame, kinds: list[layouts.Layout]
+) -> DataFrame:
+    return assembly.pool_children(_accounts(spark, source), pools, kinds, session_programs(spark))
+
+
 def _snapshot_table(
     spark: SparkSession, source: str, target: str | None, token: str | None, table: schemas.RawTable
 ) -> DataFrame:
@@ -81,10 +87,8 @@ def pool_children(spark: SparkSession, source: str, token: str | None = None) ->
     """The positions, tick arrays and extensions that belong to each of the token's pools."""
 
     def of_venue(venue: str) -> DataFrame:
-        pools, kinds = _token_pools(spark, source, token, venue), assembly.child_kinds(venue)
-        return assembly.pool_children(
-            _accounts(spark, source), pools, kinds, session_programs(spark)
-        )
+        pools = _token_pools(spark, source, token, venue)
+        return _children(spark, source, pools, assembly.child_kinds(venue))
 
     return for_each_venue(of_venue).drop("data")
 
@@ -104,6 +108,22 @@ def attach_vaults(spark: SparkSession, source: str, token: str | None = None) ->
     return assembly.attach_vaults(pools, token_accounts).select("venue", "pool", TS, *holdings)
 
 
+def resolve_tick_arrays(spark: SparkSession, source: str, token: str | None = None) -> DataFrame:
+    """The tick arrays in use by the token's Raydium pools: flagged, or beyond the main bitmap."""
+    pools, kind = _token_pools(spark, source, token, RAYDIUM), layouts.RAYDIUM_TICK_ARRAY
+    in_use = assembly.resolve_tick_arrays(_children(spark, source, pools, [kind]), pools)
+    return accounts.decode_fields(in_use, kind, ["pool", TS, "address"], ["startTickIndex"])
+
+
+def attach_bitmap_extension(
+    spark: SparkSession, source: str, token: str | None = None
+) -> DataFrame:
+    """Each of the token's Raydium pools with its decoded bitmap extension, or null."""
+    pools = _token_pools(spark, source, token, RAYDIUM)
+    extensions = _children(spark, source, pools, [layouts.RAYDIUM_BITMAP_EXTENSION])
+    return assembly.attach_bitmap_extension(pools.select("pool", TS), extensions)
+
+
 def orphan_accounts(spark: SparkSession, source: str) -> DataFrame:
     """The positions, tick arrays and extensions whose pool is missing from their dump."""
     dumps, programs = _accounts(spark, source), session_programs(spark)
@@ -237,6 +257,14 @@ def load_snapshot_files(spark: SparkSession, source: str, target: str | None = N
     return load.ledger(history).drop("reason")
 
 
+def read_raw_snapshots(
+    spark: SparkSession, source: str, table: str = "raydium_pools_raw"
+) -> DataFrame:
+    """All rows of one raw table with its declared types, however they are stored."""
+    schema = schemas.RAW_TABLES[table].schema
+    return with_types(open_tables(spark, source)[table], schema)
+
+
 def snapshot_manifest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The files of each upload by entity, and whether the upload is complete."""
     manifest = load.snapshot_manifest(open_uploads(spark, source))

@@ -106,6 +106,25 @@ def test_files_become_marts(spark, tables_dir):
     assert tuples(queries.files_to_marts(spark, tables_dir)) == sorted(expected)
 
 
+@pytest.mark.parametrize("name", RAW_TABLES)
+def test_declared_types_hold_all_of_the_json(spark, sample_dir, name):
+    def without_nulls(value):
+        if isinstance(value, dict):
+            return {key: without_nulls(item) for key, item in value.items() if item is not None}
+        return list(map(without_nulls, value)) if isinstance(value, list) else value
+
+    nested = RAW_TABLES[name].json_columns
+    expected = [
+        row | {column: without_nulls(json.loads(row[column] or "null")) for column in nested}
+        for row in table_rows(sample_dir, name)
+    ]
+    typed = [
+        row | {column: without_nulls(row[column]) for column in nested}
+        for row in dicts(queries.read_raw_snapshots(spark, sample_dir, name))
+    ]
+    assert_same_rows(typed, expected)
+
+
 def test_an_export_reads_back_unchanged(spark, tables_dir, tmp_path):
     listed = queries.write_snapshot_json(spark, tables_dir, str(tmp_path))
     counts = Counter()

@@ -81,6 +81,23 @@ def test_vault_balances_are_those_of_the_pool_records(spark, rough_dir):
     assert tuples(on_raydium, "pool", TS, "base_units_a", "whole_tokens_b") == sorted(expected)
 
 
+def test_arrays_in_use_and_extensions_are_those_of_the_records(spark, rough_dir):
+    tables = brute_force.token_records(rough_dir)
+    arrays = [
+        (row["pool"], row[TS], address, member["parsed"]["data"]["startTickIndex"])
+        for row in tables["raydium_ticks_raw"]
+        for address, member in row["tickArrays"].items()
+    ]
+    extensions = {
+        (row["pool"]["address"], row[TS]): row["extension"] for row in tables["raydium_pools_raw"]
+    }
+    resolved = tuples(queries.resolve_tick_arrays(spark, rough_dir))
+    assert [row for row in resolved if row[:2] in extensions] == sorted(arrays)
+    attached = dicts(queries.attach_bitmap_extension(spark, rough_dir))
+    found = {(row["pool"], row[TS]): row["extension"] for row in attached}
+    assert len(found) == len(attached) and {key: found[key] for key in extensions} == extensions
+
+
 def test_the_whole_cycle_loses_nothing_on_the_way(spark, tables_dir, tmp_path):
     expected = brute_force.token_records(tables_dir)
     curves = queries.accounts_to_marts(spark, tables_dir, str(tmp_path))
@@ -97,6 +114,7 @@ def test_a_repeated_cycle_adds_only_new_dumps(spark, tmp_path):
     both = write_dumps(tmp_path / "second", [orca_pool(T1), orca_pool(T2)])
     queries.accounts_to_marts(spark, both, target)
     assert tuples(RawHistory(spark, f"{target}/history")["orca_pools_raw"], TS) == [(T1,), (T2,)]
+    assert len(list(Path(target).glob("landing/orca/pool/token=*/stamp=*/attempt=*"))) == 2
 
 
 def test_orca_job_reports_what_its_files_hold(spark, rough_dir):
