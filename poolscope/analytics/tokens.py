@@ -13,6 +13,7 @@ from poolscope.sources.layouts import POOL_LAYOUTS
 from poolscope.venues import DEFAULT_PROGRAMS, ORCA, RAYDIUM, VENUES, Programs
 
 _SQRT_PRICE_FIELDS = {ORCA: "sqrtPrice", RAYDIUM: "sqrtPriceX64"}
+_PRICE_DDL = "mint string, hops int, via_pool string, price double"
 
 
 def current_pools(accounts: DataFrame, programs: Programs = DEFAULT_PROGRAMS) -> DataFrame:
@@ -34,10 +35,10 @@ def current_pools(accounts: DataFrame, programs: Programs = DEFAULT_PROGRAMS) ->
 
 def token_graph_components(pools: DataFrame) -> DataFrame:
     """Groups of mints that a chain of funded pools connects, each named by its smallest mint."""
-    # An empty pool links each of its mints only to itself.
+    # Every mint must appear, so an empty pool links each of its two to itself.
     ends = pools.selectExpr(
-        "liquidity", "stack(2, mint_a, mint_b, mint_b, mint_b) AS (mint, other)"
-    ).selectExpr("mint AS a", "if(liquidity = '0', mint, other) AS b")
+        "stack(2, mint_a, if(liquidity = '0', mint_a, mint_b), mint_b, mint_b) AS (a, b)"
+    )
     labels = component_labels(materialize(ends.distinct(), "links"))
     labelled = labels.withColumnRenamed("node", "mint")
     components = labelled.groupBy("label").agg(
@@ -62,27 +63,25 @@ def token_prices_by_route(pools: DataFrame, token: str) -> DataFrame:
         ),
         "links",
     )
-    by_depth = Window.partitionBy("mint").orderBy(F.desc("depth"), "pool")
-    start = [{"mint": token, "hops": 0, "price": 1.0}]
-    levels = [
-        constant_rows(
-            pools.sparkSession, start, "mint string, hops int, via_pool string, price double"
-        )
-    ]
+    best_first = Window.partitionBy("mint").orderBy("hops", F.desc("depth"), "via_pool")
+    start = {"mint": token, "hops": 0, "price": 1.0}
+    levels = [constant_rows(pools.sparkSession, [start], _PRICE_DDL)]
     while True:
-        level = materialize(
-            links.join(levels[-1].selectExpr("mint AS known", "hops", "price"), "known")
-            .join(union_all(levels[-2:]).select("mint"), "mint", "left_anti")
-            .withColumn("place", F.row_number().over(by_depth))
-            .where("place = 1")
-            .selectExpr(
-                "mint",
-                "hops + 1 AS hops",
-                "pool AS via_pool",
-                "if(is_a, price * b_per_a, price / b_per_a) AS price",
-            ),
-            "level",
+        frontier = levels[-1].selectExpr("mint AS known", "hops", "price")
+        reached = links.join(frontier, "known").selectExpr(
+            "mint",
+            "hops + 1 AS hops",
+            "pool AS via_pool",
+            "if(is_a, price * b_per_a, price / b_per_a) AS price",
+            "depth",
+        )
+        # A mint that is already priced comes first by its fewer hops, and has no depth.
+        newly_priced = (
+            union_all([reached, *levels[-2:]])
+            .withColumn("place", F.row_number().over(best_first))
+            .where("place = 1 AND depth IS NOT NULL")
         )
+        level = materialize(newly_priced.drop("place", "depth"), "level")
         if level.isEmpty():
             return union_all(levels)
         levels.append(level)

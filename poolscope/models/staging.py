@@ -23,10 +23,9 @@ class Staged:
 def flatten(df: DataFrame, table: RawTable, columns: Mapping[str, Staged]) -> DataFrame:
     """One flat, typed row per raw row: ``columns``, then the snapshot's time."""
     paths = {name: column.path for name, column in columns.items()}
-    return pluck(df, table.schema, paths | {TS: TS}).select(
-        *(
-            parse_integer(name, column.integer_type).alias(name) if column.integer_type else name
-            for name, column in columns.items()
-        ),
-        snapshot_time(),
-    )
+    numbers = {
+        name: parse_integer(name, column.integer_type)
+        for name, column in columns.items()
+        if column.integer_type
+    }
+    return pluck(df, table.schema, paths | {TS: TS}).withColumns(numbers | {TS: snapshot_time()})

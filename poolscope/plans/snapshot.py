@@ -83,7 +83,7 @@ class TokenSnapshot:
         parents = self.pools_with_vaults if self.venue == ORCA else self.pools
         kinds = [_CHILD_KINDS[table] for table in self.tables if table in _CHILD_KINDS]
         found = assembly.pool_children(self.dumps["accounts"], parents, kinds, self.programs)
-        return materialize(found, "children") if len(kinds) > 1 else found
+        return materialize(found, "children", partition_by=["kind"]) if len(kinds) > 1 else found
 
     def pools_left_out(self) -> DataFrame:
         return self.pools.join(self.pools_with_vaults, POOL_IN_DUMP, "left_anti").select(

@@ -125,6 +125,14 @@ def test_long_chains_and_hubs_are_followed_to_the_end(spark, settings):
     assert_same_rows(dicts(result), brute_force.components(pools))
 
 
+def test_prices_follow_a_long_ring_from_both_sides(spark):
+    roots = [str(2**64 * (10 + place % 3) // 11) for place in range(24)]
+    pools = [(f"p{n}", f"m{n}", f"m{(n + 1) % 24}", str(9 + n % 2), roots[n]) for n in range(24)]
+    prices = dicts(tokens.token_prices_by_route(spark.createDataFrame(pools, POOLS_DDL), "m0"))
+    assert max(row["hops"] for row in prices) == 12
+    assert_same_rows(prices, brute_force.routed_prices(pools, "m0"))
+
+
 def test_ranks_are_global_across_many_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 0, id * 37 % 101) AS value")
