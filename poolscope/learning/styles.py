@@ -39,8 +39,9 @@ def style_features(raw: Tables) -> DataFrame:
 def cluster_position_styles(raw: Tables, store: Store, styles: int = 5) -> DataFrame:
     """Each position's features and its k-means ``cluster``; saves the scaling and the centres."""
     positions = materialize(style_features(raw), "styles")
-    if positions.isEmpty():
-        return positions.withColumn("cluster", F.lit(None).cast("int"))
+    # Spark's k-means fails on fewer than two distinct points, and there is nothing to learn then.
+    if not any(positions.agg(*(F.min(name) < F.max(name) for name in FEATURES)).first()):
+        return positions.withColumn("cluster", F.lit(0))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),

@@ -134,3 +134,22 @@ def test_planted_anomalies_rank_first(spark, tmp_path):
 )
 def test_an_empty_history_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (closing.train_close_model, 2),
+        (styles.cluster_position_styles, 2),
+        (volume.train_volume_forecast, 0),
+        (anomalies.pool_anomaly_scores, 1),
+    ],
+)
+def test_a_history_without_any_variation_is_no_error(spark, tmp_path, job, rows):
+    raw = RawRows(
+        spark,
+        orca_pools_raw=[orca_pool("p", T1), orca_pool("p", T2)],
+        orca_positions_raw=[orca_position(name, "p", time) for name in "xy" for time in (T1, T2)],
+        raydium_pools_raw=[raydium_pool("r", T1)],
+    )
+    assert len(dicts(job(raw, Store(spark, tmp_path)))) == rows
