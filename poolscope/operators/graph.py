@@ -14,7 +14,7 @@ ship_with_udfs(__name__)
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for the nodes of ``edges``, whose ends are the texts ``a`` and ``b``.
+    """``node`` and ``label`` for the nodes of ``edges``, whose ends are ``a`` and ``b``.
 
     Two nodes get the same label, one of their component's nodes, exactly if they are connected.
 
@@ -23,12 +23,15 @@ def component_labels(edges: DataFrame) -> DataFrame:
     seen to be connected to. The graph shrinks by a constant factor each time, so even a long chain
     takes a logarithmic number of passes, and a hub costs one row per batch of edges.
     """
+    node_type = edges.schema["a"].dataType.simpleString()
     merges = []
     for seed in count():
         hashed = edges.selectExpr(
             "a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b"
         )
-        proposals = hashed.mapInPandas(_lowest_connected, "node string, label string, hash bigint")
+        proposals = hashed.mapInPandas(
+            _lowest_connected, f"node {node_type}, label {node_type}, hash bigint"
+        )
         merge = materialize(
             proposals.groupBy("node").agg(F.min_by("label", "hash").alias("label")), "merge"
         )
