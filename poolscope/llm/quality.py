@@ -44,6 +44,8 @@ _BYTE_KINDS = np.uint8(
     ]
 )
 _SHOUTED, _STUTTERED, _REPEATED, _LENGTH = range(4)
+# By chance the G statistic is about 1 per further grade; a feature needs many times that to count.
+_EVIDENCE_PER_GRADE = 10
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ def fit(
     ratings: DataFrame,
     max_examples: int = 20_000,
     max_bytes: int = 48 << 20,
-    penalty: float = 0.001,
+    penalty: float = 3e-5,
     max_steps: int = 200,
 ) -> OrdinalModel:
     """Fits a model to the documents that ``ratings`` gives a numeric ``grade``; higher is better.
@@ -101,6 +103,8 @@ def fit(
     The fit uses a sample, drawn by a hash of ``doc_id``, of at most ``max_examples`` whole texts
     and ``max_bytes`` in all. Spark computes their features, and the driver minimises the negative
     log-likelihood plus ``penalty / 2`` times the squared weights, in ``max_steps`` steps at most.
+    A feature is penalised the more, the less its presence alone says about the grade. Otherwise
+    the many rare words of a text would explain its grade away from the few that matter.
 
     Ratings without a grade, an id or a document are ignored, and of several for one document the
     lowest counts. Rows that share an id are one example. With one grade only, every text gets it.
@@ -138,8 +142,10 @@ def fit(
         *(numbers(pc.list_flatten(examples[name])) for name in ("indexes", "values")),
     )
     ranks = np.searchsorted(levels, numbers(examples["grade"]))
+    relevance = _relevance(matrix, ranks)
+    matrix = matrix._replace(values=matrix.values * relevance[matrix.indexes])
     weights, thresholds = _maximise_likelihood(matrix, ranks, penalty, max_steps)
-    return OrdinalModel(weights, levels, thresholds)
+    return OrdinalModel(weights * relevance, levels, thresholds)
 
 
 class Features(NamedTuple):
@@ -199,6 +205,16 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _relevance(matrix: Features, ranks: np.ndarray) -> np.ndarray:
+    """From 0 to 1 for each feature, by the G-test of its presence against the grades."""
+    shares, rank_at = np.bincount(ranks) / len(ranks), np.repeat(np.int32(ranks), matrix.counts)
+    in_all, evidence = np.bincount(matrix.indexes, minlength=1 << FEATURE_BITS), 0
+    for rank, share in enumerate(shares):
+        seen = np.bincount(matrix.indexes[rank_at == rank], minlength=len(in_all))
+        evidence += 2 * seen * np.log(np.maximum(seen, 1) / (np.maximum(in_all, 1) * share))
+    return np.float32((evidence / (evidence + _EVIDENCE_PER_GRADE * (len(shares) - 1))) ** 2)
+
+
 def _maximise_likelihood(
     matrix: Features, ranks: np.ndarray, penalty: float, max_steps: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from poolscope.sources import folders
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 0
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 MIX_BUDGET = 1.5
 
 
@@ -26,13 +26,13 @@ def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> Dat
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.OrdinalModel:
-    """The classifier for three grades: junk, well-formed but toxic, and clean.
+    """The classifier for three grades: toxic, harmless junk, and clean.
 
     A label whose null flags leave the grade open is not used.
     """
     grade = (
-        F.when(F.expr("quality = 0"), JUNK)
-        .when(F.expr("quality = 1 AND toxic = 1"), TOXIC)
+        F.when(F.expr("toxic = 1"), TOXIC)
+        .when(F.expr("quality = 0 AND toxic = 0"), JUNK)
         .when(F.expr("quality = 1 AND toxic = 0"), CLEAN)
     )
     return quality.fit(docs, labels.select("doc_id", grade.alias("grade")))
