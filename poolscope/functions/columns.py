@@ -15,6 +15,11 @@ def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(F.array(value), condition), 0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def window_by(keys: Sequence[str]) -> WindowSpec:
     """A window partitioned by ``keys``.
 
