@@ -78,7 +78,8 @@ def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label, an unsigned 32-bit value, with the ascending indexes that have it."""
     order = order_by(labels)
     starts, counts = runs(labels[order])
-    for label, start, count in zip(labels[order[starts]].tolist(), starts.tolist(), counts.tolist()):
+    distinct = labels[order[starts]].tolist()
+    for label, start, count in zip(distinct, starts.tolist(), counts.tolist()):
         yield label, order[start : start + count]
 
 

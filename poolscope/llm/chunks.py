@@ -9,6 +9,7 @@ import json
 import os
 from collections.abc import Callable
 from itertools import batched
+from string import punctuation, whitespace
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ _OFFERS = np.uint8(
 )
 _ASKS = np.uint8(
     [
-        _VISIBLE * bytes([byte]).isspace() | _ALPHANUMERIC * (32 < byte < 127 and not chr(byte).isalnum())
+        _VISIBLE * (chr(byte) in whitespace) | _ALPHANUMERIC * (chr(byte) in punctuation)
         for byte in range(256)
     ]
 )

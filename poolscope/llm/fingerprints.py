@@ -6,12 +6,12 @@ of fewer than ``k`` hashes is its whole set, and estimates between such sketches
 otherwise their standard error is about ``1 / sqrt(k)`` or less.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolscope.functions.columns import as_column
+from poolscope.functions.columns import as_column, let
 from poolscope.llm.frames import quoted
 from poolscope.llm.text import WORD_PATTERN
 
@@ -32,18 +32,18 @@ def sketch(
     """
 
     def of_words(words: Column) -> Column:
-        last = F.greatest(F.size(words) - shingle_words, F.lit(0))
+        last = F.greatest(F.size(words) - shingle_words + 1, F.lit(1))
 
         def with_part(so_far: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + (shingles_per_part - 1), last))
-            hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, shingle_words)))
+            hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, shingle_words)))
             return merge(so_far, hashes, k)
 
         nothing = F.array().cast("array<bigint>")
-        parts = F.sequence(F.lit(0), last, F.lit(shingles_per_part))
+        parts = F.sequence(F.lit(1), last, F.lit(shingles_per_part))
         return F.when(F.size(words) > 0, F.aggregate(parts, nothing, with_part)).otherwise(nothing)
 
-    return _let(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0), of_words)
+    return let(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0), of_words)
 
 
 def merge(left: Column | str, right: Column | str, k: int = SKETCH_SIZE) -> Column:
@@ -106,12 +106,7 @@ def merge_groups(sketched: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE)
 def _seen_by_both(hashes: Column | str, left: Column | str, right: Column | str, k: int) -> Column:
     """How many of ``hashes`` lie in the range over which both sketches are complete."""
     ends = (F.try_element_at(side, F.lit(k)) for side in (left, right))
-    return _let(
+    return let(
         F.least(*ends, F.lit(2**63 - 1)),
         lambda end: F.size(F.filter(as_column(hashes), lambda value: value <= end)),
     )
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even where ``body`` uses it in a loop."""
-    return F.transform(F.array(value), body)[0]

@@ -73,7 +73,8 @@ def similar_groups(
     copies = first_copies(docs)
     blocks = Blocks(docs, block_bytes, skip=copies)
     indexed = settle(
-        blocks.census(scheme.signatures, _allocate, _INDEXED, keys_per_byte=0.25, n_kinds=2), "index"
+        blocks.census(scheme.signatures, _allocate, _INDEXED, keys_per_byte=0.25, n_kinds=2),
+        "index",
     )
     links = _verified_links(indexed.where("cost > 0"), scheme, tile_documents)
     components = smallest_reachable(links).withColumnRenamed("node", "doc_id")
@@ -117,7 +118,7 @@ class _Scheme:
         return overlap * (whole - least) // least
 
     def signatures(self, docs: pa.Table) -> Keys:
-        """The index entries of a block. Band ``b`` joins the pairs whose smaller size has b bits."""
+        """A block's index entries. Band ``b`` joins the pairs whose smaller size has b bits."""
         words = Texts.of(docs["text"]).lower().words()
         shingles = words.shingle_hashes(self.shingle_words)
         rows = owners_of(words.shingle_counts(self.shingle_words))

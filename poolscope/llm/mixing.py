@@ -29,7 +29,7 @@ type Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequenc
 
 
 class Mix(NamedTuple):
-    """``documents``: ``doc_id``, ``size`` in words, and its ``source``, ``source_size``, ``target``.
+    """``documents``: ``doc_id``, ``size`` in words, ``source``, ``source_size`` and ``target``.
 
     ``pieces``: what to read, in the order of ``shard``, ``position`` (of a block in its shard) and
     ``offset`` (of the piece in its block): ``n_words`` words of ``doc_id`` from ``first_word`` on.
@@ -83,7 +83,8 @@ def mix_sources(
     drawn = docs.sparkSession.range(0, n_shards, numPartitions=tasks).mapInArrow(
         draw, "shard long, position long, source_no long, block long"
     )
-    pieces = _pieces(documents, block_words, whole_documents, seed).join(drawn, ["source_no", "block"])
+    pieces = _pieces(documents, block_words, whole_documents, seed)
+    pieces = pieces.join(drawn, ["source_no", "block"])
     return Mix(
         documents.select("doc_id", "size", "source", "source_size", "target"),
         pieces.select("shard", "position", "offset", "doc_id", "first_word", "n_words"),
@@ -111,7 +112,7 @@ def capped_targets(
     words, weight = Fraction(budget) * sum(sizes), sum(weights)
     targets = [Fraction(0)] * len(sizes)
     # Sources reach their caps in this order, so each can be settled before the rest.
-    for no in sorted((no for no, w in enumerate(weights) if w), key=lambda no: caps[no] / weights[no]):
+    for _, no in sorted((caps[no] / share, no) for no, share in enumerate(weights) if share):
         targets[no] = min(caps[no], words * weights[no] / weight)
         words, weight = words - targets[no], weight - weights[no]
     return targets

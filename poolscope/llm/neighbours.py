@@ -194,14 +194,16 @@ class _Search:
         parts = F.ceil(F.count("*") / (2 * settings.leaf_size)).alias("parts")
         large = circles.groupBy("circle").agg(parts).where("parts > 1")
         part = F.pmod(F.xxhash64("vec_id", "circle"), F.col("parts"))
+        with_floors = self.vectors.join(self.graph.select("vec_id", "floor"), "vec_id", "left")
         seats = (
             circles.join(large, "circle", "left")
             .select("vec_id", F.xxhash64("circle", part).alias("circle"))
-            .join(self.vectors.join(self.graph.select("vec_id", "floor"), "vec_id", "left"), "vec_id")
+            .join(with_floors, "vec_id")
             .fillna({"floor": -2.0})
         )
         batch = F.pmod("circle", F.lit(self.count * per_vector // _ROWS_PER_BATCH + 1))
-        met = seats.groupBy(batch).applyInArrow(lambda rows: _local_join(rows, settings), _PROPOSALS)
+        batches = seats.groupBy(batch)
+        met = batches.applyInArrow(lambda rows: _local_join(rows, settings), _PROPOSALS)
         met = settle(met, "proposals")
         self.bridges = self.bridges.union(met.where("cosine IS NULL").drop("cosine")).distinct()
 
@@ -246,7 +248,8 @@ def _count_links(members: DataFrame, vectors: DataFrame, settings: Descent) -> D
             for rows, own in _matrices(batch["embedding"]):
                 ((_, centres),) = _matrices(batch["centre"].take(rows))
                 in_core = _cosines(own[:, None], centres[:, None]).ravel() >= core_cosine
-                yield batch.take(rows).drop_columns("centre").append_column("in_core", pa.array(in_core))
+                placed = batch.take(rows).drop_columns("centre")
+                yield placed.append_column("in_core", pa.array(in_core))
 
     def count(tile: pa.Table) -> pa.Table:
         ((_, matrix),) = _matrices(tile["embedding"])
@@ -255,9 +258,10 @@ def _count_links(members: DataFrame, vectors: DataFrame, settings: Descent) -> D
         np.fill_diagonal(linked, False)
         return pa.table({"vec_id": tile["vec_id"], "n_links": linked.sum(axis=1)})
 
-    located = members.join(vectors, "vec_id").select("vec_id", "component_id", "embedding", "centre_id")
+    located = members.join(vectors, "vec_id")
     placed = located.join(vectors.toDF("centre_id", "centre"), "centre_id").drop("centre_id")
-    placed = settle(placed.mapInArrow(place, placed.drop("centre").schema.add("in_core", "boolean")), "crowds")
+    schema = placed.drop("centre").withColumn("in_core", F.lit(True)).schema
+    placed = settle(placed.mapInArrow(place, schema), "crowds")
     sizes = placed.groupBy("component_id").agg(
         F.count_if("in_core").alias("n_core"),
         F.ceil(F.count_if("in_core") / settings.leaf_size).alias("inner"),
@@ -269,7 +273,7 @@ def _count_links(members: DataFrame, vectors: DataFrame, settings: Descent) -> D
         "vec_id",
         "component_id",
         "embedding",
-        "if(in_core, outer + pmod(xxhash64(vec_id), inner), pmod(xxhash64(vec_id), outer)) AS slice",
+        "if(in_core, outer, 0) + pmod(xxhash64(vec_id), if(in_core, inner, outer)) AS slice",
         "explode(sequence(0, outer - 1 + if(in_core, 0, inner))) AS met",
     )
     tiles = seats.groupBy("component_id", F.least("slice", "met"), F.greatest("slice", "met"))
@@ -293,7 +297,8 @@ def _matrices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray,
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine of each row of ``left`` with each of ``right``, for two matrices or stacks."""
-    lengths = np.linalg.norm(left, axis=-1)[..., None] * np.linalg.norm(right, axis=-1)[..., None, :]
+    of_left, of_right = (np.linalg.norm(side, axis=-1) for side in (left, right))
+    lengths = of_left[..., None] * of_right[..., None, :]
     return left @ right.swapaxes(-1, -2) / lengths
 
 
@@ -306,7 +311,8 @@ def _leaves(
 ) -> Iterator[pa.RecordBatch]:
     """Each vector's leaf in each tree. The planes pass through the sample's mean direction, which
     keeps the leaves even when all embeddings lean one way."""
-    means = {m.shape[1]: _directions(m).mean(axis=0) for _, m in _matrices(sample.value["embedding"])}
+    sampled = _matrices(sample.value["embedding"])
+    means = {matrix.shape[1]: _directions(matrix).mean(axis=0) for _, matrix in sampled}
     for batch in batches:
         for rows, matrix in _matrices(batch["embedding"]):
             length = matrix.shape[1]
@@ -357,7 +363,8 @@ def _true_links(
 ) -> Iterator[pa.RecordBatch]:
     """For each sampled vector, how many of this task's vectors it links with, by brute force."""
     query_ids = numbers(sample.value["vec_id"])
-    queries = {matrix.shape[1]: (rows, matrix) for rows, matrix in _matrices(sample.value["embedding"])}
+    sampled = _matrices(sample.value["embedding"])
+    queries = {matrix.shape[1]: (rows, matrix) for rows, matrix in sampled}
     counts = np.zeros(len(query_ids), np.int64)
     step = _CELLS_AT_ONCE // max(len(query_ids), 1) + 1
     for batch in batches:

@@ -50,6 +50,7 @@ ADDED = (
 _PARTNERS = (1, 16, None)
 _STARTS_PER_EXCERPT = 1024
 _EXCERPT = ["doc_id", "first_word"]
+_SOURCE = ["source_id", "source_word"]
 _EXCERPTS = (
     "doc_id long, n_words long, first_word long, text string, postings array<long>,"
     " probes array<struct<key: long, lo: long, hi: long>>"
@@ -247,7 +248,8 @@ def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarra
 def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
     """Rows of ``_MATCHES``, from ever more partners for the passages that no match touches yet."""
     postings = excerpts.selectExpr(
-        "explode(postings) AS key", "struct(doc_id AS source_id, first_word AS source_word) AS source"
+        "explode(postings) AS key",
+        "struct(doc_id AS source_id, first_word AS source_word) AS source",
     )
     probes = excerpts.select(*_EXCERPT, F.inline("probes"))
     texts = excerpts.select(*_EXCERPT, "text")
@@ -272,7 +274,7 @@ def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
         with_texts = (
             pairs.drop("probes")
             .join(texts, _EXCERPT)
-            .join(texts.toDF("source_id", "source_word", "source_text"), ["source_id", "source_word"])
+            .join(texts.toDF(*_SOURCE, "source_text"), _SOURCE)
         )
         found.append(settle(with_texts.mapInArrow(verify, _MATCHES), "matches"))
         if not n_partners:
@@ -337,7 +339,7 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
     overlap, at = np.minimum.reduceat(overlap_at[matched], first), matched[first]
     row = excerpt_at[at]
     doc_id, first_word, source_id, source_word = (
-        numbers(pairs[name])[row] for name in (*_EXCERPT, "source_id", "source_word")
+        numbers(pairs[name])[row] for name in (*_EXCERPT, *_SOURCE)
     )
     start = first_word + at - offsets[row]
     return pa.record_batch(
@@ -389,7 +391,7 @@ def _cut(docs: pa.Table, stretches: pa.Table) -> dict:
     sources = np.full(len(docs), np.iinfo(np.int64).max)
     np.minimum.at(sources, row, numbers(stretches["source_id"]))
     starts, ends = merge_spans(
-        offsets[row] + numbers(stretches["start"]), offsets[row] + numbers(stretches["end"]), offsets
+        *(offsets[row] + numbers(stretches[edge]) for edge in ("start", "end")), offsets
     )
     row = np.searchsorted(offsets, starts, "right") - 1
     n_spans = np.bincount(row, minlength=len(docs))

@@ -253,7 +253,7 @@ def _maximise_likelihood(
 
 
 def _minimise(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search; ``objective`` gives value and gradient."""
+    """Limited-memory BFGS with backtracking; ``objective`` gives the value and the gradient."""
 
     def dot(left: np.ndarray, right: np.ndarray) -> float:
         return np.einsum("i,i", left, right)

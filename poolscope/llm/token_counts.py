@@ -100,7 +100,7 @@ def _segments(encoder: ChunkEncoder, column: pa.Array) -> tuple[np.ndarray, np.n
 
 
 def _trees(n_leaves: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    """A segment tree over each consecutive group of values; those of one size are summed at once."""
+    """A segment tree over each consecutive group of values; trees of one size are summed as one."""
     widths = 1 << np.frexp(np.maximum(n_leaves - 1, 0))[1]
     offsets = offsets_of(2 * widths)
     nodes = np.zeros(offsets[-1], np.int32)

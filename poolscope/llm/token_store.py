@@ -82,12 +82,16 @@ def write_tokens(
     def compressor():
         serialize = serializer()
         compress = zstandard.ZstdCompressor(
-            level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
+            level,
+            zstandard.ZstdCompressionDict(dictionary),
+            write_checksum=True,
+            write_dict_id=False,
         ).compress
 
         def compute(texts: pa.Array) -> dict:
             columns = serialize(texts)
-            return columns | {"frame": pa.array(map(compress, numbers(columns["packed"])), pa.binary())}
+            frames = map(compress, numbers(columns["packed"]))
+            return columns | {"frame": pa.array(frames, pa.binary())}
 
         return compute
 
@@ -160,7 +164,7 @@ def _paginate(batches: Iterator[pa.RecordBatch], digest: str) -> Iterator[pa.Rec
     """Rows of ``_PAGES`` from the frames of whole shards, which arrive in order."""
     written: dict[int, int] = {}
     for batch in batches:
-        shards, doc_ids, n_tokens = (numbers(batch[name]) for name in ("shard", "doc_id", "n_tokens"))
+        shards, doc_ids, n_tokens = (numbers(batch[n]) for n in ("shard", "doc_id", "n_tokens"))
         frames = Texts.of(batch["frame"])
         first, size = runs(shards, frames.offsets[:-1] // PAGE_BYTES)
         starts = []
@@ -176,7 +180,7 @@ def _paginate(batches: Iterator[pa.RecordBatch], digest: str) -> Iterator[pa.Rec
                 "dictionary_sha256": [digest] * len(first),
                 "doc_ids": lists(size, doc_ids),
                 "n_tokens": lists(size, n_tokens),
-                "offsets": lists(size, frames.offsets[:-1] - np.repeat(frames.offsets[first], size)),
+                "offsets": lists(size, frames.offsets[:-1] - frames.offsets[first].repeat(size)),
                 "frames": Texts(frames.data, frames.offsets[[*first, -1]]).to_arrow(),
             }
         )

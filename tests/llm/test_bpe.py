@@ -24,7 +24,9 @@ TRICKY = st.lists(
 
 
 def library(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -90,5 +92,6 @@ def test_the_sample_documents(spark, sample_dir):
     found, (_, expected) = by_id(queries.bpe_round_trip(spark, sample_dir)), both(queries.RANKS)
     for row in table_rows(sample_dir, "documents"):
         ids = expected(row["text"])
-        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), row["text"])]
+        spelled = " ".join(map(str, ids))
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spelled, row["text"])]
         assert list(found[row["doc_id"]].values()) == [row["doc_id"], len(ids), *digests]

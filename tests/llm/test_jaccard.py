@@ -43,7 +43,8 @@ def corpus() -> dict[int, str | None]:
 )
 def test_groups_equal_brute_force(spark, width, percent, options):
     texts = corpus()
-    groups = similar_groups(frame(spark, texts.values(), list(texts)), width, percent / 100, **options)
+    docs = frame(spark, texts.values(), list(texts))
+    groups = similar_groups(docs, width, percent / 100, **options)
     assert tuples(groups) == brute_force(texts, width, percent)
 
 

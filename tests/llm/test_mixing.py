@@ -69,7 +69,8 @@ def test_whole_documents_come_within_half_a_document_of_the_targets(spark):
         assert row["text"] == texts[row["doc_id"]]
         taken[row["source"]] += len(words_of(row["text"]))
     planned = mixing.mix_sources(docs, WEIGHTS, budget=0.8).documents
-    assert all(abs(taken[name] - target) <= 31 for name, target in tuples(planned, "source", "target"))
+    for source, target in tuples(planned, "source", "target"):
+        assert abs(taken[source] - target) <= 31
 
 
 def test_odd_rows(spark):
@@ -91,18 +92,20 @@ def test_the_tree_splits_huge_quotas_exactly():
 def test_draws_have_the_hypergeometric_distribution():
     random = np.random.default_rng(0)
     draws = [mixing.hypergeometric(random, np.int64([3, 2, 5]), 4)[0] for _ in range(6000)]
-    assert np.bincount(draws) / 6000 == pytest.approx([35 / 210, 105 / 210, 63 / 210, 7 / 210], abs=0.02)
+    assert np.bincount(draws) / 6000 == pytest.approx(np.divide([35, 105, 63, 7], 210), abs=0.02)
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_blocks_are_permuted(size):
     moved = mixing.permuted(np.arange(size), np.full(size, size), np.full(size, 7, np.uint64))
-    assert sorted(moved) == [*range(size)] and (size < 16 or (moved != np.arange(size)).mean() > 0.7)
+    assert sorted(moved) == [*range(size)]
+    assert size < 16 or (moved != np.arange(size)).mean() > 0.7
 
 
 def test_the_sample_documents(spark, sample_dir):
     rows = by_id(queries.source_mix(spark, sample_dir))
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in table_rows(sample_dir, "documents")}
+    documents = table_rows(sample_dir, "documents")
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in documents}
     assert {doc_id: row["size"] for doc_id, row in rows.items()} == sizes
     assert all(row["taken"] <= 2 * row["size"] for row in rows.values())
     targets, taken = {row["source"]: row["target"] for row in rows.values()}, Counter()

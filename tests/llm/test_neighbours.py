@@ -54,13 +54,14 @@ def test_masses_of_copies_are_counted_exactly_and_stay_linked_to_each_other(spar
     random = np.random.default_rng(2)
     first, aside = np.eye(16)[:2]
     second = 0.93 * first + (1 - 0.93**2) ** 0.5 * aside
+    unrelated = random.normal(size=(300, 16))
     matrix = np.vstack(
-        [[first] * 400, [second] * 100, cloud(random, first, 150, 0.1), random.normal(size=(300, 16))]
+        [[first] * 400, [second] * 100, cloud(random, first, 150, 0.1), unrelated]
     )
     linked = true_links(matrix)
     roots = components(range(len(matrix)), np.argwhere(linked).tolist())
     groups = near_duplicates(embeddings(spark, matrix.tolist()), Descent(leaf_size=100)).groups
-    assert tuples(groups) == [(no, linked[no].sum(), root, no == root) for no, root in roots.items()]
+    assert tuples(groups) == [(no, linked[no].sum(), roots[no], no == roots[no]) for no in roots]
 
 
 def test_odd_vectors_link_with_nothing(spark):

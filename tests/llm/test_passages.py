@@ -28,9 +28,11 @@ def brute_force(shingles: list[list]) -> set[tuple[int, int]]:
                 continue
             equal = np.array([hash(s) for s in own])[:, None] == [hash(s) for s in theirs]
             sums = np.pad(equal.cumsum(0).cumsum(1), [(1, 0), (1, 0)])
-            at_most = sums[SPAN:, SPAN:] - sums[:-SPAN, SPAN:] - sums[SPAN:, :-SPAN] + sums[:-SPAN, :-SPAN]
+            bands = sums[SPAN:] - sums[:-SPAN]
+            at_most = bands[:, SPAN:] - bands[:, :-SPAN]
             for i, j in np.argwhere(at_most >= 41).tolist():
-                if (later, i) not in found and similarity(own[i : i + SPAN], theirs[j : j + SPAN]) >= 0.8:
+                pair = own[i : i + SPAN], theirs[j : j + SPAN]
+                if (later, i) not in found and similarity(*pair) >= 0.8:
                     found.add((later, i))
     return found
 
@@ -112,6 +114,7 @@ def test_compact_windows_give_every_passage_its_min_hash_once(sequences, span):
     counts = np.int64([len(sequence) for sequence in sequences])
     windows = compact_windows(tokens, counts, span, n_hashes=1)
     hashes = scramble(tokens ^ scramble(np.arange(1)))
-    starts = [at for end, n in zip(counts.cumsum(), counts) for at in range(end - n, end - span + 1)]
+    ends = zip(counts.cumsum(), counts)
+    starts = [at for end, count in ends for at in range(end - count, end - span + 1)]
     covered = [(at, key) for _, key, _, lo, hi in zip(*windows) for at in range(lo, hi + 1)]
     assert covered == [(at, hashes[at : at + span].min()) for at in starts]

@@ -29,9 +29,11 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     documents, writer = table_rows(sample_dir, "documents"), Writer(24)
     labels = {r["doc_id"]: (r["quality"], r["toxic"]) for r in table_rows(sample_dir, "labels")}
     clean = {doc_id for doc_id, label in labels.items() if label == (1, 0)}
-    words = " ".join(r["text"] for r in documents if r["doc_id"] in clean and r["lang"] == "en").split()
+    english = (row["text"] for row in documents if row["doc_id"] in clean and row["lang"] == "en")
+    words = " ".join(english).split()
     # Made-up documents in the style of the clean ones.
-    fresh, passage, first, second, alone = (" ".join(writer.choices(words, k=300)) for _ in range(5))
+    made_up = (" ".join(writer.choices(words, k=300)) for _ in range(5))
+    fresh, passage, first, second, alone = made_up
     planted = [
         (5000, fresh),
         (5001, fresh),
