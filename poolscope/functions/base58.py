@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -20,15 +21,7 @@ ship_with_udfs(__name__)
 
 def key_bytes(text: str | None) -> bytes | None:
     """The 32 bytes that ``text`` spells, or None if it is not a key."""
-    if not text or len(text) > _DIGITS or text.strip(ALPHABET):
-        return None
-    number = 0
-    for character in text:
-        number = number * 58 + ALPHABET.index(character)
-    zero_bytes = len(text) - len(text.lstrip("1"))
-    if zero_bytes + (number.bit_length() + 7) // 8 != KEY_BYTES:
-        return None
-    return number.to_bytes(KEY_BYTES, "big")
+    return _decode_batch(pa.array([text], pa.string()))[0].as_py()
 
 
 def to_base58(key: Column) -> Column:
@@ -42,7 +35,28 @@ def from_base58(text: Column) -> Column:
 
 
 def _decode_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([key_bytes(text) for text in texts.to_pylist()], pa.binary())
+    """Long multiplication over the whole batch at once, into nine limbs of 32 bits."""
+    count = len(texts)
+    if count == 0:
+        return pa.array([], pa.binary())
+    is_base58 = pc.match_substring_regex(texts, f"^[{ALPHABET}]{{1,{_DIGITS}}}$").fill_null(False)
+    texts = pc.if_else(is_base58, texts, "")
+    padded = pc.ascii_lpad(texts, _DIGITS, ALPHABET[0]).cast(pa.binary(_DIGITS)).buffers()[1]
+    characters = np.frombuffer(padded, np.uint8, count * _DIGITS).reshape(count, _DIGITS)
+    digits = np.searchsorted(np.frombuffer(ALPHABET.encode(), np.uint8), characters)
+
+    limbs = np.zeros((KEY_BYTES // 4 + 1, count), np.int64)
+    place_values = 58 ** np.arange(_DIGITS_PER_PASS)[::-1]
+    for carry in (digits.reshape(count, -1, _DIGITS_PER_PASS) @ place_values).T:
+        for limb in limbs[::-1]:
+            carry, limb[:] = np.divmod(limb * 58**_DIGITS_PER_PASS + carry, 1 << 32)
+    octets = np.ascontiguousarray(limbs[1:].T, ">u4").view(np.uint8)
+
+    # A key's text has exactly one leading zero digit for each leading zero byte.
+    zero_digits = _leading_zeros(digits) - (_DIGITS - pc.binary_length(texts).to_numpy())
+    is_key = (limbs[0] == 0) & (zero_digits == _leading_zeros(octets))
+    keys = pa.Array.from_buffers(pa.binary(KEY_BYTES), count, [None, pa.py_buffer(octets)])
+    return pc.if_else(is_key, keys.cast(pa.binary()), None)
 
 
 def _encode_batch(keys: pa.Array) -> pa.Array:

@@ -107,7 +107,7 @@ KEYS = st.binary(max_size=32).map(lambda tail: tail.rjust(32, b"\0"))
 def test_base58_matches_long_division_and_reads_back(keys):
     texts = base58._encode_batch(pa.array(keys, pa.binary())).to_pylist()
     assert texts == [key and key_text(key) for key in keys]
-    assert list(map(base58.key_bytes, texts)) == keys
+    assert base58._decode_batch(pa.array(texts, pa.string())).to_pylist() == keys
 
 
 def test_base58_columns(evaluate):
@@ -115,6 +115,9 @@ def test_base58_columns(evaluate):
     assert texts == ["1" * 32, "JEKNVnkbo3jma5nREBBJCDoXFVeKkD56V3xKrvRmWxFG"]
     not_keys = ["", "abc", "1" * 33, "z" * 44, "1" * 15 + "0" + "1" * 16, None]
     assert evaluate(base58.from_base58(F.col("t")), "t string", not_keys) == [None] * 6
+    mixed = ["1" * 31 + "2", "é" * 32, None, "1" * 30 + "2", texts[1], f"{texts[1]}\n", "z" * 99]
+    keys = [bytes(31) + b"\1", None, None, None, b"\xff" * 32, None, None]
+    assert evaluate(base58.from_base58(F.col("t")), "t string", mixed) == keys
 
 
 def test_only_one_whole_json_value_parses(evaluate):
