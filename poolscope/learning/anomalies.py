@@ -10,7 +10,7 @@ since they have heavy tails: the liquidity of a thin pool routinely jumps by ord
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from poolscope.analytics.markets import fee_share, with_fee_income
@@ -25,6 +25,7 @@ from poolscope.sources.tables import Tables
 from poolscope.venues import TS
 
 POOL_NORMS = "pool_norms"
+OVERALL_NORMS = "overall_norms"
 SIGNAL_WEIGHTS = "signal_weights"
 
 SIGNALS = ("price_move", "reserve_a_move", "reserve_b_move", "liquidity_move", "fee_yield")
@@ -34,8 +35,9 @@ PRIOR_MOVES = 8
 MIN_SPREAD = 1e-6
 # Added to the covariance's diagonal, so that nearly collinear signals do not inflate the score.
 RIDGE = 0.25
-# The 10th and 90th percentiles of a normal distribution are this many standard deviations apart.
+# So many standard deviations apart are a normal distribution's outer deciles, and its quartiles.
 _DECILE_RANGE = 2.563
+_QUARTILE_RANGE = 1.349
 
 
 def pool_moves(raw: Tables) -> DataFrame:
@@ -69,9 +71,10 @@ def learn_normal_behaviour(moves: DataFrame, store: Store) -> None:
     """Save each pool's norms, and the inverse covariance of the signals, in ``store``."""
     pairs = list(product(SIGNALS, SIGNALS))
     with store.writing() as version:
-        norms = version.write(POOL_NORMS, _pool_norms(moves))
+        overall = version.write(OVERALL_NORMS, _overall_norms(moves)).first()
+        norms = version.write(POOL_NORMS, _pool_norms(moves, overall))
         products = (f"coalesce(avg(z_{a} * z_{b}), 0D)" for a, b in pairs)
-        moments = _with_deviations(moves, norms).selectExpr(*products).first()
+        moments = _with_deviations(moves, norms, overall).selectExpr(*products).first()
         covariance = np.reshape(moments, (len(SIGNALS), -1)) + RIDGE * np.eye(len(SIGNALS))
         weights = [
             {"first": a, "second": b, "weight": weight}
@@ -82,11 +85,12 @@ def learn_normal_behaviour(moves: DataFrame, store: Store) -> None:
 
 
 def score_moves(moves: DataFrame, store: Store) -> DataFrame:
-    """Adds ``score`` and the ``leading_signal``, for the pools that the saved model knows."""
+    """Adds ``score`` and the ``leading_signal``; an unknown pool is judged by the norms of all."""
     weights = store.current(SIGNAL_WEIGHTS).take(len(SIGNALS) ** 2)
     squared = " + ".join(f"{weight!r}D * z_{a} * z_{b}" for a, b, weight in weights)
     strengths = ", ".join(f"struct(abs(z_{s}) AS size, '{s}' AS signal)" for s in SIGNALS)
-    return _with_deviations(moves, store.current(POOL_NORMS)).selectExpr(
+    norms = store.current(POOL_NORMS), store.current(OVERALL_NORMS).first()
+    return _with_deviations(moves, *norms).selectExpr(
         *moves.columns,
         f"greatest({strengths}).signal AS leading_signal",
         f"sqrt(greatest({squared}, 0D)) AS score",
@@ -101,29 +105,41 @@ def pool_anomaly_scores(raw: Tables, store: Store) -> DataFrame:
     return global_rank(score_moves(moves, store), order, "anomaly_rank")
 
 
-def _pool_norms(moves: DataFrame) -> DataFrame:
-    def quantile(signal: str, place: int) -> Column:
-        return F.percentile_approx(signal, [0.1, 0.5, 0.9])[place]
+def _quantile(signal: str, share: float) -> Column:
+    shares = [0.1, 0.25, 0.5, 0.75, 0.9]
+    return F.percentile_approx(signal, shares)[shares.index(share)]
 
+
+def _overall_norms(moves: DataFrame) -> DataFrame:
     def spread(signal: str) -> Column:
-        width = (quantile(signal, 2) - quantile(signal, 0)) / _DECILE_RANGE
+        width = (_quantile(signal, 0.9) - _quantile(signal, 0.1)) / _DECILE_RANGE
         return F.greatest(width, F.lit(MIN_SPREAD))
 
-    overall = moves.agg(*(spread(signal).alias(signal) for signal in SIGNALS)).first()
+    return moves.agg(
+        *(_quantile(signal, 0.5).alias(f"typical_{signal}") for signal in SIGNALS),
+        *(spread(signal).alias(f"spread_{signal}") for signal in SIGNALS),
+    )
+
+
+def _pool_norms(moves: DataFrame, overall: Row) -> DataFrame:
+    """A pool's own spread is that of its quartiles, since among a few moves the deciles are the
+    extremes and would hide the very anomaly. Its weight grows with every move."""
 
     def blended(signal: str) -> Column:
-        # Up to ten moves, the deciles are the extremes, and would hide the very anomaly.
-        own = F.when(F.count(signal) > 10, F.count(signal)).otherwise(0)
-        return (spread(signal) * own + overall[signal] * PRIOR_MOVES) / (own + PRIOR_MOVES)
+        own = (_quantile(signal, 0.75) - _quantile(signal, 0.25)) / _QUARTILE_RANGE
+        weight = F.count(signal) / (F.count(signal) + PRIOR_MOVES)
+        return weight * F.nvl(own, F.lit(0.0)) + (1 - weight) * overall[f"spread_{signal}"]
 
     return moves.groupBy(*POOL_KEY).agg(
-        *(quantile(signal, 1).alias(f"typical_{signal}") for signal in SIGNALS),
+        *(_quantile(signal, 0.5).alias(f"typical_{signal}") for signal in SIGNALS),
         *(blended(signal).alias(f"spread_{signal}") for signal in SIGNALS),
     )
 
 
-def _with_deviations(moves: DataFrame, norms: DataFrame) -> DataFrame:
-    return moves.join(norms, POOL_KEY).selectExpr(
+def _with_deviations(moves: DataFrame, norms: DataFrame, overall: Row) -> DataFrame:
+    defaults = {name: value or 0.0 for name, value in overall.asDict().items()}
+    judged = moves.join(norms, POOL_KEY, "left").fillna(defaults)
+    return judged.selectExpr(
         *moves.columns,
         *(f"coalesce(asinh(({s} - typical_{s}) / spread_{s}), 0D) AS z_{s}" for s in SIGNALS),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +10,14 @@ from poolscope.functions.prices import clamp
 from poolscope.learning.artifacts import MODEL
 from poolscope.models import unified
 from poolscope.models.unified import POSITION_KEY, STATE_KEY
-from poolscope.runtime import materialize
+from poolscope.runtime import constant_rows, materialize
 from poolscope.sources.store import Store
 from poolscope.sources.tables import Tables
 
 FEATURES = ["log_width", "log_liquidity", "placement"]
+CENTRES = "cluster_centres"
+
+_CENTRES_DDL = "cluster int, centre array<double>"
 
 
 def style_features(raw: Tables) -> DataFrame:
@@ -39,16 +42,24 @@ def style_features(raw: Tables) -> DataFrame:
 def cluster_position_styles(raw: Tables, store: Store, styles: int = 5) -> DataFrame:
     """Each position's features and its k-means ``cluster``; saves the scaling and the centres."""
     positions = materialize(style_features(raw), "styles")
-    # Spark's k-means fails on fewer than two distinct points, and there is nothing to learn then.
-    if not any(positions.agg(*(F.min(name) < F.max(name) for name in FEATURES)).first()):
+    # Spark's k-means needs two distinct points. Alike ones are one cluster, at the scaled origin.
+    count, *varied = positions.agg(F.count("*"), *(F.min(n) < F.max(n) for n in FEATURES)).first()
+    if not count:
         return positions.withColumn("cluster", F.lit(0))
+    if any(varied):
+        assign = KMeans(k=styles, seed=1, tol=0.01, predictionCol="cluster")
+    else:
+        assign = SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            KMeans(k=styles, seed=1, tol=0.01, predictionCol="cluster"),
+            assign,
         ]
     ).fit(positions)
+    centres = model.stages[-1].clusterCenters() if any(varied) else [[0] * len(FEATURES)]
+    rows = [{"cluster": no, "centre": [*map(float, point)]} for no, point in enumerate(centres)]
     with store.writing() as version:
         model.save(version.path(MODEL))
+        version.write(CENTRES, constant_rows(store.spark, rows, _CENTRES_DDL))
     return model.transform(positions).select(*positions.columns, "cluster")

@@ -122,6 +122,21 @@ def test_planted_anomalies_rank_first(spark, tmp_path):
     ]
     assert scores.where("score >= 0 AND NOT isnan(score)").count() == 30 * 15
 
+    newcomer = [orca_pool("new", T1), orca_pool("new", T2, sqrt_price=str(2**65))]
+    moves = anomalies.pool_moves(RawRows(spark, orca_pools_raw=newcomer))
+    (scored,) = dicts(anomalies.score_moves(moves, Store(spark, tmp_path)))
+    assert scored["leading_signal"] == "price_move" and scored["score"] > 4
+
+
+def test_positions_that_are_all_alike_still_give_a_saved_model(spark, tmp_path):
+    positions = [orca_position(name, "p", T1) for name in "xy"]
+    raw = RawRows(spark, orca_pools_raw=[orca_pool("p", T1)], orca_positions_raw=positions)
+    store = Store(spark, tmp_path)
+    styles.cluster_position_styles(raw, store)
+    again = load_model(store).transform(styles.style_features(raw))
+    assert tuples(again, "cluster") == [(0,), (0,)]
+    assert tuples(store.current(styles.CENTRES)) == [(0, [0, 0, 0])]
+
 
 @pytest.mark.parametrize(
     "query",
