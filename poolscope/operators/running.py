@@ -5,51 +5,42 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from poolscope.functions.columns import window_by
+from poolscope.functions.numbers import WIDE, exact
 from poolscope.runtime import materialize
 
+BLOCK_BITS = 14
+BLOCK_ROW_BITS = 9
+# Wide integers are summed as a high and a low part: a subtotal may not fit where every sum does.
+_LOW_PART = 10**20
+
 
 def running_sums(
-    ticks: DataFrame,
-    keys: Sequence[str],
-    sums: Mapping[str, str],
-    ties: Sequence[Column] = (),
-    block_bits: int = 14,
+    ticks: DataFrame, keys: Sequence[str], sums: Mapping[str, str], ties: Sequence[Column] = ()
 ) -> DataFrame:
     """Adds running sums along ``tick_index`` within ``keys``, own row included.
 
     ``sums`` maps each new column to the column it adds up. Nulls are skipped, and a sum is null
-    until it has met a value. A sum beyond 38 digits fails the job. Keys must not be null.
+    until it has met a value. Only a running sum beyond 38 digits fails the job. Keys must not be
+    null.
 
-    A curve is cut into blocks of ``2^block_bits`` ticks that are summed apart, each starting from
+    A curve is cut into blocks of ``2^BLOCK_BITS`` ticks that are summed apart, each starting from
     the total of the blocks below it. With one row per tick, that bounds the size of every window.
     """
-    block_keys = [*keys, "block"]
-    blocked = ticks.selectExpr(f"coalesce(tick_index >> {block_bits}, 0) AS block", "*")
-    below = window_by(keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*block_keys)
-        .agg(*(F.sum(source).alias(name) for name, source in sums.items()))
-        .withColumns({name: F.sum(name).over(below) for name in sums})
-    )
-    so_far = (
-        window_by(block_keys)
-        .orderBy("tick_index", *ties)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    return _sums_by_block(ticks.withColumn("block", _tick_block()), keys, sums, ties)
 
-    def total(name: str) -> Column:
-        carry, local = F.col(name), F.col(f"local_{name}")
-        both = F.when(carry.isNull(), local).otherwise(carry + local)
-        # Outside ANSI mode an overflow gives null instead of failing.
-        checked = F.coalesce(both, F.raise_error(f"{name} overflows 38 digits"))
-        return F.when(F.col(sums[name]).isNull() & local.isNull(), carry).otherwise(checked)
 
-    return (
-        blocked.join(carried, block_keys)
-        .withColumns({f"local_{name}": F.sum(source).over(so_far) for name, source in sums.items()})
-        .select(*ticks.columns, *(total(name).alias(name) for name in sums))
+def with_next_tick(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds ``next_tick``, the following ``tick_index`` within ``keys``; block by block likewise."""
+    block_keys = [*keys, "block"]
+    blocked = ticks.withColumn("block", _tick_block())
+    next_first = F.lead(F.min("tick_index")).over(window_by(keys).orderBy("block"))
+    within = F.lead("tick_index").over(window_by(block_keys).orderBy("tick_index"))
+    firsts = blocked.groupBy(*block_keys).agg(next_first.alias("next_first"))
+    return blocked.join(firsts, block_keys).select(
+        *ticks.columns, F.coalesce(within, "next_first").alias("next_tick")
     )
 
 
@@ -57,14 +48,18 @@ def cumulative_liquidity(ticks: DataFrame, pool_column: str) -> DataFrame:
     """The depth curve of one snapshot: ``active_liquidity`` at each row of ``ticks``.
 
     Rows that share an index stay apart, smaller net first. A row of unknown index has no place on
-    the curve and gets null. A tick can have any number of rows here, so the blocks are small: a
-    pool that holds much of the data then spreads over many tasks.
+    the curve and gets null. A tick can have any number of rows here, so all rows are sorted and cut
+    into blocks of ``2^BLOCK_ROW_BITS``. A large pool then carries a single total per block.
     """
     placed = ticks.selectExpr(
         pool_column, "tick_index", "if(tick_index IS NULL, NULL, liquidity_net) AS net"
     )
-    sums, ties = {"active_liquidity": "net"}, [F.asc_nulls_last("net")]
-    return running_sums(placed, [pool_column], sums, ties, block_bits=4).drop("net")
+    ties = [F.asc_nulls_last("net")]
+    # The numbering follows sampled ranges, so it is stored to keep it fixed across retries.
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_ROW_BITS)
+    ranged = placed.orderBy(pool_column, "tick_index", *ties).withColumn("block", block)
+    ranged = materialize(ranged, "blocks")
+    return _sums_by_block(ranged, [pool_column], {"active_liquidity": "net"}, ties).drop("net")
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -82,3 +77,52 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     offset = F.expr(f"array({', '.join(f'{rows}L' for rows in offsets)})[range_no]")
     within = F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
     return ranged.select(*df.columns, (offset + within).alias(name))
+
+
+def _tick_block() -> Column:
+    return F.expr(f"coalesce(tick_index >> {BLOCK_BITS}, 0)")
+
+
+def _sums_by_block(
+    blocked: DataFrame, keys: Sequence[str], sums: Mapping[str, str], ties: Sequence[Column]
+) -> DataFrame:
+    """``running_sums`` for rows with a ``block`` that rises along each curve."""
+    block_keys, unit, terms = [*keys, "block"], exact(_LOW_PART), {}
+    types = {name: blocked.schema[source].dataType for name, source in sums.items()}
+    wide = [name for name in sums if isinstance(types[name], DecimalType)]
+    for name, source in sums.items():
+        terms[name] = F.col(source) % unit if name in wide else F.col(source)
+        if name in wide:
+            terms[f"high_{name}"] = F.call_function("div", source, unit).cast("decimal(19,0)")
+
+    below = window_by(keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy(*block_keys).agg(
+        *(F.sum(F.sum(term)).over(below).alias(f"carry_{name}") for name, term in terms.items())
+    )
+    so_far = (
+        window_by(block_keys)
+        .orderBy("tick_index", *ties)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+
+    def subtotal(name: str) -> Column:
+        carry, local = F.col(f"carry_{name}"), F.col(f"local_{name}")
+        return F.coalesce(carry + local, carry, local)
+
+    def total(name: str) -> Column:
+        low, high = F.col(name), F.col(f"high_{name}")
+        # One unit short, so that the product fits whenever the total does.
+        whole = high + F.call_function("div", low, unit)
+        whole -= F.signum(whole).cast("int")
+        value = (whole * unit + (low + (high - whole) * unit)).cast(WIDE)
+        # Outside ANSI mode an overflow gives null instead of failing.
+        checked = F.coalesce(value, F.raise_error(f"{name} overflows 38 digits"))
+        return F.when(low.isNotNull(), checked)
+
+    return (
+        blocked.join(carried, block_keys)
+        .withColumns({f"local_{name}": F.sum(term).over(so_far) for name, term in terms.items()})
+        .withColumns({name: subtotal(name) for name in terms})
+        .withColumns({name: total(name) for name in wide})
+        .select(*blocked.drop("block").columns, *sums)
+    )
