@@ -71,20 +71,21 @@ def reconcile_ticks_with_positions(raw: Tables) -> DataFrame:
 def reconcile_pool_liquidity(raw: Tables) -> DataFrame:
     """Whether each state's curve ends at 0 and meets the stated liquidity at the current tick."""
     states = unified.pool_states(raw, "current_tick", "liquidity")
-    sums = (
-        states.join(unified.live_ticks(raw), STATE_KEY, "left")
-        .groupBy(*states.columns)
+    # An inner join, unlike a left one, lets adaptive execution split the ticks of a large pool.
+    curves = (
+        join_summary(unified.live_ticks(raw), states.drop("liquidity"), STATE_KEY)
+        .groupBy(*STATE_KEY)
         .agg(
             F.expr("sum(liquidity_net) FILTER (WHERE tick_index <= current_tick) AS at_price"),
-            or_zero(F.sum("liquidity_net")).alias("closing_liquidity"),
-        )
-        .selectExpr(
-            *STATE_KEY,
-            "liquidity AS stated_liquidity",
-            "if(current_tick IS NULL, NULL, coalesce(at_price, 0)) AS curve_liquidity",
-            "closing_liquidity",
+            F.sum("liquidity_net").alias("at_end"),
         )
     )
+    sums = states.join(curves, STATE_KEY, "left").selectExpr(
+        *STATE_KEY,
+        "liquidity AS stated_liquidity",
+        "if(current_tick IS NULL, NULL, coalesce(at_price, 0)) AS curve_liquidity",
+        "coalesce(at_end, 0) AS closing_liquidity",
+    )
     return _in_runs_of(sums, raw, TICK_TABLES).selectExpr(
         "*",
         """CASE WHEN closing_liquidity != 0 THEN 'open_curve'

@@ -1,7 +1,8 @@
 """A compact history of positions: one row per stretch of runs in which a position was unchanged.
 
 The stored versions and the list of runs are all that a later merge needs. Snapshots can be merged
-in any order or grouping, or twice, and the table comes out the same.
+in any order or grouping, or twice, and the table comes out the same. Versions are stored in parts
+by the run that ended them, so a merge in time order reads and writes only the open ones.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -29,27 +30,28 @@ _VERSIONS_DDL = """venue string, position_id string, valid_from timestamp_ntz,
 
 def position_versions(store: Store) -> DataFrame:
     """The stored versions. ``valid_to`` is the first run without the version, or null."""
-    return _stored(store).drop("last_seen")
+    return store.read_parts(VERSIONS, StructType.fromDDL(_VERSIONS_DDL)).drop("last_seen")
 
 
 def merge_position_snapshots(raw: Tables, store: Store) -> DataFrame:
     """Merge the position snapshots in ``raw``, late ones too, and return the whole table."""
-    stored = _stored(store)
     sightings = unified.positions(raw, *_STATE[1:]).selectExpr(
         *POSITION_KEY, *_STATE, f"{TS} AS valid_from", f"{TS} AS last_seen"
     )
     with store.writing() as version:
         runs = version.write(RUNS, _merge_runs(raw, store))
         earliest = runs.where("is_merged_now").agg(F.min(TS)).scalar()
-        # What ended before the earliest new snapshot cannot change, and skips the shuffle.
-        is_settled = F.coalesce(F.col("valid_to") < earliest, F.lit(False))
-        pieces = _cut_at_new_runs(stored.where(~is_settled), runs).unionByName(sightings)
-        version.write(VERSIONS, stored.where(is_settled).unionByName(_join_up(pieces, runs)))
-    return position_versions(store)
 
+        def unsettled(parts: DataFrame) -> DataFrame:
+            """What ended before the earliest snapshot being merged cannot change."""
+            ended = F.col("part")["valid_to"].cast("timestamp_ntz")
+            return parts.where(ended.isNull() | (ended >= earliest))
 
-def _stored(store: Store) -> DataFrame:
-    return store.current(VERSIONS, StructType.fromDDL(_VERSIONS_DDL))
+        stored = store.read_parts(VERSIONS, StructType.fromDDL(_VERSIONS_DDL), unsettled)
+        merged = _join_up(_cut_at_new_runs(stored, runs).unionByName(sightings), runs)
+        version.drop_parts(unsettled(store.parts(VERSIONS)))
+        version.add_parts(VERSIONS, merged.hint("rebalance", "valid_to"), ["valid_to"])
+    return position_versions(store)
 
 
 def _merge_runs(raw: Tables, store: Store) -> DataFrame:
@@ -74,9 +76,12 @@ def _cut_at_new_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("venue", "new_so_far")
         .agg(F.min(TS).alias("first_run"), F.max(TS).alias("last_run"))
     )
+    for end in ("valid_from", "last_seen"):
+        stretch = runs.selectExpr("venue", f"{TS} AS {end}", f"new_so_far AS at_{end}")
+        versions = versions.join(stretch, ["venue", end])
     return (
-        versions.join(unbroken, "venue")
-        .where("valid_from <= last_run AND first_run <= last_seen")
+        versions.withColumn("new_so_far", F.explode(F.sequence("at_valid_from", "at_last_seen")))
+        .join(unbroken, ["venue", "new_so_far"])
         .selectExpr(
             *POSITION_KEY,
             *_STATE,

@@ -14,6 +14,7 @@ from poolscope.analytics import (
     positions,
     sketches,
     tokens,
+    trading,
 )
 from poolscope.sources.store import open_store
 from poolscope.sources.tables import TableFolder, open_tables
@@ -56,6 +57,16 @@ def market_depth_near_price(spark: SparkSession, source: str) -> DataFrame:
     return depth.market_depth_near_price(open_tables(spark, source))
 
 
+def swap_quotes(spark: SparkSession, source: str) -> DataFrame:
+    """What trades of three sizes would receive from each current pool, in both directions."""
+    return trading.swap_quotes(open_tables(spark, source), session_token(spark))
+
+
+def range_strategy_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """The fees and final worth of a position that follows each pool's price, at three widths."""
+    return trading.range_strategy_backtest(open_tables(spark, source))
+
+
 def liquidity_heatmap(spark: SparkSession, source: str) -> DataFrame:
     """Mean liquidity in 21 bands of 100 ticks around each state's current tick."""
     return depth.liquidity_heatmap(open_tables(spark, source))

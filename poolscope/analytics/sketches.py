@@ -31,7 +31,7 @@ def approx_distinct_positions(raw: Tables, store: Store) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("position_id"), SKETCH_PRECISION).alias("sketch"))
     )
     with store.writing() as version:
-        version.write(POSITION_SKETCHES, daily)
+        version.append(POSITION_SKETCHES, daily)
     return (
         store.appended(POSITION_SKETCHES, daily.schema)
         .withColumn("pool", _itself_and_all("pool"))

@@ -13,6 +13,7 @@ from poolscope.sources.layouts import POOL_LAYOUTS
 from poolscope.venues import DEFAULT_PROGRAMS, ORCA, RAYDIUM, VENUES, Programs
 
 _SQRT_PRICE_FIELDS = {ORCA: "sqrtPrice", RAYDIUM: "sqrtPriceX64"}
+_LINK_BUCKETS = 64
 _PRICE_DDL = "mint string, hops int, via_pool string, price double"
 
 
@@ -52,23 +53,29 @@ def token_prices_by_route(pools: DataFrame, token: str) -> DataFrame:
 
     This is a breadth-first search that stores each level. Among the pools that reach a mint, the
     most liquid prices it. Links run both ways, so a level can only lead back into itself or the
-    one before, and the mints visited earlier need not be kept at hand.
+    one before, and the mints visited earlier need not be kept at hand. Links are stored in buckets
+    by mint, and a level reads only its own mints' buckets, which makes the long thin end of a
+    search cheap.
     """
-    links = materialize(
-        pools.where("liquidity != '0' AND sqrt_price != '0'").select(
+    bucket = F.pmod(F.xxhash64("known"), F.lit(_LINK_BUCKETS))
+    links = (
+        pools.where("liquidity != '0' AND sqrt_price != '0'")
+        .select(
             "pool",
             F.lpad("liquidity", 39, "0").alias("depth"),
             price("sqrt_price").alias("b_per_a"),
             F.expr("stack(2, mint_b, mint_a, true, mint_a, mint_b, false) AS (known, mint, is_a)"),
-        ),
-        "links",
+        )
+        .withColumn("bucket", bucket)
     )
+    links = materialize(links.hint("rebalance", "bucket"), "links", partition_by=["bucket"])
     best_first = Window.partitionBy("mint").orderBy("hops", F.desc("depth"), "via_pool")
     start = {"mint": token, "hops": 0, "price": 1.0}
     levels = [constant_rows(pools.sparkSession, [start], _PRICE_DDL)]
     while True:
         frontier = levels[-1].selectExpr("mint AS known", "hops", "price")
-        reached = links.join(frontier, "known").selectExpr(
+        nearby = F.array_contains(frontier.agg(F.collect_set(bucket)).scalar(), F.col("bucket"))
+        reached = links.where(nearby).join(frontier, "known").selectExpr(
             "mint",
             "hops + 1 AS hops",
             "pool AS via_pool",

@@ -12,12 +12,13 @@ from poolscope.learning import queries as learning
 from poolscope.models import queries as models
 from poolscope.plans import queries as plans
 from poolscope.runtime import build_session
-from poolscope.sources.tables import open_tables
-from poolscope.sources.uploads import open_uploads
+from poolscope.sources.tables import RawHistory, open_tables
+from poolscope.sources.uploads import holds_upload_table
 from poolscope.streaming.alerts import RangeExitAlerts, ReserveDropAlerts
 from poolscope.streaming.current import DepthCurves, HourlyPositionTotals, PoolStates
 from poolscope.streaming.ingest import AccountDecoder, SnapshotIngest
-from poolscope.streaming.refresh import MartRefresher
+from poolscope.streaming.refresh import HistoryRefresher, MartRefresher
+from poolscope.streaming.service import HourlyService
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -26,6 +27,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }
 STREAM_JOBS = {
+    "service": HourlyService,
     "ingest": SnapshotIngest,
     "refresh": MartRefresher,
     "decode": AccountDecoder,
@@ -65,18 +67,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    kind = STREAM_JOBS[options.job]
+    kind, source, target = STREAM_JOBS[options.job], options.source, options.target
     if kind is MartRefresher:
-        job = MartRefresher(
-            spark, options.target, open_tables(spark, options.raw or options.source)
-        )
+        raw = open_tables(spark, options.raw or source)
+        announces_itself = isinstance(raw, RawHistory) and not options.raw
+        job = (HistoryRefresher if announces_itself else kind)(spark, target, raw)
+    elif kind is HourlyService:
+        job = kind(spark, target, open_tables(spark, source))
+    elif kind is SnapshotIngest and not holds_upload_table(spark, source):
+        job = kind(spark, target, source)
     else:
-        job = kind(spark, options.target)
-    if kind is SnapshotIngest:
-        streams = {"snapshot_files": open_uploads(spark, options.source, streaming=True)}
-    else:
-        streams = open_tables(spark, options.source, streaming=True)
-    job.start(streams, options.every).awaitTermination()
+        job = kind(spark, target)
+    job.start(open_tables(spark, source, streaming=True), options.every).awaitTermination()
     return job.result()
 
 

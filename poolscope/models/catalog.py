@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from poolscope.models import orca, raydium
-from poolscope.sources.tables import Tables
+from poolscope.sources.tables import RawHistory, Tables
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,27 @@ MODELS = STAGING | INTERMEDIATE | MARTS
 
 
 class ModelTables(dict):
-    """Raw tables and models by name. A model is declared on first use, unless it was assigned."""
+    """Raw tables and models by name. A model is declared on first use, unless it was assigned.
+
+    Over a stored history, intermediate models are given only what they would pick from it: the
+    latest snapshot, and for Orca's tick spacings each pool's newest row.
+    """
 
     def __init__(self, raw: Tables):
         super().__init__()
         self.raw = raw
+        self._latest = None
+        self._choosing = Lock()
 
     def __missing__(self, name: str) -> DataFrame:
         model = MODELS.get(name)
-        self[name] = model.build(*(self[i] for i in model.inputs)) if model else self.raw[name]
+        self[name] = model.build(*self.inputs(name)) if model else self.raw[name]
         return self[name]
+
+    def inputs(self, model: str) -> list[DataFrame]:
+        names = MODELS[model].inputs
+        if model not in INTERMEDIATE or not isinstance(self.raw, RawHistory):
+            return [self[name] for name in names]
+        with self._choosing:
+            self._latest = self._latest or self.raw.latest()
+        return [self._latest[names[0]], *(self.raw.newest_orca_pools() for _ in names[1:])]

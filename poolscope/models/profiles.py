@@ -1,0 +1,65 @@
+"""Row and null counts of the raw tables and their staging views, snapshot by snapshot.
+
+Their rules cover the whole history, but the counts add up. So a load counts only its own rows, and
+a refresh sums the stored counts instead of reading the history again.
+"""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from poolscope.models.catalog import STAGING
+from poolscope.models.rules import NOT_NULL
+from poolscope.operators.ticks import tick_array_count
+from poolscope.runtime import constant_rows, union_all
+from poolscope.sources.schemas import RAW_TABLES, TICK_TABLES
+from poolscope.sources.tables import RawHistory
+from poolscope.venues import TS
+
+_STAGED_AS = {model.inputs[0]: name for name, model in STAGING.items()}
+_PLACES = range(max(len(NOT_NULL.get(name, ())) for name in (*RAW_TABLES, *STAGING)))
+
+
+def snapshot_profiles(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows for ``RawHistory.profiles`` from some rows of some raw tables."""
+
+    def flags(rows: DataFrame, raw_table: str, name: str, weight: str = "1") -> DataFrame:
+        nulls = ", ".join(f"int(`{column}` IS NULL)" for column in NOT_NULL.get(name, ()))
+        return rows.selectExpr(
+            f"'{raw_table}' AS raw_table",
+            f"'{name}' AS table_name",
+            f"try_cast({TS} AS TIMESTAMP_NTZ) AS {TS}",
+            f"{weight} AS weight",
+            f"CAST(array({nulls}) AS array<int>) AS nulls",
+        )
+
+    counted = []
+    for name, rows in raw.items():
+        table, view = RAW_TABLES[name], _STAGED_AS[name]
+        counted.append(flags(rows, name, name))
+        # Views without rules are not built: they have a row per tick array, or else per raw row.
+        if view in NOT_NULL:
+            readable = rows.withColumn(TS, F.col(TS).try_cast("timestamp_ntz").cast("string"))
+            counted.append(flags(STAGING[view].build(readable), name, view))
+        elif table in TICK_TABLES.values():
+            arrays = rows.withColumn("arrays", tick_array_count(rows, table.venue))
+            counted.append(flags(arrays, name, view, "arrays"))
+        else:
+            counted.append(flags(rows, name, view))
+    return _summed(union_all(counted), ["raw_table", "table_name", TS], "weight", "nulls")
+
+
+def history_profile(history: RawHistory, names: Collection[str]) -> DataFrame:
+    """What ``operators.checks.profile_tables`` would give for some raw tables and staging views."""
+    stored = history.profiles().where(F.col("table_name").isin(*names))
+    named = [{"table_name": name} for name in names]
+    even_if_empty = constant_rows(history.spark, named, "table_name string")
+    return _summed(union_all([stored, even_if_empty]), ["table_name"], "row_count", "null_rows")
+
+
+def _summed(rows: DataFrame, keys: list[str], count: str, nulls: str) -> DataFrame:
+    per_rule = ", ".join(f"coalesce(sum(get({nulls}, {place})), 0)" for place in _PLACES)
+    return rows.groupBy(*keys).agg(
+        F.expr(f"coalesce(sum({count}), 0) AS row_count"), F.expr(f"array({per_rule}) AS null_rows")
+    )

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.models import integer_text, refresh
+from poolscope.models import integer_text, published, refresh
 from poolscope.models.catalog import MODELS, ModelTables
 from poolscope.models.rules import NOT_NULL, UNIQUE
 from poolscope.operators import checks
@@ -140,6 +140,16 @@ def refresh_marts(spark: SparkSession, source: str, target: str | None = None) -
     return refresh.refresh_marts(open_tables(spark, source), open_store(spark, target, "marts"))
 
 
+def open_published_models(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Open the 17 models by name in a new session and list their columns; builds if need be."""
+    store = open_store(spark, target, "marts")
+    if not store.layers(refresh.MODEL_REPORT):
+        refresh.refresh_marts(open_tables(spark, source), store)
+    opened = published.open_models(spark.newSession(), source, store.root)
+    # One row per column of a model.
+    return spark.createDataFrame(published.describe_models(opened).toArrow())
+
+
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of rows that each model would have, without storing anything."""
     return checks.table_row_counts(_declared(spark, source, MODELS))

@@ -7,20 +7,22 @@ three reports, and replace the previous tables together when that version is com
 import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from poolscope.models import orca, raydium
 from poolscope.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, ModelTables
 from poolscope.models.integer_text import classify_fields, classify_slots
+from poolscope.models.profiles import history_profile
 from poolscope.models.rules import NOT_NULL, UNIQUE
 from poolscope.operators.checks import profile_tables
 from poolscope.operators.snapshots import latest_snapshot
 from poolscope.operators.ticks import latest_tick_rows
-from poolscope.runtime import constant_rows, in_parallel, union_all
+from poolscope.runtime import constant_rows, in_parallel, side_by_side, union_all
 from poolscope.sources.schemas import RAW_TABLES, TICK_TABLES
 from poolscope.sources.store import Store, Version
-from poolscope.sources.tables import Tables
+from poolscope.sources.tables import RawHistory, Tables
 from poolscope.venues import ORCA
 
 log = logging.getLogger(__name__)
@@ -28,9 +30,12 @@ log = logging.getLogger(__name__)
 MODEL_REPORT = "model_report"
 CHECK_REPORT = "check_report"
 OVERSIZE_REPORT = "oversize_report"
+# The model report with the raw tables and the number of checks that ran; it is not stored.
+TABLE_REPORT = "table_report"
+TABLE_REPORT_DDL = """table_name string, status string, row_count bigint, checks int,
+    failed_checks int"""
 
-CHECKED_RAW_TABLES = tuple(name for name in RAW_TABLES if name in NOT_NULL)
-EVERYTHING = (*CHECKED_RAW_TABLES, *MODELS)
+EVERYTHING = (*RAW_TABLES, *MODELS)
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
@@ -87,56 +92,92 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def build_models(raw: Tables, version: Version, names: Collection[str]) -> Tables:
+def build_models(
+    raw: Tables,
+    version: Version,
+    names: Collection[str] = EVERYTHING,
+    stop_on_failure: bool = True,
+    views: bool = True,
+) -> Tables:
     """The work of ``refresh_marts``, into a version that the caller commits.
 
     Models that ``names`` depend on but do not list are computed on the way, and are neither stored
-    nor checked. Returns the models and reports by name.
+    nor checked. Without ``stop_on_failure`` a failed check is reported and skips nothing. Without
+    ``views`` the staging models are checked but not registered, which spares listing a stored
+    history. Returns the models and reports by name.
     """
     if unknown := set(names) - set(EVERYTHING):
         raise ValueError(f"no such models: {sorted(unknown)}")
     spark, tables = version.store.spark, ModelTables(raw)
 
     def build_and_report() -> None:
-        outcomes = _build_layers(tables, version, names)
-        tables.update(version.write_all(_reports(version, outcomes)))
+        outcomes = _build_layers(tables, version, names, stop_on_failure, views)
+        reports = _reports(version, outcomes)
+        tables[TABLE_REPORT] = reports.pop(TABLE_REPORT)
+        tables.update(version.write_all(reports))
 
     def report_oversize() -> None:
         if typed := [name for name in INTERMEDIATE if name in names]:
-            oversize = union_all(_oversize_integers(raw, name) for name in typed)
+            oversize = union_all(in_parallel(spark, partial(_oversize_integers, tables), typed))
             tables[OVERSIZE_REPORT] = version.write(OVERSIZE_REPORT, oversize)
 
-    in_parallel(spark, lambda step: step(), [build_and_report, report_oversize])
+    side_by_side(spark, build_and_report, report_oversize)
     return tables
 
 
 def _build_layers(
-    tables: ModelTables, version: Version, names: Collection[str]
+    tables: ModelTables,
+    version: Version,
+    names: Collection[str],
+    stop_on_failure: bool,
+    views: bool,
 ) -> dict[str, Outcome]:
     """Publish and check ``names`` layer by layer, pointing ``tables`` at what was stored."""
-    outcomes: dict[str, Outcome] = {}
+    spark, outcomes, profiles = version.store.spark, {}, {}
 
     def is_blocked(name: str) -> bool:
-        upstream = MODELS[name].upstream if name in MODELS else ()
-        return any(outcomes[table].status != PASSED for table in upstream if table in outcomes)
-
-    def publish(name: str) -> DataFrame:
-        rows = tables[name]
-        if name in RAW_TABLES:
-            return rows
+        upstream = MODELS[name].upstream if stop_on_failure and name in MODELS else ()
+        return any(
+            is_blocked(table) or table in outcomes and outcomes[table].status != PASSED
+            for table in upstream
+            if table in names
+        )
+
+    def profile(chosen: Collection[str]) -> None:
+        if not chosen:
+            return
+        if isinstance(tables.raw, RawHistory) and not set(chosen) - {*RAW_TABLES, *STAGING}:
+            counts = history_profile(tables.raw, chosen)
+        else:
+            declared = dict(zip(chosen, in_parallel(spark, tables.__getitem__, chosen)))
+            counts = profile_tables(declared, NOT_NULL, UNIQUE)
+        profiles.update({row["table_name"]: row for row in counts.collect()})
+
+    def judge(wanted: Collection[str]) -> None:
+        profile([name for name in wanted if not is_blocked(name)])
+        for name in wanted:
+            outcomes[name] = _outcome(name, None if is_blocked(name) else profiles[name])
+
+    def publish(name: str) -> None:
+        rows, order = tables[name], MODELS[name].stored_order
         if name in STAGING:
-            return publish_view(rows, name)
-        order = MODELS[name].stored_order
-        return version.write(name, rows.orderBy(*order) if order else rows)
-
-    for layer in (CHECKED_RAW_TABLES, STAGING, INTERMEDIATE, MARTS):
-        wanted = [name for name in layer if name in names]
-        ready = [name for name in wanted if not is_blocked(name)]
-        built = dict(zip(ready, in_parallel(version.store.spark, publish, ready)))
-        tables.update(built)
-        found = profile_tables(built, NOT_NULL, UNIQUE).collect() if built else []
-        profiles = {profile["table_name"]: profile for profile in found}
-        outcomes |= {name: _outcome(name, profiles.get(name)) for name in wanted}
+            publish_view(rows, name)
+        else:
+            tables[name] = version.write(name, rows.orderBy(*order) if order else rows)
+
+    def check_sources() -> None:
+        judge([name for name in (*RAW_TABLES, *STAGING) if name in names])
+
+    def build() -> None:
+        for layer in (STAGING | INTERMEDIATE if views else INTERMEDIATE, MARTS):
+            in_parallel(spark, publish, [n for n in layer if n in names and not is_blocked(n)])
+        judge([name for name in (*INTERMEDIATE, *MARTS) if name in names])
+
+    if stop_on_failure:
+        check_sources()
+        build()
+    else:
+        side_by_side(spark, check_sources, build)
     return outcomes
 
 
@@ -157,15 +198,15 @@ def _outcome(name: str, profile: Row | None) -> Outcome:
 
 
 def _reports(version: Version, outcomes: dict[str, Outcome]) -> dict[str, DataFrame]:
-    models = [
+    lines = [
         {
-            "model": name,
+            "table_name": name,
             "status": outcome.status,
             "row_count": outcome.row_count,
+            "checks": sum(check.status != SKIPPED for check in outcome.checks),
             "failed_checks": outcome.failed_checks,
         }
         for name, outcome in outcomes.items()
-        if name in MODELS
     ]
     checks = [
         {**asdict(check), "status": check.status}
@@ -173,9 +214,11 @@ def _reports(version: Version, outcomes: dict[str, Outcome]) -> dict[str, DataFr
         for check in outcome.checks
     ]
     spark = version.store.spark
+    table_report = constant_rows(spark, lines, TABLE_REPORT_DDL)
     return {
-        MODEL_REPORT: constant_rows(
-            spark, models, "model string, status string, row_count bigint, failed_checks int"
+        TABLE_REPORT: table_report,
+        MODEL_REPORT: table_report.where(table_report.table_name.isin(*MODELS)).selectExpr(
+            "table_name AS model", "status", "row_count", "failed_checks"
         ),
         CHECK_REPORT: constant_rows(
             spark,
@@ -186,13 +229,13 @@ def _reports(version: Version, outcomes: dict[str, Outcome]) -> dict[str, DataFr
     }
 
 
-def _oversize_integers(raw: Tables, model: str) -> DataFrame:
+def _oversize_integers(tables: ModelTables, model: str) -> DataFrame:
     """Well-formed integers that an intermediate model turns into null because they do not fit."""
-    table = RAW_TABLES[MODELS[model].inputs[0]]
+    table, rows = RAW_TABLES[MODELS[model].inputs[0]], tables.inputs(model)[0]
     if table in TICK_TABLES.values():
-        classified = classify_slots(latest_tick_rows(raw[table.name], table.venue), table.venue)
+        classified = classify_slots(latest_tick_rows(rows, table.venue), table.venue)
     else:
         columns = (orca if table.venue == ORCA else raydium).POOL_COLUMNS
         numbers = [(name, column) for name, column in columns.items() if column.integer_type]
-        classified = classify_fields(latest_snapshot(raw[table.name]), table, numbers)
+        classified = classify_fields(latest_snapshot(rows), table, numbers)
     return classified.where("verdict = 'too_wide'").drop("verdict")

@@ -123,11 +123,14 @@ def funded_positions(raw: Tables, latest: bool = False) -> DataFrame:
     return positions(raw, *fields, latest=latest).where("liquidity > 0")
 
 
-def live_ticks(raw: Tables, latest: bool = False, mark_arrays: bool = False) -> DataFrame:
-    """One row per live slot and snapshot, without those of Orca pools of unknown spacing.
+def live_ticks(
+    raw: Tables, latest: bool = False, mark_arrays: bool = False, unplaced: bool = False
+) -> DataFrame:
+    """One row per live slot and snapshot.
 
-    ``latest`` keeps each venue's last snapshot that has tick arrays. For ``mark_arrays`` see
-    ``operators.ticks.live_slots``.
+    ``latest`` keeps each venue's last snapshot that has tick arrays. The slots of Orca pools of
+    unknown spacing have no place on a curve, and come, with a null index, only if ``unplaced``. For
+    ``mark_arrays`` see ``operators.ticks.live_slots``.
     """
 
     def of_venue(venue: str) -> DataFrame:
@@ -137,7 +140,7 @@ def live_ticks(raw: Tables, latest: bool = False, mark_arrays: bool = False) ->
         slots = ticks.live_slots(rows, venue, mark_arrays).dropDuplicates(ticks.SLOT_KEY)
         if venue == ORCA:
             slots = ticks.attach_tick_spacing(slots, orca.tick_spacings(raw[ORCA_POOLS.name]))
-            slots = slots.where("tick_spacing IS NOT NULL")
+            slots = slots if unplaced else slots.where("tick_spacing IS NOT NULL")
         return slots.selectExpr(
             f"'{venue}' AS venue",
             "pool",

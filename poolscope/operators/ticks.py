@@ -76,24 +76,22 @@ def blank_unused_slots(text: Column | str, venue: str) -> Column:
     return F.replace(text, F.lit(SLOT_FIELDS[venue].unused_text), F.lit("null"))
 
 
-def _array_list(ticks_raw: DataFrame, venue: str) -> Column:
+def _array_list(ticks_raw: DataFrame, venue: str, with_slots: bool = True) -> Column:
     """A raw row's tick arrays as a list, from typed input or from JSON text."""
-    fields = SLOT_FIELDS[venue]
+    slots = f", ticks: array<{SLOT_FIELDS[venue].ddl}>" if with_slots else ""
     column = "tick_arrays" if venue == ORCA else "tickArrays"
     if not is_text(ticks_raw, column):
         return F.col(column) if venue == ORCA else F.map_values(column)
     text = blank_unused_slots(column, venue)
     if venue == ORCA:
-        return F.from_json(
-            text, f"array<struct<start_tick_index: int, ticks: array<{fields.ddl}>>>"
-        )
-    data = f"struct<poolId: string, startTickIndex: int, ticks: array<{fields.ddl}>>"
+        return F.from_json(text, f"array<struct<start_tick_index: int{slots}>>")
+    data = f"struct<poolId: string, startTickIndex: int{slots}>"
     return F.map_values(parse_whole(text, f"map<string, struct<parsed: struct<data: {data}>>>"))
 
 
 def tick_array_count(ticks_raw: DataFrame, venue: str) -> Column:
     """How many tick arrays a raw row holds; 0 for null, empty or cut collections."""
-    return F.coalesce(F.array_size(_array_list(ticks_raw, venue)), F.lit(0))
+    return F.coalesce(F.array_size(_array_list(ticks_raw, venue, with_slots=False)), F.lit(0))
 
 
 def latest_tick_rows(ticks_raw: DataFrame, venue: str) -> DataFrame:

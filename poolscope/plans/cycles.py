@@ -1,22 +1,22 @@
 """The whole hourly cycle in one call, starting from account dumps or from landed files.
 
 Under its target a cycle keeps ``landing``, ``history`` and ``marts``. Every step can be repeated,
-so after a stop the cycle is simply run again.
+so after a stop the cycle is simply run again. A run stores all ten tables and the outcomes of all
+78 checks. A failed check is reported, and with ``stop_on_failure`` it also holds back the tables
+that depend on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.functions.object_keys import run_stamp
-from poolscope.models.catalog import MARTS
 from poolscope.models.refresh import build_models
-from poolscope.plans.load import load_runs, load_uploads
+from poolscope.plans.load import load_landed, load_runs
 from poolscope.plans.snapshot import run_snapshot
 from poolscope.runtime import in_parallel, union_all
 from poolscope.sources.landing import Landing
-from poolscope.sources.schemas import POOL_TABLES
 from poolscope.sources.store import Store
 from poolscope.sources.tables import RawHistory, Tables
+from poolscope.sources.uploads import Uploads
 from poolscope.venues import DEFAULT_PROGRAMS, ORCA, RAYDIUM, TS, VENUES, Programs
 
 _MINT_COLUMNS = {ORCA: ("token_mint_a", "token_mint_b"), RAYDIUM: ("token_mint_0", "token_mint_1")}
@@ -28,23 +28,26 @@ def accounts_to_marts(
     token: str,
     target: str,
     programs: Programs = DEFAULT_PROGRAMS,
+    stop_on_failure: bool = False,
 ) -> Tables:
-    """Snapshot both venues' new dumps, load them, and once both are in, rebuild the six marts."""
+    """Snapshot both venues' new or grown dumps, load them, and then rebuild the models."""
     landing, history = Landing(spark, f"{target}/landing"), RawHistory(spark, f"{target}/history")
 
     def snapshot(venue: str) -> None:
-        run_snapshot(_new_dumps(dumps, landing, venue, token), venue, token, landing, programs)
+        run_snapshot(dumps, venue, token, landing, programs, only_changed=True)
 
     in_parallel(spark, snapshot, VENUES)
     load_runs(landing, history)
-    return _publish_marts(history, target)
+    return _publish_marts(history, target, stop_on_failure)
 
 
-def files_to_marts(files: DataFrame, target: str) -> Tables:
-    """Load the new uploads among ``files``, setting bad ones aside, and rebuild the six marts."""
-    history = RawHistory(files.sparkSession, f"{target}/history")
-    load_uploads(files, history)
-    return _publish_marts(history, target)
+def files_to_marts(
+    spark: SparkSession, uploads: Uploads, target: str, stop_on_failure: bool = False
+) -> Tables:
+    """Load the new uploads and finished runs, setting bad files aside, and rebuild the models."""
+    history = RawHistory(spark, f"{target}/history")
+    load_landed(uploads, history)
+    return _publish_marts(history, target, stop_on_failure)
 
 
 def depth_curves(marts: Tables) -> DataFrame:
@@ -73,16 +76,6 @@ def pool_overview(marts: Tables) -> DataFrame:
     return pools.distinct().join(curves, ["venue", "pool"], "left").fillna(0, ["live_ticks"])
 
 
-def _new_dumps(dumps: Tables, landing: Landing, venue: str, token: str) -> Tables:
-    """The dumps of which ``landing`` has no run yet; partitions of the others are not read."""
-    if not landing.log.versions():
-        return dumps
-    is_own = (F.col("raw_table") == POOL_TABLES[venue].name) & (F.col("token") == token)
-    done = landing.current_runs().where(is_own).agg(F.collect_set("stamp")).scalar()
-    is_new = ~F.array_contains(done, run_stamp(F.col(TS)))
-    return {name: dumps[name].where(is_new) for name in ("accounts", "token_accounts")}
-
-
-def _publish_marts(history: RawHistory, target: str) -> Tables:
+def _publish_marts(history: RawHistory, target: str, stop_on_failure: bool) -> Tables:
     with Store(history.spark, f"{target}/marts").writing() as version:
-        return build_models(history, version, MARTS)
+        return build_models(history, version, stop_on_failure=stop_on_failure, views=False)

@@ -1,19 +1,49 @@
-"""Upkeep of the raw history: exporting it as JSON, and copying it without repeated rows."""
+"""Upkeep of the raw history: control totals, an export as JSON, a copy without repeated rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.functions.json_text import with_types
+from poolscope.functions.json_text import pluck, with_types
+from poolscope.functions.numbers import or_zero, parse_integer
 from poolscope.functions.object_keys import snapshot_key
+from poolscope.models.unified import POOL_FIELDS
 from poolscope.operators.snapshots import snapshot_time
-from poolscope.plans.load import LEDGER, ledger
-from poolscope.runtime import in_parallel, union_all
+from poolscope.operators.ticks import SLOT_FIELDS, unnest_tick_slots
+from poolscope.plans.load import LEDGER, LOADED_RUNS, ledger, loaded_runs, summaries
+from poolscope.runtime import in_parallel, side_by_side, union_all
 from poolscope.sources.landing import Landing
-from poolscope.sources.schemas import RAW_TABLES, RawTable
-from poolscope.sources.tables import RawHistory, Tables
+from poolscope.sources.schemas import POOL_TABLES, RAW_TABLES, TICK_TABLES, RawTable
+from poolscope.sources.tables import ARRIVALS, SOURCE_KEY, RawHistory, Tables
 from poolscope.venues import TS
 
 
+def pool_totals(spark: SparkSession, raw: Tables) -> DataFrame:
+    """The rows and readable liquidity (for ticks, gross) of each raw table, snapshot and pool."""
+
+    def amounts(table: RawTable) -> DataFrame:
+        rows, paths = raw[table.name], {"pool": table.pool_path, TS: TS}
+        if table in POOL_TABLES.values():
+            paths["amount"] = POOL_FIELDS["liquidity"][table.venue].path
+        elif table not in TICK_TABLES.values():
+            paths["amount"] = "liquidity"
+        flat = pluck(rows, table.schema, paths)
+        found = [flat.withColumns({TS: snapshot_time(), "row": F.lit(1)})]
+        if table in TICK_TABLES.values():
+            gross = f"slot.{SLOT_FIELDS[table.venue].gross} AS amount"
+            slots = unnest_tick_slots(rows, table.venue).selectExpr("row_pool AS pool", TS, gross)
+            found.append(slots.where("amount != '0'"))
+        return union_all(found).withColumn("raw_table", F.lit(table.name))
+
+    return (
+        union_all(in_parallel(spark, amounts, RAW_TABLES.values()))
+        .groupBy("raw_table", TS, "pool")
+        .agg(
+            F.count("row").alias("row_count"),
+            or_zero(F.sum(parse_integer("amount"))).alias("liquidity"),
+        )
+    )
+
+
 def export_history(raw: Tables, landing: Landing, token: str) -> DataFrame:
     """Write every raw row to ``landing`` as runs of ``token``; gives the rows read back per key.
 
@@ -33,25 +63,39 @@ def export_history(raw: Tables, landing: Landing, token: str) -> DataFrame:
 def compact_history(raw: Tables, copy: RawHistory) -> DataFrame:
     """Fill the empty history ``copy`` with each distinct raw row once; gives the counts.
 
-    The seven tables appear together once all are written, in well-sized files per snapshot. If
-    ``raw`` is itself a history, its ledger comes along, so loading can go on into the copy.
+    The seven tables appear together once all are written. Each is compacted a day at a time, in one
+    shuffle before which copies are folded, so that a snapshot is not strewn over many small files.
+    If ``raw`` is itself a history, its ledger and announcements come along, and each row keeps the
+    first of the files it came from, so loading can go on into the copy.
     """
-    if copy.versions():
+    if copy.next_number():
         raise ValueError(f"{copy.root} already holds a history")
+    is_history = isinstance(raw, RawHistory)
 
-    def compact(table: RawTable) -> DataFrame:
-        before = raw[table.name]
-        once = with_types(before.distinct().hint("rebalance", TS), table.schema)
-        after = version.write(table.name, once, partition_by=[TS])
-        return union_all(
-            rows.selectExpr(f"'{table.name}' AS raw_table", TS, f"{is_copy} AS is_copy")
-            for rows, is_copy in ((before, "false"), (after, "true"))
-        )
+    def compact(table: RawTable) -> tuple[DataFrame, DataFrame]:
+        if is_history:
+            before = raw.with_lineage(table.name)
+        else:
+            before = raw[table.name].withColumn(SOURCE_KEY, F.lit(None).cast("string"))
+        day = F.left(TS, F.lit(len("yyyy-MM-dd")))
+        for (chosen,) in before.select(day).distinct().collect() or [(None,)]:
+            rows = before.where(day.eqNullSafe(chosen)).groupBy(table.schema.names)
+            once = with_types(rows.agg(F.min(SOURCE_KEY).alias(SOURCE_KEY)), table.schema)
+            after = version.add_parts(table.name, once, [TS])
+        return before, after
 
     with copy.writing() as version:
-        rows = union_all(in_parallel(copy.spark, compact, RAW_TABLES.values()))
-        if isinstance(raw, RawHistory):
-            version.write(LEDGER, ledger(raw))
+        tables = dict(zip(RAW_TABLES, in_parallel(copy.spark, compact, RAW_TABLES.values())))
+        writes = summaries(version, {name: after for name, (_, after) in tables.items()})
+        side_by_side(copy.spark, *writes)
+        if is_history:
+            logs = {LEDGER: ledger(raw), LOADED_RUNS: loaded_runs(raw), ARRIVALS: raw[ARRIVALS]}
+            version.write_all(logs)
+    rows = union_all(
+        side.selectExpr(f"'{name}' AS raw_table", TS, f"{is_copy} AS is_copy")
+        for name, sides in tables.items()
+        for side, is_copy in zip(sides, ("false", "true"))
+    )
     return rows.groupBy("raw_table", snapshot_time()).agg(
         F.count_if(~F.col("is_copy")).alias("rows_before"),
         F.count_if("is_copy").alias("rows_after"),

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from poolscope.functions.json_text import with_text, with_types
 from poolscope.functions.numbers import whole_tokens
 from poolscope.operators import accounts, assembly
-from poolscope.plans import cycles, load, maintenance, snapshot
-from poolscope.runtime import for_each_venue, materialize, work_folder
-from poolscope.sources import layouts, schemas
+from poolscope.plans import announce, cycles, drift, load, maintenance, snapshot
+from poolscope.runtime import for_each_venue, materialize, union_all, work_folder
+from poolscope.sources import folders, layouts, schemas
 from poolscope.sources.landing import Landing
 from poolscope.sources.store import open_store
 from poolscope.sources.tables import RawHistory, TableFolder, open_tables
-from poolscope.sources.uploads import open_uploads
-from poolscope.venues import ORCA, RAYDIUM, TS, session_programs, session_token
+from poolscope.sources.uploads import UploadFolder, open_uploads
+from poolscope.venues import ORCA, RAYDIUM, TS, VENUES, session_programs, session_token
 
 
 def _accounts(spark: SparkSession, source: str) -> DataFrame:
@@ -253,21 +253,48 @@ def raydium_snapshot_job(
 def load_snapshot_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load landed JSON files into the raw history; gives the status and row count of each."""
     history = RawHistory(spark, target or work_folder(spark, "history"))
-    load.load_uploads(open_uploads(spark, source), history)
-    return load.ledger(history).drop("reason")
+    load.load_landed(open_uploads(spark, source), history)
+    return load.ledger(history).select("object_key", "raw_table", "status", "row_count")
 
 
-def read_raw_snapshots(
-    spark: SparkSession, source: str, table: str = "raydium_pools_raw"
-) -> DataFrame:
-    """All rows of one raw table with its declared types, however they are stored."""
-    schema = schemas.RAW_TABLES[table].schema
-    return with_types(open_tables(spark, source)[table], schema)
+def load_snapshot_runs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load what the snapshot jobs wrote to a folder; gives each pool's rows and liquidity."""
+    history = RawHistory(spark, target or work_folder(spark, "history"))
+    load.load_landed(UploadFolder(spark, source), history)
+    return maintenance.pool_totals(spark, history)
+
+
+def read_raw_snapshots(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """The rows of the raw tables with their declared types, however they are stored.
+
+    ``source`` may also be a landing folder. Given a ``table``, its rows; otherwise those of all
+    seven, each with its ``raw_table`` and as a struct in the column of that name.
+    """
+    if any(folders.exists(spark, f"{source}/{venue}") for venue in VENUES):
+        raw = RawHistory(spark, work_folder(spark, "history"))
+        load.load_landed(UploadFolder(spark, source), raw)
+    else:
+        raw = open_tables(spark, source)
+
+    def typed(name: str) -> DataFrame:
+        return with_types(raw[name], schemas.RAW_TABLES[name].schema)
+
+    if table:
+        return typed(table)
+    return union_all(
+        typed(name).selectExpr(f"'{name}' AS raw_table", TS, f"struct(*) AS {name}")
+        for name in schemas.RAW_TABLES
+    )
+
+
+def audit_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The fields that landed files add or omit, which loading would drop or turn into null."""
+    return drift.schema_drift(open_uploads(spark, source))
 
 
 def snapshot_manifest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The files of each upload by entity, and whether the upload is complete."""
-    manifest = load.snapshot_manifest(open_uploads(spark, source))
+    """The files of each upload or run by entity, and whether it is complete."""
+    manifest = announce.snapshot_manifest(open_uploads(spark, source))
     with open_store(spark, target, "manifest").writing() as version:
         return version.write("snapshot_manifest", manifest)
 
@@ -300,6 +327,6 @@ def accounts_to_marts(
 def files_to_marts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run the cycle from landed files to checked marts; gives each pool with its curve's peak."""
     marts = cycles.files_to_marts(
-        open_uploads(spark, source), target or work_folder(spark, "cycle")
+        spark, open_uploads(spark, source), target or work_folder(spark, "cycle")
     )
     return cycles.pool_overview(marts)

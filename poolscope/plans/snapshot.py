@@ -15,7 +15,7 @@ from poolscope.operators.assembly import POOL_IN_DUMP
 from poolscope.operators.ticks import tick_array_count
 from poolscope.runtime import materialize, union_all
 from poolscope.sources import layouts, schemas
-from poolscope.sources.landing import Landing, Run
+from poolscope.sources.landing import Dump, Landing, Run
 from poolscope.sources.schemas import RAW_TABLES, RawTable
 from poolscope.sources.tables import Tables
 from poolscope.venues import DEFAULT_PROGRAMS, ORCA, RAYDIUM, TS, Programs
@@ -108,23 +108,54 @@ class TokenSnapshot:
                 return assembly.raydium_position_records(self.children, _CHILD_KINDS[table])
 
 
+def dump_sizes(dumps: Tables, venue: str, programs: Programs = DEFAULT_PROGRAMS) -> DataFrame:
+    """The fields of ``Dump`` for each dump of ``venue``.
+
+    Rows are only ever added to a dump, so its counts tell whether it has changed. Where the tables
+    are partitioned by owner and dump, they come from the file footers.
+    """
+    own_accounts = dumps["accounts"].where(F.col("owner") == programs[venue])
+    rows = union_all(
+        table.select(run_stamp(F.col(TS)).alias("stamp"), F.lit(is_account).alias("is_account"))
+        for table, is_account in ((own_accounts, True), (dumps["token_accounts"], False))
+    )
+    counts = F.expr("array(count_if(is_account), count_if(NOT is_account)) AS input_rows")
+    sizes = rows.groupBy("stamp").agg(counts).where("input_rows[0] > 0")
+    return sizes.select(F.lit(venue).alias("venue"), "*")
+
+
 def run_snapshot(
-    dumps: Tables, venue: str, token: str, landing: Landing, programs: Programs = DEFAULT_PROGRAMS
+    dumps: Tables,
+    venue: str,
+    token: str,
+    landing: Landing,
+    programs: Programs = DEFAULT_PROGRAMS,
+    only_changed: bool = False,
 ) -> list[Run]:
     """Write ``token``'s records of every dump to ``landing``, and return the runs written.
 
-    A rerun replaces the same token's same runs and nothing else. For a dump without matching
-    pools Orca writes nothing, and Raydium writes empty outputs. The files written and the pools
-    that lacked a vault are reported in the landing folder's log.
+    A rerun replaces the same token's same runs and nothing else. With ``only_changed`` it takes
+    just the dumps that are new or have grown since, such as one whose vaults landed late. For a
+    dump without matching pools Orca writes nothing, and Raydium writes empty outputs. The files
+    written and the pools that lacked a vault are reported in the landing folder's log.
     """
+    sizes = dump_sizes(dumps, venue, programs)
+    if only_changed:
+        taken = landing.current_runs().where(F.col("token") == token)
+        sizes = sizes.join(taken, sizes.columns, "left_anti")
+    due = [Dump(*row) for row in sizes.collect()]
+    if only_changed and not due:
+        return []
+    stamps = [dump.stamp for dump in due]
+    is_due = run_stamp(F.col(TS)).isin(stamps)
+    dumps = {name: dumps[name].where(is_due) for name in ("accounts", "token_accounts")}
+
     tables = [table for table in RAW_TABLES.values() if table.venue == venue]
     snapshot = TokenSnapshot(dumps, token, tables, programs)
-    own_accounts = dumps["accounts"].where(F.col("owner") == programs[venue])
-    times = (snapshot.pools if venue == ORCA else own_accounts).select(TS).distinct()
-    stamps = [stamp for (stamp,) in times.select(run_stamp(F.col(TS))).collect()]
-
+    if venue == ORCA:
+        stamps = snapshot.pools.agg(F.collect_set(run_stamp(F.col(TS)))).first()[0]
     records = {table: snapshot.records(table) for table in tables} if stamps else {}
-    runs = landing.write(token, records, stamps, {POOLS_LEFT_OUT: snapshot.pools_left_out()})
+    runs = landing.write(token, records, stamps, {POOLS_LEFT_OUT: snapshot.pools_left_out()}, due)
     log.info("wrote %d %s snapshots of %s to %s", len(stamps), venue, token, landing.folder)
     return runs
 

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from itertools import batched
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -87,7 +87,7 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes within the block at its end, as a stream never ends."""
+    """Remove what is materialized within the block at its end, as a stream never ends."""
     made: list[str] = []
     outer = _made_in_scope.set(made)
     try:
@@ -113,10 +113,18 @@ def in_parallel[Item, Result](
 ) -> list[Result]:
     """Run independent Spark actions side by side; results keep their order, errors propagate."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as threads:
-        runs = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """``in_parallel`` for steps that differ."""
+    in_parallel(spark, lambda step: step(), steps)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     # Each union analyses all that is below it again, so they are paired up rather than chained.

@@ -3,7 +3,10 @@
 They go through Hadoop, so they work on every location that Spark can read.
 """
 
-from pyspark.sql import SparkSession
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, location: str):
@@ -50,10 +53,46 @@ def create_folder(spark: SparkSession, location: str) -> None:
         raise OSError(f"could not create {location}")
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file; fails if it is already there."""
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = _open(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Make a small file appear with all its text; False if that name is already taken.
+
+    The file system decides between rivals, by a rename that refuses to overwrite.
+    """
+    folder, _, name = location.rpartition("/")
     system, path = _open(spark, location)
-    system.create(path, False).close()
+    _, draft = _open(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    stream.write(text.encode())
+    stream.close()
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+        system.getUri(), spark._jsc.hadoopConfiguration()
+    )
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    try:
+        context.rename(draft, path, spark.sparkContext._gateway.new_array(option, 0))
+    except Py4JJavaError as error:
+        system.delete(draft, False)
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
+    return True
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URIs of the files behind ``scan`` as the column ``value``; they stay in the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
 
 
 def discard(spark: SparkSession, own_folder: str) -> None:

@@ -1,152 +1,237 @@
 """Parquet outputs that readers see only once they are complete.
 
-A job writes each table to ``{root}/{table}/version={name}`` and, last of all, creates the marker
-``{root}/_commits/{name}``. Readers skip versions without a marker, so a stopped job leaves the
-previous tables as they were. Nothing is overwritten or renamed, which suits object storage.
+A job writes each table to ``{root}/{table}/version={name}`` and, last of all, the small record
+``{root}/_commits/{number}``, which says what versions make up each table. Only one job can create
+a given number. A stopped job thus leaves the previous tables as they were, and no data file is
+ever overwritten or renamed. A table is kept in one of three ways:
+
+- replaced in full (``write``, ``current``);
+- as a log of rows or changes, whose older layers are folded together (``append``, ``appended``);
+- as *parts*, partition folders listed in an index, so that a reader opens only those it wants
+  however many there are (``add_parts``, ``read_parts``).
 """
 
+import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from poolscope.runtime import empty_frame, in_parallel, work_folder
+from poolscope.runtime import constant_rows, empty_frame, in_parallel, union_all, work_folder
 from poolscope.sources import folders
 
 COMMITS = "_commits"
 VERSION = "version"
-_PARTS = "_parts"
+LAYERS_PER_FOLD = 8
+
+_INDEX = "part_index"
+_INDEX_DDL = "table_name string, folder string, part map<string, string>"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Picks rows of ``Store.parts``.
+type PartChoice = Callable[[DataFrame], DataFrame]
+
+
+class WriteConflict(RuntimeError):
+    """Another job has committed to the store since this version was begun."""
 
 
 class Version:
-    """Tables that are being written and will become visible together."""
+    """Tables that are being written and will become visible together, along with ``notes``."""
 
     def __init__(self, store: "Store", number: int):
         self.store = store
         self.number = number
         self.name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        self.notes: dict = {}
+        self._layers: dict[str, list] = {}
+        self._parted: dict[str, int] = {}
+        self._dropped: list[DataFrame] = []
 
     def path(self, table: str) -> str:
+        """The folder of this version of ``table``; what is put there replaces the table."""
+        self._layers.setdefault(table, [[self.name, 1]])
         return self.store.path(table, self.name)
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write this version of ``table`` and return it as read back from its files."""
-        df.write.partitionBy(*partition_by).parquet(self.path(table))
+        df.write.partitionBy(*partition_by).parquet(self.path(table), mode="append")
         return self.store.spark.read.schema(df.schema).parquet(self.path(table)).select(df.columns)
 
-    def write_all(
-        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
-    ) -> dict[str, DataFrame]:
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
-        written = in_parallel(
-            self.store.spark, lambda name: self.write(name, tables[name], partition_by), tables
-        )
+        written = in_parallel(self.store.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, written))
 
-    def replace_parts(self, table: str, df: DataFrame, parts: DataFrame) -> None:
-        """Write ``df`` as the new content of the partitions of ``table`` that ``parts`` lists.
+    def append(self, table: str, df: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Add a layer to the log ``table``; its rows replace earlier ones with the same ``keys``.
 
-        A listed partition for which ``df`` has no rows becomes empty. See ``Store.patched``.
+        Every ``LAYERS_PER_FOLD`` layers of one age become one. So the layers to read, and the times
+        that a row is written again, grow only with the logarithm of the number of commits.
         """
-        writes = [
-            (table, df.hint("rebalance", *parts.columns), parts.columns),
-            (f"{table}{_PARTS}", parts, ()),
-        ]
-        in_parallel(self.store.spark, lambda arguments: self.write(*arguments), writes)
+        layers, folded, commits = self.store.layers(table), [], 1
+        peers = LAYERS_PER_FOLD - 1
+        while len(layers) >= peers and layers[-peers][1] == commits:
+            layers, folded = layers[:-peers], folded + layers[-peers:]
+            commits *= LAYERS_PER_FOLD
+        if folded:
+            older = self.store.read_layers(table, df.schema, folded)
+            df = _merged(older.unionByName(df.withColumn(VERSION, F.lit(self.name))), keys)
+        self._layers[table] = [*layers, [self.name, commits]]
+        self.write(table, df)
+
+    def add_parts(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Add ``df`` to ``table`` as one part per partition; returns all this version added."""
+        self._parted[table] = len(partition_by)
+        return self.write(table, df, partition_by)
+
+    def drop_parts(self, parts: DataFrame) -> None:
+        """Take some rows of ``Store.parts`` out of their tables. Their files stay."""
+        self._dropped.append(parts.select("folder"))
 
     def commit(self) -> None:
-        if not self.store.shared and self.number < self.store.next_number():
-            raise RuntimeError(f"another job has written to {self.store.root} in the meantime")
-        folders.create_marker(self.store.spark, f"{self.store.root}/{COMMITS}/{self.name}")
+        if self._parted or self._dropped:
+            self._update_index()
+        before = self.store.record(self.number - 1)
+        record = {"tables": before["tables"] | self._layers, "notes": before["notes"] | self.notes}
+        location = self.store.record_path(self.number)
+        if not folders.publish_text(self.store.spark, location, json.dumps(record)):
+            raise WriteConflict(f"another job has written to {self.store.root} in the meantime")
+
+    def _update_index(self) -> None:
+        spark, entries = self.store.spark, []
+        for table, depth in self._parted.items():
+            for location in folders.matches(spark, self.path(table) + "/*=*" * depth):
+                steps = location.split("/")[-depth:]
+                pairs = (step.split("=") for step in steps)
+                entry = {
+                    "table_name": table,
+                    "folder": "/".join([table, f"{VERSION}={self.name}", *steps]),
+                    "part": {key: unquote(text) for key, text in pairs if text != _NULL_PARTITION},
+                }
+                entries.append(entry)
+        added = constant_rows(spark, entries, _INDEX_DDL)
+        if self._dropped:
+            kept = self.store.parts().join(union_all(self._dropped), "folder", "left_anti")
+            self.write(_INDEX, added.unionByName(kept))
+        else:
+            self.append(_INDEX, added)
 
 
 class Store:
-    """The committed tables under one root folder.
-
-    Of two jobs that write at the same time the slower fails, unless the store is ``shared`` by jobs
-    whose versions do not build on each other.
-    """
+    """The committed tables under one root folder. Of two jobs that write at once, one fails."""
 
-    def __init__(self, spark: SparkSession, root: str, shared: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.shared = shared
+        self._known = 0
 
     def path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/{VERSION}={version}"
 
-    def versions(self, table: str | None = None) -> list[str]:
-        """Committed versions, oldest first; with ``table``, only those that wrote it."""
-        committed = folders.child_names(self.spark, f"{self.root}/{COMMITS}")
-        if table is None:
-            return committed
-        written = set(folders.child_names(self.spark, f"{self.root}/{table}"))
-        return [name for name in committed if f"{VERSION}={name}" in written]
+    def record_path(self, number: int) -> str:
+        return f"{self.root}/{COMMITS}/{number:08d}"
 
     def next_number(self) -> int:
-        versions = self.versions()
-        return int(versions[-1].split("-")[0]) + 1 if versions else 0
+        """The number of commits. They have no gaps, so this is a search rather than a listing."""
+
+        def is_free(number: int) -> bool:
+            return not folders.exists(self.spark, self.record_path(number))
+
+        taken, step = self._known, 1
+        while not is_free(taken + step - 1):
+            taken, step = taken + step, 2 * step
+        self._known = bisect_left(range(taken + step - 1), True, taken, key=is_free)
+        return self._known
+
+    def record(self, number: int | None = None) -> dict:
+        """The ``tables`` and ``notes`` as of a commit, by default the last."""
+        number = self.next_number() - 1 if number is None else number
+        if number < 0:
+            return {"tables": {}, "notes": {}}
+        return json.loads(folders.read_text(self.spark, self.record_path(number)))
+
+    def layers(self, table: str) -> list:
+        """The versions that make up ``table``, oldest first, each with the commits it holds."""
+        return self.record()["tables"].get(table, [])
 
     @contextmanager
-    def writing(self, number: int | None = None) -> Iterator[Version]:
+    def writing(self) -> Iterator[Version]:
         """A new version, committed if the block ends without an error."""
-        version = Version(self, self.next_number() if number is None else number)
+        version = Version(self, self.next_number())
         yield version
         version.commit()
 
     def current_path(self, table: str) -> str:
-        versions = self.versions(table)
-        if not versions:
+        if not (layers := self.layers(table)):
             raise FileNotFoundError(f"no complete version of {table} under {self.root}")
-        return self.path(table, versions[-1])
+        return self.path(table, layers[-1][0])
 
     def superseded_paths(self, table: str) -> list[str]:
-        """The folders that ``current`` no longer reads; for such a table they may be expired."""
-        return [self.path(table, version) for version in self.versions(table)[:-1]]
+        """The older folders of ``table`` that nothing reads any more, and that may be expired."""
+        parts = self.parts(table).select(F.split("folder", "/")[1]).distinct().collect()
+        in_use = {f"{VERSION}={name}" for name, _ in self.layers(table)} | {p for (p,) in parts}
+        names = folders.child_names(self.spark, f"{self.root}/{table}")
+        newest = max(in_use, default="")
+        return [f"{self.root}/{table}/{n}" for n in names if n < newest and n not in in_use]
 
     def current(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A table that each version replaces in full; given a schema, empty until written."""
         if schema is None:
             return self.spark.read.parquet(self.current_path(table))
-        return self._read(table, schema, self.versions(table)[-1:]).select(schema.names)
-
-    def appended(self, table: str, schema: StructType) -> DataFrame:
-        """A table that each version adds rows to."""
-        return self._read(table, schema, self.versions(table)).select(schema.names)
-
-    def upserted(self, table: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-        """A table in which a version's rows replace earlier rows with the same ``keys``."""
-        values = F.struct(*(name for name in schema.names if name not in keys))
-        return (
-            self._read(table, schema, self.versions(table))
-            .groupBy(*keys)
-            .agg(F.max_by(values, VERSION).alias("newest"))
-            .select(*keys, "newest.*")
-            .select(schema.names)
-        )
-
-    def patched(self, table: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
-        """A table in which each partition is that of the last version to replace it."""
-        part_schema = StructType([schema[name] for name in partition_by])
-        newest = (
-            self._read(f"{table}{_PARTS}", part_schema, self.versions(table))
-            .groupBy(*partition_by)
-            .agg(F.max(VERSION).alias(VERSION))
-        )
-        rows = self._read(table, schema, self.versions(table))
-        return rows.join(newest, newest.columns, "left_semi").select(schema.names)
-
-    def _read(self, table: str, schema: StructType, versions: Sequence[str]) -> DataFrame:
+        return self.appended(table, schema)
+
+    def appended(self, table: str, schema: StructType, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows of a log; with ``keys``, only the last for each."""
+        return _merged(self.read_layers(table, schema, self.layers(table)), keys)
+
+    def parts(self, table: str | None = None) -> DataFrame:
+        """``table_name``, ``folder`` and ``part``, which maps partition columns to their text."""
+        index = self.appended(_INDEX, StructType.fromDDL(_INDEX_DDL))
+        return index.where(F.col("table_name") == table) if table else index
+
+    def read_parts(
+        self, table: str, schema: StructType, choose: PartChoice = lambda parts: parts
+    ) -> DataFrame:
+        """The rows of the chosen parts of ``table``. One name per part reaches the driver."""
+        chosen = choose(self.parts(table)).select("folder").collect() if self.layers(table) else []
+        return self.read_folders(table, schema, [name for (name,) in chosen]).drop(VERSION)
+
+    def read_layers(self, table: str, schema: StructType, layers: Sequence) -> DataFrame:
+        return self.read_folders(table, schema, [f"{table}/{VERSION}={n}" for n, _ in layers])
+
+    def read_folders(self, table: str, schema: StructType, names: Sequence[str]) -> DataFrame:
+        """The rows in some folders of ``table``, named from the root, with their ``version``."""
         versioned = StructType([*schema, StructField(VERSION, StringType())])
-        if not versions:
+        if not names:
             return empty_frame(self.spark, versioned)
         reader = self.spark.read.schema(versioned).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(self.path(table, version) for version in versions))
+        return reader.parquet(*(f"{self.root}/{name}" for name in names)).select(versioned.names)
 
 
 def open_store(spark: SparkSession, root: str | None, purpose: str) -> Store:
     """The store at ``root``; without a root, a new one in the shared working folder."""
     return Store(spark, root or work_folder(spark, purpose))
+
+
+def parts_like(rows: DataFrame) -> PartChoice:
+    """Chooses the parts whose partition values are among ``rows``."""
+
+    def choose(parts: DataFrame) -> DataFrame:
+        typed = {f.name: F.col("part")[f.name].cast(f.dataType) for f in rows.schema}
+        return parts.withColumns(typed).join(rows.distinct(), rows.columns, "left_semi")
+
+    return choose
+
+
+def _merged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    names = [name for name in rows.columns if name != VERSION]
+    if not keys:
+        return rows.select(names)
+    newest = F.max_by(F.struct(*(name for name in names if name not in keys)), VERSION)
+    return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*").select(names)

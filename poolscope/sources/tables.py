@@ -1,14 +1,27 @@
 """Input tables by name, from a folder of Parquet tables or from a stored raw history."""
 
+from collections import defaultdict
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from poolscope.sources import folders
-from poolscope.sources.schemas import FEED_TABLES, RAW_TABLES
-from poolscope.sources.store import COMMITS, VERSION, Store
+from poolscope.sources.schemas import FEED_TABLES, ORCA_POOLS, RAW_TABLES
+from poolscope.sources.store import COMMITS, VERSION, PartChoice, Store
+from poolscope.venues import TS
+
+ARRIVALS = "snapshot_arrivals"
+PROFILES = "snapshot_profiles"
+NEWEST_ORCA_POOLS = "newest_orca_pools"
+# Stored with every row of a history: the ``object_key`` of the file that it came from.
+SOURCE_KEY = "source_key"
+
+_PROFILES_DDL = f"""raw_table string, table_name string, {TS} timestamp_ntz, row_count bigint,
+    null_rows array<bigint>"""
+_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Tables(Protocol):
@@ -37,10 +50,75 @@ class TableFolder:
 
 
 class RawHistory(Store):
-    """The seven raw tables as the load jobs append them: typed, and partitioned by snapshot."""
+    """The seven raw tables as the load jobs keep them, typed and in parts by snapshot, and the
+    ``snapshot_arrivals`` that the loads announce.
+
+    Given ``only``, rows of ``venue`` and ``extraction_timestamp``, it shows just those snapshots.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, only: DataFrame | None = None):
+        super().__init__(spark, root)
+        self.only = only
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.appended(name, RAW_TABLES[name].schema)
+        if name == ARRIVALS:
+            return self.appended(name, StructType.fromDDL(f"{FEED_TABLES[name]}, token string"))
+        return self.with_lineage(name).drop(SOURCE_KEY)
+
+    def with_lineage(self, name: str, choose: PartChoice = lambda parts: parts) -> DataFrame:
+        """The chosen parts of a raw table, with the ``SOURCE_KEY`` of each row."""
+        schema = StructType([*RAW_TABLES[name].schema, StructField(SOURCE_KEY, StringType())])
+        return self.read_parts(name, schema, choose)
+
+    def parts(self, table: str | None = None) -> DataFrame:
+        return self._shown(super().parts(table), "table_name", F.col("part")[TS])
+
+    def profiles(self) -> DataFrame:
+        """Row and null counts of each raw table and its staging view, to be summed by snapshot."""
+        stored = self.appended(PROFILES, StructType.fromDDL(_PROFILES_DDL))
+        return self._shown(stored, "raw_table", F.col(TS))
+
+    def latest(self) -> Tables:
+        """Each raw table's latest snapshot that has staged rows, for ticks the last with a tick
+        array. No other snapshot's folder is listed or opened."""
+        newest = (
+            self.profiles()
+            .where("table_name != raw_table")
+            .groupBy("raw_table", TS)
+            .agg(F.sum("row_count").alias("rows"))
+            .where("rows > 0")
+            .groupBy(F.col("raw_table").alias("table_name"))
+            .agg(F.max(TS).alias(TS))
+        )
+        parts = self.parts().withColumn(TS, F.col("part")[TS].try_cast("timestamp_ntz"))
+        chosen = defaultdict(list)
+        for part in parts.join(newest, ["table_name", TS], "left_semi").collect():
+            chosen[part.table_name].append(part.folder)
+        return _Folders(self, chosen)
+
+    def newest_orca_pools(self) -> DataFrame:
+        """The newest raw row of every Orca pool ever loaded, for what never changes in a pool."""
+        return self.current(NEWEST_ORCA_POOLS, ORCA_POOLS.schema)
+
+    def _shown(self, rows: DataFrame, table_column: str, time: Column) -> DataFrame:
+        if self.only is None:
+            return rows
+        wanted = self.only.select("venue", F.col(TS).try_cast("timestamp_ntz").alias("time"))
+        venue = F.substring_index(table_column, "_", 1)
+        keyed = rows.withColumns({"venue": venue, "time": time.try_cast("timestamp_ntz")})
+        return keyed.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+
+
+class _Folders:
+    """Raw tables made of the given folders of a history."""
+
+    def __init__(self, history: RawHistory, names: dict[str, list[str]]):
+        self.history = history
+        self.names = names
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self.history.read_folders(name, RAW_TABLES[name].schema, self.names[name])
+        return rows.drop(VERSION)
 
 
 class HistoryStream:
@@ -48,6 +126,7 @@ class HistoryStream:
 
     A stream may also see the rows of a load that stopped before its commit. Those come from whole
     files and are loaded again, so they are merely copies, which the streaming jobs count once.
+    A run that is taken again adds its rows to the stream, which cannot withdraw the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -68,6 +147,17 @@ def open_tables(spark: SparkSession, location: str, streaming: bool = False) ->
     return TableFolder(spark, location, streaming)
 
 
+def new_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """A stream of the ``path`` of each file that appears at ``pattern``; none is opened."""
+    reader = file_stream(spark).format("binaryFile").schema(_FILE_DDL)
+    return reader.load(pattern, recursiveFileLookup=True).select("path")
+
+
+def commit_stream(store: Store) -> DataFrame:
+    """A stream that has a batch whenever something has been committed to ``store``."""
+    return new_files(store.spark, f"{store.root}/{COMMITS}/[0-9]*")
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes late files; by default Spark skips those a week behind."""
     return spark.readStream.option("maxFileAge", "36500d")

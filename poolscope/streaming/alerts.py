@@ -5,31 +5,34 @@ alert table therefore does not depend on the order of arrival.
 """
 
 from abc import abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poolscope.functions.prices import in_range
+from poolscope.functions.times import epoch_seconds
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, POSITION_KEY, STATE_KEY
-from poolscope.operators.snapshots import newest_rows, timeline
-from poolscope.runtime import union_all
+from poolscope.operators.snapshots import timeline
+from poolscope.runtime import materialize, side_by_side, union_all
 from poolscope.sources.store import Version
 from poolscope.sources.tables import Tables
-from poolscope.streaming.job import VersionedStreamJob, retain
+from poolscope.streaming.job import HOUR, VersionedStreamJob, by_hour, retain
 from poolscope.venues import TS
 
 ALERTS = "alerts"
 OBSERVATIONS = "observations"
 NEWEST_OBSERVATIONS = "newest_observations"
+NEARBY_HOURS = 2
 
 
 class TimelineAlerts(VersionedStreamJob):
     """Keeps the alerts of timelines that are identified by ``KEY``.
 
-    In-order rows need only each timeline's newest observation, which is kept apart. The full
-    history is read only for a batch with late rows, and then only their timelines are shuffled.
+    In-order rows need only each timeline's newest observation, which is kept apart. The log of all
+    observations is in parts by hour, and a late row reads just the hours around it.
     """
 
     KEY: list[str]
@@ -44,18 +47,16 @@ class TimelineAlerts(VersionedStreamJob):
         """Adds ``raised`` and the alert's columns to observations with their ``previous`` one."""
 
     def apply(self, batch: DataFrame, version: Version) -> None:
-        fresh = version.write(OBSERVATIONS, self.observations(batch, version))
-        newest = self.store.current(NEWEST_OBSERVATIONS, fresh.schema)
-        known = [newest]
+        logged = by_hour(version, OBSERVATIONS, self.observations(batch, version))
+        fresh = logged.drop(HOUR)
+        arrived = fresh.withColumn("first_seen", F.col(TS))
+        newest = self.store.current(NEWEST_OBSERVATIONS, arrived.schema)
         late = (
-            fresh.groupBy(*self.KEY)
-            .agg(F.min(TS).alias("earliest"))
-            .join(newest, self.KEY)
-            .where(F.col("earliest") < F.col(TS))
+            fresh.select(*self.KEY, TS)
+            .join(newest.select(*self.KEY, "first_seen", F.col(TS).alias("last_seen")), self.KEY)
+            .where(F.col(TS) < F.col("last_seen"))
         )
-        if not late.isEmpty():
-            history = self.store.appended(OBSERVATIONS, fresh.schema)
-            known.append(history.join(late, self.KEY, "left_semi"))
+        known = [newest.drop("first_seen"), *self._neighbours(late, logged.schema)]
 
         in_time = timeline(self.KEY)
         steps = (
@@ -67,15 +68,43 @@ class TimelineAlerts(VersionedStreamJob):
         )
         # An old observation with a new predecessor is always written, to withdraw its old alert.
         verdicts = self.assess(steps).where("raised OR NOT is_new").select(self._schema().names)
-        version.write_all(
-            {
-                ALERTS: verdicts,
-                NEWEST_OBSERVATIONS: newest_rows(fresh.unionByName(newest), self.KEY),
-            }
+        state = F.struct(*(name for name in fresh.columns if name not in self.KEY))
+        newest = (
+            arrived.unionByName(newest)
+            .groupBy(*self.KEY)
+            .agg(F.max_by(state, TS).alias("state"), F.min("first_seen").alias("first_seen"))
+            .select(*self.KEY, "state.*", "first_seen")
         )
+        side_by_side(
+            self.spark,
+            lambda: version.append(ALERTS, verdicts, [*self.KEY, TS]),
+            lambda: version.write(NEWEST_OBSERVATIONS, newest),
+        )
+
+    def _neighbours(self, late: DataFrame, schema: StructType) -> Iterator[DataFrame]:
+        """Logged observations, among which are the one before and the one after each late row.
+
+        The search begins ``NEARBY_HOURS`` to either side, and widens only for rows in a gap.
+        """
+        parts, reach = self.store.parts(OBSERVATIONS), 3600 * NEARBY_HOURS
+        late = late.withColumnRenamed(TS, "late_at").distinct()
+        hour = F.floor(epoch_seconds("late_at") / 3600) * 3600
+        begins = epoch_seconds(F.col("part")[HOUR].cast("timestamp_ntz"))
+        while hours := late.agg(F.collect_set(hour.cast("bigint"))).first()[0]:
+            is_near = F.exists(F.lit(hours), lambda at: F.abs(begins - at) <= reach)
+            rows = self.store.read_parts(OBSERVATIONS, schema, lambda found: found.where(is_near))
+            yield rows.drop(HOUR).join(late, self.KEY, "left_semi")
+            if parts.where(~is_near).isEmpty():
+                return
+            ahead = epoch_seconds(TS) - epoch_seconds("late_at")
+            has_previous = F.bool_or(ahead.between(-reach, 0)) | F.expr("late_at < first_seen")
+            is_placed = has_previous & F.bool_or(ahead.between(0, reach))
+            searched = late.join(rows.select(*self.KEY, TS), self.KEY, "left").groupBy(late.columns)
+            unplaced = searched.agg(is_placed.alias("is_placed")).where("is_placed IS NOT TRUE")
+            late, reach = materialize(unplaced.drop("is_placed"), "late"), 8 * reach
 
     def result(self) -> DataFrame:
-        verdicts = self.store.upserted(ALERTS, self._schema(), [*self.KEY, TS])
+        verdicts = self.store.appended(ALERTS, self._schema(), [*self.KEY, TS])
         return verdicts.where("raised").drop("raised")
 
     def _schema(self) -> StructType:

@@ -128,7 +128,7 @@ class HourlyPositionTotals(VersionedStreamJob):
             )
             .where("touched")
         )
-        version.write(self.TABLE, changed_hours.drop("touched"))
+        version.append(self.TABLE, changed_hours.drop("touched"), self.KEY)
 
     def result(self) -> DataFrame:
-        return self.store.upserted(self.TABLE, StructType.fromDDL(self.DDL), self.KEY)
+        return self.store.appended(self.TABLE, StructType.fromDDL(self.DDL), self.KEY)

@@ -1,22 +1,25 @@
 """Rebuilding the marts whenever both venues have announced a snapshot not yet consumed."""
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poolscope.functions.times import epoch_seconds
-from poolscope.models.catalog import MARTS
-from poolscope.models.refresh import build_models
+from poolscope.models.refresh import TABLE_REPORT, TABLE_REPORT_DDL, build_models
 from poolscope.runtime import in_parallel, union_all
 from poolscope.sources.schemas import RAW_TABLES
 from poolscope.sources.store import Store, Version
-from poolscope.sources.tables import Tables
+from poolscope.sources.tables import ARRIVALS, RawHistory, Tables, commit_stream
 from poolscope.streaming.job import StreamJob
 from poolscope.venues import TS, VENUES
 
 ANNOUNCEMENTS = "announcements"
 CURSORS = "cursors"
 REFRESH_LOG = "refresh_log"
+TABLE_LOG = "table_log"
+REFRESHES_AT_ONCE = 4
 
 # An announcement's place in the stream: batch, arrival in microseconds, and event id.
 type Place = list[int]
@@ -29,40 +32,49 @@ _LOG_DDL = """refresh_no int, event_id bigint, orca_snapshot timestamp_ntz, orca
 class AnnouncedTables:
     """Raw tables cut to the snapshots that their venue has announced.
 
-    A short list of them becomes a plain filter, which prunes the scans; a long one is joined.
+    The list is a subquery, so that it prunes partitions however long it has become.
     """
 
-    MAX_LISTED = 2_000
-
     def __init__(self, raw: Tables, announcements: DataFrame):
         self.raw = raw
         self.announcements = announcements
-        self.listed = announcements.select("venue", TS).take(self.MAX_LISTED + 1)
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows, venue = self.raw[name], RAW_TABLES[name].venue
-        if len(self.listed) > self.MAX_LISTED:
-            return rows.join(self.announcements.where(F.col("venue") == venue), TS, "left_semi")
-        return rows.where(F.col(TS).isin([time for of, time in self.listed if of == venue]))
+        own = self.announcements.where(F.col("venue") == RAW_TABLES[name].venue)
+        times = own.agg(F.collect_set(TS)).scalar()
+        return self.raw[name].where(F.array_contains(times, F.col(TS)))
 
 
 class MartRefresher(StreamJob):
-    """Follows ``snapshot_arrivals`` and publishes the six marts of ``raw`` in ``{target}/marts``.
+    """Follows ``snapshot_arrivals`` and rebuilds the checked models of ``raw`` in ``target/marts``.
 
-    A refresh commits its marts, checks, log line and both venues' cursors as one version. Readers
-    thus never see half of it, and a restart neither skips nor repeats one.
+    A refresh commits its tables, 78 check outcomes, log lines and both venues' cursors as one
+    version. Readers thus never see half of it, and a restart neither skips nor repeats one. For
+    ``stop_on_failure`` and ``views`` see ``build_models``.
     """
 
-    def __init__(self, spark: SparkSession, target: str, raw: Tables):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        raw: Tables,
+        stop_on_failure: bool = False,
+        views: bool = False,
+    ):
         super().__init__(spark, target)
         self.raw = raw
+        self.options = {"stop_on_failure": stop_on_failure, "views": views}
         self.marts = Store(spark, f"{self.store.root}/marts")
 
     def rows(self, streams: Tables) -> DataFrame:
-        return streams["snapshot_arrivals"]
+        return streams[ARRIVALS]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        announcements = self._record(batch, batch_id)
+        self.consume(batch, batch_id)
+
+    def consume(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Take in announcements, some perhaps heard before, and make the refreshes now due."""
+        announcements = self._record(arrivals, batch_id)
         consumed = self.cursors().agg(F.max("place")).first()[0]
         due: list[tuple[Version, Place]] = []
         first_number = self.marts.next_number()
@@ -70,9 +82,14 @@ class MartRefresher(StreamJob):
             due.append((Version(self.marts, first_number + len(due)), consumed))
 
         # A backlog of refreshes is built side by side, and published in order.
-        in_parallel(self.spark, lambda refresh: self._build(announcements, *refresh), due)
-        for version, _ in due:
-            version.commit()
+        for some in batched(due, REFRESHES_AT_ONCE):
+            built = in_parallel(self.spark, lambda one: self._build(announcements, *one), some)
+            for (version, _), logs in zip(some, built):
+                number = self.marts.record()["notes"].get("refresh_no", 0) + 1
+                version.notes["refresh_no"] = number
+                for name, lines in logs.items():
+                    version.append(name, lines.withColumn("refresh_no", F.lit(number)))
+                version.commit()
 
     def cursors(self) -> DataFrame:
         """Each venue's last consumed announcement."""
@@ -81,6 +98,15 @@ class MartRefresher(StreamJob):
     def result(self) -> DataFrame:
         return self.marts.appended(REFRESH_LOG, StructType.fromDDL(_LOG_DDL))
 
+    def table_log(self) -> DataFrame:
+        """What became of each raw table and model in each refresh, and the newest announcements."""
+        newest = [f"{venue}_snapshot" for venue in VENUES]
+        times = ", ".join(f"{name} timestamp_ntz" for name in newest)
+        ddl = f"{TABLE_REPORT_DDL}, refresh_no int, {times}"
+        return self.marts.appended(TABLE_LOG, StructType.fromDDL(ddl)).select(
+            "refresh_no", "table_name", *newest, "status", "row_count", "checks", "failed_checks"
+        )
+
     def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the first announcement of each snapshot; gives all so far."""
         schema = StructType.fromDDL(_ANNOUNCEMENTS_DDL)
@@ -92,12 +118,17 @@ class MartRefresher(StreamJob):
             .join(self.store.appended(ANNOUNCEMENTS, schema), ["venue", TS], "left_anti")
         )
         with self.store.writing() as version:
-            version.write(ANNOUNCEMENTS, unheard.where(F.col("venue").isin(*VENUES)))
+            version.append(ANNOUNCEMENTS, unheard.where(F.col("venue").isin(*VENUES)))
         return self.store.appended(ANNOUNCEMENTS, schema)
 
-    def _build(self, announcements: DataFrame, version: Version, firing: Place) -> None:
+    def _build(self, announcements: DataFrame, version: Version, firing: Place) -> Tables:
+        """Write one refresh and its cursors; gives the lines for the two logs."""
         so_far = announcements.where(F.col("place") <= _literal(firing))
-        marts = build_models(AnnouncedTables(self.raw, so_far), version, MARTS)
+        if isinstance(self.raw, RawHistory):
+            announced = RawHistory(self.spark, self.raw.root, only=so_far)
+        else:
+            announced = AnnouncedTables(self.raw, so_far)
+        marts = build_models(announced, version, **self.options)
         pools = union_all(
             marts[f"{venue}_pools_metadata"].selectExpr(
                 f"{TS} AS {venue}_time", f"pool_address AS {venue}_pool"
@@ -105,7 +136,6 @@ class MartRefresher(StreamJob):
             for venue in VENUES
         )
         log_line = pools.selectExpr(
-            f"{version.number + 1} AS refresh_no",
             f"{firing[-1]}L AS event_id",
             *(f"max({venue}_time) AS {venue}_snapshot" for venue in VENUES),
             *(f"count(DISTINCT {venue}_pool) AS {venue}_pools" for venue in VENUES),
@@ -113,7 +143,20 @@ class MartRefresher(StreamJob):
         cursors = so_far.groupBy("venue").agg(
             F.max_by(TS, "place").alias(TS), F.max("place").alias("place")
         )
-        version.write_all({REFRESH_LOG: log_line, CURSORS: cursors})
+        version.write(CURSORS, cursors)
+        times = so_far.groupBy("venue").agg(F.max(TS)).collect()
+        newest = {f"{venue}_snapshot": F.lit(time).cast("timestamp_ntz") for venue, time in times}
+        return {REFRESH_LOG: log_line, TABLE_LOG: marts[TABLE_REPORT].withColumns(newest)}
+
+
+class HistoryRefresher(MartRefresher):
+    """The same for a ``RawHistory``, driven by the announcements that its own loads commit."""
+
+    def rows(self, streams: Tables) -> DataFrame:
+        return commit_stream(self.raw)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.consume(self.raw[ARRIVALS], batch_id)
 
 
 def _next_firing(announcements: DataFrame, consumed: Place | None) -> Place | None:

@@ -39,6 +39,14 @@ def large_sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The sample tables with nulls, repeated rows and repeated keys, where they are at hand."""
+    if not os.path.isdir(folder := f"{os.environ['TEST_DATA_DIR']}/odd"):
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def rough_dir(spark, tmp_path_factory) -> str:
     return write_rough_tables(tmp_path_factory.mktemp("rough"), seed=1)

@@ -10,11 +10,13 @@ import pytest
 from poolscope.analytics import queries as analytics
 from poolscope.definitions import definition
 from poolscope.functions.json_text import with_types
-from poolscope.plans import load, maintenance, queries
+from poolscope.models import queries as models
+from poolscope.plans import drift, load, maintenance, queries
 from poolscope.sources.landing import Landing
-from poolscope.sources.schemas import ORCA_POSITIONS, RAW_TABLES
+from poolscope.sources.schemas import FEED_TABLES, ORCA_POSITIONS, RAW_TABLES
 from poolscope.sources.store import Version
 from poolscope.sources.tables import RawHistory, TableFolder
+from poolscope.sources.uploads import UploadFolder, UploadTable
 from poolscope.venues import TRACKED_MINT, TS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, dicts, run_sql, table_rows, tuples
@@ -69,6 +71,97 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, monkeypatch)
         assert tuples(history["orca_positions_raw"], "pubkey") == [("a",), ("a",), ("b",)]
 
 
+def test_large_files_are_read_in_pieces_and_block_no_others(spark, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "2000"})
+    settings({"spark.sql.files.maxPartitionBytes": "20000"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    names = [f'{number} é }}, {{ "]' for number in range(100)]
+    large = positions_body(*names)
+    # The last three bodies are deliberately damaged.
+    bodies = [positions_body("small"), large, large[:-1], f"{large} x", f"{large[:-1]}, 7]"]
+    for hour, body in enumerate(bodies, start=10):
+        upload(tmp_path / "landing", hour, body)
+    history = RawHistory(spark, tmp_path / "history")
+    load.load_uploads(UploadFolder(spark, tmp_path / "landing", max_body_bytes=2000), history)
+    lines = tuples(load.ledger(history), "object_key", "status", "row_count")
+    outcomes = [line[1:] for line in lines]
+    assert outcomes == [("loaded", 1), ("loaded", 100), *[("quarantined", 0)] * 3]
+    assert tuples(history["orca_positions_raw"], "pubkey") == sorted(zip(["small", *names]))
+
+
+def test_a_run_replaces_only_its_own_rows_and_only_when_whole(spark, tmp_path, monkeypatch):
+    landing, history = Landing(spark, tmp_path / "landing"), RawHistory(spark, tmp_path / "history")
+
+    def export(token: str, name: str) -> None:
+        rows = RawRows(spark, orca_positions_raw=[orca_position(name, "p", T1)])
+        landing.write(token, {ORCA_POSITIONS: rows[ORCA_POSITIONS.name]})
+
+    def loaded() -> list[tuple]:
+        load.load_runs(landing, history, UploadFolder(spark, landing.folder).listing)
+        return tuples(history[ORCA_POSITIONS.name], "pubkey")
+
+    export("Tok", "old")
+    export("Other", "kept")
+    assert loaded() == [("kept",), ("old",)]
+    export("Tok", "new")
+    export("Other", "damaged")
+    # A deliberately cut line beside the attempt's own file.
+    (max(tmp_path.glob("landing/orca/position/token=Other/*/*")) / "more.json").write_text('{"pub')
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Version, "commit", lambda _: 1 / 0)
+        export("Tok", "unfinished")
+    assert loaded() == [("kept",), ("new",)]
+    statuses = tuples(load.ledger(history).groupBy("status").sum("row_count"))
+    assert statuses == [("ignored", 0), ("loaded", 2), ("quarantined", 0)]
+    assert load.ledger(history).count() == 6
+
+
+def test_added_and_omitted_fields_are_found_at_every_depth(spark):
+    slots = [raydium_slot() | {"Tick": 1}, raydium_slot(1) | {"Tick": {"below": 1}}]
+    del slots[0]["liquidityNet"]
+    odd, plain = raydium_ticks("p", T1, (0, slots), (60, None)), raydium_ticks("q", T1)
+    pool = dict.fromkeys(RAW_TABLES["raydium_pools_raw"].schema.names)
+    bodies = [
+        ("tick", json.dumps([odd, odd, plain], indent=1)),
+        ("tick", json.dumps([odd, {"pool": None, TS: T1}])),
+        # Deliberately cut short.
+        ("tick", json.dumps([odd])[:-1]),
+        ("pool", json.dumps([pool | {"extension": {"error": "x", "why": None}}])),
+    ]
+    files = [
+        (f"raydium/{name}/Tok_2025-05-01_1{day}-00-00_{name}s.json", datetime(2025, 5, day), body)
+        for day, (name, body) in enumerate(bodies, start=1)
+    ]
+    uploads = UploadTable(spark.createDataFrame(files, FEED_TABLES["snapshot_files"]))
+    found = drift.schema_drift(uploads)
+    columns = ("path", "drift", "records", "files", "day(first_landed)", "day(last_landed)")
+    assert tuples(found.selectExpr(*columns)) == [
+        ("extension.why", "unknown", 1, 1, 4, 4),
+        ("tickArrays", "missing", 1, 1, 2, 2),
+        ("tickArrays.*.parsed.data.ticks.Tick", "unknown", 3, 2, 1, 2),
+        ("tickArrays.*.parsed.data.ticks.liquidityNet", "missing", 3, 2, 1, 2),
+    ]
+
+
+def test_an_export_loads_back_equal_and_checks_alike(spark, rough_dir, tmp_path):
+    landing, first, second = (str(tmp_path / name) for name in ("landing", "first", "second"))
+    queries.write_snapshot_json(spark, rough_dir, landing)
+    queries.load_snapshot_files(spark, landing, first)
+    for name, table in RAW_TABLES.items():
+        original = with_types(TableFolder(spark, rough_dir)[name], table.schema)
+        assert_same_rows(dicts(RawHistory(spark, first)[name]), dicts(original))
+    from_counts, from_rows = (models.refresh_marts(spark, raw) for raw in (first, rough_dir))
+    assert tuples(from_counts) == tuples(from_rows)
+
+    queries.compact_raw_history(spark, first, second)
+    copy = RawHistory(spark, second)
+    assert load.loaded_snapshots(copy).where("files = 0").isEmpty()
+    load.load_landed(UploadFolder(spark, landing), copy)
+    assert copy.next_number() == 1
+    tables = queries.read_raw_snapshots(spark, second).select("raw_table").distinct()
+    assert tuples(tables) == sorted(zip(RAW_TABLES))
+
+
 def test_tick_arrays_are_loaded_without_loss(spark, tmp_path):
     row = raydium_ticks("p", T1, (0, [raydium_slot(0, -(2**127)) | {"unknown": [2**70]}]))
     path = tmp_path / "landing/raydium/tick/Tok_2025-05-01_10-00-00_ticks.json"

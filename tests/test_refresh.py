@@ -5,10 +5,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from poolscope.models import queries, refresh
+from poolscope.models import published, queries, refresh
 from poolscope.models.catalog import MODELS, STAGING, ModelTables
 from poolscope.models.integer_text import BAD_VALUES, check_integer_text
 from poolscope.models.rules import NOT_NULL, UNIQUE
+from poolscope.sources.schemas import RAW_TABLES
 from poolscope.sources.store import Store
 from poolscope.sources.tables import TableFolder
 from tests.support.compare import dicts, tuples
@@ -23,6 +24,7 @@ from tests.support.records import (
     raydium_slot,
     raydium_ticks,
 )
+from tests.support.rough_tables import write_table
 
 CLEAN = {
     "orca_pools_raw": [orca_pool("o", T1)],
@@ -33,7 +35,57 @@ CLEAN = {
 
 
 def test_all_rules_are_declared():
-    assert (sum(map(len, NOT_NULL.values())), len(UNIQUE)) == (74, 4)
+    stamped = {
+        "orca_pools_raw": "whirlpool",
+        "raydium_pools_raw": "timestamp",
+        "raydium_ticks_raw": "pool",
+        "raydium_pools_positions_raw": "poolId",
+        "raydium_personal_position_raw": "nftMint poolId",
+        "stg_orca_pools_raw": """pool_address whirlpools_config token_mint_a token_mint_b
+            token_vault_a token_vault_b""",
+        "stg_raydium_pools_raw": """pool_address program space amm_config owner token_mint_0
+            token_mint_1 token_vault_0 token_vault_1 mint_decimals_0 mint_decimals_1 pool_name
+            pool_type""",
+        "orca_pools_metadata": """pool_address token_mint_a token_mint_b token_a_amount
+            token_b_amount tick_spacing sqrt_price liquidity tick_current_index fee_rate
+            protocol_fee_rate""",
+        "raydium_pools_metadata": """pool_address token_mint_0 token_mint_1 mint_decimals_0
+            mint_decimals_1 token_vault_0_amount token_vault_1_amount token_vault_0_balance
+            token_vault_1_balance liquidity sqrt_price_x64 tick_current tick_spacing""",
+    }
+    unstamped = {
+        "orca_pools_tokens_amount": """pool_address token_mint_a token_mint_b token_a_amount
+            token_b_amount""",
+        "raydium_pools_tokens_amount": """pool_address token_a_mint token_b_mint token_a_balance
+            token_b_balance""",
+        "orca_pools_liquidity_distribution": "pool tick_index active_liquidity",
+        "raydium_pools_liquidity_distribution": "poolId tick_index active_liquidity",
+    }
+    expected = {name: f"{names} extraction_timestamp" for name, names in stamped.items()}
+    expected |= unstamped
+    assert NOT_NULL == {name: tuple(names.split()) for name, names in expected.items()}
+    assert sum(map(len, NOT_NULL.values())) == 74
+    marts = [name for name in expected if name.endswith(("_metadata", "_tokens_amount"))]
+    assert UNIQUE == dict.fromkeys(marts, "pool_address")
+
+
+def test_a_later_session_opens_the_models_by_name(spark, tmp_path):
+    raw, target = str(tmp_path / "raw"), str(tmp_path / "marts")
+    dirty = CLEAN | {"orca_pools_raw": [orca_pool("o", T1, whirlpools_config=None)]}
+    for name in RAW_TABLES:
+        write_table(raw, name, dirty.get(name, []), part="1")
+    described = queries.open_published_models(spark, raw, target)
+    catalog = {row[:2]: row[2:] for row in tuples(described)}
+    assert catalog["stg_orca_pools_raw", "whirlpools_config"] == ("view", "failed", 1, 1)
+    assert catalog["stg_orca_pools_position", "pubkey"] == ("view", "passed", 0, 0)
+    assert catalog["raydium_pools_liquidity_distribution", "poolId"] == ("table", "passed", 1, 0)
+    assert len({model for model, _ in catalog}) == 12
+
+    write_table(raw, "raydium_pools_raw", [raydium_pool("later", T2)], part="2")
+    later = spark.newSession()
+    published.open_models(later, raw, target)
+    counts = [later.table(n).count() for n in ("stg_raydium_pools_raw", "raydium_pools_metadata")]
+    assert counts == [2, 1] and Store(spark, target).next_number() == 1
 
 
 def test_null_and_row_counts_match_the_rows(spark, rough_dir):

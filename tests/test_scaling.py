@@ -2,24 +2,33 @@
 
 import re
 from collections import Counter
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from poolscope import runtime
 from poolscope.analytics import audits, depth, markets, positions
+from poolscope.functions.json_text import with_types
+from poolscope.functions.numbers import WIDE
 from poolscope.models import unified
 from poolscope.models.catalog import MODELS, ModelTables
+from poolscope.models.refresh import build_models
 from poolscope.operators.accounts import decode_accounts
 from poolscope.operators.joins import join_summary
-from poolscope.operators.running import cumulative_liquidity
+from poolscope.operators.running import cumulative_liquidity, running_sums
+from poolscope.plans.load import summaries
 from poolscope.plans.maintenance import compact_history
 from poolscope.sources import folders
 from poolscope.sources.layouts import ORCA_POOL
+from poolscope.sources.schemas import RAW_TABLES
 from poolscope.sources.store import Store
 from poolscope.sources.tables import RawHistory, TableFolder
+from poolscope.venues import TS
 from tests.support.compare import tuples
-from tests.support.records import T1, RawRows, orca_pool
+from tests.support.records import T1, RawRows, orca_pool, orca_slot, orca_ticks
 
 # No broadcasts, and thresholds so low that a few thousand rows on one key count as skew.
 AS_IF_LARGE = {
@@ -76,10 +85,69 @@ def test_json_text_is_parsed_once_per_row(spark, rough_dir):
     assert plan_of(unified.live_ticks(raw)).count("from_json") == 3
 
 
-def test_a_curve_scans_its_ticks_once(spark, sample_dir):
+def test_a_curve_is_summed_without_scanning_the_raw_ticks_again(spark, sample_dir):
     curve = ModelTables(TableFolder(spark, sample_dir))["raydium_pools_liquidity_distribution"]
-    curve.collect()
-    assert plan_of(curve).split("== Initial Plan ==")[0].count("FileScan") == 1
+    assert curve.inputFiles() and not any("ticks_raw" in path for path in curve.inputFiles())
+
+
+def test_a_full_refresh_opens_only_the_latest_snapshot(spark, tmp_path, monkeypatch):
+    history, opened, read_folders = RawHistory(spark, tmp_path / "history"), [], Store.read_folders
+
+    def watch(store, table, schema, names):
+        opened.extend(names if table in RAW_TABLES else [])
+        return read_folders(store, table, schema, names)
+
+    def refresh_after_loading(hours: range) -> list[tuple]:
+        times = [str(datetime(2025, 5, 1) + timedelta(hours=hour)) for hour in hours]
+        rows = RawRows(
+            spark,
+            orca_pools_raw=[orca_pool(f"p{hour}", time) for hour, time in zip(hours, times)],
+            orca_ticks_raw=[orca_ticks("p100", time, (8, [orca_slot(5)])) for time in times],
+        )
+        added = {name: with_types(rows[name], RAW_TABLES[name].schema) for name in rows.rows}
+        with history.writing() as version:
+            runtime.side_by_side(spark, *summaries(version, added))
+            for name, table in added.items():
+                version.add_parts(name, table, [TS])
+        opened.clear()
+        with Store(spark, tmp_path / "marts").writing() as version:
+            models = build_models(history, version, views=False)
+        assert len(set(opened)) == 2
+        assert tuples(models["orca_pools_liquidity_distribution"]) == [("p100", 8, 5)]
+        assert tuples(models["orca_pools_metadata"], "pool_address") == [("p101",)]
+        return tuples(models["model_report"].where("model = 'stg_orca_pools_raw'"), "row_count")
+
+    monkeypatch.setattr(Store, "read_folders", watch)
+    assert refresh_after_loading(range(100, 102)) == [(2,)]
+    # These are older, and land later.
+    assert refresh_after_loading(range(100)) == [(102,)]
+
+
+def test_the_last_of_a_thousand_commits_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    with Store(spark, tmp_path).writing() as version:
+        version.write("numbers", spark.range(2))
+    record = (tmp_path / "_commits/00000000").read_text()
+    for number in range(1, 1000):
+        (tmp_path / f"_commits/{number:08d}").write_text(record)
+    probes, exists = [], folders.exists
+    monkeypatch.setattr(folders, "child_names", None)
+    monkeypatch.setattr(folders, "exists", lambda *place: probes.append(place) or exists(*place))
+    store = Store(spark, tmp_path)
+    assert store.current("numbers").count() == 2 and store.next_number() == 1000
+    assert len(probes) < 25
+
+
+def test_a_change_log_is_folded_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("poolscope.sources.store.LAYERS_PER_FOLD", 3)
+    store, layers = Store(spark, tmp_path), []
+    for number in range(10):
+        change = spark.sql(f"SELECT {number % 4} AS key, {number} AS value")
+        with store.writing() as version:
+            version.append("log", change, ["key"])
+        layers.append(len(store.layers("log")))
+    assert layers == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples(store.appended("log", change.schema, ["key"])) == [(0, 8), (1, 9), (2, 6), (3, 7)]
+    assert len(store.superseded_paths("log")) == 8
 
 
 def test_all_keys_of_an_account_cross_to_python_together(spark, rough_dir):
@@ -142,6 +210,36 @@ def test_the_curve_of_a_hot_pool_is_summed_by_many_tasks(spark, settings):
     assert max(Counter(task for _, _, task in rows).values()) < 10_000
 
 
+def test_no_stage_takes_most_of_a_pool_with_many_distinct_ticks(spark, settings):
+    settings(AS_IF_LARGE)
+    ticks = spark.range(13_000).selectExpr(
+        "'p' AS pool", "id * 64 AS tick_index", "CAST(1 AS DECIMAL(38,0)) AS liquidity_net"
+    )
+    curve = cumulative_liquidity(ticks, "pool")
+    assert curve.where("active_liquidity = tick_index / 64 + 1").count() == 13_000
+    # The only window over the whole pool has one row for each of these blocks.
+    blocks = dict(tuples(spark.read.parquet(*curve.inputFiles()).groupBy("block").count()))
+    assert len(blocks) < 40 and max(blocks.values()) == 512
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_only_a_running_sum_that_does_not_fit_fails(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+
+    def sums(*nets: int) -> list[list[int]]:
+        rows = [("p", tick, Decimal(net)) for tick, net in zip((0, 2**14, 2**14 + 1), nets)]
+        ticks = spark.createDataFrame(rows, f"pool string, tick_index long, liquidity_net {WIDE}")
+        by_ticks = running_sums(ticks, ["pool"], {"active_liquidity": "liquidity_net"})
+        curves = (by_ticks, cumulative_liquidity(ticks, "pool"))
+        return [[row[-1] for row in tuples(curve)] for curve in curves]
+
+    large, largest = 9 * 10**37, 10**38 - 1
+    assert sums(-large, large, large) == [[-large, 0, large]] * 2
+    assert sums(-1, large, 10**37) == [[-1, large - 1, largest]] * 2
+    with pytest.raises(PySparkException):
+        sums(-largest, -1)
+
+
 def test_only_counted_small_tables_are_broadcast(spark, settings, monkeypatch):
     settings(AS_IF_LARGE)
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 5)

@@ -6,14 +6,19 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from poolscope.plans import queries
+from poolscope.plans import cycles, queries
+from poolscope.plans.load import ledger
 from poolscope.plans.snapshot import POOLS_LEFT_OUT, TokenSnapshot
 from poolscope.sources import schemas
 from poolscope.sources.landing import FILES_WRITTEN, Landing
 from poolscope.sources.store import Store, Version
 from poolscope.sources.tables import RawHistory, TableFolder
+from poolscope.sources.uploads import UploadFolder
+from poolscope.streaming.refresh import HistoryRefresher
+from poolscope.streaming.service import HourlyService
 from poolscope.venues import TRACKED_MINT, TS
 from tests.support import brute_force
 from tests.support.account_bytes import account, made_up_key, token_account
@@ -105,7 +110,70 @@ def test_the_whole_cycle_loses_nothing_on_the_way(spark, tables_dir, tmp_path):
     history = RawHistory(spark, tmp_path / "history")
     for name in schemas.RAW_TABLES:
         assert_same_rows(typed_rows(history[name]), expected[name])
-    assert Store(spark, tmp_path / "marts").current("model_report").count() == 6
+    marts = Store(spark, tmp_path / "marts")
+    assert marts.current("model_report").count() == 17
+    assert marts.current("check_report").where("status != 'skipped'").count() == 78
+    assert marts.layers("int_orca_active_liquidity") and marts.layers("oversize_report")
+
+
+def test_two_separate_snapshot_jobs_lead_to_marts_and_one_refresh(spark, rough_dir, tmp_path):
+    landing, history = str(tmp_path / "landing"), RawHistory(spark, tmp_path / "history")
+    gate = HistoryRefresher(spark, str(tmp_path / "gate"), history)
+    queries.orca_snapshot_job(spark, rough_dir, landing)
+    totals = queries.load_snapshot_runs(spark, landing, history.root)
+    gate.catch_up({})
+    assert gate.result().isEmpty()
+
+    records, expected = brute_force.token_records(rough_dir), Counter()
+    for row in records["orca_positions_raw"]:
+        expected[row["whirlpool"]] += brute_force.readable(row["liquidity"]) or 0
+    of_positions = totals.where("raw_table = 'orca_positions_raw'")
+    assert dict(tuples(of_positions.groupBy("pool").sum("liquidity"))) == expected
+
+    queries.raydium_snapshot_job(spark, rough_dir, landing)
+    marts = cycles.files_to_marts(spark, UploadFolder(spark, landing), str(tmp_path))
+    assert_same_rows(dicts(cycles.depth_curves(marts)), brute_force.current_curves(records))
+    on_disk = [(str(path.relative_to(landing)),) for path in Path(landing).glob("*/*/*/*/*/*.json")]
+    assert tuples(ledger(history).where("status = 'loaded'"), "object_key") == sorted(on_disk)
+    assert set(tuples(queries.snapshot_manifest(spark, landing), "venue", "complete")) == {
+        ("orca", True),
+        ("raydium", True),
+    }
+    gate.catch_up({})
+    assert gate.result().count() == 1
+
+
+def test_a_dump_whose_vaults_land_late_is_recovered_without_repeats(spark, tmp_path):
+    target, history = str(tmp_path / "cycle"), RawHistory(spark, tmp_path / "cycle/history")
+    position = account("PersonalPositionState", "p", T1, poolId=POOL)
+    accounts = [orca_pool(T1), raydium_pool(T1), position]
+    for name, vault_times, pools in (("early", [], 0), ("complete", [T1], 1)):
+        dumps = write_dumps(tmp_path / name, accounts, vault_times)
+        queries.accounts_to_marts(spark, dumps, target)
+        tables = ("orca_pools_raw", "raydium_pools_raw", "raydium_personal_position_raw")
+        assert [history[table].count() for table in tables] == [pools, pools, 1]
+    marts = Store(spark, f"{target}/marts")
+    report = dict(tuples(marts.current("model_report"), "model", "row_count"))
+    assert report["stg_raydium_personal_positions_raw"] == report["orca_pools_metadata"] == 1
+    assert history["snapshot_arrivals"].count() == 2
+
+
+def test_the_service_resumes_between_a_load_and_its_refresh(spark, tmp_path, monkeypatch):
+    stranger = account("Position", "p", T1, whirlpool=POOL)
+    write_table(tmp_path, "accounts", [stranger, raydium_pool(T1), raydium_pool(T2)], part="1")
+    write_table(tmp_path, "token_accounts", [token_account(VAULT, time) for time in (T1, T2)])
+    service = HourlyService(spark, str(tmp_path / "service"), TableFolder(spark, tmp_path))
+    streams = TableFolder(spark, tmp_path, streaming=True)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(service.gate, "_build", lambda *_: 1 / 0)
+        service.catch_up(streams)
+    service.catch_up(streams)
+
+    log = {row["table_name"]: row for row in dicts(service.result())}
+    assert service.result().count() == 24 and sum(row["checks"] for row in log.values()) == 78
+    assert {str(row["raydium_snapshot"]) for row in log.values()} == {T1}
+    assert (log["orca_pools_raw"]["row_count"], log["raydium_pools_raw"]["row_count"]) == (0, 1)
+    assert service.history["snapshot_arrivals"].count() == 3
 
 
 def test_a_repeated_cycle_adds_only_new_dumps(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming jobs over deliveries that come late, twice and across restarts."""
 
 import json
+from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
@@ -10,13 +11,12 @@ from pyspark.sql import functions as F
 from poolscope.plans.load import quarantine
 from poolscope.plans.queries import load_snapshot_files
 from poolscope.sources.schemas import FEED_TABLES, RAW_TABLES
-from poolscope.sources.store import Version
+from poolscope.sources.store import Store, Version
 from poolscope.sources.tables import HistoryStream, TableFolder
-from poolscope.sources.uploads import stream_uploads
 from poolscope.streaming.alerts import RangeExitAlerts, ReserveDropAlerts
 from poolscope.streaming.current import DepthCurves, HourlyPositionTotals, PoolStates
-from poolscope.streaming.ingest import AccountDecoder, SnapshotIngest
-from poolscope.streaming.refresh import AnnouncedTables, MartRefresher
+from poolscope.streaming.ingest import AccountDecoder, SnapshotAnnouncer, SnapshotIngest
+from poolscope.streaming.refresh import MartRefresher
 from poolscope.venues import TS
 from tests.support.account_bytes import account, made_up_key
 from tests.support.compare import tuples
@@ -82,6 +82,16 @@ def test_the_newest_pool_state_wins(spark, deliver, target):
     assert tuples(states, "venue", "pool", "liquidity") == expected
 
 
+def test_a_stream_on_a_used_target_loses_nothing_or_raises(spark, deliver, target, tmp_path):
+    job = PoolStates(spark, target)
+    with job.store.writing() as version:
+        version.write("something_else", spark.range(1))
+    assert tuples(deliver(job, orca_pools_raw=[orca_pool("p", T1)]), "pool") == [("p",)]
+    job.progress = str(tmp_path / "progress begun anew")
+    with pytest.raises(StreamingQueryException, match="does not follow"):
+        deliver(job)
+
+
 def test_a_feed_may_be_partitioned_by_snapshot(spark, deliver, tmp_path, target):
     rows = RawRows(spark, orca_pools_raw=[orca_pool("p", T1), orca_pool("p", T2)])["orca_pools_raw"]
     rows.write.parquet(f"{tmp_path}/feed/orca_pools_raw.parquet", mode="append", partitionBy=TS)
@@ -128,6 +138,26 @@ def test_a_late_state_withdraws_and_raises_drop_alerts(spark, deliver, target):
     assert alerts_after((T1, 10**38 - 1, 200), (f"{T3}.5", "abc", 9000)) == [(T2, 10**38 - 1)]
 
 
+def test_a_late_state_reads_only_the_hours_around_it(spark, deliver, target, monkeypatch):
+    def state(pool: str, hours: float, reserve: int = 100) -> dict:
+        return orca_pool(pool, str(datetime(2025, 5, 1) + timedelta(hours=hours)), [reserve] * 2)
+
+    def watch(store, table, schema, names):
+        hours_read.extend([len(names)] * (table == "observations"))
+        return read_folders(store, table, schema, names)
+
+    job, hours_read, read_folders = ReserveDropAlerts(spark, target), [], Store.read_folders
+    steady = [state("p", hour) for hour in range(60)]
+    deliver(job, orca_pools_raw=[*steady, state("gappy", 20), state("gappy", 40)])
+    monkeypatch.setattr(Store, "read_folders", watch)
+    assert tuples(deliver(job, orca_pools_raw=[state("p", 30.5, 1)]), "pool") == [("p",)]
+    assert hours_read == [5]
+    alerts = deliver(job, orca_pools_raw=[state("gappy", 30, 900)])
+    assert tuples(alerts, "pool", "reserve_a_before") == [("gappy", 900), ("p", 100)]
+    # The hour of the first late state now has two parts.
+    assert hours_read == [5, 6, 34]
+
+
 def test_range_exits_need_both_sides_in_any_order(spark, deliver, target):
     job = RangeExitAlerts(spark, target)
 
@@ -161,9 +191,9 @@ def test_accounts_are_decoded_once_despite_copies_and_replays(spark, deliver, ta
 
 
 def test_a_watched_folder_is_ingested_exactly_once(spark, tmp_path, target, monkeypatch):
-    job, folder = SnapshotIngest(spark, target), tmp_path / "landing/orca/position"
+    job = SnapshotIngest(spark, target, str(tmp_path / "landing"))
+    folder, streams = tmp_path / "landing/orca/position", {}
     folder.mkdir(parents=True)
-    streams = {"snapshot_files": stream_uploads(spark, str(tmp_path / "landing"))}
     body = json.dumps([orca_position("a", "p", T2), orca_position("b", "p", T2)], indent=2)
     (folder / "Tok_2025-05-01_11-00-00_positions.json").write_text(body)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -178,6 +208,29 @@ def test_a_watched_folder_is_ingested_exactly_once(spark, tmp_path, target, monk
     assert tuples(job.result().selectExpr(TIME, "row_count", "files")) == [(T1, 2, 1), (T2, 4, 2)]
     assert tuples(quarantine(job.history), "reason") == [("cut_or_malformed_array",)]
 
+    (folder / "Tok_2025-05-01_13-00-00_positions.json").touch()
+    job.catch_up(streams)
+    assert ("empty_file",) in tuples(quarantine(job.history), "reason")
+
+
+def test_a_snapshot_is_announced_once_all_its_entities_have_landed(spark, deliver, target):
+    def file(entity: str, stamp: int, minute: int, *times: str, token: str = "Tok") -> dict:
+        return {
+            "object_key": f"orca/{entity}/{token}_2025-05-01_{stamp}-00-00_{entity}s.json",
+            "landed_at": datetime(2025, 5, 2, 0, minute),
+            "body": json.dumps([{TS: time} for time in times]),
+        }
+
+    job = SnapshotAnnouncer(spark, target)
+    # The tick file is deliberately cut short.
+    first = [file("position", 10, 1), file("pool", 10, 2, T1), file("tick", 10, 3) | {"body": "[{"}]
+    hollow = [file(entity, 10, 3, token="Empty") for entity in ("pool", "tick", "position")]
+    assert deliver(job, snapshot_files=first + hollow).isEmpty()
+    later = [file("pool", 12, 4, T2), file("tick", 12, 5), file("position", 12, 6, T2)]
+    later += [file("tick", 11, 7, T1), file("tick", 13, 8, T1)]
+    events = deliver(job, snapshot_files=later).selectExpr("event_id", TIME, "minute(arrived_at)")
+    assert [row[1:] for row in tuples(events)] == [(T2, 6), (T1, 7)]
+
 
 def test_a_job_can_follow_the_history_that_another_fills(spark, tmp_path, target):
     folder, history = tmp_path / "landing/orca/pool", str(tmp_path / "history")
@@ -212,8 +265,6 @@ def test_marts_refresh_only_when_both_venues_have_news(spark, deliver, target, m
         {"event_id": number, "venue": venue, TS: time, "arrived_at": 0}
         for number, (venue, time) in enumerate(order, start=1)
     ]
-    # The first refresh filters by a list of snapshots, and the second joins.
-    monkeypatch.setattr(AnnouncedTables, "MAX_LISTED", 3)
     job = MartRefresher(spark, target, raw)
     assert deliver(job, snapshot_arrivals=events[:2]).isEmpty()
 
@@ -235,4 +286,5 @@ def test_marts_refresh_only_when_both_venues_have_news(spark, deliver, target, m
     assert tuples(
         job.marts.current("orca_pools_metadata"), "pool_address"
     ) == [("a",), ("b",), ("b",)]
-    assert job.marts.current("check_report").where("status = 'failed'").count() == 2
+    outcomes = job.marts.current("check_report").groupBy("status").count()
+    assert tuples(outcomes) == [("failed", 2), ("passed", 76)]
