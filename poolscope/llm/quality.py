@@ -27,6 +27,7 @@ from poolscope.llm.arrays import (
     lists,
     numbers,
     offsets_of,
+    order_by,
     owners_of,
     runs,
     scramble,
@@ -43,7 +44,10 @@ _BYTE_KINDS = np.uint8(
         for byte in range(256)
     ]
 )
-_SHOUTED, _STUTTERED, _REPEATED, _LENGTH = range(4)
+_SHOUTED, _STUTTERED, _REPEATED, _CLUTTER, _LENGTH = range(5)
+_MARKS = _LENGTH + 32
+# A token or mark that makes up this much of a text has said all it can.
+_MAX_SHARE = 0.4
 # By chance the G statistic is about 1 per further grade; a feature needs many times that to count.
 _EVIDENCE_PER_GRADE = 10
 
@@ -96,6 +100,7 @@ def fit(
     max_examples: int = 20_000,
     max_bytes: int = 48 << 20,
     penalty: float = 3e-5,
+    word_noise: float = 3e-3,
     max_steps: int = 200,
 ) -> OrdinalModel:
     """Fits a model to the documents that ``ratings`` gives a numeric ``grade``; higher is better.
@@ -104,7 +109,8 @@ def fit(
     and ``max_bytes`` in all. Spark computes their features, and the driver minimises the negative
     log-likelihood plus ``penalty / 2`` times the squared weights, in ``max_steps`` steps at most.
     A feature is penalised the more, the less its presence alone says about the grade. Otherwise
-    the many rare words of a text would explain its grade away from the few that matter.
+    the many rare words of a text would explain its grade away from the few that matter. Words also
+    pay ``word_noise / 2`` times the square of all they add to scores, to keep common ones quiet.
 
     Ratings without a grade, an id or a document are ignored, and of several for one document the
     lowest counts. Rows that share an id are one example. With one grade only, every text gets it.
@@ -142,10 +148,13 @@ def fit(
         *(numbers(pc.list_flatten(examples[name])) for name in ("indexes", "values")),
     )
     ranks = np.searchsorted(levels, numbers(examples["grade"]))
-    relevance = _relevance(matrix, ranks)
-    matrix = matrix._replace(values=matrix.values * relevance[matrix.indexes])
+    # Scaling a feature down is the same as penalising its weight more.
+    noise = word_noise * matrix.squares()
+    noise[scramble(np.arange(_MARKS)) >> 64 - FEATURE_BITS] = 0
+    scale = np.float32(_relevance(matrix, ranks) / np.sqrt(1 + noise / penalty))
+    matrix = matrix._replace(values=matrix.values * scale[matrix.indexes])
     weights, thresholds = _maximise_likelihood(matrix, ranks, penalty, max_steps)
-    return OrdinalModel(weights * relevance, levels, thresholds)
+    return OrdinalModel(weights * scale, levels, thresholds)
 
 
 class Features(NamedTuple):
@@ -165,13 +174,17 @@ class Features(NamedTuple):
         products *= self.values
         return np.bincount(self.indexes, products, 1 << FEATURE_BITS)
 
+    def squares(self) -> np.ndarray:
+        """The sum of the squared values of each feature."""
+        return np.bincount(self.indexes, self.values**2, 1 << FEATURE_BITS)
+
 
 def features(column: pa.Array) -> Features:
     """Hashed features of texts: the square root of each token's share of the text.
 
-    Tokens are lower-cased runs of letters and digits, and runs of symbols. Four marks of form are
-    counted like tokens: words in capitals, words said twice in a row, word triples said before, and
-    the order of magnitude of the length.
+    Tokens are lower-cased runs of letters and digits, and single symbols. Marks of form are counted
+    like tokens: a run of symbols, a word in capitals, a word said twice in a row, the magnitude of
+    the length, and, in place of the token itself, the end of a triple that the text has had before.
     """
     texts = Texts.of(column)
     tokens = texts.lower().runs_of(_BYTE_KINDS[texts.data])
@@ -183,21 +196,28 @@ def features(column: pa.Array) -> Features:
     def marks(rows: np.ndarray, mark: np.ndarray | int) -> np.ndarray:
         return cells(rows.astype(np.uint64), scramble(np.atleast_1d(mark)))
 
-    shouted = (texts.data[tokens.ends - 1] - ord("A") < 26) & (tokens.ends - tokens.starts > 1)
-    stuttered = ~changes(rows, hashes)
-    triples = scramble((hashes[:-2] * GOLDEN + hashes[1:-1]) * GOLDEN + hashes[2:])
-    triples = np.sort((rows[2:] << 40 | triples >> 24)[rows[2:] == rows[:-2]])
+    is_word = _BYTE_KINDS[texts.data[tokens.starts]] == _LETTER
+    is_long = tokens.ends - tokens.starts > 1
+    shouted = is_long & (texts.data[tokens.ends - 1] - ord("A") < 26)
+    clutter = is_long & ~is_word
+    words = np.flatnonzero(is_word)
+    stuttered = words[~changes(rows[words], hashes[words])]
+    triples = scramble((hashes[:-2] * GOLDEN + hashes[1:-1]) * GOLDEN + hashes[2:]) >> 32
+    order = order_by(triples)
+    repeated = np.zeros(len(rows), bool)
+    repeated[2:][order] = ~changes(triples[order], rows[:-2][order], rows[2:][order])
     found = [
-        cells(rows, hashes),
+        cells(rows, hashes)[~(repeated | clutter)],
+        marks(rows[clutter], _CLUTTER),
         marks(rows[shouted], _SHOUTED),
         marks(rows[stuttered], _STUTTERED),
-        marks(triples[~changes(triples)] >> 40, _REPEATED),
+        marks(rows[repeated], _REPEATED),
         marks(np.arange(len(texts)), _LENGTH + np.frexp(tokens.counts)[1]),
     ]
     found = np.sort(np.concatenate(found))
     first, times = runs(found)
     rows, indexes = np.divmod(found[first].view(np.int64), 1 << FEATURE_BITS)
-    values = np.sqrt(times / (tokens.counts[rows] + 1), dtype=np.float32)
+    values = np.sqrt(np.minimum(times / (tokens.counts[rows] + 1), _MAX_SHARE), dtype=np.float32)
     return Features(np.bincount(rows), indexes.astype(np.int32), values)
 
 
@@ -212,7 +232,7 @@ def _relevance(matrix: Features, ranks: np.ndarray) -> np.ndarray:
     for rank, share in enumerate(shares):
         seen = np.bincount(matrix.indexes[rank_at == rank], minlength=len(in_all))
         evidence += 2 * seen * np.log(np.maximum(seen, 1) / (np.maximum(in_all, 1) * share))
-    return np.float32((evidence / (evidence + _EVIDENCE_PER_GRADE * (len(shares) - 1))) ** 2)
+    return (evidence / (evidence + _EVIDENCE_PER_GRADE * (len(shares) - 1))) ** 2
 
 
 def _maximise_likelihood(
@@ -224,8 +244,7 @@ def _maximise_likelihood(
     """
     n_cuts = ranks.max()
     # Steps are taken in units that even out the curvature between common and rare features.
-    squares = matrix._replace(values=matrix.values**2).transposed_times(np.ones(len(ranks)))
-    unit = 1 / np.sqrt(np.r_[np.full(n_cuts, len(ranks)), squares] / 100 + penalty)
+    unit = 1 / np.sqrt(np.r_[np.full(n_cuts, len(ranks)), matrix.squares()] / 100 + penalty)
 
     def split(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         point = point * unit
