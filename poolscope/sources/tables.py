@@ -148,8 +148,11 @@ def open_tables(spark: SparkSession, location: str, streaming: bool = False) ->
 
 
 def new_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """A stream of the ``path`` of each file that appears at ``pattern``; none is opened."""
-    reader = file_stream(spark).format("binaryFile").schema(_FILE_DDL)
+    """A stream of the ``path`` of each file that appears at ``pattern``; none is opened.
+
+    It only prompts jobs that find out for themselves what is new, so it may forget old names.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_FILE_DDL)
     return reader.load(pattern, recursiveFileLookup=True).select("path")
 
 
