@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from poolscope.llm.text import SLICE_BYTES, slices
 from poolscope.operators.graph import component_labels
+from poolscope.operators.joins import join_summary
 from poolscope.runtime import materialize
 
 MAX_ID_RANGES = 1 << 16
@@ -99,7 +100,7 @@ def first_copies(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    later = digests.join(firsts, "digest").where("doc_id != first_id")
+    later = join_summary(digests, firsts, ["digest"]).where("doc_id != first_id")
     return settle(later.select("doc_id", "first_id"), "copies")
 
 
@@ -107,7 +108,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``component_id``, the smallest id connected to it, for links of two ids."""
     labels = settle(component_labels(links.toDF("a", "b")), "labels")
     smallest = labels.groupBy("label").agg(F.min("node").alias("component_id"))
-    return labels.join(smallest, "label").select("node", "component_id")
+    return join_summary(labels, smallest, ["label"]).select("node", "component_id")
 
 
 def id_range(docs: DataFrame, rows_per_range: int) -> Column:

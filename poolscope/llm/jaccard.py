@@ -39,6 +39,7 @@ from poolscope.llm.arrays import (
 from poolscope.llm.blocks import BLOCK_BYTES, Blocks, Keys
 from poolscope.llm.frames import first_copies, one_row_per_id, quoted, settle, smallest_reachable
 from poolscope.llm.text import Texts
+from poolscope.operators.joins import join_summary
 
 TILE_DOCUMENTS = 256
 # A document counts once more against a tile's size for every so many bytes.
@@ -227,7 +228,7 @@ def _verified_links(live: DataFrame, scheme: _Scheme, tile_documents: int) -> Da
 
     def in_slices(members: DataFrame, group: str) -> DataFrame:
         needed = F.least(F.ceil(F.sum("seats") / tile_documents), F.count("*"))
-        sliced = members.join(members.groupBy(group).agg(needed.alias("slices")), group)
+        sliced = join_summary(members, members.groupBy(group).agg(needed.alias("slices")), [group])
         return sliced.withColumn("slice", F.pmod(F.xxhash64("doc_id", group), "slices"))
 
     # The set whose cheapest steps cost most has least of its own, so it is the most central.
@@ -237,8 +238,7 @@ def _verified_links(live: DataFrame, scheme: _Scheme, tile_documents: int) -> Da
         .agg(F.max("hub").alias("hub"))
     )
     chosen = (
-        live.select("doc_id", F.explode("probes").alias("list"))
-        .join(hubs, "list")
+        join_summary(live.select("doc_id", F.explode("probes").alias("list")), hubs, ["list"])
         .groupBy("doc_id")
         .agg(F.max("hub").alias("hub"))
     )
@@ -254,25 +254,69 @@ def _verified_links(live: DataFrame, scheme: _Scheme, tile_documents: int) -> Da
         )
     )
 
-    # A party is the members of a family that reach its hub, or those that do not.
-    reached = near_hub.selectExpr("doc_id", "root AS hub", "true AS reached").distinct()
-    parties = families.join(reached, ["doc_id", "hub"], "left").selectExpr(
-        "doc_id", "seats", "struct(hub, doc_id = hub OR reached IS NOT NULL AS joined) AS party"
+    # A party is known to be connected: a hub with those that reach it, or one that does not.
+    reached = near_hub.selectExpr("doc_id", "root AS hub", "root AS party").distinct()
+    entries = (
+        families.join(reached, ["doc_id", "hub"], "left")
+        .join(live.select("doc_id", "probes", "postings"), "doc_id")
+        .selectExpr(
+            "doc_id",
+            "seats",
+            "coalesce(party, doc_id) AS party",
+            "stack(2, true, probes, false, postings) AS (is_probe, lists)",
+        )
+        .withColumn("list", F.explode("lists"))
+        .drop("lists")
+    )
+    contested = settle(_on_contested_lists(entries), "contested")
+    # Documents whose longest list is led by the same party mostly have the same candidates.
+    benches = contested.groupBy("doc_id", "seats").agg(
+        F.max(F.struct("length", "leader", "leads")).dropFields("length").alias("crowd")
+    )
+    benches = in_slices(benches, "crowd").selectExpr("doc_id", "xxhash64(crowd, slice) AS bench")
+    return near_hub.union(verify(_meetings(contested.join(benches, "doc_id"))))
+
+
+def _on_contested_lists(entries: DataFrame) -> DataFrame:
+    """The entries of probed lists that have several parties, with the list's ``length``, its
+    largest party, ``leader``, and whether the entry is of that one."""
+    tallies = (
+        entries.groupBy("list", "party")
+        .agg(F.count("*").alias("entries"), F.bool_or("is_probe").alias("is_probed"))
+        .groupBy("list")
+        .agg(
+            F.sum("entries").alias("length"),
+            F.max(F.struct("entries", "party"))["party"].alias("leader"),
+            (F.bool_or("is_probed") & (F.count("*") > 1)).alias("is_contested"),
+        )
     )
-    parties = settle(in_slices(parties, "party"), "parties")
-    listed = parties.join(live.select("doc_id", "probes", "postings"), "doc_id")
-    entries = listed.select(
-        *parties.columns, F.posexplode(F.array("probes", "postings")).alias("role", "lists")
-    ).select("doc_id", "party", "slice", "slices", "role", F.explode("lists").alias("list"))
-    others = entries.selectExpr("list", "1 - role AS role", "party AS other", "slices").distinct()
-    meetings = (
-        entries.drop("slices")
-        .join(others, ["list", "role"])
-        .where("party != other OR NOT party.joined")
-        .select("doc_id", "party", "slice", "other", "slices")
-        .distinct()
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    on_lists = join_summary(entries, tallies.where("is_contested").drop("is_contested"), ["list"])
+    return on_lists.withColumn("leads", F.expr("party = leader"))
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Seats each document in a tile with every bench on which it has a candidate.
+
+    The leading party of a list meets only the others there, so its own size is never squared.
+    """
+    waiting = (
+        entries.selectExpr(
+            "list",
+            "NOT is_probe AS is_probe",
+            "explode(if(leads, array(false), array(false, true))) AS leads",
+            "bench",
+        )
+        .groupBy("list", "is_probe", "leads")
+        .agg(F.sort_array(F.collect_set("bench")).alias("benches"))
+    )
+    return (
+        join_summary(entries, waiting, ["list", "is_probe", "leads"])
+        .groupBy("doc_id", "bench")
+        .agg(F.array_distinct(F.flatten(F.collect_set("benches"))).alias("benches"))
+        .withColumn("other", F.explode("benches"))
+        .selectExpr(
+            "doc_id",
+            "xxhash64(least(bench, other), greatest(bench, other)) AS tile",
+            "false AS is_hub",
+        )
     )
-    ends = F.array(F.xxhash64("party", "slice"), F.xxhash64("other", "other_slice"))
-    tile = F.xxhash64(F.sort_array(ends)).alias("tile")
-    return near_hub.union(verify(meetings.select("doc_id", tile, F.lit(False).alias("is_hub"))))
