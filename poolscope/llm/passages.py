@@ -7,14 +7,15 @@ are candidates if they lie in windows of equal min-hash under enough of the func
 interval join finds without listing passages. Candidates are then verified on their shingles.
 
 Only *excerpts* are indexed: the stretches in which enough shingles occur in another document for
-any match to be possible. An excerpt first meets the earliest document on each of its lists. What
-is still untouched then meets a few more, and finally all. So a passage that a million documents
-share costs a million comparisons, not their square, and no partner is ever ruled out by a cap.
+any match to be possible. An excerpt first meets the earliest document under each of its windows, so
+a passage that a million documents share costs a million comparisons and not their square. That
+leaves few passages uncovered. They meet some, and then all, of the documents that hold one of their
+rarest shingles, as any near duplicate must. So no partner is ever ruled out by a cap.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import (
     LOW_32,
-    changes,
     groups_of,
     lists,
     merge_spans,
@@ -36,24 +36,25 @@ from poolscope.llm.arrays import (
     ranges,
     runs,
     scramble,
+    sliding_min,
     structs,
 )
 from poolscope.llm.blocks import BLOCK_BYTES, Blocks, Keys
 from poolscope.llm.frames import first_copies, settle
 from poolscope.llm.text import Texts, slices
-from poolscope.runtime import union_all
+from poolscope.operators.joins import join_summary
 
 ADDED = (
     "n_words long, spans array<struct<start: long, end: long>>, source_id long, kept_text string"
 )
-# How many documents of a list an unmatched passage meets in each round; None is all of them.
-_PARTNERS = (1, 16, None)
+# How many documents per shingle a passage that is still unmatched meets before it meets all.
+_FEW_PARTNERS = 2
 _STARTS_PER_EXCERPT = 1024
 _EXCERPT = ["doc_id", "first_word"]
 _SOURCE = ["source_id", "source_word"]
 _EXCERPTS = (
     "doc_id long, n_words long, first_word long, text string, postings array<long>,"
-    " probes array<struct<key: long, lo: long, hi: long>>"
+    " probes array<long>, commonness binary"
 )
 _MATCHES = (
     "doc_id long, first_word long, start long, end long, source_id long, source_start long,"
@@ -102,7 +103,7 @@ def repeated_passages(
 
     Gives ``doc_id``; the half-open word offsets ``start`` and ``end``; ``source_id`` and
     ``source_start``, where the stretch came from; and ``similarity``, the lowest of its passages.
-    Every candidate passage that has an earlier near duplicate overlaps a reported stretch.
+    The stretches cover every candidate passage that has an earlier near duplicate.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows that share
     one count once (see ``Blocks``), other columns are ignored, and no rows give no rows.
@@ -165,10 +166,14 @@ def compact_windows(tokens: np.ndarray, counts: np.ndarray, span: int, n_hashes:
 
     The Cartesian trees are grown from their roots, all nodes of a level at once, and only as far
     as a node still spans a passage. Equal hashes are ordered by a shuffle of their positions,
-    which keeps the trees shallow on repetitive text; adjacent windows of one token are joined.
+    which keeps the trees shallow on repetitive text; adjacent windows of one token are joined,
+    and centred on its first occurrence.
     """
     offsets = offsets_of(counts)
     tie_break = ranges(0, counts).astype(np.uint64) * np.uint64(_SCATTER) & LOW_32
+    by_token, previous = order_by(tokens >> 32), np.full(len(tokens), -1)
+    again = np.flatnonzero(tokens[by_token[1:]] == tokens[by_token[:-1]])
+    previous[by_token[again + 1]] = by_token[again]
     found = []
     for function, seed in enumerate(scramble(np.arange(n_hashes))):
         hashes = scramble(tokens ^ seed)
@@ -187,10 +192,10 @@ def compact_windows(tokens: np.ndarray, counts: np.ndarray, span: int, n_hashes:
         nodes = np.hstack(nodes)
         centre, lo, hi = nodes[:, order_by(nodes[1])]
         first, size = runs(hashes[centre], np.searchsorted(offsets, lo, "right"))
-        centre = centre[first]
-        found.append(
-            (np.full(len(first), function), hashes[centre], centre, lo[first], hi[first + size - 1])
-        )
+        centre, lo, hi = centre[first], lo[first], hi[first + size - 1]
+        while len(late := np.flatnonzero(previous[centre] >= lo)):
+            centre[late] = previous[centre[late]]
+        found.append((np.full(len(first), function), hashes[centre], centre, lo, hi))
     return Windows(*map(np.concatenate, zip(*found)))
 
 
@@ -198,7 +203,8 @@ def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarra
     """Rows of ``_EXCERPTS``: one per document with its length, and one per excerpt.
 
     An excerpt is posted under all its windows. Since enough min-hashes must agree, a passage need
-    only probe with its rarest few, which keeps boilerplate out of the join.
+    only probe with its rarest few, which keeps boilerplate out of the join. ``commonness`` has a
+    byte per shingle that grows with the number of its holders, from 0 for one.
     """
     span, words, holders = likeness.span, keys.context, holders[:, 0]
     token_offsets = offsets_of(words.shingle_counts(likeness.shingle_words))
@@ -225,76 +231,109 @@ def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarra
     posted = np.flatnonzero(n_holders > 1)
     posted = posted[order_by(excerpt[posted])]
     probing = posted[probes[posted]]
-    lo = source[windows.lo[probing]] - token_offsets[row[excerpt[probing]]]
     first_word = first - token_offsets[row]
     word = offsets_of(words.counts)[row] + first_word
     last_word = word + n_tokens + likeness.shingle_words - 2
     text = words.texts.cut_out(words.starts[word], words.ends[last_word])
-    key = windows.key.view(np.int64)
+    key, commonness = windows.key.view(np.int64), np.uint8(4 * np.log2(holders[source]))
     excerpts = {
         "doc_id": numbers(docs["doc_id"])[row],
         "first_word": first_word,
         "text": text.to_arrow().view(pa.string()),
         "postings": lists(np.bincount(excerpt[posted], minlength=len(row)), key[posted]),
-        "probes": lists(
-            np.bincount(excerpt[probing], minlength=len(row)),
-            structs(key=key[probing], lo=lo, hi=lo + widths[probing] - 1),
-        ),
+        "probes": lists(np.bincount(excerpt[probing], minlength=len(row)), key[probing]),
+        "commonness": Texts(commonness, offsets_of(n_tokens)).to_arrow(),
     }
     lengths = pa.table({"doc_id": numbers(docs["doc_id"]), "n_words": words.counts})
     return pa.concat_tables([lengths, pa.table(excerpts)], promote_options="default")
 
 
 def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Rows of ``_MATCHES``, from ever more partners for the passages that no match touches yet."""
-    postings = excerpts.selectExpr(
-        "explode(postings) AS key",
-        "struct(doc_id AS source_id, first_word AS source_word) AS source",
-    )
-    probes = excerpts.select(*_EXCERPT, F.inline("probes"))
+    """Rows of ``_MATCHES``, from ever more partners for the passages that are not covered yet."""
     texts = excerpts.select(*_EXCERPT, "text")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20, ["text", "source_text"]):
-            yield _verified(likeness, batch)
+    def verify(pairs: DataFrame, likeness: Likeness) -> DataFrame:
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, 1 << 20, ["text", "source_text"]):
+                yield _verified(likeness, batch)
 
-    found = []
-    for n_partners in _PARTNERS:
-        partners = postings
-        if n_partners:
-            lot = F.pmod(F.xxhash64("source.source_id"), F.lit(n_partners))
-            partners = postings.groupBy("key", lot).agg(F.min("source").alias("source"))
-        pairs = (
-            probes.join(partners, "key")
-            .where("source.source_id < doc_id")
-            .groupBy(*_EXCERPT, "source.source_id", "source.source_word")
-            .agg(F.collect_list(F.struct("key", "lo", "hi")).alias("probes"))
-        )
-        pairs = settle(pairs, "pairs")
-        with_texts = (
-            pairs.drop("probes")
-            .join(texts, _EXCERPT)
-            .join(texts.toDF(*_SOURCE, "source_text"), _SOURCE)
-        )
-        found.append(settle(with_texts.mapInArrow(verify, _MATCHES), "matches"))
-        if not n_partners:
-            break
-        stretches = found[-1].groupBy(*_EXCERPT).agg(
-            F.collect_set(F.struct("start", "end")).alias("stretches")
-        )
-        touched = f"exists(stretches, s -> lo > s.start - {likeness.passage_words} AND hi < s.end)"
-        probes = settle(
-            pairs.join(stretches, _EXCERPT, "left")
-            .select(*_EXCERPT, "stretches", F.inline("probes"))
-            .where(f"stretches IS NULL OR NOT {touched}")
-            .drop("stretches")
-            .distinct(),
-            "probes",
+        with_texts = pairs.join(texts, _EXCERPT).join(texts.toDF(*_SOURCE, "source_text"), _SOURCE)
+        return settle(with_texts.mapInArrow(compare, _MATCHES), "matches")
+
+    def rarest(chosen: DataFrame, matches: DataFrame) -> DataFrame:
+        stretches = F.collect_set(F.struct("start", "end")).alias("stretches")
+        rows = chosen.select(*texts.columns, "commonness")
+        return rows.join(matches.groupBy(*_EXCERPT).agg(stretches), _EXCERPT, "left").mapInArrow(
+            lambda batches: (_rarest_shingles(likeness, some) for some in slices(batches, 1 << 19)),
+            "doc_id long, first_word long, key long",
         )
+
+    windows = (
+        excerpts.select(*_EXCERPT, F.explode(keys).alias("key")) for keys in ("probes", "postings")
+    )
+    pairs = settle(_pairs(*windows, per_key=1), "pairs")
+    found = verify(pairs, likeness)
+    postings = None
+    for per_key in (_FEW_PARTNERS, None):
+        probes = settle(rarest(excerpts.join(pairs, _EXCERPT, "left_semi"), found), "probes")
         if probes.isEmpty():
             break
-        postings = postings.join(probes, "key", "left_semi")
-    return union_all(found)
+        if postings is None:
+            postings = rarest(excerpts, found.limit(0))
+        postings = settle(postings.join(probes.select("key").distinct(), "key"), "postings")
+        pairs = settle(_pairs(probes, postings, per_key), "pairs")
+        found = found.union(verify(pairs, replace(likeness, min_agreeing=1)))
+    return found.distinct()
+
+
+def _pairs(probes: DataFrame, postings: DataFrame, per_key: int | None) -> DataFrame:
+    """Each probing excerpt with those of earlier documents that are posted under one of its keys.
+
+    With ``per_key``, a key's documents are hashed into so many lots, of which each offers one.
+    """
+    sources = postings.select("key", F.struct(*_EXCERPT).alias("source"))
+    if per_key:
+        lot = F.pmod(F.xxhash64("source.doc_id"), F.lit(per_key))
+        sources = sources.groupBy("key", lot).agg(F.min("source").alias("source"))
+    earlier = join_summary(probes, sources, ["key"]).where("source.doc_id < doc_id")
+    return earlier.select(*_EXCERPT, "source.*").toDF(*_EXCERPT, *_SOURCE).distinct()
+
+
+def _rarest_shingles(likeness: Likeness, excerpts: pa.RecordBatch) -> pa.RecordBatch:
+    """The rarest shingles of each passage that could have a match and is not in ``stretches``.
+
+    One more is taken than a near duplicate can lack, so two near duplicates have one in common.
+    """
+    span, words = likeness.span, Texts.of(excerpts["text"]).words()
+    counts = words.shingle_counts(likeness.shingle_words)
+    offsets, first_word = offsets_of(counts), numbers(excerpts["first_word"])
+    tokens = words.shingle_hashes(likeness.shingle_words)
+    commonness = Texts.of(excerpts["commonness"]).data
+
+    starts, shared_before = ranges(offsets[:-1], counts - span + 1), offsets_of(commonness > 0)
+    starts = starts[shared_before[starts + span] - shared_before[starts] >= likeness.min_overlap]
+    row = owners_of(numbers(excerpts["stretches"].value_lengths().fill_null(0)))
+    stretches = excerpts["stretches"].flatten()
+    begin, end = (numbers(stretches.field(edge)) - first_word[row] for edge in ("start", "end"))
+    word_offsets = offsets_of(words.counts)
+    is_left = np.ones(word_offsets[-1], bool)
+    is_left[ranges(word_offsets[row] + begin, end - begin)] = False
+    left_before, excerpt_at = offsets_of(is_left), owners_of(counts)
+    word = starts + (word_offsets - offsets)[excerpt_at[starts]]
+    starts = starts[left_before[word + likeness.passage_words] > left_before[word]]
+
+    rank = np.uint32(commonness) << 24 | np.uint32(tokens >> 40)
+    lacking = span - likeness.min_overlap
+    limit = np.zeros(len(rank) + span - 1, np.uint32)
+    limit[starts + span - 1] = np.sort(sliding_window_view(rank, span)[starts], axis=1)[:, lacking]
+    is_rare = (rank <= ~sliding_min(~limit, span)) & (commonness > 0)
+    row = excerpt_at[is_rare]
+    found = pa.table(
+        [numbers(excerpts["doc_id"])[row], first_word[row], tokens[is_rare].view(np.int64)],
+        [*_EXCERPT, "key"],
+    )
+    distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
+    return pa.record_batch([column.combine_chunks() for column in distinct], found.column_names)
 
 
 def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
@@ -318,6 +357,11 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
     distances = windows.centre[theirs] - windows.centre[own]
     options, votes = np.unique(pair[own] << 32 | distances, return_counts=True)
     options = options[np.lexsort([-votes, options >> 32])]
+    # A passage may reach a little past an end of the source, and then meets the one at that end.
+    first_start, last_start = offsets[:-1], offsets[1:] - span
+    slack, home = span - likeness.min_overlap, excerpt_at[windows.lo]
+    reach_lo = windows.lo - slack * (windows.lo == first_start[home])
+    reach_hi = windows.hi + slack * (windows.hi == last_start[home])
     distance_at, overlap_at = np.zeros((2, len(tokens)), np.int64)
     for _, turn in groups_of(ranges(0, runs(options >> 32)[1])):
         distance_of = np.zeros(len(pairs), np.int64)
@@ -326,13 +370,15 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
         own, theirs = own[going_on], theirs[going_on]
         distance = distance_of[pair[own]]
         starts = _covered_often(
-            np.maximum(windows.lo[own], windows.lo[theirs] - distance),
-            np.minimum(windows.hi[own], windows.hi[theirs] - distance),
+            np.maximum(windows.lo[own], reach_lo[theirs] - distance),
+            np.minimum(windows.hi[own], reach_hi[theirs] - distance),
             likeness.min_agreeing,
         )
         starts = starts[overlap_at[starts] < likeness.min_overlap]
-        distance_at[starts] = distance_of[excerpt_at[starts]]
-        overlap_at[starts] = _overlaps(tokens, starts, starts + distance_at[starts], span)
+        row = excerpt_at[starts]
+        source = row + len(pairs)
+        met = np.clip(starts + distance_of[row], first_start[source], last_start[source])
+        distance_at[starts], overlap_at[starts] = met - starts, _overlaps(tokens, starts, met, span)
 
     matched = np.flatnonzero(overlap_at >= likeness.min_overlap)
     first, size = runs(matched - np.arange(len(matched)), distance_at[matched], excerpt_at[matched])

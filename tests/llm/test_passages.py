@@ -37,7 +37,7 @@ def brute_force(shingles: list[list]) -> set[tuple[int, int]]:
     return found
 
 
-def test_matches_are_true_and_leave_hardly_a_near_duplicate_intact(spark):
+def test_matches_are_true_and_cover_every_near_duplicate(spark):
     writer = Writer(6)
     passages = [writer.text(count) for count in (30, 49, 50, 51, 70, 120, 200)]
     texts = [
@@ -64,20 +64,20 @@ def test_matches_are_true_and_leave_hardly_a_near_duplicate_intact(spark):
 
     expected = brute_force(shingles)
     words = {(doc, at) for doc, start in expected for at in range(start, start + 50)}
-    intact = [(doc, at) for doc, at in expected if removed[doc].isdisjoint(range(at, at + 50))]
-    assert len(expected) > 3000 and len(intact) <= len(expected) // 1000
-    assert sum(at in removed[doc] for doc, at in words) >= 0.97 * len(words)
+    assert len(expected) > 3000 and {(doc, at) for doc in removed for at in removed[doc]} == words
 
 
 def test_a_match_is_found_behind_many_earlier_documents_that_share_only_parts(spark):
     writer = Writer(7)
     passage = writer.words(55)
     parts = [" ".join(passage[at : at + 47]) for at in (0, 8)] * 150
-    parts = [f"{writer.text(6)} {writer.altered(part, 0)} {writer.text(6)}" for part in parts]
+    parts = [f"{writer.text(6)} {part} {writer.text(6)}" for part in parts]
     body = " ".join([*passage[:27], "changed", *passage[28:]])
     texts = [*parts, f"{writer.text(30)} {body}", f"{body} {writer.text(30)}"]
     last = [row for row in dicts(repeated_passages(frame(spark, texts))) if row["doc_id"] == 301]
-    assert [(row["start"], row["end"], row["source_id"]) for row in last] == [(0, 55, 300)]
+    # Up to five more words still leave a passage similar enough to the end of the source.
+    expected = [(0, 55, 300), *((start, start + 50, 300) for start in range(6, 11))]
+    assert sorted((row["start"], row["end"], row["source_id"]) for row in last) == expected
 
 
 def test_a_passage_stays_only_where_it_came_first(spark):
