@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.runtime import materialize, ship_with_udfs
+from poolscope.runtime import in_few_files, materialize, ship_with_udfs
 
 ship_with_udfs(__name__)
 
@@ -32,9 +32,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
         proposals = hashed.mapInPandas(
             _lowest_connected, f"node {node_type}, label {node_type}, hash bigint"
         )
-        merge = materialize(
-            proposals.groupBy("node").agg(F.min_by("label", "hash").alias("label")), "merge"
-        )
+        lowest = proposals.groupBy("node").agg(F.min_by("label", "hash").alias("label"))
+        merge = materialize(in_few_files(lowest), "merge")
         merges.append(merge)
         relabelled = (
             edges.join(merge.toDF("a", "new_a"), "a")
@@ -42,7 +41,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         )
-        edges = materialize(relabelled.distinct(), "edges")
+        edges = materialize(in_few_files(relabelled.distinct()), "edges")
         if edges.isEmpty():
             break
 

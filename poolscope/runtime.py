@@ -85,6 +85,15 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """A table of narrow rows in at most two partitions per core, to be stored.
+
+    Shuffle partitions are sized for the widest data of a job, and a file for each of them can cost
+    far more than such a table's rows.
+    """
+    return df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized within the block at its end, as a stream never ends."""
