@@ -97,11 +97,11 @@ class Vocabulary:
         place = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[place] == pairs, self._merged[place], _NEVER).astype(np.int32)
 
-    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``chunks`` end to end, and how many each has."""
         split, words, word_offsets = regex.compile(SPLIT_PATTERN).findall, [], [0]
-        for chunk in chunks:
-            words += split(chunk)
+        for chunk in numbers(chunks):
+            words += split(chunk.decode(errors="replace"))
             word_offsets.append(len(words))
         ids, id_offsets = _Replay(self, pa.array(words, pa.string()).view(pa.binary())).run()
         return ids, np.diff(id_offsets[word_offsets])

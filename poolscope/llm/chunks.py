@@ -7,8 +7,8 @@ are the chunks. A text's ids are its chunks' ids end to end, and most chunks hav
 
 import json
 import os
+from codecs import charmap_decode
 from collections.abc import Callable
-from itertools import batched
 from string import punctuation, whitespace
 from typing import NamedTuple
 
@@ -35,6 +35,9 @@ _ASKS = np.uint8(
         for byte in range(256)
     ]
 )
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -82,7 +85,7 @@ class ChunkEncoder:
 
     def __init__(
         self,
-        encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        encode_chunks: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
         unbreakable: tuple[str, ...] = (),
         memory_bytes: int = MEMORY_BYTES,
     ):
@@ -104,8 +107,7 @@ class ChunkEncoder:
         # Known chunks come first, so they keep their numbers and new ones are appended.
         coded = pa.concat_arrays([self._chunks, Texts(texts.data, offsets).to_arrow()])
         coded = coded.dictionary_encode()
-        new = [chunk.decode(errors="replace") for chunk in numbers(coded.dictionary[n_known:])]
-        if new:
+        if len(new := coded.dictionary[n_known:]):
             ids, counts = self._encode_chunks(new)
             packed = Texts(ids.astype("<i4").view(np.uint8), 4 * offsets_of(counts)).to_arrow()
             self._chunks, self._ids = coded.dictionary, pa.concat_arrays([self._ids, packed])
@@ -144,13 +146,22 @@ class LibraryTokenizer:
         tokenizer.encode_special_tokens = self.special_as_text
         tokenizer.no_padding()
         tokenizer.no_truncation()
-
-        def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids, counts = [], []
-            for some in batched(chunks, 256):
-                encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                ids.append(np.array(encoded.ids, np.int32))
-                counts.append(np.bincount(encoded.word_ids, minlength=len(some)))
-            return np.concatenate(ids), np.concatenate(counts)
+        tokenize = tokenizer.model.tokenize
+
+        def encode_chunks(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            # A plain word needs no splitting, which would take twice as long as merging it.
+            is_word = numbers(pc.match_substring_regex(chunks.view(pa.string()), r"^ ?\pL+$"))
+            for token in self.whole_tokens:
+                is_word = is_word & ~numbers(pc.match_substring(chunks, token))
+            ids, ends = [], [0]
+            for chunk, is_plain in zip(numbers(chunks), is_word.tolist()):
+                if is_plain:
+                    spelled, _ = charmap_decode(chunk, "strict", _SPELLING)
+                    ids += [token.id for token in tokenize(spelled)]
+                else:
+                    text = chunk.decode(errors="replace")
+                    ids += tokenizer.encode(text, add_special_tokens=False).ids
+                ends.append(len(ids))
+            return np.int32(ids), np.diff(ends)
 
         return ChunkEncoder(encode_chunks, self.whole_tokens)
