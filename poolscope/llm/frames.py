@@ -10,19 +10,22 @@ from pyspark.sql.types import StructType
 from poolscope.llm.text import SLICE_BYTES, slices
 from poolscope.operators.graph import component_labels
 from poolscope.operators.joins import join_summary
-from poolscope.runtime import materialize
+from poolscope.runtime import in_few_files, materialize
 
 MAX_ID_RANGES = 1 << 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(df: DataFrame, purpose: str) -> DataFrame:
-    """``materialize``, and have Spark free the shuffle files behind the stored table at once."""
+def settle(df: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:
+    """``materialize``, and have Spark free the shuffle files behind the stored table at once.
+
+    A table is stored in few files, unless it is ``bulky``: it holds text or is costly to make.
+    """
     conf = df.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df, purpose)
+        return materialize(df if bulky else in_few_files(df), purpose)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
 

@@ -73,10 +73,8 @@ def similar_groups(
     docs = docs.select("doc_id", "text")
     copies = first_copies(docs)
     blocks = Blocks(docs, block_bytes, skip=copies)
-    indexed = settle(
-        blocks.census(scheme.signatures, _allocate, _INDEXED, keys_per_byte=0.25, n_kinds=2),
-        "index",
-    )
+    indexed = blocks.census(scheme.signatures, _allocate, _INDEXED, keys_per_byte=0.25, n_kinds=2)
+    indexed = settle(indexed, "index", bulky=True)
     links = _verified_links(indexed.where("cost > 0"), scheme, tile_documents)
     components = smallest_reachable(links).withColumnRenamed("node", "doc_id")
     firsts = indexed.join(components, "doc_id", "left").selectExpr(

@@ -40,6 +40,7 @@ from poolscope.llm.arrays import (
 from poolscope.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, Keys, pack, unpack
 from poolscope.llm.frames import identified, settle
 from poolscope.llm.text import Texts, eight_bytes_at, slices
+from poolscope.operators.joins import join_summary
 from poolscope.operators.running import global_rank
 from poolscope.runtime import union_all
 
@@ -228,10 +229,11 @@ def _sort_and_compare(blocks: Blocks, sampling: _Sampling, splitters: Broadcast)
         return pa.concat_tables([decided, *undecided], promote_options="default")
 
     suffixes = blocks.census(sampling.anchors, send, PARCELS, sampling.density)
-    findings = settle(suffixes.groupBy("receiver").applyInArrow(sort_bucket, _FINDINGS), "repeats")
+    findings = suffixes.groupBy("receiver").applyInArrow(sort_bucket, _FINDINGS)
+    findings = settle(findings, "repeats", bulky=True)
     undecided = findings.where("content IS NOT NULL")
     earliest = undecided.groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    across = undecided.join(earliest, "content").where("doc_id > first_id")
+    across = join_summary(undecided, earliest, ["content"]).where("doc_id > first_id")
     mail = ["receiver", "sender", "parcel", "start"]
     return findings.where("parcel IS NOT NULL").select(mail).unionByName(across.select(mail))
 
