@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,9 +70,10 @@ _GATHER = pow(_SCATTER, -1, 1 << 32)
 class Likeness:
     """When two passages of ``passage_words`` words count as near duplicates.
 
-    Their multisets of shingles, with A to Z in lower case, must have a Jaccard similarity of
-    ``threshold`` or more. They are compared if ``min_agreeing`` of ``n_hashes`` min-hashes agree:
-    by default always for equal passages, and for 98 percent of those right at the threshold.
+    Their shingles, with A to Z in lower case, must have a Jaccard similarity of ``threshold`` or
+    more, both as sets and with repeats counted; the lower of the two is their similarity. They are
+    compared if ``min_agreeing`` of ``n_hashes`` min-hashes agree: by default always for equal
+    passages, and for 98 percent of those right at the threshold.
     """
 
     passage_words: int = 50
@@ -95,6 +97,10 @@ class Likeness:
     def min_overlap(self) -> int:
         return math.ceil(2 * self.span * self.threshold / (1 + self.threshold) - 1e-9)
 
+    def may_lack(self, distinct: np.ndarray) -> np.ndarray:
+        """How many of a passage's distinct shingles a near duplicate can be without."""
+        return np.int64(distinct * (1 - self.threshold) + 1e-9)
+
 
 def repeated_passages(
     docs: DataFrame, likeness: Likeness = Likeness(), block_bytes: int = BLOCK_BYTES
@@ -103,7 +109,8 @@ def repeated_passages(
 
     Gives ``doc_id``; the half-open word offsets ``start`` and ``end``; ``source_id`` and
     ``source_start``, where the stretch came from; and ``similarity``, the lowest of its passages.
-    The stretches cover every candidate passage that has an earlier near duplicate.
+    The stretches cover every passage that an earlier document has too, and every candidate that
+    lines up with an earlier near duplicate at a shared min-hash.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows that share
     one count once (see ``Blocks``), other columns are ignored, and no rows give no rows.
@@ -119,7 +126,7 @@ def repeated_passages(
     indexed = Blocks(docs, block_bytes, skip=copies).census(
         shingles, lambda _, *block: _excerpts(likeness, *block), _EXCERPTS, keys_per_byte=0.16
     )
-    indexed = settle(indexed, "excerpts")
+    indexed = settle(indexed, "excerpts", bulky=True)
     long_enough = indexed.where(F.col("n_words") >= likeness.passage_words)
     copied = copies.join(long_enough.selectExpr("doc_id AS first_id", "n_words"), "first_id")
     return copied.selectExpr(
@@ -171,9 +178,7 @@ def compact_windows(tokens: np.ndarray, counts: np.ndarray, span: int, n_hashes:
     """
     offsets = offsets_of(counts)
     tie_break = ranges(0, counts).astype(np.uint64) * np.uint64(_SCATTER) & LOW_32
-    by_token, previous = order_by(tokens >> 32), np.full(len(tokens), -1)
-    again = np.flatnonzero(tokens[by_token[1:]] == tokens[by_token[:-1]])
-    previous[by_token[again + 1]] = by_token[again]
+    previous = _previous(tokens)
     found = []
     for function, seed in enumerate(scramble(np.arange(n_hashes))):
         hashes = scramble(tokens ^ seed)
@@ -199,6 +204,36 @@ def compact_windows(tokens: np.ndarray, counts: np.ndarray, span: int, n_hashes:
     return Windows(*map(np.concatenate, zip(*found)))
 
 
+def _previous(tokens: np.ndarray) -> np.ndarray:
+    """For each position, the last one before it with the same token, or -1."""
+    by_token, previous = order_by(tokens >> 32, tokens & LOW_32), np.full(len(tokens), -1)
+    again = np.flatnonzero(np.diff(tokens[by_token]) == 0)
+    previous[by_token[again + 1]] = by_token[again]
+    return previous
+
+
+def _possible_starts(
+    likeness: Likeness, tokens: np.ndarray, counts: np.ndarray, is_shared: np.ndarray
+) -> np.ndarray:
+    """The passages of which enough shingles occur in another document to allow a match."""
+    span, shared_before = likeness.span, offsets_of(is_shared)
+    starts = np.flatnonzero(shared_before[span:] - shared_before[:-span] >= likeness.min_overlap)
+    ends = np.cumsum(counts)
+    starts = starts[starts + span <= ends[np.searchsorted(ends, starts, "right")]]
+
+    begin, end = merge_spans(starts, starts + span)
+    at = ranges(begin, end - begin)
+    # A token is the first of its kind in the passages that start after its previous occurrence.
+    since = np.maximum(np.append(at, -1)[_previous(tokens[at])], at - span) + 1
+
+    def distinct(chosen: np.ndarray | slice) -> np.ndarray:
+        edges = since[chosen], at[chosen] + 1
+        opened, closed = (np.bincount(edge, minlength=len(tokens) + 1) for edge in edges)
+        return np.cumsum(opened - closed)[starts]
+
+    return starts[distinct(~is_shared[at]) <= likeness.may_lack(distinct(slice(None)))]
+
+
 def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarray) -> pa.Table:
     """Rows of ``_EXCERPTS``: one per document with its length, and one per excerpt.
 
@@ -207,10 +242,9 @@ def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarra
     byte per shingle that grows with the number of its holders, from 0 for one.
     """
     span, words, holders = likeness.span, keys.context, holders[:, 0]
-    token_offsets = offsets_of(words.shingle_counts(likeness.shingle_words))
-    shared_before = offsets_of(holders > 1)
-    starts = np.flatnonzero(shared_before[span:] - shared_before[:-span] >= likeness.min_overlap)
-    starts = starts[keys.rows[starts] == keys.rows[starts + span - 1]]
+    counts = words.shingle_counts(likeness.shingle_words)
+    token_offsets = offsets_of(counts)
+    starts = _possible_starts(likeness, keys.hashes, counts, holders > 1)
 
     begin, end = merge_spans(starts, starts + span, token_offsets)
     pieces = (end - span - begin) // _STARTS_PER_EXCERPT + 1
@@ -264,7 +298,7 @@ def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
         stretches = F.collect_set(F.struct("start", "end")).alias("stretches")
         rows = chosen.select(*texts.columns, "commonness")
         return rows.join(matches.groupBy(*_EXCERPT).agg(stretches), _EXCERPT, "left").mapInArrow(
-            lambda batches: (_rarest_shingles(likeness, some) for some in slices(batches, 1 << 19)),
+            lambda batches: (_rarest_shingles(likeness, some) for some in slices(batches, 1 << 17)),
             "doc_id long, first_word long, key long",
         )
 
@@ -310,8 +344,7 @@ def _rarest_shingles(likeness: Likeness, excerpts: pa.RecordBatch) -> pa.RecordB
     tokens = words.shingle_hashes(likeness.shingle_words)
     commonness = Texts.of(excerpts["commonness"]).data
 
-    starts, shared_before = ranges(offsets[:-1], counts - span + 1), offsets_of(commonness > 0)
-    starts = starts[shared_before[starts + span] - shared_before[starts] >= likeness.min_overlap]
+    starts = _possible_starts(likeness, tokens, counts, commonness > 0)
     row = owners_of(numbers(excerpts["stretches"].value_lengths().fill_null(0)))
     stretches = excerpts["stretches"].flatten()
     begin, end = (numbers(stretches.field(edge)) - first_word[row] for edge in ("start", "end"))
@@ -322,10 +355,13 @@ def _rarest_shingles(likeness: Likeness, excerpts: pa.RecordBatch) -> pa.RecordB
     word = starts + (word_offsets - offsets)[excerpt_at[starts]]
     starts = starts[left_before[word + likeness.passage_words] > left_before[word]]
 
-    rank = np.uint32(commonness) << 24 | np.uint32(tokens >> 40)
-    lacking = span - likeness.min_overlap
-    limit = np.zeros(len(rank) + span - 1, np.uint32)
-    limit[starts + span - 1] = np.sort(sliding_window_view(rank, span)[starts], axis=1)[:, lacking]
+    rank = np.uint64(commonness) << 56 | tokens >> 8
+    ranked = np.sort(sliding_window_view(rank, span)[starts], axis=1)
+    kinds_before = np.cumsum(np.diff(ranked, prepend=ranked[:, :1]) != 0, axis=1, dtype=np.int32)
+    as_sets = (kinds_before < likeness.may_lack(kinds_before[:, -1:] + 1)).sum(axis=1)
+    lacking = np.minimum(as_sets, span - likeness.min_overlap)
+    limit = np.zeros(len(rank) + span - 1, np.uint64)
+    limit[starts + span - 1] = ranked[np.arange(len(starts)), lacking]
     is_rare = (rank <= ~sliding_min(~limit, span)) & (commonness > 0)
     row = excerpt_at[is_rare]
     found = pa.table(
@@ -362,7 +398,7 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
     slack, home = span - likeness.min_overlap, excerpt_at[windows.lo]
     reach_lo = windows.lo - slack * (windows.lo == first_start[home])
     reach_hi = windows.hi + slack * (windows.hi == last_start[home])
-    distance_at, overlap_at = np.zeros((2, len(tokens)), np.int64)
+    distance_at, similarity_at = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
     for _, turn in groups_of(ranges(0, runs(options >> 32)[1])):
         distance_of = np.zeros(len(pairs), np.int64)
         distance_of[options[turn] >> 32] = options[turn] & int(LOW_32)
@@ -374,15 +410,26 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
             np.minimum(windows.hi[own], reach_hi[theirs] - distance),
             likeness.min_agreeing,
         )
-        starts = starts[overlap_at[starts] < likeness.min_overlap]
+        starts = starts[similarity_at[starts] < likeness.threshold]
         row = excerpt_at[starts]
         source = row + len(pairs)
         met = np.clip(starts + distance_of[row], first_start[source], last_start[source])
-        distance_at[starts], overlap_at[starts] = met - starts, _overlaps(tokens, starts, met, span)
-
-    matched = np.flatnonzero(overlap_at >= likeness.min_overlap)
+        distance_at[starts] = met - starts
+        similarity_at[starts] = _similarities(tokens, starts, met, span)
+
+    # Within repetitive text a min-hash marks no single place, so equal passages are looked up too.
+    starts, sums = ranges(first_start, counts - span + 1), np.insert(np.cumsum(tokens), 0, 0)
+    contents = sums[starts + span] - sums[starts] + scramble(excerpt_at[starts] % len(pairs))
+    is_source = excerpt_at[starts] >= len(pairs)
+    is_open = ~is_source & (similarity_at[starts] < likeness.threshold)
+    equal = numbers(pc.index_in(contents[is_open], pa.array(contents[is_source])).fill_null(-1))
+    starts, met = starts[is_open][equal >= 0], starts[is_source][equal[equal >= 0]]
+    distance_at[starts] = met - starts
+    similarity_at[starts] = _similarities(tokens, starts, met, span)
+
+    matched = np.flatnonzero(similarity_at >= likeness.threshold)
     first, size = runs(matched - np.arange(len(matched)), distance_at[matched], excerpt_at[matched])
-    overlap, at = np.minimum.reduceat(overlap_at[matched], first), matched[first]
+    at = matched[first]
     row = excerpt_at[at]
     doc_id, first_word, source_id, source_word = (
         numbers(pairs[name])[row] for name in (*_EXCERPT, *_SOURCE)
@@ -396,7 +443,7 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
             "end": start + size - 1 + likeness.passage_words,
             "source_id": source_id,
             "source_start": source_word + at + distance_at[at] - offsets[row + len(pairs)],
-            "similarity": overlap / (2 * span - overlap),
+            "similarity": np.minimum.reduceat(similarity_at[matched], first),
         }
     )
 
@@ -409,23 +456,33 @@ def _covered_often(lo: np.ndarray, hi: np.ndarray, times: int) -> np.ndarray:
     return ranges(events[enough] >> 1, (events[enough + 1] >> 1) - (events[enough] >> 1))
 
 
-def _overlaps(tokens: np.ndarray, left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
-    """The size of the multiset intersection of the passages at each two starts."""
+def _similarities(tokens: np.ndarray, left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
+    """The similarity, as ``Likeness`` defines it, of the passages at each two starts."""
     passages, place = sliding_window_view(tokens, span), np.arange(span, dtype=np.uint64)
 
-    def as_set(rows: np.ndarray) -> np.ndarray:
+    def n_distinct(ordered: np.ndarray) -> np.ndarray:
+        return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
+
+    def jaccard(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        union = n_distinct(np.sort(np.hstack([ours, theirs]), axis=1))
+        return (n_distinct(ours) + n_distinct(theirs) - union) / union
+
+    def numbered(ordered: np.ndarray) -> np.ndarray:
         """Tells the repeats of a token apart by adding the number of its earlier ones."""
-        rows = np.sort(rows, axis=1)
-        is_first = np.diff(rows, axis=1, prepend=rows[:, :1]) != 0
-        return rows + place - np.maximum.accumulate(is_first * place, axis=1)
+        is_first = np.diff(ordered, prepend=ordered[:, :1]) != 0
+        return ordered + place - np.maximum.accumulate(is_first * place, axis=1)
 
-    overlaps = np.full(len(left), span)
+    similarities = np.ones(len(left))
     for at in range(0, len(left), 8192):
         ours, theirs = passages[left[at : at + 8192]], passages[right[at : at + 8192]]
         unequal = np.flatnonzero((ours != theirs).any(axis=1))
-        both = np.sort(np.hstack([as_set(ours[unequal]), as_set(theirs[unequal])]), axis=1)
-        overlaps[at + unequal] = (both[:, 1:] == both[:, :-1]).sum(axis=1)
-    return overlaps
+        ours, theirs = np.sort(ours[unequal], axis=1), np.sort(theirs[unequal], axis=1)
+        found = jaccard(ours, theirs)
+        repeats = n_distinct(ours) + n_distinct(theirs) < 2 * span
+        counted = jaccard(numbered(ours[repeats]), numbered(theirs[repeats]))
+        found[repeats] = np.minimum(found[repeats], counted)
+        similarities[at + unequal] = found
+    return similarities
 
 
 def _cut(docs: pa.Table, stretches: pa.Table) -> dict:

@@ -16,7 +16,7 @@ SPAN = 46
 
 def similarity(a: list, b: list) -> float:
     shared = (Counter(a) & Counter(b)).total()
-    return shared / (2 * SPAN - shared)
+    return min(shared / (2 * SPAN - shared), len({*a} & {*b}) / len({*a, *b}))
 
 
 def brute_force(shingles: list[list]) -> set[tuple[int, int]]:
@@ -67,6 +67,19 @@ def test_matches_are_true_and_cover_every_near_duplicate(spark):
     assert len(expected) > 3000 and {(doc, at) for doc in removed for at in removed[doc]} == words
 
 
+def test_exact_repeats_in_stuttering_text_are_all_covered(spark):
+    writer, seen = Writer(25), set()
+    lengths = [12, 20, 20, 30, 55, 70, 90, 1500] * 2
+    texts = ["".join(f"{word} " * n for word in writer.choices("abc", k=5)) for n in lengths]
+    found = by_id(remove_passages(frame(spark, texts)))
+    for doc_id, text in enumerate(texts):
+        passages, spans = shingles_of(text, 50), found[doc_id]["spans"]
+        for start in (at for at, passage in enumerate(passages) if passage in seen):
+            assert any(span["start"] <= start <= span["end"] - 50 for span in spans)
+        seen.update(passages)
+    assert not found[0]["spans"] and found[15]["spans"]
+
+
 def test_a_match_is_found_behind_many_earlier_documents_that_share_only_parts(spark):
     writer = Writer(7)
     passage = writer.words(55)
