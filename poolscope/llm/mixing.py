@@ -84,7 +84,8 @@ def mix_sources(
         draw, "shard long, position long, source_no long, block long"
     )
     pieces = _pieces(documents, block_words, whole_documents, seed)
-    pieces = pieces.join(drawn, ["source_no", "block"])
+    # Spark would size the blocks by the few shard numbers they come from, and broadcast them.
+    pieces = pieces.join(drawn.hint("merge"), ["source_no", "block"])
     return Mix(
         documents.select("doc_id", "size", "source", "source_size", "target"),
         pieces.select("shard", "position", "offset", "doc_id", "first_word", "n_words"),
