@@ -71,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to ``documents``; each result is stored as Parquet and read again."""
     docs = queries.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        docs = settle(stage(spark, docs, sf_dir), name, bulky=True)
     return docs
 
 
