@@ -9,18 +9,16 @@ that of ``tiktoken``, and no text is shuffled.
 
 import base64
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from poolscope.llm.arrays import changes, groups_of, lists, numbers, offsets_of, ranges, runs
 from poolscope.llm.chunks import SPLIT_PATTERN, ChunkEncoder
-from poolscope.llm.frames import with_text_columns
+from poolscope.llm.frames import with_computed_columns
 from poolscope.llm.text import Texts
 
 REPLAY_BYTES = 8 << 20
@@ -49,7 +47,7 @@ def encode(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFr
         return compute
 
     added = "ids array<int>" + ", decoded binary" * round_trip
-    return with_text_columns(docs, start_task, added, REPLAY_BYTES, keep_text=False)
+    return with_computed_columns(docs, ["text"], start_task, added, ["text"], REPLAY_BYTES)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -58,13 +56,11 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     An id that is null or not in the vocabulary fails the job.
     """
     vocabulary = Vocabulary.read(ranks_path)
-    encoded = encoded.drop("decoded")
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("decoded", vocabulary.decode(batch["ids"]))
+    def compute(ids: pa.ListArray) -> dict:
+        return {"decoded": vocabulary.decode(ids)}
 
-    return encoded.mapInArrow(extend, StructType([*encoded.schema]).add("decoded", "binary"))
+    return with_computed_columns(encoded, ["ids"], lambda: compute, "decoded binary")
 
 
 class Vocabulary:

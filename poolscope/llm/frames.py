@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -40,9 +40,9 @@ def quoted(names: Iterable[str]) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in names]
 
 
-def plain_names(docs: DataFrame) -> list[str]:
-    """Names for the columns of ``docs`` that, but for id and text, clash with nothing."""
-    return [n if n in ("doc_id", "text") else f"other_{i}" for i, n in enumerate(docs.columns)]
+def plain_names(docs: DataFrame, kept: Sequence[str] = ("doc_id", "text")) -> list[str]:
+    """Names for the columns of ``docs`` that, but for the ``kept`` ones, clash with nothing."""
+    return [name if name in kept else f"other_{no}" for no, name in enumerate(docs.columns)]
 
 
 def text_digest() -> Column:
@@ -58,32 +58,34 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return ranked.where(F.col(rank) == 1).drop(rank)
 
 
-def with_text_columns(
-    docs: DataFrame,
-    start_task: Callable[[], Callable[[pa.Array], Mapping]],
+def with_computed_columns(
+    df: DataFrame,
+    inputs: Sequence[str],
+    start_task: Callable[[], Callable[..., Mapping]],
     added: str,
+    dropped: Sequence[str] = (),
     slice_bytes: int = SLICE_BYTES,
-    keep_text: bool = True,
 ) -> DataFrame:
-    """``docs`` with the columns declared in ``added``, which replace any of the same names.
+    """``df`` less ``dropped``, with the columns declared in ``added`` in place of any so named.
 
-    Each task calls ``start_task`` once for a function from some texts to their new columns.
+    Each task calls ``start_task`` once, for a function from Arrow arrays of the ``inputs`` to the
+    new columns. It is given about ``slice_bytes`` of ``text`` at a time.
     """
     new = StructType.fromDDL(added)
-    docs = docs.drop(*new.names).withColumn("text", F.col("text").cast("string"))
-    carried = [field for field in docs.schema if keep_text or field.name != "text"]
+    if "text" in inputs:
+        df = df.withColumn("text", F.col("text").cast("string"))
+    plain, staying = df.toDF(*plain_names(df, inputs)), df.drop(*new.names, *dropped)
+    carried = [field for name, field in zip(df.columns, plain.schema) if name in staying.columns]
+    schema = StructType([*carried, *new])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start_task()
-        for batch in slices(batches, slice_bytes):
-            columns = compute(batch["text"])
-            batch = batch if keep_text else batch.drop_columns("text")
-            yield pa.record_batch(
-                [*batch.columns, *(columns[name] for name in new.names)],
-                names=[*batch.schema.names, *new.names],
-            )
-
-    return docs.mapInArrow(extend, StructType([*carried, *new]))
+        for batch in slices(batches, slice_bytes) if "text" in inputs else batches:
+            made = compute(*(batch[name] for name in inputs))
+            columns = [*(batch[field.name] for field in carried), *map(made.get, new.names)]
+            yield pa.record_batch(columns, names=schema.names)
+
+    return plain.mapInArrow(extend, schema).toDF(*staying.columns, *new.names)
 
 
 def first_copies(docs: DataFrame) -> DataFrame:

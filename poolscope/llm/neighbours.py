@@ -107,7 +107,7 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
 
 
 class _Search:
-    """The state between rounds, all of it in stored tables.
+    """The state between passes, all of it in stored tables.
 
     ``graph`` has each vector's list, the number of links on it, and the cosine that a newcomer must
     beat. ``bridges`` joins vectors seen to be connected, whether or not a list had room to say so.
@@ -143,7 +143,7 @@ class _Search:
         self._introduce(leaves, trees)
 
     def descend(self) -> None:
-        """Joins neighbours of neighbours until a round adds less than a link in a thousand."""
+        """Joins neighbours of neighbours until a pass adds less than a link in a thousand."""
         before = -1
         while self.n_listed > 1.001 * before:
             before = self.n_listed

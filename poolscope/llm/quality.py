@@ -32,7 +32,7 @@ from poolscope.llm.arrays import (
     runs,
     scramble,
 )
-from poolscope.llm.frames import identified, one_row_per_id, with_text_columns
+from poolscope.llm.frames import identified, one_row_per_id, with_computed_columns
 from poolscope.llm.text import Texts
 
 FEATURE_BITS = 18
@@ -69,7 +69,7 @@ class OrdinalModel:
         has seen no rating has no opinion: it gives null estimates and keeps everything.
         """
         judge = partial(self._judge, min_grade=min_grade, min_probability=min_probability)
-        return with_text_columns(docs, lambda: judge, ADDED)
+        return with_computed_columns(docs, ["text"], lambda: judge, ADDED)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Writes the model to a new folder."""
@@ -106,8 +106,8 @@ def fit(
     """Fits a model to the documents that ``ratings`` gives a numeric ``grade``; higher is better.
 
     The fit uses a sample, drawn by a hash of ``doc_id``, of at most ``max_examples`` whole texts
-    and ``max_bytes`` in all. Spark computes their features, and the driver minimises the negative
-    log-likelihood plus ``penalty / 2`` times the squared weights, in ``max_steps`` steps at most.
+    and ``max_bytes`` in all. Spark computes their features, which are collected to minimise the
+    negative log-likelihood plus ``penalty / 2`` times the squared weights, in ``max_steps`` steps.
     A feature is penalised the more, the less its presence alone says about the grade. Otherwise
     the many rare words of a text would explain its grade away from the few that matter. Words also
     pay ``word_noise / 2`` times the square of all they add to scores, to keep common ones quiet.
@@ -141,8 +141,8 @@ def fit(
 
     rated = one_row_per_id(docs.join(F.broadcast(spark.createDataFrame(drawn)), "doc_id"))
     added = "indexes array<int>, values array<float>"
-    examples = with_text_columns(rated, lambda: as_columns, added, keep_text=False).toArrow()
-    examples = examples.sort_by("doc_id")
+    examples = with_computed_columns(rated, ["text"], lambda: as_columns, added, dropped=["text"])
+    examples = examples.toArrow().sort_by("doc_id")
     matrix = Features(
         numbers(pc.list_value_length(examples["indexes"])),
         *(numbers(pc.list_flatten(examples[name])) for name in ("indexes", "values")),

@@ -8,21 +8,20 @@ character on either side, so the segments of the two characters beside the edit
 that region is encoded again, and only the sums above it change.
 """
 
-from collections.abc import Iterator
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from poolscope.llm.arrays import changes, groups_of, lists, numbers, offsets_of, ranges
 from poolscope.llm.chunks import ChunkEncoder, LibraryTokenizer
-from poolscope.llm.frames import with_text_columns
-from poolscope.llm.text import slices
+from poolscope.llm.frames import with_computed_columns
 
 SEGMENT_BYTES = 128
+ENCODE_BYTES = 4 << 20
 TREES = "n_tokens long, char_tree array<int>, token_tree array<int>"
 EDITS = "array<struct<start: long, length: long, text: string>>"
 
@@ -50,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
         return compute
 
-    return with_text_columns(docs, start_task, TREES, 4 << 20)
+    return with_computed_columns(docs, ["text"], start_task, TREES, slice_bytes=ENCODE_BYTES)
 
 
 def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -68,17 +67,14 @@ def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
         F.filter("edits", lambda edit: edit["start"].isNotNull()),
         lambda edit: F.struct(edit["start"], edit["length"], edit["text"]),
     )
-    counted = counted.drop("reencoded_chars").withColumn("edits", edits.cast(EDITS))
-    schema = StructType([*counted.drop("edits").schema]).add("reencoded_chars", "long")
-
-    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer.encoder()
-        for batch in slices(batches, 4 << 20):
-            changed = _edited(encoder, batch)
-            columns = [changed[name] if name in changed else batch[name] for name in schema.names]
-            yield pa.record_batch(columns, names=schema.names)
-
-    return counted.mapInArrow(edit, schema)
+    return with_computed_columns(
+        counted.withColumn("edits", edits.cast(EDITS)),
+        ["edits", "text", "char_tree", "token_tree"],
+        lambda: partial(_edited, tokenizer.encoder()),
+        f"text string, {TREES}, reencoded_chars long",
+        dropped=["edits"],
+        slice_bytes=ENCODE_BYTES,
+    )
 
 
 def _open(tokenizer_path: str) -> LibraryTokenizer:
@@ -112,16 +108,15 @@ def _trees(n_leaves: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return lists(2 * widths, nodes)
 
 
-def _edited(encoder: ChunkEncoder, batch: pa.RecordBatch) -> dict[str, pa.Array]:
+def _edited(encoder: ChunkEncoder, edits: pa.Array, *state: pa.Array) -> dict[str, pa.Array]:
     """The columns that edits change. The n-th edits of all documents are encoded together."""
-    columns = (numbers(batch[name]) for name in ("text", "char_tree", "token_tree"))
-    documents = [_Document(*row) for row in zip(*columns)]
-    waiting = list(zip(documents, batch["edits"].to_pylist()))
+    documents = [_Document(*row) for row in zip(*map(numbers, state))]
+    waiting = list(zip(documents, edits.to_pylist()))
     for turn in count():
-        waiting = [(document, edits) for document, edits in waiting if len(edits or ()) > turn]
+        waiting = [(document, own) for document, own in waiting if len(own or ()) > turn]
         if not waiting:
             break
-        regions = [document.splice(**edits[turn]) for document, edits in waiting]
+        regions = [document.splice(**own[turn]) for document, own in waiting]
         n_segments, chars, tokens = _segments(encoder, pa.array(text for _, text in regions))
         chars, tokens, edges = chars.tolist(), tokens.tolist(), offsets_of(n_segments).tolist()
         for (document, _), (leaves, _), (lo, hi) in zip(waiting, regions, pairwise(edges)):

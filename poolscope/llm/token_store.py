@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import lists, numbers, offsets_of, runs
 from poolscope.llm.chunks import LibraryTokenizer
-from poolscope.llm.frames import id_range, identified, with_text_columns
+from poolscope.llm.frames import id_range, identified, with_computed_columns
 from poolscope.llm.text import Texts, slices
 
 PAGE_BYTES = 64 << 10
@@ -75,8 +75,8 @@ def write_tokens(
 
     sample = docs.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "text").limit(dictionary_docs)
-    sample = with_text_columns(sample, serializer, "packed binary", keep_text=False).toArrow()
-    dictionary = _train(sorted(sample["packed"].to_pylist()), dictionary_bytes, level)
+    sample = with_computed_columns(sample, ["text"], serializer, "packed binary", ["text"])
+    dictionary = _train(sorted(sample.toArrow()["packed"].to_pylist()), dictionary_bytes, level)
     digest = hashlib.sha256(dictionary).hexdigest()
 
     def compressor():
@@ -97,7 +97,7 @@ def write_tokens(
 
     added = "n_tokens long, frame binary"
     (
-        with_text_columns(docs, compressor, added, ENCODE_BYTES, keep_text=False)
+        with_computed_columns(docs, ["text"], compressor, added, ["text"], ENCODE_BYTES)
         .withColumn("shard", id_range(docs, docs_per_shard))
         .repartition("shard")
         .sortWithinPartitions("doc_id", "frame")

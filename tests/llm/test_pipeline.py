@@ -12,7 +12,7 @@ from poolscope.llm.chunks import vocabulary_path
 from tests.llm.corpora import Writer
 from tests.support.compare import dicts, table_rows
 
-CLASHING = ["kept", "score", "spans", "block", "size", "row", "component_id"]
+CLASHING = ["kept", "score", "spans", "block", "size", "row", "component_id", "with.dot"]
 
 
 def write_tables(folder, sample_dir: str, documents: list[dict]) -> str:
@@ -72,6 +72,7 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     )
 
 
-def test_no_documents_give_no_tokens(spark, sample_dir, tmp_path):
-    result = corpus_pipeline.run(spark, write_tables(tmp_path, sample_dir, []))
+@pytest.mark.parametrize("documents", [[], [{"doc_id": -1}, {"doc_id": -2, "text": " "}]])
+def test_no_words_give_no_tokens(spark, sample_dir, tmp_path, documents):
+    result = corpus_pipeline.run(spark, write_tables(tmp_path, sample_dir, documents))
     assert result.count() == 0 and result.columns[-2:] == ["ids", "n_tokens"]
