@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 from itertools import batched
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def unmarked_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that leaves no ``_SUCCESS`` file, for tables whose readers never look for one."""
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
@@ -77,7 +82,7 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     """
     spark = df.sparkSession
     path = work_folder(spark, purpose)
-    df.write.partitionBy(*partition_by).parquet(path)
+    unmarked_writer(df).partitionBy(*partition_by).parquet(path)
     if (made := _made_in_scope.get()) is None:
         folders.discard_at_exit(spark, path)
     else:

@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from poolscope.runtime import constant_rows, empty_frame, in_parallel, union_all, work_folder
+from poolscope.runtime import (
+    constant_rows,
+    empty_frame,
+    in_parallel,
+    union_all,
+    unmarked_writer,
+    work_folder,
+)
 from poolscope.sources import folders
 
 COMMITS = "_commits"
@@ -60,7 +67,7 @@ class Version:
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write this version of ``table`` and return it as read back from its files."""
-        df.write.partitionBy(*partition_by).parquet(self.path(table), mode="append")
+        unmarked_writer(df).partitionBy(*partition_by).parquet(self.path(table), mode="append")
         return self.store.spark.read.schema(df.schema).parquet(self.path(table)).select(df.columns)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -198,7 +205,7 @@ class Store:
     def read_parts(
         self, table: str, schema: StructType, choose: PartChoice = lambda parts: parts
     ) -> DataFrame:
-        """The rows of the chosen parts of ``table``. One name per part reaches the driver."""
+        """The rows of the chosen parts of ``table``. One name per part is collected."""
         chosen = choose(self.parts(table)).select("folder").collect() if self.layers(table) else []
         return self.read_folders(table, schema, [name for (name,) in chosen]).drop(VERSION)
 

@@ -1,6 +1,7 @@
 """One local Spark session, and the folders of tables that the tests read."""
 
 import os
+import sys
 
 import pytest
 
@@ -8,7 +9,11 @@ from poolscope.runtime import build_session
 from tests.support.rough_tables import write_empty_tables, write_rough_tables
 
 # The tables are tiny, so the optimising compiler would cost more time than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+# Without its native library Hadoop starts a process for every file, which vfork makes cheaper.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+    + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
+)
 
 
 @pytest.fixture(scope="session")
