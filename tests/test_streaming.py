@@ -228,8 +228,10 @@ def test_a_snapshot_is_announced_once_all_its_entities_have_landed(spark, delive
     assert deliver(job, snapshot_files=first + hollow).isEmpty()
     later = [file("pool", 12, 4, T2), file("tick", 12, 5), file("position", 12, 6, T2)]
     later += [file("tick", 11, 7, T1), file("tick", 13, 8, T1)]
+    later += [file("tick", 15, 9), file("pool", 14, 10, T3), file("position", 14, 11, T3)]
+    later += [file("pool", 15, 12, T3)]
     events = deliver(job, snapshot_files=later).selectExpr("event_id", TIME, "minute(arrived_at)")
-    assert [row[1:] for row in tuples(events)] == [(T2, 6), (T1, 7)]
+    assert [row[1:] for row in tuples(events)] == [(T2, 6), (T1, 7), (T3, 12)]
 
 
 def test_a_job_can_follow_the_history_that_another_fills(spark, tmp_path, target):
