@@ -18,7 +18,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -206,7 +205,7 @@ def _allocate(_: int, docs: pa.Table, keys: Keys, holders: np.ndarray) -> pa.Tab
             "n_shingles": sizes,
             "cost": cost,
             "seats": Texts.of(docs["text"]).sizes // _BYTES_PER_SEAT + 1,
-            "text": pc.if_else(cost > 0, docs["text"], None),
+            "text": docs["text"].take(pa.array(np.arange(len(docs)), mask=cost == 0)),
             "probes": per_document(
                 np.concatenate([rows[first], rows[second]]),
                 np.concatenate([own_list[first], own_list[second] ^ 1]),
