@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from poolscope.models.catalog import STAGING
 from poolscope.models.rules import NOT_NULL
 from poolscope.operators.ticks import tick_array_count
-from poolscope.runtime import constant_rows, union_all
+from poolscope.runtime import constant_rows, in_parallel, union_all
 from poolscope.sources.schemas import RAW_TABLES, TICK_TABLES
 from poolscope.sources.tables import RawHistory
 from poolscope.venues import TS
@@ -24,30 +24,29 @@ _PLACES = range(max(len(NOT_NULL.get(name, ())) for name in (*RAW_TABLES, *STAGI
 def snapshot_profiles(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Rows for ``RawHistory.profiles`` from some rows of some raw tables."""
 
-    def flags(rows: DataFrame, raw_table: str, name: str, weight: str = "1") -> DataFrame:
-        nulls = ", ".join(f"int(`{column}` IS NULL)" for column in NOT_NULL.get(name, ()))
+    def tally(name: str, weight: str = "1") -> str:
+        nulls = ", ".join(f"int(`{column}` IS NULL)" for column in NOT_NULL.get(name, ())) or "0"
+        return f"struct('{name}' AS table_name, {weight} AS weight, array({nulls}) AS nulls)"
+
+    def counted(rows: DataFrame, raw_table: str, *tallies: str) -> DataFrame:
         return rows.selectExpr(
             f"'{raw_table}' AS raw_table",
-            f"'{name}' AS table_name",
             f"try_cast({TS} AS TIMESTAMP_NTZ) AS {TS}",
-            f"{weight} AS weight",
-            f"CAST(array({nulls}) AS array<int>) AS nulls",
+            f"inline(array({', '.join(tallies)}))",
         )
 
-    counted = []
-    for name, rows in raw.items():
-        table, view = RAW_TABLES[name], _STAGED_AS[name]
-        counted.append(flags(rows, name, name))
-        # Views without rules are not built: they have a row per tick array, or else per raw row.
+    def of_table(name: str) -> DataFrame:
+        rows, table, view = raw[name], RAW_TABLES[name], _STAGED_AS[name]
         if view in NOT_NULL:
             readable = rows.withColumn(TS, F.col(TS).try_cast("timestamp_ntz").cast("string"))
-            counted.append(flags(STAGING[view].build(readable), name, view))
-        elif table in TICK_TABLES.values():
-            arrays = rows.withColumn("arrays", tick_array_count(rows, table.venue))
-            counted.append(flags(arrays, name, view, "arrays"))
-        else:
-            counted.append(flags(rows, name, view))
-    return _summed(union_all(counted), ["raw_table", "table_name", TS], "weight", "nulls")
+            staged = counted(STAGING[view].build(readable), name, tally(view))
+            return staged.union(counted(rows, name, tally(name)))
+        # Views without rules are not built: they have a row per tick array, or else per raw row.
+        weight = tick_array_count(rows, table.venue) if table in TICK_TABLES.values() else F.lit(1)
+        return counted(rows.withColumn("staged", weight), name, tally(name), tally(view, "staged"))
+
+    rows = union_all(in_parallel(next(iter(raw.values())).sparkSession, of_table, raw))
+    return _summed(rows, ["raw_table", "table_name", TS], "weight", "nulls")
 
 
 def history_profile(history: RawHistory, names: Collection[str]) -> DataFrame:
