@@ -21,7 +21,7 @@ from poolscope.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 from poolscope.llm.frames import with_computed_columns
 from poolscope.llm.text import Texts
 
-REPLAY_BYTES = 8 << 20
+REPLAY_BYTES = 3 << 20
 _NEVER = np.iinfo(np.int32).max
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from poolscope.operators.joins import join_summary
 from poolscope.runtime import in_few_files, materialize
 
 MAX_ID_RANGES = 1 << 16
+ARROW_BATCH_BYTES = 6 << 20
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,6 +32,15 @@ def settle(df: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``ARROW_BATCH_BYTES``, unless it has set its own limit.
+
+    By default a batch of texts can reach 64 MB, which is held outside the JVM's heap and in Python.
+    """
+    if spark.conf.get(_ARROW_BATCH, None) is None:
+        spark.conf.set(_ARROW_BATCH, ARROW_BATCH_BYTES)
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``, with that as a long."""
     return docs.where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -71,6 +82,7 @@ def with_computed_columns(
     Each task calls ``start_task`` once, for a function from Arrow arrays of the ``inputs`` to the
     new columns. It is given about ``slice_bytes`` of ``text`` at a time.
     """
+    use_small_batches(df.sparkSession)
     new = StructType.fromDDL(added)
     if "text" in inputs:
         df = df.withColumn("text", F.col("text").cast("string"))

@@ -38,7 +38,7 @@ from poolscope.llm.arrays import (
     structs,
 )
 from poolscope.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, Keys, pack, unpack
-from poolscope.llm.frames import identified, settle
+from poolscope.llm.frames import identified, settle, use_small_batches
 from poolscope.llm.text import Texts, eight_bytes_at, slices
 from poolscope.operators.joins import join_summary
 from poolscope.operators.running import global_rank
@@ -163,6 +163,7 @@ def _leads(rows: np.ndarray, lead: int) -> np.ndarray:
 
 def _splitters(docs: DataFrame, sampling: _Sampling, suffixes_per_bucket: int) -> np.ndarray:
     """Evenly spaced leading values of a sample of the suffixes; the sample is ranked in Spark."""
+    use_small_batches(docs.sparkSession)
     one_in = max(1, suffixes_per_bucket // SAMPLES_PER_BUCKET)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
