@@ -10,7 +10,7 @@ probabilities can never cross.
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -143,16 +143,19 @@ def fit(
     added = "indexes array<int>, values array<float>"
     examples = with_computed_columns(rated, ["text"], lambda: as_columns, added, dropped=["text"])
     examples = examples.toArrow().sort_by("doc_id")
+    pa.default_memory_pool().release_unused()
     matrix = Features(
         numbers(pc.list_value_length(examples["indexes"])),
         *(numbers(pc.list_flatten(examples[name])) for name in ("indexes", "values")),
     )
     ranks = np.searchsorted(levels, numbers(examples["grade"]))
     # Scaling a feature down is the same as penalising its weight more.
-    noise = word_noise * matrix.squares()
+    noise = word_noise * matrix.column_sums(np.ones(len(ranks)), power=2)
     noise[scramble(np.arange(_MARKS)) >> 64 - FEATURE_BITS] = 0
     scale = np.float32(_relevance(matrix, ranks) / np.sqrt(1 + noise / penalty))
-    matrix = matrix._replace(values=matrix.values * scale[matrix.indexes])
+    scaled = scale[matrix.indexes]
+    scaled *= matrix.values
+    matrix = matrix._replace(values=scaled)
     weights, thresholds = _maximise_likelihood(matrix, ranks, penalty, max_steps)
     return OrdinalModel(weights * scale, levels, thresholds)
 
@@ -165,18 +168,25 @@ class Features(NamedTuple):
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        products = weights.take(self.indexes)
-        products *= self.values
-        return np.add.reduceat(products, offsets_of(self.counts)[:-1])
-
-    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        products = np.repeat(per_row, self.counts)
-        products *= self.values
-        return np.bincount(self.indexes, products, 1 << FEATURE_BITS)
-
-    def squares(self) -> np.ndarray:
-        """The sum of the squared values of each feature."""
-        return np.bincount(self.indexes, self.values**2, 1 << FEATURE_BITS)
+        scores = np.zeros(len(self.counts))
+        for rows, (counts, indexes, values) in self.pieces():
+            scores[rows] = np.add.reduceat(weights.take(indexes) * values, offsets_of(counts)[:-1])
+        return scores
+
+    def column_sums(self, per_row: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each feature, the sum of its values to a ``power``, weighted by row."""
+        sums = np.zeros(1 << FEATURE_BITS)
+        for rows, (counts, indexes, values) in self.pieces():
+            sums += np.bincount(indexes, per_row[rows].repeat(counts) * values**power, len(sums))
+        return sums
+
+    def pieces(self, size: int = 1024) -> Iterator[tuple[slice, "Features"]]:
+        """The matrix some rows at a time, so that no temporary is as large as all of it."""
+        offsets = offsets_of(self.counts)
+        for first in range(0, len(self.counts), size):
+            rows = slice(first, min(first + size, len(self.counts)))
+            cells = slice(offsets[rows.start], offsets[rows.stop])
+            yield rows, Features(self.counts[rows], self.indexes[cells], self.values[cells])
 
 
 def features(column: pa.Array) -> Features:
@@ -227,10 +237,10 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 def _relevance(matrix: Features, ranks: np.ndarray) -> np.ndarray:
     """From 0 to 1 for each feature, by the G-test of its presence against the grades."""
-    shares, rank_at = np.bincount(ranks) / len(ranks), np.repeat(np.int32(ranks), matrix.counts)
-    in_all, evidence = np.bincount(matrix.indexes, minlength=1 << FEATURE_BITS), 0
+    shares, evidence = np.bincount(ranks) / len(ranks), 0
+    in_all = matrix.column_sums(np.ones(len(ranks)), power=0)
     for rank, share in enumerate(shares):
-        seen = np.bincount(matrix.indexes[rank_at == rank], minlength=len(in_all))
+        seen = matrix.column_sums(ranks == rank, power=0)
         evidence += 2 * seen * np.log(np.maximum(seen, 1) / (np.maximum(in_all, 1) * share))
     return (evidence / (evidence + _EVIDENCE_PER_GRADE * (len(shares) - 1))) ** 2
 
@@ -244,7 +254,8 @@ def _maximise_likelihood(
     """
     n_cuts = ranks.max()
     # Steps are taken in units that even out the curvature between common and rare features.
-    unit = 1 / np.sqrt(np.r_[np.full(n_cuts, len(ranks)), matrix.squares()] / 100 + penalty)
+    squares = matrix.column_sums(np.ones(len(ranks)), power=2)
+    unit = 1 / np.sqrt(np.r_[np.full(n_cuts, len(ranks)), squares] / 100 + penalty)
 
     def split(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         point = point * unit
@@ -265,7 +276,7 @@ def _maximise_likelihood(
         by_cut = np.bincount(ranks, too_low)[1:] - np.bincount(ranks, too_high)[:-1]
         from_here = np.cumsum(by_cut[::-1])[::-1]
         by_gap = (from_here[1:] + between * np.exp(-gaps) / np.expm1(-gaps)) * gaps
-        by_weight = matrix.transposed_times(too_high - too_low) + penalty * weights
+        by_weight = matrix.column_sums(too_high - too_low) + penalty * weights
         return loss, np.r_[from_here[0], by_gap, by_weight] * unit
 
     return split(_minimise(objective, np.zeros(len(unit)), max_steps))[:2]
