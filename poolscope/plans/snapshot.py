@@ -147,8 +147,9 @@ def run_snapshot(
     if only_changed and not due:
         return []
     stamps = [dump.stamp for dump in due]
-    is_due = run_stamp(F.col(TS)).isin(stamps)
-    dumps = {name: dumps[name].where(is_due) for name in ("accounts", "token_accounts")}
+    if only_changed:
+        is_due = run_stamp(F.col(TS)).isin(stamps)
+        dumps = {name: dumps[name].where(is_due) for name in ("accounts", "token_accounts")}
 
     tables = [table for table in RAW_TABLES.values() if table.venue == venue]
     snapshot = TokenSnapshot(dumps, token, tables, programs)
