@@ -70,10 +70,9 @@ _GATHER = pow(_SCATTER, -1, 1 << 32)
 class Likeness:
     """When two passages of ``passage_words`` words count as near duplicates.
 
-    Their shingles, with A to Z in lower case, must have a Jaccard similarity of ``threshold`` or
-    more, both as sets and with repeats counted; the lower of the two is their similarity. They are
-    compared if ``min_agreeing`` of ``n_hashes`` min-hashes agree: by default always for equal
-    passages, and for 98 percent of those right at the threshold.
+    Their multisets of shingles, with A to Z in lower case, must have a Jaccard similarity of
+    ``threshold`` or more. They are compared if ``min_agreeing`` of ``n_hashes`` min-hashes agree:
+    by default always for equal passages, and for 98 percent of those right at the threshold.
     """
 
     passage_words: int = 50
@@ -97,10 +96,6 @@ class Likeness:
     def min_overlap(self) -> int:
         return math.ceil(2 * self.span * self.threshold / (1 + self.threshold) - 1e-9)
 
-    def may_lack(self, distinct: np.ndarray) -> np.ndarray:
-        """How many of a passage's distinct shingles a near duplicate can be without."""
-        return np.int64(distinct * (1 - self.threshold) + 1e-9)
-
 
 def repeated_passages(
     docs: DataFrame, likeness: Likeness = Likeness(), block_bytes: int = BLOCK_BYTES
@@ -212,26 +207,12 @@ def _previous(tokens: np.ndarray) -> np.ndarray:
     return previous
 
 
-def _possible_starts(
-    likeness: Likeness, tokens: np.ndarray, counts: np.ndarray, is_shared: np.ndarray
-) -> np.ndarray:
+def _possible_starts(likeness: Likeness, counts: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
     """The passages of which enough shingles occur in another document to allow a match."""
     span, shared_before = likeness.span, offsets_of(is_shared)
     starts = np.flatnonzero(shared_before[span:] - shared_before[:-span] >= likeness.min_overlap)
     ends = np.cumsum(counts)
-    starts = starts[starts + span <= ends[np.searchsorted(ends, starts, "right")]]
-
-    begin, end = merge_spans(starts, starts + span)
-    at = ranges(begin, end - begin)
-    # A token is the first of its kind in the passages that start after its previous occurrence.
-    since = np.maximum(np.append(at, -1)[_previous(tokens[at])], at - span) + 1
-
-    def distinct(chosen: np.ndarray | slice) -> np.ndarray:
-        edges = since[chosen], at[chosen] + 1
-        opened, closed = (np.bincount(edge, minlength=len(tokens) + 1) for edge in edges)
-        return np.cumsum(opened - closed)[starts]
-
-    return starts[distinct(~is_shared[at]) <= likeness.may_lack(distinct(slice(None)))]
+    return starts[starts + span <= ends[np.searchsorted(ends, starts, "right")]]
 
 
 def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarray) -> pa.Table:
@@ -244,7 +225,7 @@ def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarra
     span, words, holders = likeness.span, keys.context, holders[:, 0]
     counts = words.shingle_counts(likeness.shingle_words)
     token_offsets = offsets_of(counts)
-    starts = _possible_starts(likeness, keys.hashes, counts, holders > 1)
+    starts = _possible_starts(likeness, counts, holders > 1)
 
     begin, end = merge_spans(starts, starts + span, token_offsets)
     pieces = (end - span - begin) // _STARTS_PER_EXCERPT + 1
@@ -289,7 +270,7 @@ def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
     def verify(pairs: DataFrame, likeness: Likeness) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, 1 << 20, ["text", "source_text"]):
-                yield _verified(likeness, batch)
+                yield from _verified(likeness, batch)
 
         with_texts = pairs.join(texts, _EXCERPT).join(texts.toDF(*_SOURCE, "source_text"), _SOURCE)
         return settle(with_texts.mapInArrow(compare, _MATCHES), "matches")
@@ -344,7 +325,7 @@ def _rarest_shingles(likeness: Likeness, excerpts: pa.RecordBatch) -> pa.RecordB
     tokens = words.shingle_hashes(likeness.shingle_words)
     commonness = Texts.of(excerpts["commonness"]).data
 
-    starts = _possible_starts(likeness, tokens, counts, commonness > 0)
+    starts = _possible_starts(likeness, counts, commonness > 0)
     row = owners_of(numbers(excerpts["stretches"].value_lengths().fill_null(0)))
     stretches = excerpts["stretches"].flatten()
     begin, end = (numbers(stretches.field(edge)) - first_word[row] for edge in ("start", "end"))
@@ -357,11 +338,8 @@ def _rarest_shingles(likeness: Likeness, excerpts: pa.RecordBatch) -> pa.RecordB
 
     rank = np.uint64(commonness) << 56 | tokens >> 8
     ranked = np.sort(sliding_window_view(rank, span)[starts], axis=1)
-    kinds_before = np.cumsum(np.diff(ranked, prepend=ranked[:, :1]) != 0, axis=1, dtype=np.int32)
-    as_sets = (kinds_before < likeness.may_lack(kinds_before[:, -1:] + 1)).sum(axis=1)
-    lacking = np.minimum(as_sets, span - likeness.min_overlap)
     limit = np.zeros(len(rank) + span - 1, np.uint64)
-    limit[starts + span - 1] = ranked[np.arange(len(starts)), lacking]
+    limit[starts + span - 1] = ranked[:, span - likeness.min_overlap]
     is_rare = (rank <= ~sliding_min(~limit, span)) & (commonness > 0)
     row = excerpt_at[is_rare]
     found = pa.table(
@@ -372,13 +350,36 @@ def _rarest_shingles(likeness: Likeness, excerpts: pa.RecordBatch) -> pa.RecordB
     return pa.record_batch([column.combine_chunks() for column in distinct], found.column_names)
 
 
-def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
-    """The matches between each pair's two excerpts."""
-    span = likeness.span
+def _overlapping(
+    likeness: Likeness, pairs: pa.RecordBatch
+) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs whose whole texts have as many shingles in common as any match needs.
+
+    With them come the shingles of all texts and then all sources, how many each has, and whether
+    the other side of the pair has each shingle too.
+    """
     words = Texts.of(pa.concat_arrays([pairs["text"], pairs["source_text"]])).words()
     counts = words.shingle_counts(likeness.shingle_words)
-    offsets, excerpt_at = offsets_of(counts), owners_of(counts)
     tokens = words.shingle_hashes(likeness.shingle_words)
+    pair = np.repeat(np.tile(np.arange(len(pairs)), 2), counts)
+    encoded = pa.array(tokens + pair.view(np.uint64)).dictionary_encode()
+    codes, n_codes = numbers(encoded.indices), len(encoded.dictionary)
+    sides = np.split(codes, [counts[: len(pairs)].sum()])
+    in_both = np.minimum(*(np.bincount(side, minlength=n_codes) for side in sides))
+    pair_of = np.zeros(n_codes, np.int64)
+    pair_of[codes] = pair
+    stays = np.bincount(pair_of, in_both, len(pairs)) >= likeness.min_overlap
+    kept = stays[pair]
+    return pairs.filter(stays), tokens[kept], counts[np.tile(stays, 2)], in_both[codes[kept]] > 0
+
+
+def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The matches between each pair's two excerpts."""
+    span = likeness.span
+    pairs, tokens, counts, _ = _overlapping(likeness, pairs)
+    if not len(pairs):
+        return
+    offsets, excerpt_at = offsets_of(counts), owners_of(counts)
     windows = compact_windows(tokens, counts, span, likeness.n_hashes)
 
     # Two windows with one key are a rectangle of passage pairs whose min-hashes agree.
@@ -435,7 +436,7 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> pa.RecordBatch:
         numbers(pairs[name])[row] for name in (*_EXCERPT, *_SOURCE)
     )
     start = first_word + at - offsets[row]
-    return pa.record_batch(
+    yield pa.record_batch(
         {
             "doc_id": doc_id,
             "first_word": first_word,
@@ -460,13 +461,6 @@ def _similarities(tokens: np.ndarray, left: np.ndarray, right: np.ndarray, span:
     """The similarity, as ``Likeness`` defines it, of the passages at each two starts."""
     passages, place = sliding_window_view(tokens, span), np.arange(span, dtype=np.uint64)
 
-    def n_distinct(ordered: np.ndarray) -> np.ndarray:
-        return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
-
-    def jaccard(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        union = n_distinct(np.sort(np.hstack([ours, theirs]), axis=1))
-        return (n_distinct(ours) + n_distinct(theirs) - union) / union
-
     def numbered(ordered: np.ndarray) -> np.ndarray:
         """Tells the repeats of a token apart by adding the number of its earlier ones."""
         is_first = np.diff(ordered, prepend=ordered[:, :1]) != 0
@@ -477,11 +471,9 @@ def _similarities(tokens: np.ndarray, left: np.ndarray, right: np.ndarray, span:
         ours, theirs = passages[left[at : at + 8192]], passages[right[at : at + 8192]]
         unequal = np.flatnonzero((ours != theirs).any(axis=1))
         ours, theirs = np.sort(ours[unequal], axis=1), np.sort(theirs[unequal], axis=1)
-        found = jaccard(ours, theirs)
-        repeats = n_distinct(ours) + n_distinct(theirs) < 2 * span
-        counted = jaccard(numbered(ours[repeats]), numbered(theirs[repeats]))
-        found[repeats] = np.minimum(found[repeats], counted)
-        similarities[at + unequal] = found
+        both = np.sort(np.hstack([numbered(ours), numbered(theirs)]), axis=1)
+        overlap = (both[:, 1:] == both[:, :-1]).sum(axis=1)
+        similarities[at + unequal] = overlap / (2 * span - overlap)
     return similarities
 
 

@@ -16,7 +16,7 @@ SPAN = 46
 
 def similarity(a: list, b: list) -> float:
     shared = (Counter(a) & Counter(b)).total()
-    return min(shared / (2 * SPAN - shared), len({*a} & {*b}) / len({*a, *b}))
+    return shared / (len(a) + len(b) - shared)
 
 
 def brute_force(shingles: list[list]) -> set[tuple[int, int]]:
@@ -67,6 +67,15 @@ def test_matches_are_true_and_cover_every_near_duplicate(spark):
     assert len(expected) > 3000 and {(doc, at) for doc in removed for at in removed[doc]} == words
 
 
+def test_a_refrain_counts_as_often_as_it_occurs(spark):
+    writer = Writer(31)
+    refrain = writer.words(6)
+    words = [*writer.words(14), *refrain, *refrain, *writer.words(24)]
+    texts = [" ".join(words), " ".join([*words[:32], "changed", *words[33:]])]
+    (row,) = dicts(repeated_passages(frame(spark, texts)))
+    assert (row["doc_id"], row["start"], row["end"], row["similarity"]) == (1, 0, 50, 41 / 51)
+
+
 def test_exact_repeats_in_stuttering_text_are_all_covered(spark):
     writer, seen = Writer(25), set()
     lengths = [12, 20, 20, 30, 55, 70, 90, 1500] * 2
