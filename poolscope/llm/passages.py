@@ -11,10 +11,16 @@ any match to be possible. An excerpt first meets the earliest document under eac
 a passage that a million documents share costs a million comparisons and not their square. That
 leaves few passages uncovered. They meet some, and then all, of the documents that hold one of their
 rarest shingles, as any near duplicate must. So no partner is ever ruled out by a cap.
+
+That settles passages of the least length. A longer one can be similar as a whole although no such
+part of it is, so the words that are still uncovered are looked at again within their *region*: the
+stretch, never cut into pieces, in which passages of any length have enough shared shingles. It
+meets the earlier regions that hold one of the rare shingles that any source must have, and all
+passages of the two are searched by branch and bound.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -55,11 +61,15 @@ _EXCERPT = ["doc_id", "first_word"]
 _SOURCE = ["source_id", "source_word"]
 _EXCERPTS = (
     "doc_id long, n_words long, first_word long, text string, postings array<long>,"
-    " probes array<long>, commonness binary"
+    " probes array<long>, commonness binary, is_region boolean"
+)
+_UNSETTLED = (
+    "doc_id long, first_word long, text string, commonness binary, is_open binary,"
+    " probes array<long>"
 )
 _MATCHES = (
     "doc_id long, first_word long, start long, end long, source_id long, source_start long,"
-    " similarity double"
+    " source_end long, similarity double, as_whole boolean"
 )
 # An odd multiplier and its inverse modulo 2^32: a reversible shuffle of positions.
 _SCATTER = 0x9E3779B1
@@ -68,11 +78,13 @@ _GATHER = pow(_SCATTER, -1, 1 << 32)
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two passages of ``passage_words`` words count as near duplicates.
+    """When two passages of ``passage_words`` words or more count as near duplicates.
 
     Their multisets of shingles, with A to Z in lower case, must have a Jaccard similarity of
-    ``threshold`` or more. They are compared if ``min_agreeing`` of ``n_hashes`` min-hashes agree:
-    by default always for equal passages, and for 98 percent of those right at the threshold.
+    ``threshold`` or more. Two of the least length are compared if ``min_agreeing`` of ``n_hashes``
+    min-hashes agree: by default always for equal passages, and for 98 percent of those right at
+    the threshold. Longer ones may differ in length and are always compared. Each must begin and end
+    with a shingle that the other has, or a long copy would take unrelated text around it along.
     """
 
     passage_words: int = 50
@@ -102,10 +114,11 @@ def repeated_passages(
 ) -> DataFrame:
     """Stretches of words that nearly repeat a document of smaller id.
 
-    Gives ``doc_id``; the half-open word offsets ``start`` and ``end``; ``source_id`` and
-    ``source_start``, where the stretch came from; and ``similarity``, the lowest of its passages.
-    The stretches cover every passage that an earlier document has too, and every candidate that
-    lines up with an earlier near duplicate at a shared min-hash.
+    Gives ``doc_id``; the half-open word offsets ``start`` and ``end``; ``source_id``,
+    ``source_start`` and ``source_end``, where the stretch came from; and ``similarity``: that of
+    the two stretches if ``as_whole``, and else the lowest of their passages of the least length.
+    The stretches cover every passage that an earlier document has too, every candidate that lines
+    up with an earlier near duplicate at a shared min-hash, and every longer near duplicate.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows that share
     one count once (see ``Blocks``), other columns are ignored, and no rows give no rows.
@@ -124,14 +137,18 @@ def repeated_passages(
     indexed = settle(indexed, "excerpts", bulky=True)
     long_enough = indexed.where(F.col("n_words") >= likeness.passage_words)
     copied = copies.join(long_enough.selectExpr("doc_id AS first_id", "n_words"), "first_id")
+    found = _match(indexed.where("NOT is_region"), likeness)
+    found = _match_longer(indexed.where("is_region"), found, likeness)
     return copied.selectExpr(
         "doc_id",
         "0L AS start",
         "n_words AS end",
         "first_id AS source_id",
         "0L AS source_start",
+        "n_words AS source_end",
         "1D AS similarity",
-    ).unionByName(_match(indexed.where("first_word IS NOT NULL"), likeness).drop("first_word"))
+        "false AS as_whole",
+    ).unionByName(found.drop("first_word").distinct())
 
 
 def remove_passages(
@@ -215,8 +232,27 @@ def _possible_starts(likeness: Likeness, counts: np.ndarray, is_shared: np.ndarr
     return starts[starts + span <= ends[np.searchsorted(ends, starts, "right")]]
 
 
+def _possible_passages(
+    likeness: Likeness, counts: np.ndarray, is_shared: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal passages that begin and end with a shared shingle and have enough for a match.
+
+    They are half-open spans of shingles, with rising starts and ends.
+    """
+    at = np.flatnonzero(is_shared)
+    rank, text = np.arange(len(at)), np.searchsorted(np.cumsum(counts), at, "right")
+    # A passage has enough if the surplus does not fall over it; it drops from one text to the next.
+    surplus = rank - likeness.threshold * at - 2 * np.cumsum(counts)[text] + counts[text]
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    last = np.searchsorted(-best_ahead, 1e-6 + 1 - likeness.threshold - surplus, "right") - 1
+    fits = (at[last] + 1 - at >= likeness.span) & (last + 1 - rank >= likeness.min_overlap)
+    starts, ends = at[fits], np.maximum.accumulate(at[last[fits]] + 1)
+    maximal, _ = runs(ends)
+    return starts[maximal], ends[maximal]
+
+
 def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarray) -> pa.Table:
-    """Rows of ``_EXCERPTS``: one per document with its length, and one per excerpt.
+    """Rows of ``_EXCERPTS``: one per document with its length, one per excerpt and per region.
 
     An excerpt is posted under all its windows. Since enough min-hashes must agree, a passage need
     only probe with its rarest few, which keeps boilerplate out of the join. ``commonness`` has a
@@ -246,21 +282,32 @@ def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarra
     posted = np.flatnonzero(n_holders > 1)
     posted = posted[order_by(excerpt[posted])]
     probing = posted[probes[posted]]
-    first_word = first - token_offsets[row]
-    word = offsets_of(words.counts)[row] + first_word
-    last_word = word + n_tokens + likeness.shingle_words - 2
-    text = words.texts.cut_out(words.starts[word], words.ends[last_word])
-    key, commonness = windows.key.view(np.int64), np.uint8(4 * np.log2(holders[source]))
-    excerpts = {
-        "doc_id": numbers(docs["doc_id"])[row],
-        "first_word": first_word,
-        "text": text.to_arrow().view(pa.string()),
+    key = windows.key.view(np.int64)
+
+    def described(first: np.ndarray, n_tokens: np.ndarray, is_region: bool) -> dict:
+        row = keys.rows[first]
+        first_word = first - token_offsets[row]
+        word = offsets_of(words.counts)[row] + first_word
+        last_word = word + n_tokens + likeness.shingle_words - 2
+        text = words.texts.cut_out(words.starts[word], words.ends[last_word])
+        commonness = np.uint8(4 * np.log2(holders[ranges(first, n_tokens)]))
+        return {
+            "doc_id": numbers(docs["doc_id"])[row],
+            "first_word": first_word,
+            "text": text.to_arrow().view(pa.string()),
+            "commonness": Texts(commonness, offsets_of(n_tokens)).to_arrow(),
+            "is_region": np.full(len(row), is_region),
+        }
+
+    excerpts = described(first, n_tokens, is_region=False) | {
         "postings": lists(np.bincount(excerpt[posted], minlength=len(row)), key[posted]),
         "probes": lists(np.bincount(excerpt[probing], minlength=len(row)), key[probing]),
-        "commonness": Texts(commonness, offsets_of(n_tokens)).to_arrow(),
     }
-    lengths = pa.table({"doc_id": numbers(docs["doc_id"]), "n_words": words.counts})
-    return pa.concat_tables([lengths, pa.table(excerpts)], promote_options="default")
+    begin, end = merge_spans(*_possible_passages(likeness, counts, holders > 1), token_offsets)
+    regions = described(begin, end - begin, is_region=True)
+    lengths = {"doc_id": numbers(docs["doc_id"]), "n_words": words.counts}
+    rows = pa.concat_tables(map(pa.table, [lengths, excerpts, regions]), promote_options="default")
+    return rows.select([field.split()[0] for field in _EXCERPTS.split(",")])
 
 
 def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -298,7 +345,43 @@ def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
         postings = settle(postings.join(probes.select("key").distinct(), "key"), "postings")
         pairs = settle(_pairs(probes, postings, per_key), "pairs")
         found = found.union(verify(pairs, replace(likeness, min_agreeing=1)))
-    return found.distinct()
+    return found
+
+
+def _match_longer(regions: DataFrame, found: DataFrame, likeness: Likeness) -> DataFrame:
+    """``found``, and rows of ``_MATCHES`` for the passages of any length that cover more words."""
+    regions = regions.select(*_EXCERPT, "text", "commonness")
+    sources = regions.drop("commonness").toDF(*_SOURCE, "source_text")
+
+    def mapped(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        texts = [name for name in rows.columns if name.endswith("text")]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, 1 << 19, texts):
+                yield from step(likeness, batch)
+
+        return rows.mapInArrow(run, schema)
+
+    postings = mapped(regions, _shared_shingles, "doc_id long, first_word long, keys array<long>")
+    postings = postings.select(*_EXCERPT, F.explode(F.array_distinct("keys")).alias("key"))
+    stretches = F.collect_set(F.struct("start", "end")).alias("stretches")
+    unsettled, met = regions, []
+    for per_key in (_FEW_PARTNERS, None):
+        covered = found.groupBy("doc_id").agg(stretches)
+        rows = unsettled.select(regions.columns).join(covered, "doc_id", "left")
+        unsettled = settle(mapped(rows, _unsettled, _UNSETTLED), "unsettled")
+        if unsettled.isEmpty():
+            break
+        probes = unsettled.select(*_EXCERPT, F.explode(F.array_distinct("probes")).alias("key"))
+        keys = settle(probes.select("key").distinct(), "probes")
+        pairs = _pairs(probes, postings.join(keys, "key"), per_key)
+        for earlier in met:
+            pairs = pairs.join(earlier, pairs.columns, "left_anti")
+        met.append(pairs := settle(pairs, "pairs"))
+        pairs = pairs.join(unsettled.select(*_EXCERPT, "text", "is_open"), _EXCERPT)
+        matches = mapped(pairs.join(sources, _SOURCE), _verified_whole, _MATCHES)
+        found = found.union(settle(matches, "matches", bulky=True))
+    return found
 
 
 def _pairs(probes: DataFrame, postings: DataFrame, per_key: int | None) -> DataFrame:
@@ -435,16 +518,19 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBa
     doc_id, first_word, source_id, source_word = (
         numbers(pairs[name])[row] for name in (*_EXCERPT, *_SOURCE)
     )
-    start = first_word + at - offsets[row]
+    start, n_words = first_word + at - offsets[row], size - 1 + likeness.passage_words
+    source_start = source_word + at + distance_at[at] - offsets[row + len(pairs)]
     yield pa.record_batch(
         {
             "doc_id": doc_id,
             "first_word": first_word,
             "start": start,
-            "end": start + size - 1 + likeness.passage_words,
+            "end": start + n_words,
             "source_id": source_id,
-            "source_start": source_word + at + distance_at[at] - offsets[row + len(pairs)],
+            "source_start": source_start,
+            "source_end": source_start + n_words,
             "similarity": np.minimum.reduceat(similarity_at[matched], first),
+            "as_whole": np.zeros(len(at), bool),
         }
     )
 
@@ -477,6 +563,191 @@ def _similarities(tokens: np.ndarray, left: np.ndarray, right: np.ndarray, span:
     return similarities
 
 
+def _shared_shingles(likeness: Likeness, regions: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """For each region, the ``keys`` of its shingles that another document has too."""
+    words = Texts.of(regions["text"]).words()
+    is_shared = Texts.of(regions["commonness"]).data > 0
+    row = owners_of(words.shingle_counts(likeness.shingle_words))[is_shared]
+    keys = words.shingle_hashes(likeness.shingle_words)[is_shared].view(np.int64)
+    keys = lists(np.bincount(row, minlength=len(regions)), keys)
+    yield regions.select(_EXCERPT).append_column("keys", keys)
+
+
+def _unsettled(likeness: Likeness, regions: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_UNSETTLED``: regions with words outside ``stretches``, marked in ``is_open``."""
+    words, commonness = Texts.of(regions["text"]).words(), Texts.of(regions["commonness"]).data
+    counts, tail = words.shingle_counts(likeness.shingle_words), likeness.shingle_words - 1
+    offsets, word_offsets = offsets_of(counts), offsets_of(words.counts)
+    row = owners_of(numbers(regions["stretches"].value_lengths().fill_null(0)))
+    stretches, first_word = regions["stretches"].flatten(), numbers(regions["first_word"])[row]
+    edges = (numbers(stretches.field(edge)) - first_word for edge in ("start", "end"))
+    begin, end = merge_spans(*(word_offsets[row] + at.clip(0, words.counts[row]) for at in edges))
+    is_open = np.ones(word_offsets[-1], np.uint8)
+    is_open[ranges(begin, end - begin)] = 0
+
+    word = np.flatnonzero(is_open)
+    row = np.searchsorted(word_offsets, word, "right") - 1
+    at = word - tail * row
+    first, last = np.maximum(at - tail, offsets[row]), np.minimum(at, offsets[row + 1] - 1)
+    tokens = words.shingle_hashes(likeness.shingle_words)
+    probed = np.flatnonzero(_telling_shingles(likeness, tokens, counts, commonness, first, last))
+    n_probes, keys = np.diff(np.searchsorted(probed, offsets)), tokens[probed].view(np.int64)
+    yield (
+        regions.select([*_EXCERPT, "text", "commonness"])
+        .append_column("is_open", Texts(is_open, word_offsets).to_arrow())
+        .append_column("probes", lists(n_probes, keys))
+        .filter(n_probes > 0)
+    )
+
+
+def _telling_shingles(
+    likeness: Likeness,
+    tokens: np.ndarray,
+    counts: np.ndarray,
+    commonness: np.ndarray,
+    first: np.ndarray,
+    last: np.ndarray,
+) -> np.ndarray:
+    """Marks shingles of which the source of any passage over one of some words must hold one.
+
+    A word lies in the shingles from ``first`` to ``last``. The rarest shingles around it are taken
+    until the rest are too few for a match. A source also holds both ends of the passage, so where
+    that is cheaper, all on one side of the word are taken instead.
+    """
+    level = 4 * commonness.astype(np.int16) + (tokens >> 62).astype(np.int16)
+    # Rare shingles mostly lead to the same few partners, so many cost less than a common one.
+    cost = np.int64(2 ** (np.minimum(commonness, 80) / 4) - 2) ** 2
+    is_taken, is_left = np.zeros(len(tokens), bool), commonness > 0
+
+    def within(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        begin, end = merge_spans(starts, ends)
+        return ranges(begin, end - begin)
+
+    while True:
+        starts, ends = _possible_passages(likeness, counts, is_left)
+        earliest, latest = ends.searchsorted(first, "right"), starts.searchsorted(last, "right") - 1
+        if not (inside := earliest <= latest).any():
+            return is_taken
+        first, last, at = first[inside], last[inside], np.flatnonzero(is_left)
+        lo, hi = at.searchsorted([starts[earliest[inside]], ends[latest[inside]]])
+        onward, up_to = at.searchsorted([first, last + 1])
+        is_rarest = level[at] == level[at].min()
+        before, rarest_before = offsets_of(cost[at]), offsets_of(cost[at] * is_rarest)
+        on_sides = before[up_to] - before[lo], before[hi] - before[onward]
+        choice = np.argmin([*on_sides, rarest_before[hi] - rarest_before[lo]], axis=0)
+        is_taken[at[within(lo[choice == 0], up_to[choice == 0])]] = True
+        is_taken[at[within(onward[choice == 1], hi[choice == 1])]] = True
+        first, last, lo, hi = (column[choice == 2] for column in (first, last, lo, hi))
+        around = within(lo, hi)
+        is_taken[at[around]] |= is_rarest[around]
+        is_left[:] = False
+        is_left[at[around]] = ~is_rarest[around]
+
+
+def _verified_whole(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The matches of any length between each pair's two regions that cover open words."""
+    pairs, tokens, counts, in_both = _overlapping(likeness, pairs)
+    offsets, tail = offsets_of(counts), likeness.shingle_words - 1
+    is_open = Texts.of(pairs["is_open"])
+    starts, ends = _possible_passages(likeness, counts, in_both)
+    side, row = np.divmod(np.searchsorted(offsets, starts, "right") - 1, max(len(pairs), 1))
+    own, open_before = np.flatnonzero(side == 0), offsets_of(is_open.data)
+    shift = tail * row[own]
+    own = own[open_before[ends[own] + shift + tail] > open_before[starts[own] + shift]]
+    begins, ends_of_own = merge_spans(starts[own], ends[own], offsets)
+    sources = np.column_stack(merge_spans(starts[side == 1], ends[side == 1], offsets))
+    source_offsets = np.searchsorted(sources[:, 0], offsets[len(pairs) :])
+    names = np.column_stack([numbers(pairs[name]) for name in (*_EXCERPT, *_SOURCE)])
+
+    found, still_open = [], is_open.data > 0
+    for begin, end, row in zip(begins, ends_of_own, np.searchsorted(offsets, begins, "right") - 1):
+        doc_id, first_word, source_id, source_word = names[row]
+        words = still_open[begin + tail * row : end + tail * (row + 1)]
+        for lo, hi in sources[source_offsets[row] : source_offsets[row + 1]]:
+            here = first_word + begin - offsets[row] + np.array([0, tail])
+            there = source_word + lo - offsets[row + len(pairs)] + np.array([0, tail])
+            matches = _similar_spans(likeness, tokens[begin:end], tokens[lo:hi], words)
+            found += (
+                (doc_id, first_word, *(here + ours), source_id, *(there + theirs), similarity, True)
+                for ours, theirs, similarity in matches
+            )
+    if found:
+        fields = [field.split()[0] for field in _MATCHES.split(",")]
+        yield pa.record_batch([np.array(column) for column in zip(*found)], fields)
+
+
+def _similar_spans(
+    likeness: Likeness, ours: np.ndarray, theirs: np.ndarray, is_open: np.ndarray
+) -> Iterator[tuple[tuple, tuple, float]]:
+    """Spans of two sequences of shingles that are near duplicates, with their similarity.
+
+    They cover every word of ``ours`` in ``is_open`` that any could, and clear it there. A *box*
+    has for each side the lowest and highest start and end. Its passages hold all that its
+    narrowest holds and no more than its widest, which bounds their similarity. A box is halved
+    until the widest passages match, or the bound or a lack of open words rules it out.
+    """
+    kinds, codes = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+    sides = np.split(codes, [len(ours)])
+    span, tail, threshold = likeness.span, likeness.shingle_words - 1, likeness.threshold
+
+    def tally(side: int, start: int, end: int) -> np.ndarray:
+        return np.bincount(sides[side][start:end], minlength=len(kinds))
+
+    def gains(side: int, edges: tuple, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Starts and ends at shared shingles, each with the most that a passage there can gain.
+
+        The overlap is at most the mean of the two sides' shared shingles, so the gains of two
+        near duplicates add up to 0 or more.
+        """
+        first, last_start, first_end, end = edges
+        at = first + shared[sides[side][first:end]].nonzero()[0]
+        score = (1 + threshold) / 2 * np.arange(len(at)) - threshold * at
+        count = len(at) - likeness.min_overlap + 1
+        starts, ends = at[:count], at[-count:] + 1
+        low = np.where(starts <= min(last_start, end - span), score[:count], np.inf)
+        high = np.where(ends >= max(first_end, first + span), score[-count:], -np.inf)
+        high += (1 - threshold) / 2 + 1e-6
+        by_start = np.maximum.accumulate(high[::-1])[::-1] - low
+        return starts, by_start, ends, high - np.minimum.accumulate(low)
+
+    boxes = [[(0, len(side), 0, len(side)) for side in sides]]
+    while boxes:
+        box = boxes.pop()
+        first, last_start, first_end, end = box[0]
+        words = is_open[first : end + tail]
+        if not len(wanted := first + words.nonzero()[0]):
+            continue
+        box[0] = first, min(last_start, wanted[-1]), max(first_end, wanted[0] + 1 - tail), end
+        widest = [tally(side, box[side][0], box[side][3]) for side in (0, 1)]
+        shared = np.minimum(*widest)
+        if (overlap := shared.sum()) < likeness.min_overlap:
+            continue
+        certain = np.maximum(*(tally(side, box[side][1], box[side][2]) for side in (0, 1)))
+        if overlap / np.maximum(certain, shared).sum() < threshold:
+            continue
+        options = [gains(side, box[side], shared) for side in (0, 1)]
+        best, tight = [by_start.max() for _, by_start, _, _ in options], []
+        if sum(best) < 0:
+            continue
+        for (starts, by_start, ends, by_end), other in zip(options, reversed(best)):
+            starts, ends = starts[by_start >= -other], ends[by_end >= -other]
+            tight.append((starts[0], starts[-1], ends[0], ends[-1]))
+        if any(new[::3] != old[::3] for new, old in zip(tight, box)):
+            boxes.append(tight)
+        elif (similarity := overlap / np.maximum(*widest).sum()) >= threshold:
+            words[:] = False
+            yield box[0][::3], box[1][::3], similarity
+        else:
+            edges = [*tight[0], *tight[1]]
+            at = max(range(0, 8, 2), key=lambda at: edges[at + 1] - edges[at])
+            middle = (edges[at] + edges[at + 1]) // 2
+            halves = [(edges[at], middle), (middle + 1, edges[at + 1])]
+            # The half with the wider passages is searched first.
+            for half in halves if at % 4 else reversed(halves):
+                edges[at : at + 2] = half
+                boxes.append([tuple(edges[:4]), tuple(edges[4:])])
+
+
 def _cut(docs: pa.Table, stretches: pa.Table) -> dict:
     """The columns ``ADDED`` for a block."""
     texts = Texts.of(docs["text"])

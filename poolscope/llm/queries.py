@@ -57,7 +57,7 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words that nearly repeat an earlier document."""
+    """Every document without the passages of 50 words or more that nearly repeat earlier ones."""
     cut = passages.remove_passages(read_table(spark, sf_dir).select("doc_id", "text"))
     return cut.select(
         "doc_id", "n_words", *_span_totals(), "source_id", F.col("kept_text").alias("text")

@@ -1,6 +1,7 @@
 """Near-duplicate passages against a comparison of all pairs of passages."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 from hypothesis import given
@@ -37,6 +38,74 @@ def brute_force(shingles: list[list]) -> set[tuple[int, int]]:
     return found
 
 
+def whole_similarity(row: dict, shingles: list[list]) -> float:
+    own = shingles[row["doc_id"]][row["start"] : row["end"] - 4]
+    theirs = shingles[row["source_id"]][row["source_start"] : row["source_end"] - 4]
+    assert min(len(own), len(theirs)) >= SPAN and {own[0], own[-1]} <= {*theirs}
+    return similarity(own, theirs)
+
+
+def words_in_longer_matches(own: list, theirs: list) -> set[int]:
+    """The words of ``own`` in a near duplicate of any length, if no shingle occurs twice."""
+    equal = np.array([hash(s) for s in own])[:, None] == [hash(s) for s in theirs]
+    sums = np.pad(equal.cumsum(0).cumsum(1), [(1, 0), (1, 0)])
+    places, found = np.argwhere(equal).tolist(), set()
+    lo = np.flatnonzero(equal.any(axis=0))[:, None]
+    hi = lo.T + 1
+    for (i, at_i), (j, at_j) in combinations(places, 2):
+        if j + 1 - i >= SPAN and not found.issuperset(range(i, j + 5)):
+            band = sums[j + 1] - sums[i]
+            shared = band[hi] - band[lo]
+            fits = (hi - lo >= SPAN) & (lo <= min(at_i, at_j)) & (hi > max(at_i, at_j))
+            if (fits & (9 * shared >= 4 * (j + 1 - i + hi - lo))).any():
+                found.update(range(i, j + 5))
+    return found
+
+
+def test_longer_passages_with_a_changed_phrase_are_removed_whole(spark):
+    writer, texts, expected = Writer(32), [], []
+    edits = [(80, 2, 2), (60, 2, 2), (70, 3, 3), (90, 3, 3), (60, 0, 3), (64, 3, 0), (60, 3, 3)]
+    for length, dropped, added in edits:
+        words, middle = writer.words(length), (length - dropped) // 2
+        edited = [*words[:middle], *["changed"] * added, *words[middle + dropped :]]
+        passages = [" ".join(words), " ".join(edited)]
+        texts += [f"{writer.text(20)} {passage} {writer.text(20)}" for passage in passages]
+        is_near = similarity(*(shingles_of(passage, 5) for passage in passages)) >= 0.8
+        expected += [[], [{"start": 20, "end": 20 + len(edited)}] * is_near]
+    words = writer.words(3044)
+    edited = ["changed" if at % 40 > 37 else word for at, word in enumerate(words[:3030])]
+    texts += [" ".join(words), " ".join(edited)]
+    expected += [[], [{"start": 0, "end": 3030}]]
+    found = by_id(remove_passages(frame(spark, texts)))
+    assert [found[no]["spans"] for no in range(len(texts))] == expected
+    assert sum(map(len, expected)) == 7
+
+
+def test_near_duplicates_of_every_length_are_covered(spark):
+    writer, texts = Writer(33), []
+    for length in (58, 66, 75, 90, 110, 130):
+        words = writer.words(length)
+        versions = [words, words[length // 2 :] + words[: length // 2]]
+        for _ in range(6):
+            versions.append(edited := list(words))
+            for at in writer.sample(range(length), writer.randint(1, 3)):
+                edited[at : at + writer.randint(0, 4)] = writer.words(writer.randint(0, 4))
+        writer.shuffle(versions)
+        texts += [" ".join([*writer.words(9), *version, *writer.words(9)]) for version in versions]
+    shingles = [shingles_of(text, 5) for text in texts]
+    rows = dicts(repeated_passages(frame(spark, texts), block_bytes=10_000))
+    whole = [row for row in rows if row["as_whole"]]
+    assert all(whole_similarity(row, shingles) == row["similarity"] >= 0.8 for row in whole)
+    shortest = {(doc, start + at) for doc, start in brute_force(shingles) for at in range(50)}
+    longer = {
+        (later, at)
+        for earlier, later in combinations(range(len(texts)), 2)
+        for at in words_in_longer_matches(shingles[later], shingles[earlier])
+    }
+    removed = {(row["doc_id"], at) for row in rows for at in range(row["start"], row["end"])}
+    assert len(longer - shortest) > 500 and removed == longer | shortest
+
+
 def test_matches_are_true_and_cover_every_near_duplicate(spark):
     writer = Writer(6)
     passages = [writer.text(count) for count in (30, 49, 50, 51, 70, 120, 200)]
@@ -56,6 +125,9 @@ def test_matches_are_true_and_cover_every_near_duplicate(spark):
     for row in dicts(repeated_passages(frame(spark, texts), block_bytes=20_000)):
         own, theirs = shingles[row["doc_id"]], shingles[row["source_id"]]
         assert row["source_id"] < row["doc_id"]
+        if row["as_whole"]:
+            assert whole_similarity(row, shingles) == row["similarity"] >= 0.8
+            continue
         steps = range(row["end"] - row["start"] - 49)
         own, theirs = own[row["start"] :], theirs[row["source_start"] :]
         lowest = min(similarity(own[at : at + SPAN], theirs[at : at + SPAN]) for at in steps)
