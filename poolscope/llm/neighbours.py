@@ -4,8 +4,9 @@ NN-descent (Dong, Charikar and Li, WWW 2011) improves every vector's neighbour l
 the neighbours and reverse neighbours of each vector with one another. The first lists come from
 the leaves of random projection trees, since a lone pair of duplicates among unrelated vectors has
 no neighbour to lead to it. A list that fills up with links is doubled, up to a limit. Components
-in which a list overflows even that have their links counted exactly, tile by tile. An audit then
-compares a sample with brute force, and more trees are planted if too many links were missed.
+in which a list overflows even that are *crowded* and have their links counted exactly, tile by
+tile. All other pairs of a leaf are compared however large it is. An audit then compares a sample
+with brute force, and more trees are planted if too many links were missed.
 """
 
 import logging
@@ -18,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import first_connected, groups_of, numbers, runs, scramble
 from poolscope.llm.frames import settle, smallest_reachable
+from poolscope.runtime import union_all
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,8 @@ class Descent:
 
     Lists hold ``neighbours`` vectors and grow to ``max_neighbours``. No task compares much more
     than twice ``leaf_size`` vectors at a time. The audit broadcasts ``audit_queries`` vectors and
-    repeats the search, ``max_attempts`` times in all, while their recall is below ``min_recall``.
+    repeats the search, ``max_attempts`` times in all, while their recall, or that of those outside
+    crowded components, is below ``min_recall``.
     """
 
     threshold: float = 0.9
@@ -93,16 +96,18 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
     for attempt in range(settings.max_attempts):
         search.plant_trees(attempt)
         search.descend()
+        search.complete_circles()
         groups = everything.join(search.groups(), "vec_id", "left").selectExpr(
             "vec_id",
             "coalesce(n_links, 0) AS n_links",
             "coalesce(component_id, vec_id) AS component_id",
         )
         groups = settle(groups.withColumn("kept", F.expr("vec_id = component_id")), "groups")
-        if (recall := search.audit(groups)) >= settings.min_recall:
+        recall, uncrowded = search.audit(groups)
+        if (lowest := min(recall, uncrowded)) >= settings.min_recall:
             break
     else:
-        log.warning("recall is %.3f after %d attempts", recall, settings.max_attempts)
+        log.warning("recall is %.3f after %d attempts", lowest, settings.max_attempts)
     return NearDuplicates(groups, search.links(), recall)
 
 
@@ -111,6 +116,8 @@ class _Search:
 
     ``graph`` has each vector's list, the number of links on it, and the cosine that a newcomer must
     beat. ``bridges`` joins vectors seen to be connected, whether or not a list had room to say so.
+    ``dealt`` has the circles that were compared only in parts so far, and ``members`` each linked
+    vector's component, with a ``centre_id`` if that is crowded.
     """
 
     def __init__(self, vectors: DataFrame, settings: Descent):
@@ -128,6 +135,8 @@ class _Search:
         ).limit(0)
         self.bridges = vectors.selectExpr("vec_id", "vec_id AS other").limit(0)
         self.n_listed = 0
+        self.dealt: list[DataFrame] = []
+        self.members: DataFrame | None = None
 
     def links(self) -> DataFrame:
         listed = self._listed().where(F.col("cosine") >= self.settings.threshold)
@@ -147,24 +156,51 @@ class _Search:
         before = -1
         while self.n_listed > 1.001 * before:
             before = self.n_listed
-            edges = self.graph.where(F.col("n_listed") < self.settings.max_neighbours).select(
+            edges = self.graph.select(
                 "vec_id", F.explode(F.array_append("list.other", F.col("vec_id"))).alias("circle")
             )
             circles = edges.union(edges.select("circle", "vec_id")).distinct()
             self._introduce(circles, 2 * self.settings.neighbours)
 
+    def complete_circles(self) -> None:
+        """Compares the pairs that dealing a circle into parts kept apart, and sets ``members``.
+
+        A circle's largest crowded component need not meet itself, as its links are counted anyway.
+        So a mass of copies costs its size times that of the rest of the circle, not its square.
+        """
+        self._find_components()
+        if not self.dealt:
+            return
+        settings, crowded = self.settings, self.members.where("centre_id IS NOT NULL")
+        placed = settle(union_all(self.dealt).join(crowded, "vec_id", "left"), "circles")
+        self.dealt = []
+        largest = (
+            placed.groupBy("circle", "component_id")
+            .agg(F.count("component_id").alias("size"))
+            .groupBy("circle")
+            .agg(F.max(F.struct("size", "component_id"))["component_id"].alias("core_id"))
+        )
+        placed = placed.join(largest, "circle").selectExpr(
+            "vec_id", "circle", "coalesce(component_id = core_id, false) AS in_core"
+        )
+        sizes = _slice_counts(placed, "circle", settings).where("outer > 0")
+        placed = placed.join(sizes, "circle").join(self._with_floors(), "vec_id")
+        met = _tiles(placed, "circle").applyInArrow(
+            lambda rows: _local_join(rows, settings), _PROPOSALS
+        )
+        met = settle(met, "proposals")
+        if met.isEmpty():
+            return
+        self._accept(met)
+        labels = self.members.select("vec_id", "component_id")
+        bridges = met.where("cosine IS NULL").join(labels, "vec_id", "left")
+        bridges = bridges.join(labels.toDF("other", "other_component"), "other", "left")
+        if not bridges.where("coalesce(component_id != other_component, true)").isEmpty():
+            self._find_components()
+
     def groups(self) -> DataFrame:
         """``vec_id``, ``component_id`` and ``n_links`` of the vectors that have a link."""
-        links = self.links()
-        components = smallest_reachable(self.bridges).withColumnRenamed("node", "vec_id")
-        # In a crowded component, the vector with the nearest neighbours serves as the centre.
-        centres = (
-            components.join(self.graph, "vec_id")
-            .where(F.col("n_listed") >= self.settings.max_neighbours)
-            .groupBy("component_id")
-            .agg(F.max(F.struct("floor", "vec_id"))["vec_id"].alias("centre_id"))
-        )
-        members = settle(components.join(centres, "component_id", "left"), "components")
+        links, members = self.links(), self.members
         counted = _count_links(members.where("centre_id IS NOT NULL"), self.vectors, self.settings)
         return (
             members.join(counted, "vec_id", "left")
@@ -172,15 +208,33 @@ class _Search:
             .selectExpr("vec_id", "component_id", "coalesce(n_links, count) AS n_links")
         )
 
-    def audit(self, groups: DataFrame) -> float:
-        """The mean recall of the sampled vectors that truly have links; 1 if none has."""
+    def audit(self, groups: DataFrame) -> tuple[float, float]:
+        """The mean recall of the sampled vectors that truly have links, and that of those outside
+        crowded components, whose losses a crowd would hide; 1 where there are none."""
         sample, threshold = self.sample, self.settings.threshold
         counts = self.vectors.mapInArrow(
             lambda batches: _true_links(batches, sample, threshold), "vec_id long, n_true long"
         )
         truth = counts.groupBy("vec_id").agg(F.sum("n_true").alias("n_true"))
-        recall = F.avg(F.least(F.col("n_links") / F.col("n_true"), F.lit(1.0)))
-        return groups.join(F.broadcast(truth), "vec_id").agg(F.nvl(recall, F.lit(1.0))).first()[0]
+        share = F.least(F.col("n_links") / F.col("n_true"), F.lit(1.0))
+        shares = share, F.when(F.col("centre_id").isNull(), share)
+        audited = groups.join(F.broadcast(truth), "vec_id").join(self.members, "vec_id", "left")
+        return tuple(audited.agg(*(F.nvl(F.avg(each), F.lit(1.0)) for each in shares)).first())
+
+    def _find_components(self) -> None:
+        components = smallest_reachable(self.bridges).withColumnRenamed("node", "vec_id")
+        # In a crowded component, the vector with the nearest neighbours serves as the centre.
+        centres = (
+            components.join(self.graph, "vec_id")
+            .where(F.col("n_listed") >= self.settings.max_neighbours)
+            .groupBy("component_id")
+            .agg(F.max(F.struct("floor", "vec_id"))["vec_id"].alias("centre_id"))
+        )
+        self.members = settle(components.join(centres, "component_id", "left"), "components")
+
+    def _with_floors(self) -> DataFrame:
+        floors = self.graph.select("vec_id", "floor")
+        return self.vectors.join(floors, "vec_id", "left").fillna({"floor": -2.0})
 
     def _listed(self) -> DataFrame:
         return self.graph.select("vec_id", F.inline("list")).select("vec_id", "other", "cosine")
@@ -188,23 +242,29 @@ class _Search:
     def _introduce(self, circles: DataFrame, per_vector: int) -> None:
         """Compares the vectors of each ``circle`` with one another and updates their lists.
 
-        A circle that is too large, such as a leaf full of copies, is dealt into several at random.
+        A circle that is too large, such as a leaf full of copies, is dealt into several at random,
+        and kept for ``complete_circles``.
         """
-        settings = self.settings
+        settings, circles = self.settings, settle(circles, "circles")
         parts = F.ceil(F.count("*") / (2 * settings.leaf_size)).alias("parts")
-        large = circles.groupBy("circle").agg(parts).where("parts > 1")
+        large = settle(circles.groupBy("circle").agg(parts).where("parts > 1"), "large")
+        if not large.isEmpty():
+            circle = F.xxhash64("circle", F.lit(len(self.dealt))).alias("circle")
+            self.dealt.append(circles.join(large, "circle").select("vec_id", circle))
         part = F.pmod(F.xxhash64("vec_id", "circle"), F.col("parts"))
-        with_floors = self.vectors.join(self.graph.select("vec_id", "floor"), "vec_id", "left")
         seats = (
             circles.join(large, "circle", "left")
             .select("vec_id", F.xxhash64("circle", part).alias("circle"))
-            .join(with_floors, "vec_id")
-            .fillna({"floor": -2.0})
+            .join(self._with_floors(), "vec_id")
         )
         batch = F.pmod("circle", F.lit(self.count * per_vector // _ROWS_PER_BATCH + 1))
         batches = seats.groupBy(batch)
         met = batches.applyInArrow(lambda rows: _local_join(rows, settings), _PROPOSALS)
-        met = settle(met, "proposals")
+        self._accept(settle(met, "proposals"))
+
+    def _accept(self, met: DataFrame) -> None:
+        """Adds rows of ``_PROPOSALS`` to the bridges and the lists."""
+        settings = self.settings
         self.bridges = self.bridges.union(met.where("cosine IS NULL").drop("cosine")).distinct()
 
         nearest_first = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), F.desc("other"))
@@ -262,27 +322,34 @@ def _count_links(members: DataFrame, vectors: DataFrame, settings: Descent) -> D
     placed = located.join(vectors.toDF("centre_id", "centre"), "centre_id").drop("centre_id")
     schema = placed.drop("centre").withColumn("in_core", F.lit(True)).schema
     placed = settle(placed.mapInArrow(place, schema), "crowds")
-    sizes = placed.groupBy("component_id").agg(
+    placed = placed.join(_slice_counts(placed, "component_id", settings), "component_id")
+    tiles = _tiles(placed.where("outer > 0"), "component_id")
+    return (
+        tiles.applyInArrow(count, "vec_id long, n_links long")
+        .union(placed.where("in_core").selectExpr("vec_id", "n_core - 1"))
+        .groupBy("vec_id")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+
+
+def _slice_counts(placed: DataFrame, key: str, settings: Descent) -> DataFrame:
+    """For each ``key``, the vectors ``in_core``, and the slices that they and the others fill."""
+    return placed.groupBy(key).agg(
         F.count_if("in_core").alias("n_core"),
         F.ceil(F.count_if("in_core") / settings.leaf_size).alias("inner"),
         F.ceil(F.count_if(~F.col("in_core")) / settings.leaf_size).alias("outer"),
     )
-    placed = placed.join(sizes, "component_id")
+
+
+def _tiles(placed: DataFrame, key: str) -> GroupedData:
+    """Vectors with their ``_slice_counts``, in a group per pair of slices not both of the core."""
     # The outer slices are numbered first, so those of the core meet exactly the ones below them.
-    seats = placed.where("outer > 0").selectExpr(
-        "vec_id",
-        "component_id",
-        "embedding",
+    seats = placed.selectExpr(
+        "*",
         "if(in_core, outer, 0) + pmod(xxhash64(vec_id), if(in_core, inner, outer)) AS slice",
         "explode(sequence(0, outer - 1 + if(in_core, 0, inner))) AS met",
-    )
-    tiles = seats.groupBy("component_id", F.least("slice", "met"), F.greatest("slice", "met"))
-    return (
-        tiles.applyInArrow(count, "vec_id long, n_links long")
-        .union(placed.where("in_core").selectExpr("vec_id", "n_core - 1"))
-        .groupBy("vec_id")
-        .agg(F.sum("n_links").alias("n_links"))
-    )
+    ).drop("in_core", "n_core", "inner", "outer")
+    return seats.groupBy(key, F.least("slice", "met"), F.greatest("slice", "met"))
 
 
 def _matrices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

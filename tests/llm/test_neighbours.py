@@ -64,6 +64,20 @@ def test_masses_of_copies_are_counted_exactly_and_stay_linked_to_each_other(spar
     assert tuples(groups) == [(no, linked[no].sum(), roots[no], no == roots[no]) for no in roots]
 
 
+def test_lone_links_into_a_cloud_are_found_in_an_oversized_leaf(spark, monkeypatch):
+    monkeypatch.setattr(Descent, "forest", lambda self, n_vectors: (0, 1))
+    axes = np.eye(121)
+    mass = np.cos(0.25) * axes[0] + np.sin(0.25) * axes[1:101]
+    outsiders = np.cos(0.68) * axes[0] + np.sin(0.68) * axes[1:31]
+    matrix = np.vstack([mass, [axes[0]] * 200, outsiders, axes[101:], axes[101:]])
+    linked = true_links(matrix)
+    assert (linked[300:].sum(axis=1) == 1).all()
+    roots = components(range(len(matrix)), np.argwhere(linked).tolist())
+    settings = Descent(leaf_size=32, max_attempts=1)
+    groups = near_duplicates(embeddings(spark, matrix.tolist()), settings).groups
+    assert tuples(groups) == [(no, linked[no].sum(), roots[no], no == roots[no]) for no in roots]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]]
     vectors = [*odd, *odd, [1.0, 0.0, 0.0], [1e300, 0.0], [1e-300, 0.0], [1e-300, 0.0], [1.0, 0.0]]
