@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
 ``documents`` has ``doc_id``, ``text`` and ``source``; ``labels`` has ``doc_id`` and the flags
-``quality`` and ``toxic``; ``embeddings`` has ``vec_id`` and ``embedding``.
+``quality`` and ``toxic``; ``embeddings`` has ``vec_id`` and ``embedding``; ``conversations`` has
+``conv_id``, ``turn``, ``role`` and ``text``; ``benchmark`` has ``item_id`` and ``text``.
 """
 
 from itertools import cycle, islice
@@ -9,7 +10,20 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.llm import bpe, jaccard, mixing, neighbours, passages, quality, suffixes, token_store
+from poolscope.llm import (
+    best_position,
+    bpe,
+    jaccard,
+    maxscore,
+    mixing,
+    neighbours,
+    passages,
+    prefix_trie,
+    quality,
+    suffixes,
+    term_index,
+    token_store,
+)
 from poolscope.llm.chunks import vocabulary_path
 from poolscope.runtime import work_folder
 from poolscope.sources import folders
@@ -19,6 +33,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 0
 TOXIC, JUNK, CLEAN = range(3)
 MIX_BUDGET = 1.5
+TOP_HITS = 20
+QUERY_EVERY = 20
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
@@ -111,6 +127,26 @@ def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of highest inner product in steps of 1/64."""
+    vectors = maxscore.quantized(read_table(spark, sf_dir, "embeddings"))
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return maxscore.top_inner_products(asked, vectors, TOP_HITS, skip_own=True)
+
+
+def conversation_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what sharing it and those below saves."""
+    turns = prefix_trie.number_turns(read_table(spark, sf_dir, "conversations"))
+    return prefix_trie.with_ending_digests(prefix_trie.build_trie(turns))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that match its terms best."""
+    index = term_index.build_index(read_table(spark, sf_dir))
+    items = read_table(spark, sf_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    return best_position.search(index, items, TOP_HITS).withColumnRenamed("query_id", "item_id")
+
+
 def _span_totals() -> list[Column]:
     return [
         F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
