@@ -1,10 +1,12 @@
 """A compact history of positions: one row per stretch of runs in which a position was unchanged.
 
 The stored versions and the list of runs are all that a later merge needs. Snapshots can be merged
-in any order or grouping, or twice, and the table comes out the same. Versions are stored in parts
-by the run that ended them, so a merge in time order reads and writes only the open ones.
+in any order or grouping, or twice, and the table comes out the same. Ended versions are kept apart,
+partitioned by the run that ended them, so a merge in time order reads only the open ones.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,13 +15,14 @@ from poolscope.functions.columns import window_by
 from poolscope.models import unified
 from poolscope.models.unified import POSITION_KEY
 from poolscope.operators.snapshots import timeline
-from poolscope.runtime import union_all
+from poolscope.runtime import materialize, union_all
 from poolscope.sources.schemas import POSITION_TABLES
 from poolscope.sources.store import Store
 from poolscope.sources.tables import Tables
 from poolscope.venues import TS
 
-VERSIONS = "position_versions"
+OPEN = "open_position_versions"
+ENDED = "ended_position_versions"
 RUNS = "position_runs"
 
 _STATE = ["pool", "tick_lower", "tick_upper", "liquidity"]
@@ -30,7 +33,7 @@ _VERSIONS_DDL = """venue string, position_id string, valid_from timestamp_ntz,
 
 def position_versions(store: Store) -> DataFrame:
     """The stored versions. ``valid_to`` is the first run without the version, or null."""
-    return store.read_parts(VERSIONS, StructType.fromDDL(_VERSIONS_DDL)).drop("last_seen")
+    return _stored_versions(store).drop("last_seen")
 
 
 def merge_position_snapshots(raw: Tables, store: Store) -> DataFrame:
@@ -41,17 +44,21 @@ def merge_position_snapshots(raw: Tables, store: Store) -> DataFrame:
     with store.writing() as version:
         runs = version.write(RUNS, _merge_runs(raw, store))
         earliest = runs.where("is_merged_now").agg(F.min(TS)).scalar()
+        # What ended before the earliest snapshot being merged cannot change.
+        reopened = runs.where(~F.col("is_new") & (F.col(TS) >= earliest))
+        unsettled = reopened.agg(F.collect_set(F.col(TS).cast("string"))).first()[0]
+        pieces = _cut_at_new_runs(_stored_versions(store, unsettled), runs).unionByName(sightings)
+        merged = materialize(_join_up(pieces, runs), "versions")
+        ended = merged.where("valid_to IS NOT NULL").hint("rebalance", "valid_to")
+        version.write(OPEN, merged.where("valid_to IS NULL"))
+        version.replace_partitions(ENDED, unsettled)
+        version.add_partitions(ENDED, ended, "valid_to")
+    return position_versions(store)
 
-        def unsettled(parts: DataFrame) -> DataFrame:
-            """What ended before the earliest snapshot being merged cannot change."""
-            ended = F.col("part")["valid_to"].cast("timestamp_ntz")
-            return parts.where(ended.isNull() | (ended >= earliest))
 
-        stored = store.read_parts(VERSIONS, StructType.fromDDL(_VERSIONS_DDL), unsettled)
-        merged = _join_up(_cut_at_new_runs(stored, runs).unionByName(sightings), runs)
-        version.drop_parts(unsettled(store.parts(VERSIONS)))
-        version.add_parts(VERSIONS, merged.hint("rebalance", "valid_to"), ["valid_to"])
-    return position_versions(store)
+def _stored_versions(store: Store, ended_at: Iterable[str] | None = None) -> DataFrame:
+    schema = StructType.fromDDL(_VERSIONS_DDL)
+    return store.current(OPEN, schema).union(store.partitions(ENDED, schema, ended_at))
 
 
 def _merge_runs(raw: Tables, store: Store) -> DataFrame:

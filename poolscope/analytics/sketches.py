@@ -31,9 +31,9 @@ def approx_distinct_positions(raw: Tables, store: Store) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("position_id"), SKETCH_PRECISION).alias("sketch"))
     )
     with store.writing() as version:
-        version.append(POSITION_SKETCHES, daily)
+        version.add_partitions(POSITION_SKETCHES, daily, "day")
     return (
-        store.appended(POSITION_SKETCHES, daily.schema)
+        store.partitions(POSITION_SKETCHES, daily.schema)
         .withColumn("pool", _itself_and_all("pool"))
         .withColumn("day", _itself_and_all("day"))
         .groupBy(*POOL_KEY, "day")

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run a batch job, or follow the streams."""
+"""The command line: list the jobs, run a batch job, follow the streams, or find old copies."""
 
 import argparse
 import inspect
@@ -12,12 +12,14 @@ from poolscope.learning import queries as learning
 from poolscope.models import queries as models
 from poolscope.plans import queries as plans
 from poolscope.runtime import build_session
-from poolscope.sources.tables import RawHistory, open_tables
-from poolscope.sources.uploads import holds_upload_table
+from poolscope.sources.expiry import superseded
+from poolscope.sources.store import Store
+from poolscope.sources.tables import open_streams, open_tables
+from poolscope.sources.uploads import BATCH_BYTES, holds_upload_table
 from poolscope.streaming.alerts import RangeExitAlerts, ReserveDropAlerts
 from poolscope.streaming.current import DepthCurves, HourlyPositionTotals, PoolStates
 from poolscope.streaming.ingest import AccountDecoder, SnapshotIngest
-from poolscope.streaming.refresh import HistoryRefresher, MartRefresher
+from poolscope.streaming.refresh import MartRefresher
 from poolscope.streaming.service import HourlyService
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -47,41 +49,55 @@ def main(argv: Sequence[str] | None = None) -> None:
             for name, job in jobs.items():
                 print(f"{command} {name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return
-    if options.command == "run" and options.target:
-        if "target" not in inspect.signature(BATCH_JOBS[options.job]).parameters:
+    if options.command == "run":
+        signature = inspect.signature(BATCH_JOBS[options.job])
+        if options.target and "target" not in signature.parameters:
             parser.error(f"{options.job} keeps no tables; use --output to store its result")
+        try:
+            signature.bind(None, options.source, **_job_arguments(options))
+        except TypeError as error:
+            parser.error(f"{options.job}: {error}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("poolscope").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
-    result = _run(spark, options) if options.command == "run" else _stream(spark, options)
+    result = options.action(spark, options)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=48)
 
 
+def _job_arguments(options: argparse.Namespace) -> dict:
+    given = {name: getattr(options, name) for name in ("target", "horizon_hours", "prefixes")}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    target = {"target": options.target} if options.target else {}
-    return BATCH_JOBS[options.job](spark, options.source, **target)
+    return BATCH_JOBS[options.job](spark, options.source, **_job_arguments(options))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     kind, source, target = STREAM_JOBS[options.job], options.source, options.target
-    if kind is MartRefresher:
-        raw = open_tables(spark, options.raw or source)
-        announces_itself = isinstance(raw, RawHistory) and not options.raw
-        job = (HistoryRefresher if announces_itself else kind)(spark, target, raw)
-    elif kind is HourlyService:
-        job = kind(spark, target, open_tables(spark, source))
+    if kind in (MartRefresher, HourlyService):
+        job = kind(spark, target, open_tables(spark, options.raw or source), expire=options.expire)
     elif kind is SnapshotIngest and not holds_upload_table(spark, source):
-        job = kind(spark, target, source)
+        job = kind(spark, target, source, options.max_bytes)
     else:
         job = kind(spark, target)
-    job.start(open_tables(spark, source, streaming=True), options.every).awaitTermination()
+    # The service must get each dump whole.
+    streams = open_streams(spark, source, None if kind is HourlyService else options.max_bytes)
+    if options.every:
+        job.start(streams, options.every).awaitTermination()
+    else:
+        job.catch_up(streams)
     return job.result()
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return superseded(Store(spark, options.source))
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -103,9 +119,17 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a batch job")
     run.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
     run.add_argument("--target", help="where the job keeps its tables")
+    run.add_argument("--horizon-hours", type=float, help="for retention: how much stays in full")
+    run.add_argument("--prefixes", nargs="+", help="for the manifest: list only these keys")
+    run.set_defaults(action=_run)
     stream = commands.add_parser("stream", parents=[common], help="run a streaming job")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--target", required=True, help="where the job keeps tables and progress")
     stream.add_argument("--every", help="trigger interval; without it, stop once caught up")
     stream.add_argument("--raw", help="for refresh: the raw tables, if they are not in --source")
+    stream.add_argument("--max-bytes", type=int, default=BATCH_BYTES, help="input per batch")
+    stream.add_argument("--expire", action="store_true", help="remove the marts it supersedes")
+    stream.set_defaults(action=_stream)
+    old = commands.add_parser("superseded", parents=[common], help="list folders that can go")
+    old.set_defaults(action=_superseded)
     return parser

@@ -2,43 +2,36 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from poolscope.functions.columns import only_if
-
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+# By default the parser gives up on a string of 20 million characters.
+MAX_STRING = 2**31 - 1
+_STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{MAX_STRING}', 'columnNameOfCorruptRecord', 'damage')"""
 
 
 def is_text(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, StringType)
 
 
-def parse_whole(text: Column, ddl: str) -> Column:
+def whole_json_sql(text: str, ddl: str) -> str:
     """The value of text that is exactly one JSON value of type ``ddl``; otherwise null.
 
     ``from_json`` alone keeps parts of damaged text and ignores whatever follows the first value.
     So the text is parsed as the only element of a list inside a wrapper, and counts only if the
     parser reaches the wrapper's end without complaint.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"items array<{ddl}>, closed boolean, damage string", _STRICT)
-
-    def is_whole(wrapper: Column) -> Column:
-        return wrapper["closed"] & wrapper["damage"].isNull() & (F.size(wrapper["items"]) == 1)
-
-    return F.get(only_if(parsed, is_whole)["items"], 0)
+    wrapped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
+    parsed = f"from_json({wrapped}, 'items array<{ddl}>, closed boolean, damage string', {_STRICT})"
+    is_whole = "it.closed AND it.damage IS NULL AND size(it.items) = 1"
+    return f"get({_only_if_sql(parsed, is_whole)}.items, 0)"
 
 
-def parse_records(text: Column, schema: StructType) -> Column:
-    """The rows in text that is exactly one JSON array of objects; otherwise null."""
-    records = parse_whole(text, f"array<{schema.simpleString()}>")
-    return only_if(records, lambda rows: F.forall(rows, lambda row: row.isNotNull()))
+def records_sql(text: str, struct: str) -> str:
+    """The rows, of type ``struct``, in text that is exactly one JSON array of objects; or null."""
+    return _only_if_sql(whole_json_sql(text, f"array<{struct}>"), "forall(it, r -> r IS NOT NULL)")
 
 
 def with_types(df: DataFrame, schema: StructType) -> DataFrame:
@@ -77,6 +70,11 @@ def pluck(df: DataFrame, schema: StructType, paths: Mapping[str, str]) -> DataFr
     return with_types(df, needed).selectExpr(*plain, generator).selectExpr(*paths)
 
 
+def _only_if_sql(value: str, condition: str) -> str:
+    """``value`` if, as ``it``, it meets ``condition``; unlike ``if`` this evaluates it once."""
+    return f"get(filter(array({value}), it -> {condition}), 0)"
+
+
 def _unparsed(df: DataFrame, schema: StructType) -> list[StructField]:
     return [
         field

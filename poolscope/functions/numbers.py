@@ -11,6 +11,8 @@ INT64 = "bigint"
 
 UINT64_MAX = 2**64 - 1
 
+_READABLE = r"\A-?[0-9]{1,38}\z"
+
 
 def exact(number: int) -> Column:
     """An integer constant of any size up to 38 digits."""
@@ -23,25 +25,24 @@ def parse_integer(text: Column | str, dtype: str = WIDE) -> Column:
     A bare cast would also accept ``1.5``, ``1e3`` and padded text.
     """
     text = as_column(text)
-    return F.when(text.rlike(r"\A-?[0-9]{1,38}\z"), text.try_cast(dtype))
+    return F.when(text.rlike(_READABLE), text.try_cast(dtype))
+
+
+def integer_sql(text: str, dtype: str = WIDE) -> str:
+    """The same as SQL."""
+    return f"if({text} RLIKE r'{_READABLE}', try_cast({text} AS {dtype}), NULL)"
 
 
-def parse_decimal(text: Column | str) -> Column:
+def decimal_sql(text: str) -> str:
     """Digits with an optional minus and fraction as a double; null for any other text."""
-    text = as_column(text)
-    return F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+    return rf"if({text} RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z', try_cast({text} AS DOUBLE), NULL)"
 
 
-def integer_verdict(text: Column | str, dtype: str = WIDE) -> Column:
+def verdict_sql(text: str, dtype: str = WIDE) -> str:
     """Why ``parse_integer`` gives null (missing, malformed, too_wide), or else 'valid'."""
-    text = as_column(text)
-    return (
-        F.when(text.isNull(), "missing")
-        .when(text == "0", "valid")
-        .when(parse_integer(text, dtype).isNotNull(), "valid")
-        .when(text.rlike(r"\A-?[0-9]+\z"), "too_wide")
-        .otherwise("malformed")
-    )
+    return rf"""CASE WHEN {text} IS NULL THEN 'missing'
+        WHEN {text} = '0' OR {integer_sql(text, dtype)} IS NOT NULL THEN 'valid'
+        WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN 'too_wide' ELSE 'malformed' END"""
 
 
 def whole_tokens(base_units: Column, decimals: Column) -> Column:

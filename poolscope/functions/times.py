@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from poolscope.functions.columns import as_column
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The exact number of seconds, with their fraction."""
@@ -13,7 +15,12 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 def epoch_seconds(time: Column | str) -> Column:
     """Seconds since 1970, reading ``time`` as UTC."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return seconds_between(F.expr(_EPOCH), time)
+
+
+def from_epoch_millis(millis: str) -> Column:
+    """The time in UTC that lies ``millis`` milliseconds after the start of 1970."""
+    return F.expr(f"timestampadd(MILLISECOND, {millis}, {_EPOCH})")
 
 
 def window_start(time: str, hours: int) -> Column:

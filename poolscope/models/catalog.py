@@ -2,26 +2,31 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from poolscope.functions.sql_text import Steps
 from poolscope.models import orca, raydium
-from poolscope.sources.tables import RawHistory, Tables
+from poolscope.operators.snapshots import latest_snapshot
+from poolscope.operators.ticks import latest_tick_rows, notable_slots
+from poolscope.sources.schemas import ORCA_POOLS, RAW_TABLES, TICK_TABLES
+from poolscope.sources.tables import Tables
 
 
 @dataclass(frozen=True)
 class Model:
     """``build`` takes the tables named by ``inputs``; the files are sorted by ``stored_order``.
 
-    Intermediate models pick their snapshot from the raw tables, where that prunes the scan. They
-    still answer to the rules of the staging models named by ``staged_as``.
+    A staging model can also be stated as a ``view`` over its typed raw table. Intermediate models
+    are given only what they need of the raw tables, as ``ModelTables.inputs`` says. They still
+    answer to the rules of the staging models named by ``staged_as``.
     """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     staged_as: tuple[str, ...] = ()
     stored_order: tuple[str, ...] = ()
+    view: Steps = ()
 
     @property
     def upstream(self) -> tuple[str, ...]:
@@ -29,25 +34,37 @@ class Model:
 
 
 STAGING = {
-    "stg_orca_pools_raw": Model(orca.staged_pools, ("orca_pools_raw",)),
-    "stg_orca_pools_ticks_raw": Model(orca.staged_tick_arrays, ("orca_ticks_raw",)),
-    "stg_orca_pools_position": Model(orca.staged_positions, ("orca_positions_raw",)),
-    "stg_raydium_pools_raw": Model(raydium.staged_pools, ("raydium_pools_raw",)),
-    "stg_raydium_pools_ticks": Model(raydium.staged_tick_arrays, ("raydium_ticks_raw",)),
+    "stg_orca_pools_raw": Model(orca.staged_pools, ("orca_pools_raw",), view=orca.POOL_VIEW),
+    "stg_orca_pools_ticks_raw": Model(
+        orca.staged_tick_arrays, ("orca_ticks_raw",), view=orca.TICK_ARRAY_VIEW
+    ),
+    "stg_orca_pools_position": Model(
+        orca.staged_positions, ("orca_positions_raw",), view=orca.POSITION_VIEW
+    ),
+    "stg_raydium_pools_raw": Model(
+        raydium.staged_pools, ("raydium_pools_raw",), view=raydium.POOL_VIEW
+    ),
+    "stg_raydium_pools_ticks": Model(
+        raydium.staged_tick_arrays, ("raydium_ticks_raw",), view=raydium.TICK_ARRAY_VIEW
+    ),
     "stg_raydium_pools_positions_raw": Model(
-        raydium.staged_protocol_positions, ("raydium_pools_positions_raw",)
+        raydium.staged_protocol_positions,
+        ("raydium_pools_positions_raw",),
+        view=raydium.PROTOCOL_POSITION_VIEW,
     ),
     "stg_raydium_personal_positions_raw": Model(
-        raydium.staged_personal_positions, ("raydium_personal_position_raw",)
+        raydium.staged_personal_positions,
+        ("raydium_personal_position_raw",),
+        view=raydium.PERSONAL_POSITION_VIEW,
     ),
 }
 
 INTERMEDIATE = {
     "int_orca_pool_metadata": Model(
-        orca.pool_metadata, ("orca_pools_raw",), ("stg_orca_pools_raw",)
+        orca.staged_pools, ("orca_pools_raw",), ("stg_orca_pools_raw",)
     ),
     "int_orca_active_liquidity": Model(
-        orca.active_liquidity,
+        orca.live_ticks,
         ("orca_ticks_raw", "orca_pools_raw"),
         ("stg_orca_pools_ticks_raw", "stg_orca_pools_raw"),
     ),
@@ -55,7 +72,7 @@ INTERMEDIATE = {
         raydium.pool_metadata, ("raydium_pools_raw",), ("stg_raydium_pools_raw",)
     ),
     "int_raydium_active_liquidity": Model(
-        raydium.active_liquidity, ("raydium_ticks_raw",), ("stg_raydium_pools_ticks",)
+        raydium.live_ticks, ("raydium_ticks_raw",), ("stg_raydium_pools_ticks",)
     ),
 }
 
@@ -74,31 +91,41 @@ MARTS = {
     ),
 }
 
-MODELS = STAGING | INTERMEDIATE | MARTS
+STORED = INTERMEDIATE | MARTS
+MODELS = STAGING | STORED
 
 
 class ModelTables(dict):
-    """Raw tables and models by name. A model is declared on first use, unless it was assigned.
-
-    Over a stored history, intermediate models are given only what they would pick from it: the
-    latest snapshot, and for Orca's tick spacings each pool's newest row.
-    """
+    """Raw tables and models by name. A model is declared on first use, unless it was assigned."""
 
     def __init__(self, raw: Tables):
         super().__init__()
         self.raw = raw
-        self._latest = None
-        self._choosing = Lock()
 
     def __missing__(self, name: str) -> DataFrame:
         model = MODELS.get(name)
-        self[name] = model.build(*self.inputs(name)) if model else self.raw[name]
+        self[name] = model.build(*self.inputs(name)) if model else self.raw_rows(name)
         return self[name]
 
     def inputs(self, model: str) -> list[DataFrame]:
-        names = MODELS[model].inputs
-        if model not in INTERMEDIATE or not isinstance(self.raw, RawHistory):
+        """What ``model`` is built from. An intermediate model gets its table's latest snapshot, of
+        ticks only the notable slots, and for Orca's ticks the spacings."""
+        first, *others = names = MODELS[model].inputs
+        if model not in INTERMEDIATE:
             return [self[name] for name in names]
-        with self._choosing:
-            self._latest = self._latest or self.raw.latest()
-        return [self._latest[names[0]], *(self.raw.newest_orca_pools() for _ in names[1:])]
+        latest, table = self.latest_rows(first), RAW_TABLES[first]
+        if table in TICK_TABLES.values():
+            latest = notable_slots(latest, table.venue)
+        return [latest, *(self.tick_spacings() for _ in others)]
+
+    def raw_rows(self, name: str) -> DataFrame:
+        return self.raw[name]
+
+    def latest_rows(self, name: str) -> DataFrame:
+        """A raw table's latest snapshot; for ticks, the latest that holds a tick array."""
+        if RAW_TABLES[name] in TICK_TABLES.values():
+            return latest_tick_rows(self[name], RAW_TABLES[name].venue)
+        return latest_snapshot(self[name])
+
+    def tick_spacings(self) -> DataFrame:
+        return orca.tick_spacings(self[ORCA_POOLS.name])

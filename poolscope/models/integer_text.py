@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.json_text import pluck
-from poolscope.functions.numbers import INT64, WIDE, integer_verdict
+from poolscope.functions.numbers import INT64, WIDE, verdict_sql
 from poolscope.models.staging import Staged
 from poolscope.operators.snapshots import snapshot_time
 from poolscope.operators.ticks import SLOT_FIELDS, unnest_tick_slots
@@ -54,6 +54,14 @@ def classify_slots(ticks_raw: DataFrame, venue: str) -> DataFrame:
     return _classify(flat, schemas.TICK_TABLES[venue], [(name, name, WIDE) for name in names])
 
 
+def too_wide_slots(slots: DataFrame, venue: str) -> DataFrame:
+    """The values that ``classify_slots`` calls too wide, from ``operators.ticks.notable_slots``."""
+    fields, table = SLOT_FIELDS[venue], schemas.TICK_TABLES[venue]
+    values = f"stack(2, '{fields.net}', wide_net, '{fields.gross}', wide_gross) AS (field, value)"
+    found = slots.selectExpr(f"'{table.name}' AS table_name", "pool", TS, values)
+    return found.where("value IS NOT NULL")
+
+
 def check_integer_text(raw: Tables, store: Store) -> DataFrame:
     """Count each verdict per table and field, and store the bad values as ``bad_integer_text``.
 
@@ -101,14 +109,10 @@ def check_integer_text(raw: Tables, store: Store) -> DataFrame:
 def _classify(
     flat: DataFrame, table: schemas.RawTable, values: Sequence[tuple[str, str, str]]
 ) -> DataFrame:
-    classified = (
-        F.struct(
-            F.lit(name).alias("field"),
-            F.col(column).alias("value"),
-            integer_verdict(column, dtype).alias("verdict"),
-        )
-        for name, column, dtype in values
-    )
-    return flat.select(
-        F.lit(table.name).alias("table_name"), "pool", TS, F.inline(F.array(*classified))
+    stacked = ", ".join(f"'{name}', {column}, '{dtype}'" for name, column, dtype in values)
+    types = sorted({dtype for _, _, dtype in values})
+    verdicts = " ".join(f"WHEN '{dtype}' THEN {verdict_sql('value', dtype)}" for dtype in types)
+    rows = flat.selectExpr("pool", TS, f"stack({len(values)}, {stacked}) AS (field, value, dtype)")
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name", "* EXCEPT (dtype)", f"CASE dtype {verdicts} END AS verdict"
     )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from poolscope.functions.json_text import is_text, with_types
 from poolscope.functions.numbers import INT64, UINT64, WIDE
-from poolscope.models.staging import Staged, flatten
+from poolscope.functions.sql_text import project
+from poolscope.models.staging import Staged, flatten, flattening
 from poolscope.operators import ticks
 from poolscope.operators.running import cumulative_liquidity
-from poolscope.operators.snapshots import latest_snapshot, snapshot_time
+from poolscope.operators.snapshots import SNAPSHOT_TIME
 from poolscope.sources.schemas import ORCA_POOLS, ORCA_POSITIONS, ORCA_TICKS
 from poolscope.venues import ORCA, TS
 
@@ -42,36 +43,26 @@ POOL_COLUMNS = {
     "reward_infos": Staged("whirlpool.reward_infos"),
     "reward_last_updated_timestamp": Staged("whirlpool.reward_last_updated_timestamp"),
 }
+SPACING_COLUMNS = {
+    "pool": POOL_COLUMNS["pool_address"],
+    "tick_spacing": POOL_COLUMNS["tick_spacing"],
+}
 
-
-def staged_pools(pools_raw: DataFrame) -> DataFrame:
-    """Every pool snapshot, flattened and typed; unreadable numbers become null."""
-    return flatten(pools_raw, ORCA_POOLS, POOL_COLUMNS)
-
-
-def staged_tick_arrays(ticks_raw: DataFrame) -> DataFrame:
-    """One row per tick array and snapshot, with all its slots as they were stored."""
-    arrays, slots = F.col("tick_arrays"), F.col("ticks")
-    if is_text(ticks_raw, "tick_arrays"):
-        dtype = ORCA_TICKS.schema["tick_arrays"].dataType
-        slot_type = dtype.elementType["ticks"].dataType.elementType
-        # The unused slot is parsed once, as a constant, and put back wherever it was blanked.
-        unused = F.from_json(F.lit(ticks.SLOT_FIELDS[ORCA].unused_text), slot_type)
-        arrays = F.from_json(ticks.blank_unused_slots(arrays, ORCA), dtype)
-        slots = F.transform(slots, lambda slot: F.coalesce(slot, unused))
-    return ticks_raw.select("pool", TS, F.inline(arrays)).select(
+# The staging models over typed raw rows.
+POOL_VIEW = flattening(POOL_COLUMNS)
+TICK_ARRAY_VIEW = (
+    ["pool", TS, "inline(tick_arrays)"],
+    [
         "pool",
-        F.col("pubkey").alias("tick_array_address"),
-        F.col("start_tick_index").alias("startindex"),
-        slots.alias("ticks"),
+        "pubkey AS tick_array_address",
+        "start_tick_index AS startindex",
+        "ticks",
         "whirlpool",
-        snapshot_time(),
-    )
-
-
-def staged_positions(positions_raw: DataFrame) -> DataFrame:
-    """Every position snapshot, without its pool; wide integers stay text."""
-    return with_types(positions_raw, ORCA_POSITIONS.schema).select(
+        SNAPSHOT_TIME,
+    ],
+)
+POSITION_VIEW = (
+    [
         "pubkey",
         "position_mint",
         "liquidity",
@@ -82,13 +73,34 @@ def staged_positions(positions_raw: DataFrame) -> DataFrame:
         "fee_owed_a",
         "fee_owed_b",
         "reward_infos",
-        snapshot_time(),
-    )
+        SNAPSHOT_TIME,
+    ],
+)
 
+_TICK_COLUMNS = ["pool", "tick_index", "liquidity_net", "liquidity_gross", TS]
 
-def pool_metadata(pools_raw: DataFrame) -> DataFrame:
-    """The staged pools of the latest snapshot. Repeats stay, for the uniqueness rule to report."""
-    return staged_pools(latest_snapshot(pools_raw))
+
+def staged_pools(pools_raw: DataFrame) -> DataFrame:
+    """Every pool snapshot, flattened and typed; unreadable numbers become null."""
+    return flatten(pools_raw, ORCA_POOLS, POOL_COLUMNS)
+
+
+def staged_tick_arrays(ticks_raw: DataFrame) -> DataFrame:
+    """One row per tick array and snapshot, with all its slots as they were stored."""
+    if not is_text(ticks_raw, "tick_arrays"):
+        return project(ticks_raw, TICK_ARRAY_VIEW)
+    dtype = ORCA_TICKS.schema["tick_arrays"].dataType
+    slot_type = dtype.elementType["ticks"].dataType.elementType
+    # The unused slot is parsed once, as a constant, and put back wherever it was blanked.
+    unused = F.from_json(F.lit(ticks.SLOT_FIELDS[ORCA].unused_text), slot_type)
+    arrays = F.from_json(F.expr(ticks.blanked_slots_sql("tick_arrays", ORCA)), dtype)
+    staged = project(ticks_raw.select("pool", TS, F.inline(arrays)), TICK_ARRAY_VIEW[1:])
+    return staged.withColumn("ticks", F.transform("ticks", lambda slot: F.coalesce(slot, unused)))
+
+
+def staged_positions(positions_raw: DataFrame) -> DataFrame:
+    """Every position snapshot, without its pool; wide integers stay text."""
+    return project(with_types(positions_raw, ORCA_POSITIONS.schema), POSITION_VIEW)
 
 
 def tick_spacings(pools_raw: DataFrame) -> DataFrame:
@@ -106,13 +118,17 @@ def active_liquidity(ticks_raw: DataFrame, pools_raw: DataFrame, compat: bool =
     tick repeats once per pool row, and the ticks of an unknown pool land on their array's start.
     """
     slots = ticks.live_slots(ticks.latest_tick_rows(ticks_raw, ORCA), ORCA)
-    if compat:
-        placed = ticks.attach_tick_spacing(slots, _spacing_history(pools_raw).drop(TS))
-        placed = placed.withColumn("tick_index", F.coalesce("tick_index", "start_tick"))
-    else:
-        once = slots.dropDuplicates(ticks.SLOT_KEY)
-        placed = ticks.attach_tick_spacing(once, tick_spacings(pools_raw))
-    return placed.select("pool", "tick_index", "liquidity_net", "liquidity_gross", TS)
+    if not compat:
+        return live_ticks(slots, tick_spacings(pools_raw))
+    placed = ticks.attach_tick_spacing(slots, _spacing_history(pools_raw).drop(TS))
+    placed = placed.withColumn("tick_index", F.coalesce("tick_index", "start_tick"))
+    return placed.select(_TICK_COLUMNS)
+
+
+def live_ticks(slots: DataFrame, spacings: DataFrame) -> DataFrame:
+    """Each live one of ``slots`` once, with the index that its pool's spacing gives it."""
+    once = slots.where("live").dropDuplicates(ticks.SLOT_KEY)
+    return ticks.attach_tick_spacing(once, spacings).select(_TICK_COLUMNS)
 
 
 def token_amounts(metadata: DataFrame) -> DataFrame:
@@ -128,5 +144,4 @@ def liquidity_distribution(live_ticks: DataFrame) -> DataFrame:
 
 
 def _spacing_history(pools_raw: DataFrame) -> DataFrame:
-    columns = {"pool": POOL_COLUMNS["pool_address"], "tick_spacing": POOL_COLUMNS["tick_spacing"]}
-    return flatten(pools_raw, ORCA_POOLS, columns)
+    return flatten(pools_raw, ORCA_POOLS, SPACING_COLUMNS)

@@ -1,33 +1,70 @@
 """Opening the published models by name in any later session. Nothing is built or changed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from poolscope.models.catalog import MODELS, STAGING, ModelTables
-from poolscope.models.refresh import MODEL_REPORT, SKIPPED, publish_view
+from poolscope.models.catalog import MODELS, STAGING, STORED, ModelTables
+from poolscope.models.refresh import MODEL_REPORT, SKIPPED
+from poolscope.models.serving import publish_staging_views
 from poolscope.operators.checks import profile_tables
-from poolscope.runtime import constant_rows, in_parallel
+from poolscope.runtime import constant_rows, in_parallel, union_all
+from poolscope.sources.following import follow
 from poolscope.sources.store import Store
 from poolscope.sources.tables import open_tables
+from poolscope.venues import TS
 
+# The first of these that a stored model has is its control total.
+_AMOUNTS = ("liquidity", "liquidity_gross", "active_liquidity", "token_a_amount", "token_a_balance")
+
+
+def open_staging_views(spark: SparkSession, raw: str) -> None:
+    """Publish the seven staging views; over a stored history they show every later load too."""
+    publish_staging_views(ModelTables(open_tables(spark, raw)))
 
-def open_models(spark: SparkSession, raw: str, target: str) -> dict[str, DataFrame]:
-    """Make every model queryable in SQL under its name; gives them and the build's model report.
 
-    The staging views show the tables at ``raw`` as they are now. The other models are those of the
-    last finished build at ``target``, or where that skipped one, of the last build that made it.
+def open_stored_models(spark: SparkSession, target: str) -> list[str]:
+    """Publish the models built so far at ``target``, and the model report, as views that follow
+    every later build, whichever application runs it; gives their names.
+
+    A query sees the last finished build, or where that skipped a model, the last that made it.
     """
-    store, views = Store(spark, target), ModelTables(open_tables(spark, raw))
-    stored = store.record()["tables"]
-    if MODEL_REPORT not in stored:
+    store = Store(spark, target)
+    built = store.last_commit().tables
+    if MODEL_REPORT not in built:
         raise FileNotFoundError(f"no finished build under {target}")
+    names = [name for name in (*STORED, MODEL_REPORT) if name in built]
+    in_parallel(spark, lambda name: follow(store, name, name, store.current(name).schema), names)
+    return names
+
 
-    def opened(name: str) -> DataFrame:
-        if name in STAGING:
-            return publish_view(views[name], name)
-        return publish_view(spark.read.parquet(store.path(name, stored[name][-1][0])), name)
+def open_models(spark: SparkSession, raw: str, target: str) -> dict[str, DataFrame]:
+    """Make every model queryable in SQL under its name; gives them and the build's model report."""
+    names = [*STAGING, *open_stored_models(spark, target)]
+    open_staging_views(spark, raw)
+    return dict(zip(names, in_parallel(spark, spark.table, names)))
+
+
+def staged_snapshots(spark: SparkSession) -> DataFrame:
+    """The rows that each published staging view shows now, per snapshot."""
+    queries = (f"SELECT '{name}' AS model, {TS} FROM {name}" for name in STAGING)
+    shown = in_parallel(spark, spark.sql, queries)
+    return union_all(shown).groupBy("model", TS).count().withColumnRenamed("count", "row_count")
+
+
+def control_totals(spark: SparkSession, names: Collection[str]) -> DataFrame:
+    """The ``row_count`` that each stored ``model`` shows now under its name, and the ``total`` of
+    the absolute values of its main amount."""
+
+    def totals(name: str) -> DataFrame:
+        rows = spark.table(name)
+        amount = next(column for column in _AMOUNTS if column in rows.columns)
+        return rows.selectExpr(
+            f"'{name}' AS model", "count(*) AS row_count", f"sum(abs(double({amount}))) AS total"
+        )
 
-    names = [name for name in (*MODELS, MODEL_REPORT) if name in STAGING or name in stored]
-    return dict(zip(names, in_parallel(spark, opened, names)))
+    none = constant_rows(spark, [], "model string, row_count bigint, total double")
+    return union_all([none, *in_parallel(spark, totals, names)])
 
 
 def describe_models(opened: dict[str, DataFrame]) -> DataFrame:

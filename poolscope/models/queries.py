@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.models import integer_text, published, refresh
+from poolscope.models import integer_text, published, refresh, serving
 from poolscope.models.catalog import MODELS, ModelTables
 from poolscope.models.rules import NOT_NULL, UNIQUE
 from poolscope.operators import checks
@@ -19,7 +19,8 @@ from poolscope.sources.tables import open_tables
 
 
 def _view(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return refresh.publish_view(ModelTables(open_tables(spark, source))[name], name)
+    serving.publish_staging_views(ModelTables(open_tables(spark, source)), [name])
+    return spark.table(name)
 
 
 def _table(spark: SparkSession, source: str, target: str | None, *names: str) -> DataFrame:
@@ -143,13 +144,19 @@ def refresh_marts(spark: SparkSession, source: str, target: str | None = None) -
 def open_published_models(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Open the 17 models by name in a new session and list their columns; builds if need be."""
     store = open_store(spark, target, "marts")
-    if not store.layers(refresh.MODEL_REPORT):
+    if not store.versions(refresh.MODEL_REPORT):
         refresh.refresh_marts(open_tables(spark, source), store)
     opened = published.open_models(spark.newSession(), source, store.root)
     # One row per column of a model.
     return spark.createDataFrame(published.describe_models(opened).toArrow())
 
 
+def live_staging_views(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the seven staging views, which follow a history's loads; gives rows per snapshot."""
+    published.open_staging_views(spark, source)
+    return published.staged_snapshots(spark)
+
+
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of rows that each model would have, without storing anything."""
     return checks.table_row_counts(_declared(spark, source, MODELS))

@@ -7,12 +7,13 @@ base units and ``amount`` is in whole tokens.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.functions.json_text import is_text, parse_whole, with_types
-from poolscope.functions.numbers import INT64, UINT64, WIDE, parse_decimal
-from poolscope.models.staging import Staged, flatten
+from poolscope.functions.json_text import is_text, whole_json_sql, with_types
+from poolscope.functions.numbers import INT64, UINT64, WIDE, decimal_sql
+from poolscope.functions.sql_text import project
+from poolscope.models.staging import Staged, flatten, flattening
 from poolscope.operators import ticks
 from poolscope.operators.running import cumulative_liquidity
-from poolscope.operators.snapshots import latest_snapshot, snapshot_time
+from poolscope.operators.snapshots import SNAPSHOT_TIME
 from poolscope.sources.schemas import RAYDIUM_POOLS, RAYDIUM_POSITIONS
 from poolscope.venues import RAYDIUM, TS
 
@@ -25,21 +26,21 @@ def _state(field: str, integer_type: str | None = None) -> Staged:
 POOL_COLUMNS = {
     "pool_address": Staged("pool.address"),
     "program": Staged("pool.program"),
-    "space": Staged("pool.space"),
+    "space": Staged("pool.space", convert="string({})".format),
     "bump": _state("bump"),
     "amm_config": _state("ammConfig"),
     "owner": _state("owner"),
     "observation_key": _state("observationKey"),
     "open_time": _state("openTime"),
-    "status": _state("status"),
+    "status": Staged("pool.parsed.data.status", convert="bigint({})".format),
     "token_mint_0": _state("tokenMint0"),
     "token_mint_1": _state("tokenMint1"),
     "token_vault_0": _state("tokenVault0"),
     "token_vault_1": _state("tokenVault1"),
     "mint_decimals_0": _state("mintDecimals0"),
     "mint_decimals_1": _state("mintDecimals1"),
-    "token_vault_0_amount": Staged("tokenVault0.amount"),
-    "token_vault_1_amount": Staged("tokenVault1.amount"),
+    "token_vault_0_amount": Staged("tokenVault0.amount", convert=decimal_sql),
+    "token_vault_1_amount": Staged("tokenVault1.amount", convert=decimal_sql),
     "token_vault_0_balance": Staged("tokenVault0.balance", INT64),
     "token_vault_1_balance": Staged("tokenVault1.balance", INT64),
     "swap_in_amount_token_0": _state("swapInAmountToken0", WIDE),
@@ -58,7 +59,7 @@ POOL_COLUMNS = {
     "total_fees_claimed_token_1": _state("totalFeesClaimedToken1", UINT64),
     "liquidity": _state("liquidity", WIDE),
     "sqrt_price_x64": _state("sqrtPriceX64", WIDE),
-    "tick_current": _state("tickCurrent"),
+    "tick_current": Staged("pool.parsed.data.tickCurrent", convert="bigint({})".format),
     "tick_spacing": _state("tickSpacing"),
     "padding": _state("padding"),
     "padding_1": _state("padding1"),
@@ -77,6 +78,42 @@ _ACCOUNT_DETAILS = ("space", "bump", "amm_config", "recent_epoch") + tuple(
     name for name in POOL_COLUMNS if name.startswith("padding")
 )
 
+_MEMBERS = whole_json_sql("tickArrays", "map<string, struct<address: string, parsed: string>>")
+_CONTENT = """name string, type string,
+    data struct<poolId: string, startTickIndex: bigint, ticks: string>"""
+
+# The staging models over typed raw rows.
+POOL_VIEW = flattening(POOL_COLUMNS)
+TICK_ARRAY_VIEW = (
+    [TS, f"inline(map_values({_MEMBERS}))"],
+    ["*", f"from_json(parsed, '{_CONTENT}') AS content"],
+    [
+        "coalesce(address, '') AS address",
+        "coalesce(parsed, '') AS parsed",
+        "coalesce(content.type, '') AS type",
+        "coalesce(content.name, '') AS name",
+        "coalesce(content.data.poolId, '') AS poolId",
+        "coalesce(content.data.startTickIndex, 0) AS startTickIndex",
+        "coalesce(content.data.ticks, '') AS ticks",
+        SNAPSHOT_TIME,
+    ],
+)
+PROTOCOL_POSITION_VIEW = (
+    [
+        "poolId",
+        "tickLowerIndex",
+        "tickUpperIndex",
+        "liquidity",
+        "tokenFeesOwed0",
+        "tokenFeesOwed1",
+        "feeGrowthInside0LastX64",
+        "feeGrowthInside1LastX64",
+        "rewardGrowthInside",
+        SNAPSHOT_TIME,
+    ],
+)
+PERSONAL_POSITION_VIEW = ([f"* EXCEPT ({TS})", SNAPSHOT_TIME],)
+
 
 def staged_pools(pools_raw: DataFrame, compat: bool = False) -> DataFrame:
     """Every pool snapshot, flattened and typed; unreadable numbers become null.
@@ -84,16 +121,8 @@ def staged_pools(pools_raw: DataFrame, compat: bool = False) -> DataFrame:
     ``compat`` is for reconciling with tables that hold the current tick as an unsigned 32-bit
     number, where -5 reads 4294967291.
     """
-    tick = F.col("tick_current").cast("bigint")
-    return flatten(pools_raw, RAYDIUM_POOLS, POOL_COLUMNS).withColumns(
-        {
-            "space": F.col("space").cast("string"),
-            "status": F.col("status").cast("bigint"),
-            "token_vault_0_amount": parse_decimal("token_vault_0_amount"),
-            "token_vault_1_amount": parse_decimal("token_vault_1_amount"),
-            "tick_current": F.pmod(tick, F.lit(2**32)) if compat else tick,
-        }
-    )
+    staged = flatten(pools_raw, RAYDIUM_POOLS, POOL_COLUMNS)
+    return staged.withColumn("tick_current", F.pmod("tick_current", 2**32)) if compat else staged
 
 
 def staged_tick_arrays(ticks_raw: DataFrame) -> DataFrame:
@@ -101,53 +130,36 @@ def staged_tick_arrays(ticks_raw: DataFrame) -> DataFrame:
 
     ``tickArrays`` may be JSON text or a typed map. A missing key gives '' or 0, never null.
     """
-    text = F.col("tickArrays") if is_text(ticks_raw, "tickArrays") else F.to_json("tickArrays")
-    members = parse_whole(text, "map<string, struct<address: string, parsed: string>>")
-    content = """name string, type string,
-        data struct<poolId: string, startTickIndex: bigint, ticks: string>"""
-    return (
-        ticks_raw.select(snapshot_time(), F.inline(F.map_values(members)))
-        .withColumn("content", F.from_json("parsed", content))
-        .select("address", "parsed", "content.type", "content.name", "content.data.*", TS)
-        .fillna("")
-        .fillna(0)
-    )
+    if not is_text(ticks_raw, "tickArrays"):
+        ticks_raw = ticks_raw.withColumn("tickArrays", F.to_json("tickArrays"))
+    return project(ticks_raw, TICK_ARRAY_VIEW)
 
 
 def staged_protocol_positions(positions_raw: DataFrame) -> DataFrame:
     """Every snapshot of the venue's own totals per tick range; wide integers stay text."""
-    return positions_raw.select(
-        "poolId",
-        "tickLowerIndex",
-        "tickUpperIndex",
-        "liquidity",
-        "tokenFeesOwed0",
-        "tokenFeesOwed1",
-        "feeGrowthInside0LastX64",
-        "feeGrowthInside1LastX64",
-        "rewardGrowthInside",
-        snapshot_time(),
-    )
+    return project(positions_raw, PROTOCOL_POSITION_VIEW)
 
 
 def staged_personal_positions(positions_raw: DataFrame) -> DataFrame:
     """Every personal position snapshot; wide integers stay text."""
     schema = RAYDIUM_POSITIONS.schema
-    return with_types(positions_raw, schema).select(schema.names).withColumn(TS, snapshot_time())
+    return project(with_types(positions_raw, schema).select(schema.names), PERSONAL_POSITION_VIEW)
 
 
-def pool_metadata(pools_raw: DataFrame, compat: bool = False) -> DataFrame:
-    """The staged pools of the latest snapshot. Repeats stay, for the uniqueness rule to report."""
-    return staged_pools(latest_snapshot(pools_raw), compat).drop(*_ACCOUNT_DETAILS)
+def pool_metadata(latest_pools: DataFrame, compat: bool = False) -> DataFrame:
+    """The pools of one snapshot, staged. Repeats stay, for the uniqueness rule to report."""
+    return staged_pools(latest_pools, compat).drop(*_ACCOUNT_DETAILS)
 
 
 def active_liquidity(ticks_raw: DataFrame) -> DataFrame:
-    """The live ticks of the latest snapshot that has tick arrays; slots store their own index."""
-    return (
-        ticks.live_slots(ticks.latest_tick_rows(ticks_raw, RAYDIUM), RAYDIUM)
-        .dropDuplicates(ticks.SLOT_KEY)
-        .selectExpr("pool AS poolId", "tick_index", "liquidity_net", "liquidity_gross", TS)
-    )
+    """The live ticks of the latest snapshot that has tick arrays."""
+    return live_ticks(ticks.live_slots(ticks.latest_tick_rows(ticks_raw, RAYDIUM), RAYDIUM))
+
+
+def live_ticks(slots: DataFrame) -> DataFrame:
+    """Each live one of ``slots`` once; they store their own index."""
+    once = slots.where("live").dropDuplicates(ticks.SLOT_KEY)
+    return once.selectExpr("pool AS poolId", "tick_index", "liquidity_net", "liquidity_gross", TS)
 
 
 def token_amounts(metadata: DataFrame) -> DataFrame:

@@ -2,23 +2,27 @@
 
 Staging models become views. The others are written in full as one version of a ``Store``, beside
 three reports, and replace the previous tables together when that version is committed.
+
+The raw tables and views are checked by their summaries, and a stored model by counting its rows and
+nulls as they are written. Only the key column of four marts is read again, to find repeats.
 """
 
 import logging
 from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
+from poolscope.functions.json_text import with_types
 from poolscope.models import orca, raydium
-from poolscope.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, ModelTables
-from poolscope.models.integer_text import classify_fields, classify_slots
-from poolscope.models.profiles import history_profile
+from poolscope.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, STORED, ModelTables
+from poolscope.models.integer_text import classify_fields, too_wide_slots
 from poolscope.models.rules import NOT_NULL, UNIQUE
-from poolscope.operators.checks import profile_tables
-from poolscope.operators.snapshots import latest_snapshot
-from poolscope.operators.ticks import latest_tick_rows
+from poolscope.models.serving import publish_staging_views, register_tables
+from poolscope.models.summaries import SummarizedTables
+from poolscope.operators.checks import Profile, profile_tables, profile_while_writing
 from poolscope.runtime import constant_rows, in_parallel, side_by_side, union_all
 from poolscope.sources.schemas import RAW_TABLES, TICK_TABLES
 from poolscope.sources.store import Store, Version
@@ -39,6 +43,8 @@ EVERYTHING = (*RAW_TABLES, *MODELS)
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
+_FAILURE = "%(table_name)s.%(column_name)s fails %(rule)s on %(failing_rows)d rows"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -80,16 +86,12 @@ def refresh_marts(raw: Tables, store: Store, names: Collection[str] = EVERYTHING
     """Rebuild and check the tables ``names`` in ``store``, and return the model report.
 
     A table whose own rule fails is still built. The tables that depend on it are skipped, and
-    ``store`` goes on serving their previous versions.
+    ``store`` goes on serving their previous versions. The session's catalog follows the build.
     """
     with store.writing() as version:
-        return build_models(raw, version, names)[MODEL_REPORT]
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Make ``df`` queryable by name in its session without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
+        tables = build_models(raw, version, names)
+    register_tables(store, names)
+    return tables[MODEL_REPORT]
 
 
 def build_models(
@@ -103,98 +105,115 @@ def build_models(
 
     Models that ``names`` depend on but do not list are computed on the way, and are neither stored
     nor checked. Without ``stop_on_failure`` a failed check is reported and skips nothing. Without
-    ``views`` the staging models are checked but not registered, which spares listing a stored
-    history. Returns the models and reports by name.
+    ``views`` the staging models are checked but not published. Returns the models and reports by
+    name.
     """
     if unknown := set(names) - set(EVERYTHING):
         raise ValueError(f"no such models: {sorted(unknown)}")
-    spark, tables = version.store.spark, ModelTables(raw)
+    build = _Build(_model_tables(raw, names), version, names, stop_on_failure)
+    build.check_sources()
+    side_by_side(version.store.spark, build.store_models, *[build.publish_views] * views)
+    reports = _reports(version, {name: build.outcome(name) for name in EVERYTHING if name in names})
+    build.tables[TABLE_REPORT] = reports.pop(TABLE_REPORT)
+    build.tables.update(version.write_all(reports))
+    return build.tables
+
+
+def _model_tables(raw: Tables, names: Collection[str]) -> ModelTables:
+    if isinstance(raw, SummarizedTables):
+        return raw
+    if isinstance(raw, RawHistory):
+        return SummarizedTables(raw, raw)
+    return ModelTables(raw) if set(names) <= set(STORED) else SummarizedTables(raw)
+
+
+class _Build:
+    """Stores and checks ``names``, pointing ``tables`` at what it has stored."""
+
+    def __init__(
+        self, tables: ModelTables, version: Version, names: Collection[str], stop_on_failure: bool
+    ):
+        self.tables, self.version, self.spark = tables, version, version.store.spark
+        self.names, self.stop_on_failure = names, stop_on_failure
+        self.profiles: dict[str, Profile] = {}
+
+    def outcome(self, name: str) -> Outcome:
+        return _outcome(name, None if self._is_blocked(name) else self.profiles[name])
+
+    def check_sources(self) -> None:
+        if isinstance(self.tables, SummarizedTables):
+            self.profiles |= self.tables.profiles()
+
+    def publish_views(self) -> None:
+        publish_staging_views(self.tables, self._due(STAGING))
+
+    def store_models(self) -> None:
+        with ExitStack() as cached:
+            typed = [name for name in INTERMEDIATE if name in self.names]
+            oversize = in_parallel(self.spark, partial(self._store_intermediate, cached), typed)
+            marts = self._due(MARTS)
+            side_by_side(
+                self.spark,
+                *(partial(self._store_mart, name) for name in marts if name not in UNIQUE),
+                partial(self._store_keyed_marts, [name for name in marts if name in UNIQUE]),
+                partial(self._report_oversize, oversize),
+            )
 
-    def build_and_report() -> None:
-        outcomes = _build_layers(tables, version, names, stop_on_failure, views)
-        reports = _reports(version, outcomes)
-        tables[TABLE_REPORT] = reports.pop(TABLE_REPORT)
-        tables.update(version.write_all(reports))
+    def _is_blocked(self, name: str) -> bool:
+        upstream = MODELS[name].upstream if self.stop_on_failure and name in MODELS else ()
+        checked = (table for table in upstream if table in self.names)
+        return any(self.outcome(table).status != PASSED for table in checked)
+
+    def _due(self, layer: Collection[str]) -> list[str]:
+        return [name for name in layer if name in self.names and not self._is_blocked(name)]
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        write = partial(self.version.write, name)
+        stored = profile_while_writing(rows, NOT_NULL.get(name, ()), write)
+        self.tables[name], self.profiles[name] = stored
+
+    def _store_intermediate(self, cached: ExitStack, name: str) -> DataFrame:
+        """Gives the well-formed integers that the model turns into null because they do not fit."""
+        table = RAW_TABLES[MODELS[name].inputs[0]]
+        latest, *others = self.tables.inputs(name)
+        if table not in TICK_TABLES.values():
+            latest = with_types(latest, table.schema)
+        # This serves both the model and the report, so the snapshot is parsed once.
+        cached.callback(latest.persist().unpersist)
+        if not self._is_blocked(name):
+            self._store(name, MODELS[name].build(latest, *others))
+        if table in TICK_TABLES.values():
+            return too_wide_slots(latest, table.venue)
+        columns = (orca if table.venue == ORCA else raydium).POOL_COLUMNS
+        numbers = [(field, column) for field, column in columns.items() if column.integer_type]
+        return classify_fields(latest, table, numbers).where("verdict = 'too_wide'").drop("verdict")
 
-    def report_oversize() -> None:
-        if typed := [name for name in INTERMEDIATE if name in names]:
-            oversize = union_all(in_parallel(spark, partial(_oversize_integers, tables), typed))
-            tables[OVERSIZE_REPORT] = version.write(OVERSIZE_REPORT, oversize)
+    def _store_mart(self, name: str) -> None:
+        rows, order = self.tables[name], MODELS[name].stored_order
+        self._store(name, rows.orderBy(*order) if order else rows)
 
-    side_by_side(spark, build_and_report, report_oversize)
-    return tables
+    def _store_keyed_marts(self, names: list[str]) -> None:
+        if not names:
+            return
+        in_parallel(self.spark, self._store_mart, names)
+        repeats = profile_tables({name: self.tables[name] for name in names}, {}, UNIQUE)
+        for name, extra_rows in repeats.select("table_name", "extra_rows").collect():
+            self.profiles[name] = self.profiles[name]._replace(extra_rows=extra_rows)
 
+    def _report_oversize(self, found: list[DataFrame]) -> None:
+        if found:
+            self.tables[OVERSIZE_REPORT] = self.version.write(OVERSIZE_REPORT, union_all(found))
 
-def _build_layers(
-    tables: ModelTables,
-    version: Version,
-    names: Collection[str],
-    stop_on_failure: bool,
-    views: bool,
-) -> dict[str, Outcome]:
-    """Publish and check ``names`` layer by layer, pointing ``tables`` at what was stored."""
-    spark, outcomes, profiles = version.store.spark, {}, {}
-
-    def is_blocked(name: str) -> bool:
-        upstream = MODELS[name].upstream if stop_on_failure and name in MODELS else ()
-        return any(
-            is_blocked(table) or table in outcomes and outcomes[table].status != PASSED
-            for table in upstream
-            if table in names
-        )
-
-    def profile(chosen: Collection[str]) -> None:
-        if not chosen:
-            return
-        if isinstance(tables.raw, RawHistory) and not set(chosen) - {*RAW_TABLES, *STAGING}:
-            counts = history_profile(tables.raw, chosen)
-        else:
-            declared = dict(zip(chosen, in_parallel(spark, tables.__getitem__, chosen)))
-            counts = profile_tables(declared, NOT_NULL, UNIQUE)
-        profiles.update({row["table_name"]: row for row in counts.collect()})
-
-    def judge(wanted: Collection[str]) -> None:
-        profile([name for name in wanted if not is_blocked(name)])
-        for name in wanted:
-            outcomes[name] = _outcome(name, None if is_blocked(name) else profiles[name])
-
-    def publish(name: str) -> None:
-        rows, order = tables[name], MODELS[name].stored_order
-        if name in STAGING:
-            publish_view(rows, name)
-        else:
-            tables[name] = version.write(name, rows.orderBy(*order) if order else rows)
-
-    def check_sources() -> None:
-        judge([name for name in (*RAW_TABLES, *STAGING) if name in names])
-
-    def build() -> None:
-        for layer in (STAGING | INTERMEDIATE if views else INTERMEDIATE, MARTS):
-            in_parallel(spark, publish, [n for n in layer if n in names and not is_blocked(n)])
-        judge([name for name in (*INTERMEDIATE, *MARTS) if name in names])
-
-    if stop_on_failure:
-        check_sources()
-        build()
-    else:
-        side_by_side(spark, check_sources, build)
-    return outcomes
-
-
-def _outcome(name: str, profile: Row | None) -> Outcome:
-    """A table's outcome from its row of ``profile_tables``; None stands for a skipped table."""
+
+def _outcome(name: str, profile: Profile | None) -> Outcome:
+    """A table's outcome from its counts; None stands for a skipped table."""
     checks = [
-        Check(name, column, "not_null", profile and profile["null_rows"][place])
+        Check(name, column, "not_null", profile and profile.null_rows[place])
         for place, column in enumerate(NOT_NULL.get(name, ()))
     ]
     if name in UNIQUE:
-        checks.append(Check(name, UNIQUE[name], "unique", profile and profile["extra_rows"]))
-    for check in checks:
-        if check.status == FAILED:
-            log.warning(
-                "%s.%s fails %s on %d rows", name, check.column_name, check.rule, check.failing_rows
-            )
-    return Outcome(profile and profile["row_count"], tuple(checks))
+        checks.append(Check(name, UNIQUE[name], "unique", profile and profile.extra_rows))
+    return Outcome(profile and profile.row_count, tuple(checks))
 
 
 def _reports(version: Version, outcomes: dict[str, Outcome]) -> dict[str, DataFrame]:
@@ -213,6 +232,9 @@ def _reports(version: Version, outcomes: dict[str, Outcome]) -> dict[str, DataFr
         for outcome in outcomes.values()
         for check in outcome.checks
     ]
+    for check in checks:
+        if check["status"] == FAILED:
+            log.warning(_FAILURE, check)
     spark = version.store.spark
     table_report = constant_rows(spark, lines, TABLE_REPORT_DDL)
     return {
@@ -227,15 +249,3 @@ def _reports(version: Version, outcomes: dict[str, Outcome]) -> dict[str, DataFr
             "status string",
         ),
     }
-
-
-def _oversize_integers(tables: ModelTables, model: str) -> DataFrame:
-    """Well-formed integers that an intermediate model turns into null because they do not fit."""
-    table, rows = RAW_TABLES[MODELS[model].inputs[0]], tables.inputs(model)[0]
-    if table in TICK_TABLES.values():
-        classified = classify_slots(latest_tick_rows(rows, table.venue), table.venue)
-    else:
-        columns = (orca if table.venue == ORCA else raydium).POOL_COLUMNS
-        numbers = [(name, column) for name, column in columns.items() if column.integer_type]
-        classified = classify_fields(latest_snapshot(rows), table, numbers)
-    return classified.where("verdict = 'too_wide'").drop("verdict")

@@ -1,31 +1,41 @@
 """What the staging models of both venues share."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from poolscope.functions.json_text import pluck
-from poolscope.functions.numbers import parse_integer
-from poolscope.operators.snapshots import snapshot_time
+from poolscope.functions.numbers import integer_sql
+from poolscope.functions.sql_text import Steps
+from poolscope.operators.snapshots import SNAPSHOT_TIME
 from poolscope.sources.schemas import RawTable
 from poolscope.venues import TS
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A staged column: the raw field it comes from and, for digit text, the type it becomes."""
+    """A staged column: the raw field it comes from and, for digit text, the type it becomes.
+
+    Any other conversion is given as a function of the field's SQL.
+    """
 
     path: str
     integer_type: str | None = None
+    convert: Callable[[str], str] = str
+
+    def value_sql(self, field: str) -> str:
+        return integer_sql(field, self.integer_type) if self.integer_type else self.convert(field)
+
+
+def flattening(columns: Mapping[str, Staged]) -> Steps:
+    """From a typed raw row to a flat one: ``columns``, then the snapshot's time."""
+    fields = [f"{column.path} AS {name}" for name, column in columns.items()]
+    values = [f"{column.value_sql(name)} AS {name}" for name, column in columns.items()]
+    return [*fields, TS], [*values, SNAPSHOT_TIME]
 
 
 def flatten(df: DataFrame, table: RawTable, columns: Mapping[str, Staged]) -> DataFrame:
-    """One flat, typed row per raw row: ``columns``, then the snapshot's time."""
+    """The ``flattening`` of raw rows that may also hold their nested columns as JSON text."""
     paths = {name: column.path for name, column in columns.items()}
-    numbers = {
-        name: parse_integer(name, column.integer_type)
-        for name, column in columns.items()
-        if column.integer_type
-    }
-    return pluck(df, table.schema, paths | {TS: TS}).withColumns(numbers | {TS: snapshot_time()})
+    return pluck(df, table.schema, paths | {TS: TS}).selectExpr(*flattening(columns)[-1])

@@ -1,13 +1,34 @@
 """Row counts, not-null rules and uniqueness rules, as aggregations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from poolscope.runtime import constant_rows, union_all
 
 
+class Profile(NamedTuple):
+    """A table's rows, the nulls in each of some columns, and the rows that repeat a key."""
+
+    row_count: int
+    null_rows: Sequence[int]
+    extra_rows: int = 0
+
+
+def profile_while_writing(
+    df: DataFrame, not_null: Sequence[str], write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Profile]:
+    """What ``write`` gives for ``df``, and the rows and nulls counted as they passed into it."""
+    seen = Observation()
+    nulls = {f"null_{place}": f"count_if(`{name}` IS NULL)" for place, name in enumerate(not_null)}
+    counts = (F.expr(f"{count} AS {name}") for name, count in {"n": "count(*)", **nulls}.items())
+    written = write(df.observe(seen, *counts))
+    counted = seen.get
+    return written, Profile(counted["n"], [counted[name] for name in nulls])
+
+
 def profile_tables(
     tables: Mapping[str, DataFrame],
     not_null: Mapping[str, Sequence[str]],

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from poolscope.functions.columns import window_by
 from poolscope.venues import TS
 
+SNAPSHOT_TIME = f"CAST({TS} AS TIMESTAMP_NTZ) AS {TS}"
+
 
 def snapshot_time() -> Column:
     """``extraction_timestamp`` as a timestamp without zone, with or without a fraction."""
-    return F.expr(f"CAST({TS} AS TIMESTAMP_NTZ) AS {TS}")
+    return F.expr(SNAPSHOT_TIME)
 
 
 def timeline(keys: Sequence[str]) -> WindowSpec:

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.functions.json_text import is_text, parse_whole
-from poolscope.functions.numbers import parse_integer
+from poolscope.functions.json_text import is_text, whole_json_sql
+from poolscope.functions.numbers import integer_sql, verdict_sql
 from poolscope.operators.snapshots import latest_snapshot_having, snapshot_time
 from poolscope.venues import ORCA, RAYDIUM, TS
 
@@ -67,13 +67,13 @@ SLOT_FIELDS = {
 }
 
 
-def blank_unused_slots(text: Column | str, venue: str) -> Column:
+def blanked_slots_sql(text: str, venue: str) -> str:
     """Tick JSON with ``null`` for each unused slot; stored lists hold no nulls of their own.
 
     That keeps every slot's place and leaves the parser about a tenth of the bytes. An unused slot
     that is spelled differently stays, and is parsed like any other.
     """
-    return F.replace(text, F.lit(SLOT_FIELDS[venue].unused_text), F.lit("null"))
+    return f"replace({text}, '{SLOT_FIELDS[venue].unused_text}', 'null')"
 
 
 def _array_list(ticks_raw: DataFrame, venue: str, with_slots: bool = True) -> Column:
@@ -82,11 +82,12 @@ def _array_list(ticks_raw: DataFrame, venue: str, with_slots: bool = True) -> Co
     column = "tick_arrays" if venue == ORCA else "tickArrays"
     if not is_text(ticks_raw, column):
         return F.col(column) if venue == ORCA else F.map_values(column)
-    text = blank_unused_slots(column, venue)
+    text = blanked_slots_sql(column, venue)
     if venue == ORCA:
-        return F.from_json(text, f"array<struct<start_tick_index: int{slots}>>")
+        return F.expr(f"from_json({text}, 'array<struct<start_tick_index: int{slots}>>')")
     data = f"struct<poolId: string, startTickIndex: int{slots}>"
-    return F.map_values(parse_whole(text, f"map<string, struct<parsed: struct<data: {data}>>>"))
+    members = whole_json_sql(text, f"map<string, struct<parsed: struct<data: {data}>>>")
+    return F.expr(f"map_values({members})")
 
 
 def tick_array_count(ticks_raw: DataFrame, venue: str) -> Column:
@@ -137,11 +138,9 @@ def is_live(venue: str) -> Column:
     which as much liquidity ends as starts.
     """
     fields = SLOT_FIELDS[venue]
-    live = F.col("slot.initialized")
-    for name in [fields.net] if venue == ORCA else [fields.net, fields.gross]:
-        text = F.col(f"slot.{name}")
-        live |= (text != "0") & (parse_integer(text) != 0)
-    return F.coalesce(live, F.lit(False))
+    amounts = [f"slot.{name}" for name in [fields.net, *[fields.gross] * (venue == RAYDIUM)]]
+    tests = (f"{text} != '0' AND {integer_sql(text)} != 0" for text in amounts)
+    return F.expr(f"coalesce(slot.initialized OR {' OR '.join(tests)}, false)")
 
 
 def live_slots(ticks_raw: DataFrame, venue: str, mark_arrays: bool = False) -> DataFrame:
@@ -150,20 +149,41 @@ def live_slots(ticks_raw: DataFrame, venue: str, mark_arrays: bool = False) -> D
     With ``mark_arrays`` every tick array leaves at least one row, which may not be ``live``. That
     tells a pool whose ticks were all emptied from a pool that was not fetched.
     """
-    fields = SLOT_FIELDS[venue]
     slots = unnest_tick_slots(ticks_raw, venue, mark_arrays).withColumn("live", is_live(venue))
-    return slots.where("live OR coalesce(slot_no, 0) = 0" if mark_arrays else "live").select(
+    wanted = slots.where("live OR coalesce(slot_no, 0) = 0" if mark_arrays else "live")
+    return wanted.selectExpr(
+        *_typed_slot(venue),
+        f"slot.{SLOT_FIELDS[venue].fee_outside_a} AS fee_outside_a",
+        f"slot.{SLOT_FIELDS[venue].fee_outside_b} AS fee_outside_b",
+    )
+
+
+def notable_slots(ticks_raw: DataFrame, venue: str) -> DataFrame:
+    """The slots that are ``live``, or whose net or gross is a number too wide to be read.
+
+    The text of such a number is in ``wide_net`` or ``wide_gross``. This is all that a refresh needs
+    of a snapshot, for its tables and for its reports.
+    """
+    fields = SLOT_FIELDS[venue]
+    texts = {"wide_net": f"slot.{fields.net}", "wide_gross": f"slot.{fields.gross}"}
+    is_wide = {name: f"{verdict_sql(text)} = 'too_wide'" for name, text in texts.items()}
+    slots = unnest_tick_slots(ticks_raw, venue).withColumn("live", is_live(venue))
+    return slots.where(" OR ".join(["live", *is_wide.values()])).selectExpr(
+        *_typed_slot(venue),
+        *(f"if({is_wide[name]}, {text}, NULL) AS {name}" for name, text in texts.items()),
+    )
+
+
+def _typed_slot(venue: str) -> list[str]:
+    fields = SLOT_FIELDS[venue]
+    return [
         *SLOT_KEY,
         "live",
         "start_tick",
-        F.expr("coalesce(slot.tick, 0)" if fields.stores_tick else "NULL")
-        .cast("bigint")
-        .alias("tick_index"),
-        parse_integer(f"slot.{fields.net}").alias("liquidity_net"),
-        parse_integer(f"slot.{fields.gross}").alias("liquidity_gross"),
-        F.col(f"slot.{fields.fee_outside_a}").alias("fee_outside_a"),
-        F.col(f"slot.{fields.fee_outside_b}").alias("fee_outside_b"),
-    )
+        f"bigint({'coalesce(slot.tick, 0)' if fields.stores_tick else 'NULL'}) AS tick_index",
+        f"{integer_sql(f'slot.{fields.net}')} AS liquidity_net",
+        f"{integer_sql(f'slot.{fields.gross}')} AS liquidity_gross",
+    ]
 
 
 def slot_tick_index() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.models.refresh import build_models
+from poolscope.models.serving import register_tables
 from poolscope.plans.load import load_landed, load_runs
 from poolscope.plans.snapshot import run_snapshot
 from poolscope.runtime import in_parallel, union_all
@@ -78,4 +79,6 @@ def pool_overview(marts: Tables) -> DataFrame:
 
 def _publish_marts(history: RawHistory, target: str, stop_on_failure: bool) -> Tables:
     with Store(history.spark, f"{target}/marts").writing() as version:
-        return build_models(history, version, stop_on_failure=stop_on_failure, views=False)
+        marts = build_models(history, version, stop_on_failure=stop_on_failure, views=False)
+    register_tables(version.store)
+    return marts

@@ -1,15 +1,19 @@
-"""Fields that uploaded files add or omit. Loading drops the first kind and nulls the second."""
+"""Fields that landed files add or omit. Loading drops the first kind and nulls the second."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from poolscope.functions.columns import let
-from poolscope.plans.load import parsed_bodies
-from poolscope.runtime import in_parallel, materialize, union_all
+from poolscope.functions.object_keys import run_of
+from poolscope.runtime import constant_rows, in_parallel, materialize, union_all
+from poolscope.sources.json_arrays import scan_files
+from poolscope.sources.landing import ATTEMPT_KEY, Landing, Run, attempts_in_turn
 from poolscope.sources.schemas import RAW_TABLES, RAYDIUM_TICK_ARRAYS, RawTable
-from poolscope.sources.uploads import Uploads
+from poolscope.sources.uploads import Batch, UploadFolder, Uploads
 
+_FINDINGS_DDL = """raw_table string, object_key string, fault string, path string, drift string,
+    count bigint"""
 # An extension holds either a decoded account or only an error, so it lacks nothing.
 _ALL_OPTIONAL = {"extension"}
 
@@ -19,23 +23,16 @@ def schema_drift(uploads: Uploads) -> DataFrame:
     files affected, and when the first and last of those landed.
 
     A path joins names with dots. Lists add nothing to it, and the keys of a map are ``*``. A key
-    that holds null is present, and nothing below it, or below an unknown key, is examined.
+    that holds null is present, and nothing below it, or below an unknown key, is examined. In a
+    folder, the files of the current runs are audited along with the uploads.
     """
-    bodies = uploads.bodies()
-
-    def findings(table: RawTable) -> DataFrame:
-        texts = F.when(F.col("fault").isNull(), F.from_json("body", "array<string>"))
-        records = parsed_bodies(bodies, table).select(
-            "object_key", "landed_at", "fault", F.explode_outer(texts).alias("record")
-        )
-        drifts = F.inline_outer(_drifts(F.col("record"), _declared(table), ""))
-        return records.select(F.lit(table.name).alias("raw_table"), *records.columns[:-1], drifts)
-
-    found = union_all(in_parallel(bodies.sparkSession, findings, RAW_TABLES.values()))
-    per_file = materialize(found.groupBy(found.columns).count(), "drift")
+    spark, ddl = uploads.listing.sparkSession, f"{_FINDINGS_DDL}, landed_at timestamp_ntz"
+    per_file = [constant_rows(spark, [], ddl), *map(_in_uploads, uploads.batches())]
+    if isinstance(uploads, UploadFolder):
+        turns = attempts_in_turn(uploads.landing.current_runs())
+        per_file += [_in_runs(uploads.landing, runs) for _, runs in turns if runs]
     return (
-        per_file.where("path IS NOT NULL")
-        .join(per_file.where("fault IS NOT NULL"), "object_key", "left_anti")
+        union_all(per_file)
         .groupBy("raw_table", "path", "drift")
         .agg(
             F.sum("count").alias("records"),
@@ -46,6 +43,42 @@ def schema_drift(uploads: Uploads) -> DataFrame:
     )
 
 
+def _in_uploads(batch: Batch) -> DataFrame:
+    spark, scan = batch.files.sparkSession, scan_files(batch.blocks)
+
+    def of_table(name: str) -> DataFrame:
+        texts = "explode_outer(if(fault IS NULL, from_json(body, 'array<string>'), NULL)) AS text"
+        return _findings(scan.parsed(RAW_TABLES[name]).selectExpr("*", texts), RAW_TABLES[name])
+
+    tables = in_parallel(spark, of_table, scan.raw_tables)
+    found = materialize(union_all([constant_rows(spark, [], _FINDINGS_DDL), *tables]), "drift")
+    return (
+        found.where("path IS NOT NULL")
+        .join(found.where("fault IS NOT NULL"), "object_key", "left_anti")
+        .join(batch.files.select("object_key", "landed_at"), "object_key")
+    )
+
+
+def _in_runs(landing: Landing, runs: list[Run]) -> DataFrame:
+    def of_table(name: str) -> DataFrame:
+        return _findings(landing.lines(RAW_TABLES[name], runs), RAW_TABLES[name])
+
+    tables = in_parallel(landing.spark, of_table, {run.raw_table for run in runs})
+    found = materialize(union_all(tables), "drift").withColumns(run_of(F.col("object_key")))
+    return (
+        found.where("path IS NOT NULL")
+        .join(found.where("fault IS NOT NULL"), ATTEMPT_KEY, "left_anti")
+        .join(landing.files(runs).select("object_key", "landed_at"), "object_key")
+    )
+
+
+def _findings(records: DataFrame, table: RawTable) -> DataFrame:
+    """Per file, ``fault`` and finding, the ``count`` of the ``records`` whose ``text`` has it."""
+    drifts = F.inline_outer(_drifts(F.col("text"), _declared(table), ""))
+    found = records.select(F.lit(table.name).alias("raw_table"), "object_key", "fault", drifts)
+    return found.groupBy(found.columns).count()
+
+
 def _declared(table: RawTable) -> StructType:
     nested = {"tickArrays": DataType.fromDDL(RAYDIUM_TICK_ARRAYS)}
     return StructType([StructField(f.name, nested.get(f.name, f.dataType)) for f in table.schema])

@@ -1,5 +1,7 @@
 """Upkeep of the raw history: control totals, an export as JSON, a copy without repeated rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,11 @@ from poolscope.functions.object_keys import snapshot_key
 from poolscope.models.unified import POOL_FIELDS
 from poolscope.operators.snapshots import snapshot_time
 from poolscope.operators.ticks import SLOT_FIELDS, unnest_tick_slots
-from poolscope.plans.load import LEDGER, LOADED_RUNS, ledger, loaded_runs, summaries
-from poolscope.runtime import in_parallel, side_by_side, union_all
+from poolscope.plans.load import LEDGER, LOADED_RUNS, add_raw_rows, commit_raw_rows
+from poolscope.runtime import in_parallel, union_all
 from poolscope.sources.landing import Landing
 from poolscope.sources.schemas import POOL_TABLES, RAW_TABLES, TICK_TABLES, RawTable
-from poolscope.sources.tables import ARRIVALS, SOURCE_KEY, RawHistory, Tables
+from poolscope.sources.tables import ARRIVAL_LOG, SOURCE_KEY, RawHistory, Tables
 from poolscope.venues import TS
 
 
@@ -63,8 +65,7 @@ def export_history(raw: Tables, landing: Landing, token: str) -> DataFrame:
 def compact_history(raw: Tables, copy: RawHistory) -> DataFrame:
     """Fill the empty history ``copy`` with each distinct raw row once; gives the counts.
 
-    The seven tables appear together once all are written. Each is compacted a day at a time, in one
-    shuffle before which copies are folded, so that a snapshot is not strewn over many small files.
+    The seven tables appear together once all are written. Copies are folded before any shuffle.
     If ``raw`` is itself a history, its ledger and announcements come along, and each row keeps the
     first of the files it came from, so loading can go on into the copy.
     """
@@ -72,29 +73,22 @@ def compact_history(raw: Tables, copy: RawHistory) -> DataFrame:
         raise ValueError(f"{copy.root} already holds a history")
     is_history = isinstance(raw, RawHistory)
 
-    def compact(table: RawTable) -> tuple[DataFrame, DataFrame]:
+    def compact(table: RawTable) -> None:
         if is_history:
-            before = raw.with_lineage(table.name)
+            rows = raw.with_lineage(table.name)
         else:
-            before = raw[table.name].withColumn(SOURCE_KEY, F.lit(None).cast("string"))
-        day = F.left(TS, F.lit(len("yyyy-MM-dd")))
-        for (chosen,) in before.select(day).distinct().collect() or [(None,)]:
-            rows = before.where(day.eqNullSafe(chosen)).groupBy(table.schema.names)
-            once = with_types(rows.agg(F.min(SOURCE_KEY).alias(SOURCE_KEY)), table.schema)
-            after = version.add_parts(table.name, once, [TS])
-        return before, after
-
-    with copy.writing() as version:
-        tables = dict(zip(RAW_TABLES, in_parallel(copy.spark, compact, RAW_TABLES.values())))
-        writes = summaries(version, {name: after for name, (_, after) in tables.items()})
-        side_by_side(copy.spark, *writes)
-        if is_history:
-            logs = {LEDGER: ledger(raw), LOADED_RUNS: loaded_runs(raw), ARRIVALS: raw[ARRIVALS]}
-            version.write_all(logs)
+            rows = raw[table.name].withColumn(SOURCE_KEY, F.lit(None).cast("string"))
+        once = rows.groupBy(table.schema.names).agg(F.min(SOURCE_KEY).alias(SOURCE_KEY))
+        add_raw_rows(version, table.name, once)
+
+    version, logs = copy.begin(), [LEDGER, LOADED_RUNS, ARRIVAL_LOG] if is_history else []
+    copy_logs = [partial(log.add, version, log.read(raw)) for log in logs]
+    in_parallel(copy.spark, compact, RAW_TABLES.values())
+    commit_raw_rows(version, *copy_logs)
     rows = union_all(
-        side.selectExpr(f"'{name}' AS raw_table", TS, f"{is_copy} AS is_copy")
-        for name, sides in tables.items()
-        for side, is_copy in zip(sides, ("false", "true"))
+        side[name].selectExpr(f"'{name}' AS raw_table", TS, f"{side is copy} AS is_copy")
+        for name in RAW_TABLES
+        for side in (raw, copy)
     )
     return rows.groupBy("raw_table", snapshot_time()).agg(
         F.count_if(~F.col("is_copy")).alias("rows_before"),

@@ -4,13 +4,16 @@ Jobs write under ``target``, by default a new folder in the session's shared wor
 return what they read back from there.
 """
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.functions.json_text import with_text, with_types
 from poolscope.functions.numbers import whole_tokens
 from poolscope.operators import accounts, assembly
-from poolscope.plans import announce, cycles, drift, load, maintenance, snapshot
+from poolscope.plans import cycles, drift, load, maintenance, manifest, retention, snapshot
 from poolscope.runtime import for_each_venue, materialize, union_all, work_folder
 from poolscope.sources import folders, layouts, schemas
 from poolscope.sources.landing import Landing
@@ -264,6 +267,13 @@ def load_snapshot_runs(spark: SparkSession, source: str, target: str | None = No
     return maintenance.pool_totals(spark, history)
 
 
+def import_raw_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Append exported raw tables to a raw history; gives the rows of each stored snapshot."""
+    history = RawHistory(spark, target or work_folder(spark, "history"))
+    load.load_tables(open_tables(spark, source), history)
+    return load.loaded_snapshots(history).drop("files")
+
+
 def read_raw_snapshots(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
     """The rows of the raw tables with their declared types, however they are stored.
 
@@ -292,11 +302,12 @@ def audit_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     return drift.schema_drift(open_uploads(spark, source))
 
 
-def snapshot_manifest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The files of each upload or run by entity, and whether it is complete."""
-    manifest = announce.snapshot_manifest(open_uploads(spark, source))
-    with open_store(spark, target, "manifest").writing() as version:
-        return version.write("snapshot_manifest", manifest)
+def snapshot_manifest(
+    spark: SparkSession, source: str, target: str | None = None, prefixes: Sequence[str] = ("",)
+) -> DataFrame:
+    """Keep a table of each upload's or run's files by entity, and whether it is complete."""
+    store = open_store(spark, target, "manifest")
+    return manifest.update_manifest(open_uploads(spark, source, prefixes), store)
 
 
 def write_snapshot_json(
@@ -314,6 +325,12 @@ def compact_raw_history(spark: SparkSession, source: str, target: str | None = N
     return maintenance.compact_history(open_tables(spark, source), copy)
 
 
+def expire_raw_history(spark: SparkSession, source: str, horizon_hours: float) -> DataFrame:
+    """Thin a raw history to its recent snapshots and one per day; gives what became of each."""
+    history = RawHistory(spark, source)
+    return retention.thin_history(history, timedelta(hours=horizon_hours)).snapshots
+
+
 def accounts_to_marts(
     spark: SparkSession, source: str, target: str | None = None, token: str | None = None
 ) -> DataFrame:

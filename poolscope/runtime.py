@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # A load names thousands of files, and Spark would start one task to look at each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A refresh runs many small plans: keep their generated code, and describe them briefly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -51,6 +53,10 @@ def build_session(
     builder = SparkSession.builder.appName("poolscope")
     if master:
         builder = builder.master(master)
+    if (master or "").startswith("local") and sys.platform == "linux":
+        # Without its native library Hadoop starts a process for each local file that it creates.
+        cheap_start = "-Djdk.lang.Process.launchMechanism=vfork"
+        builder = builder.config("spark.driver.defaultJavaOptions", cheap_start)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -80,14 +86,25 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     The result survives the loss of executors, has no lineage, and has a measured size for Spark
     to choose join strategies by. It is kept until the application or ``working_tables`` ends.
     """
-    spark = df.sparkSession
-    path = work_folder(spark, purpose)
-    unmarked_writer(df).partitionBy(*partition_by).parquet(path)
+    return materialize_all([df], purpose, partition_by)
+
+
+def materialize_all(
+    parts: Iterable[DataFrame], purpose: str, partition_by: Sequence[str] = ()
+) -> DataFrame | None:
+    """``materialize`` for a table that comes in parts, each let go once it is written."""
+    path = None
+    for part in parts:
+        spark, schema = part.sparkSession, part.schema
+        path = path or work_folder(spark, purpose)
+        unmarked_writer(part).partitionBy(*partition_by).parquet(path, mode="append")
+    if path is None:
+        return None
     if (made := _made_in_scope.get()) is None:
         folders.discard_at_exit(spark, path)
     else:
         made.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def in_few_files(df: DataFrame) -> DataFrame:
@@ -134,9 +151,9 @@ def in_parallel[Item, Result](
         return [run.result() for run in runs]
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """``in_parallel`` for steps that differ."""
-    in_parallel(spark, lambda step: step(), steps)
+    return in_parallel(spark, lambda step: step(), steps)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,9 +4,24 @@ They go through Hadoop, so they work on every location that Spark can read.
 """
 
 import uuid
+from collections.abc import Iterable, Iterator
+from threading import Lock
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# The local file system checks for a name and takes it in two steps, so threads take turns.
+_taking_a_name = Lock()
+_own_folders: set[str] = set()
+
+
+class FileStatus(NamedTuple):
+    """A file's path from the folder that was walked, its bytes, and its time in milliseconds."""
+
+    object_key: str
+    size: int
+    modified: int
 
 
 def _open(spark: SparkSession, location: str):
@@ -27,6 +42,30 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def existing(spark: SparkSession, locations: Iterable[str]) -> list[str]:
+    return [location for location in locations if exists(spark, location)]
+
+
+def walk(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[FileStatus]:
+    """The files below ``folder`` whose path from there starts with ``prefix``, as storage pages
+    through them. Like Spark, it passes over names that begin with a dot or an underscore."""
+    start = prefix.rpartition("/")[2]
+    parent = prefix.removesuffix(start)
+    system, path = _open(spark, f"{folder}/{parent}")
+    if not system.exists(path):
+        return
+    entries = system.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.startswith((".", "_")) or not name.startswith(start):
+            continue
+        if entry.isDirectory():
+            yield from walk(spark, folder, f"{parent}{name}/")
+        else:
+            yield FileStatus(parent + name, entry.getLen(), entry.getModificationTime())
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, path = _open(spark, folder)
@@ -47,6 +86,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().getPath()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and host, and no longer relative."""
+    system, path = _open(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def create_folder(spark: SparkSession, location: str) -> None:
     system, path = _open(spark, location)
     if not system.mkdirs(path):
@@ -62,8 +107,20 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, location: str, text: str) -> bool:
-    """Make a small file appear with all its text; False if that name is already taken.
+def claim(spark: SparkSession, location: str) -> bool:
+    """Create an empty file; False if that name is already taken."""
+    system, path = _open(spark, location)
+    try:
+        with _taking_a_name:
+            return system.createNewFile(path)
+    except Py4JJavaError:
+        if not system.exists(path):
+            raise
+        return False
+
+
+def publish(spark: SparkSession, location: str, content: bytes) -> bool:
+    """Make a small file appear with all its content; False if that name is already taken.
 
     The file system decides between rivals, by a rename that refuses to overwrite.
     """
@@ -71,14 +128,15 @@ def publish_text(spark: SparkSession, location: str, text: str) -> bool:
     system, path = _open(spark, location)
     _, draft = _open(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
-    stream.write(text.encode())
+    stream.write(content)
     stream.close()
     context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
         system.getUri(), spark._jsc.hadoopConfiguration()
     )
     option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
     try:
-        context.rename(draft, path, spark.sparkContext._gateway.new_array(option, 0))
+        with _taking_a_name:
+            context.rename(draft, path, spark.sparkContext._gateway.new_array(option, 0))
     except Py4JJavaError as error:
         system.delete(draft, False)
         if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
@@ -87,12 +145,19 @@ def publish_text(spark: SparkSession, location: str, text: str) -> bool:
     return True
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The URIs of the files behind ``scan`` as the column ``value``; they stay in the JVM."""
-    spark = scan.sparkSession
-    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+def own(new_folder: str) -> str:
+    """Note that this application is the one to create a folder, and give its location back."""
+    _own_folders.add(new_folder)
+    return new_folder
+
+
+def discard_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this application created it; any other is left alone."""
+    if folder not in _own_folders:
+        return False
+    discard(spark, folder)
+    _own_folders.remove(folder)
+    return True
 
 
 def discard(spark: SparkSession, own_folder: str) -> None:

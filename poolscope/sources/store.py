@@ -1,134 +1,162 @@
-"""Parquet outputs that readers see only once they are complete.
+"""Parquet tables that change together, behind one commit marker.
 
-A job writes each table to ``{root}/{table}/version={name}`` and, last of all, the small record
-``{root}/_commits/{number}``, which says what versions make up each table. Only one job can create
-a given number. A stopped job thus leaves the previous tables as they were, and no data file is
-ever overwritten or renamed. A table is kept in one of three ways:
+A job takes a version number of its own, writes to new folders named after it, and last of all
+creates the marker ``{root}/_commits/{number}``, a line of JSON that says which versions count. Only
+one job can create a given marker. A stopped job thus leaves the previous tables as they were, and
+no data file is ever overwritten.
 
-- replaced in full (``write``, ``current``);
-- as a log of rows or changes, whose older layers are folded together (``append``, ``appended``);
-- as *parts*, partition folders listed in an index, so that a reader opens only those it wants
-  however many there are (``add_parts``, ``read_parts``).
+Tables are ordinary partitioned Parquet, with ``version`` as a partition column:
+
+- ``{table}/version=7`` for a table that is written whole (``write``, ``current``);
+- ``{table}/{column}={value}/version=7`` for one that grows (``add_partitions``, ``partitions``).
+
+Spark discovers and prunes the partitions. The marker only contributes a filter on ``version``.
 """
 
 import json
-import uuid
+import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from poolscope.runtime import (
-    constant_rows,
-    empty_frame,
-    in_parallel,
-    union_all,
-    unmarked_writer,
-    work_folder,
-)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from poolscope.functions.sql_text import literal
+from poolscope.runtime import empty_frame, in_parallel, unmarked_writer, work_folder
 from poolscope.sources import folders
 
 COMMITS = "_commits"
 VERSION = "version"
-LAYERS_PER_FOLD = 8
 
-_INDEX = "part_index"
-_INDEX_DDL = "table_name string, folder string, part map<string, string>"
+_CLAIMS = "_versions"
+# How Spark spells a partition value in a folder name: null, and the characters it percent-encodes.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Picks rows of ``Store.parts``.
-type PartChoice = Callable[[DataFrame], DataFrame]
+_ENCODED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 class WriteConflict(RuntimeError):
     """Another job has committed to the store since this version was begun."""
 
 
+@dataclass(frozen=True)
+class Commit:
+    """What a marker says. Partition values are text, and the empty text stands for null."""
+
+    version: int = 0
+    # Earlier versions that were begun but never committed.
+    abandoned: list[int] = field(default_factory=list)
+    # The versions that make up each table that is written whole.
+    tables: dict[str, list[int]] = field(default_factory=dict)
+    # The partition column of each growing table.
+    partitioned: dict[str, str] = field(default_factory=dict)
+    # By table and value, the version that replaced a partition; earlier ones do not count there.
+    replaced: dict[str, dict[str, int]] = field(default_factory=dict)
+    # The partitions that this version alone has written to, for jobs that follow the commits.
+    added: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+
 class Version:
     """Tables that are being written and will become visible together, along with ``notes``."""
 
-    def __init__(self, store: "Store", number: int):
+    def __init__(self, store: "Store", number: int, own_id: int):
         self.store = store
         self.number = number
-        self.name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        self.notes: dict = {}
-        self._layers: dict[str, list] = {}
-        self._parted: dict[str, int] = {}
-        self._dropped: list[DataFrame] = []
+        self.id = own_id
+        self._own = Commit(own_id)
+        self._extended: set[str] = set()
+        self._cleared: set[tuple[str, str]] = set()
+        self.notes = self._own.notes
 
     def path(self, table: str) -> str:
         """The folder of this version of ``table``; what is put there replaces the table."""
-        self._layers.setdefault(table, [[self.name, 1]])
-        return self.store.path(table, self.name)
+        self._own.tables[table] = [self.id]
+        return folders.own(self.store.path(table, self.id))
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write this version of ``table`` and return it as read back from its files."""
-        unmarked_writer(df).partitionBy(*partition_by).parquet(self.path(table), mode="append")
-        return self.store.spark.read.schema(df.schema).parquet(self.path(table)).select(df.columns)
+        """Replace ``table`` by ``df`` and return it as read back from its files."""
+        unmarked_writer(df).partitionBy(*partition_by).parquet(self.path(table))
+        stored = self.store.spark.read.schema(df.schema).parquet(self.path(table))
+        return stored.select(df.columns) if partition_by else stored
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
         written = in_parallel(self.store.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, written))
 
-    def append(self, table: str, df: DataFrame, keys: Sequence[str] = ()) -> None:
-        """Add a layer to the log ``table``; its rows replace earlier ones with the same ``keys``.
-
-        Every ``LAYERS_PER_FOLD`` layers of one age become one. So the layers to read, and the times
-        that a row is written again, grow only with the logarithm of the number of commits.
-        """
-        layers, folded, commits = self.store.layers(table), [], 1
-        peers = LAYERS_PER_FOLD - 1
-        while len(layers) >= peers and layers[-peers][1] == commits:
-            layers, folded = layers[:-peers], folded + layers[-peers:]
-            commits *= LAYERS_PER_FOLD
-        if folded:
-            older = self.store.read_layers(table, df.schema, folded)
-            df = _merged(older.unionByName(df.withColumn(VERSION, F.lit(self.name))), keys)
-        self._layers[table] = [*layers, [self.name, commits]]
-        self.write(table, df)
-
-    def add_parts(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Add ``df`` to ``table`` as one part per partition; returns all this version added."""
-        self._parted[table] = len(partition_by)
-        return self.write(table, df, partition_by)
-
-    def drop_parts(self, parts: DataFrame) -> None:
-        """Take some rows of ``Store.parts`` out of their tables. Their files stay."""
-        self._dropped.append(parts.select("folder"))
+    def extend(self, table: str, df: DataFrame) -> DataFrame:
+        """As ``write``, but the table's earlier versions go on counting."""
+        self._extended.add(table)
+        return self.write(table, df)
+
+    def add_partitions(self, table: str, df: DataFrame, column: str) -> None:
+        """Add ``df`` to ``table``, which is partitioned by ``column``."""
+        folder, seen = f"{self.store.root}/{table}", Observation()
+        rows = df.observe(seen, F.expr(f"collect_set({_value_sql(column)}) AS partitions"))
+        # Jobs that append to one folder would otherwise share, and clear, one staging folder.
+        own_staging = {
+            "mapreduce.job.application.attempt.id": self.id,
+            "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+        }
+        writer = unmarked_writer(rows.withColumn(VERSION, F.lit(self.id))).options(**own_staging)
+        writer.partitionBy(column, VERSION).parquet(folder, mode="append")
+        folders.discard(self.store.spark, f"{folder}/_temporary/{self.id}")
+        self._own.partitioned[table] = column
+        self._own.added[table] = sorted({*self.touched(table), *seen.get["partitions"]})
+        for path in self.store.added_paths(table, self._own):
+            folders.own(path)
+
+    def replace_partitions(self, table: str, values: Iterable[str]) -> None:
+        """Have some partitions of ``table`` hold nothing but what this version adds to them."""
+        self._own.replaced.setdefault(table, {}).update(dict.fromkeys(values, self.id))
+
+    def forget_replacements(self, table: str, values: Iterable[str]) -> None:
+        """Shorten the marker by partitions whose replaced folders no longer exist."""
+        self._cleared.update((table, value) for value in values)
+
+    def take_back(self, table: str) -> None:
+        """Remove the partitions that this version has added to ``table`` so far."""
+        for path in self.store.added_paths(table, self._own):
+            folders.discard(self.store.spark, path)
+        self._own.added.pop(table, None)
+
+    def touched(self, table: str) -> list[str]:
+        """The partitions of ``table`` that this version has added to."""
+        return self._own.added.get(table, [])
+
+    def replaced(self, table: str) -> list[str]:
+        return list(self._own.replaced.get(table, ()))
+
+    def added(self, table: str, schema: StructType) -> DataFrame:
+        """The rows that this version has added to ``table``, read back from their files."""
+        return self.store.read(table, schema, self.store.added_paths(table, self._own))
 
     def commit(self) -> None:
-        if self._parted or self._dropped:
-            self._update_index()
-        before = self.store.record(self.number - 1)
-        record = {"tables": before["tables"] | self._layers, "notes": before["notes"] | self.notes}
-        location = self.store.record_path(self.number)
-        if not folders.publish_text(self.store.spark, location, json.dumps(record)):
+        before, own = self.store.commit(self.number - 1), self._own
+        longer = {table: [*before.tables.get(table, ()), self.id] for table in self._extended}
+        replaced = {
+            table: {value: at for value, at in since.items() if (table, value) not in self._cleared}
+            for table, since in before.replaced.items()
+        }
+        replaced |= {table: replaced.get(table, {}) | new for table, new in own.replaced.items()}
+        marker = Commit(
+            version=self.id,
+            abandoned=[*before.abandoned, *range(before.version + 1, self.id)],
+            tables=before.tables | own.tables | longer,
+            partitioned=before.partitioned | own.partitioned,
+            replaced=replaced,
+            added=own.added,
+            notes=before.notes | own.notes,
+        )
+        location = self.store.marker_path(self.number)
+        if not folders.publish(self.store.spark, location, json.dumps(asdict(marker)).encode()):
             raise WriteConflict(f"another job has written to {self.store.root} in the meantime")
 
-    def _update_index(self) -> None:
-        spark, entries = self.store.spark, []
-        for table, depth in self._parted.items():
-            for location in folders.matches(spark, self.path(table) + "/*=*" * depth):
-                steps = location.split("/")[-depth:]
-                pairs = (step.split("=") for step in steps)
-                entry = {
-                    "table_name": table,
-                    "folder": "/".join([table, f"{VERSION}={self.name}", *steps]),
-                    "part": {key: unquote(text) for key, text in pairs if text != _NULL_PARTITION},
-                }
-                entries.append(entry)
-        added = constant_rows(spark, entries, _INDEX_DDL)
-        if self._dropped:
-            kept = self.store.parts().join(union_all(self._dropped), "folder", "left_anti")
-            self.write(_INDEX, added.unionByName(kept))
-        else:
-            self.append(_INDEX, added)
-
 
 class Store:
     """The committed tables under one root folder. Of two jobs that write at once, one fails."""
@@ -137,88 +165,109 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._known = 0
+        self._last_read = -1, Commit()
 
-    def path(self, table: str, version: str) -> str:
+    def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/{VERSION}={version}"
 
-    def record_path(self, number: int) -> str:
+    def marker_path(self, number: int) -> str:
         return f"{self.root}/{COMMITS}/{number:08d}"
 
     def next_number(self) -> int:
         """The number of commits. They have no gaps, so this is a search rather than a listing."""
 
         def is_free(number: int) -> bool:
-            return not folders.exists(self.spark, self.record_path(number))
+            return not folders.exists(self.spark, self.marker_path(number))
 
         taken, step = self._known, 1
         while not is_free(taken + step - 1):
             taken, step = taken + step, 2 * step
-        self._known = bisect_left(range(taken + step - 1), True, taken, key=is_free)
-        return self._known
-
-    def record(self, number: int | None = None) -> dict:
-        """The ``tables`` and ``notes`` as of a commit, by default the last."""
-        number = self.next_number() - 1 if number is None else number
-        if number < 0:
-            return {"tables": {}, "notes": {}}
-        return json.loads(folders.read_text(self.spark, self.record_path(number)))
-
-    def layers(self, table: str) -> list:
-        """The versions that make up ``table``, oldest first, each with the commits it holds."""
-        return self.record()["tables"].get(table, [])
+        self._known = found = bisect_left(range(taken + step - 1), True, taken, key=is_free)
+        return found
+
+    def commit(self, number: int) -> Commit:
+        read, marker = self._last_read
+        if read != number:
+            text = folders.read_text(self.spark, self.marker_path(number)) if number >= 0 else "{}"
+            self._last_read = _, marker = number, Commit(**json.loads(text))
+        return marker
+
+    def last_commit(self) -> Commit:
+        return self.commit(self.next_number() - 1)
+
+    def begin(self, ahead: int = 0) -> Version:
+        """A new version, to be committed after the ``ahead`` that were begun just before it."""
+        number = self.next_number()
+        for own_id in count(self.commit(number - 1).version + 1 + ahead):
+            if folders.claim(self.spark, f"{self.root}/{_CLAIMS}/{own_id}"):
+                return Version(self, number + ahead, own_id)
 
     @contextmanager
     def writing(self) -> Iterator[Version]:
         """A new version, committed if the block ends without an error."""
-        version = Version(self, self.next_number())
+        version = self.begin()
         yield version
         version.commit()
 
+    def versions(self, table: str) -> list[int]:
+        """The versions that make up a table that is written whole; none until it is written."""
+        return self.last_commit().tables.get(table, [])
+
     def current_path(self, table: str) -> str:
-        if not (layers := self.layers(table)):
+        if not (versions := self.versions(table)):
             raise FileNotFoundError(f"no complete version of {table} under {self.root}")
-        return self.path(table, layers[-1][0])
-
-    def superseded_paths(self, table: str) -> list[str]:
-        """The older folders of ``table`` that nothing reads any more, and that may be expired."""
-        parts = self.parts(table).select(F.split("folder", "/")[1]).distinct().collect()
-        in_use = {f"{VERSION}={name}" for name, _ in self.layers(table)} | {p for (p,) in parts}
-        names = folders.child_names(self.spark, f"{self.root}/{table}")
-        newest = max(in_use, default="")
-        return [f"{self.root}/{table}/{n}" for n in names if n < newest and n not in in_use]
+        return self.path(table, versions[-1])
 
     def current(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """A table that each version replaces in full; given a schema, empty until written."""
+        """A table that is written whole; given a schema, it is empty until written."""
         if schema is None:
             return self.spark.read.parquet(self.current_path(table))
-        return self.appended(table, schema)
+        return self.read(table, schema, [self.path(table, at) for at in self.versions(table)])
 
-    def appended(self, table: str, schema: StructType, keys: Sequence[str] = ()) -> DataFrame:
-        """The rows of a log; with ``keys``, only the last for each."""
-        return _merged(self.read_layers(table, schema, self.layers(table)), keys)
-
-    def parts(self, table: str | None = None) -> DataFrame:
-        """``table_name``, ``folder`` and ``part``, which maps partition columns to their text."""
-        index = self.appended(_INDEX, StructType.fromDDL(_INDEX_DDL))
-        return index.where(F.col("table_name") == table) if table else index
-
-    def read_parts(
-        self, table: str, schema: StructType, choose: PartChoice = lambda parts: parts
+    def partitions(
+        self, table: str, schema: StructType, values: Iterable[str] | None = None
     ) -> DataFrame:
-        """The rows of the chosen parts of ``table``. One name per part is collected."""
-        chosen = choose(self.parts(table)).select("folder").collect() if self.layers(table) else []
-        return self.read_folders(table, schema, [name for (name,) in chosen]).drop(VERSION)
+        """A growing table. Given partition ``values``, the other partitions are not even listed."""
+        last = self.last_commit()
+        if table not in last.partitioned:
+            return empty_frame(self.spark, schema)
+        column = last.partitioned[table]
+        names = [table] if values is None else [partition_of(table, column, v) for v in values]
+        paths = folders.existing(self.spark, (f"{self.root}/{name}" for name in names))
+
+        def constant(value: object, ddl: str) -> str | None:
+            return f"from_json({literal(json.dumps(value))}, '{ddl}')" if value else None
+
+        abandoned = constant(last.abandoned, "array<bigint>")
+        replaced = constant(last.replaced.get(table), "map<string, bigint>")
+        counts = counting_sql(column, str(last.version), abandoned, replaced)
+        if column in schema.names:
+            return self.read(table, schema, paths, counts)
+        with_column = StructType([*schema, StructField(column, StringType())])
+        return self.read(table, with_column, paths, counts).drop(column)
+
+    def partition_values(self, table: str) -> list[str]:
+        """The values, other than null, that have a folder in a growing table."""
+        names = folders.child_names(self.spark, f"{self.root}/{table}")
+        values = (name.partition("=")[2] for name in names)
+        return [unquote(value) for value in values if value not in ("", _NULL_PARTITION)]
 
-    def read_layers(self, table: str, schema: StructType, layers: Sequence) -> DataFrame:
-        return self.read_folders(table, schema, [f"{table}/{VERSION}={n}" for n, _ in layers])
+    def added_paths(self, table: str, commit: Commit) -> list[str]:
+        return [
+            self.path(partition_of(table, commit.partitioned[table], value), commit.version)
+            for value in commit.added.get(table, ())
+        ]
 
-    def read_folders(self, table: str, schema: StructType, names: Sequence[str]) -> DataFrame:
-        """The rows in some folders of ``table``, named from the root, with their ``version``."""
-        versioned = StructType([*schema, StructField(VERSION, StringType())])
-        if not names:
-            return empty_frame(self.spark, versioned)
-        reader = self.spark.read.schema(versioned).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(f"{self.root}/{name}" for name in names)).select(versioned.names)
+    def read(
+        self, table: str, schema: StructType, paths: Sequence[str], condition: str | None = None
+    ) -> DataFrame:
+        """Some folders of ``table``. The ``schema`` may ask for ``version`` too."""
+        if not paths:
+            return empty_frame(self.spark, schema)
+        versioned = [*schema, *[StructField(VERSION, LongType())] * (VERSION not in schema.names)]
+        reader = self.spark.read.schema(StructType(versioned))
+        rows = reader.option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return (rows.where(condition) if condition else rows).selectExpr(*schema.names)
 
 
 def open_store(spark: SparkSession, root: str | None, purpose: str) -> Store:
@@ -226,19 +275,18 @@ def open_store(spark: SparkSession, root: str | None, purpose: str) -> Store:
     return Store(spark, root or work_folder(spark, purpose))
 
 
-def parts_like(rows: DataFrame) -> PartChoice:
-    """Chooses the parts whose partition values are among ``rows``."""
+def partition_of(table: str, column: str, value: str) -> str:
+    """The folder of one partition, named from the root of its store."""
+    encoded = _ENCODED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    return f"{table}/{column}={encoded or _NULL_PARTITION}"
 
-    def choose(parts: DataFrame) -> DataFrame:
-        typed = {f.name: F.col("part")[f.name].cast(f.dataType) for f in rows.schema}
-        return parts.withColumns(typed).join(rows.distinct(), rows.columns, "left_semi")
 
-    return choose
+def counting_sql(column: str, version: str, abandoned: str | None, replaced: str | None) -> str:
+    """Whether a row of a growing table counts, from its partition columns and a marker's fields."""
+    first = f"coalesce({replaced}[{_value_sql(column)}], 1)" if replaced else "1"
+    in_range = f"{VERSION} >= {first} AND {VERSION} <= {version}"
+    return f"{in_range} AND NOT array_contains({abandoned}, {VERSION})" if abandoned else in_range
 
 
-def _merged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    names = [name for name in rows.columns if name != VERSION]
-    if not keys:
-        return rows.select(names)
-    newest = F.max_by(F.struct(*(name for name in names if name not in keys)), VERSION)
-    return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*").select(names)
+def _value_sql(column: str) -> str:
+    return f"coalesce(string({column}), '')"

@@ -1,27 +1,30 @@
 """Input tables by name, from a folder of Parquet tables or from a stored raw history."""
 
-from collections import defaultdict
+from collections.abc import Iterable
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from poolscope.runtime import in_parallel
 from poolscope.sources import folders
-from poolscope.sources.schemas import FEED_TABLES, ORCA_POOLS, RAW_TABLES
-from poolscope.sources.store import COMMITS, VERSION, PartChoice, Store
+from poolscope.sources.logs import Log
+from poolscope.sources.schemas import FEED_TABLES, RAW_TABLES
+from poolscope.sources.store import COMMITS, Store, Version, partition_of
 from poolscope.venues import TS
 
 ARRIVALS = "snapshot_arrivals"
-PROFILES = "snapshot_profiles"
-NEWEST_ORCA_POOLS = "newest_orca_pools"
+ARRIVAL_LOG = Log(ARRIVALS, f"{FEED_TABLES[ARRIVALS]}, token string")
 # Stored with every row of a history: the ``object_key`` of the file that it came from.
 SOURCE_KEY = "source_key"
+COMMITS_PER_BATCH = 24
 
-_PROFILES_DDL = f"""raw_table string, table_name string, {TS} timestamp_ntz, row_count bigint,
-    null_rows array<bigint>"""
 _FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+# Casts to a time, but is not inferred as one.
+_SCHEMA_PARTITION = "1970-01"
 
 
 class Tables(Protocol):
@@ -34,133 +37,121 @@ class TableFolder:
     """A folder that holds each table as ``{name}.parquet``, nested columns as JSON text.
 
     A table may be partitioned by any of its columns. With ``streaming`` the tables are read as
-    streams of the files that appear in them.
+    streams of the files that appear in them, at most ``max_bytes`` of each or one file at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, streaming: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        streaming: bool = False,
+        max_bytes: int | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.streaming = streaming
+        self.limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
 
     def __getitem__(self, name: str) -> DataFrame:
         table = RAW_TABLES.get(name)
         schema = table.text_schema if table else StructType.fromDDL(FEED_TABLES[name])
-        reader = file_stream(self.spark) if self.streaming else self.spark.read
+        if self.streaming:
+            # By default Spark would skip the files that are a week behind the newest.
+            reader = self.spark.readStream.options(maxFileAge="36500d", **self.limits)
+        else:
+            reader = self.spark.read
         return reader.schema(schema).parquet(f"{self.folder}/{name}.parquet").select(schema.names)
 
 
 class RawHistory(Store):
-    """The seven raw tables as the load jobs keep them, typed and in parts by snapshot, and the
-    ``snapshot_arrivals`` that the loads announce.
+    """The seven raw tables as the load jobs keep them, typed and partitioned by snapshot, and the
+    ``snapshot_arrivals`` that the loads announce."""
 
-    Given ``only``, rows of ``venue`` and ``extraction_timestamp``, it shows just those snapshots.
-    """
+    def __getitem__(self, name: str) -> DataFrame:
+        return ARRIVAL_LOG.read(self) if name == ARRIVALS else self.snapshots(name)
 
-    def __init__(self, spark: SparkSession, root: str, only: DataFrame | None = None):
-        super().__init__(spark, root)
-        self.only = only
+    def snapshots(self, name: str, times: Iterable[str] | None = None) -> DataFrame:
+        """A raw table, or only its snapshots of some ``times``."""
+        return self.partitions(name, RAW_TABLES[name].schema, times)
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if name == ARRIVALS:
-            return self.appended(name, StructType.fromDDL(f"{FEED_TABLES[name]}, token string"))
-        return self.with_lineage(name).drop(SOURCE_KEY)
-
-    def with_lineage(self, name: str, choose: PartChoice = lambda parts: parts) -> DataFrame:
-        """The chosen parts of a raw table, with the ``SOURCE_KEY`` of each row."""
-        schema = StructType([*RAW_TABLES[name].schema, StructField(SOURCE_KEY, StringType())])
-        return self.read_parts(name, schema, choose)
-
-    def parts(self, table: str | None = None) -> DataFrame:
-        return self._shown(super().parts(table), "table_name", F.col("part")[TS])
-
-    def profiles(self) -> DataFrame:
-        """Row and null counts of each raw table and its staging view, to be summed by snapshot."""
-        stored = self.appended(PROFILES, StructType.fromDDL(_PROFILES_DDL))
-        return self._shown(stored, "raw_table", F.col(TS))
-
-    def latest(self) -> Tables:
-        """Each raw table's latest snapshot that has staged rows, for ticks the last with a tick
-        array. No other snapshot's folder is listed or opened."""
-        newest = (
-            self.profiles()
-            .where("table_name != raw_table")
-            .groupBy("raw_table", TS)
-            .agg(F.sum("row_count").alias("rows"))
-            .where("rows > 0")
-            .groupBy(F.col("raw_table").alias("table_name"))
-            .agg(F.max(TS).alias(TS))
-        )
-        parts = self.parts().withColumn(TS, F.col("part")[TS].try_cast("timestamp_ntz"))
-        chosen = defaultdict(list)
-        for part in parts.join(newest, ["table_name", TS], "left_semi").collect():
-            chosen[part.table_name].append(part.folder)
-        return _Folders(self, chosen)
-
-    def newest_orca_pools(self) -> DataFrame:
-        """The newest raw row of every Orca pool ever loaded, for what never changes in a pool."""
-        return self.current(NEWEST_ORCA_POOLS, ORCA_POOLS.schema)
-
-    def _shown(self, rows: DataFrame, table_column: str, time: Column) -> DataFrame:
-        if self.only is None:
-            return rows
-        wanted = self.only.select("venue", F.col(TS).try_cast("timestamp_ntz").alias("time"))
-        venue = F.substring_index(table_column, "_", 1)
-        keyed = rows.withColumns({"venue": venue, "time": time.try_cast("timestamp_ntz")})
-        return keyed.join(wanted, wanted.columns, "left_semi").select(rows.columns)
-
-
-class _Folders:
-    """Raw tables made of the given folders of a history."""
-
-    def __init__(self, history: RawHistory, names: dict[str, list[str]]):
-        self.history = history
-        self.names = names
+    def with_lineage(self, name: str, times: Iterable[str] | None = None) -> DataFrame:
+        """The same with the ``SOURCE_KEY`` of each row."""
+        return self.partitions(name, lineage_schema(name), times)
 
-    def __getitem__(self, name: str) -> DataFrame:
-        rows = self.history.read_folders(name, RAW_TABLES[name].schema, self.names[name])
-        return rows.drop(VERSION)
+    def begin(self, ahead: int = 0) -> Version:
+        if not self.next_number():
+            in_parallel(self.spark, self._declare, RAW_TABLES)
+        return super().begin(ahead)
+
+    def _declare(self, name: str) -> None:
+        """Give a table one file without rows, for readers that infer its schema. Its partition also
+        keeps them from taking the snapshot column, which is text, for a time in their zone."""
+        fields = StructType([field for field in lineage_schema(name) if field.name != TS])
+        content = pa.BufferOutputStream()
+        pq.write_metadata(to_arrow_schema(fields), content)
+        folder = self.path(partition_of(name, TS, _SCHEMA_PARTITION), 0)
+        folders.publish(self.spark, f"{folder}/schema.parquet", content.getvalue().to_pybytes())
 
 
 class HistoryStream:
-    """The tables of a ``RawHistory``, whose folder must exist, as streams of appended rows.
+    """The loads of a ``RawHistory`` as they are committed, ``max_commits`` at a time.
 
-    A stream may also see the rows of a load that stopped before its commit. Those come from whole
-    files and are loaded again, so they are merely copies, which the streaming jobs count once.
-    A run that is taken again adds its rows to the stream, which cannot withdraw the earlier ones.
+    A snapshot that is written anew, because a file or run was replaced, comes again with the rows
+    that it kept. The streaming jobs count those once, but cannot withdraw the rows that it lost.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, max_commits: int = COMMITS_PER_BATCH):
+        self.history = RawHistory(spark, root)
+        self.max_commits = max_commits
 
-    def __getitem__(self, name: str) -> DataFrame:
-        *fields, snapshot = RAW_TABLES[name].schema
-        schema = StructType([*fields, StructField(VERSION, StringType()), snapshot])
-        reader = file_stream(self.spark).option("basePath", self.root)
-        return reader.schema(schema).parquet(f"{self.root}/{name}/{VERSION}=*").drop(VERSION)
+    def commits(self) -> DataFrame:
+        return commit_stream(self.history, maxFilesPerTrigger=self.max_commits)
 
+    def added_by(self, commits: DataFrame) -> Tables:
+        """The raw rows that a batch of ``commits`` added, and all announcements so far."""
+        history = self.history
+        markers = [history.commit(int(row.uri.rpartition("/")[2])) for row in commits.collect()]
 
-def open_tables(spark: SparkSession, location: str, streaming: bool = False) -> Tables:
-    """The tables at ``location``, whichever of the two layouts it has."""
-    if folders.exists(spark, f"{location}/{COMMITS}"):
-        return (HistoryStream if streaming else RawHistory)(spark, location)
-    return TableFolder(spark, location, streaming)
+        def added(name: str) -> DataFrame:
+            paths = (path for marker in markers for path in history.added_paths(name, marker))
+            unexpired = folders.existing(history.spark, paths)
+            return history.read(name, RAW_TABLES[name].schema, unexpired)
 
+        return {name: added(name) for name in RAW_TABLES} | {ARRIVALS: history[ARRIVALS]}
 
-def new_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """A stream of the ``path`` of each file that appears at ``pattern``; none is opened.
 
-    It only prompts jobs that find out for themselves what is new, so it may forget old names.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_DDL)
-    return reader.load(pattern, recursiveFileLookup=True).select("path")
+type Streams = Tables | HistoryStream
 
 
-def commit_stream(store: Store) -> DataFrame:
-    """A stream that has a batch whenever something has been committed to ``store``."""
-    return new_files(store.spark, f"{store.root}/{COMMITS}/[0-9]*")
+def lineage_schema(name: str) -> StructType:
+    return StructType([*RAW_TABLES[name].schema, StructField(SOURCE_KEY, StringType())])
+
+
+def holds_history(spark: SparkSession, location: str) -> bool:
+    return folders.exists(spark, f"{location}/{COMMITS}")
+
+
+def open_tables(spark: SparkSession, location: str) -> Tables:
+    """The tables at ``location``, whichever of the two layouts it has."""
+    return (RawHistory if holds_history(spark, location) else TableFolder)(spark, location)
+
+
+def open_streams(spark: SparkSession, location: str, max_bytes: int | None = None) -> Streams:
+    """The same as streams. The loads of a history are bounded already."""
+    if holds_history(spark, location):
+        return HistoryStream(spark, location)
+    return TableFolder(spark, location, streaming=True, max_bytes=max_bytes)
+
+
+def new_files(spark: SparkSession, pattern: str, **limits: int) -> DataFrame:
+    """A stream of the ``uri``, ``size`` and ``modified`` time, in milliseconds, of each file that
+    appears at ``pattern``. None is opened. Spark skips those a week older than the newest."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_DDL)
+    return reader.load(pattern, recursiveFileLookup=True, **limits).selectExpr(
+        "_metadata.file_path AS uri", "length AS size", "unix_millis(modificationTime) AS modified"
+    )
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes late files; by default Spark skips those a week behind."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def commit_stream(store: Store, **limits: int) -> DataFrame:
+    """``new_files`` for the commit markers of ``store``."""
+    return new_files(store.spark, f"{store.root}/{COMMITS}/[0-9]*", **limits)

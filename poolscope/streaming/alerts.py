@@ -6,20 +6,21 @@ alert table therefore does not depend on the order of arrival.
 
 from abc import abstractmethod
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poolscope.functions.prices import in_range
-from poolscope.functions.times import epoch_seconds
+from poolscope.functions.times import epoch_seconds, window_start
 from poolscope.models import unified
 from poolscope.models.unified import POOL_KEY, POSITION_KEY, STATE_KEY
 from poolscope.operators.snapshots import timeline
 from poolscope.runtime import materialize, side_by_side, union_all
 from poolscope.sources.store import Version
 from poolscope.sources.tables import Tables
-from poolscope.streaming.job import HOUR, VersionedStreamJob, by_hour, retain
+from poolscope.streaming.job import VersionedStreamJob, by_hour, retain, upsert, upserted
 from poolscope.venues import TS
 
 ALERTS = "alerts"
@@ -32,7 +33,7 @@ class TimelineAlerts(VersionedStreamJob):
     """Keeps the alerts of timelines that are identified by ``KEY``.
 
     In-order rows need only each timeline's newest observation, which is kept apart. The log of all
-    observations is in parts by hour, and a late row reads just the hours around it.
+    observations is partitioned by hour, and a late row reads just the hours around it.
     """
 
     KEY: list[str]
@@ -47,8 +48,7 @@ class TimelineAlerts(VersionedStreamJob):
         """Adds ``raised`` and the alert's columns to observations with their ``previous`` one."""
 
     def apply(self, batch: DataFrame, version: Version) -> None:
-        logged = by_hour(version, OBSERVATIONS, self.observations(batch, version))
-        fresh = logged.drop(HOUR)
+        fresh = by_hour(version, OBSERVATIONS, self.observations(batch, version))
         arrived = fresh.withColumn("first_seen", F.col(TS))
         newest = self.store.current(NEWEST_OBSERVATIONS, arrived.schema)
         late = (
@@ -56,7 +56,7 @@ class TimelineAlerts(VersionedStreamJob):
             .join(newest.select(*self.KEY, "first_seen", F.col(TS).alias("last_seen")), self.KEY)
             .where(F.col(TS) < F.col("last_seen"))
         )
-        known = [newest.drop("first_seen"), *self._neighbours(late, logged.schema)]
+        known = [newest.drop("first_seen"), *self._neighbours(late, fresh.schema)]
 
         in_time = timeline(self.KEY)
         steps = (
@@ -77,7 +77,7 @@ class TimelineAlerts(VersionedStreamJob):
         )
         side_by_side(
             self.spark,
-            lambda: version.append(ALERTS, verdicts, [*self.KEY, TS]),
+            lambda: upsert(version, ALERTS, verdicts, TS),
             lambda: version.write(NEWEST_OBSERVATIONS, newest),
         )
 
@@ -86,15 +86,17 @@ class TimelineAlerts(VersionedStreamJob):
 
         The search begins ``NEARBY_HOURS`` to either side, and widens only for rows in a gap.
         """
-        parts, reach = self.store.parts(OBSERVATIONS), 3600 * NEARBY_HOURS
-        late = late.withColumnRenamed(TS, "late_at").distinct()
-        hour = F.floor(epoch_seconds("late_at") / 3600) * 3600
-        begins = epoch_seconds(F.col("part")[HOUR].cast("timestamp_ntz"))
-        while hours := late.agg(F.collect_set(hour.cast("bigint"))).first()[0]:
-            is_near = F.exists(F.lit(hours), lambda at: F.abs(begins - at) <= reach)
-            rows = self.store.read_parts(OBSERVATIONS, schema, lambda found: found.where(is_near))
-            yield rows.drop(HOUR).join(late, self.KEY, "left_semi")
-            if parts.where(~is_near).isEmpty():
+        late, reach = late.withColumnRenamed(TS, "late_at").distinct(), 3600 * NEARBY_HOURS
+        while hours := late.agg(F.collect_set(window_start("late_at", hours=1))).first()[0]:
+            logged = self.store.partition_values(OBSERVATIONS)
+            near = [
+                name
+                for name, begins in zip(logged, map(datetime.fromisoformat, logged))
+                if any(abs(begins - hour).total_seconds() <= reach for hour in hours)
+            ]
+            rows = self.store.partitions(OBSERVATIONS, schema, near)
+            yield rows.join(late, self.KEY, "left_semi")
+            if near == logged:
                 return
             ahead = epoch_seconds(TS) - epoch_seconds("late_at")
             has_previous = F.bool_or(ahead.between(-reach, 0)) | F.expr("late_at < first_seen")
@@ -104,7 +106,7 @@ class TimelineAlerts(VersionedStreamJob):
             late, reach = materialize(unplaced.drop("is_placed"), "late"), 8 * reach
 
     def result(self) -> DataFrame:
-        verdicts = self.store.appended(ALERTS, self._schema(), [*self.KEY, TS])
+        verdicts = upserted(self.store, ALERTS, self._schema().toDDL(), [*self.KEY, TS])
         return verdicts.where("raised").drop("raised")
 
     def _schema(self) -> StructType:

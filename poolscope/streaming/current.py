@@ -19,7 +19,7 @@ from poolscope.runtime import materialize, union_all
 from poolscope.sources.schemas import TICK_TABLES
 from poolscope.sources.store import Version
 from poolscope.sources.tables import Tables
-from poolscope.streaming.job import VersionedStreamJob, retain
+from poolscope.streaming.job import VersionedStreamJob, retain, upsert, upserted
 from poolscope.venues import ORCA, TS
 
 
@@ -128,7 +128,7 @@ class HourlyPositionTotals(VersionedStreamJob):
             )
             .where("touched")
         )
-        version.append(self.TABLE, changed_hours.drop("touched"), self.KEY)
+        upsert(version, self.TABLE, changed_hours.drop("touched"), "hour_start")
 
     def result(self) -> DataFrame:
-        return self.store.appended(self.TABLE, StructType.fromDDL(self.DDL), self.KEY)
+        return upserted(self.store, self.TABLE, self.DDL, self.KEY)

@@ -1,48 +1,60 @@
 """Rebuilding the marts whenever both venues have announced a snapshot not yet consumed."""
 
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from poolscope.functions.times import epoch_seconds
 from poolscope.models.refresh import TABLE_REPORT, TABLE_REPORT_DDL, build_models
-from poolscope.runtime import in_parallel, union_all
+from poolscope.models.serving import expire_copies, register_tables
+from poolscope.models.summaries import SummarizedTables, summary_writes
+from poolscope.runtime import constant_rows, side_by_side, union_all
+from poolscope.sources.logs import Log
 from poolscope.sources.schemas import RAW_TABLES
 from poolscope.sources.store import Store, Version
-from poolscope.sources.tables import ARRIVALS, RawHistory, Tables, commit_stream
+from poolscope.sources.tables import ARRIVALS, RawHistory, Tables
 from poolscope.streaming.job import StreamJob
 from poolscope.venues import TS, VENUES
 
-ANNOUNCEMENTS = "announcements"
-CURSORS = "cursors"
-REFRESH_LOG = "refresh_log"
-TABLE_LOG = "table_log"
-REFRESHES_AT_ONCE = 4
+ANNOUNCEMENTS = Log("announcements", f"venue string, {TS} string, place array<bigint>")
+REFRESH_LOG = Log(
+    "refresh_log",
+    """refresh_no int, event_id bigint, orca_snapshot timestamp_ntz, orca_pools bigint,
+    raydium_snapshot timestamp_ntz, raydium_pools bigint""",
+)
+TABLE_LOG = Log(
+    "table_log",
+    f"""refresh_no int, orca_snapshot timestamp_ntz, raydium_snapshot timestamp_ntz,
+    {TABLE_REPORT_DDL}""",
+)
+REFRESHES_AT_ONCE = 6
 
 # An announcement's place in the stream: batch, arrival in microseconds, and event id.
 type Place = list[int]
 
-_ANNOUNCEMENTS_DDL = f"venue string, {TS} string, place array<bigint>"
-_LOG_DDL = """refresh_no int, event_id bigint, orca_snapshot timestamp_ntz, orca_pools bigint,
-    raydium_snapshot timestamp_ntz, raydium_pools bigint"""
 
+class Cursor(NamedTuple):
+    """A venue's last consumed announcement, and the newest snapshot that it has announced."""
 
-class AnnouncedTables:
-    """Raw tables cut to the snapshots that their venue has announced.
+    place: Place
+    snapshot: str
+    newest: str
 
-    The list is a subquery, so that it prunes partitions however long it has become.
-    """
 
-    def __init__(self, raw: Tables, announcements: DataFrame):
-        self.raw = raw
-        self.announcements = announcements
+class Refresh(NamedTuple):
+    """A refresh by its number from 1, with the venues' cursors once it is made."""
+
+    number: int
+    cursors: dict[str, Cursor]
 
-    def __getitem__(self, name: str) -> DataFrame:
-        own = self.announcements.where(F.col("venue") == RAW_TABLES[name].venue)
-        times = own.agg(F.collect_set(TS)).scalar()
-        return self.raw[name].where(F.array_contains(times, F.col(TS)))
+    @property
+    def place(self) -> Place:
+        """The announcement that fires it."""
+        return max((cursor.place for cursor in self.cursors.values()), default=[])
 
 
 class MartRefresher(StreamJob):
@@ -50,7 +62,12 @@ class MartRefresher(StreamJob):
 
     A refresh commits its tables, 78 check outcomes, log lines and both venues' cursors as one
     version. Readers thus never see half of it, and a restart neither skips nor repeats one. For
-    ``stop_on_failure`` and ``views`` see ``build_models``.
+    ``stop_on_failure`` and ``views`` see ``build_models``. With ``expire`` each refresh begins by
+    expiring the copies that the one before it superseded, which by then no query still reads.
+
+    A refresh reads only the latest snapshots. A stored history has summaries of the others. For
+    plain tables the job makes its own, once per snapshot, whose rows must be complete by the time
+    that it is announced.
     """
 
     def __init__(
@@ -60,74 +77,97 @@ class MartRefresher(StreamJob):
         raw: Tables,
         stop_on_failure: bool = False,
         views: bool = False,
+        expire: bool = False,
     ):
         super().__init__(spark, target)
-        self.raw = raw
+        self.raw, self.expire = raw, expire
         self.options = {"stop_on_failure": stop_on_failure, "views": views}
         self.marts = Store(spark, f"{self.store.root}/marts")
+        self.summaries = raw if isinstance(raw, RawHistory) else self.store
 
     def rows(self, streams: Tables) -> DataFrame:
         return streams[ARRIVALS]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.consume(batch, batch_id)
-
-    def consume(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in announcements, some perhaps heard before, and make the refreshes now due."""
-        announcements = self._record(arrivals, batch_id)
-        consumed = self.cursors().agg(F.max("place")).first()[0]
-        due: list[tuple[Version, Place]] = []
-        first_number = self.marts.next_number()
-        while consumed := _next_firing(announcements, consumed):
-            due.append((Version(self.marts, first_number + len(due)), consumed))
-
+        self._record(batch, batch_id)
+        announcements = ANNOUNCEMENTS.read(self.store)
         # A backlog of refreshes is built side by side, and published in order.
-        for some in batched(due, REFRESHES_AT_ONCE):
-            built = in_parallel(self.spark, lambda one: self._build(announcements, *one), some)
-            for (version, _), logs in zip(some, built):
-                number = self.marts.record()["notes"].get("refresh_no", 0) + 1
-                version.notes["refresh_no"] = number
-                for name, lines in logs.items():
-                    version.append(name, lines.withColumn("refresh_no", F.lit(number)))
+        for due in batched(self._due(announcements), REFRESHES_AT_ONCE):
+            if self.expire:
+                expire_copies(self.marts)
+            versions = [self.marts.begin(ahead) for ahead in range(len(due))]
+            builds = (partial(self._build, announcements, *one) for one in zip(versions, due))
+            side_by_side(self.spark, *builds)
+            for version in versions:
                 version.commit()
+            register_tables(self.marts)
 
     def cursors(self) -> DataFrame:
         """Each venue's last consumed announcement."""
-        return self.marts.current(CURSORS, StructType.fromDDL(_ANNOUNCEMENTS_DDL))
+        consumed = [
+            {"venue": venue, TS: cursor.snapshot, "place": cursor.place}
+            for venue, cursor in self._last_refresh().cursors.items()
+        ]
+        return constant_rows(self.spark, consumed, ANNOUNCEMENTS.ddl)
 
     def result(self) -> DataFrame:
-        return self.marts.appended(REFRESH_LOG, StructType.fromDDL(_LOG_DDL))
+        return REFRESH_LOG.read(self.marts)
 
     def table_log(self) -> DataFrame:
         """What became of each raw table and model in each refresh, and the newest announcements."""
-        newest = [f"{venue}_snapshot" for venue in VENUES]
-        times = ", ".join(f"{name} timestamp_ntz" for name in newest)
-        ddl = f"{TABLE_REPORT_DDL}, refresh_no int, {times}"
-        return self.marts.appended(TABLE_LOG, StructType.fromDDL(ddl)).select(
-            "refresh_no", "table_name", *newest, "status", "row_count", "checks", "failed_checks"
-        )
+        others = "* EXCEPT (refresh_no, table_name)"
+        return TABLE_LOG.read(self.marts).selectExpr("refresh_no", "table_name", others)
 
-    def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the first announcement of each snapshot; gives all so far."""
-        schema = StructType.fromDDL(_ANNOUNCEMENTS_DDL)
+    def _last_refresh(self) -> Refresh:
+        number, cursors = self.marts.last_commit().notes.get("refresh", (0, {}))
+        return Refresh(number, {venue: Cursor(*cursor) for venue, cursor in cursors.items()})
+
+    def _record(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the first announcement of each snapshot, and summarize it if need be."""
         arrival = (epoch_seconds("arrived_at") * 1_000_000).cast("bigint")
         place = F.array(F.lit(batch_id), arrival, "event_id")
+        # One row per new snapshot.
         unheard = (
-            batch.groupBy("venue", TS)
+            batch.where(F.col("venue").isin(*VENUES) & F.col(TS).isNotNull())
+            .groupBy("venue", TS)
             .agg(F.min(place).alias("place"))
-            .join(self.store.appended(ANNOUNCEMENTS, schema), ["venue", TS], "left_anti")
+            .join(ANNOUNCEMENTS.read(self.store), ["venue", TS], "left_anti")
+            .collect()
         )
+        if not unheard:
+            return
+        lines = constant_rows(self.spark, [row.asDict() for row in unheard], ANNOUNCEMENTS.ddl)
         with self.store.writing() as version:
-            version.append(ANNOUNCEMENTS, unheard.where(F.col("venue").isin(*VENUES)))
-        return self.store.appended(ANNOUNCEMENTS, schema)
-
-    def _build(self, announcements: DataFrame, version: Version, firing: Place) -> Tables:
-        """Write one refresh and its cursors; gives the lines for the two logs."""
-        so_far = announcements.where(F.col("place") <= _literal(firing))
-        if isinstance(self.raw, RawHistory):
-            announced = RawHistory(self.spark, self.raw.root, only=so_far)
-        else:
-            announced = AnnouncedTables(self.raw, so_far)
+            added = self._rows_of(unheard) if self.summaries is self.store else {}
+            record = partial(ANNOUNCEMENTS.add, version, lines)
+            side_by_side(self.spark, record, *summary_writes(version, added))
+
+    def _rows_of(self, snapshots: Sequence[Row]) -> dict[str, DataFrame]:
+        times = {venue: [row[TS] for row in snapshots if row.venue == venue] for venue in VENUES}
+        return {
+            name: self.raw[name].where(F.col(TS).isin(times[table.venue]))
+            for name, table in RAW_TABLES.items()
+            if times[table.venue]
+        }
+
+    def _due(self, announcements: DataFrame) -> Iterator[Refresh]:
+        """The refreshes that the announcements after the cursors fire, in order."""
+        number, cursors = last = self._last_refresh()
+        waiting = set(VENUES)
+        unconsumed = announcements.where(F.col("place") > _literal(last.place))
+        for venue, snapshot, place in unconsumed.orderBy("place").toLocalIterator():
+            newest = max(snapshot, cursors[venue].newest) if venue in cursors else snapshot
+            cursors = cursors | {venue: Cursor(place, snapshot, newest)}
+            waiting.discard(venue)
+            if not waiting:
+                number, waiting = number + 1, set(VENUES)
+                yield Refresh(number, cursors)
+
+    def _build(self, announcements: DataFrame, version: Version, refresh: Refresh) -> None:
+        """Write one refresh, its lines of the two logs and its cursors."""
+        so_far = announcements.where(F.col("place") <= _literal(refresh.place))
+        announced = SummarizedTables(self.raw, self.summaries, only=so_far)
         marts = build_models(announced, version, **self.options)
         pools = union_all(
             marts[f"{venue}_pools_metadata"].selectExpr(
@@ -135,39 +175,24 @@ class MartRefresher(StreamJob):
             )
             for venue in VENUES
         )
-        log_line = pools.selectExpr(
-            f"{firing[-1]}L AS event_id",
+        log_line = pools.distinct().selectExpr(
+            f"{refresh.number} AS refresh_no",
+            f"{refresh.place[-1]}L AS event_id",
             *(f"max({venue}_time) AS {venue}_snapshot" for venue in VENUES),
-            *(f"count(DISTINCT {venue}_pool) AS {venue}_pools" for venue in VENUES),
+            *(f"count({venue}_pool) AS {venue}_pools" for venue in VENUES),
         )
-        cursors = so_far.groupBy("venue").agg(
-            F.max_by(TS, "place").alias(TS), F.max("place").alias("place")
+        labels = {
+            f"{venue}_snapshot": F.lit(cursor.newest).try_cast("timestamp_ntz")
+            for venue, cursor in refresh.cursors.items()
+        }
+        labels["refresh_no"] = F.lit(refresh.number)
+        side_by_side(
+            self.spark,
+            partial(REFRESH_LOG.add, version, log_line),
+            partial(TABLE_LOG.add, version, marts[TABLE_REPORT].withColumns(labels)),
         )
-        version.write(CURSORS, cursors)
-        times = so_far.groupBy("venue").agg(F.max(TS)).collect()
-        newest = {f"{venue}_snapshot": F.lit(time).cast("timestamp_ntz") for venue, time in times}
-        return {REFRESH_LOG: log_line, TABLE_LOG: marts[TABLE_REPORT].withColumns(newest)}
-
-
-class HistoryRefresher(MartRefresher):
-    """The same for a ``RawHistory``, driven by the announcements that its own loads commit."""
-
-    def rows(self, streams: Tables) -> DataFrame:
-        return commit_stream(self.raw)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.consume(self.raw[ARRIVALS], batch_id)
-
-
-def _next_firing(announcements: DataFrame, consumed: Place | None) -> Place | None:
-    """The first place after ``consumed`` by which every venue has announced something."""
-    if consumed:
-        announcements = announcements.where(F.col("place") > _literal(consumed))
-    firsts = announcements.agg(
-        *(F.min(F.when(F.col("venue") == venue, F.col("place"))) for venue in VENUES)
-    ).first()
-    return max(firsts) if all(firsts) else None
+        version.notes["refresh"] = refresh
 
 
 def _literal(place: Place) -> Column:
-    return F.lit(place).cast("array<bigint>")
+    return F.expr(f"CAST(array({', '.join(map(str, place))}) AS array<bigint>)")

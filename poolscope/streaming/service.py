@@ -23,13 +23,15 @@ class HourlyService(StreamJob):
     alone. Each knows from those what it has done, so a restart skips and repeats nothing.
     """
 
-    def __init__(self, spark: SparkSession, target: str, dumps: Tables):
+    def __init__(self, spark: SparkSession, target: str, dumps: Tables, expire: bool = False):
         super().__init__(spark, target)
         self.dumps = dumps
         self.token, self.programs = session_token(spark), session_programs(spark)
         self.landing = Landing(spark, f"{self.store.root}/landing")
         self.history = RawHistory(spark, f"{self.store.root}/history")
-        self.gate = MartRefresher(spark, target, self.history, stop_on_failure=True, views=True)
+        self.gate = MartRefresher(
+            spark, target, self.history, stop_on_failure=True, views=True, expire=expire
+        )
 
     def rows(self, streams: Tables) -> DataFrame:
         accounts = streams["accounts"]
@@ -58,4 +60,4 @@ class HourlyService(StreamJob):
 
     def _load_and_refresh(self, batch_id: int) -> None:
         load_runs(self.landing, self.history)
-        self.gate.consume(self.history[ARRIVALS], batch_id)
+        self.gate.process(self.history[ARRIVALS], batch_id)

@@ -8,10 +8,9 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from poolscope.functions import base58, bitmaps, counters, numbers, object_keys
-from poolscope.functions.json_text import parse_records, parse_whole
+from poolscope.functions.json_text import records_sql, whole_json_sql
 from poolscope.sources.schemas import RAYDIUM_POSITIONS
 from tests.support.account_bytes import key_text
 
@@ -39,7 +38,7 @@ def evaluate(spark):
     ],
 )
 def test_only_plain_digits_that_fit_are_numbers(evaluate, dtype, cases):
-    both = F.struct(numbers.parse_integer("t", dtype), numbers.integer_verdict("t", dtype))
+    both = F.struct(numbers.parse_integer("t", dtype), F.expr(numbers.verdict_sql("t", dtype)))
     wanted = [(None, v) if isinstance(v, str) else (v, "valid") for v in cases.values()]
     assert evaluate(both, "t string", list(cases)) == wanted
 
@@ -126,13 +125,13 @@ def test_only_one_whole_json_value_parses(evaluate):
         '{"a": {"x": 1}}', " {}\n", '{"a": {"x": 1}', '{"a": {"x": 1},}', "{} x", "{},{}", "{}]"
     ]
     texts += ['{"a": {"x": 1,}, "b": {}}', "{'a': {}}", "[]", "null", "", None]
-    sizes = F.size(parse_whole(F.col("t"), "map<string, struct<x: int>>"))
+    sizes = F.size(F.expr(whole_json_sql("t", "map<string, struct<x: int>>")))
     assert evaluate(sizes, "t string", texts) == [1, 0] + [None] * 11
 
 
 def test_records_must_all_be_objects(evaluate):
     texts = ['[{"x": 1, "more": 2}, {}]', "[]", "[{}, null]", "[{}, 1]", '["{}"]', "[[]]", "{}"]
-    sizes = F.size(parse_records(F.col("t"), StructType.fromDDL("x int")))
+    sizes = F.size(F.expr(records_sql("t", "struct<x: int>")))
     assert evaluate(sizes, "t string", texts) == [2, 0] + [None] * 5
 
 

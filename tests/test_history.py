@@ -74,7 +74,6 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, monkeypatch)
 def test_large_files_are_read_in_pieces_and_block_no_others(spark, tmp_path, settings):
     settings({"spark.sql.sources.binaryFile.maxLength": "2000"})
     settings({"spark.sql.files.maxPartitionBytes": "20000"})
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     names = [f'{number} é }}, {{ "]' for number in range(100)]
     large = positions_body(*names)
     # The last three bodies are deliberately damaged.
@@ -82,7 +81,7 @@ def test_large_files_are_read_in_pieces_and_block_no_others(spark, tmp_path, set
     for hour, body in enumerate(bodies, start=10):
         upload(tmp_path / "landing", hour, body)
     history = RawHistory(spark, tmp_path / "history")
-    load.load_uploads(UploadFolder(spark, tmp_path / "landing", max_body_bytes=2000), history)
+    load.load_uploads(UploadFolder(spark, tmp_path / "landing"), history)
     lines = tuples(load.ledger(history), "object_key", "status", "row_count")
     outcomes = [line[1:] for line in lines]
     assert outcomes == [("loaded", 1), ("loaded", 100), *[("quarantined", 0)] * 3]
@@ -143,6 +142,21 @@ def test_added_and_omitted_fields_are_found_at_every_depth(spark):
     ]
 
 
+def test_drift_is_found_in_the_files_of_loadable_runs(spark, tmp_path):
+    position = orca_position("a", "p", T1) | {"reward_infos": None}
+    for token in ("Tok", "Spoilt"):
+        rows = RawRows(spark, orca_positions_raw=[position])[ORCA_POSITIONS.name]
+        Landing(spark, tmp_path).write(token, {ORCA_POSITIONS: rows})
+    drifted = {name: value for name, value in position.items() if name != "liquidity"} | {"new": 1}
+    # The second run also gets a deliberately mistyped line, so none of it would load.
+    for token, more in (("Tok", ""), ("Spoilt", '{"tick_lower_index": "low"}')):
+        (attempt,) = tmp_path.glob(f"orca/position/token={token}/*/*")
+        (attempt / "more.json").write_text(f"{json.dumps(drifted)}\n{more}")
+    found = queries.audit_schema_drift(spark, str(tmp_path))
+    expected = [("liquidity", "missing", 1, 1), ("new", "unknown", 1, 1)]
+    assert tuples(found, "path", "drift", "records", "files") == expected
+
+
 def test_an_export_loads_back_equal_and_checks_alike(spark, rough_dir, tmp_path):
     landing, first, second = (str(tmp_path / name) for name in ("landing", "first", "second"))
     queries.write_snapshot_json(spark, rough_dir, landing)

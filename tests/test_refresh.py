@@ -9,6 +9,7 @@ from poolscope.models import published, queries, refresh
 from poolscope.models.catalog import MODELS, STAGING, ModelTables
 from poolscope.models.integer_text import BAD_VALUES, check_integer_text
 from poolscope.models.rules import NOT_NULL, UNIQUE
+from poolscope.sources.expiry import superseded_paths
 from poolscope.sources.schemas import RAW_TABLES
 from poolscope.sources.store import Store
 from poolscope.sources.tables import TableFolder
@@ -133,7 +134,7 @@ def test_a_failed_rule_stops_only_what_depends_on_it(spark, tmp_path):
 
     assert tuples(store.current("orca_pools_metadata"), "pool_address") == [("o",)]
     assert tuples(store.current("raydium_pools_metadata"), "pool_address") == [("twice",)] * 2
-    superseded = [store.superseded_paths(f"{v}_pools_metadata") for v in ("orca", "raydium")]
+    superseded = [superseded_paths(store, f"{v}_pools_metadata") for v in ("orca", "raydium")]
     assert list(map(len, superseded)) == [0, 1]
     outcomes = store.current(refresh.CHECK_REPORT).groupBy("status").count()
     assert tuples(outcomes) == [("failed", 4), ("passed", 52), ("skipped", 22)]

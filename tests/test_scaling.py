@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from poolscope import runtime
 from poolscope.analytics import audits, depth, markets, positions
-from poolscope.functions.json_text import with_types
 from poolscope.functions.numbers import WIDE
 from poolscope.models import unified
 from poolscope.models.catalog import MODELS, ModelTables
@@ -19,10 +18,12 @@ from poolscope.models.refresh import build_models
 from poolscope.operators.accounts import decode_accounts
 from poolscope.operators.joins import join_summary
 from poolscope.operators.running import cumulative_liquidity, running_sums
-from poolscope.plans.load import summaries
+from poolscope.plans.load import load_tables
 from poolscope.plans.maintenance import compact_history
 from poolscope.sources import folders
+from poolscope.sources.expiry import superseded_paths
 from poolscope.sources.layouts import ORCA_POOL
+from poolscope.sources.logs import Log
 from poolscope.sources.schemas import RAW_TABLES
 from poolscope.sources.store import Store
 from poolscope.sources.tables import RawHistory, TableFolder
@@ -76,6 +77,16 @@ def test_marts_read_only_the_latest_partition_and_the_needed_fields(history, set
     assert "sqrt_price" not in plan_of(models["orca_pools_tokens_amount"])
 
 
+def test_spark_prunes_a_history_by_a_filter_on_the_snapshot(history, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    rows = history["orca_positions_raw"]
+    chosen = rows.where(rows[TS] == rows.first()[TS])
+    assert chosen.collect()
+    assert re.search(r"PartitionFilters: .*extraction_timestamp#\d+ = .*Pushed", plan_of(chosen))
+    scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 1 < len(rows.inputFiles())
+
+
 def test_json_text_is_parsed_once_per_row(spark, rough_dir):
     raw = TableFolder(spark, rough_dir)
     states = unified.pool_states(raw, "liquidity", "sqrt_price").where(
@@ -91,11 +102,13 @@ def test_a_curve_is_summed_without_scanning_the_raw_ticks_again(spark, sample_di
 
 
 def test_a_full_refresh_opens_only_the_latest_snapshot(spark, tmp_path, monkeypatch):
-    history, opened, read_folders = RawHistory(spark, tmp_path / "history"), [], Store.read_folders
+    history, opened, read = RawHistory(spark, tmp_path / "history"), [], Store.read
 
-    def watch(store, table, schema, names):
-        opened.extend(names if table in RAW_TABLES else [])
-        return read_folders(store, table, schema, names)
+    def watch(store, table, *choice):
+        rows = read(store, table, *choice)
+        if table in RAW_TABLES:
+            opened.extend(path.rpartition("/")[0] for path in rows.inputFiles())
+        return rows
 
     def refresh_after_loading(hours: range) -> list[tuple]:
         times = [str(datetime(2025, 5, 1) + timedelta(hours=hour)) for hour in hours]
@@ -104,20 +117,16 @@ def test_a_full_refresh_opens_only_the_latest_snapshot(spark, tmp_path, monkeypa
             orca_pools_raw=[orca_pool(f"p{hour}", time) for hour, time in zip(hours, times)],
             orca_ticks_raw=[orca_ticks("p100", time, (8, [orca_slot(5)])) for time in times],
         )
-        added = {name: with_types(rows[name], RAW_TABLES[name].schema) for name in rows.rows}
-        with history.writing() as version:
-            runtime.side_by_side(spark, *summaries(version, added))
-            for name, table in added.items():
-                version.add_parts(name, table, [TS])
+        load_tables(rows, history, rows.rows)
         opened.clear()
         with Store(spark, tmp_path / "marts").writing() as version:
-            models = build_models(history, version, views=False)
+            models = build_models(history, version)
         assert len(set(opened)) == 2
         assert tuples(models["orca_pools_liquidity_distribution"]) == [("p100", 8, 5)]
         assert tuples(models["orca_pools_metadata"], "pool_address") == [("p101",)]
         return tuples(models["model_report"].where("model = 'stg_orca_pools_raw'"), "row_count")
 
-    monkeypatch.setattr(Store, "read_folders", watch)
+    monkeypatch.setattr(Store, "read", watch)
     assert refresh_after_loading(range(100, 102)) == [(2,)]
     # These are older, and land later.
     assert refresh_after_loading(range(100)) == [(102,)]
@@ -138,16 +147,15 @@ def test_the_last_of_a_thousand_commits_is_found_without_a_listing(spark, tmp_pa
 
 
 def test_a_change_log_is_folded_as_it_grows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("poolscope.sources.store.LAYERS_PER_FOLD", 3)
-    store, layers = Store(spark, tmp_path), []
-    for number in range(10):
-        change = spark.sql(f"SELECT {number % 4} AS key, {number} AS value")
+    monkeypatch.setattr("poolscope.sources.logs.MAX_VERSIONS", 3)
+    store, log, versions = Store(spark, tmp_path), Log("log", "key int, value int", ("key",)), []
+    for number in range(11):
         with store.writing() as version:
-            version.append("log", change, ["key"])
-        layers.append(len(store.layers("log")))
-    assert layers == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert tuples(store.appended("log", change.schema, ["key"])) == [(0, 8), (1, 9), (2, 6), (3, 7)]
-    assert len(store.superseded_paths("log")) == 8
+            log.add(version, spark.sql(f"SELECT {number % 4} AS key, {number} AS value"))
+        versions.append(len(store.versions("log")))
+    assert versions == [1, 2, 3, 1, 2, 3, 1, 2, 3, 1, 2]
+    assert tuples(log.read(store)) == [(0, 8), (1, 9), (2, 10), (3, 7)]
+    assert len(superseded_paths(store, "log")) == 9
 
 
 def test_all_keys_of_an_account_cross_to_python_together(spark, rough_dir):

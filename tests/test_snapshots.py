@@ -15,9 +15,9 @@ from poolscope.plans.snapshot import POOLS_LEFT_OUT, TokenSnapshot
 from poolscope.sources import schemas
 from poolscope.sources.landing import FILES_WRITTEN, Landing
 from poolscope.sources.store import Store, Version
-from poolscope.sources.tables import RawHistory, TableFolder
+from poolscope.sources.tables import HistoryStream, RawHistory, TableFolder
 from poolscope.sources.uploads import UploadFolder
-from poolscope.streaming.refresh import HistoryRefresher
+from poolscope.streaming.refresh import MartRefresher
 from poolscope.streaming.service import HourlyService
 from poolscope.venues import TRACKED_MINT, TS
 from tests.support import brute_force
@@ -113,15 +113,15 @@ def test_the_whole_cycle_loses_nothing_on_the_way(spark, tables_dir, tmp_path):
     marts = Store(spark, tmp_path / "marts")
     assert marts.current("model_report").count() == 17
     assert marts.current("check_report").where("status != 'skipped'").count() == 78
-    assert marts.layers("int_orca_active_liquidity") and marts.layers("oversize_report")
+    assert marts.versions("int_orca_active_liquidity") and marts.versions("oversize_report")
 
 
 def test_two_separate_snapshot_jobs_lead_to_marts_and_one_refresh(spark, rough_dir, tmp_path):
     landing, history = str(tmp_path / "landing"), RawHistory(spark, tmp_path / "history")
-    gate = HistoryRefresher(spark, str(tmp_path / "gate"), history)
+    gate = MartRefresher(spark, str(tmp_path / "gate"), history)
     queries.orca_snapshot_job(spark, rough_dir, landing)
     totals = queries.load_snapshot_runs(spark, landing, history.root)
-    gate.catch_up({})
+    gate.catch_up(HistoryStream(spark, history.root))
     assert gate.result().isEmpty()
 
     records, expected = brute_force.token_records(rough_dir), Counter()
@@ -139,7 +139,7 @@ def test_two_separate_snapshot_jobs_lead_to_marts_and_one_refresh(spark, rough_d
         ("orca", True),
         ("raydium", True),
     }
-    gate.catch_up({})
+    gate.catch_up(HistoryStream(spark, history.root))
     assert gate.result().count() == 1
 
 

@@ -142,20 +142,20 @@ def test_a_late_state_reads_only_the_hours_around_it(spark, deliver, target, mon
     def state(pool: str, hours: float, reserve: int = 100) -> dict:
         return orca_pool(pool, str(datetime(2025, 5, 1) + timedelta(hours=hours)), [reserve] * 2)
 
-    def watch(store, table, schema, names):
-        hours_read.extend([len(names)] * (table == "observations"))
-        return read_folders(store, table, schema, names)
+    def watch(store, table, schema, hours=None):
+        if table == "observations":
+            hours_read.append(len(hours))
+        return partitions(store, table, schema, hours)
 
-    job, hours_read, read_folders = ReserveDropAlerts(spark, target), [], Store.read_folders
+    job, hours_read, partitions = ReserveDropAlerts(spark, target), [], Store.partitions
     steady = [state("p", hour) for hour in range(60)]
     deliver(job, orca_pools_raw=[*steady, state("gappy", 20), state("gappy", 40)])
-    monkeypatch.setattr(Store, "read_folders", watch)
+    monkeypatch.setattr(Store, "partitions", watch)
     assert tuples(deliver(job, orca_pools_raw=[state("p", 30.5, 1)]), "pool") == [("p",)]
     assert hours_read == [5]
     alerts = deliver(job, orca_pools_raw=[state("gappy", 30, 900)])
     assert tuples(alerts, "pool", "reserve_a_before") == [("gappy", 900), ("p", 100)]
-    # The hour of the first late state now has two parts.
-    assert hours_read == [5, 6, 34]
+    assert hours_read == [5, 5, 33]
 
 
 def test_range_exits_need_both_sides_in_any_order(spark, deliver, target):
