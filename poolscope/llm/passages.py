@@ -17,11 +17,16 @@ part of it is, so the words that are still uncovered are looked at again within
 stretch, never cut into pieces, in which passages of any length have enough shared shingles. It
 meets the earlier regions that hold one of the rare shingles that any source must have, and all
 passages of the two are searched by branch and bound.
+
+Meeting all holders makes no pairs of them. It happens bench by bench (see ``benches``), where a
+bound from shingle counts rules out at once the holders that cannot cover a word that is still open.
+The others are verified, earliest first, only until no such word is left.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +38,7 @@ from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import (
     LOW_32,
+    changes,
     groups_of,
     lists,
     merge_spans,
@@ -46,9 +52,10 @@ from poolscope.llm.arrays import (
     sliding_min,
     structs,
 )
+from poolscope.llm.benches import STRETCH, Holdings, visit_holders, wanted_postings
 from poolscope.llm.blocks import BLOCK_BYTES, Blocks, Keys
 from poolscope.llm.frames import first_copies, settle
-from poolscope.llm.text import Texts, slices
+from poolscope.llm.text import Texts, Words, slices
 from poolscope.operators.joins import join_summary
 
 ADDED = (
@@ -57,7 +64,9 @@ ADDED = (
 # How many documents per shingle a passage that is still unmatched meets before it meets all.
 _FEW_PARTNERS = 2
 _STARTS_PER_EXCERPT = 1024
-_EXCERPT = ["doc_id", "first_word"]
+_CELLS_AT_ONCE = 1 << 20
+# Pairs of spans with fewer shingles are cheaper to narrow down together than to search one by one.
+_SHORT_PAIR = 1500
 _SOURCE = ["source_id", "source_word"]
 _EXCERPTS = (
     "doc_id long, n_words long, first_word long, text string, postings array<long>,"
@@ -121,7 +130,8 @@ def repeated_passages(
     up with an earlier near duplicate at a shared min-hash, and every longer near duplicate.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows that share
-    one count once (see ``Blocks``), other columns are ignored, and no rows give no rows.
+    one count once (see ``Blocks``), other columns are ignored, and no rows give no rows. A very
+    long text is taken whole by one task, which needs about 70 times its size in memory.
     """
     docs = docs.select("doc_id", "text")
     copies = first_copies(docs)
@@ -233,16 +243,18 @@ def _possible_starts(likeness: Likeness, counts: np.ndarray, is_shared: np.ndarr
 
 
 def _possible_passages(
-    likeness: Likeness, counts: np.ndarray, is_shared: np.ndarray
+    likeness: Likeness, counts: np.ndarray, is_shared: np.ndarray, gaps: np.ndarray | int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The maximal passages that begin and end with a shared shingle and have enough for a match.
 
-    They are half-open spans of shingles, with rising starts and ends.
+    They are half-open spans of shingles, with rising starts and ends. ``gaps`` may say how many
+    shingles of its own the other passage is known to have before each shared one.
     """
     at = np.flatnonzero(is_shared)
     rank, text = np.arange(len(at)), np.searchsorted(np.cumsum(counts), at, "right")
     # A passage has enough if the surplus does not fall over it; it drops from one text to the next.
-    surplus = rank - likeness.threshold * at - 2 * np.cumsum(counts)[text] + counts[text]
+    surplus = rank - likeness.threshold * (at + np.cumsum(gaps))
+    surplus -= 2 * np.cumsum(counts)[text] - counts[text]
     best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
     last = np.searchsorted(-best_ahead, 1e-6 + 1 - likeness.threshold - surplus, "right") - 1
     fits = (at[last] + 1 - at >= likeness.span) & (last + 1 - rank >= likeness.min_overlap)
@@ -312,156 +324,315 @@ def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarra
 
 def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
     """Rows of ``_MATCHES``, from ever more partners for the passages that are not covered yet."""
-    texts = excerpts.select(*_EXCERPT, "text")
-
-    def verify(pairs: DataFrame, likeness: Likeness) -> DataFrame:
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, 1 << 20, ["text", "source_text"]):
-                yield from _verified(likeness, batch)
+    texts, exact = excerpts.select(*STRETCH, "text"), replace(likeness, min_agreeing=1)
 
-        with_texts = pairs.join(texts, _EXCERPT).join(texts.toDF(*_SOURCE, "source_text"), _SOURCE)
-        return settle(with_texts.mapInArrow(compare, _MATCHES), "matches")
+    def verify(pairs: DataFrame, own: DataFrame, likeness: Likeness) -> DataFrame:
+        with_texts = pairs.join(own, STRETCH).join(texts.toDF(*_SOURCE, "source_text"), _SOURCE)
+        return _stored(_mapped(with_texts, partial(_verified, likeness), _MATCHES), "matches")
 
     def rarest(chosen: DataFrame, matches: DataFrame) -> DataFrame:
         stretches = F.collect_set(F.struct("start", "end")).alias("stretches")
         rows = chosen.select(*texts.columns, "commonness")
-        return rows.join(matches.groupBy(*_EXCERPT).agg(stretches), _EXCERPT, "left").mapInArrow(
-            lambda batches: (_rarest_shingles(likeness, some) for some in slices(batches, 1 << 17)),
-            "doc_id long, first_word long, key long",
-        )
+        rows = rows.join(matches.groupBy(*STRETCH).agg(stretches), STRETCH, "left")
+        return _mapped(rows, partial(_rarest_shingles, likeness), _UNSETTLED, 1 << 17)
 
-    windows = (
-        excerpts.select(*_EXCERPT, F.explode(keys).alias("key")) for keys in ("probes", "postings")
-    )
+    windows = (_keys(excerpts, column) for column in ("probes", "postings"))
     pairs = settle(_pairs(*windows, per_key=1), "pairs")
-    found = verify(pairs, likeness)
-    postings = None
-    for per_key in (_FEW_PARTNERS, None):
-        probes = settle(rarest(excerpts.join(pairs, _EXCERPT, "left_semi"), found), "probes")
-        if probes.isEmpty():
-            break
-        if postings is None:
-            postings = rarest(excerpts, found.limit(0))
-        postings = settle(postings.join(probes.select("key").distinct(), "key"), "postings")
-        pairs = settle(_pairs(probes, postings, per_key), "pairs")
-        found = found.union(verify(pairs, replace(likeness, min_agreeing=1)))
-    return found
+    found = verify(pairs, texts, likeness)
+    unsettled = _stored(rarest(excerpts.join(pairs, STRETCH, "left_semi"), found), "unsettled")
+    if unsettled.isEmpty():
+        return found
+    postings = wanted_postings(_keys(rarest(excerpts, found.limit(0))), _keys(unsettled))
+    postings = _stored(postings, "postings")
+    pairs = settle(_pairs(_keys(unsettled), postings, _FEW_PARTNERS), "pairs")
+    found = found.union(verify(pairs, unsettled.select(*texts.columns, "is_open"), exact))
+    unsettled = rarest(unsettled.join(pairs, STRETCH, "left_semi"), found)
+    return _with_the_rest(found, unsettled, texts, postings, partial(_meet, exact, False))
 
 
 def _match_longer(regions: DataFrame, found: DataFrame, likeness: Likeness) -> DataFrame:
     """``found``, and rows of ``_MATCHES`` for the passages of any length that cover more words."""
-    regions = regions.select(*_EXCERPT, "text", "commonness")
-    sources = regions.drop("commonness").toDF(*_SOURCE, "source_text")
-
-    def mapped(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
-        texts = [name for name in rows.columns if name.endswith("text")]
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, 1 << 19, texts):
-                yield from step(likeness, batch)
-
-        return rows.mapInArrow(run, schema)
-
-    postings = mapped(regions, _shared_shingles, "doc_id long, first_word long, keys array<long>")
-    postings = postings.select(*_EXCERPT, F.explode(F.array_distinct("keys")).alias("key"))
-    stretches = F.collect_set(F.struct("start", "end")).alias("stretches")
-    unsettled, met = regions, []
-    for per_key in (_FEW_PARTNERS, None):
-        covered = found.groupBy("doc_id").agg(stretches)
-        rows = unsettled.select(regions.columns).join(covered, "doc_id", "left")
-        unsettled = settle(mapped(rows, _unsettled, _UNSETTLED), "unsettled")
-        if unsettled.isEmpty():
-            break
-        probes = unsettled.select(*_EXCERPT, F.explode(F.array_distinct("probes")).alias("key"))
-        keys = settle(probes.select("key").distinct(), "probes")
-        pairs = _pairs(probes, postings.join(keys, "key"), per_key)
-        for earlier in met:
-            pairs = pairs.join(earlier, pairs.columns, "left_anti")
-        met.append(pairs := settle(pairs, "pairs"))
-        pairs = pairs.join(unsettled.select(*_EXCERPT, "text", "is_open"), _EXCERPT)
-        matches = mapped(pairs.join(sources, _SOURCE), _verified_whole, _MATCHES)
-        found = found.union(settle(matches, "matches", bulky=True))
-    return found
-
-
-def _pairs(probes: DataFrame, postings: DataFrame, per_key: int | None) -> DataFrame:
-    """Each probing excerpt with those of earlier documents that are posted under one of its keys.
-
-    With ``per_key``, a key's documents are hashed into so many lots, of which each offers one.
+    regions = regions.select(*STRETCH, "text", "commonness")
+    texts, stretches = regions.drop("commonness"), F.collect_set(F.struct("start", "end"))
+
+    def still_open(chosen: DataFrame, matches: DataFrame) -> DataFrame:
+        covered = matches.groupBy("doc_id").agg(stretches.alias("stretches"))
+        rows = chosen.select(regions.columns).join(covered, "doc_id", "left")
+        return _mapped(rows, partial(_unsettled, likeness), _UNSETTLED)
+
+    unsettled = _stored(still_open(regions, found), "unsettled")
+    if unsettled.isEmpty():
+        return found
+    shared = "doc_id long, first_word long, keys array<long>"
+    postings = _keys(_mapped(regions, partial(_shared_shingles, likeness), shared), "keys")
+    probes = _keys(unsettled)
+    pairs = settle(_pairs(probes, wanted_postings(postings, probes), _FEW_PARTNERS), "pairs")
+    with_texts = pairs.join(unsettled.select(*STRETCH, "text", "is_open"), STRETCH).join(
+        texts.toDF(*_SOURCE, "source_text"), _SOURCE
+    )
+    matches = _mapped(with_texts, partial(_verified_whole, likeness), _MATCHES)
+    found = found.union(_stored(matches, "matches"))
+    unsettled = still_open(unsettled.join(pairs, STRETCH, "left_semi"), found)
+    return _with_the_rest(found, unsettled, texts, postings, partial(_meet, likeness, True))
+
+
+def _with_the_rest(
+    found: DataFrame, unsettled: DataFrame, texts: DataFrame, postings: DataFrame, meet: Callable
+) -> DataFrame:
+    """``found``, and the matches of the ``unsettled`` with all holders of the keys they probe."""
+    unsettled = _stored(unsettled, "unsettled")
+    if unsettled.isEmpty():
+        return found
+    visitors, probes = unsettled.select(*STRETCH, "text", "is_open"), _keys(unsettled)
+    postings = _stored(wanted_postings(postings, probes), "postings")
+    matches = visit_holders(visitors, probes, texts, postings, meet, _MATCHES)
+    return found.union(_stored(matches, "matches"))
+
+
+def _mapped(rows: DataFrame, step: Callable, schema: str, slice_bytes: int = 1 << 19) -> DataFrame:
+    """The batches that ``step`` makes of ``rows``, given about ``slice_bytes`` of text each."""
+    texts = [name for name in rows.columns if name.endswith("text")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, slice_bytes, texts):
+            yield from step(batch)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``settle`` behind a shuffle, so that few files do not mean few tasks to compute them."""
+    return settle(rows.hint("rebalance", "doc_id"), purpose)
+
+
+def _keys(rows: DataFrame, column: str = "probes") -> DataFrame:
+    return rows.select(*STRETCH, F.explode(F.array_distinct(column)).alias("key"))
+
+
+def _pairs(probes: DataFrame, postings: DataFrame, per_key: int) -> DataFrame:
+    """Each probing excerpt with a few of earlier documents that are posted under one of its keys.
+
+    A key's documents are hashed into ``per_key`` lots, of which each offers its earliest.
     """
-    sources = postings.select("key", F.struct(*_EXCERPT).alias("source"))
-    if per_key:
-        lot = F.pmod(F.xxhash64("source.doc_id"), F.lit(per_key))
-        sources = sources.groupBy("key", lot).agg(F.min("source").alias("source"))
+    lots = postings.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(per_key)))
+    sources = lots.agg(F.min(F.struct(*STRETCH)).alias("source")).select("key", "source")
     earlier = join_summary(probes, sources, ["key"]).where("source.doc_id < doc_id")
-    return earlier.select(*_EXCERPT, "source.*").toDF(*_EXCERPT, *_SOURCE).distinct()
+    return earlier.select(*STRETCH, "source.*").toDF(*STRETCH, *_SOURCE).distinct()
+
+
+def _open_words(words: Words, rows: pa.RecordBatch) -> Texts:
+    """A byte for each word of ``rows``: 1 unless it lies in one of the row's ``stretches``."""
+    offsets = offsets_of(words.counts)
+    row = owners_of(numbers(rows["stretches"].value_lengths().fill_null(0)))
+    stretches, first_word = rows["stretches"].flatten(), numbers(rows["first_word"])[row]
+    edges = (numbers(stretches.field(edge)) - first_word for edge in ("start", "end"))
+    begin, end = merge_spans(*(offsets[row] + at.clip(0, words.counts[row]) for at in edges))
+    is_open = np.ones(offsets[-1], np.uint8)
+    is_open[ranges(begin, end - begin)] = 0
+    return Texts(is_open, offsets)
+
+
+def _probing(
+    rows: pa.RecordBatch, is_open: Texts, tokens: np.ndarray, counts: np.ndarray, chosen: np.ndarray
+) -> pa.RecordBatch:
+    """Rows of ``_UNSETTLED`` for those of ``rows`` that have ``chosen`` tokens to probe with."""
+    probed = np.flatnonzero(chosen)
+    n_probes = np.diff(np.searchsorted(probed, offsets_of(counts)))
+    return (
+        rows.select([*STRETCH, "text", "commonness"])
+        .append_column("is_open", is_open.to_arrow())
+        .append_column("probes", lists(n_probes, tokens[probed].view(np.int64)))
+        .filter(n_probes > 0)
+    )
 
 
-def _rarest_shingles(likeness: Likeness, excerpts: pa.RecordBatch) -> pa.RecordBatch:
-    """The rarest shingles of each passage that could have a match and is not in ``stretches``.
+def _rarest_shingles(likeness: Likeness, excerpts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_UNSETTLED``, with the rarest shingles of each passage that could have a match and
+    is not in ``stretches``.
 
     One more is taken than a near duplicate can lack, so two near duplicates have one in common.
     """
     span, words = likeness.span, Texts.of(excerpts["text"]).words()
     counts = words.shingle_counts(likeness.shingle_words)
-    offsets, first_word = offsets_of(counts), numbers(excerpts["first_word"])
     tokens = words.shingle_hashes(likeness.shingle_words)
-    commonness = Texts.of(excerpts["commonness"]).data
+    commonness, is_open = Texts.of(excerpts["commonness"]).data, _open_words(words, excerpts)
 
     starts = _possible_starts(likeness, counts, commonness > 0)
-    row = owners_of(numbers(excerpts["stretches"].value_lengths().fill_null(0)))
-    stretches = excerpts["stretches"].flatten()
-    begin, end = (numbers(stretches.field(edge)) - first_word[row] for edge in ("start", "end"))
-    word_offsets = offsets_of(words.counts)
-    is_left = np.ones(word_offsets[-1], bool)
-    is_left[ranges(word_offsets[row] + begin, end - begin)] = False
-    left_before, excerpt_at = offsets_of(is_left), owners_of(counts)
-    word = starts + (word_offsets - offsets)[excerpt_at[starts]]
-    starts = starts[left_before[word + likeness.passage_words] > left_before[word]]
+    open_before = offsets_of(is_open.data)
+    word = starts + (likeness.shingle_words - 1) * owners_of(counts)[starts]
+    starts = starts[open_before[word + likeness.passage_words] > open_before[word]]
 
     rank = np.uint64(commonness) << 56 | tokens >> 8
     ranked = np.sort(sliding_window_view(rank, span)[starts], axis=1)
     limit = np.zeros(len(rank) + span - 1, np.uint64)
     limit[starts + span - 1] = ranked[:, span - likeness.min_overlap]
     is_rare = (rank <= ~sliding_min(~limit, span)) & (commonness > 0)
-    row = excerpt_at[is_rare]
-    found = pa.table(
-        [numbers(excerpts["doc_id"])[row], first_word[row], tokens[is_rare].view(np.int64)],
-        [*_EXCERPT, "key"],
-    )
-    distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
-    return pa.record_batch([column.combine_chunks() for column in distinct], found.column_names)
+    yield _probing(excerpts, is_open, tokens, counts, is_rare)
+
+
+def _meet(likeness: Likeness, whole: bool, visitors: pa.Table, bench: pa.Table) -> pa.Table:
+    """Rows of ``_MATCHES`` that cover all open words of ``visitors`` which the ``bench`` can cover,
+    with passages of any length if ``whole``, and else of the least."""
+    verify, bound = (_verified_whole, _may_cover_whole) if whole else (_compared, _may_cover)
+    holdings, holder_ids = Holdings(*_shingles(likeness, bench["text"])), numbers(bench["doc_id"])
+    (tokens, counts), marks = _shingles(likeness, visitors["text"]), Texts.of(visitors["is_open"])
+    names = list(zip(*(visitors[name].to_pylist() for name in STRETCH)))
+    open_words = dict(zip(names, np.split(marks.data > 0, marks.offsets[1:-1])))
+
+    def partners(name: tuple[int, int], own: np.ndarray) -> Iterator[np.ndarray]:
+        """Ever more earlier holders, each time of those that might cover a word still open."""
+        kinds, codes, repeats = np.unique(own, return_inverse=True, return_counts=True)
+        shares_enough = holdings.overlaps(kinds, repeats) >= likeness.min_overlap
+        left, count = np.flatnonzero(shares_enough & (holder_ids < name[0])), 1
+        while len(left):
+            lots = np.array_split(left, min(len(left) * len(own) // _CELLS_AT_ONCE + 1, len(left)))
+            held = (holdings.table(kinds, lot).take(codes, axis=1) for lot in lots)
+            left = left[np.concatenate([bound(likeness, codes, h, open_words[name]) for h in held])]
+            yield left[:count]
+            left, count = left[count:], 4 * count
+
+    waiting = [*map(partners, names, np.split(holdings.kinds_of(tokens), np.cumsum(counts)[:-1]))]
+    sources, found = bench.rename_columns([*_SOURCE, "source_text"]), []
+    while turn := [(row, holder) for row, some in enumerate(waiting) for holder in next(some, ())]:
+        matches = [
+            match
+            for pairs in _paired(visitors, sources, *np.array(turn).T)
+            for batch in verify(likeness, pairs)
+            for match in zip(*batch.to_pydict().values())
+        ]
+        for match in matches:
+            doc_id, first_word, start, end, *_ = match
+            words = open_words[doc_id, first_word][start - first_word : end - first_word]
+            if words.any():
+                found.append(match)
+                words[:] = False
+    columns = [field.split() for field in _MATCHES.replace("long", "int64").split(",")]
+    values = zip(*found) if found else [[]] * len(columns)
+    return pa.table({name: pa.array(own, kind) for (name, kind), own in zip(columns, values)})
+
+
+def _paired(
+    visitors: pa.Table, sources: pa.Table, rows: np.ndarray, holders: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Some ``rows`` of ``visitors`` beside some of ``sources``, in batches of bounded size."""
+    own, theirs = (numbers(pc.binary_length(t)) for t in (visitors["text"], sources["source_text"]))
+    for start, count in zip(*runs(offsets_of(own[rows] + theirs[holders])[:-1] >> 19)):
+        some = slice(start, start + count)
+        columns = [*visitors.take(rows[some]).columns, *sources.take(holders[some]).columns]
+        names = [*visitors.column_names, *sources.column_names]
+        yield pa.record_batch([column.combine_chunks() for column in columns], names)
+
+
+def _may_cover(
+    likeness: Likeness, codes: np.ndarray, held: np.ndarray, is_open: np.ndarray
+) -> np.ndarray:
+    """Which holders have enough shingles of a passage of the least length with an open word.
+
+    ``held`` has a row per holder, with its count of each of the shingles ``codes``.
+    """
+    open_before = offsets_of(is_open)
+    has_open = open_before[likeness.passage_words :] > open_before[: -likeness.passage_words]
+    return ((_overlaps(likeness, codes, held) >= likeness.min_overlap) & has_open).any(axis=1)
 
 
-def _overlapping(
-    likeness: Likeness, pairs: pa.RecordBatch
-) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs whose whole texts have as many shingles in common as any match needs.
+def _overlaps(likeness: Likeness, codes: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """For each start, how much the passage of the least length has in common with a multiset.
 
-    With them come the shingles of all texts and then all sources, how many each has, and whether
-    the other side of the pair has each shingle too.
+    As the passage slides on, a shingle adds to the overlap when it enters, and takes from it when
+    it leaves, if the multiset has it (``held``) as often as the passage then does.
     """
-    words = Texts.of(pa.concat_arrays([pairs["text"], pairs["source_text"]])).words()
-    counts = words.shingle_counts(likeness.shingle_words)
-    tokens = words.shingle_hashes(likeness.shingle_words)
-    pair = np.repeat(np.tile(np.arange(len(pairs)), 2), counts)
-    encoded = pa.array(tokens + pair.view(np.uint64)).dictionary_encode()
-    codes, n_codes = numbers(encoded.indices), len(encoded.dictionary)
-    sides = np.split(codes, [counts[: len(pairs)].sum()])
-    in_both = np.minimum(*(np.bincount(side, minlength=n_codes) for side in sides))
-    pair_of = np.zeros(n_codes, np.int64)
-    pair_of[codes] = pair
-    stays = np.bincount(pair_of, in_both, len(pairs)) >= likeness.min_overlap
-    kept = stays[pair]
-    return pairs.filter(stays), tokens[kept], counts[np.tile(stays, 2)], in_both[codes[kept]] > 0
+    span, order = likeness.span, order_by(codes)
+    keys, place = codes[order].astype(np.int64) << 32 | order, np.arange(len(codes))
+    on_entering, on_leaving = np.empty((2, len(codes)), np.int32)
+    on_entering[order] = place + 1 - keys.searchsorted(keys - span, "right")
+    on_leaving[order] = keys.searchsorted(keys + span) - place
+    steps = (held >= on_entering).astype(np.int8)
+    steps[..., span:] -= (held >= on_leaving)[..., :-span]
+    return steps.cumsum(axis=-1, dtype=np.int32)[..., span - 1 :]
+
+
+def _may_cover_whole(
+    likeness: Likeness, codes: np.ndarray, held: np.ndarray, is_open: np.ndarray
+) -> np.ndarray:
+    """The same for passages of any length, by the test of ``_possible_passages``."""
+    ends, has = np.arange(len(codes)), held > 0
+    last_open = np.maximum.accumulate(np.where(is_open, np.arange(len(is_open)), -1))
+    last_start = np.minimum(ends + 1 - likeness.span, last_open[likeness.shingle_words - 1 :])
+    surplus = has.cumsum(axis=1) - likeness.threshold * ends
+    lowest = np.minimum.accumulate(np.where(has, surplus, np.inf), axis=1)
+    enough = surplus + (1 - likeness.threshold + 1e-6) >= lowest.take(last_start.clip(0), axis=1)
+    return (enough & has & (last_start >= 0)).any(axis=1)
+
+
+def _shingles(likeness: Likeness, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of some texts, end to end, and how many each has."""
+    words, width = Texts.of(texts).words(), likeness.shingle_words
+    return words.shingle_hashes(width), words.shingle_counts(width)
+
+
+def _pair_codes(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Small numbers for the tokens of some texts and then as many sources, which make pairs.
+
+    Within a pair, a token has an even number in the text and the next odd one in the source.
+    """
+    n_pairs = len(counts) // 2
+    pair = np.repeat(np.tile(np.arange(n_pairs, dtype=np.uint64), 2), counts)
+    codes = 2 * numbers(pa.array(tokens + pair).dictionary_encode().indices).astype(np.int64)
+    codes[counts[:n_pairs].sum() :] += 1
+    return codes
+
+
+def _in_both(likeness: Likeness, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Marks the tokens that the other side has too, in the pairs that share enough for a match."""
+    shared = np.bincount(codes, minlength=(codes.max() | 1) + 1).reshape(-1, 2)
+    shared = np.minimum(shared[:, 0], shared[:, 1])
+    pair_of = np.zeros(len(shared), np.int64)
+    pair_of[codes >> 1] = np.repeat(np.tile(np.arange(len(counts) // 2), 2), counts)
+    has_enough = np.bincount(pair_of, shared) >= likeness.min_overlap
+    return ((shared > 0) & has_enough[pair_of])[codes >> 1]
+
+
+def _promising_starts(
+    likeness: Likeness, codes: np.ndarray, counts: np.ndarray, is_open: np.ndarray | None
+) -> np.ndarray:
+    """The passages of the least length, on both sides of each pair, that may be part of a match.
+
+    Given which words of the texts are open, a match must cover one. That rules out some of the
+    source's passages, and those in turn more of the text's.
+    """
+    starts = _possible_starts(likeness, counts, _in_both(likeness, codes, counts))
+    if is_open is None:
+        return starts
+    is_own, open_before = codes[starts] % 2 == 0, offsets_of(is_open)
+    word = starts[is_own] + (likeness.shingle_words - 1) * owners_of(counts)[starts[is_own]]
+    has_open = open_before[word + likeness.passage_words] > open_before[word]
+    starts = np.concatenate([starts[is_own][has_open], starts[~is_own]])
+    for _ in range(2):
+        begin, end = merge_spans(starts, starts + likeness.span)
+        at = ranges(begin, end - begin)
+        held = np.bincount(codes[at], minlength=(codes.max() | 1) + 1)[codes[at] ^ 1]
+        overlaps = _overlaps(likeness, codes[at], held)[at.searchsorted(starts)]
+        starts = starts[overlaps >= likeness.min_overlap]
+    return starts
 
 
 def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The matches between each pair's two excerpts."""
+    """The matches between each pair's two excerpts; with ``is_open``, those over an open word."""
     span = likeness.span
-    pairs, tokens, counts, _ = _overlapping(likeness, pairs)
-    if not len(pairs):
+    tokens, counts = _shingles(likeness, pa.concat_arrays([pairs["text"], pairs["source_text"]]))
+    is_open = Texts.of(pairs["is_open"]).data if "is_open" in pairs.column_names else None
+    starts = _promising_starts(likeness, _pair_codes(tokens, counts), counts, is_open)
+
+    # Both sides are trimmed to what lies from their first to their last promising passage.
+    edges = starts.searchsorted(offsets_of(counts))
+    if not (stays := (np.diff(edges) > 0).reshape(2, -1).all(axis=0)).any():
         return
+    pairs, sides = pairs.filter(stays), np.tile(stays, 2)
+    begins = starts[edges[:-1][sides]]
+    skipped = begins - offsets_of(counts)[:-1][sides]
+    counts = starts[edges[1:][sides] - 1] + span - begins
+    kept = ranges(begins, counts)
+    tokens, is_promising = tokens[kept], np.isin(kept, starts, kind="table")
     offsets, excerpt_at = offsets_of(counts), owners_of(counts)
     windows = compact_windows(tokens, counts, span, likeness.n_hashes)
 
@@ -494,7 +665,7 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBa
             np.minimum(windows.hi[own], reach_hi[theirs] - distance),
             likeness.min_agreeing,
         )
-        starts = starts[similarity_at[starts] < likeness.threshold]
+        starts = starts[is_promising[starts] & (similarity_at[starts] < likeness.threshold)]
         row = excerpt_at[starts]
         source = row + len(pairs)
         met = np.clip(starts + distance_of[row], first_start[source], last_start[source])
@@ -505,22 +676,57 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBa
     starts, sums = ranges(first_start, counts - span + 1), np.insert(np.cumsum(tokens), 0, 0)
     contents = sums[starts + span] - sums[starts] + scramble(excerpt_at[starts] % len(pairs))
     is_source = excerpt_at[starts] >= len(pairs)
-    is_open = ~is_source & (similarity_at[starts] < likeness.threshold)
-    equal = numbers(pc.index_in(contents[is_open], pa.array(contents[is_source])).fill_null(-1))
-    starts, met = starts[is_open][equal >= 0], starts[is_source][equal[equal >= 0]]
+    is_left = ~is_source & is_promising[starts] & (similarity_at[starts] < likeness.threshold)
+    equal = numbers(pc.index_in(contents[is_left], pa.array(contents[is_source])).fill_null(-1))
+    starts, met = starts[is_left][equal >= 0], starts[is_source][equal[equal >= 0]]
     distance_at[starts] = met - starts
     similarity_at[starts] = _similarities(tokens, starts, met, span)
 
     matched = np.flatnonzero(similarity_at >= likeness.threshold)
-    first, size = runs(matched - np.arange(len(matched)), distance_at[matched], excerpt_at[matched])
-    at = matched[first]
-    row = excerpt_at[at]
+    met, origins = matched + distance_at[matched], offsets[:-1] - skipped
+    row = excerpt_at[matched]
+    places = matched - origins[row], met - origins[row + len(pairs)]
+    yield _as_matches(likeness, pairs, row, *places, similarity_at[matched])
+
+
+def _compared(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The same from all promising passages of both sides, so that even those are found which line
+    up at no min-hash. Each passage over an open word gets its best match."""
+    span, n_pairs = likeness.span, len(pairs)
+    tokens, counts = _shingles(likeness, pa.concat_arrays([pairs["text"], pairs["source_text"]]))
+    codes, offsets, found = _pair_codes(tokens, counts), offsets_of(counts), []
+    starts = _promising_starts(likeness, codes, counts, Texts.of(pairs["is_open"]).data)
+    edges = starts.searchsorted(offsets)
+    for row in np.flatnonzero((np.diff(edges) > 0).reshape(2, -1).all(axis=0)):
+        own, theirs = (starts[edges[side] : edges[side + 1]] for side in (row, row + n_pairs))
+        text, source = codes[own[0] : own[-1] + span], codes[theirs[0] : theirs[-1] + span]
+        before = np.zeros((len(text) + 1, len(source)), np.int16)
+        np.cumsum(text[:, None] == source - 1, axis=0, dtype=np.int16, out=before[1:])
+        overlaps = _overlaps(likeness, source, before[own - own[0] + span] - before[own - own[0]])
+        met = theirs[0] + overlaps.argmax(axis=1) - offsets[row + n_pairs]
+        found.append([np.full(len(own), row), own - offsets[row], met, overlaps.max(axis=1)])
+    if found:
+        found = np.hstack(found)
+        row, start, met, shared = found[:, found[-1] >= likeness.min_overlap]
+        yield _as_matches(likeness, pairs, row, start, met, shared / (2 * span - shared))
+
+
+def _as_matches(
+    likeness: Likeness,
+    pairs: pa.RecordBatch,
+    row: np.ndarray,
+    starts: np.ndarray,
+    source_starts: np.ndarray,
+    similarities: np.ndarray,
+) -> pa.RecordBatch:
+    """Rows of ``_MATCHES``, one for each run of matching passages at one distance in one pair."""
+    first, size = runs(starts - np.arange(len(starts)), source_starts - starts, row)
     doc_id, first_word, source_id, source_word = (
-        numbers(pairs[name])[row] for name in (*_EXCERPT, *_SOURCE)
+        numbers(pairs[name])[row[first]] for name in (*STRETCH, *_SOURCE)
     )
-    start, n_words = first_word + at - offsets[row], size - 1 + likeness.passage_words
-    source_start = source_word + at + distance_at[at] - offsets[row + len(pairs)]
-    yield pa.record_batch(
+    start, source_start = first_word + starts[first], source_word + source_starts[first]
+    n_words = size - 1 + likeness.passage_words
+    return pa.record_batch(
         {
             "doc_id": doc_id,
             "first_word": first_word,
@@ -529,8 +735,8 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBa
             "source_id": source_id,
             "source_start": source_start,
             "source_end": source_start + n_words,
-            "similarity": np.minimum.reduceat(similarity_at[matched], first),
-            "as_whole": np.zeros(len(at), bool),
+            "similarity": np.minimum.reduceat(similarities, first),
+            "as_whole": np.zeros(len(first), bool),
         }
     )
 
@@ -570,34 +776,21 @@ def _shared_shingles(likeness: Likeness, regions: pa.RecordBatch) -> Iterator[pa
     row = owners_of(words.shingle_counts(likeness.shingle_words))[is_shared]
     keys = words.shingle_hashes(likeness.shingle_words)[is_shared].view(np.int64)
     keys = lists(np.bincount(row, minlength=len(regions)), keys)
-    yield regions.select(_EXCERPT).append_column("keys", keys)
+    yield regions.select(STRETCH).append_column("keys", keys)
 
 
 def _unsettled(likeness: Likeness, regions: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Rows of ``_UNSETTLED``: regions with words outside ``stretches``, marked in ``is_open``."""
     words, commonness = Texts.of(regions["text"]).words(), Texts.of(regions["commonness"]).data
     counts, tail = words.shingle_counts(likeness.shingle_words), likeness.shingle_words - 1
-    offsets, word_offsets = offsets_of(counts), offsets_of(words.counts)
-    row = owners_of(numbers(regions["stretches"].value_lengths().fill_null(0)))
-    stretches, first_word = regions["stretches"].flatten(), numbers(regions["first_word"])[row]
-    edges = (numbers(stretches.field(edge)) - first_word for edge in ("start", "end"))
-    begin, end = merge_spans(*(word_offsets[row] + at.clip(0, words.counts[row]) for at in edges))
-    is_open = np.ones(word_offsets[-1], np.uint8)
-    is_open[ranges(begin, end - begin)] = 0
-
-    word = np.flatnonzero(is_open)
-    row = np.searchsorted(word_offsets, word, "right") - 1
+    offsets, is_open = offsets_of(counts), _open_words(words, regions)
+    word = np.flatnonzero(is_open.data)
+    row = is_open.owner_at(word)
     at = word - tail * row
     first, last = np.maximum(at - tail, offsets[row]), np.minimum(at, offsets[row + 1] - 1)
     tokens = words.shingle_hashes(likeness.shingle_words)
-    probed = np.flatnonzero(_telling_shingles(likeness, tokens, counts, commonness, first, last))
-    n_probes, keys = np.diff(np.searchsorted(probed, offsets)), tokens[probed].view(np.int64)
-    yield (
-        regions.select([*_EXCERPT, "text", "commonness"])
-        .append_column("is_open", Texts(is_open, word_offsets).to_arrow())
-        .append_column("probes", lists(n_probes, keys))
-        .filter(n_probes > 0)
-    )
+    telling = _telling_shingles(likeness, tokens, counts, commonness, first, last)
+    yield _probing(regions, is_open, tokens, counts, telling)
 
 
 def _telling_shingles(
@@ -646,36 +839,79 @@ def _telling_shingles(
 
 def _verified_whole(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The matches of any length between each pair's two regions that cover open words."""
-    pairs, tokens, counts, in_both = _overlapping(likeness, pairs)
+    tokens, counts = _shingles(likeness, pa.concat_arrays([pairs["text"], pairs["source_text"]]))
     offsets, tail = offsets_of(counts), likeness.shingle_words - 1
-    is_open = Texts.of(pairs["is_open"])
-    starts, ends = _possible_passages(likeness, counts, in_both)
-    side, row = np.divmod(np.searchsorted(offsets, starts, "right") - 1, max(len(pairs), 1))
-    own, open_before = np.flatnonzero(side == 0), offsets_of(is_open.data)
-    shift = tail * row[own]
-    own = own[open_before[ends[own] + shift + tail] > open_before[starts[own] + shift]]
-    begins, ends_of_own = merge_spans(starts[own], ends[own], offsets)
-    sources = np.column_stack(merge_spans(starts[side == 1], ends[side == 1], offsets))
-    source_offsets = np.searchsorted(sources[:, 0], offsets[len(pairs) :])
-    names = np.column_stack([numbers(pairs[name]) for name in (*_EXCERPT, *_SOURCE)])
-
-    found, still_open = [], is_open.data > 0
-    for begin, end, row in zip(begins, ends_of_own, np.searchsorted(offsets, begins, "right") - 1):
+    is_open = Texts.of(pairs["is_open"]).data > 0
+    narrowed = partial(_narrowed, likeness, tokens, offsets_of(is_open))
+    (begin, lo), (end, hi) = offsets[:-1].reshape(2, -1), offsets[1:].reshape(2, -1)
+    spans = narrowed(np.column_stack([np.arange(len(pairs)), begin, end, lo, hi]))
+    for _ in range(2):
+        is_short = spans @ [0, -1, 1, -1, 1] < _SHORT_PAIR
+        lots = np.array_split(spans[is_short], len(spans) * _SHORT_PAIR // _CELLS_AT_ONCE + 1)
+        spans = np.concatenate([spans[~is_short], *map(narrowed, lots)])
+
+    names, found = np.column_stack([numbers(pairs[name]) for name in (*STRETCH, *_SOURCE)]), []
+    for row, begin, end, lo, hi in spans.tolist():
         doc_id, first_word, source_id, source_word = names[row]
-        words = still_open[begin + tail * row : end + tail * (row + 1)]
-        for lo, hi in sources[source_offsets[row] : source_offsets[row + 1]]:
-            here = first_word + begin - offsets[row] + np.array([0, tail])
-            there = source_word + lo - offsets[row + len(pairs)] + np.array([0, tail])
-            matches = _similar_spans(likeness, tokens[begin:end], tokens[lo:hi], words)
-            found += (
-                (doc_id, first_word, *(here + ours), source_id, *(there + theirs), similarity, True)
-                for ours, theirs, similarity in matches
-            )
+        words = is_open[begin + tail * row : end + tail * (row + 1)]
+        here = first_word + begin - offsets[row] + np.array([0, tail])
+        there = source_word + lo - offsets[row + len(pairs)] + np.array([0, tail])
+        matches = _similar_spans(likeness, tokens[begin:end], tokens[lo:hi], words)
+        found += (
+            (doc_id, first_word, *(here + ours), source_id, *(there + theirs), similarity, True)
+            for ours, theirs, similarity in matches
+        )
     if found:
         fields = [field.split()[0] for field in _MATCHES.split(",")]
         yield pa.record_batch([np.array(column) for column in zip(*found)], fields)
 
 
+def _narrowed(
+    likeness: Likeness, tokens: np.ndarray, open_before: np.ndarray, spans: np.ndarray
+) -> np.ndarray:
+    """The parts of ``spans`` that can hold a match over an open word, by what their sides share.
+
+    Each row has a pair's number, and the start and end in ``tokens`` of a text and of its source.
+    """
+    if not len(spans):
+        return spans
+    row, begins, n_spans = spans[:, 0], spans[:, [1, 3]].T.ravel(), len(spans)
+    counts = spans[:, [2, 4]].T.ravel() - begins
+    at, offsets = ranges(begins, counts), offsets_of(counts)
+    in_both = _in_both(likeness, codes := _pair_codes(tokens[at], counts), counts)
+    gaps = _gaps_opposite(codes, offsets, np.flatnonzero(in_both))
+    starts, ends = _possible_passages(likeness, counts, in_both, gaps)
+    own, tail = np.flatnonzero(starts < offsets[n_spans]), likeness.shingle_words - 1
+    lo, hi = merge_spans(starts[len(own) :], ends[len(own) :], offsets)
+    shift = tail * row[offsets.searchsorted(starts[own], "right") - 1]
+    first_word, last_word = at[starts[own]] + shift, at[ends[own] - 1] + shift + tail
+    own = own[open_before[last_word + 1] > open_before[first_word]]
+    begin, end = merge_spans(starts[own], ends[own], offsets)
+
+    span, sources = offsets.searchsorted(begin, "right") - 1, lo.searchsorted(offsets[n_spans:])
+    n_sources = np.diff(sources)[span]
+    ours, theirs = owners_of(n_sources), ranges(sources[span], n_sources)
+    edges = at[begin[ours]], at[end[ours] - 1] + 1, at[lo[theirs]], at[hi[theirs] - 1] + 1
+    return np.column_stack([row[span[ours]], *edges])
+
+
+def _gaps_opposite(codes: np.ndarray, offsets: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """For the tokens at ``shared``, the unshared ones right before them on the pair's other side.
+
+    That is known only where both sides have their shared tokens once each and in the same order,
+    so that a passage has just one counterpart. Elsewhere it is taken to be 0.
+    """
+    n_pairs, text = len(offsets) // 2, offsets.searchsorted(shared, "right") - 1
+    own_codes, rank = codes[shared], np.arange(len(shared))
+    rank_of = np.zeros((codes.max() | 1) + 1, np.int64)
+    rank_of[own_codes] = rank
+    opposite, is_first = rank_of[own_codes ^ 1], changes(text)
+    is_in_order = (rank_of[own_codes] == rank) & (is_first | (np.diff(opposite, prepend=0) == 1))
+    is_aligned = np.bincount(text[~is_in_order] % n_pairs, minlength=n_pairs) == 0
+    gaps = np.diff(shared, prepend=0) - 1
+    return np.where(is_aligned[text % n_pairs] & ~is_first, gaps[opposite], 0)
+
+
 def _similar_spans(
     likeness: Likeness, ours: np.ndarray, theirs: np.ndarray, is_open: np.ndarray
 ) -> Iterator[tuple[tuple, tuple, float]]:

@@ -4,13 +4,25 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from poolscope.llm import benches, queries
 from poolscope.llm.arrays import scramble
-from poolscope.llm.passages import compact_windows, remove_passages, repeated_passages
-from tests.llm.corpora import ODD_TEXTS, Writer, by_id, frame, shingles_of
-from tests.support.compare import dicts
+from poolscope.llm.passages import (
+    Likeness,
+    _pair_codes,
+    _promising_starts,
+    _shingles,
+    _similar_spans,
+    _verified_whole,
+    compact_windows,
+    remove_passages,
+    repeated_passages,
+)
+from tests.llm.corpora import ODD_TEXTS, Writer, by_id, frame, shingles_of, words_of
+from tests.support.compare import dicts, table_rows
 
 SPAN = 46
 
@@ -174,6 +186,51 @@ def test_a_match_is_found_behind_many_earlier_documents_that_share_only_parts(sp
     assert sorted((row["start"], row["end"], row["source_id"]) for row in last) == expected
 
 
+def filled_templates(count: int) -> list[str]:
+    """One text of 120 words in which every eighth is drawn from two."""
+    writer = Writer(40)
+    choices = [writer.words(2 if at % 8 == 0 else 1) for at in range(120)]
+    return [" ".join(map(writer.choice, choices)) for _ in range(count)]
+
+
+def test_all_holders_of_a_template_are_met_over_many_benches(spark, monkeypatch):
+    monkeypatch.setattr(benches, "BENCH_BYTES", 8000)
+    monkeypatch.setattr(benches, "VISITORS_PER_TURN", 20)
+    texts = filled_templates(60)
+    shingles = [shingles_of(text, 5) for text in texts]
+    rows = dicts(repeated_passages(frame(spark, texts)))
+    whole = [row for row in rows if row["as_whole"]]
+    assert all(whole_similarity(row, shingles) == row["similarity"] >= 0.8 for row in whole)
+    short = [row for row in rows if not row["as_whole"]]
+    removed = {(row["doc_id"], at) for row in short for at in range(row["start"], row["end"])}
+    expected = brute_force(shingles)
+    assert removed == {(doc, at) for doc, start in expected for at in range(start, start + 50)}
+
+
+def test_texts_of_a_template_travel_about_in_proportion_to_their_number(spark, monkeypatch):
+    journeys, settle = Counter(), benches.settle
+
+    def watch(rows, purpose, **options):
+        stored = settle(rows, purpose, **options)
+        journeys[count] += stored.count() if purpose in ("pairs", "visits") else 0
+        return stored
+
+    for module in ("benches", "passages"):
+        monkeypatch.setattr(f"poolscope.llm.{module}.settle", watch)
+    for count in (200, 800):
+        repeated_passages(frame(spark, filled_templates(count)))
+    assert journeys[800] < 5 * journeys[200]
+
+
+def test_the_query_cuts_every_later_copy_and_counts_what_it_cuts(spark, odd_dir):
+    found, seen = by_id(queries.passage_dedup(spark, odd_dir)), set()
+    for row in sorted(table_rows(odd_dir, "documents"), key=lambda row: row["doc_id"]):
+        cut, words = found[row["doc_id"]], words_of(row["text"])
+        assert cut["n_words"] == len(words) == cut["n_removed"] + len(words_of(cut["text"]))
+        assert cut["n_removed"] == len(words) or row["text"] not in seen or len(words) < 50
+        seen.add(row["text"])
+
+
 def test_a_passage_stays_only_where_it_came_first(spark):
     writer = Writer(8)
     passage, clean = writer.text(51), writer.text(300)
@@ -202,6 +259,34 @@ def test_odd_rows_and_clashing_columns(spark):
     assert remove_passages(frame(spark, [])).count() == 0
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 2**32))
+def test_narrowing_a_pair_loses_no_match(seed):
+    writer, likeness = Writer(seed), Likeness()
+    stutter = ["la"] * writer.choice([0, 0, 20, 60])
+    words = [*writer.words(writer.randint(50, 90)), *stutter, *writer.words(writer.randint(9, 90))]
+    turn = writer.choice([0, 0, writer.randrange(len(words))])
+    versions = words, words[turn:] + words[:turn]
+    texts = [writer.altered(" ".join(version), writer.randint(0, 5)) for version in versions]
+    is_open = np.zeros(len(texts[0].split()), bool)
+    is_open[writer.randrange(len(is_open)) :][: writer.choice([1, 9, 999])] = True
+    tokens, counts = _shingles(likeness, pa.array(texts))
+    own, theirs = np.split(tokens, counts[:1])
+
+    promising = _promising_starts(likeness, _pair_codes(tokens, counts), counts, is_open)
+    matched = brute_force([(theirs >> 8).tolist(), (own >> 8).tolist()])
+    assert {start for _, start in matched if is_open[start : start + 50].any()} <= {*promising}
+
+    names = dict.fromkeys(["doc_id", "first_word", "source_id", "source_word"], [0])
+    pair = {"text": texts[:1], "source_text": texts[1:], "is_open": [is_open.tobytes()]}
+    left_open = is_open.copy()
+    for batch in _verified_whole(likeness, pa.record_batch(names | pair)):
+        for match in batch.to_pylist():
+            left_open[match["start"] : match["end"]] = False
+    list(_similar_spans(likeness, own, theirs, is_open))
+    assert (left_open == is_open).all()
+
+
 @given(st.lists(st.lists(st.integers(0, 9), max_size=40), max_size=4), st.integers(1, 8))
 def test_compact_windows_give_every_passage_its_min_hash_once(sequences, span):
     tokens = scramble(np.int64([token for sequence in sequences for token in sequence]))
