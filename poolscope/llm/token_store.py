@@ -28,8 +28,6 @@ from poolscope.llm.text import Texts, slices
 
 PAGE_BYTES = 64 << 10
 ENCODE_BYTES = 8 << 20
-# A dictionary helps only near the start of a frame, so it learns from so many characters of each.
-SAMPLE_CHARS = 4096
 _PAGES = (
     "shard int, first_doc_id long, last_doc_id long, start_in_shard long, dictionary_sha256 string,"
     " doc_ids array<long>, n_tokens array<long>, offsets array<long>, frames binary"
@@ -44,16 +42,19 @@ def write_tokens(
     special_as_text: bool = False,
     docs_per_shard: int = 2048,
     dictionary_docs: int = 2000,
+    short_text_bytes: int = 8192,
     dictionary_bytes: int = 64 << 10,
     level: int = 3,
 ) -> "TokenStore":
     """Encodes every whole text, appends ``end_id`` and writes a new store at ``path``.
 
-    The dictionary is trained on at most ``dictionary_docs`` documents, chosen by a hash of the id;
-    if they are too few to learn from, it is empty. Only compressed frames are shuffled.
+    The dictionary is for the short documents, so it is trained on at most ``dictionary_docs`` whole
+    texts of at most ``short_text_bytes`` each, chosen by a hash of the id. If they are fewer than
+    ten, or their ids take less than 10 KB, it is empty. Only compressed frames are shuffled.
 
     A null or empty text is the end id alone. Rows without an id are left out, rows that share one
     are all stored, next to each other, other columns are ignored, and no rows give an empty store.
+    A very long text is encoded whole by one task, and must fit its memory many times over.
     """
     spark = docs.sparkSession
     docs = identified(docs.select("doc_id", "text"))
@@ -73,7 +74,7 @@ def write_tokens(
 
         return serialize
 
-    sample = docs.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
+    sample = docs.where(F.octet_length("text") <= short_text_bytes)
     sample = sample.orderBy(F.xxhash64("doc_id"), "text").limit(dictionary_docs)
     sample = with_computed_columns(sample, ["text"], serializer, "packed binary", ["text"])
     dictionary = _train(sorted(sample.toArrow()["packed"].to_pylist()), dictionary_bytes, level)
