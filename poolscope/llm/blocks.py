@@ -73,7 +73,7 @@ class Blocks:
 
     A block is always the same Arrow table, ordered by ``doc_id``, however often it is computed.
     Rows without an id, and the ids in ``skip``, are left out. Of rows that share an id, the one
-    whose text has the greatest SHA-256 stands for all.
+    whose text has the greatest SHA-256 stands for all; a tie goes by the other columns' values.
     """
 
     def __init__(
@@ -197,9 +197,11 @@ def _one_per_id(docs: pa.Table) -> pa.Table:
     order = np.argsort(ids)
     starts, counts = runs(ids[order])
     chosen = order[starts]
+
+    def precedence(row: int) -> tuple[bytes, str]:
+        digest = hashlib.sha256(docs["text"][row].as_buffer() or b"").digest()
+        return digest, repr(docs.drop_columns("text").slice(row, 1).to_pylist())
+
     for run in np.flatnonzero(counts > 1):
-        chosen[run] = max(
-            order[starts[run] : starts[run] + counts[run]],
-            key=lambda row: hashlib.sha256(docs["text"][row].as_buffer() or b"").digest(),
-        )
+        chosen[run] = max(order[starts[run] : starts[run] + counts[run]], key=precedence)
     return docs.drop_columns("block").take(chosen)

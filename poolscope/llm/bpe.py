@@ -32,7 +32,8 @@ def encode(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFr
     ``round_trip`` the ids are decoded again into the bytes ``decoded``, in the same pass.
 
     Every row stays, whatever its id. A null text has no ids, like an empty one. Other columns are
-    carried along, except one with the name of a result, which is replaced.
+    carried along, except one with the name of a result, which is replaced. No rows give no rows.
+    A very long text is taken whole by one task, which needs up to 70 times its size in memory.
     """
     vocabulary = Vocabulary.read(ranks_path)
 

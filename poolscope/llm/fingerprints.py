@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.functions.columns import as_column, let
-from poolscope.llm.frames import quoted
+from poolscope.llm.frames import id_range, identified, quoted
 from poolscope.llm.text import WORD_PATTERN
+from poolscope.runtime import constant_rows
 
 SKETCH_SIZE = 128
 SHINGLES_PER_PART = 8192
+DOCUMENTS_PER_RANGE = 256
 
 
 def sketch(
@@ -80,7 +82,8 @@ def as_text(hashes: Column | str) -> Column:
 
 def fingerprint(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = 5) -> DataFrame:
     """Adds to ``docs``, in place of any columns of these names, the ``sketch`` of ``text`` and
-    ``distinct_shingles``. Every row stays, whatever its id, and nothing is shuffled."""
+    ``distinct_shingles``. Every row stays, whatever its id, and nothing is shuffled. No rows give
+    no rows. For null and very long texts see ``sketch``."""
     sketched = docs.withColumn("sketch", sketch("text", k, shingle_words))
     return sketched.withColumn("distinct_shingles", distinct_count("sketch", k))
 
@@ -103,6 +106,40 @@ def merge_groups(sketched: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE)
     )
 
 
+def with_next_document(docs: DataFrame) -> DataFrame:
+    """The ``fingerprint`` of each ``doc_id`` and ``text``, with the ``next_text`` and
+    ``next_sketch`` of the next document by descending id; after the last comes the first.
+
+    A null text is empty, rows without an id are left out, and no rows give no rows.
+    """
+    docs = identified(docs).selectExpr("doc_id", "coalesce(text, '') AS text")
+    in_range = Window.partitionBy("range").orderBy(F.desc("is_guest"), "doc_id")
+    return (
+        fingerprint(_ranges_with_guests(docs))
+        .withColumn("next_text", F.lag("text").over(in_range))
+        .withColumn("next_sketch", F.lag("sketch").over(in_range))
+        .where("NOT is_guest")
+        .drop("range", "is_guest")
+    )
+
+
+def _ranges_with_guests(docs: DataFrame) -> DataFrame:
+    """The documents dealt into ranges of ids. Each range also gets, as a guest, the last document
+    of the range before it, and the first range that of the last."""
+    ranged = docs.withColumn("home", id_range(docs, DOCUMENTS_PER_RANGE))
+    # One row per range, of which ``id_range`` makes a bounded number.
+    tops = sorted(ranged.groupBy("home").agg(F.max("doc_id")).collect())
+    visits = [{"doc_id": tops[no - 1][1], "host": host} for no, (host, _) in enumerate(tops)]
+    guests = F.broadcast(constant_rows(docs.sparkSession, visits, "doc_id: long, host: int"))
+    return (
+        ranged.join(guests, "doc_id", "left")
+        .selectExpr("doc_id", "text", "posexplode(array(home, host)) AS (visit, range)")
+        .where("range IS NOT NULL")
+        .selectExpr("doc_id", "text", "range", "visit = 1 AS is_guest")
+        .repartition("range")
+    )
+
+
 def _seen_by_both(hashes: Column | str, left: Column | str, right: Column | str, k: int) -> Column:
     """How many of ``hashes`` lie in the range over which both sketches are complete."""
     ends = (F.try_element_at(side, F.lit(k)) for side in (left, right))

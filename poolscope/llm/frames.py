@@ -61,10 +61,14 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """For each id, the row whose text has the greatest SHA-256."""
+def one_row_per_id(docs: DataFrame, *then: Column) -> DataFrame:
+    """For each id, the row whose text has the greatest SHA-256.
+
+    Ties go by ``then``, and last by the other columns as JSON, so the input's order plays no part.
+    """
     rank = "_" * max(map(len, docs.columns)) + "rank"
-    by_digest = Window.partitionBy("doc_id").orderBy(text_digest().desc())
+    others = F.to_json(F.struct(*quoted(name for name in docs.columns if name != "text")))
+    by_digest = Window.partitionBy("doc_id").orderBy(text_digest().desc(), *then, others.desc())
     ranked = identified(docs).withColumn(rank, F.row_number().over(by_digest))
     return ranked.where(F.col(rank) == 1).drop(rank)
 

@@ -65,6 +65,7 @@ def similar_groups(
 
     Rows without an id are left out, rows that share one count once (see ``Blocks``), other columns
     are ignored, and no rows give no rows.
+    A very long text is taken whole by one task, which needs up to 70 times its size in memory.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1] and shingle_words positive")

@@ -7,25 +7,29 @@ draw. That is how a shuffle of all blocks would have fallen, but each shard can
 counts by walking down from the root, since the draw at a node depends only on the seed and the
 node. The same walk tells it how many blocks of each source the shards before it use. It takes the
 next ones from a keyed permutation of the source's blocks and shuffles them locally.
+
+Sources stay in a table, so there may be any number. The tree tells ``COLOURS`` of them apart; any
+more take the colours in turn, and the blocks of one colour are permuted together.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import owners_of, ranges, scramble
 from poolscope.llm.frames import identified, one_row_per_id, quoted, settle, text_digest
 from poolscope.llm.text import WORD_PATTERN
+from poolscope.operators.running import global_rank
+from poolscope.runtime import constant_rows
 
-MAX_SOURCES = 200_000
+COLOURS = 4096
 DOCUMENTS_PER_STRETCH = 1024
 
-type Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
+type Weights = Mapping[str | None, float] | Column
 
 
 class Mix(NamedTuple):
@@ -51,15 +55,17 @@ def mix_sources(
 ) -> Mix:
     """Plans a mix of ``budget`` times all words of ``docs``, shared among the values of ``source``.
 
-    ``weights`` maps sources to weights, 0 if left out, or is a function from the sources (by code
-    point, null last) to theirs. No target exceeds ``max_repeats`` times its source; the excess goes
-    to the others by weight. Each source gives its target to the nearest word, for which one of its
-    documents is cut short. With ``whole_documents`` none is cut or split between blocks, and a
-    source may miss its target by half a document. The same seed gives the same mix.
-
-    Null is a source like any other. A null or wordless text has size 0 and is never taken. Rows
-    without an id are left out, rows that share one count once (see ``one_row_per_id``), other
-    columns are ignored, and no rows give no rows. More than ``MAX_SOURCES`` sources are an error.
+    ``weights`` maps sources to weights, 0 if left out, or is an expression over ``source`` and
+    ``source_no``, its place from 0 by code point, null last. No target exceeds ``max_repeats``
+    times its source; the excess goes to the others by weight. Each source gives its target to the
+    nearest word, for which one of its documents is cut short. With ``whole_documents`` none is cut
+    or split between blocks, and a source may miss its target by half a document. The same seed
+    gives the same mix.
+
+    Null is a source like any other. A null or wordless text has size 0 and is never taken, and a
+    very long one is counted whole. Rows without an id are left out. Of rows that share one, that
+    with the greatest SHA-256 of its text counts, and then that with the greatest source. Other
+    columns are ignored, and no rows give no rows.
     """
     size = F.nvl(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
     row = F.struct(text_digest(), F.col("source").cast("string").alias("source"), size)
@@ -67,10 +73,11 @@ def mix_sources(
     sized = sized.agg(F.max("row").alias("row")).select("doc_id", "row.source", "row.size")
     sized = settle(sized, "sizes")
 
-    sources = _sources(sized, weights, budget, max_repeats)
-    table = F.broadcast(docs.sparkSession.createDataFrame(sources))
+    sources = _sources(sized, weights, budget, max_repeats, block_words)
+    table = sources.withColumnRenamed("source", "name")
     documents = sized.join(table, F.col("source").eqNullSafe(F.col("name")))
-    quotas = -(-sources["words"].to_numpy() // block_words)
+    by_colour = sources.groupBy("colour").agg(F.sum("blocks").alias("blocks"))
+    quotas = by_colour.toArrow().sort_by("colour")["blocks"].to_numpy()
     n_shards = -(-int(quotas.sum()) // blocks_per_shard)
     shared = docs.sparkSession.sparkContext.broadcast(quotas)
 
@@ -81,11 +88,11 @@ def mix_sources(
 
     tasks = n_shards // 1024 + 1
     drawn = docs.sparkSession.range(0, n_shards, numPartitions=tasks).mapInArrow(
-        draw, "shard long, position long, source_no long, block long"
+        draw, "shard long, position long, colour long, block long"
     )
     pieces = _pieces(documents, block_words, whole_documents, seed)
     # Spark would size the blocks by the few shard numbers they come from, and broadcast them.
-    pieces = pieces.join(drawn.hint("merge"), ["source_no", "block"])
+    pieces = pieces.join(drawn.hint("merge"), ["colour", "block"])
     return Mix(
         documents.select("doc_id", "size", "source", "source_size", "target"),
         pieces.select("shard", "position", "offset", "doc_id", "first_word", "n_words"),
@@ -98,25 +105,34 @@ def mixed_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     Every shard lies within one partition, in its shuffled order.
     """
     pieces = mix_sources(docs, weights, whole_documents=True, **options).pieces
-    rows = one_row_per_id(docs).select("doc_id", F.struct(*quoted(docs.columns)).alias("row"))
+    rows = one_row_per_id(docs, F.col("source").cast("string").desc())
+    rows = rows.select("doc_id", F.struct(*quoted(docs.columns)).alias("row"))
     ordered = pieces.join(rows, "doc_id").repartition("shard")
     return ordered.sortWithinPartitions("shard", "position", "offset").select("row.*")
 
 
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], budget: float, max_repeats: float
-) -> list[Fraction]:
-    """Shares of ``budget`` times all sizes by weight, none above ``max_repeats`` times its size."""
-    if len(weights) != len(sizes) or min([*weights, budget, max_repeats]) < 0:
+def capped_targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:
+    """Adds ``target``: each source's share by ``weight`` of ``budget`` times all ``source_size``,
+    but no more than ``max_repeats`` times its own.
+
+    Each pass sets aside the sources that have reached their caps, and shares the rest anew.
+    """
+    size, weight = F.col("source_size"), F.col("weight").cast("double")
+    is_unusable = ~F.coalesce((weight >= 0) & (weight < float("inf")), F.lit(False))
+    totals = F.sum(size), F.sum(F.when(size > 0, weight)), F.count_if(is_unusable)
+    total, shares, unusable = sources.agg(*totals).first()
+    if unusable or min(budget, max_repeats) < 0:
         raise ValueError("every source needs a weight, and nothing may be negative")
-    weights, caps = [*map(Fraction, weights)], [Fraction(max_repeats) * size for size in sizes]
-    words, weight = Fraction(budget) * sum(sizes), sum(weights)
-    targets = [Fraction(0)] * len(sizes)
-    # Sources reach their caps in this order, so each can be settled before the rest.
-    for _, no in sorted((caps[no] / share, no) for no, share in enumerate(weights) if share):
-        targets[no] = min(caps[no], words * weights[no] / weight)
-        words, weight = words - targets[no], weight - weights[no]
-    return targets
+    cap, capped, wanted = size * float(max_repeats), 0, budget * (total or 0)
+    while shares:
+        share = (wanted - max_repeats * capped) * weight / shares
+        is_capped = (weight > 0) & (share >= cap)
+        sums = F.sum(F.when(is_capped, size).otherwise(0)), F.sum(F.when(~is_capped, weight))
+        now_capped, shares = sources.agg(*sums).first()
+        if now_capped <= capped:
+            return sources.withColumn("target", F.least(cap, share))
+        capped = now_capped
+    return sources.withColumn("target", F.when(weight > 0, cap).otherwise(0.0))
 
 
 def hypergeometric(random: np.random.Generator, colours: np.ndarray, draws: int) -> np.ndarray:
@@ -135,7 +151,7 @@ def hypergeometric(random: np.random.Generator, colours: np.ndarray, draws: int)
 def shard_quotas(
     quotas: np.ndarray, shard: int, n_shards: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks of each source in all shards before ``shard``, and in that shard."""
+    """The blocks of each colour in all shards before ``shard``, and in that shard."""
     total, before, lo, hi = int(quotas.sum()), np.zeros_like(quotas), 0, n_shards
     while hi - lo > 1:
         middle = (lo + hi) // 2
@@ -166,36 +182,41 @@ def permuted(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
     return values.astype(np.int64)
 
 
-def _sources(sized: DataFrame, weights: Weights, budget: float, max_repeats: float) -> pa.Table:
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    found = totals.limit(MAX_SOURCES + 1).toArrow().sort_by("source")
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    names = found["source"].to_pylist()
-    weights = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_targets(found["size"].to_pylist(), weights, budget, max_repeats)
-    return pa.table(
-        {
-            "name": found["source"],
-            "source_no": np.arange(len(found)),
-            "source_size": found["size"],
-            "stretches": found["rows"].to_numpy() // DOCUMENTS_PER_STRETCH + 1,
-            "target": pa.array(map(float, targets), pa.float64()),
-            "words": pa.array(map(round, targets), pa.int64()),
-        }
+def _sources(
+    sized: DataFrame, weights: Weights, budget: float, max_repeats: float, block_words: int
+) -> DataFrame:
+    """Each source with its target in ``words`` and ``blocks``, and their place in its colour."""
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.expr(f"count(*) div {DOCUMENTS_PER_STRETCH} + 1 AS stretches"),
+    )
+    ranked = global_rank(totals, [F.asc_nulls_last("source")], "source_no")
+    ranked = ranked.withColumn("source_no", F.col("source_no") - 1)
+    if isinstance(weights, Mapping):
+        given = [{"name": name, "given": weight} for name, weight in weights.items()]
+        given = constant_rows(sized.sparkSession, given, "name string, given double")
+        ranked = ranked.join(given, F.expr("source <=> name"), "left").drop("name")
+        weights = F.coalesce("given", F.lit(0))
+    in_colour = Window.partitionBy("colour").orderBy("source_no")
+    sources = (
+        capped_targets(ranked.withColumn("weight", weights), budget, max_repeats)
+        .selectExpr("*", "bigint(bround(target)) AS words", f"source_no % {COLOURS} AS colour")
+        .withColumn("blocks", F.expr(f"(words + {block_words - 1}) div {block_words}"))
+        .withColumn("first_block", F.sum("blocks").over(in_colour) - F.col("blocks"))
     )
+    return settle(sources, "sources")
 
 
 def _shard_blocks(quotas: np.ndarray, shard: int, n_shards: int, seed: int) -> pa.RecordBatch:
     before, counts = shard_quotas(quotas, shard, n_shards, seed)
-    source_no = owners_of(counts)
-    keys = scramble(scramble(source_no) + np.uint64(seed))
+    colour = owners_of(counts)
+    keys = scramble(scramble(colour) + np.uint64(seed))
     return pa.record_batch(
         {
-            "shard": np.full(len(source_no), shard),
-            "position": np.random.default_rng([seed, shard, shard + 1]).permutation(len(source_no)),
-            "source_no": source_no,
-            "block": permuted(ranges(before, counts), quotas[source_no], keys),
+            "shard": np.full(len(colour), shard),
+            "position": np.random.default_rng([seed, shard, shard + 1]).permutation(len(colour)),
+            "colour": colour,
+            "block": permuted(ranges(before, counts), quotas[colour], keys),
         }
     )
 
@@ -224,8 +245,8 @@ def _pieces(documents: DataFrame, block_words: int, whole: bool, seed: int) -> D
     )
     if whole:
         return copies.where("2 * begin + size <= 2 * words").selectExpr(
-            "source_no",
-            f"begin div {block_words} AS block",
+            "colour",
+            f"first_block + begin div {block_words} AS block",
             f"begin % {block_words} AS offset",
             "doc_id",
             "0L AS first_word",
@@ -237,8 +258,8 @@ def _pieces(documents: DataFrame, block_words: int, whole: bool, seed: int) -> D
         .withColumn("block", F.explode(F.expr(blocks)))
         .withColumn("start", F.expr(f"greatest(begin, block * {block_words})"))
         .selectExpr(
-            "source_no",
-            "block",
+            "colour",
+            "first_block + block AS block",
             f"start % {block_words} AS offset",
             "doc_id",
             "start - begin AS first_word",

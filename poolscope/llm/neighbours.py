@@ -9,7 +9,6 @@ tile. All other pairs of a leaf are compared however large it is. An audit then
 with brute force, and more trees are planted if too many links were missed.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,8 +25,6 @@ from poolscope.llm.arrays import first_connected, groups_of, numbers, runs, scra
 from poolscope.llm.frames import settle, smallest_reachable
 from poolscope.runtime import union_all
 
-log = logging.getLogger(__name__)
-
 _ROWS_PER_BATCH = 20_000
 _CELLS_AT_ONCE = 1 << 21
 _PROPOSALS = "vec_id long, other long, cosine double"
@@ -40,7 +37,7 @@ class Descent:
     Lists hold ``neighbours`` vectors and grow to ``max_neighbours``. No task compares much more
     than twice ``leaf_size`` vectors at a time. The audit broadcasts ``audit_queries`` vectors and
     repeats the search, ``max_attempts`` times in all, while their recall, or that of those outside
-    crowded components, is below ``min_recall``.
+    crowded components, is below ``min_recall``. If it still is after that, the job fails.
     """
 
     threshold: float = 0.9
@@ -49,7 +46,7 @@ class Descent:
     leaf_size: int = 512
     audit_queries: int = 2_000
     min_recall: float = 0.99
-    max_attempts: int = 3
+    max_attempts: int = 8
     seed: int = 0
 
     def __post_init__(self):
@@ -70,11 +67,13 @@ class NearDuplicates(NamedTuple):
     ``links``: ``vec_id``, ``other`` and ``cosine``, the graph's links in both directions. Among
     vectors with more than ``max_neighbours`` links it lists only the nearest; ``n_links`` has all.
     ``recall``: the share of their true links that the audited vectors have, on average.
+    ``uncrowded_recall``: the same outside crowded components, whose links are counted exactly.
     """
 
     groups: DataFrame
     links: DataFrame
     recall: float
+    uncrowded_recall: float
 
 
 def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> NearDuplicates:
@@ -104,11 +103,12 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
         )
         groups = settle(groups.withColumn("kept", F.expr("vec_id = component_id")), "groups")
         recall, uncrowded = search.audit(groups)
-        if (lowest := min(recall, uncrowded)) >= settings.min_recall:
-            break
-    else:
-        log.warning("recall is %.3f after %d attempts", lowest, settings.max_attempts)
-    return NearDuplicates(groups, search.links(), recall)
+        if min(recall, uncrowded) >= settings.min_recall:
+            return NearDuplicates(groups, search.links(), recall, uncrowded)
+    raise RuntimeError(
+        f"after {settings.max_attempts} attempts the recall is {recall:.3f}, and {uncrowded:.3f} "
+        f"outside crowds; {settings.min_recall} was asked for"
+    )
 
 
 class _Search:

@@ -66,7 +66,8 @@ class OrdinalModel:
         ``min_probability``).
 
         Every row is scored on its whole text, a null one as empty, without a shuffle. A model that
-        has seen no rating has no opinion: it gives null estimates and keeps everything.
+        has seen no rating has no opinion: it gives null estimates and keeps everything. No rows
+        give no rows. A very long text must fit the memory of one task up to 70 times over.
         """
         judge = partial(self._judge, min_grade=min_grade, min_probability=min_probability)
         return with_computed_columns(docs, ["text"], lambda: judge, ADDED)

@@ -5,14 +5,13 @@
 ``conv_id``, ``turn``, ``role`` and ``text``; ``benchmark`` has ``item_id`` and ``text``.
 """
 
-from itertools import cycle, islice
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.llm import (
     best_position,
     bpe,
+    fingerprints,
     jaccard,
     maxscore,
     mixing,
@@ -22,6 +21,7 @@ from poolscope.llm import (
     quality,
     suffixes,
     term_index,
+    token_counts,
     token_store,
 )
 from poolscope.llm.chunks import vocabulary_path
@@ -54,9 +54,9 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.OrdinalModel:
     return quality.fit(docs, labels.select("doc_id", grade.alias("grade")))
 
 
-def source_weights(sources: list[str | None]) -> list[int]:
+def source_weights() -> Column:
     """The weights 3, 1 and 2 in turn."""
-    return list(islice(cycle([3, 1, 2]), len(sources)))
+    return F.expr("array(3, 1, 2)[source_no % 3]")
 
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,10 +66,21 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.score(docs, min_grade=CLEAN).drop("text")
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to the next one's by descending id."""
+    return fingerprints.with_next_document(read_table(spark, sf_dir)).select(
+        "doc_id",
+        fingerprints.as_text("sketch").alias("fingerprint"),
+        "distinct_shingles",
+        fingerprints.resemblance("sketch", "next_sketch").alias("near_next"),
+    )
+
+
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every vector's links at cosine 0.9 or more, its component, and the audited recall."""
+    """Every vector's links at cosine 0.9 or more, its component, and the audited recalls."""
     found = neighbours.near_duplicates(read_table(spark, sf_dir, "embeddings"))
-    return found.groups.withColumn("audit_recall", F.lit(found.recall))
+    recalls = {"audit_recall": found.recall, "uncrowded_recall": found.uncrowded_recall}
+    return found.groups.withColumns({name: F.lit(value) for name, value in recalls.items()})
 
 
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,6 +91,12 @@ def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def counted_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of tokens, with the trees that let edits update it."""
+    docs = read_table(spark, sf_dir).select("doc_id", "text")
+    return token_counts.count_tokens(docs, vocabulary_path(TOKENIZER))
+
+
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes all token ids to a working store, and gives each document's place and checksum."""
     path = work_folder(spark, "tokens")
@@ -93,7 +110,7 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of 150 percent of the corpus takes from every document."""
-    mix = mixing.mix_sources(read_table(spark, sf_dir), source_weights, MIX_BUDGET)
+    mix = mixing.mix_sources(read_table(spark, sf_dir), source_weights(), MIX_BUDGET)
     taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     return mix.documents.join(taken, "doc_id", "left").selectExpr(
         "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"

@@ -69,6 +69,7 @@ def remove_repeats(
 
     A null text counts as empty and stays null in ``kept_text``. Rows without an id are left out,
     rows that share one count once (see ``Blocks``), and no rows give no rows.
+    A very long text is taken whole by one task, which needs up to 70 times its size in memory.
 
     About ``max_splitters`` splitters at most are broadcast. A corpus that needs more is sorted in
     several passes, each over a share of the leading values.

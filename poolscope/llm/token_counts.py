@@ -30,7 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Adds or replaces ``n_tokens`` and the two trees that ``apply_edits`` needs.
 
     The strings of special tokens count as ordinary text, and a null text has no tokens. Every row
-    stays, whatever its id, and nothing is shuffled.
+    stays, whatever its id, no rows give no rows, and nothing is shuffled.
+    A very long text is taken whole by one task, which needs up to 70 times its size in memory.
     """
     tokenizer = _open(tokenizer_path)
 

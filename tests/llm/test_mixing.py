@@ -1,9 +1,11 @@
 """Source mixing: targets worked by hand, and the laws of the splitting tree."""
 
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from poolscope.llm import mixing, queries
 from tests.llm.corpora import Writer, by_id, frame, words_of
@@ -20,14 +22,21 @@ def corpus(spark):
     return frame(spark, texts, source=sources, size=sources, shard=sources), texts, sources
 
 
-def test_targets_stop_at_their_caps_and_the_excess_is_shared_again():
-    assert mixing.capped_targets([10, 100, 40, 0], [3, 1, 2, 3], 1.5, 2) == [20, 125, 80, 0]
-    assert mixing.capped_targets([10, 100], [1, 0], 1.5, 2) == [20, 0]
+def test_targets_stop_at_their_caps_and_the_excess_is_shared_again(spark):
+    def targets(sizes: list[int], weights: list[int], budget: float) -> list[float]:
+        rows = [(no, *source) for no, source in enumerate(zip(sizes, weights))]
+        sources = spark.createDataFrame(rows, "no int, source_size long, weight int")
+        return [row[-1] for row in tuples(mixing.capped_targets(sources, budget, max_repeats=2))]
+
+    assert targets([10, 100, 40, 0], [3, 1, 2, 3], 1.5) == [20, 125, 80, 0]
+    assert targets([10, 100], [1, 0], 1.5) == [20, 0]
     with pytest.raises(ValueError):
-        mixing.capped_targets([1], [-1], 1, 2)
+        targets([1], [-1], 1)
 
 
-def test_shards_hold_exact_quotas_of_disjoint_blocks(spark):
+@pytest.mark.parametrize("colours", [mixing.COLOURS, 2])
+def test_shards_hold_exact_quotas_of_disjoint_blocks(spark, monkeypatch, colours):
+    monkeypatch.setattr(mixing, "COLOURS", colours)
     docs, texts, sources = corpus(spark)
     options = {"budget": 0.8, "block_words": 50, "blocks_per_shard": 40}
     mix = mixing.mix_sources(docs, WEIGHTS, **options)
@@ -81,6 +90,21 @@ def test_odd_rows(spark):
     assert mixing.mixed_documents(frame(spark, [], source=[]), {}).count() == 0
 
 
+def test_the_order_of_rows_with_one_id_and_text_plays_no_part(spark):
+    rows = [(1, "a b", "off", "z"), (1, "a b", "on", "x"), (1, "a b", "on", "y")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string, source string, note string")
+        docs = docs.coalesce(1).select("note", "doc_id", "text", "source")
+        mixed = mixing.mixed_documents(docs, {"on": 1})
+        assert tuples(mixed, "source", "note") == [("on", "y")]
+
+
+def test_there_may_be_a_source_for_every_document(spark):
+    docs = spark.range(210_000).selectExpr("id AS doc_id", "'a b' AS text", "string(id) AS source")
+    pieces = mixing.mix_sources(docs, F.col("source_no") % 2, blocks_per_shard=4096).pieces
+    assert tuples(pieces.agg(F.count_distinct("doc_id"), F.sum("n_words"))) == [(105_000, 420_000)]
+
+
 def test_the_tree_splits_huge_quotas_exactly():
     quotas = np.int64([4 * 10**10, 3, 0, 10**9])
     shards = [mixing.shard_quotas(quotas, shard, 13, seed=5) for shard in range(13)]
@@ -113,3 +137,14 @@ def test_the_sample_documents(spark, sample_dir):
         taken[row["source"]] += row["taken"]
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     assert taken == pytest.approx(targets, abs=0.5)
+
+    caps, expected = Counter(), {}
+    for row in documents:
+        caps[row["source"]] += 2 * sizes[row["doc_id"]]
+    weights = dict(zip(sorted(caps, key=lambda name: (name is None, name)), cycle([3, 1, 2])))
+    while weights:
+        rate = (1.5 * sum(sizes.values()) - sum(expected.values())) / sum(weights.values())
+        above = [name for name, weight in weights.items() if rate * weight > caps[name]]
+        for name in above or list(weights):
+            expected[name] = min(rate * weights.pop(name), caps[name])
+    assert targets == pytest.approx(expected)

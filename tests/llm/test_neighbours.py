@@ -2,10 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from poolscope.llm import queries
 from poolscope.llm.neighbours import Descent, near_duplicates
 from tests.llm.corpora import by_id, components
-from tests.support.compare import tuples
+from tests.support.compare import table_rows, tuples
 
 
 def embeddings(spark, vectors, ids=None):
@@ -86,6 +88,21 @@ def test_odd_vectors_link_with_nothing(spark):
     assert tuples(groups) == [*alone, (13, 1, 13, True), (14, 1, 13, False)]
 
 
+def test_a_recall_that_stays_too_low_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr(Descent, "forest", lambda self, n_vectors: (30, 1))
+    random = np.random.default_rng(3)
+    lone = random.standard_normal((100, 32))
+    pairs = embeddings(spark, np.vstack([lone, cloud(random, lone, 100, 0.3)]).tolist())
+    with pytest.raises(RuntimeError, match="recall"):
+        near_duplicates(pairs, Descent(max_attempts=1))
+
+
+def test_the_query_gives_every_vector_and_both_recalls(spark, odd_dir):
+    found = queries.embedding_duplicates(spark, odd_dir)
+    ids = sorted(row["vec_id"] for row in table_rows(odd_dir, "embeddings"))
+    assert tuples(found) == [(vec_id, 0, vec_id, True, 1, 1) for vec_id in ids]
+
+
 def test_no_vectors_give_no_rows(spark):
     found = near_duplicates(embeddings(spark, []))
     assert (found.groups.count(), found.links.count(), found.recall) == (0, 0, 1)

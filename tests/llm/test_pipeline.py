@@ -10,7 +10,7 @@ import corpus_pipeline
 from poolscope.llm import bpe, queries
 from poolscope.llm.chunks import vocabulary_path
 from tests.llm.corpora import Writer
-from tests.support.compare import dicts, table_rows
+from tests.support.compare import dicts, table_rows, tuples
 
 CLASHING = ["kept", "score", "spans", "block", "size", "row", "component_id", "with.dot"]
 
@@ -72,6 +72,20 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     )
 
 
+def test_a_very_long_text_passes_whole_and_ties_ignore_the_order(spark, sample_dir):
+    text, columns = Writer(26).text(200_000), "doc_id long, text string, source string, ids string"
+    rows = [(-1, text, "web", "x"), (-1, text, "web", "y")]
+    for (name, stage), expected in zip(corpus_pipeline.STAGES, ["xy", "y", "y", "yy"]):
+        for order in (rows, rows[::-1]):
+            docs = spark.createDataFrame(order, columns).coalesce(1)
+            kept = tuples(stage(spark, docs, sample_dir), "text", "ids")
+            assert kept == [(text, mark) for mark in expected], name
+    encoded = corpus_pipeline.encode(spark, docs.withColumn("n_tokens", docs.ids), sample_dir)
+    decoded = bpe.decode(encoded, vocabulary_path(queries.RANKS))
+    assert tuples(decoded, "decoded") == [(text.encode(),)] * 2
+    assert encoded.where("n_tokens = size(ids)").count() == 2
+
+
 @pytest.mark.parametrize("documents", [[], [{"doc_id": -1}, {"doc_id": -2, "text": " "}]])
 def test_no_words_give_no_tokens(spark, sample_dir, tmp_path, documents):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, sample_dir, documents))

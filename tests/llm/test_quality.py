@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from poolscope.llm import quality, queries
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, frame
-from tests.support.compare import dicts, tuples
+from tests.support.compare import dicts, table_rows, tuples
 
 
 def ratings(spark, rows):
@@ -39,6 +39,34 @@ def test_five_grades_come_out_in_order_and_survive_saving(spark, tmp_path):
     assert np.mean([row["kept"] == (no % 5 >= 2) for no, row in rows.items()]) > 0.98
 
 
+def test_the_fit_matches_plain_descent_on_the_cumulative_link_likelihood():
+    random, penalty = np.random.default_rng(12), 2.0
+    values = random.random((300, 3), np.float32)
+    ranks = np.digitize(values @ [4, -3, 1] + random.logistic(size=300), [-0.5, 1, 2.5])
+
+    def loss(point: np.ndarray) -> float:
+        above = 1 / (1 + np.exp(np.r_[-np.inf, point[3:], 700] - (values @ point[:3])[:, None]))
+        chances = -np.diff(above)[np.arange(300), ranks]
+        return -np.log(chances).sum() + penalty / 2 * (point[:3] ** 2).sum()
+
+    point = np.array([0, 0, 0, -1, 0, 1.0])
+    for _ in range(2000):
+        slopes = [(loss(point + step) - loss(point - step)) / 2e-5 for step in 1e-5 * np.eye(6)]
+        point -= 0.005 * np.array(slopes)
+    matrix = quality.Features(np.full(300, 3), np.tile(np.int32([0, 1, 2]), 300), values.ravel())
+    weights, thresholds = quality._maximise_likelihood(matrix, ranks, penalty, max_steps=200)
+    fitted = np.r_[weights[:3], thresholds]
+    assert fitted == pytest.approx(point, abs=0.02) and loss(fitted) < loss(point) + 0.01
+
+
+def test_the_query_grades_every_document(spark, odd_dir):
+    rows = by_id(queries.quality_grades(spark, odd_dir))
+    assert rows.keys() == {row["doc_id"] for row in table_rows(odd_dir, "documents")}
+    assert all(row["kept"] == (row["tail_probability"] >= 0.5) for row in rows.values())
+    toxic = [row["doc_id"] for row in table_rows(odd_dir, "labels") if row["toxic"] == 1]
+    assert np.mean([rows[doc_id]["kept"] for doc_id in toxic]) < 0.1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, Writer(11).text(100_000), "one", "one"]
     ids = [*range(len(texts) - 2), 4, None]
