@@ -2,6 +2,11 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of
 tables. All but the last return the columns of ``documents``.
+
+Every stage gives no rows for no rows. It takes a text whole however long it is, in one task that
+needs up to 70 times its size in memory. Extra columns of any name come along unchanged, except that
+the last stage replaces ``ids`` and ``n_tokens``. Where rows that share an id count once, the one
+that stays is chosen by its contents and never by the order of the input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +21,8 @@ from poolscope.llm.text import WORD_PATTERN
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the quality classifier, fitted to ``labels``, takes to be clean.
 
-    A null text is judged as an empty one. Without any usable label all rows stay.
+    A null text is judged as an empty one. Without any usable label all rows stay. Repeated rows
+    are judged alike. For no rows, very long texts and extra columns see the module's rules.
     """
     model = queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return _unpacked(model.score(_packed(docs), min_grade=queries.CLEAN).where("kept"), docs)
@@ -26,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The document of smallest id from each group linked by 80 percent of five-word shingles.
 
     Wordless texts link with nothing. Rows without an id go, and of rows that share one, one stays.
+    For no rows, very long texts and extra columns see the module's rules.
     """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -33,7 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents less every 50 bytes that an earlier one has too, with ``n_chars`` to match.
 
-    A document that loses all its words this way goes; a null or empty one passes unchanged.
+    A document that loses all its words this way goes; a null or empty one passes unchanged. Rows
+    that share an id count once. For no rows, very long texts and extra columns see the module's
+    rules.
     """
     cut = suffixes.remove_repeats(_packed(docs))
     cut = cut.where((F.size("spans") == 0) | F.col("kept_text").rlike(WORD_PATTERN))
@@ -47,13 +56,17 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, each up to twice, in shuffled order and near the sources' target weights.
 
-    Null is a source like any other. Documents without words add nothing to a mix and go.
+    Null is a source like any other. Documents without words add nothing to a mix and go. Rows that
+    share an id count once. For no rows, very long texts and extra columns see the module's rules.
     """
-    return mixing.mixed_documents(docs, queries.source_weights, budget=queries.MIX_BUDGET)
+    return mixing.mixed_documents(docs, queries.source_weights(), budget=queries.MIX_BUDGET)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with ``ids`` and ``n_tokens`` in place of its text; a null text has no ids."""
+    """Every row with ``ids`` and ``n_tokens`` in place of its text; a null text has no ids.
+
+    Repeated rows all stay. For no rows, very long texts and extra columns see the module's rules.
+    """
     encoded = bpe.encode(docs, vocabulary_path(queries.RANKS))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
