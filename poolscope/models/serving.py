@@ -1,6 +1,7 @@
 """Giving the models their names: live views for staging, and catalog tables for the stored ones."""
 
 from collections.abc import Collection
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,8 @@ from poolscope.sources.tables import RawHistory
 from poolscope.venues import TS
 
 _OWN_TABLE = "A poolscope model. Every build points it at a new folder."
+# Builds that run side by side publish the same views.
+_publishing = Lock()
 
 
 def publish_staging_views(tables: ModelTables, names: Collection[str] = STAGING) -> None:
@@ -30,7 +33,8 @@ def publish_staging_views(tables: ModelTables, names: Collection[str] = STAGING)
         follow(tables.raw, name, table.name, table.schema, TS, STAGING[name].view)
 
     if isinstance(tables.raw, RawHistory):
-        in_parallel(tables.raw.spark, follow_history, names)
+        with _publishing:
+            in_parallel(tables.raw.spark, follow_history, names)
     else:
         for name in names:
             tables[name].createOrReplaceTempView(name)

@@ -39,3 +39,19 @@ def test_a_target_is_refused_where_it_would_be_ignored(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "price_candles", "--source", "anywhere", "--target", "somewhere"])
     assert "keeps no tables" in capsys.readouterr().err
+
+
+def test_retention_must_be_given_its_horizon(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "expire_raw_history", "--source", "anywhere"])
+    assert "horizon_hours" in capsys.readouterr().err
+
+
+def test_superseded_folders_are_listed_and_left_alone(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    for _ in range(2):
+        with store.writing() as version:
+            version.write("numbers", spark.range(1))
+    cli.main(["superseded", "--source", store.root, "--output", f"{tmp_path}/out"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [("numbers", store.path("numbers", 1))]
+    assert (tmp_path / "store/numbers/version=1").exists()

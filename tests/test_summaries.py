@@ -10,6 +10,7 @@ from poolscope.models.summaries import SummarizedTables
 from poolscope.operators.checks import profile_tables
 from poolscope.plans.load import add_raw_rows, commit_raw_rows, load_tables
 from poolscope.runtime import constant_rows
+from poolscope.sources.expiry import count_copies
 from poolscope.sources.schemas import FEED_TABLES, ORCA_POOLS, RAW_TABLES
 from poolscope.sources.store import Store, Version
 from poolscope.sources.tables import RawHistory, TableFolder
@@ -84,13 +85,16 @@ def test_a_pool_of_an_unannounced_snapshot_gives_no_spacing(spark, tmp_path, mon
         return tuples(ticks, "pool", "tick_index"), tuples(failed, "column_name")
 
     monkeypatch.setattr(summaries, "snapshot_profiles", watch)
-    gate = MartRefresher(spark, str(tmp_path / "gate"), raw)
+    gate = MartRefresher(spark, str(tmp_path / "gate"), raw, expire=True)
     gate.process(arrivals(spark, ("orca", T1), ("raydium", T1)), 0)
     unplaced = [("active_liquidity",), ("tick_index",)]
     assert indexes_and_failures() == ([("early", None), ("known", 8)], unplaced)
     gate.process(arrivals(spark, ("orca", T1), ("orca", T2), ("raydium", T2), first_id=3), 1)
     assert indexes_and_failures() == ([("early", 8), ("known", 8)], [])
     assert profiled == ([] if stored else [T1, T2])
+    if stored:
+        gate.process(arrivals(spark, ("orca", T3), ("raydium", T3), first_id=6), 2)
+        assert count_copies(gate.marts, "int_orca_active_liquidity") == 2
 
 
 def test_spacings_agree_with_the_rows_whatever_is_hidden_or_withdrawn(spark, tmp_path, monkeypatch):
