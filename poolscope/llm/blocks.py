@@ -1,59 +1,23 @@
-"""A corpus dealt into small blocks that exchange packed records through Spark's shuffle.
-
-Deduplication makes a record for nearly every word. As Spark rows those would be many times the
-size of the text, so all records from one sender to one receiver travel as one compressed *parcel*.
-"""
+"""A corpus dealt into small blocks that exchange ``parcels`` through Spark's shuffle."""
 
 import hashlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from poolscope.llm.arrays import LOW_32, changes, groups_of, numbers, order_by, runs, share_of
+from poolscope.llm.arrays import LOW_32, changes, numbers, order_by, runs, share_of
 from poolscope.llm.frames import identified, plain_names
+from poolscope.llm.parcels import FAN_OUT, PARCELS, Route
 from poolscope.runtime import union_all
 
 BLOCK_BYTES = 2 << 20
 ROW_BYTES = 64
 KEYS_PER_COUNTER = 1_500_000
-PARCELS = "receiver long, sender long, parcel binary"
-
-
-def pack(sender: int, receivers: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
-    """One row of ``PARCELS`` per receiver, with its records of ``columns`` in their order."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = {
-        receiver: compressor.compress(b"".join(column[rows].tobytes() for column in columns))
-        for receiver, rows in groups_of(receivers)
-    }
-    return pa.table(
-        {
-            "receiver": pa.array(parcels.keys(), pa.int64()),
-            "sender": np.full(len(parcels), sender, np.int64),
-            "parcel": pa.array(parcels.values(), pa.binary()),
-        }
-    )
-
-
-def unpack(parcels: pa.Table, layout: Sequence) -> tuple[np.ndarray, ...]:
-    """The sender of each record, then the columns, whose types are ``layout``; by sender."""
-    types = [np.dtype(kind) for kind in layout]
-    pieces = [[np.zeros(0, kind)] for kind in (np.uint32, *types)]
-    decompressor, record_bytes = zstandard.ZstdDecompressor(), sum(t.itemsize for t in types)
-    for sender, parcel in sorted(zip(parcels["sender"].to_pylist(), parcels["parcel"].to_pylist())):
-        body, at = decompressor.decompress(parcel), 0
-        count = len(body) // record_bytes
-        pieces[0].append(np.full(count, sender, np.uint32))
-        for kind, column in zip(types, pieces[1:]):
-            column.append(np.frombuffer(body, kind, count, at))
-            at += count * kind.itemsize
-    return tuple(np.concatenate(column) for column in pieces)
 
 
 class Keys(NamedTuple):
@@ -121,6 +85,7 @@ class Blocks:
         schema: str,
         keys_per_byte: float,
         n_kinds: int = 1,
+        fan_out: int = FAN_OUT,
     ) -> DataFrame:
         """Calls ``work`` with each block's number, documents, keys and their corpus-wide counts.
 
@@ -131,29 +96,31 @@ class Blocks:
         """
         n_counters = int(self.n_bytes * keys_per_byte) // KEYS_PER_COUNTER + 1
         tally = np.dtype((np.uint32, (n_kinds,)))
+        out = Route(self.count, n_counters, [np.uint32, tally], fan_out)
+        back = out.back([tally])
 
         def ask(block, docs, _):
             counters, tails, counts, _ = _distinct(keys_of(docs), n_counters, n_kinds)
-            return pack(block, counters, [tails, counts])
+            return out.pack(block, counters, [tails, counts])
 
         def answer(key, parcels):
-            senders, tails, counts = unpack(parcels, [np.uint32, tally])
+            senders, tails, counts = out.unpack(parcels)
             order = order_by(tails)
             starts, sizes = runs(tails[order])
             for column in counts.T:
                 own = column[order]
                 total = np.repeat(np.add.reduceat(own, starts, dtype=np.int64), sizes)
                 column[order] = np.minimum(total - own, 1 << 30)
-            return pack(key[0].as_py(), senders, [counts])
+            return back.pack(key[0].as_py(), senders, [counts])
 
         def use(block, docs, answers):
             keys = keys_of(docs)
             _, _, counts, entry = _distinct(keys, n_counters, n_kinds)
-            _, elsewhere = unpack(answers, [tally])
+            _, elsewhere = back.unpack(answers)
             return work(block, docs, keys, (counts + elsewhere).take(entry, axis=0))
 
-        questions = self._apply(self._texts, ask, PARCELS, self._skips)
-        answers = questions.groupBy("receiver").applyInArrow(answer, PARCELS)
+        questions = out.deliver(self._apply(self._texts, ask, PARCELS, self._skips))
+        answers = back.deliver(questions.groupBy("receiver").applyInArrow(answer, PARCELS))
         return self._apply(self._texts, use, schema, [answers, *self._skips])
 
     def _apply(

@@ -37,6 +37,7 @@ from poolscope.llm.arrays import (
 )
 from poolscope.llm.blocks import BLOCK_BYTES, Blocks, Keys
 from poolscope.llm.frames import first_copies, one_row_per_id, quoted, settle, smallest_reachable
+from poolscope.llm.parcels import FAN_OUT
 from poolscope.llm.text import Texts
 from poolscope.operators.joins import join_summary
 
@@ -56,6 +57,7 @@ def similar_groups(
     threshold: float = 0.8,
     tile_documents: int = TILE_DOCUMENTS,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -73,7 +75,9 @@ def similar_groups(
     docs = docs.select("doc_id", "text")
     copies = first_copies(docs)
     blocks = Blocks(docs, block_bytes, skip=copies)
-    indexed = blocks.census(scheme.signatures, _allocate, _INDEXED, keys_per_byte=0.25, n_kinds=2)
+    indexed = blocks.census(
+        scheme.signatures, _allocate, _INDEXED, keys_per_byte=0.25, n_kinds=2, fan_out=fan_out
+    )
     indexed = settle(indexed, "index", bulky=True)
     links = _verified_links(indexed.where("cost > 0"), scheme, tile_documents)
     components = smallest_reachable(links).withColumnRenamed("node", "doc_id")

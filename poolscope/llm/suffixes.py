@@ -37,8 +37,9 @@ from poolscope.llm.arrays import (
     sliding_min,
     structs,
 )
-from poolscope.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, Keys, pack, unpack
+from poolscope.llm.blocks import BLOCK_BYTES, Blocks, Keys
 from poolscope.llm.frames import identified, settle, use_small_batches
+from poolscope.llm.parcels import FAN_OUT, PARCELS, Route
 from poolscope.llm.text import Texts, eight_bytes_at, slices
 from poolscope.operators.joins import join_summary
 from poolscope.operators.running import global_rank
@@ -49,6 +50,7 @@ SAMPLES_PER_BUCKET = 32
 MAX_SPLITTERS = 1 << 21
 ADDED = "spans array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
 _FINDINGS = f"{PARCELS}, content binary, doc_id long, start long"
+_SPAN = np.uint32, np.uint32
 _TILE = 1 << 15
 _POSITION_BITS = np.uint64((1 << 20) - 1)
 
@@ -59,6 +61,7 @@ def remove_repeats(
     suffixes_per_bucket: int = SUFFIXES_PER_BUCKET,
     max_splitters: int = MAX_SPLITTERS,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Removes each byte covered by ``min_bytes`` bytes that a document of smaller id has too.
 
@@ -80,14 +83,16 @@ def remove_repeats(
     blocks = Blocks(texts, block_bytes)
     expected = blocks.n_bytes * _Sampling(min_bytes).density
     passes = int(expected / suffixes_per_bucket / max_splitters) + 1
-
-    def removals(sampling: _Sampling) -> DataFrame:
+    mail = []
+    for number in range(passes):
+        sampling = _Sampling(min_bytes, number, passes)
         splitters = _splitters(texts, sampling, suffixes_per_bucket)
+        route = Route(blocks.count, len(splitters) + 1, sampling.layout, fan_out)
         shared = docs.sparkSession.sparkContext.broadcast(splitters)
-        return _sort_and_compare(blocks, sampling, shared)
-
-    mail = union_all(removals(_Sampling(min_bytes, number, passes)) for number in range(passes))
-    return blocks.extend(docs, partial(_cut, window=min_bytes), ADDED, mail)
+        mail.append(_sort_and_compare(blocks, sampling, shared, route))
+    # The replies of all passes have the same receivers, so they arrive in the same form.
+    cut = partial(_cut, window=min_bytes, replies=route.back(_SPAN))
+    return blocks.extend(docs, cut, ADDED, union_all(mail))
 
 
 class _Anchors(NamedTuple):
@@ -120,6 +125,11 @@ class _Sampling:
     def density(self) -> float:
         return 2 / (self.choices + 1) / self.passes
 
+    @property
+    def layout(self) -> list:
+        """A travelling suffix: its document, the fields of ``_Anchors``, and the bytes around it."""
+        return ["i8", "u4", "u2", "u2", ("u1", (self.choices,)), ("u1", (self.window,))]
+
     def anchors(self, docs: pa.Table | pa.RecordBatch) -> Keys:
         texts = Texts.of(docs["text"])
         eights = eight_bytes_at(texts.data)
@@ -181,10 +191,12 @@ def _splitters(docs: DataFrame, sampling: _Sampling, suffixes_per_bucket: int) -
     return np.sort(Texts.of(chosen.toArrow()["lead"]).data.view(f"S{sampling.lead}"))
 
 
-def _sort_and_compare(blocks: Blocks, sampling: _Sampling, splitters: Broadcast) -> DataFrame:
+def _sort_and_compare(
+    blocks: Blocks, sampling: _Sampling, splitters: Broadcast, route: Route
+) -> DataFrame:
     """Mail for the blocks: parcels of spans to remove, and the starts of single windows."""
     window, lead, choices = sampling.window, sampling.lead, sampling.choices
-    layout = ["i8", "u4", "u2", "u2", ("u1", (choices,)), ("u1", (window,))]
+    replies = route.back(_SPAN)
 
     def buckets_of(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The last bucket that may hold each suffix, and how many may."""
@@ -201,11 +213,11 @@ def _sort_and_compare(blocks: Blocks, sampling: _Sampling, splitters: Broadcast)
         last, spread = buckets_of(ahead)
         salt = (scramble(at + (block << 32)) >> 1).astype(np.int64)
         columns = [numbers(docs["doc_id"])[keys.rows[shared]], at, before, after]
-        columns = [column.astype(kind) for column, kind in zip(columns, layout)]
-        return pack(block, last - salt % spread, [*columns, behind, ahead])
+        columns = [column.astype(kind) for column, kind in zip(columns, route.layout)]
+        return route.pack(block, last - salt % spread, [*columns, behind, ahead])
 
     def sort_bucket(key, parcels):
-        senders, doc_ids, at, before, after, behind, ahead = unpack(parcels, layout)
+        senders, doc_ids, at, before, after, behind, ahead = route.unpack(parcels)
         on_boundary = buckets_of(ahead)[1] > 1
         nearest, farthest = np.full((2, len(at)), -1)
         undecided = []
@@ -224,20 +236,20 @@ def _sort_and_compare(blocks: Blocks, sampling: _Sampling, splitters: Broadcast)
                 undecided.append(pa.table(columns))
         # All windows of a suffix cover its anchor, so those that repeat make one span.
         hit = farthest >= 0
-        spans = (at - farthest)[hit], (farthest - nearest + window)[hit]
-        decided = pack(key[0].as_py(), senders[hit], [part.astype(np.uint32) for part in spans])
+        spans = np.uint32([(at - farthest)[hit], (farthest - nearest + window)[hit]])
+        decided = replies.pack(key[0].as_py(), senders[hit], spans)
         for name, kind in (("content", pa.binary()), ("doc_id", pa.int64()), ("start", pa.int64())):
             decided = decided.append_column(name, pa.nulls(len(decided), kind))
         return pa.concat_tables([decided, *undecided], promote_options="default")
 
-    suffixes = blocks.census(sampling.anchors, send, PARCELS, sampling.density)
-    findings = suffixes.groupBy("receiver").applyInArrow(sort_bucket, _FINDINGS)
+    sent = blocks.census(sampling.anchors, send, PARCELS, sampling.density, fan_out=route.fan_out)
+    findings = route.deliver(sent).groupBy("receiver").applyInArrow(sort_bucket, _FINDINGS)
     findings = settle(findings, "repeats", bulky=True)
     undecided = findings.where("content IS NOT NULL")
     earliest = undecided.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     across = join_summary(undecided, earliest, ["content"]).where("doc_id > first_id")
-    mail = ["receiver", "sender", "parcel", "start"]
-    return findings.where("parcel IS NOT NULL").select(mail).unionByName(across.select(mail))
+    decided = findings.where("parcel IS NOT NULL").select("receiver", "sender", "parcel")
+    return union_all([replies.deliver(decided), across.select("receiver", "start")])
 
 
 def _windows(
@@ -307,10 +319,10 @@ def _common_prefixes(rows: np.ndarray) -> np.ndarray:
     return np.concatenate([[-1], differs.argmax(axis=1)]).astype(np.int16)
 
 
-def _cut(docs: pa.Table, mail: pa.Table, window: int) -> dict[str, pa.Array]:
+def _cut(docs: pa.Table, mail: pa.Table, window: int, replies: Route) -> dict[str, pa.Array]:
     """The columns ``ADDED`` for a block."""
     texts = Texts.of(docs["text"])
-    _, starts, sizes = unpack(mail.filter(mail["parcel"].is_valid()), [np.uint32, np.uint32])
+    _, starts, sizes = replies.unpack(mail.filter(mail["parcel"].is_valid()))
     single = numbers(mail["start"].drop_null())
     starts, ends = merge_spans(
         np.append(starts, single), np.append(starts + sizes, single + window), texts.offsets

@@ -39,7 +39,12 @@ def corpus() -> dict[int, str | None]:
 
 @pytest.mark.parametrize(
     ("width", "percent", "options"),
-    [(4, 85, {}), (5, 80, {"tile_documents": 8, "block_bytes": 30_000}), (2, 40, {})],
+    [
+        (4, 85, {}),
+        (5, 80, {"tile_documents": 8, "block_bytes": 30_000}),
+        (2, 40, {}),
+        (4, 85, {"block_bytes": 30_000, "fan_out": 3}),
+    ],
 )
 def test_groups_equal_brute_force(spark, width, percent, options):
     texts = corpus()

@@ -13,6 +13,8 @@ from poolscope.llm.suffixes import multikey_quicksort, remove_repeats
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, frame
 from tests.support.compare import table_rows
 
+RELAYED = {"block_bytes": 100_000, "fan_out": 3}
+
 
 def brute_force(texts: dict[int, str | None], width: int) -> dict[int, tuple[list, bytes]]:
     seen, results = set(), {}
@@ -49,6 +51,8 @@ def corpus() -> dict[int, str | None]:
         {"min_bytes": 50},
         {"min_bytes": 50, "suffixes_per_bucket": 40, "block_bytes": 20_000},
         {"min_bytes": 17, "suffixes_per_bucket": 500, "max_splitters": 150},
+        {"min_bytes": 50, "suffixes_per_bucket": 300, "block_bytes": 20_000, "fan_out": 6},
+        {"min_bytes": 24, "suffixes_per_bucket": 9000, "max_splitters": 5, **RELAYED},
     ],
 )
 def test_removal_equals_brute_force_however_the_suffixes_are_partitioned(spark, options):
