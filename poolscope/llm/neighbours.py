@@ -1,17 +1,22 @@
 """Near-duplicate embeddings, from a neighbour graph refined by NN-descent.
 
 NN-descent (Dong, Charikar and Li, WWW 2011) improves every vector's neighbour list by comparing
-the neighbours and reverse neighbours of each vector with one another. The first lists come from
-the leaves of random projection trees, since a lone pair of duplicates among unrelated vectors has
-no neighbour to lead to it. A list that fills up with links is doubled, up to a limit. Components
-in which a list overflows even that are *crowded* and have their links counted exactly, tile by
-tile. All other pairs of a leaf are compared however large it is. An audit then compares a sample
-with brute force, and more trees are planted if too many links were missed.
+the neighbours and reverse neighbours of each vector with one another, wherever one of them is new.
+The first lists come from the leaves of a few random projection trees. A list that fills up with
+links is doubled, up to a limit. Components in which a list overflows even that are *crowded* and
+have their links counted exactly, tile by tile. All other pairs of a leaf are compared however
+large it is.
+
+An audit compares a sample with brute force. Descent can miss a lone pair that no neighbour leads
+to, so more trees are planted, and descended from, until the audit vouches for the recall. Where
+links are too rare for a sample to do so, trees are added until they ensure it by themselves.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +28,14 @@ from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import first_connected, groups_of, numbers, runs, scramble
 from poolscope.llm.frames import settle, smallest_reachable
+from poolscope.operators.joins import join_summary
 from poolscope.runtime import union_all
 
 _ROWS_PER_BATCH = 20_000
 _CELLS_AT_ONCE = 1 << 21
+_FOREST_GROWTH = 4
+# The rule of three: a sample without a miss may still hide so many, at 95 percent confidence.
+_UNSEEN_MISSES = 3
 _PROPOSALS = "vec_id long, other long, cosine double"
 
 
@@ -34,10 +43,11 @@ _PROPOSALS = "vec_id long, other long, cosine double"
 class Descent:
     """Settings of the search.
 
-    Lists hold ``neighbours`` vectors and grow to ``max_neighbours``. No task compares much more
-    than twice ``leaf_size`` vectors at a time. The audit broadcasts ``audit_queries`` vectors and
-    repeats the search, ``max_attempts`` times in all, while their recall, or that of those outside
-    crowded components, is below ``min_recall``. If it still is after that, the job fails.
+    Lists hold ``neighbours`` vectors, at first from ``first_trees`` trees, and grow to
+    ``max_neighbours``. No task compares much more than twice ``leaf_size`` vectors at a time. The
+    audit broadcasts ``audit_queries`` vectors and repeats the search, ``max_attempts`` times in
+    all, while their recall, or that of those outside crowded components, is below ``min_recall``.
+    If it still is after that, the job fails.
     """
 
     threshold: float = 0.9
@@ -48,10 +58,13 @@ class Descent:
     min_recall: float = 0.99
     max_attempts: int = 8
     seed: int = 0
+    first_trees: int = 4
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.neighbours <= self.max_neighbours):
             raise ValueError("threshold must be in (0, 1] and neighbours from 1 to max_neighbours")
+        if min(self.first_trees, self.max_attempts) < 1:
+            raise ValueError("first_trees and max_attempts must be at least 1")
 
     def forest(self, n_vectors: int) -> tuple[int, int]:
         """The depth of a tree, and how many trees miss a pair at the threshold rarely enough."""
@@ -68,12 +81,15 @@ class NearDuplicates(NamedTuple):
     vectors with more than ``max_neighbours`` links it lists only the nearest; ``n_links`` has all.
     ``recall``: the share of their true links that the audited vectors have, on average.
     ``uncrowded_recall``: the same outside crowded components, whose links are counted exactly.
+    ``listed_by``: how many links the ``trees``, the ``descent`` and the ``tiles`` put on the lists.
     """
 
     groups: DataFrame
     links: DataFrame
     recall: float
     uncrowded_recall: float
+    listed_by: Counter[str]
+    n_trees: int
 
 
 def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> NearDuplicates:
@@ -93,8 +109,7 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
     )
     search = _Search(everything.where("embedding IS NOT NULL"), settings)
     for attempt in range(settings.max_attempts):
-        search.plant_trees(attempt)
-        search.descend()
+        search.grow(forests=attempt + 1, stop_early=attempt == 0)
         search.complete_circles()
         groups = everything.join(search.groups(), "vec_id", "left").selectExpr(
             "vec_id",
@@ -104,7 +119,8 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
         groups = settle(groups.withColumn("kept", F.expr("vec_id = component_id")), "groups")
         recall, uncrowded = search.audit(groups)
         if min(recall, uncrowded) >= settings.min_recall:
-            return NearDuplicates(groups, search.links(), recall, uncrowded)
+            effort = search.listed_by, search.n_trees
+            return NearDuplicates(groups, search.links(), recall, uncrowded, *effort)
     raise RuntimeError(
         f"after {settings.max_attempts} attempts the recall is {recall:.3f}, and {uncrowded:.3f} "
         f"outside crowds; {settings.min_recall} was asked for"
@@ -117,7 +133,8 @@ class _Search:
     ``graph`` has each vector's list, the number of links on it, and the cosine that a newcomer must
     beat. ``bridges`` joins vectors seen to be connected, whether or not a list had room to say so.
     ``dealt`` has the circles that were compared only in parts so far, and ``members`` each linked
-    vector's component, with a ``centre_id`` if that is crowded.
+    vector's component, with a ``centre_id`` if that is crowded. ``descended`` is the graph from
+    which the last pass of descent set out.
     """
 
     def __init__(self, vectors: DataFrame, settings: Descent):
@@ -134,7 +151,8 @@ class _Search:
             "-2D AS floor",
         ).limit(0)
         self.bridges = vectors.selectExpr("vec_id", "vec_id AS other").limit(0)
-        self.n_listed = 0
+        self.descended = self.graph
+        self.n_trees, self.listed_by = 0, Counter()
         self.dealt: list[DataFrame] = []
         self.members: DataFrame | None = None
 
@@ -143,24 +161,36 @@ class _Search:
         both = listed.union(listed.select("other", "vec_id", "cosine"))
         return both.groupBy("vec_id", "other").agg(F.max("cosine").alias("cosine"))
 
-    def plant_trees(self, attempt: int) -> None:
+    def grow(self, forests: int, stop_early: bool) -> None:
+        """Plants trees in growing waves, with a descent after each, up to so many ``forests``."""
         depth, trees = self.settings.forest(self.count)
-        seed, sample = (self.settings.seed, attempt), self.sample
+        while (room := forests * trees - self.n_trees) > 0:
+            if stop_early and self.n_trees and self._is_vouched_for():
+                return
+            wave = (_FOREST_GROWTH - 1) * self.n_trees or self.settings.first_trees
+            self.plant_trees(depth, min(wave, room))
+            self.descend()
+
+    def plant_trees(self, depth: int, trees: int) -> None:
+        """New trees fill the lists that have room, and add nothing but links to the others."""
+        seed, sample = (self.settings.seed, self.n_trees), self.sample
         leaves = self.vectors.mapInArrow(
             lambda batches: _leaves(batches, sample, seed, depth, trees), "vec_id long, circle long"
         )
-        self._introduce(leaves, trees)
+        no_link = F.lit(math.nextafter(self.settings.threshold, 0))
+        raised = F.when(F.col("floor") > -2, F.greatest("floor", no_link)).otherwise(-2.0)
+        vectors = self._with_floors().withColumn("floor", raised)
+        self._accept(self._introduce(settle(leaves, "leaves", bulky=True), vectors, trees), "trees")
+        self.n_trees += trees
 
     def descend(self) -> None:
         """Joins neighbours of neighbours until a pass adds less than a link in a thousand."""
         before = -1
-        while self.n_listed > 1.001 * before:
-            before = self.n_listed
-            edges = self.graph.select(
-                "vec_id", F.explode(F.array_append("list.other", F.col("vec_id"))).alias("circle")
-            )
-            circles = edges.union(edges.select("circle", "vec_id")).distinct()
-            self._introduce(circles, 2 * self.settings.neighbours)
+        while self.graph is not self.descended and self.listed_by.total() > 1.001 * before:
+            before, circles = self.listed_by.total(), settle(self._changed_circles(), "circles")
+            self.descended = self.graph
+            met = self._introduce(circles, self._with_floors(), 2 * self.settings.neighbours)
+            self._accept(met, "descent")
 
     def complete_circles(self) -> None:
         """Compares the pairs that dealing a circle into parts kept apart, and sets ``members``.
@@ -180,18 +210,16 @@ class _Search:
             .groupBy("circle")
             .agg(F.max(F.struct("size", "component_id"))["component_id"].alias("core_id"))
         )
-        placed = placed.join(largest, "circle").selectExpr(
+        placed = join_summary(placed, largest, ["circle"]).selectExpr(
             "vec_id", "circle", "coalesce(component_id = core_id, false) AS in_core"
         )
         sizes = _slice_counts(placed, "circle", settings).where("outer > 0")
-        placed = placed.join(sizes, "circle").join(self._with_floors(), "vec_id")
+        placed = join_summary(placed, sizes, ["circle"]).join(self._with_floors(), "vec_id")
         met = _tiles(placed, "circle").applyInArrow(
             lambda rows: _local_join(rows, settings), _PROPOSALS
         )
-        met = settle(met, "proposals")
-        if met.isEmpty():
-            return
-        self._accept(met)
+        met = settle(met, "proposals", bulky=True)
+        self._accept(met, "tiles")
         labels = self.members.select("vec_id", "component_id")
         bridges = met.where("cosine IS NULL").join(labels, "vec_id", "left")
         bridges = bridges.join(labels.toDF("other", "other_component"), "other", "left")
@@ -211,15 +239,39 @@ class _Search:
     def audit(self, groups: DataFrame) -> tuple[float, float]:
         """The mean recall of the sampled vectors that truly have links, and that of those outside
         crowded components, whose losses a crowd would hide; 1 where there are none."""
+        share = F.least(F.col("n_links") / F.col("n_true"), F.lit(1.0))
+        shares = share, F.when(F.col("centre_id").isNull(), share)
+        audited = groups.join(self._truth, "vec_id").join(self.members, "vec_id", "left")
+        return tuple(audited.agg(*(F.nvl(F.avg(each), F.lit(1.0)) for each in shares)).first())
+
+    @cached_property
+    def _truth(self) -> DataFrame:
+        """``vec_id`` and ``n_true``, by brute force, of the sampled vectors that have links."""
         sample, threshold = self.sample, self.settings.threshold
         counts = self.vectors.mapInArrow(
             lambda batches: _true_links(batches, sample, threshold), "vec_id long, n_true long"
         )
-        truth = counts.groupBy("vec_id").agg(F.sum("n_true").alias("n_true"))
-        share = F.least(F.col("n_links") / F.col("n_true"), F.lit(1.0))
-        shares = share, F.when(F.col("centre_id").isNull(), share)
-        audited = groups.join(F.broadcast(truth), "vec_id").join(self.members, "vec_id", "left")
-        return tuple(audited.agg(*(F.nvl(F.avg(each), F.lit(1.0)) for each in shares)).first())
+        return settle(counts.groupBy("vec_id").agg(F.sum("n_true").alias("n_true")), "audit")
+
+    def _is_vouched_for(self) -> bool:
+        """Whether enough sampled lists have room for their links, and hold enough of them."""
+        few = self._truth.where(F.col("n_true") < self.settings.max_neighbours)
+        needed = self.settings.min_recall * ((n_lists := few.count()) + _UNSEEN_MISSES)
+        found = self.graph.join(few, "vec_id").agg(F.expr("sum(least(n_listed / n_true, 1))"))
+        return n_lists >= needed and (found.first()[0] or 0) >= needed
+
+    def _changed_circles(self) -> DataFrame:
+        """Each vector as a ``circle`` of itself and its neighbours both ways, if one is new."""
+        known = self.descended.selectExpr("vec_id", "list.other AS known")
+        edges = (
+            self.graph.join(known, "vec_id", "left")
+            .selectExpr("vec_id", "known", "explode(list.other) AS other")
+            .selectExpr("vec_id", "other", "array_contains(known, other) IS NOT TRUE AS is_new")
+        )
+        ends = edges.selectExpr("is_new", "stack(2, vec_id, other, other, vec_id) AS (own, circle)")
+        changed = ends.where("is_new").select("circle").distinct()
+        around = join_summary(ends, changed, ["circle"]).selectExpr("own AS vec_id", "circle")
+        return around.union(changed.selectExpr("circle AS vec_id", "circle")).distinct()
 
     def _find_components(self) -> None:
         components = smallest_reachable(self.bridges).withColumnRenamed("node", "vec_id")
@@ -230,7 +282,8 @@ class _Search:
             .groupBy("component_id")
             .agg(F.max(F.struct("floor", "vec_id"))["vec_id"].alias("centre_id"))
         )
-        self.members = settle(components.join(centres, "component_id", "left"), "components")
+        members = join_summary(components, centres, ["component_id"], "left")
+        self.members = settle(members, "components")
 
     def _with_floors(self) -> DataFrame:
         floors = self.graph.select("vec_id", "floor")
@@ -239,13 +292,13 @@ class _Search:
     def _listed(self) -> DataFrame:
         return self.graph.select("vec_id", F.inline("list")).select("vec_id", "other", "cosine")
 
-    def _introduce(self, circles: DataFrame, per_vector: int) -> None:
-        """Compares the vectors of each ``circle`` with one another and updates their lists.
+    def _introduce(self, circles: DataFrame, vectors: DataFrame, per_vector: int) -> DataFrame:
+        """The ``_PROPOSALS`` from comparing the ``vectors`` of each ``circle`` with one another.
 
         A circle that is too large, such as a leaf full of copies, is dealt into several at random,
         and kept for ``complete_circles``.
         """
-        settings, circles = self.settings, settle(circles, "circles")
+        settings = self.settings
         parts = F.ceil(F.count("*") / (2 * settings.leaf_size)).alias("parts")
         large = settle(circles.groupBy("circle").agg(parts).where("parts > 1"), "large")
         if not large.isEmpty():
@@ -255,15 +308,17 @@ class _Search:
         seats = (
             circles.join(large, "circle", "left")
             .select("vec_id", F.xxhash64("circle", part).alias("circle"))
-            .join(self._with_floors(), "vec_id")
+            .join(vectors, "vec_id")
         )
         batch = F.pmod("circle", F.lit(self.count * per_vector // _ROWS_PER_BATCH + 1))
         batches = seats.groupBy(batch)
         met = batches.applyInArrow(lambda rows: _local_join(rows, settings), _PROPOSALS)
-        self._accept(settle(met, "proposals"))
+        return settle(met, "proposals", bulky=True)
 
-    def _accept(self, met: DataFrame) -> None:
+    def _accept(self, met: DataFrame, finder: str) -> None:
         """Adds rows of ``_PROPOSALS`` to the bridges and the lists."""
+        if met.isEmpty():
+            return
         settings = self.settings
         self.bridges = self.bridges.union(met.where("cosine IS NULL").drop("cosine")).distinct()
 
@@ -291,7 +346,8 @@ class _Search:
             )
         )
         self.graph = settle(graph, "graph")
-        self.n_listed = self.graph.agg(F.sum("n_listed")).first()[0] or 0
+        n_listed = self.graph.agg(F.sum("n_listed")).first()[0] or 0
+        self.listed_by[finder] += n_listed - self.listed_by.total()
 
 
 def _count_links(members: DataFrame, vectors: DataFrame, settings: Descent) -> DataFrame:
@@ -321,8 +377,8 @@ def _count_links(members: DataFrame, vectors: DataFrame, settings: Descent) -> D
     located = members.join(vectors, "vec_id")
     placed = located.join(vectors.toDF("centre_id", "centre"), "centre_id").drop("centre_id")
     schema = placed.drop("centre").withColumn("in_core", F.lit(True)).schema
-    placed = settle(placed.mapInArrow(place, schema), "crowds")
-    placed = placed.join(_slice_counts(placed, "component_id", settings), "component_id")
+    placed = settle(placed.mapInArrow(place, schema).hint("rebalance"), "crowds")
+    placed = join_summary(placed, _slice_counts(placed, "component_id", settings), ["component_id"])
     tiles = _tiles(placed.where("outer > 0"), "component_id")
     return (
         tiles.applyInArrow(count, "vec_id long, n_links long")

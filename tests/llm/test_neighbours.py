@@ -52,6 +52,29 @@ def test_recall_on_pairs_clusters_and_a_chain_among_unrelated_vectors(spark):
     assert np.mean([groups[no]["component_id"] == roots[no] for no in roots]) >= 0.99
 
 
+def test_descent_finds_what_the_first_trees_miss_and_saves_further_ones(spark):
+    random = np.random.default_rng(4)
+    matrix = np.vstack([cloud(random, centre, 6, 0.25) for centre in random.normal(size=(500, 32))])
+    truth = true_links(matrix).sum(axis=1)
+    settings = Descent(leaf_size=32, first_trees=2)
+    found = near_duplicates(embeddings(spark, matrix.tolist()), settings)
+    counts = np.array([n_links for _, n_links in tuples(found.groups, "vec_id", "n_links")])
+    assert (counts <= truth).all() and counts.sum() >= 0.99 * truth.sum()
+    assert found.n_trees < settings.forest(len(matrix))[1]
+    assert found.listed_by["trees"] < 0.8 * truth.sum()
+    assert found.listed_by["descent"] > 0.2 * truth.sum()
+
+
+def test_links_too_rare_to_audit_get_a_whole_forest(spark):
+    random = np.random.default_rng(5)
+    lone = random.standard_normal((1500, 32))
+    matrix = np.vstack([lone, cloud(random, lone[:10], 10, 0.3)])
+    settings = Descent(leaf_size=64, first_trees=2, audit_queries=20)
+    found = near_duplicates(embeddings(spark, matrix.tolist()), settings)
+    assert found.n_trees == settings.forest(len(matrix))[1]
+    assert tuples(found.groups, "vec_id", "n_links") == [*enumerate(true_links(matrix).sum(axis=1))]
+
+
 def test_masses_of_copies_are_counted_exactly_and_stay_linked_to_each_other(spark):
     random = np.random.default_rng(2)
     first, aside = np.eye(16)[:2]
