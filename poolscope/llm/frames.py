@@ -22,6 +22,7 @@ def settle(df: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:
     """``materialize``, and have Spark free the shuffle files behind the stored table at once.
 
     A table is stored in few files, unless it is ``bulky``: it holds text or is costly to make.
+    Few files mean few tasks in the last stage, so rebalance a small result of much work first.
     """
     conf = df.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)

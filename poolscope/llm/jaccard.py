@@ -226,7 +226,7 @@ def _verified_links(live: DataFrame, scheme: _Scheme, tile_documents: int) -> Da
     def verify(seated: DataFrame) -> DataFrame:
         tiles = seated.join(live.select("doc_id", "text"), "doc_id").groupBy("tile")
         links = tiles.applyInArrow(lambda tile: scheme.link_tile(tile), "doc_id long, root long")
-        return settle(links, "links")
+        return settle(links.hint("rebalance"), "links")
 
     def in_slices(members: DataFrame, group: str) -> DataFrame:
         needed = F.least(F.ceil(F.sum("seats") / tile_documents), F.count("*"))

@@ -186,7 +186,8 @@ def _splitters(docs: DataFrame, sampling: _Sampling, suffixes_per_bucket: int) -
             rows = _bytes_from(texts.data, at[drawn], after[drawn], sampling.lead)
             yield pa.record_batch({"lead": pa.array(map(bytes, rows), pa.binary())})
 
-    ranked = global_rank(settle(docs.mapInArrow(sample, "lead binary"), "sample"), ["lead"], "rank")
+    leads = settle(docs.mapInArrow(sample, "lead binary").hint("rebalance"), "sample")
+    ranked = global_rank(leads, ["lead"], "rank")
     chosen = ranked.where(F.col("rank") % (suffixes_per_bucket // one_in) == 0).select("lead")
     return np.sort(Texts.of(chosen.toArrow()["lead"]).data.view(f"S{sampling.lead}"))
 
