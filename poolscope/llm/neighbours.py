@@ -2,7 +2,7 @@
 
 NN-descent (Dong, Charikar and Li, WWW 2011) improves every vector's neighbour list by comparing
 the neighbours and reverse neighbours of each vector with one another, wherever one of them is new.
-The first lists come from the leaves of a few random projection trees. A list that fills up with
+The first lists come from the leaves of some random projection trees. A list that fills up with
 links is doubled, up to a limit. Components in which a list overflows even that are *crowded* and
 have their links counted exactly, tile by tile. All other pairs of a leaf are compared however
 large it is.
@@ -58,7 +58,8 @@ class Descent:
     min_recall: float = 0.99
     max_attempts: int = 8
     seed: int = 0
-    first_trees: int = 4
+    # A pass of descent moves each vector as often as so many trees do, so fewer save nothing.
+    first_trees: int = 16
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.neighbours <= self.max_neighbours):
@@ -151,7 +152,7 @@ class _Search:
             "-2D AS floor",
         ).limit(0)
         self.bridges = vectors.selectExpr("vec_id", "vec_id AS other").limit(0)
-        self.descended = self.graph
+        self.descended: DataFrame | None = None
         self.n_trees, self.listed_by = 0, Counter()
         self.dealt: list[DataFrame] = []
         self.members: DataFrame | None = None
@@ -262,16 +263,19 @@ class _Search:
 
     def _changed_circles(self) -> DataFrame:
         """Each vector as a ``circle`` of itself and its neighbours both ways, if one is new."""
+        edges = self.graph.selectExpr(
+            "vec_id", "explode(array_append(list.other, vec_id)) AS circle"
+        )
+        circles = edges.union(edges.select("circle", "vec_id")).distinct()
+        if self.descended is None:
+            return circles
         known = self.descended.selectExpr("vec_id", "list.other AS known")
-        edges = (
+        changed = (
             self.graph.join(known, "vec_id", "left")
-            .selectExpr("vec_id", "known", "explode(list.other) AS other")
-            .selectExpr("vec_id", "other", "array_contains(known, other) IS NOT TRUE AS is_new")
+            .selectExpr("vec_id", "explode(array_except(list.other, nvl(known, array()))) AS other")
+            .selectExpr("explode(array(vec_id, other)) AS circle")
         )
-        ends = edges.selectExpr("is_new", "stack(2, vec_id, other, other, vec_id) AS (own, circle)")
-        changed = ends.where("is_new").select("circle").distinct()
-        around = join_summary(ends, changed, ["circle"]).selectExpr("own AS vec_id", "circle")
-        return around.union(changed.selectExpr("circle AS vec_id", "circle")).distinct()
+        return join_summary(circles, changed.distinct(), ["circle"])
 
     def _find_components(self) -> None:
         components = smallest_reachable(self.bridges).withColumnRenamed("node", "vec_id")
