@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import numbers, offsets_of, order_by, owners_of, ranges, runs
 from poolscope.llm.frames import settle
-from poolscope.llm.ranking import merge_shards
+from poolscope.llm.ranking import BLOCKS_PER_WAVE, in_waves, merge_shards
 from poolscope.llm.term_index import TermIndex, terms_of
 from poolscope.operators.joins import join_summary
 
@@ -127,13 +127,15 @@ def search(
     k: int = 20,
     scoring: Bm25 = Bm25(),
     block_terms: int = BLOCK_TERMS,
+    blocks_per_wave: int = BLOCKS_PER_WAVE,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of each query's ``k`` best documents.
 
     ``queries`` has an integer ``query_id`` and a ``text`` of any length; other columns are ignored.
     A term that ``df`` of ``N`` documents hold weighs ``floor(1000 ln((2N + 2) / (2df + 1)))`` each
     time it occurs in a query, and a score sums weight times impact. Only scores above 0 are given,
-    and ties go to the smaller id. A task takes queries with about ``block_terms`` terms in all.
+    and ties go to the smaller id. A task takes queries with about ``block_terms`` terms in all,
+    and the shuffle holds the postings for ``blocks_per_wave`` such blocks at a time.
 
     A query without an id, or with a null, empty or unknown text, has no rows, and none has any if
     the index is empty. Of queries that share an id, the greatest text stands for all. A document
@@ -146,15 +148,6 @@ def search(
     n_blocks = terms.count() // block_terms + 1
     terms = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
 
-    asked = terms.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("query_id", "term", "weight"))).alias("asked")
-    )
-    tiles = index.shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    tiles = join_summary(tiles, asked, ["block"]).selectExpr(
-        "shard AS tile_shard", "block AS tile_block", "doc_ids", "lengths", "asked"
-    )
-    needed = join_summary(index.postings, terms.select("term", "block").distinct(), ["term"])
-
     def search_tile(postings: pa.Table, tile: pa.Table) -> pa.Table:
         def flat(table: pa.Table, column: str) -> np.ndarray:
             return numbers(pc.list_flatten(table[column]))
@@ -172,8 +165,20 @@ def search(
                 hits.append([np.full(len(doc_ids), query_ids[start]), doc_ids, scores])
         return pa.table([*map(np.concatenate, zip(*hits))], ["query_id", "doc_id", "score"])
 
-    by_tile = needed.groupBy("shard", "block").cogroup(tiles.groupBy("tile_shard", "tile_block"))
-    return merge_shards(by_tile.applyInArrow(search_tile, _HITS), "doc_id", k)
+    def search_wave(wave: range) -> DataFrame:
+        own = terms.where(F.col("block").between(wave[0], wave[-1]))
+        asked = own.groupBy("block").agg(
+            F.sort_array(F.collect_list(F.struct("query_id", "term", "weight"))).alias("asked")
+        )
+        each_block = f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS block"
+        tiles = join_summary(index.shards.selectExpr("*", each_block), asked, ["block"]).selectExpr(
+            "shard AS tile_shard", "block AS tile_block", "doc_ids", "lengths", "asked"
+        )
+        needed = join_summary(index.postings, own.select("term", "block").distinct(), ["term"])
+        met = needed.groupBy("shard", "block").cogroup(tiles.groupBy("tile_shard", "tile_block"))
+        return merge_shards(met.applyInArrow(search_tile, _HITS), "doc_id", k)
+
+    return in_waves(search_wave, n_blocks, blocks_per_wave)
 
 
 def _weighted_terms(index: TermIndex, queries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ are probed, largest bound first, for as long as a candidate can still get in (Tu
 "Query evaluation: strategies and optimizations", 1995).
 
 Candidates are dealt into shards and queries into blocks, both of bounded size. A task searches one
-shard for one block, and the shards' hits are merged.
+shard for one block, and the shards' hits are merged. Blocks take their turn in waves.
 """
 
 from collections.abc import Iterator
@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import numbers, owners_of, ranges
-from poolscope.llm.frames import use_small_batches
-from poolscope.llm.ranking import merge_shards
+from poolscope.llm.frames import settle, use_small_batches
+from poolscope.llm.ranking import BLOCKS_PER_WAVE, in_waves, merge_shards
 
 TILE_COMPONENTS = 4 << 20
 WINDOW_VECTORS = 4096
 QUERIES_AT_ONCE = 256
+COPIES_AT_ONCE = 64
 # A probe costs far more than a traversed posting, so non-essential bounds may add up to only this
 # fraction of the score to beat. Any fraction up to 1 gives the same hits.
 NON_ESSENTIAL_SHARE = 0.5
@@ -62,12 +63,14 @@ def top_inner_products(
     k: int = 20,
     skip_own: bool = False,
     tile_components: int = TILE_COMPONENTS,
+    blocks_per_wave: int = BLOCKS_PER_WAVE,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
 
     Both tables have ``vec_id`` and the integer array ``vector``; other columns are ignored. Ties go
     to the smaller id. With ``skip_own`` a query does not find the candidate that has its id. A
     shard or block holds about ``tile_components`` numbers, and at least one vector of any length.
+    The shuffle holds the tiles of ``blocks_per_wave`` blocks at a time.
 
     A row with a null id, vector or component takes no part. Of rows that share an id, the greatest
     vector stands for all. A shorter or empty vector counts as filled up with zeros. If either table
@@ -79,12 +82,8 @@ def top_inner_products(
     use_small_batches(spark)
     blocks, n_blocks = _packed(queries, tile_components, 1)
     shards, n_shards = _packed(candidates, tile_components, spark.sparkContext.defaultParallelism)
-    n_tiles = n_blocks * n_shards
-    of_block = f"sequence(part * {n_shards}, (part + 1) * {n_shards} - 1)"
-    of_shard = f"sequence(part, {n_tiles - 1}, {n_shards})"
-    sides = blocks.selectExpr("*", "true AS asks", f"explode({of_block}) AS tile").union(
-        shards.selectExpr("*", "false AS asks", f"explode({of_shard}) AS tile")
-    )
+    if n_blocks > blocks_per_wave:
+        blocks, shards = settle(blocks, "blocks", bulky=True), settle(shards, "shards", bulky=True)
 
     def search_tile(tile: pa.Table) -> pa.Table:
         if len(tile) < 2:
@@ -94,10 +93,37 @@ def top_inner_products(
         pairs = {"query_id": query_ids[hits.queries], "vec_id": vec_ids[hits.rows]}
         return pa.table(pairs | {"score": hits.scores})
 
-    # Tiles are small for their work, so their tasks are not left to be merged by size.
-    tiles = sides.repartition(min(2 * n_tiles, _MAX_TASKS), "tile").groupBy("tile")
-    hits = tiles.applyInArrow(search_tile, _HITS)
-    return merge_shards(hits.where("query_id != vec_id") if skip_own else hits, "vec_id", k)
+    def search_wave(wave: range) -> DataFrame:
+        own = blocks.where(F.col("part").between(wave[0], wave[-1]))
+        asking = copies(own, len(wave), n_shards).selectExpr(
+            "*", "true AS asks", f"(part - {wave[0]}) * {n_shards} + copy AS tile"
+        )
+        searched = copies(shards, n_shards, len(wave)).selectExpr(
+            "*", "false AS asks", f"copy * {n_shards} + part AS tile"
+        )
+        # Tiles are small for their work, so their tasks are not left to be merged by size.
+        n_tasks = min(2 * len(wave) * n_shards, _MAX_TASKS)
+        tiles = asking.union(searched).repartition(n_tasks, "tile").groupBy("tile")
+        hits = tiles.applyInArrow(search_tile, _HITS)
+        return merge_shards(hits.where("query_id != vec_id") if skip_own else hits, "vec_id", k)
+
+    return in_waves(search_wave, n_blocks, blocks_per_wave)
+
+
+def copies(parts: DataFrame, n_parts: int, count: int, at_once: int = COPIES_AT_ONCE) -> DataFrame:
+    """Each of ``n_parts`` large rows ``count`` times, with the numbers ``copy`` from 0.
+
+    A row is copied at most ``at_once`` times; its copies are then spread and copied in their turn.
+    """
+    rows, steps = parts.selectExpr("*", "0L AS copy"), [1]
+    while steps[-1] * at_once < count:
+        steps.append(steps[-1] * at_once)
+    for step in reversed(steps):
+        last = f"least(copy + {step * at_once}, {count}) - 1"
+        rows = rows.withColumn("copy", F.expr(f"explode(sequence(copy, {last}, {step}L))"))
+        if step > 1:
+            rows = rows.repartition(min(n_parts * count // step + 1, _MAX_TASKS), "part", "copy")
+    return rows
 
 
 def search_shard(queries: np.ndarray, vectors: np.ndarray, k: int) -> Hits:

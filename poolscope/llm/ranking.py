@@ -1,8 +1,15 @@
 """The last step of a sharded search: one ranking from the best hits of every shard."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolscope.llm.frames import settle
+from poolscope.runtime import union_all
+
+BLOCKS_PER_WAVE = 8
+
 
 def merge_shards(hits: DataFrame, id_column: str, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``id_column`` and ``score`` of each query's ``k`` highest ``hits``.
@@ -13,3 +20,19 @@ def merge_shards(hits: DataFrame, id_column: str, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), id_column)
     rank = F.row_number().over(best_first).alias("rank")
     return hits.select("query_id", rank, id_column, "score").where(F.col("rank") <= k)
+
+
+def in_waves(
+    search: Callable[[range], DataFrame], n_blocks: int, blocks_per_wave: int
+) -> DataFrame:
+    """The rankings of all blocks of queries, which ``search`` is given a range at a time.
+
+    Every block needs its own copy of the shards. So a wave's rankings are stored, and its shuffle
+    files freed, before the next begins: the disk in use does not grow with the number of queries.
+    """
+    if blocks_per_wave < 1:
+        raise ValueError("blocks_per_wave must be at least 1")
+    blocks = range(n_blocks)
+    *earlier, last = (blocks[at : at + blocks_per_wave] for at in blocks[::blocks_per_wave])
+    stored = [settle(search(wave), "rankings", bulky=True) for wave in earlier]
+    return union_all([*stored, search(last)])
