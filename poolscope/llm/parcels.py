@@ -77,7 +77,7 @@ class Route:
         return self._seal(hop + 1, arrived["sender"][0].as_py() // self.fan_in, receivers, columns)
 
     def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
-        """A receiver's records, by sender and then as packed: each one's sender, and the columns."""
+        """A receiver's records, by sender and then as packed: their senders, and the columns."""
         return self._open(self.hops, parcels)
 
     def _seal(

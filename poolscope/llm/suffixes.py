@@ -127,7 +127,7 @@ class _Sampling:
 
     @property
     def layout(self) -> list:
-        """A travelling suffix: its document, the fields of ``_Anchors``, and the bytes around it."""
+        """A suffix as it travels: its document, its place and reach, and the bytes around it."""
         return ["i8", "u4", "u2", "u2", ("u1", (self.choices,)), ("u1", (self.window,))]
 
     def anchors(self, docs: pa.Table | pa.RecordBatch) -> Keys:
