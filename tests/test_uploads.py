@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poolscope.plans import load, manifest, queries
+from poolscope.runtime import MANY_FILES_SETTINGS
 from poolscope.sources import folders, json_arrays, uploads
 from poolscope.sources.schemas import FEED_TABLES, ORCA_POSITIONS, ORCA_TICKS
 from poolscope.sources.store import Store, Version
@@ -260,6 +261,47 @@ def test_a_folder_is_listed_a_page_at_a_time(spark, tmp_path, monkeypatch):
     assert held == [3, 6, 7]
 
 
+def test_listing_a_folder_takes_no_call_to_the_jvm_per_file(spark, tmp_path, monkeypatch):
+    for number in range(1000):
+        land(tmp_path, f"é {number}", "x" * number, modified=number + 1)
+    monkeypatch.setattr(folders, "ENTRIES_AT_ONCE", 400)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(a[0]) or send(*a, **k))
+    found = sorted(folders.walk(spark, str(tmp_path)))
+    assert found == sorted((f"é {n}", n, 1000 * (n + 1)) for n in range(1000))
+    assert sum(command.startswith("c\n") for command in calls) < 250
+
+
+def test_small_files_share_tasks_in_a_session_with_default_settings(spark, tmp_path):
+    plain, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    for name in MANY_FILES_SETTINGS:
+        plain.conf.unset(name)
+    for number in range(300):
+        land(tmp_path / "landing", key(number), positions("a"))
+    job = SnapshotIngest(plain, str(tmp_path / "history"), str(tmp_path / "landing"))
+    running = job.start({})
+    assert [query.id for query in plain.streams.active] == [running.id]
+    running.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(running.runId))
+    stages = [tracker.getStageInfo(number) for one in jobs for number in one.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 100
+    assert pubkeys(job.history) == "a" * 300
+    assert not MANY_FILES_SETTINGS.keys() & plain.conf.getAll.keys()
+
+
+def test_many_pages_of_replaced_files_rewrite_their_snapshot_once(spark, tmp_path, monkeypatch):
+    history, opened, read = RawHistory(spark, tmp_path / "history"), [], uploads.blocks_of_files
+    monkeypatch.setattr(uploads, "PAGE_FILES", 2)
+    monkeypatch.setattr(uploads, "blocks_of_files", lambda *of: opened.append(of[1]) or read(*of))
+    for modified, names in ((1000, "abc"), (2000, "xyz")):
+        for number, name in enumerate(names):
+            land(tmp_path / "landing", key(number), positions(name), modified)
+        load.load_uploads(UploadFolder(spark, tmp_path / "landing"), history)
+        assert pubkeys(history) == names
+    assert history.next_number() == 2 and [*map(len, opened)] == [2, 1, 2, 1]
+
+
 def test_the_manifest_is_merged_from_listings_of_parts_of_a_folder(spark, tmp_path):
     folder, store = tmp_path / "landing", Store(spark, tmp_path / "manifest")
 
