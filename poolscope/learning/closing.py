@@ -88,17 +88,23 @@ def train_close_model(raw: Tables, store: Store) -> DataFrame:
         ]
     ).fit(union_all([examples.where("NOT held_out"), prior]).fillna(0.0, list(FEATURES)))
 
-    scored = score_positions(model, examples.where("held_out"))
-    quality = scored.selectExpr("count(*) AS positions", "count_if(closed) AS closed").first()
+    with store.writing() as version:
+        model.save(version.path(MODEL))
+        # A freshly fitted model drags its session into every task by way of its training summary,
+        # and a session that has made an ``Observation`` cannot be serialized. A saved one has none.
+        saved = PipelineModel.load(version.path(MODEL))
+        scored = score_positions(saved, examples.where("held_out"))
+        version.write(QUALITY, _quality(scored))
+    return scored.select(*POSITION_KEY, "pool", "closed", "probability")
+
+
+def _quality(scored: DataFrame) -> DataFrame:
+    counts = scored.selectExpr("count(*) AS positions", "count_if(closed) AS closed").first()
     area = None
-    if 0 < quality["closed"] < quality["positions"]:
+    if 0 < counts["closed"] < counts["positions"]:
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
-    report = constant_rows(
-        store.spark,
-        [{**quality.asDict(), "area_under_roc": area}],
+    return constant_rows(
+        scored.sparkSession,
+        [{**counts.asDict(), "area_under_roc": area}],
         "positions bigint, closed bigint, area_under_roc double",
     )
-    with store.writing() as version:
-        model.save(version.path(MODEL))
-        version.write(QUALITY, report)
-    return scored.select(*POSITION_KEY, "pool", "closed", "probability")

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from poolscope.definitions import definition
@@ -168,3 +169,9 @@ def test_a_history_without_any_variation_is_no_error(spark, tmp_path, job, rows)
         raydium_pools_raw=[raydium_pool("r", T1)],
     )
     assert len(dicts(job(raw, Store(spark, tmp_path)))) == rows
+
+
+def test_the_close_model_scores_in_a_session_that_has_observed_metrics(spark, sample_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scored = dicts(queries.position_close_model(spark, sample_dir))
+    assert scored and all(0 <= row["probability"] <= 1 for row in scored)
