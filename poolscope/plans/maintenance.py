@@ -46,13 +46,15 @@ def pool_totals(spark: SparkSession, raw: Tables) -> DataFrame:
     )
 
 
-def export_history(raw: Tables, landing: Landing, token: str) -> DataFrame:
+def export_history(
+    raw: Tables, landing: Landing, token: str, compression: str | None = None
+) -> DataFrame:
     """Write every raw row to ``landing`` as runs of ``token``; gives the rows read back per key.
 
     ``tickArrays`` is written as a JSON string, so that even cut text reads back unchanged.
     """
     records = {table: with_types(raw[name], table.schema) for name, table in RAW_TABLES.items()}
-    runs = landing.write(token, records)
+    runs = landing.write(token, records, compression=compression)
 
     def read_back(table: RawTable) -> DataFrame:
         key = snapshot_key(table, F.col("token"), F.col("stamp")).alias("object_key")

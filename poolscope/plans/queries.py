@@ -311,12 +311,19 @@ def snapshot_manifest(
 
 
 def write_snapshot_json(
-    spark: SparkSession, source: str, target: str | None = None, token: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    token: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
-    """Export the raw history as JSON in the landing layout; gives the rows under each key."""
+    """Export the raw history as JSON in the landing layout; gives the rows under each key.
+
+    ``compression="none"`` gives plain text, which takes over ten times the space.
+    """
     landing = Landing(spark, target or work_folder(spark, "export"))
     raw = open_tables(spark, source)
-    return maintenance.export_history(raw, landing, token or session_token(spark))
+    return maintenance.export_history(raw, landing, token or session_token(spark), compression)
 
 
 def compact_raw_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

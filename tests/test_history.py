@@ -1,5 +1,6 @@
 """Loading, exporting and compacting the raw history."""
 
+import gzip
 import json
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -261,6 +262,14 @@ def test_an_export_writes_nulls_and_replaces_only_its_snapshots(spark, tmp_path)
     assert '"liquidity":null' in written.read_text()
 
 
+def test_an_export_takes_a_fraction_of_the_size_of_its_text(spark, sample_dir, tmp_path):
+    listed = tuples(queries.write_snapshot_json(spark, sample_dir, str(tmp_path)), "row_count")
+    files = [path.read_bytes() for path in tmp_path.glob("*/*/token=*/*/*/part-*")]
+    text = b"".join(map(gzip.decompress, files))
+    assert len([*map(json.loads, text.splitlines())]) == sum(count for (count,) in listed)
+    assert 4 * sum(map(len, files)) < len(text)
+
+
 def test_compaction_keeps_each_distinct_row_once(spark, rough_dir, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     report = tuples(queries.compact_raw_history(spark, rough_dir, first))
