@@ -81,7 +81,7 @@ def compact_history(raw: Tables, copy: RawHistory) -> DataFrame:
         else:
             rows = raw[table.name].withColumn(SOURCE_KEY, F.lit(None).cast("string"))
         once = rows.groupBy(table.schema.names).agg(F.min(SOURCE_KEY).alias(SOURCE_KEY))
-        add_raw_rows(version, table.name, once)
+        add_raw_rows(version, table.name, once, sized_as=rows)
 
     version, logs = copy.begin(), [LEDGER, LOADED_RUNS, ARRIVAL_LOG] if is_history else []
     copy_logs = [partial(log.add, version, log.read(raw)) for log in logs]
