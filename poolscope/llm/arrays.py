@@ -61,15 +61,23 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def order_by(*columns: np.ndarray) -> np.ndarray:
     """The stable sort order by columns of unsigned 32-bit values, the first most significant.
 
-    Sorting values with their index packed in is several times faster than ``lexsort``.
+    Sorting values with their index packed in is several times faster than ``lexsort``. Columns
+    share a pass as far as their bits fit beside the index.
     """
-    order = None
-    for column in reversed(columns):
-        packed = (column if order is None else column[order]).astype(np.uint64)
-        packed <<= 32
-        packed |= np.arange(len(packed), dtype=np.uint64)
+    size, left, order = len(columns[0]), [column.astype(np.uint32) for column in columns], None
+    widths = [int(column.max(initial=0)).bit_length() for column in left]
+    if len(left) == 1 and widths[0] <= 16:
+        # NumPy sorts such narrow values by radix.
+        return np.argsort(left[0].astype(np.uint16), kind="stable")
+    while left:
+        packed, used = np.arange(size, dtype=np.uint64), size.bit_length()
+        while left and used + widths[-1] <= 64:
+            digits = (left.pop() if order is None else left.pop()[order]).astype(np.uint64)
+            digits <<= used
+            packed |= digits
+            used += widths.pop()
         packed.sort()
-        packed &= LOW_32
+        packed &= np.uint64((1 << size.bit_length()) - 1)
         order = packed.view(np.int64) if order is None else order[packed.view(np.int64)]
     return order
 

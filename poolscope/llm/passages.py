@@ -26,7 +26,7 @@ The others are verified, earliest first, only until no such word is left.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -228,7 +228,9 @@ def compact_windows(tokens: np.ndarray, counts: np.ndarray, span: int, n_hashes:
 
 def _previous(tokens: np.ndarray) -> np.ndarray:
     """For each position, the last one before it with the same token, or -1."""
-    by_token, previous = order_by(tokens >> 32, tokens & LOW_32), np.full(len(tokens), -1)
+    by_token, previous = order_by(tokens >> 32), np.full(len(tokens), -1)
+    # The high bits leave hardly any out of order, which a merge sort mends in one pass.
+    by_token = by_token[np.argsort(tokens[by_token], kind="stable")]
     again = np.flatnonzero(np.diff(tokens[by_token]) == 0)
     previous[by_token[again + 1]] = by_token[again]
     return previous
@@ -250,15 +252,17 @@ def _possible_passages(
     They are half-open spans of shingles, with rising starts and ends. ``gaps`` may say how many
     shingles of its own the other passage is known to have before each shared one.
     """
-    at = np.flatnonzero(is_shared)
-    rank, text = np.arange(len(at)), np.searchsorted(np.cumsum(counts), at, "right")
+    at, offsets = np.flatnonzero(is_shared), offsets_of(counts)
     # A passage has enough if the surplus does not fall over it; it drops from one text to the next.
-    surplus = rank - likeness.threshold * (at + np.cumsum(gaps))
-    surplus -= 2 * np.cumsum(counts)[text] - counts[text]
-    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
-    last = np.searchsorted(-best_ahead, 1e-6 + 1 - likeness.threshold - surplus, "right") - 1
-    fits = (at[last] + 1 - at >= likeness.span) & (last + 1 - rank >= likeness.min_overlap)
-    starts, ends = at[fits], np.maximum.accumulate(at[last[fits]] + 1)
+    surplus = np.arange(len(at)) - likeness.threshold * (at + np.cumsum(gaps))
+    surplus -= np.repeat(offsets[:-1] + offsets[1:], np.diff(at.searchsorted(offsets)))
+    # A maximal one starts at a surplus below all before it, and ends at one above all after it.
+    first = np.flatnonzero(changes(np.minimum.accumulate(surplus)))
+    peaks = len(at) - 1 - np.flatnonzero(changes(np.maximum.accumulate(surplus[::-1])))[::-1]
+    bound = 1e-6 + 1 - likeness.threshold - surplus[first]
+    last = peaks[np.searchsorted(-surplus[peaks], bound, "right") - 1]
+    fits = (at[last] + 1 - at[first] >= likeness.span) & (last + 1 - first >= likeness.min_overlap)
+    starts, ends = at[first[fits]], at[last[fits]] + 1
     maximal, _ = runs(ends)
     return starts[maximal], ends[maximal]
 
@@ -809,12 +813,15 @@ def _telling_shingles(
     """
     level = 4 * commonness.astype(np.int16) + (tokens >> 62).astype(np.int16)
     # Rare shingles mostly lead to the same few partners, so many cost less than a common one.
-    cost = np.int64(2 ** (np.minimum(commonness, 80) / 4) - 2) ** 2
+    cost = (np.int64(2 ** (np.minimum(np.arange(256), 80) / 4) - 2) ** 2)[commonness]
     is_taken, is_left = np.zeros(len(tokens), bool), commonness > 0
 
     def within(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        begin, end = merge_spans(starts, ends)
-        return ranges(begin, end - begin)
+        """The union of spans whose starts and ends never fall."""
+        opens = np.ones(len(starts) + 1, bool)
+        opens[1:-1] = starts[1:] > ends[:-1]
+        begin = starts[opens[:-1]]
+        return ranges(begin, ends[opens[1:]] - begin)
 
     while True:
         starts, ends = _possible_passages(likeness, counts, is_left)
@@ -822,15 +829,17 @@ def _telling_shingles(
         if not (inside := earliest <= latest).any():
             return is_taken
         first, last, at = first[inside], last[inside], np.flatnonzero(is_left)
-        lo, hi = at.searchsorted([starts[earliest[inside]], ends[latest[inside]]])
-        onward, up_to = at.searchsorted([first, last + 1])
-        is_rarest = level[at] == level[at].min()
-        before, rarest_before = offsets_of(cost[at]), offsets_of(cost[at] * is_rarest)
-        on_sides = before[up_to] - before[lo], before[hi] - before[onward]
-        choice = np.argmin([*on_sides, rarest_before[hi] - rarest_before[lo]], axis=0)
-        is_taken[at[within(lo[choice == 0], up_to[choice == 0])]] = True
-        is_taken[at[within(onward[choice == 1], hi[choice == 1])]] = True
-        first, last, lo, hi = (column[choice == 2] for column in (first, last, lo, hi))
+        lo, hi = at.searchsorted(starts)[earliest[inside]], at.searchsorted(ends)[latest[inside]]
+        onward, up_to = at.searchsorted(first), at.searchsorted(last + 1)
+        levels, costs = level[at], cost[at]
+        is_rarest = levels == levels.min()
+        before, rarest_before = offsets_of(costs), offsets_of(costs * is_rarest)
+        on_left, on_right = before[up_to] - before[lo], before[hi] - before[onward]
+        by_side = np.minimum(on_left, on_right) <= rarest_before[hi] - rarest_before[lo]
+        left, right = by_side & (on_left <= on_right), by_side & (on_left > on_right)
+        is_taken[at[within(lo[left], up_to[left])]] = True
+        is_taken[at[within(onward[right], hi[right])]] = True
+        first, last, lo, hi = (column[~by_side] for column in (first, last, lo, hi))
         around = within(lo, hi)
         is_taken[at[around]] |= is_rarest[around]
         is_left[:] = False
@@ -923,26 +932,30 @@ def _similar_spans(
     until the widest passages match, or the bound or a lack of open words rules it out.
     """
     kinds, codes = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
-    sides = np.split(codes, [len(ours)])
+    sides = codes[: len(ours)], codes[len(ours) :]
     span, tail, threshold = likeness.span, likeness.shingle_words - 1, likeness.threshold
+    min_overlap, credit = likeness.min_overlap, (1 + threshold) / 2 * np.arange(len(codes))
 
+    # The halves of a box keep all of its edges but one.
+    @lru_cache(maxsize=8)
     def tally(side: int, start: int, end: int) -> np.ndarray:
         return np.bincount(sides[side][start:end], minlength=len(kinds))
 
-    def gains(side: int, edges: tuple, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    def gains(side: int, edges: tuple, is_shared: np.ndarray) -> tuple[np.ndarray, ...]:
         """Starts and ends at shared shingles, each with the most that a passage there can gain.
 
         The overlap is at most the mean of the two sides' shared shingles, so the gains of two
         near duplicates add up to 0 or more.
         """
         first, last_start, first_end, end = edges
-        at = first + shared[sides[side][first:end]].nonzero()[0]
-        score = (1 + threshold) / 2 * np.arange(len(at)) - threshold * at
-        count = len(at) - likeness.min_overlap + 1
+        at = is_shared.take(sides[side][first:end]).nonzero()[0]
+        at += first
+        score = credit[: len(at)] - threshold * at
+        count = len(at) - min_overlap + 1
         starts, ends = at[:count], at[-count:] + 1
-        low = np.where(starts <= min(last_start, end - span), score[:count], np.inf)
-        high = np.where(ends >= max(first_end, first + span), score[-count:], -np.inf)
-        high += (1 - threshold) / 2 + 1e-6
+        low, high = score[:count], score[-count:] + ((1 - threshold) / 2 + 1e-6)
+        low[starts.searchsorted(min(last_start, end - span), "right") :] = np.inf
+        high[: ends.searchsorted(max(first_end, first + span))] = -np.inf
         by_start = np.maximum.accumulate(high[::-1])[::-1] - low
         return starts, by_start, ends, high - np.minimum.accumulate(low)
 
@@ -951,23 +964,25 @@ def _similar_spans(
         box = boxes.pop()
         first, last_start, first_end, end = box[0]
         words = is_open[first : end + tail]
-        if not len(wanted := first + words.nonzero()[0]):
+        if not len(wanted := words.nonzero()[0]):
             continue
-        box[0] = first, min(last_start, wanted[-1]), max(first_end, wanted[0] + 1 - tail), end
+        first_open, last_open = first + wanted.item(0), first + wanted.item(-1)
+        box[0] = first, min(last_start, last_open), max(first_end, first_open + 1 - tail), end
         widest = [tally(side, box[side][0], box[side][3]) for side in (0, 1)]
         shared = np.minimum(*widest)
-        if (overlap := shared.sum()) < likeness.min_overlap:
+        if (overlap := shared.sum()) < min_overlap:
             continue
         certain = np.maximum(*(tally(side, box[side][1], box[side][2]) for side in (0, 1)))
         if overlap / np.maximum(certain, shared).sum() < threshold:
             continue
-        options = [gains(side, box[side], shared) for side in (0, 1)]
-        best, tight = [by_start.max() for _, by_start, _, _ in options], []
+        is_shared = shared.astype(bool)
+        options = [gains(side, box[side], is_shared) for side in (0, 1)]
+        best, tight = [by_start.item(by_start.argmax()) for _, by_start, _, _ in options], []
         if sum(best) < 0:
             continue
         for (starts, by_start, ends, by_end), other in zip(options, reversed(best)):
             starts, ends = starts[by_start >= -other], ends[by_end >= -other]
-            tight.append((starts[0], starts[-1], ends[0], ends[-1]))
+            tight.append((starts.item(0), starts.item(-1), ends.item(0), ends.item(-1)))
         if any(new[::3] != old[::3] for new, old in zip(tight, box)):
             boxes.append(tight)
         elif (similarity := overlap / np.maximum(*widest).sum()) >= threshold:
