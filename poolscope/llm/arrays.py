@@ -29,7 +29,9 @@ def share_of(hashes: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive groups begins, followed by the total."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    offsets = np.zeros(len(counts) + 1, np.int64)
+    offsets[1:] = counts
+    return offsets.cumsum(out=offsets)
 
 
 def owners_of(counts: np.ndarray) -> np.ndarray:
@@ -82,6 +84,27 @@ def order_by(*columns: np.ndarray) -> np.ndarray:
     return order
 
 
+def representatives(values: np.ndarray) -> np.ndarray:
+    """For each unsigned 64-bit value, the one index that stands for all that are equal to it.
+
+    Values are hashed to slots, and those whose slot went to another value try again. That needs
+    no sort, and is several times faster than ``unique`` or Arrow's dictionary encoding.
+    """
+    found = left = np.arange(len(values))
+    while len(left):
+        values, bits = values * GOLDEN, len(left).bit_length() + 1
+        slots, owners = (values >> 64 - bits).view(np.int64), np.empty(1 << bits, np.uint32)
+        owners[slots] = np.arange(len(left), dtype=np.uint32)
+        owner = owners.take(slots).astype(np.int64)
+        lost = np.flatnonzero(values.take(owner) != values)
+        if left is found:
+            found = owner
+        else:
+            found[left] = left[owner]
+        left, values = left[lost], values[lost]
+    return found
+
+
 def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label, an unsigned 32-bit value, with the ascending indexes that have it."""
     order = order_by(labels)

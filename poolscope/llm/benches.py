@@ -19,6 +19,7 @@ from poolscope.operators.joins import join_summary
 
 BENCH_BYTES = 1 << 20
 VISITORS_PER_TURN = 512
+_COMMON_SHARE = 1 / 32
 
 # A stretch is known by its document and its first word there.
 STRETCH = ["doc_id", "first_word"]
@@ -81,15 +82,29 @@ def visit_holders(
 
 
 class Holdings:
-    """How often each of some consecutive sequences of ``counts`` tokens holds each token."""
+    """How often each of some consecutive sequences of ``counts`` tokens holds each token.
+
+    A rare token lists its holders. A common one has a row with a count for every sequence, which
+    is far quicker to read on a bench of near copies.
+    """
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray):
         coded = pa.array(tokens).dictionary_encode()
+        self._tokens, self._size = coded.dictionary, len(counts)
         order = order_by(kinds := numbers(coded.indices))
         kinds, holders = kinds[order], owners_of(counts)[order]
-        first, self._counts = runs(kinds, holders)
-        self._tokens, self._holders, self._size = coded.dictionary, holders[first], len(counts)
-        self._offsets = offsets_of(np.bincount(kinds[first], minlength=len(self._tokens) + 1))
+        first, repeats = runs(kinds, holders)
+        kinds, holders = kinds[first], holders[first]
+        repeats = repeats.astype(np.min_scalar_type(repeats.max(initial=0)))
+
+        n_holders = np.bincount(kinds, minlength=len(self._tokens) + 1)
+        is_common = n_holders > max(self._size * _COMMON_SHARE, 1)
+        # Row 0 stays empty, for the rare tokens.
+        self._row_of, in_row = np.cumsum(is_common) * is_common, is_common[kinds]
+        self._rows = np.zeros((is_common.sum() + 1, self._size), repeats.dtype)
+        self._rows[self._row_of[kinds[in_row]], holders[in_row]] = repeats[in_row]
+        self._holders, self._counts = holders[~in_row], repeats[~in_row]
+        self._offsets = offsets_of(n_holders * ~is_common)
 
     def kinds_of(self, tokens: np.ndarray) -> np.ndarray:
         """The number by which each token is known here; those that nobody holds share one."""
@@ -97,15 +112,19 @@ class Holdings:
 
     def overlaps(self, kinds: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         """Each sequence's overlap with the multiset that has so many ``repeats`` of ``kinds``."""
-        kind, at = self._entries(kinds)
-        shared = np.minimum(self._counts[at], repeats[kind])
-        return np.bincount(self._holders[at], shared, self._size)
+        repeats = np.minimum(repeats, np.iinfo(self._rows.dtype).max).astype(self._rows.dtype)
+        (kind, at), rows = self._entries(kinds), self._row_of[kinds]
+        rare = np.minimum(self._counts[at], repeats[kind])
+        common = np.minimum(self._rows[rows[rows > 0]], repeats[rows > 0, None])
+        return np.bincount(self._holders[at], rare, self._size) + common.sum(0, np.uint32)
 
     def table(self, kinds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """The counts of distinct ``kinds``, with a row for each of the ``chosen`` sequences."""
         row_of = np.full(self._size, len(chosen))
         row_of[chosen] = np.arange(len(chosen))
-        (kind, at), table = self._entries(kinds), np.zeros((len(chosen) + 1, len(kinds)), np.int32)
+        # One more row takes the entries of all other sequences.
+        table = self._rows.take(np.append(chosen, 0)[:, None] + self._size * self._row_of[kinds])
+        kind, at = self._entries(kinds)
         table[row_of[self._holders[at]], kind] = self._counts[at]
         return table[:-1]
 

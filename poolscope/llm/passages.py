@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.llm.arrays import (
@@ -47,6 +47,7 @@ from poolscope.llm.arrays import (
     order_by,
     owners_of,
     ranges,
+    representatives,
     runs,
     scramble,
     sliding_min,
@@ -65,6 +66,7 @@ ADDED = (
 _FEW_PARTNERS = 2
 _STARTS_PER_EXCERPT = 1024
 _CELLS_AT_ONCE = 1 << 20
+_SHINGLES_AT_ONCE = 1 << 16
 # Pairs of spans with fewer shingles are cheaper to narrow down together than to search one by one.
 _SHORT_PAIR = 1500
 _SOURCE = ["source_id", "source_word"]
@@ -147,8 +149,9 @@ def repeated_passages(
     indexed = settle(indexed, "excerpts", bulky=True)
     long_enough = indexed.where(F.col("n_words") >= likeness.passage_words)
     copied = copies.join(long_enough.selectExpr("doc_id AS first_id", "n_words"), "first_id")
-    found = _match(indexed.where("NOT is_region"), likeness)
-    found = _match_longer(indexed.where("is_region"), found, likeness)
+    earliest = _earliest(indexed)
+    found = _match(indexed.where("NOT is_region"), earliest, likeness)
+    found = _match_longer(indexed.where("is_region"), earliest, found, likeness)
     return copied.selectExpr(
         "doc_id",
         "0L AS start",
@@ -179,6 +182,17 @@ def remove_passages(
     return blocks.extend(docs, _cut, ADDED, stretches)
 
 
+class Shingles(NamedTuple):
+    """The shingles of some texts, end to end, and how many each has."""
+
+    tokens: np.ndarray
+    counts: np.ndarray
+
+    def take(self, texts: np.ndarray) -> "Shingles":
+        counts = self.counts[texts]
+        return Shingles(self.tokens[ranges(offsets_of(self.counts)[texts], counts)], counts)
+
+
 class Windows(NamedTuple):
     """Compact windows: the passages that start from ``lo`` to ``hi`` have their min-hash at
     ``centre``. ``key`` names that token and the hash function ``function``."""
@@ -252,19 +266,27 @@ def _possible_passages(
     They are half-open spans of shingles, with rising starts and ends. ``gaps`` may say how many
     shingles of its own the other passage is known to have before each shared one.
     """
-    at, offsets = np.flatnonzero(is_shared), offsets_of(counts)
+    at = np.flatnonzero(is_shared)
+    lo, hi = _possible_among(likeness, offsets_of(counts), at, gaps)
+    return at[lo], at[hi - 1] + 1
+
+
+def _possible_among(
+    likeness: Likeness, offsets: np.ndarray, at: np.ndarray, gaps: np.ndarray | int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same as half-open spans of ``at``, the positions of the shared shingles."""
     # A passage has enough if the surplus does not fall over it; it drops from one text to the next.
     surplus = np.arange(len(at)) - likeness.threshold * (at + np.cumsum(gaps))
     surplus -= np.repeat(offsets[:-1] + offsets[1:], np.diff(at.searchsorted(offsets)))
     # A maximal one starts at a surplus below all before it, and ends at one above all after it.
-    first = np.flatnonzero(changes(np.minimum.accumulate(surplus)))
-    peaks = len(at) - 1 - np.flatnonzero(changes(np.maximum.accumulate(surplus[::-1])))[::-1]
+    first = np.flatnonzero(changes(np.fmin.accumulate(surplus)))
+    peaks = len(at) - 1 - np.flatnonzero(changes(np.fmax.accumulate(surplus[::-1])))[::-1]
     bound = 1e-6 + 1 - likeness.threshold - surplus[first]
     last = peaks[np.searchsorted(-surplus[peaks], bound, "right") - 1]
     fits = (at[last] + 1 - at[first] >= likeness.span) & (last + 1 - first >= likeness.min_overlap)
-    starts, ends = at[first[fits]], at[last[fits]] + 1
-    maximal, _ = runs(ends)
-    return starts[maximal], ends[maximal]
+    first, last = first[fits], last[fits]
+    is_maximal = changes(last)
+    return first[is_maximal], last[is_maximal] + 1
 
 
 def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarray) -> pa.Table:
@@ -326,7 +348,22 @@ def _excerpts(likeness: Likeness, docs: pa.Table, keys: Keys, holders: np.ndarra
     return rows.select([field.split()[0] for field in _EXCERPTS.split(",")])
 
 
-def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
+def _earliest(stretches: DataFrame) -> Column:
+    """The aggregate that gives the earliest of some of these ``stretches``, as a struct.
+
+    Spark sorts all rows to find the least struct, but only hashes them for the least number. So
+    both fields share one long wherever their bits fit.
+    """
+    edges = stretches.agg(F.min("doc_id"), F.max("doc_id"), F.max("first_word")).first()
+    *id_bits, word_bits = ((edge or 0).bit_length() for edge in edges)
+    if max(id_bits) + word_bits > 63:
+        return F.min(F.struct(*STRETCH))
+    least = F.min(F.shiftleft("doc_id", word_bits) + F.col("first_word"))
+    fields = F.shiftright(least, word_bits), least.bitwiseAND((1 << word_bits) - 1)
+    return F.struct(*(field.alias(name) for field, name in zip(fields, STRETCH)))
+
+
+def _match(excerpts: DataFrame, earliest: Column, likeness: Likeness) -> DataFrame:
     """Rows of ``_MATCHES``, from ever more partners for the passages that are not covered yet."""
     texts, exact = excerpts.select(*STRETCH, "text"), replace(likeness, min_agreeing=1)
 
@@ -341,20 +378,22 @@ def _match(excerpts: DataFrame, likeness: Likeness) -> DataFrame:
         return _mapped(rows, partial(_rarest_shingles, likeness), _UNSETTLED, 1 << 17)
 
     windows = (_keys(excerpts, column) for column in ("probes", "postings"))
-    pairs = settle(_pairs(*windows, per_key=1), "pairs")
+    pairs = settle(_pairs(*windows, earliest, per_key=1), "pairs")
     found = verify(pairs, texts, likeness)
     unsettled = _stored(rarest(excerpts.join(pairs, STRETCH, "left_semi"), found), "unsettled")
     if unsettled.isEmpty():
         return found
     postings = wanted_postings(_keys(rarest(excerpts, found.limit(0))), _keys(unsettled))
     postings = _stored(postings, "postings")
-    pairs = settle(_pairs(_keys(unsettled), postings, _FEW_PARTNERS), "pairs")
+    pairs = settle(_pairs(_keys(unsettled), postings, earliest, _FEW_PARTNERS), "pairs")
     found = found.union(verify(pairs, unsettled.select(*texts.columns, "is_open"), exact))
     unsettled = rarest(unsettled.join(pairs, STRETCH, "left_semi"), found)
     return _with_the_rest(found, unsettled, texts, postings, partial(_meet, exact, False))
 
 
-def _match_longer(regions: DataFrame, found: DataFrame, likeness: Likeness) -> DataFrame:
+def _match_longer(
+    regions: DataFrame, earliest: Column, found: DataFrame, likeness: Likeness
+) -> DataFrame:
     """``found``, and rows of ``_MATCHES`` for the passages of any length that cover more words."""
     regions = regions.select(*STRETCH, "text", "commonness")
     texts, stretches = regions.drop("commonness"), F.collect_set(F.struct("start", "end"))
@@ -370,7 +409,8 @@ def _match_longer(regions: DataFrame, found: DataFrame, likeness: Likeness) -> D
     shared = "doc_id long, first_word long, keys array<long>"
     postings = _keys(_mapped(regions, partial(_shared_shingles, likeness), shared), "keys")
     probes = _keys(unsettled)
-    pairs = settle(_pairs(probes, wanted_postings(postings, probes), _FEW_PARTNERS), "pairs")
+    wanted = wanted_postings(postings, probes)
+    pairs = settle(_pairs(probes, wanted, earliest, _FEW_PARTNERS), "pairs")
     with_texts = pairs.join(unsettled.select(*STRETCH, "text", "is_open"), STRETCH).join(
         texts.toDF(*_SOURCE, "source_text"), _SOURCE
     )
@@ -398,6 +438,8 @@ def _mapped(rows: DataFrame, step: Callable, schema: str, slice_bytes: int = 1 <
     texts = [name for name in rows.columns if name.endswith("text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Once it has freed a large block, glibc reuses smaller ones instead of paging them in anew.
+        np.empty(24 << 20, np.uint8)
         for batch in slices(batches, slice_bytes, texts):
             yield from step(batch)
 
@@ -413,13 +455,13 @@ def _keys(rows: DataFrame, column: str = "probes") -> DataFrame:
     return rows.select(*STRETCH, F.explode(F.array_distinct(column)).alias("key"))
 
 
-def _pairs(probes: DataFrame, postings: DataFrame, per_key: int) -> DataFrame:
+def _pairs(probes: DataFrame, postings: DataFrame, earliest: Column, per_key: int) -> DataFrame:
     """Each probing excerpt with a few of earlier documents that are posted under one of its keys.
 
     A key's documents are hashed into ``per_key`` lots, of which each offers its earliest.
     """
     lots = postings.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(per_key)))
-    sources = lots.agg(F.min(F.struct(*STRETCH)).alias("source")).select("key", "source")
+    sources = lots.agg(earliest.alias("source")).select("key", "source")
     earlier = join_summary(probes, sources, ["key"]).where("source.doc_id < doc_id")
     return earlier.select(*STRETCH, "source.*").toDF(*STRETCH, *_SOURCE).distinct()
 
@@ -478,8 +520,9 @@ def _meet(likeness: Likeness, whole: bool, visitors: pa.Table, bench: pa.Table)
     """Rows of ``_MATCHES`` that cover all open words of ``visitors`` which the ``bench`` can cover,
     with passages of any length if ``whole``, and else of the least."""
     verify, bound = (_verified_whole, _may_cover_whole) if whole else (_compared, _may_cover)
-    holdings, holder_ids = Holdings(*_shingles(likeness, bench["text"])), numbers(bench["doc_id"])
-    (tokens, counts), marks = _shingles(likeness, visitors["text"]), Texts.of(visitors["is_open"])
+    visiting, seated = (_shingles(likeness, side["text"]) for side in (visitors, bench))
+    holdings, holder_ids = Holdings(*seated), numbers(bench["doc_id"])
+    (tokens, counts), marks = visiting, Texts.of(visitors["is_open"])
     names = list(zip(*(visitors[name].to_pylist() for name in STRETCH)))
     open_words = dict(zip(names, np.split(marks.data > 0, marks.offsets[1:-1])))
 
@@ -496,12 +539,13 @@ def _meet(likeness: Likeness, whole: bool, visitors: pa.Table, bench: pa.Table)
             left, count = left[count:], 4 * count
 
     waiting = [*map(partners, names, np.split(holdings.kinds_of(tokens), np.cumsum(counts)[:-1]))]
-    sources, found = bench.rename_columns([*_SOURCE, "source_text"]), []
+    sides = visitors.select([*STRETCH, "is_open"]), bench.select(STRETCH).rename_columns(_SOURCE)
+    shingles, found = Shingles(*map(np.concatenate, zip(visiting, seated))), []
     while turn := [(row, holder) for row, some in enumerate(waiting) for holder in next(some, ())]:
         matches = [
             match
-            for pairs in _paired(visitors, sources, *np.array(turn).T)
-            for batch in verify(likeness, pairs)
+            for pairs in _paired(*sides, shingles, *np.array(turn).T)
+            for batch in verify(likeness, *pairs)
             for match in zip(*batch.to_pydict().values())
         ]
         for match in matches:
@@ -516,15 +560,20 @@ def _meet(likeness: Likeness, whole: bool, visitors: pa.Table, bench: pa.Table)
 
 
 def _paired(
-    visitors: pa.Table, sources: pa.Table, rows: np.ndarray, holders: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Some ``rows`` of ``visitors`` beside some of ``sources``, in batches of bounded size."""
-    own, theirs = (numbers(pc.binary_length(t)) for t in (visitors["text"], sources["source_text"]))
-    for start, count in zip(*runs(offsets_of(own[rows] + theirs[holders])[:-1] >> 19)):
+    visitors: pa.Table, sources: pa.Table, shingles: Shingles, rows: np.ndarray, holders: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, Shingles]]:
+    """Some ``rows`` of ``visitors`` beside some of ``sources``, in batches of bounded size.
+
+    ``shingles`` are those of all visitors and then all sources; each batch comes with its own.
+    """
+    texts = np.stack([rows, len(visitors) + holders])
+    sizes = shingles.counts[texts].sum(axis=0)
+    for start, count in zip(*runs(offsets_of(sizes)[:-1] // _SHINGLES_AT_ONCE)):
         some = slice(start, start + count)
         columns = [*visitors.take(rows[some]).columns, *sources.take(holders[some]).columns]
         names = [*visitors.column_names, *sources.column_names]
-        yield pa.record_batch([column.combine_chunks() for column in columns], names)
+        pairs = pa.record_batch([column.combine_chunks() for column in columns], names)
+        yield pairs, shingles.take(texts[:, some].ravel())
 
 
 def _may_cover(
@@ -562,16 +611,21 @@ def _may_cover_whole(
     ends, has = np.arange(len(codes)), held > 0
     last_open = np.maximum.accumulate(np.where(is_open, np.arange(len(is_open)), -1))
     last_start = np.minimum(ends + 1 - likeness.span, last_open[likeness.shingle_words - 1 :])
-    surplus = has.cumsum(axis=1) - likeness.threshold * ends
-    lowest = np.minimum.accumulate(np.where(has, surplus, np.inf), axis=1)
+    surplus = has.cumsum(axis=1, dtype=np.int32) - likeness.threshold * ends
+    lowest = np.fmin.accumulate(np.where(has, surplus, np.inf), axis=1)
     enough = surplus + (1 - likeness.threshold + 1e-6) >= lowest.take(last_start.clip(0), axis=1)
     return (enough & has & (last_start >= 0)).any(axis=1)
 
 
-def _shingles(likeness: Likeness, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of some texts, end to end, and how many each has."""
+def _shingles(likeness: Likeness, texts: pa.Array) -> Shingles:
     words, width = Texts.of(texts).words(), likeness.shingle_words
-    return words.shingle_hashes(width), words.shingle_counts(width)
+    return Shingles(words.shingle_hashes(width), words.shingle_counts(width))
+
+
+def _pair_shingles(likeness: Likeness, pairs: pa.RecordBatch) -> Shingles:
+    """Those of all texts and then all sources. A text that is in many pairs is hashed once."""
+    texts = pa.concat_arrays([pairs["text"], pairs["source_text"]]).dictionary_encode()
+    return _shingles(likeness, texts.dictionary).take(numbers(texts.indices))
 
 
 def _pair_codes(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -581,19 +635,18 @@ def _pair_codes(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     n_pairs = len(counts) // 2
     pair = np.repeat(np.tile(np.arange(n_pairs, dtype=np.uint64), 2), counts)
-    codes = 2 * numbers(pa.array(tokens + pair).dictionary_encode().indices).astype(np.int64)
+    codes = 2 * representatives(tokens + pair)
     codes[counts[:n_pairs].sum() :] += 1
     return codes
 
 
 def _in_both(likeness: Likeness, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Marks the tokens that the other side has too, in the pairs that share enough for a match."""
-    shared = np.bincount(codes, minlength=(codes.max() | 1) + 1).reshape(-1, 2)
-    shared = np.minimum(shared[:, 0], shared[:, 1])
-    pair_of = np.zeros(len(shared), np.int64)
-    pair_of[codes >> 1] = np.repeat(np.tile(np.arange(len(counts) // 2), 2), counts)
-    has_enough = np.bincount(pair_of, shared) >= likeness.min_overlap
-    return ((shared > 0) & has_enough[pair_of])[codes >> 1]
+    repeats = np.bincount(codes, minlength=2 * len(codes))
+    shared = np.minimum(repeats[::2], repeats[1::2])
+    # Half a code is a position within its own pair, so each token counts once for that pair.
+    overlaps = np.diff(offsets_of(shared)[offsets_of(counts)]).reshape(2, -1).sum(axis=0)
+    return (shared > 0)[codes >> 1] & np.tile(overlaps >= likeness.min_overlap, 2).repeat(counts)
 
 
 def _promising_starts(
@@ -623,7 +676,7 @@ def _promising_starts(
 def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The matches between each pair's two excerpts; with ``is_open``, those over an open word."""
     span = likeness.span
-    tokens, counts = _shingles(likeness, pa.concat_arrays([pairs["text"], pairs["source_text"]]))
+    tokens, counts = _pair_shingles(likeness, pairs)
     is_open = Texts.of(pairs["is_open"]).data if "is_open" in pairs.column_names else None
     starts = _promising_starts(likeness, _pair_codes(tokens, counts), counts, is_open)
 
@@ -693,11 +746,13 @@ def _verified(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBa
     yield _as_matches(likeness, pairs, row, *places, similarity_at[matched])
 
 
-def _compared(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _compared(
+    likeness: Likeness, pairs: pa.RecordBatch, shingles: Shingles | None = None
+) -> Iterator[pa.RecordBatch]:
     """The same from all promising passages of both sides, so that even those are found which line
     up at no min-hash. Each passage over an open word gets its best match."""
     span, n_pairs = likeness.span, len(pairs)
-    tokens, counts = _shingles(likeness, pa.concat_arrays([pairs["text"], pairs["source_text"]]))
+    tokens, counts = shingles or _pair_shingles(likeness, pairs)
     codes, offsets, found = _pair_codes(tokens, counts), offsets_of(counts), []
     starts = _promising_starts(likeness, codes, counts, Texts.of(pairs["is_open"]).data)
     edges = starts.searchsorted(offsets)
@@ -814,7 +869,7 @@ def _telling_shingles(
     level = 4 * commonness.astype(np.int16) + (tokens >> 62).astype(np.int16)
     # Rare shingles mostly lead to the same few partners, so many cost less than a common one.
     cost = (np.int64(2 ** (np.minimum(np.arange(256), 80) / 4) - 2) ** 2)[commonness]
-    is_taken, is_left = np.zeros(len(tokens), bool), commonness > 0
+    is_taken, offsets = np.zeros(len(tokens), bool), offsets_of(counts)
 
     def within(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The union of spans whose starts and ends never fall."""
@@ -823,32 +878,45 @@ def _telling_shingles(
         begin = starts[opens[:-1]]
         return ranges(begin, ends[opens[1:]] - begin)
 
+    # Words are placed among the shingles still left, where ever more of them become alike.
+    at, is_left, onward, up_to = np.arange(len(tokens)), commonness > 0, first, last + 1
     while True:
-        starts, ends = _possible_passages(likeness, counts, is_left)
-        earliest, latest = ends.searchsorted(first, "right"), starts.searchsorted(last, "right") - 1
-        if not (inside := earliest <= latest).any():
+        place = offsets_of(is_left)
+        at, onward, up_to = at[is_left], place[onward], place[up_to]
+        starts, ends = _possible_among(likeness, offsets, at)
+        earliest, latest = _reached(ends, onward), _reached(starts + 1, up_to) - 1
+        if not len(inside := np.flatnonzero((earliest <= latest) & changes(onward, up_to))):
             return is_taken
-        first, last, at = first[inside], last[inside], np.flatnonzero(is_left)
-        lo, hi = at.searchsorted(starts)[earliest[inside]], at.searchsorted(ends)[latest[inside]]
-        onward, up_to = at.searchsorted(first), at.searchsorted(last + 1)
+        onward, up_to = onward[inside], up_to[inside]
+        lo, hi = starts[earliest[inside]], ends[latest[inside]]
         levels, costs = level[at], cost[at]
         is_rarest = levels == levels.min()
         before, rarest_before = offsets_of(costs), offsets_of(costs * is_rarest)
         on_left, on_right = before[up_to] - before[lo], before[hi] - before[onward]
         by_side = np.minimum(on_left, on_right) <= rarest_before[hi] - rarest_before[lo]
-        left, right = by_side & (on_left <= on_right), by_side & (on_left > on_right)
-        is_taken[at[within(lo[left], up_to[left])]] = True
-        is_taken[at[within(onward[right], hi[right])]] = True
-        first, last, lo, hi = (column[~by_side] for column in (first, last, lo, hi))
-        around = within(lo, hi)
-        is_taken[at[around]] |= is_rarest[around]
-        is_left[:] = False
-        is_left[at[around]] = ~is_rarest[around]
-
-
-def _verified_whole(likeness: Likeness, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if len(done := np.flatnonzero(by_side)):
+            is_left_cheaper = on_left[done] <= on_right[done]
+            left, right = done[is_left_cheaper], done[~is_left_cheaper]
+            is_taken[at[within(lo[left], up_to[left])]] = True
+            is_taken[at[within(onward[right], hi[right])]] = True
+            onward, up_to, lo, hi = (column[~by_side] for column in (onward, up_to, lo, hi))
+        is_around = np.zeros(len(at), bool)
+        is_around[within(lo, hi)] = True
+        is_taken[at[is_around & is_rarest]] = True
+        is_left = is_around & ~is_rarest
+
+
+def _reached(marks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many of a few ``marks`` are at or before each of many ``places``; neither ever falls."""
+    edges = np.concatenate([[0], places.searchsorted(marks), [len(places)]])
+    return owners_of(edges[1:] - edges[:-1])
+
+
+def _verified_whole(
+    likeness: Likeness, pairs: pa.RecordBatch, shingles: Shingles | None = None
+) -> Iterator[pa.RecordBatch]:
     """The matches of any length between each pair's two regions that cover open words."""
-    tokens, counts = _shingles(likeness, pa.concat_arrays([pairs["text"], pairs["source_text"]]))
+    tokens, counts = shingles or _pair_shingles(likeness, pairs)
     offsets, tail = offsets_of(counts), likeness.shingle_words - 1
     is_open = Texts.of(pairs["is_open"]).data > 0
     narrowed = partial(_narrowed, likeness, tokens, offsets_of(is_open))

@@ -1,10 +1,12 @@
 """The steps of the passage search that run inside a task: their results, and what they cost."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from poolscope.llm import passages
-from poolscope.llm.arrays import order_by
+from poolscope.llm.arrays import order_by, representatives
+from poolscope.llm.benches import Holdings
 
 
 @pytest.mark.parametrize("bits", [[0], [16], [17], [32], [6, 32], [32, 32], [32, 0, 20, 32, 3]])
@@ -35,3 +37,71 @@ def test_the_search_does_not_count_again_what_it_has_just_counted(monkeypatch):
     assert not is_open.any() and all(similarity >= 0.8 for *_, similarity in found)
     assert len(counted) > 4
     assert not any(span in counted[max(at - 2, 0) : at] for at, span in enumerate(counted))
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("shift", [0, 50])
+def test_equal_values_and_no_others_share_a_representative(size, shift):
+    chance = np.random.default_rng(2)
+    values = chance.choice(chance.integers(0, 1 << 64, 3000, np.uint64) << shift, size)
+    found = representatives(values)
+    assert values[found].tolist() == values.tolist()
+    assert len(set(found)) == len(set(values))
+
+
+@pytest.mark.parametrize("most", [3, 300])
+def test_holdings_count_common_and_rare_tokens_alike(most):
+    chance = np.random.default_rng(3)
+    held = [[0] * (number % 2 * most) + list(chance.integers(1, 2000, 30)) for number in range(99)]
+    holdings = Holdings(np.uint64(sum(held, [])), np.array([*map(len, held)]))
+    asked = np.uint64([*sorted({0, *held[0], *held[1]}), 5000])
+    counts = np.array([[own.count(token) for token in asked] for own in held])
+    kinds, repeats = holdings.kinds_of(asked), np.where(asked == 0, 257, 1)
+    assert holdings.overlaps(kinds, repeats).tolist() == np.minimum(counts, repeats).sum(1).tolist()
+    assert holdings.table(kinds, np.array([0, 1, 70])).tolist() == counts[[0, 1, 70]].tolist()
+
+
+@pytest.fixture
+def hashed(monkeypatch) -> list[str]:
+    """The texts that have been cut into shingles so far."""
+    seen, shingles = [], passages._shingles
+
+    def noting(likeness: passages.Likeness, texts: pa.Array) -> tuple:
+        seen.extend(texts.to_pylist())
+        return shingles(likeness, texts)
+
+    monkeypatch.setattr(passages, "_shingles", noting)
+    return seen
+
+
+def near_copies(ids: list[int]) -> pa.Table:
+    body = " ".join(f"w{number}" for number in range(80))
+    rows = [{"doc_id": at, "first_word": 0, "text": f"{body} own{at}"} for at in ids]
+    return pa.Table.from_pylist([row | {"is_open": b"\1" * 81} for row in rows])
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_a_meeting_hashes_each_text_once(hashed, whole):
+    bench = near_copies([1, 2, 3]).drop_columns("is_open")
+    found = passages._meet(passages.Likeness(), whole, near_copies([4, 5]), bench)
+    assert set(found["doc_id"].to_pylist()) == {4, 5}
+    assert len(hashed) == len(set(hashed)) == 5
+
+
+def test_a_source_of_many_pairs_is_hashed_once(hashed):
+    pairs, sources = near_copies([2, 3, 4]), near_copies([1, 1, 1])
+    for name, column in zip(["source_id", "source_word", "source_text"], sources.columns):
+        pairs = pairs.append_column(name, column)
+    [found] = passages._verified_whole(passages.Likeness(), pairs.to_batches()[0])
+    assert found["end"].to_pylist() == [80] * 3
+    assert len(hashed) == 4
+
+
+@pytest.mark.parametrize("first_id", [0, -7, (1 << 53) - 2, 1 - (1 << 53), 1 << 53, -(1 << 63)])
+def test_the_earliest_stretch_needs_a_sort_only_for_the_widest_ids(spark, first_id):
+    rows = [(1, first_id + 1, 0), (1, first_id, 1023), (1, first_id, 5)]
+    stretches = spark.createDataFrame(rows, "key long, doc_id long, first_word long")
+    found = stretches.groupBy("key").agg(passages._earliest(stretches))
+    assert found.collect() == [(1, (first_id, 5))]
+    is_sorted = "SortAggregate" in found._jdf.queryExecution().executedPlan().toString()
+    assert is_sorted == (abs(first_id) >= 1 << 53)
