@@ -1,7 +1,7 @@
 """The hourly run of one venue: from account dumps to one token's snapshot files."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -131,13 +131,15 @@ def run_snapshot(
     landing: Landing,
     programs: Programs = DEFAULT_PROGRAMS,
     only_changed: bool = False,
+    await_turn: Callable[[], object] | None = None,
 ) -> list[Run]:
     """Write ``token``'s records of every dump to ``landing``, and return the runs written.
 
     A rerun replaces the same token's same runs and nothing else. With ``only_changed`` it takes
     just the dumps that are new or have grown since, such as one whose vaults landed late. For a
     dump without matching pools Orca writes nothing, and Raydium writes empty outputs. The files
-    written and the pools that lacked a vault are reported in the landing folder's log.
+    written and the pools that lacked a vault are reported in the landing folder's log. For
+    ``await_turn`` see ``Landing.write``.
     """
     sizes = dump_sizes(dumps, venue, programs)
     if only_changed:
@@ -156,7 +158,8 @@ def run_snapshot(
     if venue == ORCA:
         stamps = snapshot.pools.agg(F.collect_set(run_stamp(F.col(TS)))).first()[0]
     records = {table: snapshot.records(table) for table in tables} if stamps else {}
-    runs = landing.write(token, records, stamps, {POOLS_LEFT_OUT: snapshot.pools_left_out()}, due)
+    reports = {POOLS_LEFT_OUT: snapshot.pools_left_out()}
+    runs = landing.write(token, records, stamps, reports, due, await_turn=await_turn)
     log.info("wrote %d %s snapshots of %s to %s", len(stamps), venue, token, landing.folder)
     return runs
 

@@ -1,5 +1,8 @@
 """The unattended hourly service: from a stream of account dumps to fully checked marts."""
 
+from collections.abc import Iterable
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from poolscope.functions.object_keys import run_stamp
 from poolscope.operators.accounts import inspect_accounts
 from poolscope.plans.load import load_runs
 from poolscope.plans.snapshot import run_snapshot
-from poolscope.runtime import materialize
+from poolscope.runtime import in_parallel, materialize
 from poolscope.sources.landing import Landing
 from poolscope.sources.tables import ARRIVALS, RawHistory, Tables
 from poolscope.streaming.job import StreamJob
@@ -21,6 +24,9 @@ class HourlyService(StreamJob):
     A dump of ``accounts`` must arrive whole, and after its vaults are in the ``token_accounts`` of
     ``dumps``. The steps hand over through ``landing``, ``history`` and ``marts`` under ``target``
     alone. Each knows from those what it has done, so a restart skips and repeats nothing.
+
+    Dumps of different venues that follow each other in a batch are snapshotted side by side and
+    loaded in one commit. They still finish, and are announced, in the order of their times.
     """
 
     def __init__(self, spark: SparkSession, target: str, dumps: Tables, expire: bool = False):
@@ -46,18 +52,49 @@ class HourlyService(StreamJob):
         due = arrived.join(taken, ["venue", "stamp"], "left_anti").select(TS, "venue").collect()
         if len(due) < arrived.count():
             self._load_and_refresh(batch_id)
-        for time, venue in sorted(due):
-            dump = {
-                "accounts": accounts.where((F.col("venue") == venue) & (F.col(TS) == time)),
-                "token_accounts": self.dumps["token_accounts"].where(F.col(TS) == time),
-            }
-            dump["accounts"] = dump["accounts"].drop("venue")
-            run_snapshot(dump, venue, self.token, self.landing, self.programs)
+        for times in _one_per_venue(sorted(due)):
+            self._snapshot(accounts, times)
             self._load_and_refresh(batch_id)
 
     def result(self) -> DataFrame:
         return self.gate.table_log()
 
+    def _snapshot(self, accounts: DataFrame, times: dict[str, str]) -> None:
+        """Take each venue's dump of its time. A run counts only once the one before it does."""
+        finished = {venue: Future() for venue in times}
+        turns = dict(zip(times, [None, *(run.result for run in finished.values())]))
+
+        def snapshot(venue: str) -> None:
+            is_due = F.col(TS) == times[venue]
+            dump = {
+                "accounts": accounts.where((F.col("venue") == venue) & is_due).drop("venue"),
+                "token_accounts": self.dumps["token_accounts"].where(is_due),
+            }
+            turn = turns[venue]
+            run_snapshot(dump, venue, self.token, self.landing, self.programs, await_turn=turn)
+
+        def snapshot_and_pass_turn(venue: str) -> None:
+            try:
+                finished[venue].set_result(snapshot(venue))
+            finally:
+                # After a failure, this fails the run that waits for its turn as well.
+                finished[venue].cancel()
+
+        in_parallel(self.spark, snapshot_and_pass_turn, times)
+
     def _load_and_refresh(self, batch_id: int) -> None:
         load_runs(self.landing, self.history)
         self.gate.process(self.history[ARRIVALS], batch_id)
+
+
+def _one_per_venue(dumps: Iterable[tuple[str, str]]) -> list[dict[str, str]]:
+    """Pairs of time and venue, in their order, as groups of times by venue.
+
+    A venue's runs share their folders, so no two of them may be written at once.
+    """
+    groups = []
+    for time, venue in dumps:
+        if not groups or venue in groups[-1]:
+            groups.append({})
+        groups[-1][venue] = time
+    return groups

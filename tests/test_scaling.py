@@ -18,6 +18,7 @@ from poolscope.models.refresh import build_models
 from poolscope.operators.accounts import decode_accounts
 from poolscope.operators.joins import join_summary
 from poolscope.operators.running import cumulative_liquidity, running_sums
+from poolscope.operators.ticks import tick_array_count
 from poolscope.plans.load import load_tables
 from poolscope.plans.maintenance import compact_history
 from poolscope.sources import folders
@@ -27,7 +28,7 @@ from poolscope.sources.logs import Log
 from poolscope.sources.schemas import RAW_TABLES
 from poolscope.sources.store import Store
 from poolscope.sources.tables import RawHistory, TableFolder
-from poolscope.venues import TS
+from poolscope.venues import ORCA, TS
 from tests.support.compare import tuples
 from tests.support.records import T1, RawRows, orca_pool, orca_slot, orca_ticks
 
@@ -87,6 +88,30 @@ def test_spark_prunes_a_history_by_a_filter_on_the_snapshot(history, settings):
     assert scan.metrics().apply("numPartitions").value() == 1 < len(rows.inputFiles())
 
 
+def test_counting_tick_arrays_reads_no_slots(spark, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    rows = [orca_ticks("p", T1, (None, None), (8, [orca_slot()])), orca_ticks("q", T1), {}]
+    typed = runtime.constant_rows(spark, rows, RAW_TABLES["orca_ticks_raw"].ddl)
+    stored = runtime.materialize(typed, "ticks")
+    counts = stored.select(tick_array_count(stored, ORCA))
+    assert [count for (count,) in counts.collect()] == [2, 0, 0]
+    assert "liquidity_net" not in plan_of(counts)
+
+
+def test_a_working_table_is_partitioned_without_sorting_its_rows(spark):
+    rows = spark.range(0, 100, numPartitions=1).selectExpr("id", "id % 3 AS few", "id % 20 AS many")
+    for column in ("few", "many"):
+        stored = runtime.materialize(rows, f"by-{column}", partition_by=[column])
+        assert stored.sparkSession is spark
+        assert sorted(stored.select(rows.columns).collect()) == rows.collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(20)
+    plans = (recent.apply(place).physicalPlanDescription() for place in range(recent.size()))
+    writes = [plan for plan in plans if "WriteFiles" in plan and "by-few" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_json_text_is_parsed_once_per_row(spark, rough_dir):
     raw = TableFolder(spark, rough_dir)
     states = unified.pool_states(raw, "liquidity", "sqrt_price").where(

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from pathlib import Path
+from threading import Event
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from poolscope.plans import cycles, queries
 from poolscope.plans.load import ledger
-from poolscope.plans.snapshot import POOLS_LEFT_OUT, TokenSnapshot
+from poolscope.plans.snapshot import POOLS_LEFT_OUT, TokenSnapshot, run_snapshot
 from poolscope.sources import schemas
 from poolscope.sources.landing import FILES_WRITTEN, Landing
 from poolscope.sources.store import Store, Version
@@ -19,7 +20,7 @@ from poolscope.sources.tables import HistoryStream, RawHistory, TableFolder
 from poolscope.sources.uploads import UploadFolder
 from poolscope.streaming.refresh import MartRefresher
 from poolscope.streaming.service import HourlyService
-from poolscope.venues import TRACKED_MINT, TS
+from poolscope.venues import ORCA, RAYDIUM, TRACKED_MINT, TS
 from tests.support import brute_force
 from tests.support.account_bytes import account, made_up_key, token_account
 from tests.support.compare import assert_same_rows, dicts, tuples
@@ -176,6 +177,38 @@ def test_the_service_resumes_between_a_load_and_its_refresh(spark, tmp_path, mon
     assert service.history["snapshot_arrivals"].count() == 3
 
 
+def test_the_service_takes_venues_side_by_side_and_announces_in_order(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, "accounts", [raydium_pool(T1), orca_pool(T2)], part="1")
+    write_table(tmp_path, "token_accounts", [token_account(VAULT, time) for time in (T1, T2)])
+    service = HourlyService(spark, str(tmp_path / "service"), TableFolder(spark, tmp_path))
+    streams, later_is_written = TableFolder(spark, tmp_path, streaming=True), Event()
+    failures = [OSError("made-up failure")]
+
+    def slow_on_raydium(dump, venue, *rest, await_turn):
+        def report_and_wait():
+            later_is_written.set()
+            await_turn()
+
+        if venue == ORCA:
+            return run_snapshot(dump, venue, *rest, await_turn=report_and_wait)
+        assert later_is_written.wait(timeout=300)
+        later_is_written.clear()
+        if failures:
+            raise failures.pop()
+        return run_snapshot(dump, venue, *rest, await_turn=await_turn)
+
+    monkeypatch.setattr("poolscope.streaming.service.run_snapshot", slow_on_raydium)
+    monkeypatch.setattr(service.gate, "process", lambda *_: None)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        service.catch_up(streams)
+    assert service.landing.current_runs().isEmpty()
+
+    service.catch_up(streams)
+    arrivals = service.history["snapshot_arrivals"].orderBy("arrived_at", "event_id").collect()
+    assert [(row.venue, row[TS]) for row in arrivals] == [(RAYDIUM, T1), (ORCA, T2)]
+    assert service.history.next_number() == 1
+
+
 def test_a_repeated_cycle_adds_only_new_dumps(spark, tmp_path):
     target = str(tmp_path / "cycle")
     queries.accounts_to_marts(spark, write_dumps(tmp_path / "first", [orca_pool(T1)]), target)
